@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
@@ -99,6 +99,53 @@ class FeedForward:
         return activations
 
 
+@dataclass(frozen=True)
+class TextConvolution:
+    """Filters that slide over fixed word vectors, each keeping its strongest response, then a head (Kim, 2014).
+
+    A sample is the list of its words' rows in ``word_vectors``, of any length.
+    """
+
+    word_vectors: np.ndarray = field(repr=False)
+    window: int = 3
+
+    @property
+    def filter_inputs(self) -> int:
+        """How many values a filter looks at."""
+        return self.window * self.word_vectors.shape[1]
+
+    def inputs(self, column: pa.Array) -> np.ndarray:
+        """A column of samples in a form that can be indexed by row."""
+        return column.to_numpy(zero_copy_only=False)
+
+    def encode(self, filters: Layer, texts: np.ndarray) -> np.ndarray:
+        """One vector per text, with a value for each filter."""
+        return np.maximum([filters.apply(self._windows(words)).max(axis=0) for words in texts], 0)
+
+    def scores(self, layers: Sequence[Layer], inputs: np.ndarray) -> np.ndarray:
+        """Raw class scores of a batch."""
+        filters, head = layers
+        return head.apply(self.encode(filters, inputs))
+
+    def gradients(self, layers: Sequence[Layer], inputs: np.ndarray, labels: np.ndarray) -> list[Layer]:
+        """The gradient of a batch's mean cross-entropy. A filter learns only from the window it responded to most."""
+        filters, head = layers
+        strongest = np.stack([windows[filters.apply(windows).argmax(axis=0)] for windows in map(self._windows, inputs)])
+        encoded = np.maximum(np.einsum("tfi,fi->tf", strongest, filters.weights) + filters.bias, 0)
+        errors = score_errors(head.apply(encoded), labels)
+        blame = (errors @ head.weights) * (encoded > 0)
+        return [Layer(np.einsum("tf,tfi->fi", blame, strongest), blame.sum(axis=0)), Layer(errors.T @ encoded, errors.sum(axis=0))]
+
+    def _windows(self, words: np.ndarray) -> np.ndarray:
+        """Every run of words that starts in the text or just after it, padded with zeros."""
+        padded = np.zeros((len(words) + self.window, self.word_vectors.shape[1]), dtype=self.word_vectors.dtype)
+        padded[: len(words)] = self.word_vectors[words]
+        return np.hstack([padded[shift : shift + len(words) + 1] for shift in range(self.window)])
+
+
+Network = FeedForward | TextConvolution
+
+
 @dataclass(frozen=True)
 class Momentum:
     """Gradient descent along a decaying sum of past gradients."""

@@ -8,15 +8,16 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.functions.arrays import from_matrix, to_matrix
 from stallsight.functions.codecs import Picture
 from stallsight.functions.networks import Layer
-from stallsight.functions.pixels import central_square, flip_and_rotate, pooled_grid
-from stallsight.functions.vectors import arg_max, softmax_total
+from stallsight.functions.pixels import PICTURE_SIZE, Resizer, bilinear, central_square, flip_and_rotate, pooled_grid, to_tensor
+from stallsight.functions.vectors import EMBEDDING_LENGTH, arg_max, softmax_total
 from stallsight.operators.pictures import augmentation_draws, map_pictures, readable
+from stallsight.sources.files import read_bytes
 from stallsight.sources.weights import read_layer
 
 GRID_CELLS = 4
@@ -57,6 +58,34 @@ class GridModel:
         return self.features.apply_repeatably(inputs)
 
 
+class OnnxModel:
+    """Any image network exported to ONNX, such as a ResNet without its head. Executors need ``onnxruntime``.
+
+    The network has to take normalised ``batch × RGB × size × size`` floats, with a free batch size.
+    It is sent to each executor once, not with every task.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, length: int = EMBEDDING_LENGTH, size: int = PICTURE_SIZE):
+        self.length = length
+        self._size = size
+        self._network = spark.sparkContext.broadcast(read_bytes(spark, path))
+        self._resize = Resizer(bilinear)
+        self._session = None
+
+    def prepare(self, pixels: np.ndarray) -> np.ndarray:
+        return to_tensor(self._resize(pixels, self._size, self._size))
+
+    def forward(self, inputs: np.ndarray) -> np.ndarray:
+        if self._session is None:
+            import onnxruntime
+
+            # Spark already runs one task per core.
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = 1
+            self._session = onnxruntime.InferenceSession(self._network.value, options)
+        return self._session.run(None, {self._session.get_inputs()[0].name: inputs})[0]
+
+
 def embed_pictures(files: DataFrame, model: ImageModel, crop: bool = False) -> DataFrame:
     """Replace ``content`` by the picture's ``embedding``; with ``crop`` only its central square is looked at.
 

@@ -1,13 +1,14 @@
 """Re-ordering search results: by preference, by a model learned from clicks, and judging the outcome."""
 
+from __future__ import annotations
+
 import math
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallsight.functions.seeded import DEFAULT_SEED
@@ -16,19 +17,12 @@ from stallsight.functions.vectors import array_literal, squared_distance
 from stallsight.operators.joins import count_earlier, lookup_join
 from stallsight.operators.ranking import top_k
 from stallsight.operators.search import NEIGHBORS
+from stallsight.sources.files import exists
+from stallsight.sources.sinks import current_version, new_version
 from stallsight.workspace import materialize, sized
 
 FEATURES = ("text_overlap", "distance", "popularity", "affinity")
 
-# What the click model sees of the features. A missing distance is a signal of its own, not a reason to drop a row.
-_MODEL_INPUTS = {
-    "overlap_input": "text_overlap",
-    "has_distance_input": "double(distance IS NOT NULL)",
-    "distance_input": "coalesce(sqrt(distance), 0D)",
-    "popularity_input": "log1p(popularity)",
-    "affinity_input": "affinity",
-}
-
 
 def personalize(candidates: DataFrame, affinity: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """Shrink each candidate's ``distance`` by the user's affinity for its label, and keep the best ``k`` per request."""
@@ -77,28 +71,49 @@ def describe_impressions(
     return described.select(*result, "product_id", "clicked", F.col("at").alias("requested_at"), *FEATURES)
 
 
-def fit_click_model(examples: DataFrame, learner: str = "logistic", seed: int = DEFAULT_SEED) -> PipelineModel:
-    """Learn the chance of ``clicked`` from the ``FEATURES``, by ``logistic`` regression or boosted ``trees``."""
-    learners = {
-        "logistic": lambda: LogisticRegression(family="binomial", regParam=0.001, tol=1e-4),
-        "trees": lambda: GBTClassifier(maxIter=20, maxDepth=3, minInstancesPerNode=20, seed=seed),
-    }
-    if learner not in learners:
-        raise ValueError(f"learner must be one of {sorted(learners)}")
-    inputs = ", ".join(f"{formula} AS {name}" for name, formula in _MODEL_INPUTS.items())
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
-        VectorAssembler(inputCols=list(_MODEL_INPUTS), outputCol="features"),
-        learners[learner](),
-    ]
-    # Declaring both classes lets a model be fitted even if nothing was clicked.
-    label = F.col("clicked").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
-    return Pipeline(stages=stages).fit(examples.select(*FEATURES, label))
-
-
-def click_scores(rows: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the model's chance of a click as ``score``."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+@dataclass(frozen=True)
+class ClickModel:
+    """The chance of a click given the ``FEATURES``, from ``logistic`` regression or boosted ``trees``."""
+
+    learner: str
+    fitted: LogisticRegressionModel | GBTClassificationModel
+
+    @classmethod
+    def fit(cls, examples: DataFrame, learner: str = "logistic", seed: int = DEFAULT_SEED) -> ClickModel:
+        """Learn from rows whose ``clicked`` is known."""
+        if learner == "logistic":
+            estimator = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
+        elif learner == "trees":
+            estimator = GBTClassifier(maxIter=20, maxDepth=3, minInstancesPerNode=20, seed=seed)
+        else:
+            raise ValueError("learner must be 'logistic' or 'trees'")
+        # Declaring both classes lets a model be fitted even if nothing was clicked.
+        label = F.col("clicked").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
+        return cls(learner, estimator.fit(examples.select(_model_inputs().alias("features"), label)))
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the chance of a click as ``score``."""
+        predicted = self.fitted.transform(rows.withColumn("features", _model_inputs()))
+        return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a folder named after its learner."""
+        with new_version(spark, path) as folder:
+            self.fitted.save(f"{folder}/{self.learner}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ClickModel:
+        """Read a model that ``save`` stored."""
+        folder = current_version(spark, path)
+        if exists(spark, f"{folder}/trees"):
+            return cls("trees", GBTClassificationModel.load(f"{folder}/trees"))
+        return cls("logistic", LogisticRegressionModel.load(f"{folder}/logistic"))
+
+
+def _model_inputs() -> Column:
+    """A missing distance is a signal of its own, not a reason to drop the row."""
+    has_distance, distance = F.col("distance").isNotNull().cast("double"), F.coalesce(F.sqrt("distance"), F.lit(0.0))
+    return array_to_vector(F.array("text_overlap", has_distance, distance, F.log1p("popularity"), "affinity"))
 
 
 def rank_pages(scored: DataFrame) -> DataFrame:

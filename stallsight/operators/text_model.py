@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.functions.arrays import from_matrix, to_matrix, unnest
+from stallsight.functions.networks import Layer, TextConvolution
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.operators.aggregates import sum_over_partitions
 from stallsight.operators.joins import lookup_join
@@ -67,7 +68,7 @@ class TextModel:
 
         return sum_over_partitions(hashed, partitions, self.vectors.size, multiply).reshape(self.vectors.shape)
 
-    def positions(self, buckets: np.ndarray) -> np.ndarray:
+    def _positions(self, buckets: np.ndarray) -> np.ndarray:
         """The model's row for each bucket, or -1 for one that no training text used."""
         table = np.full(WORD_BUCKETS, -1)
         table[self.buckets] = np.arange(len(self.buckets))
@@ -76,7 +77,7 @@ class TextModel:
     def _weights(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, word and weight of the entries of a batch's TF-IDF matrix, each row of length 1."""
         rows, buckets = unnest(texts)
-        words = self.positions(buckets.to_numpy())
+        words = self._positions(buckets.to_numpy())
         entries, repeats = np.unique((rows * WORD_BUCKETS + words)[words >= 0], return_counts=True)
         rows, words = np.divmod(entries, WORD_BUCKETS)
         weights = (1 + np.log(repeats)) * self.idf[words]
@@ -93,6 +94,23 @@ class TextModel:
 
         return text_vector(word_buckets(words))
 
+    @property
+    def word_vectors(self) -> np.ndarray:
+        """The vectors scaled so that a typical one has length 1, as inputs of a network should."""
+        return self.vectors * (len(self.vectors) / self.vectors.shape[1]) ** 0.5
+
+    def word_rows(self, words: Column) -> Column:
+        """The model's row for each token of a list, in text order, leaving out those it does not know."""
+
+        @F.arrow_udf("array<int>")
+        def look_up(texts: pa.Array) -> pa.Array:
+            rows, buckets = unnest(texts)
+            positions = self._positions(buckets.to_numpy())
+            starts = np.searchsorted(rows[positions >= 0], np.arange(len(texts) + 1))
+            return pa.ListArray.from_arrays(starts.astype(np.int32), positions[positions >= 0].astype(np.int32))
+
+        return look_up(word_buckets(words))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as a table with one row per bucket."""
         table = pa.table({"bucket": self.buckets, "idf": self.idf, "vector": from_matrix(self.vectors)})
@@ -106,6 +124,16 @@ class TextModel:
         return cls(table["bucket"].to_numpy(), table["idf"].to_numpy(), vectors)
 
 
+def convolve(word_rows: Column, network: TextConvolution, filters: Layer) -> Column:
+    """The vector that trained convolution filters give for a whole text."""
+
+    @F.arrow_udf("array<float>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return from_matrix(network.encode(filters, network.inputs(texts)).astype(np.float32))
+
+    return encode(word_rows)
+
+
 def keep_known_tokens(queries: DataFrame, key: str, documents: DataFrame) -> DataFrame:
     """Reduce each query's ``tokens`` to those that some document has; a query without any gives no row.
 

@@ -9,7 +9,6 @@ from stallsight.operators.checks import usable
 from stallsight.operators.recommend import category_affinity, count_interest
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches
 from stallsight.plans.site import Site
-from stallsight.sources.sinks import new_version
 from stallsight.workspace import materialize, output_folder
 
 _RESULT = ("request_id", "slot", "product_id", "clicked")
@@ -62,10 +61,9 @@ def rerank_model(
     if examples.isEmpty():
         scored = held_out.withColumn("score", F.lit(0.0))
     else:
-        model = rerank.fit_click_model(examples, learner, seed)
-        with new_version(spark, f"{output_folder(spark, out_dir)}/click_model") as folder:
-            model.save(f"{folder}/model")
-        scored = rerank.click_scores(held_out, model)
+        model = rerank.ClickModel.fit(examples, learner, seed)
+        model.save(spark, f"{output_folder(spark, out_dir)}/click_model")
+        scored = model.score(held_out)
     return rerank.rank_pages(scored).select(*_RESULT, "score", "new_rank")
 
 

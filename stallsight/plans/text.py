@@ -1,10 +1,10 @@
 """Jobs over the text of listings: features, learned vectors, fusion with pictures, and search."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.functions.measures import Cosine, PictureAndWords, WordMatch
-from stallsight.functions.networks import Adam, FeedForward, Layer
+from stallsight.functions.networks import Adam, FeedForward, Layer, TextConvolution
 from stallsight.functions.seeded import DEFAULT_SEED, uniform
 from stallsight.functions.text import listing_text, tokens
 from stallsight.functions.vectors import EMBEDDING_LENGTH
@@ -13,7 +13,7 @@ from stallsight.operators.embedding import classify
 from stallsight.operators.joins import shuffle_join
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches
 from stallsight.operators.text_features import count_terms, index_corpus
-from stallsight.operators.text_model import TEXT_VECTOR_LENGTH, TextModel, keep_known_tokens
+from stallsight.operators.text_model import TEXT_VECTOR_LENGTH, TextModel, convolve, keep_known_tokens
 from stallsight.operators.training import Recipe, Shards, new_head, train
 from stallsight.operators.vector_index import fuse_vectors
 from stallsight.plans.site import Site
@@ -29,9 +29,9 @@ def description_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.weigh(corpus.counts).select("product_id", "token", "term_count", "doc_count", "tf_idf")
 
 
-def _learn_texts(listings: DataFrame, out: str, seed: int, *kept: str) -> tuple[DataFrame, TextModel]:
+def _learn_texts(listings: DataFrame, text: Column, out: str, seed: int, *kept: str) -> tuple[DataFrame, TextModel]:
     """The tokenised listings and the model learned from them, which is stored as ``text_model``."""
-    documents = materialize(listings.select("product_id", *kept, tokens(listing_text()).alias("tokens")))
+    documents = materialize(listings.select("product_id", *kept, tokens(text).alias("tokens")))
     model = TextModel.fit(documents, seed=seed)
     model.save(listings.sparkSession, f"{out}/text_model")
     return documents, model
@@ -39,13 +39,43 @@ def _learn_texts(listings: DataFrame, out: str, seed: int, *kept: str) -> tuple[
 
 def text_embeddings_learn(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """Learn a vector for every listing's text, without labels, so that similar things lie close. Stores ``text_model``."""
-    documents, model = _learn_texts(Site(spark, data_dir).listings, output_folder(spark, out_dir), seed)
+    documents, model = _learn_texts(Site(spark, data_dir).listings, listing_text(), output_folder(spark, out_dir), seed)
     words = F.col("tokens")
     return documents.select("product_id", F.size(words).cast("bigint").alias("token_count"), model.embed(words).alias("embedding"))
 
 
+def text_cnn_train(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    filters: int = 64,
+    epochs: int = 4,
+    learning_rate: float = 0.01,
+    held_out: float = 0.25,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train a convolutional encoder to tell categories from whole descriptions, and store its vectors as ``cnn_vectors``.
+
+    The labels of the ``held_out`` listings, whose split is ``val``, only measure it. Also stores
+    ``cnn_model`` with its ``decoder`` and the word vectors in ``text_model``.
+    """
+    site, out = Site(spark, data_dir), output_folder(spark, out_dir)
+    documents, words = _learn_texts(site.labelled_listings, F.col("product_description"), out, seed, "label")
+    split = F.when(uniform(seed, "product_id") < held_out, "val").otherwise("train").alias("split")
+    samples = documents.select("product_id", "label", split, words.word_rows(F.col("tokens")).alias("words"))
+    network = TextConvolution(words.word_vectors)
+    start = {"filters": Layer.random(filters, network.filter_inputs, seed), **new_head(site.encoder.classes, filters)}
+    recipe = Recipe(epochs, Adam(learning_rate), network, seed=seed)
+    run = train(Shards.of(samples, "product_id", "words", documents.count()), start, recipe, f"{out}/{RUNS}")
+    site.encoder.save(f"{out}/decoder")
+    store_model(spark, f"{out}/cnn_model", run.layers)
+    encoded = samples.withColumn("embedding", convolve(F.col("words"), network, run.layers["filters"]))
+    vectors = classify(encoded, run.layers["head"]).select("product_id", "label", "split", "embedding", "predicted_label")
+    return write_table(vectors, f"{out}/cnn_vectors")
+
+
 def _fused(site: Site, out: str, seed: int) -> DataFrame:
-    documents, model = _learn_texts(site.labelled_listings, out, seed, "label")
+    documents, model = _learn_texts(site.labelled_listings, listing_text(), out, seed, "label")
     return fuse_vectors(documents.select("product_id", "label", model.embed(F.col("tokens")).alias("text_vector")), site.listing_vectors)
 
 
@@ -108,7 +138,7 @@ def text_search_learned(
 ) -> DataFrame:
     """Answer typed searches with the listings nearest to them under the stored ``text_model``."""
     site, out = Site(spark, data_dir), output_folder(spark, out_dir)
-    documents, _ = _learn_texts(site.listings, out, seed)
+    documents, _ = _learn_texts(site.listings, listing_text(), out, seed)
     vector = TextModel.load(spark, f"{out}/text_model").embed(F.col("tokens"))
     typed = site.text_requests.select("request_id", tokens(F.col("query_text")).alias("tokens"))
     queries = as_queries(keep_known_tokens(typed, "request_id", documents), "request_id", vector)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stallsight.operators import aggregates, approximate, cooccurrence, joins, labels, tiles
+from tests.awkward_site import write_awkward_site
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +46,11 @@ def medium_dir(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_awkward_site(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")

@@ -101,3 +101,13 @@ def matrix(rows: Iterable[dict], column: str) -> np.ndarray:
 
 def all_distances(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
     return np.stack([((items - query) ** 2).sum(axis=1) for query in queries])
+
+
+def saved_layer(data_dir: str, name: str) -> tuple[np.ndarray, np.ndarray]:
+    units = sorted((row for row in load(data_dir, "model_weights").to_pylist() if row["layer"] == name), key=lambda row: row["unit"])
+    return matrix(units, "weights"), matrix(units, "bias")
+
+
+def stored_text(folder: str, pattern: str = "part-*") -> list[str]:
+    """The content of the part files in a folder, in the order of their names."""
+    return [path.read_bytes().decode() for path in sorted(Path(folder).glob(pattern))]
