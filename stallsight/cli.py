@@ -18,6 +18,9 @@ from stallsight.streaming import pictures as picture_streams
 from stallsight.streaming import training as training_streams
 from stallsight.streaming.runner import Pace
 
+# Lets Spark discard intermediate results once nothing refers to them, which a long stream needs.
+_CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 _JOB_MODULES = (
     catalogue,
     imports,
@@ -75,7 +78,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("stallsight").setLevel(logging.INFO)
     job, result_path = options.pop("job"), options.pop("result")
-    spark = SparkSession.builder.appName(f"stallsight {job.__name__}").getOrCreate()
+    builder = SparkSession.builder.appName(f"stallsight {job.__name__}")
+    spark = SparkSession.getActiveSession() or builder.config(_CLEAN_CHECKPOINTS, "true").getOrCreate()
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
     if onnx_model := options.pop("onnx_model", None):

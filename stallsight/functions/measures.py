@@ -7,7 +7,8 @@ costs for chosen pairs. The search needs that function only for the few pairs th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -17,54 +18,63 @@ from stallsight.functions.arrays import positions_in, to_matrix, unnest
 # Maps query rows (counted within the screened slice) and item columns to the cost and the measure's outputs.
 Exact = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# Long vectors are first compared along this many leading directions, if both sides have enough rows to repay it.
+SKETCH_LENGTH = 96
+MIN_SKETCHED_ROWS = 2000
+
 _PAIRS_AT_ONCE = 64
 _SINGLE_PRECISION_NORMS = 1e30
 _UNDERFLOW = 1e-30
 
 
-class Measure:
-    """Compares the queries and items of one tile."""
+class Measure(Protocol):
+    """Compares the queries and items of one tile, which it is constructed from."""
 
     outputs: tuple[str, ...]
     # Only pairs that cost less than this are matches.
-    ceiling = np.inf
-    # Marks the items whose true cost is expensive to compute.
+    ceiling: float
+    # For each item, whether its true cost is expensive to compute.
     costly: np.ndarray
 
-    def __init__(self, queries: pa.Table, items: pa.Table):
-        raise NotImplementedError
-
-    def screen(self, rows: slice, precision: type) -> tuple[np.ndarray, Exact]:
+    def screen(self, rows: slice) -> tuple[np.ndarray, Exact]:
         """Lower bounds on the costs of a slice of queries against all items, and their true costs on demand."""
-        raise NotImplementedError
 
+    def sharpen(self) -> bool:
+        """Switch to tighter but slower bounds, if there are any."""
+
+
+class _StandIns(NamedTuple):
+    """Matrices whose dot products fall short of the true ones by at most ``error`` times the two lengths."""
+
+    queries: np.ndarray
+    items: np.ndarray
+    error: float
 
-class _VectorMeasure(Measure):
-    """Shared by measures over a ``vector`` column: one matrix product with a known error bound."""
+
+class _VectorMeasure:
+    """Shared by the measures over a ``vector`` column, which all screen by one matrix product."""
+
+    ceiling = np.inf
 
     def __init__(self, queries: pa.Table, items: pa.Table):
         self._queries, self._items = self._matrix(queries), self._matrix(items)
         if self._queries.shape[1] != self._items.shape[1]:
             raise ValueError(f"queries have {self._queries.shape[1]} values but items {self._items.shape[1]}")
         self._query_norms, self._item_norms = _squared_norms(self._queries), _squared_norms(self._items)
-        self._huge = max(self._query_norms.max(), self._item_norms.max()) > _SINGLE_PRECISION_NORMS
-        self._items_by_precision: dict[type, np.ndarray] = {}
         self._original = _first_copies(self._items)
         self.costly = self._original == np.arange(len(self._items))
+        self._sharper = _stand_ins(self._queries, self._query_norms, self._items, self._item_norms)
+        self._current = next(self._sharper)
+
+    def sharpen(self) -> bool:
+        before, self._current = self._current, next(self._sharper, self._current)
+        return self._current is not before
 
     def _matrix(self, table: pa.Table) -> np.ndarray:
         return to_matrix(table["vector"])
 
-    def _products(self, rows: slice, precision: type, factor: float) -> tuple[np.ndarray, float]:
-        """``factor`` times all dot products, and their worst error relative to the product of the lengths."""
-        precision = np.float64 if self._huge else precision
-        if precision not in self._items_by_precision:
-            self._items_by_precision[precision] = self._items.astype(precision, copy=False)
-        products = self._multiply(rows, self._queries[rows].astype(precision) * factor, self._items_by_precision[precision])
-        return products, (self._items.shape[1] + 8) * float(np.finfo(precision).eps)
-
-    def _multiply(self, rows: slice, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-        return queries @ items.T
+    def _products(self, rows: slice, factor: float) -> np.ndarray:
+        return (self._current.queries[rows] * factor) @ self._current.items.T
 
     def _per_pair(self, rows: np.ndarray, columns: np.ndarray, compare: Callable) -> np.ndarray:
         """Compare pairs in double precision, once for all copies of an item."""
@@ -77,18 +87,46 @@ class _VectorMeasure(Measure):
         return values[back]
 
 
+def _stand_ins(
+    queries: np.ndarray, query_norms: np.ndarray, items: np.ndarray, item_norms: np.ndarray
+) -> Iterator[_StandIns]:
+    """From the cheapest to the most exact: sketches, single precision, double precision."""
+    length = items.shape[1]
+    single, double = ((length + 8) * float(np.finfo(precision).eps) for precision in (np.float32, np.float64))
+    if max(query_norms.max(), item_norms.max()) <= _SINGLE_PRECISION_NORMS:
+        if length >= 4 * SKETCH_LENGTH and min(len(queries), len(items)) >= MIN_SKETCHED_ROWS:
+            basis, error = _leading_directions(items), 2 * SKETCH_LENGTH**0.5 * single
+            yield _StandIns(_sketch(queries, query_norms, basis, error), _sketch(items, item_norms, basis, error), error)
+        yield _StandIns(queries.astype(np.float32, copy=False), items.astype(np.float32, copy=False), single)
+    yield _StandIns(queries.astype(np.float64, copy=False), items.astype(np.float64, copy=False), double)
+
+
+def _leading_directions(items: np.ndarray) -> np.ndarray:
+    """An orthonormal basis that holds most of the items' length. A poor one costs time, never a match."""
+    sample = items[:: max(1, len(items) // (8 * SKETCH_LENGTH))].astype(np.float64)
+    mixture = np.random.default_rng(0).standard_normal((len(sample), SKETCH_LENGTH))
+    return np.linalg.qr(sample.T @ (sample @ (sample.T @ mixture))).Q.astype(np.float32)
+
+
+def _sketch(vectors: np.ndarray, norms: np.ndarray, basis: np.ndarray, error: float) -> np.ndarray:
+    """Coordinates in the basis, then the length of the rest. By Cauchy-Schwarz no dot product gets smaller."""
+    inside = vectors.astype(np.float32, copy=False) @ basis
+    rest = np.sqrt(np.maximum((1 + error) * norms - _squared_norms(inside), 0))
+    return np.column_stack([inside, rest.astype(np.float32)])
+
+
 class SquaredDistance(_VectorMeasure):
     """Squared Euclidean distance: exactly 0 for equal vectors and the same in both directions."""
 
     outputs = ("distance",)
 
-    def screen(self, rows: slice, precision: type) -> tuple[np.ndarray, Exact]:
-        floor, error = self._products(rows, precision, -2.0)
-        floor += ((1 - error) * self._item_norms).astype(floor.dtype)
-        floor += ((1 - error) * self._query_norms[rows, None] - _UNDERFLOW).astype(floor.dtype)
+    def screen(self, rows: slice) -> tuple[np.ndarray, Exact]:
+        floor, safe_share = self._products(rows, -2.0), 1 - self._current.error
+        floor += (safe_share * self._item_norms).astype(floor.dtype)
+        floor += (safe_share * self._query_norms[rows, None] - _UNDERFLOW).astype(floor.dtype)
 
         def exact(offsets: np.ndarray, columns: np.ndarray) -> np.ndarray:
-            distances = self._per_pair(offsets + rows.start, columns, lambda left, right: _squared_norms(left - right))
+            distances = self._per_pair(offsets + rows.start, columns, _squared_distances)
             return np.stack([distances, distances])
 
         return floor, exact
@@ -102,17 +140,15 @@ class ProbedDistance(SquaredDistance):
         self._probing, probed = unnest(queries["cells"])
         self._probed = probed.to_numpy()
         self._members = _positions_by_value(items["cell"].to_numpy())
-        self._blocks: dict[tuple, np.ndarray] = {}
 
-    def _multiply(self, rows: slice, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
+    def _products(self, rows: slice, factor: float) -> np.ndarray:
+        queries, items = self._current.queries[rows] * factor, self._current.items
         products = np.full((len(queries), len(items)), np.inf, dtype=items.dtype)
         probes = slice(*np.searchsorted(self._probing, (rows.start, rows.stop)))
         for cell, found in _positions_by_value(self._probed[probes]).items():
             if cell in self._members:
-                if (cell, items.dtype) not in self._blocks:
-                    self._blocks[cell, items.dtype] = items[self._members[cell]]
-                askers = self._probing[probes][found] - rows.start
-                products[np.ix_(askers, self._members[cell])] = queries[askers] @ self._blocks[cell, items.dtype].T
+                askers, members = self._probing[probes][found] - rows.start, self._members[cell]
+                products[askers[:, None], members] = queries[askers] @ items[members].T
         return products
 
 
@@ -122,14 +158,13 @@ class InnerProduct(_VectorMeasure):
     outputs = ("score",)
     _limit = np.inf
 
-    def screen(self, rows: slice, precision: type) -> tuple[np.ndarray, Exact]:
-        floor, error = self._products(rows, precision, -1.0)
-        reach = np.sqrt(self._query_norms[rows, None] * self._item_norms.max())
-        floor -= np.where(reach > 0, error * reach + _UNDERFLOW, 0).astype(floor.dtype)
+    def screen(self, rows: slice) -> tuple[np.ndarray, Exact]:
+        floor = self._products(rows, -1.0)
+        lengths = np.sqrt(self._query_norms[rows, None] * self._item_norms.max())
+        floor -= np.where(lengths > 0, self._current.error * lengths + _UNDERFLOW, 0).astype(floor.dtype)
 
         def exact(offsets: np.ndarray, columns: np.ndarray) -> np.ndarray:
-            scores = self._per_pair(offsets + rows.start, columns, lambda left, right: (left * right).sum(axis=1))
-            scores = scores.clip(-self._limit, self._limit) + 0.0
+            scores = self._per_pair(offsets + rows.start, columns, _dot_products).clip(-self._limit, self._limit)
             return np.stack([-scores, scores])
 
         return floor, exact
@@ -146,7 +181,7 @@ class Cosine(InnerProduct):
         return vectors / np.where(lengths > 0, lengths, 1)[:, None]
 
 
-class WordMatch(Measure):
+class WordMatch:
     """Cosine similarity of sparse ``terms`` lists, from the postings of the tile. A match needs a shared word."""
 
     outputs = ("score",)
@@ -154,40 +189,51 @@ class WordMatch(Measure):
 
     def __init__(self, queries: pa.Table, items: pa.Table):
         self._query_rows, query_words, self._query_weights = _unit_terms(queries)
-        self._item_rows, item_words, self._item_weights = _unit_terms(items)
+        item_rows, item_words, item_weights = _unit_terms(items)
         vocabulary = query_words.unique().sort()
         self._query_words = positions_in(query_words, vocabulary)
-        self._postings = _positions_by_value(positions_in(item_words, vocabulary))
+        self._postings = {
+            word: (item_rows[posted], item_weights[posted])
+            for word, posted in _positions_by_value(positions_in(item_words, vocabulary)).items()
+        }
         self.costly = np.zeros(items.num_rows, dtype=bool)
 
-    def screen(self, rows: slice, precision: type) -> tuple[np.ndarray, Exact]:
+    def sharpen(self) -> bool:
+        return False
+
+    def screen(self, rows: slice) -> tuple[np.ndarray, Exact]:
         scores = np.zeros((rows.stop - rows.start, len(self.costly)))
         terms = slice(*np.searchsorted(self._query_rows, (rows.start, rows.stop)))
         askers, weights = self._query_rows[terms] - rows.start, self._query_weights[terms]
         for word, asked in _positions_by_value(self._query_words[terms]).items():
             if word in self._postings:
-                posted = self._postings[word]
-                scores[askers[asked, None], self._item_rows[posted]] += weights[asked, None] * self._item_weights[posted]
+                holders, their_weights = self._postings[word]
+                scores[askers[asked, None], holders] += weights[asked, None] * their_weights
 
         def exact(offsets: np.ndarray, columns: np.ndarray) -> np.ndarray:
-            return np.stack([-scores[offsets, columns], scores[offsets, columns]])
+            chosen = np.minimum(scores[offsets, columns], 1)
+            return np.stack([-chosen, chosen])
 
-        margin = 1 + 4 * float(np.finfo(precision).eps)
-        return np.multiply(scores, -margin, dtype=precision, casting="same_kind"), exact
+        margin = 1 + 4 * float(np.finfo(np.float32).eps)
+        return np.multiply(scores, -margin, dtype=np.float32, casting="same_kind"), exact
 
 
-class PictureAndWords(Measure):
+class PictureAndWords:
     """The mean of the cosine similarities of ``vector`` and of ``terms``."""
 
     outputs = ("image_score", "text_score", "score")
+    ceiling = np.inf
 
     def __init__(self, queries: pa.Table, items: pa.Table):
         self._picture, self._words = Cosine(queries, items), WordMatch(queries, items)
         self.costly = self._picture.costly
 
-    def screen(self, rows: slice, precision: type) -> tuple[np.ndarray, Exact]:
-        floor, picture_exact = self._picture.screen(rows, precision)
-        words_floor, words_exact = self._words.screen(rows, precision)
+    def sharpen(self) -> bool:
+        return self._picture.sharpen()
+
+    def screen(self, rows: slice) -> tuple[np.ndarray, Exact]:
+        floor, picture_exact = self._picture.screen(rows)
+        words_floor, words_exact = self._words.screen(rows)
         floor += words_floor
         floor *= 0.5
 
@@ -199,11 +245,18 @@ class PictureAndWords(Measure):
         return floor, exact
 
 
+def _dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right.astype(np.float64, copy=False))
+
+
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    left -= right
+    return _dot_products(left, left)
+
+
 def _squared_norms(matrix: np.ndarray) -> np.ndarray:
-    if matrix.dtype == np.float64:
-        return np.einsum("ij,ij->i", matrix, matrix)
-    parts = np.array_split(matrix, len(matrix) // _PAIRS_AT_ONCE + 1)
-    return np.concatenate([_squared_norms(part.astype(np.float64)) for part in parts])
+    parts = (part.astype(np.float64, copy=False) for part in np.array_split(matrix, len(matrix) // _PAIRS_AT_ONCE + 1))
+    return np.concatenate([_dot_products(part, part) for part in parts])
 
 
 def _first_copies(matrix: np.ndarray) -> np.ndarray:

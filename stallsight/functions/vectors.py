@@ -44,11 +44,6 @@ def squared_distance(left: Column, right: Column) -> Column:
     return squared_norm(F.zip_with(left.cast("array<double>"), right.cast("array<double>"), lambda a, b: a - b))
 
 
-def rectified(vector: Column) -> Column:
-    """The vector with its negative elements set to zero."""
-    return F.transform(vector, lambda value: F.greatest(value, F.lit(0.0).cast("float")))
-
-
 def arg_max(scores: Column) -> Column:
     """The position of the highest score from 0, the first on ties."""
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
@@ -56,13 +51,9 @@ def arg_max(scores: Column) -> Column:
 
 def softmax_total(scores: Column) -> Column:
     """The sum of ``exp(score - highest score)``, which cannot overflow."""
-    start = F.struct(F.array_max(scores).cast("double").alias("top"), F.lit(0.0).alias("total"))
-    return F.aggregate(
-        scores,
-        start,
-        lambda state, score: F.struct(state.top.alias("top"), (state.total + F.exp(score - state.top)).alias("total")),
-        lambda state: state.total,
-    )
+    highest = F.array_repeat(F.array_max(scores).cast("double"), F.size(scores))
+    shifted = F.zip_with(scores, highest, lambda score, top: score - top)
+    return F.aggregate(shifted, F.lit(0.0), lambda total, score: total + F.exp(score))
 
 
 def cross_entropy(scores: Column, label: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stallsight.functions.measures import ProbedDistance
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.vectors import array_literal
-from stallsight.operators.cells import nearest_cells, train_cells
+from stallsight.operators.cells import nearest_cells, rough_cells
 from stallsight.operators.ranking import top_k
 from stallsight.operators.search import NEIGHBORS, TileSearch
 from stallsight.operators.tiles import reduce_tiles
@@ -21,13 +21,12 @@ from stallsight.sources.sinks import current_version, new_version
 from stallsight.workspace import Sized, local_table, materialize, sized
 
 # Vectors, and at most as many queries, that one task works on.
-SHARD_ROWS = 16_384
+SHARD_ROWS = 28_000
 MIN_QUERIES_PER_TILE = 128
 MAX_NEIGHBORS = 100
 
-# A rough division is enough here, because a query looks into several cells.
-_SETTLED = 0.8
-_PROBES_PER_ROOT_CELL = 1.75
+_PROBES_PER_ROOT_CELL = 1.5
+_FILES_PER_SHARD = 8
 
 
 @dataclass(frozen=True)
@@ -43,8 +42,9 @@ class CellIndex:
     @classmethod
     def build(cls, index: DataFrame | Sized, seed: int = DEFAULT_SEED) -> CellIndex:
         """Lay out an index of ``image_id`` and ``embedding``, without looking at any query."""
-        members, centres = train_cells(index, _SETTLED, seed)
-        sizes = dict(centres.frame.select("cell", "cell_size").collect())
+        members, centres = rough_cells(index, seed=seed)
+        members = materialize(members)
+        sizes = dict(members.groupBy("cell").count().collect())
         if max(sizes.values(), default=0) > max(8 * len(sizes), MAX_NEIGHBORS):
             # Ties go to the smaller id, so the later copies of one vector can never be an answer.
             copies = ["cell", F.xxhash64("embedding"), "embedding"]
@@ -53,15 +53,17 @@ class CellIndex:
 
         dense = [sizes.get(cell, 0) for cell in range(max(sizes, default=0) + 1)]
         start, size = (_pick(values, F.col("cell")) for values in (accumulate(dense, initial=0), dense))
-        spans = centres.select(
+        spans = centres.frame.where(size > 0).select(
             "cell", "centre", _shard_at(start).alias("first_shard"), _shard_at(start + size - 1).alias("last_shard")
         )
-        return cls(members.withColumn("shard", _shard_at(start + F.pmod(F.xxhash64("image_id"), size))), spans)
+        shard = _shard_at(start + F.pmod(F.xxhash64("image_id"), size))
+        return cls(members.withColumn("shard", shard), replace(centres, frame=spans))
 
     def save(self, path: str) -> None:
         """Store the index with one folder per shard, so that a search reads only the shards it needs."""
         with new_version(self.vectors.sparkSession, path) as folder:
-            self.vectors.repartition("shard").write.partitionBy("shard").parquet(f"{folder}/vectors")
+            in_files = self.vectors.repartition("shard", F.col("cell") % _FILES_PER_SHARD)
+            in_files.write.partitionBy("shard").parquet(f"{folder}/vectors")
             self.centres.frame.write.parquet(f"{folder}/centres")
 
     @classmethod
@@ -97,9 +99,9 @@ class CellIndex:
 
         # A shard gets as many tiles as its demand needs, and none if no query asks for it.
         demand = dict(routed.groupBy("shard").count().collect())
-        per_core = math.ceil(sum(demand.values()) / spark.sparkContext.defaultParallelism)
-        per_tile = min(SHARD_ROWS, max(MIN_QUERIES_PER_TILE, per_core))
-        tiles = [math.ceil(demand.get(shard, 0) / per_tile) for shard in range(max(last) + 1)]
+        per_core = max(MIN_QUERIES_PER_TILE, sum(demand.values()) / spark.sparkContext.defaultParallelism)
+        demands = (demand.get(shard, 0) for shard in range(max(last) + 1))
+        tiles = [max(math.ceil(asked / SHARD_ROWS), round(asked / per_core)) for asked in demands]
         start, count = (_pick(values, F.col("shard")) for values in (accumulate(tiles, initial=0), tiles))
         asking = routed.withColumn("tile", start + F.pmod(F.xxhash64("query_id"), count))
         asked = items.where(count > 0).withColumn("tile", F.explode(F.sequence(start, start + count - 1)))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,9 +20,10 @@ from pyspark.sql import types as T
 from stallsight.functions.arrays import from_matrix
 from stallsight.functions.measures import SquaredDistance
 from stallsight.functions.seeded import DEFAULT_SEED
+from stallsight.functions.selection import closest_pairs
 from stallsight.operators import joins
 from stallsight.operators.aggregates import mean_vectors
-from stallsight.operators.search import best_matches, closest_pairs
+from stallsight.operators.search import best_matches
 from stallsight.workspace import Sized, local_table, materialize, sized
 
 logger = logging.getLogger(__name__)
@@ -30,7 +32,7 @@ MAX_REFINEMENTS = 100
 
 
 class Cells(NamedTuple):
-    """The index rows with their ``cell``, and each used cell's ``cell_size`` and mean ``centre``."""
+    """The index rows with their ``cell``, and the ``centre`` of each cell."""
 
     members: DataFrame
     centres: Sized
@@ -69,33 +71,54 @@ def nearest_cells(rows: DataFrame, key: str, vector: str, centres: Mapping[str,
     return rows.mapInArrow(assign, T.StructType([*rows.schema, *added]))
 
 
-def train_cells(index: DataFrame | Sized, settled: float = 0.93, seed: int = DEFAULT_SEED) -> Cells:
+def train_cells(index: DataFrame | Sized, settled: float = 0.91, seed: int = DEFAULT_SEED) -> Cells:
     """Divide ``n`` index vectors into up to ``ceil(√n)`` cells. Equal vectors share a cell.
 
-    Cells are refined until the share ``settled`` of the vectors lies nearest to its own cell's centre.
+    Each centre is the exact mean of its ``cell_size`` members. Cells are refined until the share
+    ``settled`` of the vectors lies nearest to its own cell's centre.
     """
     index = sized(index)
-    vectors = index.frame.select("image_id", "embedding")
-    earlier, centres = None, _first_centres(vectors, math.ceil(math.sqrt(index.rows)), seed)
+    earlier = _first_centres(index, seed)
+    centres = _refine(index, earlier)
     for _ in range(MAX_REFINEMENTS):
-        candidates = {"now": centres, "before": earlier} if earlier else {"now": centres}
-        assigned = nearest_cells(vectors, "image_id", "embedding", candidates)
-        has_moved = F.col("now") != F.col("before") if earlier else F.lit(True)
-        assigned = assigned.withColumns({"cell": F.col("now")[0], "moved": has_moved.cast("int")})
-        means = materialize(mean_vectors(assigned, ["cell"], "embedding", ["moved"]))
-        if earlier and (means.agg(F.sum("moved")).first()[0] or 0) <= (1 - settled) * index.rows:
+        refined = _refine(index, centres, earlier)
+        if (refined.frame.agg(F.sum("moved")).first()[0] or 0) <= (1 - settled) * index.rows:
             break
-        refined = means.select("cell", F.col("members").alias("cell_size"), F.col("mean").alias("centre"))
-        # Cells can only die out, so the first table's size bounds all later ones.
-        earlier, centres = centres, Sized(refined, centres.rows, centres.size)
+        earlier, centres = centres, refined
     else:
         logger.warning("cells have not settled after %d refinements", MAX_REFINEMENTS)
-    members = nearest_cells(vectors, "image_id", "embedding", {"cell": earlier})
-    return Cells(members.withColumn("cell", F.col("cell")[0]), centres)
+    return Cells(_assign(index, cell=earlier), centres.select("cell", "cell_size", "centre"))
 
 
-def _first_centres(vectors: DataFrame, count: int, seed: int) -> Sized:
-    """The distinct vectors with the smallest seeded hashes."""
+def rough_cells(index: DataFrame | Sized, refinements: int = 2, seed: int = DEFAULT_SEED) -> Cells:
+    """Like ``train_cells`` with a fixed, small effort. Every vector is in the cell of its nearest centre."""
+    index = sized(index)
+    centres = _first_centres(index, seed)
+    for _ in range(refinements):
+        centres = _refine(index, centres)
+    return Cells(_assign(index, cell=centres), centres.select("cell", "centre"))
+
+
+def _assign(index: Sized, **centres: Sized) -> DataFrame:
+    assigned = nearest_cells(index.frame.select("image_id", "embedding"), "image_id", "embedding", centres)
+    return assigned.withColumns({name: F.col(name)[0] for name in centres})
+
+
+def _refine(index: Sized, centres: Sized, earlier: Sized | None = None) -> Sized:
+    """The means of the vectors nearest to each centre, and how many of them ``moved`` since the ``earlier`` centres."""
+    if earlier is None:
+        assigned = _assign(index, cell=centres).withColumn("moved", F.lit(1))
+    else:
+        has_moved = F.col("cell") != F.col("before")
+        assigned = _assign(index, cell=centres, before=earlier).withColumn("moved", has_moved.cast("int"))
+    means = mean_vectors(assigned, ["cell"], "embedding", ["moved"])
+    # Cells can only die out, so the size of the first centres bounds all later ones.
+    return replace(centres, frame=materialize(means.withColumnsRenamed({"members": "cell_size", "mean": "centre"})))
+
+
+def _first_centres(index: Sized, seed: int) -> Sized:
+    """The ``ceil(√n)`` distinct vectors with the smallest seeded hashes."""
+    vectors, count = index.frame, math.ceil(math.sqrt(index.rows))
     drawn = vectors.select(F.xxhash64(F.lit(seed), "embedding").alias("draw"), "embedding")
     draws = [row.draw for row in drawn.select("draw").distinct().orderBy("draw").limit(count).collect()]
     cells = local_table(vectors.sparkSession, enumerate(draws), "cell int, draw bigint")

@@ -5,14 +5,18 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallsight.functions.vectors import cross_entropy, rectified
+from stallsight.functions.vectors import cross_entropy
 from stallsight.operators.aggregates import mean_vectors
-from stallsight.operators.search import best_matches
+from stallsight.operators.search import as_items, as_queries, best_matches
 from stallsight.workspace import materialize
 
+# With true zeros MLlib would store the half-empty vectors as sparse blocks, which take twice as long to multiply.
+_NEARLY_ZERO = 1e-30
+
 
 def _with_features(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("features", array_to_vector(rectified(F.col("embedding"))))
+    rectified = F.transform("embedding", lambda value: F.greatest(value, F.lit(_NEARLY_ZERO)))
+    return samples.withColumn("features", array_to_vector(rectified))
 
 
 def fit_head(train: DataFrame, penalty: float = 0.3, max_iterations: int = 200) -> LogisticRegressionModel:
@@ -35,9 +39,10 @@ def classify_by_centroid(split_samples: DataFrame) -> DataFrame:
     samples = materialize(split_samples.select("image_id", "split", "label", "embedding"))
     is_train = F.col("split") == "train"
     centres = mean_vectors(samples.where(is_train), ["label"], "embedding")
-    queries = samples.where(~is_train).withColumnsRenamed({"image_id": "query_id", "embedding": "vector"})
-    nearest = best_matches(queries, centres.select(F.col("label").alias("item_id"), F.col("mean").alias("vector")), 1, decimals=6)
-    return nearest.select(F.col("query_id").alias("image_id"), "split", "label", F.col("item_id").alias("predicted_label"), "distance")
+    queries = as_queries(samples.where(~is_train), "image_id", "embedding", "split", "label")
+    nearest = best_matches(queries, as_items(centres, "label", "mean"), 1, decimals=6)
+    named = nearest.withColumnsRenamed({"query_id": "image_id", "item_id": "predicted_label"})
+    return named.select("image_id", "split", "label", "predicted_label", "distance")
 
 
 def evaluate_splits(split_samples: DataFrame, classified: DataFrame) -> DataFrame:

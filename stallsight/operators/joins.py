@@ -63,6 +63,17 @@ def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.hint("merge"), list(keys), how)
 
 
+def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows``, whose keys are evenly spread, that have a key of ``wanted``.
+
+    If the wanted keys are measured to be few, a large table is only scanned and not shuffled.
+    """
+    distinct = sized(wanted.select(*keys).distinct())
+    if distinct.size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(distinct.frame), list(keys), "semi")
+    return shuffle_join(rows, distinct.frame, keys, "semi")
+
+
 def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join where either side may repeat a key very often.
 

@@ -13,13 +13,14 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stallsight.functions.arrays import first_per_row, positions_in
+from stallsight.functions.arrays import positions_in
 from stallsight.functions.measures import Measure, SquaredDistance
+from stallsight.functions.selection import RuleOut, closest_pairs
 from stallsight.functions.vectors import EMBEDDING_LENGTH, array_literal, squared_distance
 from stallsight.operators import joins
 from stallsight.operators.ranking import top_k
@@ -32,9 +33,6 @@ Table = TypeVar("Table", DataFrame, Sized)
 
 # Columns that steer the comparison. Every other column of a query or item is copied to its matches.
 _STEERING_COLUMNS = frozenset({"vector", "terms", "owner", "cell", "cells", "barred_id", "tile"})
-_SCREENED_PAIRS = 1 << 22
-# With more undecided items per query than this, screening again in double precision is cheaper.
-_UNDECIDED_PER_QUERY = 128
 
 
 def as_queries(rows: Table, key: str, vector: Column | str, *kept: Column | str) -> Table:
@@ -81,27 +79,38 @@ def best_matches(
     """
     queries, items = sized(queries), sized(items)
     search = TileSearch.between(queries.frame, items.frame, k, measure, decimals)
-    if barred is None and queries.size <= min(joins.BROADCAST_BYTES, items.size // 4):
-        return search.merge(_search_in_place(search, queries.frame, items.frame))
+    if barred is None and _should_travel(queries, items):
+        return search.merge(_search_in_place(queries, items, search, search.schema))
+    if barred is None and _should_travel(items, queries):
+        return search.merge(_search_in_place(items, queries, lambda few, many: search(many, few), search.schema))
 
     grid = Grid.fit(queries, items)
     asking = grid.left(queries.frame, "query_id")
     if barred is not None:
-        pairs = barred.select("query_id", F.col("item_id").alias("barred_id"))
+        # Barred pairs ride along with the queries. Spark hands empty lists to Python much faster than null ones.
+        lists = (field for field in asking.schema if isinstance(field.dataType, T.ArrayType))
+        blanks = (F.array().cast(field.dataType.simpleString()).alias(field.name) for field in lists)
+        pairs = barred.select("query_id", F.col("item_id").alias("barred_id"), *blanks)
         asking = asking.unionByName(grid.links(pairs, "query_id", "barred_id"), allowMissingColumns=True)
     return search.merge(reduce_tiles(asking, grid.right(items.frame, "item_id"), grid.tiles, search, search.schema))
 
 
-def _search_in_place(search: TileSearch, queries: DataFrame, items: DataFrame) -> DataFrame:
-    """Bring a few queries, whose size has been checked, to the items, which then need no shuffle."""
-    shared = items.sparkSession.sparkContext.broadcast(queries.toArrow().combine_chunks())
+def _should_travel(side: Sized, other: Sized) -> bool:
+    return side.size <= min(joins.BROADCAST_BYTES, other.size // 4)
+
+
+def _search_in_place(
+    small: Sized, large: Sized, search: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType
+) -> DataFrame:
+    """Broadcast the side that was measured to be small, so that the large one needs no shuffle."""
+    shared = large.frame.sparkSession.sparkContext.broadcast(small.frame.toArrow().combine_chunks())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows and shared.value.num_rows:
-                yield from search(shared.value, pa.Table.from_batches([batch])).to_batches()
+                yield from search(shared.value, pa.table(batch)).to_batches()
 
-    return items.mapInArrow(scan, search.schema)
+    return large.frame.mapInArrow(scan, schema)
 
 
 def nearest_to_vector(
@@ -161,9 +170,6 @@ class TileSearch:
         return top_k(winners, ["query_id"], ["_cost", "item_id"], self.k).drop("_cost")
 
 
-RuleOut = Callable[[np.ndarray, slice], None]
-
-
 def _exclusions(queries: pa.Table, items: pa.Table) -> tuple[pa.Table, RuleOut]:
     """Separate a tile's queries from its barred pairs, and return what blanks out forbidden matches."""
     barred_rows = barred_columns = np.empty(0, dtype=np.intp)
@@ -185,62 +191,3 @@ def _exclusions(queries: pa.Table, items: pa.Table) -> tuple[pa.Table, RuleOut]:
             floor[owners[0][rows, None] == owners[1]] = np.inf
 
     return queries, rule_out
-
-
-def closest_pairs(
-    measure: Measure, queries: int, k: int, decimals: int | None = None, rule_out: RuleOut | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values (cost, then outputs) of each query's ``k`` cheapest items, best first."""
-    step = max(1, _SCREENED_PAIRS // len(measure.costly))
-    slices = (slice(start, min(start + step, queries)) for start in range(0, queries, step))
-    parts = [_closest_in_slice(measure, rows, k, decimals, rule_out) for rows in slices]
-    return tuple(np.concatenate(pieces, axis=-1) for pieces in zip(*parts))
-
-
-def _closest_in_slice(
-    measure: Measure, span: slice, k: int, decimals: int | None, rule_out: RuleOut | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Take the ``k`` lowest bounds as favourites, then check every item whose bound could still beat one."""
-
-    def comparable(costs: np.ndarray) -> np.ndarray:
-        return costs if decimals is None else costs.round(decimals)
-
-    for precision in (np.float32, np.float64):
-        floor, exact = measure.screen(span, precision)
-        if rule_out:
-            rule_out(floor, span)
-        rows, columns = _take_lowest(floor, k, measure.ceiling)
-        values = exact(rows, columns)
-        worst, last_column = np.full(len(floor), -np.inf), np.zeros(len(floor), dtype=np.intp)
-        np.maximum.at(worst, rows, values[0])
-        np.maximum.at(last_column, rows, columns)
-        reach = worst if decimals is None else worst + 10.0**-decimals
-        undecided = np.flatnonzero(floor <= np.nextafter(reach.astype(floor.dtype), np.inf)[:, None])
-        rivals, rival_columns = np.divmod(undecided, floor.shape[1])
-        bounds, bar = comparable(floor.ravel()[undecided].astype(np.float64)), comparable(worst)[rivals]
-        can_win = (bounds < bar) | ((bounds == bar) & (rival_columns < last_column[rivals]))
-        rivals, rival_columns, bar = rivals[can_win], rival_columns[can_win], bar[can_win]
-        if np.count_nonzero(measure.costly[rival_columns]) <= _UNDECIDED_PER_QUERY * len(floor):
-            break
-
-    rival_values = exact(rivals, rival_columns)
-    costs = comparable(rival_values[0])
-    wins = (costs < bar) | ((costs == bar) & (rival_columns < last_column[rivals]))
-    rows, columns = np.concatenate([rows, rivals[wins]]), np.concatenate([columns, rival_columns[wins]])
-    values = np.concatenate([values, rival_values[:, wins]], axis=1)
-    values[0] = comparable(values[0]) + 0.0
-    best = first_per_row(rows, values[0], columns, k)
-    return rows[best] + span.start, columns[best], values[:, best]
-
-
-def _take_lowest(floor: np.ndarray, k: int, ceiling: float) -> tuple[np.ndarray, np.ndarray]:
-    """Find and blank out up to ``k`` of each row's lowest entries that lie below the ceiling."""
-    everyone = np.arange(len(floor))
-    rows, columns = [], []
-    for _ in range(min(k, floor.shape[1])):
-        lowest = floor.argmin(axis=1)
-        allowed = floor[everyone, lowest] < ceiling
-        floor[everyone, lowest] = np.inf
-        rows.append(everyone[allowed])
-        columns.append(lowest[allowed])
-    return np.concatenate(rows), np.concatenate(columns)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from stallsight.workspace import Sized
 
 # Upper bounds on either side of a tile.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 112 << 20
 BLOCK_ROWS = 32_768
 # Tiles with fewer pairs than this are not split further just to occupy more cores.
 MIN_TILE_PAIRS = 100_000

@@ -4,18 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.functions.text import file_stem
-from stallsight.operators.labels import Encoder
 from stallsight.operators.pictures import is_cleanable
 from stallsight.operators.products import (
     clean_products,
     rejected_products,
     standardize_listings,
     summarize_category_tree,
-    with_root_category,
 )
 from stallsight.operators.samples import audit_coverage, merge_images
 from stallsight.plans.site import Site
-from stallsight.sources.sinks import read_output, write_csv, write_table
+from stallsight.sources.sinks import write_csv, write_table
 from stallsight.workspace import output_folder
 
 LISTING_COLUMNS = ("product_name", "category", "product_description", "price", "location")
@@ -43,10 +41,7 @@ def label_encoder(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     ``cleaned_products`` names a table that ``products_clean`` stored; without it the raw products are cleaned here.
     """
-    if cleaned_products is None:
-        encoder = Site(spark, data_dir).encoder
-    else:
-        encoder = Encoder.fit(with_root_category(read_output(spark, cleaned_products)), ["row_pos"])
+    encoder = Site(spark, data_dir, cleaned_products=cleaned_products).encoder
     encoder.save(f"{output_folder(spark, out_dir)}/decoder")
     return encoder.table.select(
         "root_category", "label", F.col("first_seen").alias("first_row_pos"), F.col("occurrences").alias("product_rows")
@@ -58,12 +53,17 @@ def labelled_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Site(spark, data_dir).labelled_listings.select("product_id", "row_pos", *LISTING_COLUMNS, "root_category", "label")
 
 
-def products_images_merge(spark: SparkSession, data_dir: str, on: str = "product_id") -> DataFrame:
-    """Link every cleaned product row to its image rows, keeping products without any.
+def products_images_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link every cleaned product row to its image rows, keeping products without any."""
+    return _merged(Site(spark, data_dir), on="product_id")
 
-    ``on="id"`` pairs on the image's own id instead, as the legacy labelling did.
-    """
-    site = Site(spark, data_dir)
+
+def products_images_merge_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the pairs that the legacy labelling made, by matching a product's id with the image's own id."""
+    return _merged(Site(spark, data_dir), on="id")
+
+
+def _merged(site: Site, on: str) -> DataFrame:
     products = site.encoder.encode(site.products).select("row_pos", "id", "product_name", "label")
     merged = merge_images(products, site.table("product_images"), on)
     return merged.select("product_row_pos", "image_row_pos", "product_id", "product_name", "label", "image_id")

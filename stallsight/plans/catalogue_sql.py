@@ -27,13 +27,16 @@ FROM (
 )
 """
 
-PRODUCTS_WITH_IMAGES_SQL = f"""
+_PRODUCTS_AND_IMAGES = f"""
 SELECT product.row_pos AS product_row_pos, image.row_pos AS image_row_pos, product.id AS product_id,
        product.product_name, product.label, image.id AS image_id
-FROM ({LABELLED_PRODUCTS_SQL}) product
-LEFT JOIN product_images image ON image.product_id = product.id
+FROM ({LABELLED_PRODUCTS_SQL}) product LEFT JOIN product_images image
 """
 
+PRODUCTS_WITH_IMAGES_SQL = f"{_PRODUCTS_AND_IMAGES} ON image.product_id = product.id"
+
+PRODUCTS_WITH_NAMESAKE_IMAGES_SQL = f"{_PRODUCTS_AND_IMAGES} ON image.id = product.id"
+
 
 def _tidy_pieces_sql(text: str, separator: str) -> str:
     tidy = f"trim(regexp_replace(piece, '{WHITE_SPACE_PATTERN}+', ' ', 'g'), ' ')"

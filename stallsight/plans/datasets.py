@@ -41,13 +41,14 @@ def store_splits(split_samples: DataFrame, out: str) -> None:
     write_csv(as_training_file(split_samples, "split"), f"{out}/splits_csv", ["split"])
 
 
-def training_set_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def training_set_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, cleaned_products: str | None = None) -> DataFrame:
     """Give every image the class of its listing's root category.
 
-    Stores ``training_set``, its export ``training_csv`` and the ``decoder``.
+    Stores ``training_set``, its export ``training_csv`` and the ``decoder``. ``cleaned_products`` names
+    a table that ``products_clean`` stored; without it the raw products are cleaned here.
     """
     out = output_folder(spark, out_dir)
-    store_training_set(Site(spark, data_dir), out)
+    store_training_set(Site(spark, data_dir, cleaned_products=cleaned_products), out)
     return load_training_set(spark, out)
 
 

@@ -141,6 +141,20 @@ def ann_requests_top5(
     return named_matches(CellIndex.load(spark, cell_index).search(queries, k, probes), "request_id", "image_id", "distance")
 
 
+def ann_recall(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, probes: int | None = None) -> DataFrame:
+    """Measure, per rank, how many exact answers to the searches by vector the approximate index finds too.
+
+    This is the figure to watch when choosing ``probes``.
+    """
+    site = Site(spark, data_dir)
+    index, queries = sized(site.index), sized(as_queries(usable(site.vector_requests), "request_id", "query_vector"))
+    exact = best_matches(queries, as_items(index, "image_id", "embedding"), k)
+    found = CellIndex.build(index).search(queries.frame, k, probes).select("query_id", "item_id", F.lit(1).alias("hit"))
+    compared = exact.join(found, ["query_id", "item_id"], "left")
+    counts = compared.groupBy("rank").agg(F.count("*").alias("answers"), F.count("hit").alias("found"))
+    return counts.withColumn("recall", F.col("found") / F.col("answers"))
+
+
 def product_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every listing the mean of its images' vectors, stored as ``listing_vectors``."""
     return write_table(Site(spark, data_dir).listing_vectors, f"{output_folder(spark, out_dir)}/listing_vectors")

@@ -16,6 +16,7 @@ from stallsight.operators.products import clean_products, current_listings, with
 from stallsight.operators.samples import label_images
 from stallsight.operators.vector_index import check_vectors, last_written_vectors, listing_vectors
 from stallsight.sources.folders import read_picture_folder, read_text_folder
+from stallsight.sources.sinks import read_output
 from stallsight.sources.tables import read_table, spread, stream_table, table_path
 from stallsight.workspace import Sized, sized
 
@@ -23,11 +24,15 @@ from stallsight.workspace import Sized, sized
 class Site:
     """Defines each shared table once. A job makes its own ``Site`` and pays only for what it touches."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, locations: Mapping[str, str] | None = None):
-        """``locations`` names the paths of tables that lie outside ``data_dir``."""
+    def __init__(self, spark: SparkSession, data_dir: str, locations: Mapping[str, str] | None = None, cleaned_products: str | None = None):
+        """Open the tables in ``data_dir``, except those whose path is given in ``locations``.
+
+        ``cleaned_products`` names a table that the cleaning job stored, to be used instead of cleaning again.
+        """
         self.spark = spark
         self._data_dir = data_dir
         self._locations = locations or {}
+        self._cleaned_products = cleaned_products
 
     def _path(self, name: str) -> str:
         return self._locations.get(name) or table_path(self._data_dir, name)
@@ -70,6 +75,8 @@ class Site:
     @cached_property
     def products(self) -> DataFrame:
         """Every cleaned product row, repeated ids included, with its root category."""
+        if self._cleaned_products is not None:
+            return with_root_category(read_output(self.spark, self._cleaned_products))
         return with_root_category(clean_products(self.table("products")))
 
     @cached_property

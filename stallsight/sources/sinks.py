@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallsight.operators.joins import lookup_join
+from stallsight.operators.joins import keep_keys, lookup_join
 from stallsight.operators.ranking import latest
 from stallsight.sources import files
 from stallsight.workspace import local_table
@@ -122,7 +122,7 @@ class KeyedTable:
         )
         rows = reduce(lambda earlier, later: earlier.union(later), parts)
         if keys is not None:
-            rows = rows.join(keys.select(*self._key).distinct(), self._key, "semi")
+            rows = keep_keys(rows, keys, self._key)
         if len(versions) > 1 and self._groups:
             newest = rows.groupBy(*self._key).agg(F.max("_version").alias("_version"))
             rows = lookup_join(rows, newest, [*self._key, "_version"], "semi")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stallsight.operators.checks import set_aside, usable
 from stallsight.operators.history import EVENT_ORDER, check_events, daily_counts, most_recent_visits, with_event_date
-from stallsight.operators.joins import lookup_join
+from stallsight.operators.joins import keep_keys, lookup_join
 from stallsight.operators.ranking import latest
-from stallsight.operators.recommend import unseen_lookalikes
+from stallsight.operators.recommend import attach_offers, suggest_lookalikes
 from stallsight.operators.search import NEIGHBORS
 from stallsight.operators.vector_index import similar_listings
 from stallsight.plans.site import Site
@@ -58,7 +58,10 @@ def interaction_counts_stream(
         events = with_event_date(usable(checked))
         counted.add(events)
         # Counting again from the stored events, rather than adding, makes a replayed batch harmless.
-        counts.upsert(daily_counts(counted.read(events)).join(events.select(*key).distinct(), key, "semi"))
+        if counts.exists():
+            counts.upsert(keep_keys(daily_counts(counted.read(events)), events, key))
+        else:
+            counts.replace(daily_counts(counted.read()))
 
     run_stream(Site(spark, data_dir).stream("interactions", pace.files_per_batch), f"{out}/progress/daily_counts", count, pace)
     return counts.read()
@@ -99,7 +102,8 @@ def live_recommend_stream(
         events = lookup_join(batch, known, ["product_id"], "semi")
         seen.add(events.select("user_id", "product_id"))
         visits = events.dropna(subset="event_time").unionByName(current.read(events).drop("offers"))
-        current.upsert(unseen_lookalikes(materialize(latest(visits, ["user_id"], EVENT_ORDER)), lookalikes, seen.read()))
+        anchors = materialize(latest(visits, ["user_id"], EVENT_ORDER))
+        current.upsert(attach_offers(anchors, seen.unseen(suggest_lookalikes(anchors, lookalikes))))
 
     events = site.stream("interactions", pace.files_per_batch).dropna(subset=["user_id", "product_id"])
     run_stream(events.select("user_id", *EVENT_ORDER, "product_id"), f"{out}/progress/live_recommendations", refresh, pace)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallsight.operators.joins import keep_keys
 from stallsight.sources import files
 from stallsight.workspace import local_table
 
@@ -65,7 +66,7 @@ class Ledger:
         distinct = rows.dropDuplicates(self._key)
         if not files.exists(self._spark, self._path):
             return distinct
-        return distinct.join(self.read(rows).select(*self._key), self._key, "anti")
+        return distinct.join(keep_keys(self.read(rows).select(*self._key), rows, self._key), self._key, "anti")
 
     def append(self, unseen_rows: DataFrame) -> None:
         """Store rows whose keys are known to be new."""

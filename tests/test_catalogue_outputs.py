@@ -52,7 +52,7 @@ def test_standardising_twice_changes_nothing(spark, awkward_dir):
 def test_images_can_be_paired_on_their_own_id(spark, tmp_path):
     products = [(0, "a", "n", "c", "d", "1", "l"), (1, "b", "n", "c", "d", "1", "l")]
     data_dir = write_tables(tmp_path, products=products, product_images=[(5, "a", "b"), (6, "x", "a")])
-    assert tuples(catalogue.products_images_merge(spark, data_dir, on="id"), "product_id", "image_row_pos") == [("a", 5), ("b", None)]
+    assert tuples(catalogue.products_images_merge_legacy(spark, data_dir), "product_id", "image_row_pos") == [("a", 5), ("b", None)]
 
 
 def test_training_files_are_written_in_sample_order(spark, awkward_dir, out, as_if_large):

@@ -1,6 +1,7 @@
 """Exact search against brute force, and the quality of cells and approximate search."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stallsight.functions import measures
 from stallsight.functions.arrays import from_matrix
 from stallsight.functions.measures import Cosine, InnerProduct, SquaredDistance
+from stallsight.functions.selection import closest_pairs
 from stallsight.operators.approximate import CellIndex
 from stallsight.operators.cells import train_cells
-from stallsight.operators.search import as_queries, best_matches, closest_pairs
+from stallsight.operators.search import as_queries, best_matches
 from stallsight.plans import search
 from stallsight.plans.site_sql import VECTOR_INDEX_SQL, VECTOR_QUERIES_SQL
 from stallsight.sources.sinks import read_output
@@ -32,7 +35,7 @@ BRUTE_FORCE_COSTS = {
 }
 
 
-@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(
     measure=st.sampled_from(list(BRUTE_FORCE_COSTS)),
     seed=st.integers(0, 1000),
@@ -41,14 +44,17 @@ BRUTE_FORCE_COSTS = {
     offset=st.sampled_from([0.0, 1.0, 1000.0]),
     spread=st.sampled_from([1e-4, 1.0]),
     scale=st.sampled_from([1e-25, 1.0, 1e30]),
+    decay=st.sampled_from([1.0, 0.5, 0.01]),
+    sketched=st.booleans(),
 )
-def test_single_precision_screening_never_loses_a_winner(measure, seed, count, k, offset, spread, scale):
+def test_screening_never_loses_a_winner(measure, seed, count, k, offset, spread, scale, decay, sketched):
     draw = np.random.default_rng(seed)
-    items = (scale * (offset + spread * draw.normal(size=(count, 24)))).astype(np.float32)
+    items = (scale * (offset + spread * draw.normal(size=(count, 24)) * decay ** np.arange(24))).astype(np.float32)
     items[::3] = items[0]
     queries = np.concatenate([items[:6], np.zeros((1, 24), np.float32)])
     tables = (pa.table({"vector": from_matrix(side)}) for side in (queries, items))
-    rows, columns, values = closest_pairs(measure(*tables), len(queries), k)
+    with mock.patch.multiple(measures, SKETCH_LENGTH=6, MIN_SKETCHED_ROWS=1 if sketched else 1000):
+        rows, columns, values = closest_pairs(measure(*tables), len(queries), k)
 
     costs = BRUTE_FORCE_COSTS[measure](queries.astype(float), items.astype(float))
     np.testing.assert_allclose(values[0].reshape(len(queries), -1), np.sort(costs, axis=1)[:, :k], rtol=1e-11)
@@ -58,19 +64,19 @@ def test_single_precision_screening_never_loses_a_winner(measure, seed, count, k
         assert copies == list(range(0, 3 * len(copies), 3))
 
 
-@pytest.mark.parametrize("query_count", [2, 50])
-def test_ties_owners_and_barred_pairs(spark, at_both_sizes, query_count):
+@pytest.mark.parametrize(("query_count", "item_count"), [(2, 70), (50, 70), (70, 4)])
+def test_ties_owners_and_barred_pairs(spark, at_both_sizes, query_count, item_count):
     values = np.random.default_rng(0).integers(-1, 2, (70, 3)).astype(float)
     values[::3] = 1
     rows = [(number, row, max(number - 25, 0) // 2) for number, row in enumerate(values.tolist())]
     queries = local_table(spark, rows[:query_count], "query_id int, vector array<float>, owner int")
-    items = local_table(spark, rows, "item_id int, vector array<double>, owner int").repartition(3)
+    items = local_table(spark, rows[-item_count:], "item_id int, vector array<double>, owner int").repartition(3)
     distances = all_distances(values, values)
 
     def expected(barred):
         found = []
         for query, _, owner in rows[:query_count]:
-            allowed = sorted((distances[query, item], item) for item, _, other in rows if other != owner and (query, item) not in barred)
+            allowed = sorted((distances[query, item], item) for item, _, other in rows[-item_count:] if other != owner and (query, item) not in barred)
             found += [(query, rank, item, distance) for rank, (distance, item) in enumerate(allowed[:5], 1)]
         return found
 
@@ -151,6 +157,14 @@ def test_a_stored_approximate_index_can_be_reused_and_becomes_exact_with_all_cel
     assert tuples(thorough) == tuples(search.knn_requests_top5(spark, small_dir))
 
 
+def test_reported_recall(spark, small_dir):
+    found = set(tuples(search.ann_requests_top5(spark, small_dir, k=2, probes=3), "request_id", "image_id"))
+    exact = tuples(search.knn_requests_top5(spark, small_dir, k=2))
+    hits = {rank: [(request, image) in found for request, place, image, _ in exact if place == rank] for rank in (1, 2)}
+    expected = [(rank, len(flags), sum(flags), sum(flags) / len(flags)) for rank, flags in hits.items()]
+    assert tuples(search.ann_recall(spark, small_dir, k=2, probes=3)) == expected
+
+
 def test_a_third_of_copies_gives_the_same_cells_and_answers_on_any_route(spark, request):
     values = np.random.default_rng(0).integers(-8, 8, (700, 4)).astype(float)
     values[::3] = 20
