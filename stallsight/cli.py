@@ -11,7 +11,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stallsight.operators.embedding import OnnxModel
-from stallsight.plans import catalogue, datasets, imports, metrics, pictures, ranking, recommendations, search, text, training
+from stallsight.plans import (
+    catalogue,
+    datasets,
+    imports,
+    metrics,
+    pictures,
+    ranking,
+    recommendations,
+    search,
+    text,
+    training,
+)
 from stallsight.sources.sinks import write_table
 from stallsight.streaming import interactions as interaction_streams
 from stallsight.streaming import pictures as picture_streams

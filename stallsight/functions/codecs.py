@@ -30,6 +30,11 @@ class Picture(NamedTuple):
     pixels: np.ndarray
     mode: str
 
+    @property
+    def size(self) -> tuple[int, int]:
+        """Width and height."""
+        return self.pixels.shape[1], self.pixels.shape[0]
+
 
 def decode(content: bytes | None) -> Picture:
     """Decode by content alone. Grey is copied to all channels and alpha is dropped."""
@@ -130,7 +135,9 @@ def _unfilter_by_diagonals(filters: np.ndarray, deltas: np.ndarray) -> np.ndarra
     for diagonal in range(height + width - 1):
         top, bottom = max(0, diagonal - width + 1), min(height, diagonal + 1)
         start, stop = top * width + diagonal, (bottom - 1) * width + diagonal + 1
-        corner, above, left, own = (flat[start + shift : stop + shift : width] for shift in (0, 1, width + 1, width + 2))
+        corner, above, left, own = (
+            flat[start + shift : stop + shift : width] for shift in (0, 1, width + 1, width + 2)
+        )
         off_left, off_above, off_corner = abs(above - corner), abs(left - corner), abs(left + above - 2 * corner)
         closest = np.where(off_above <= off_corner, above, corner)
         closest = np.where(off_left <= np.minimum(off_above, off_corner), left, closest)

@@ -96,7 +96,8 @@ def _stand_ins(
     if max(query_norms.max(), item_norms.max()) <= _SINGLE_PRECISION_NORMS:
         if length >= 4 * SKETCH_LENGTH and min(len(queries), len(items)) >= MIN_SKETCHED_ROWS:
             basis, error = _leading_directions(items), 2 * SKETCH_LENGTH**0.5 * single
-            yield _StandIns(_sketch(queries, query_norms, basis, error), _sketch(items, item_norms, basis, error), error)
+            sketches = _sketch(queries, query_norms, basis, error), _sketch(items, item_norms, basis, error)
+            yield _StandIns(*sketches, error)
         yield _StandIns(queries.astype(np.float32, copy=False), items.astype(np.float32, copy=False), single)
     yield _StandIns(queries.astype(np.float64, copy=False), items.astype(np.float64, copy=False), double)
 

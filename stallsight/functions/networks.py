@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 
 from stallsight.functions.arrays import to_matrix
 
-Step = Callable[[Sequence[np.ndarray]], None]
+Step = Callable[[np.ndarray], None]
 
 
 class Layer(NamedTuple):
@@ -47,6 +48,9 @@ class Layer(NamedTuple):
         return np.einsum("ri,ui->ru", inputs.astype(np.float64), self.weights.astype(np.float64)) + self.bias
 
 
+Layers = dict[str, Layer]
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Class probabilities from raw scores."""
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -134,7 +138,10 @@ class TextConvolution:
         encoded = np.maximum(np.einsum("tfi,fi->tf", strongest, filters.weights) + filters.bias, 0)
         errors = score_errors(head.apply(encoded), labels)
         blame = (errors @ head.weights) * (encoded > 0)
-        return [Layer(np.einsum("tf,tfi->fi", blame, strongest), blame.sum(axis=0)), Layer(errors.T @ encoded, errors.sum(axis=0))]
+        return [
+            Layer(np.einsum("tf,tfi->fi", blame, strongest), blame.sum(axis=0)),
+            Layer(errors.T @ encoded, errors.sum(axis=0)),
+        ]
 
     def _windows(self, words: np.ndarray) -> np.ndarray:
         """Every run of words that starts in the text or just after it, padded with zeros."""
@@ -153,15 +160,13 @@ class Momentum:
     rate: float = 0.001
     momentum: float = 0.9
 
-    def start(self, parameters: Sequence[np.ndarray]) -> Step:
-        """A function that moves ``parameters`` in place, given their gradients."""
-        velocities = [np.zeros_like(values) for values in parameters]
+    def start(self, parameters: np.ndarray) -> Step:
+        """A function that moves ``parameters`` in place, given their gradient."""
+        velocity = np.zeros_like(parameters)
 
-        def step(gradients: Sequence[np.ndarray]) -> None:
-            for values, velocity, gradient in zip(parameters, velocities, gradients):
-                velocity *= self.momentum
-                velocity += gradient
-                values -= self.rate * velocity
+        def step(gradient: np.ndarray) -> None:
+            velocity[:] = self.momentum * velocity + gradient
+            parameters[:] -= self.rate * velocity
 
         return step
 
@@ -171,19 +176,18 @@ class Adam:
     """Gradient descent with a step size of its own for every parameter (Kingma and Ba, 2015)."""
 
     rate: float = 0.001
-
-    def start(self, parameters: Sequence[np.ndarray]) -> Step:
-        """A function that moves ``parameters`` in place, given their gradients."""
-        means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
-        steps = 0
-
-        def step(gradients: Sequence[np.ndarray]) -> None:
-            nonlocal steps
-            steps += 1
-            rate = self.rate * (1 - 0.999**steps) ** 0.5 / (1 - 0.9**steps)
-            for values, mean, square, gradient in zip(parameters, means, squares, gradients):
-                mean += 0.1 * (gradient - mean)
-                square += 0.001 * (gradient * gradient - square)
-                values -= rate * mean / (np.sqrt(square) + 1e-8)
+    mean_decay: float = 0.9
+    square_decay: float = 0.999
+
+    def start(self, parameters: np.ndarray) -> Step:
+        """A function that moves ``parameters`` in place, given their gradient."""
+        mean, square, steps = np.zeros_like(parameters), np.zeros_like(parameters), count(1)
+
+        def step(gradient: np.ndarray) -> None:
+            taken = next(steps)
+            rate = self.rate * (1 - self.square_decay**taken) ** 0.5 / (1 - self.mean_decay**taken)
+            mean[:] += (1 - self.mean_decay) * (gradient - mean)
+            square[:] += (1 - self.square_decay) * (gradient * gradient - square)
+            parameters[:] -= rate * mean / (np.sqrt(square) + 1e-8)
 
         return step

@@ -52,7 +52,9 @@ def mean_linked_vectors(links: DataFrame, groups: int, items: Sized) -> DataFram
     def add_tile(tile_links: pa.Table, tile_items: pa.Table) -> pa.Table:
         positions = positions_in(tile_links["item_id"], tile_items["item_id"])
         known = positions >= 0
-        return _add_up(tile_links.filter(known), ["query_id"], to_matrix(tile_items["vector"]), arrow_schema, positions[known])
+        return _add_up(
+            tile_links.filter(known), ["query_id"], to_matrix(tile_items["vector"]), arrow_schema, positions[known]
+        )
 
     linked = grid.links(links.select("query_id", "item_id", F.lit(1).alias("members")), "query_id", "item_id")
     vectors = grid.right(items.frame.select("item_id", "vector"), "item_id")

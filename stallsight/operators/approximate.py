@@ -15,7 +15,7 @@ from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.vectors import array_literal
 from stallsight.operators.cells import nearest_cells, rough_cells
 from stallsight.operators.ranking import top_k
-from stallsight.operators.search import NEIGHBORS, TileSearch
+from stallsight.operators.search import NEIGHBORS, TileSearch, as_items
 from stallsight.operators.tiles import reduce_tiles
 from stallsight.sources.sinks import current_version, new_version
 from stallsight.workspace import Sized, local_table, materialize, sized
@@ -27,6 +27,8 @@ MAX_NEIGHBORS = 100
 
 _PROBES_PER_ROOT_CELL = 1.5
 _FILES_PER_SHARD = 8
+# A cell this many times the average size is searched for copies.
+_CROWDED = 4
 
 
 @dataclass(frozen=True)
@@ -44,15 +46,14 @@ class CellIndex:
         """Lay out an index of ``image_id`` and ``embedding``, without looking at any query."""
         members, centres = rough_cells(index, seed=seed)
         members = materialize(members)
-        sizes = dict(members.groupBy("cell").count().collect())
-        if max(sizes.values(), default=0) > max(8 * len(sizes), MAX_NEIGHBORS):
+        sizes = _count_by(members, "cell")
+        if max(sizes) > max(_CROWDED * sum(sizes) / len(sizes), MAX_NEIGHBORS):
             # Ties go to the smaller id, so the later copies of one vector can never be an answer.
             copies = ["cell", F.xxhash64("embedding"), "embedding"]
             members = materialize(top_k(members, copies, ["image_id"], MAX_NEIGHBORS + 1).drop("rank"))
-            sizes = dict(members.groupBy("cell").count().collect())
+            sizes = _count_by(members, "cell")
 
-        dense = [sizes.get(cell, 0) for cell in range(max(sizes, default=0) + 1)]
-        start, size = (_pick(values, F.col("cell")) for values in (accumulate(dense, initial=0), dense))
+        start, size = _pick(accumulate(sizes, initial=0), F.col("cell")), _pick(sizes, F.col("cell"))
         spans = centres.frame.where(size > 0).select(
             "cell", "centre", _shard_at(start).alias("first_shard"), _shard_at(start + size - 1).alias("last_shard")
         )
@@ -82,31 +83,40 @@ class CellIndex:
         """
         if k > MAX_NEIGHBORS:
             raise ValueError(f"the index answers with at most {MAX_NEIGHBORS} neighbours")
-        spark = queries.sparkSession
-        items = self.vectors.select(
-            F.col("image_id").alias("item_id"), F.col("image_id").alias("owner"), F.col("embedding").alias("vector"), "cell", "shard"
-        )
+        items = as_items(self.vectors, "image_id", "embedding", F.col("image_id").alias("owner"), "cell", "shard")
         search = TileSearch.between(queries, items.drop("shard"), k, ProbedDistance)
-        spans = {cell: span for cell, *span in self.centres.frame.select("cell", "first_shard", "last_shard").collect()}
-        if not spans:
-            return search.merge(local_table(spark, [], search.schema))
+        if not self.centres.rows:
+            return search.merge(local_table(queries.sparkSession, [], search.schema))
 
-        probes = max(k + 1, probes or math.ceil(_PROBES_PER_ROOT_CELL * math.sqrt(len(spans))))
-        first, last = zip(*(spans.get(cell, (0, 0)) for cell in range(max(spans) + 1)))
-        shards = F.array_distinct(F.flatten(F.transform("cells", lambda cell: F.sequence(_pick(first, cell), _pick(last, cell)))))
-        probing = materialize(nearest_cells(queries, "query_id", "vector", {"cells": self.centres}, probes))
-        routed = probing.withColumn("shard", F.explode(shards))
-
-        # A shard gets as many tiles as its demand needs, and none if no query asks for it.
-        demand = dict(routed.groupBy("shard").count().collect())
-        per_core = max(MIN_QUERIES_PER_TILE, sum(demand.values()) / spark.sparkContext.defaultParallelism)
-        demands = (demand.get(shard, 0) for shard in range(max(last) + 1))
-        tiles = [max(math.ceil(asked / SHARD_ROWS), round(asked / per_core)) for asked in demands]
-        start, count = (_pick(values, F.col("shard")) for values in (accumulate(tiles, initial=0), tiles))
+        probes = max(k + 1, probes or math.ceil(_PROBES_PER_ROOT_CELL * math.sqrt(self.centres.rows)))
+        routed = self._route(queries, probes)
+        tiles = _tiles_per_shard(routed)
+        start, count = _pick(accumulate(tiles, initial=0), F.col("shard")), _pick(tiles, F.col("shard"))
         asking = routed.withColumn("tile", start + F.pmod(F.xxhash64("query_id"), count))
         asked = items.where(count > 0).withColumn("tile", F.explode(F.sequence(start, start + count - 1)))
         return search.merge(reduce_tiles(asking, asked, max(sum(tiles), 1), search, search.schema))
 
+    def _route(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Add each query's nearest ``cells``, and repeat it once for every ``shard`` that holds any of them."""
+        layout = self.centres.frame.select("cell", "first_shard", "last_shard")
+        spans = {cell: span for cell, *span in layout.collect()}
+        first, last = zip(*(spans.get(cell, (0, 0)) for cell in range(max(spans) + 1)))
+        shards = F.flatten(F.transform("cells", lambda cell: F.sequence(_pick(first, cell), _pick(last, cell))))
+        probing = materialize(nearest_cells(queries, "query_id", "vector", {"cells": self.centres}, probes))
+        return probing.withColumn("shard", F.explode(F.array_distinct(shards)))
+
+
+def _tiles_per_shard(routed: DataFrame) -> list[int]:
+    """A shard gets as many tiles as its demand needs, and none if no query asks for it."""
+    demand = _count_by(routed, "shard")
+    per_core = max(MIN_QUERIES_PER_TILE, sum(demand) / routed.sparkSession.sparkContext.defaultParallelism)
+    return [max(math.ceil(asked / SHARD_ROWS), round(asked / per_core)) for asked in demand]
+
+
+def _count_by(rows: DataFrame, number: str) -> list[int]:
+    counts = dict(rows.groupBy(number).count().collect())
+    return [counts.get(value, 0) for value in range(max(counts, default=0) + 1)]
+
 
 def _pick(values: Iterable[int], position: Column) -> Column:
     return F.get(array_literal(values, "bigint"), position.cast("int"))

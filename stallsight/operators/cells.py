@@ -64,7 +64,8 @@ def nearest_cells(rows: DataFrame, key: str, vector: str, centres: Mapping[str,
             queries = pa.table({"vector": batch[vector]})
             for name, table in shared.value.items():
                 _, nearest, _ = closest_pairs(SquaredDistance(queries, table), batch.num_rows, count)
-                batch = batch.append_column(name, from_matrix(table["item_id"].to_numpy()[nearest].reshape(batch.num_rows, -1)))
+                cells = table["item_id"].to_numpy()[nearest].reshape(batch.num_rows, -1)
+                batch = batch.append_column(name, from_matrix(cells))
             yield batch
 
     added = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in centres]

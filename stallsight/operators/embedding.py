@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from stallsight.functions.arrays import from_matrix, to_matrix
 from stallsight.functions.codecs import Picture
 from stallsight.functions.networks import Layer
-from stallsight.functions.pixels import PICTURE_SIZE, Resizer, bilinear, central_square, flip_and_rotate, pooled_grid, to_tensor
+from stallsight.functions.pixels import (
+    PICTURE_SIZE,
+    Resizer,
+    bilinear,
+    central_square,
+    flip_and_rotate,
+    pooled_grid,
+    to_tensor,
+)
 from stallsight.functions.vectors import EMBEDDING_LENGTH, arg_max, softmax_total
 from stallsight.operators.pictures import augmentation_draws, map_pictures, readable
 from stallsight.sources.files import read_bytes
@@ -103,7 +111,10 @@ def embed_pictures(files: DataFrame, model: ImageModel, crop: bool = False) -> D
 
 
 def augmented_inputs(samples: DataFrame, model: ImageModel, epochs: int, seed: int) -> DataFrame:
-    """The model's ``inputs`` for each readable picture as it is (``epoch`` 0) and, in the train split, as augmented in each epoch."""
+    """The model's ``inputs`` for each readable picture as it is, with ``epoch`` 0.
+
+    Pictures of the train split get a further, augmented row for every epoch.
+    """
 
     def views(picture: Picture, draws: list[dict]) -> tuple:
         turned = (flip_and_rotate(picture.pixels, draw["flipped"], draw["angle"]) for draw in draws)

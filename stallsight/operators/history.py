@@ -22,13 +22,15 @@ def check_events(events: DataFrame, late_hours: int | None = None) -> DataFrame:
         .when(F.col("event_time").isNull(), "no_time")
     )
     if late_hours is not None:
-        reason = reason.when(F.unix_micros("received_at") - F.unix_micros("event_time") > late_hours * _HOUR_MICROSECONDS, "too_late")
+        delay = F.unix_micros("received_at") - F.unix_micros("event_time")
+        reason = reason.when(delay > late_hours * _HOUR_MICROSECONDS, "too_late")
     return events.withColumn("reason", reason)
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
     """Add the UTC date of each event, whatever the session's time zone."""
-    return events.withColumn("event_date", F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / _DAY_SECONDS).cast("int")))
+    days = F.floor(F.unix_seconds("event_time") / _DAY_SECONDS)
+    return events.withColumn("event_date", F.date_from_unix_date(days.cast("int")))
 
 
 def daily_counts(events: DataFrame) -> DataFrame:
@@ -45,4 +47,6 @@ def most_recent_visits(events: DataFrame, k: int) -> DataFrame:
     """
     last_visits = latest(events, ["user_id", "product_id"], EVENT_ORDER)
     recent = top_k(last_visits, ["user_id"], [F.desc(name) for name in EVENT_ORDER], k)
-    return recent.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "product_id")), asc=False).alias("visits"))
+    return recent.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "product_id")), asc=False).alias("visits")
+    )

@@ -55,7 +55,7 @@ def score_records(records: DataFrame) -> DataFrame:
 
 
 def score_samples(records: DataFrame) -> DataFrame:
-    """Like ``score_records``, with each record once. Repeats are exact copies, so only the narrow results are shuffled."""
+    """Like ``score_records``, with each record once. Repeats are copies, so only the results need a shuffle."""
     return score_records(records).distinct()
 
 
@@ -127,7 +127,8 @@ def dashboard_series(batches: DataFrame) -> DataFrame:
         )
         for tag, split, figure, first in EPOCH_SERIES
     )
-    return per_batch.unionByName(summarize_epochs(batches).select("run_id", F.inline(F.array_compact(F.array(*points)))))
+    per_epoch = summarize_epochs(batches).select("run_id", F.inline(F.array_compact(F.array(*points))))
+    return per_batch.unionByName(per_epoch)
 
 
 def last_validation_confusion(samples: DataFrame) -> DataFrame:
@@ -138,7 +139,10 @@ def last_validation_confusion(samples: DataFrame) -> DataFrame:
     last = cells.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
     shares = {"share_of_label": "label", "share_of_predicted": "predicted_label"}
     return last.withColumns(
-        {name: F.col("samples") / F.sum("samples").over(Window.partitionBy("run_id", whole)) for name, whole in shares.items()}
+        {
+            name: F.col("samples") / F.sum("samples").over(Window.partitionBy("run_id", whole))
+            for name, whole in shares.items()
+        }
     )
 
 

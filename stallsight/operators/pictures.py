@@ -134,7 +134,8 @@ def list_folder(files: DataFrame) -> DataFrame:
 def attach_pictures(samples: DataFrame, files: DataFrame) -> DataFrame:
     """Add the ``content`` of each sample's picture file, and ``has_file``; the content is null without a file."""
     wanted = samples.withColumn("file_name", picture_file_name(F.col("image_id")))
-    found = shuffle_join(wanted, files.select("file_name", "content", F.lit(True).alias("has_file")), ["file_name"], "left")
+    present = files.select("file_name", "content", F.lit(True).alias("has_file"))
+    found = shuffle_join(wanted, present, ["file_name"], "left")
     return found.fillna(False, "has_file").drop("file_name")
 
 
@@ -142,8 +143,7 @@ def describe_pictures(files: DataFrame) -> DataFrame:
     """Decode to RGB and add the stored colour ``mode``, the size and the MD5 of the RGB bytes."""
 
     def describe(picture: Picture) -> tuple:
-        height, width, _ = picture.pixels.shape
-        return picture.mode, width, height, md5(picture.pixels, usedforsecurity=False).hexdigest()
+        return picture.mode, *picture.size, md5(picture.pixels, usedforsecurity=False).hexdigest()
 
     return map_pictures(files, describe, "mode string, width int, height int, rgb_md5 string")
 
@@ -162,7 +162,7 @@ def check_letterbox(files: DataFrame, size: int = PICTURE_SIZE) -> DataFrame:
     """The geometry and ``status`` that ``letterbox`` would give, without resampling anything."""
 
     def measure(picture: Picture) -> tuple:
-        return letterbox_geometry(picture.pixels.shape[1], picture.pixels.shape[0], size)
+        return letterbox_geometry(*picture.size, size)
 
     return _with_letterbox_status(map_pictures(files, measure, _GEOMETRY))
 
@@ -175,7 +175,7 @@ def letterbox(files: DataFrame, size: int = PICTURE_SIZE) -> DataFrame:
     resize = Resizer(lanczos)
 
     def fit(picture: Picture) -> tuple:
-        geometry = width, height, left, top = letterbox_geometry(picture.pixels.shape[1], picture.pixels.shape[0], size)
+        geometry = width, height, left, top = letterbox_geometry(*picture.size, size)
         if not width or not height:
             return *geometry, None, None, None
         canvas = np.zeros((size, size, 3), dtype=np.uint8)
@@ -195,14 +195,17 @@ def prepare_tensors(files: DataFrame, size: int = PICTURE_SIZE, with_values: boo
 
     def prepare(picture: Picture) -> tuple:
         tensor = to_tensor(resize(picture.pixels, size, size))
-        summary = [1, *tensor.shape], tensor.mean(axis=(1, 2)).astype(np.float64), tensor[1].diagonal().astype(np.float64)
+        means, diagonal = tensor.mean(axis=(1, 2)), tensor[1].diagonal()
+        summary = [1, *tensor.shape], means.astype(np.float64), diagonal.astype(np.float64)
         return (*summary, tensor.ravel()) if with_values else summary
 
     fields = "shape array<int>, channel_means array<double>, diagonal array<double>"
     return map_pictures(files, prepare, f"{fields}, tensor array<float>" if with_values else fields)
 
 
-def center_crop(files: DataFrame, size: int = PICTURE_SIZE, crop: int = CROP_SIZE, with_pixels: bool = False) -> DataFrame:
+def center_crop(
+    files: DataFrame, size: int = PICTURE_SIZE, crop: int = CROP_SIZE, with_pixels: bool = False
+) -> DataFrame:
     """Scale the shorter side to ``size`` and cut out the central square of side ``crop``.
 
     Only the crop is ever resampled, so a long thin strip costs no more than a square.
@@ -213,17 +216,20 @@ def center_crop(files: DataFrame, size: int = PICTURE_SIZE, crop: int = CROP_SIZ
     resize = Resizer(bilinear)
 
     def cut(picture: Picture) -> tuple:
-        geometry = width, height, left, top = crop_geometry(picture.pixels.shape[1], picture.pixels.shape[0], size, crop)
+        geometry = width, height, left, top = crop_geometry(*picture.size, size, crop)
         pixels = resize(picture.pixels, width, height, range(left, left + crop), range(top, top + crop))
         summary = *geometry, channel_means(pixels), green_diagonal(pixels)
         return (*summary, encode_png(pixels)) if with_pixels else summary
 
-    fields = "resized_width int, resized_height int, crop_left int, crop_top int, channel_means array<double>, diagonal array<int>"
+    fields = (
+        "resized_width int, resized_height int, crop_left int, crop_top int, "
+        "channel_means array<double>, diagonal array<int>"
+    )
     return map_pictures(files, cut, f"{fields}, content binary" if with_pixels else fields)
 
 
 def augmentation_draws(epochs: int, seed: int = DEFAULT_SEED) -> Column:
-    """For every ``epoch``, a ``flipped`` and an ``angle`` that depend only on the seed, the epoch and the ``image_id``."""
+    """For every ``epoch``, a ``flipped`` and an ``angle`` that depend only on seed, epoch and ``image_id``."""
     if epochs < 1:
         raise ValueError("epochs must be at least 1")
 
@@ -243,16 +249,18 @@ def augment(samples: DataFrame, epochs: int, seed: int = DEFAULT_SEED, with_pixe
 
     def copy(picture: Picture, draw: dict) -> dict:
         pixels = flip_and_rotate(picture.pixels, draw["flipped"], draw["angle"])
-        return {**draw, "quadrant_means": quadrant_means(pixels), "content": encode_png(pixels) if with_pixels else None}
+        content = encode_png(pixels) if with_pixels else None
+        return {**draw, "quadrant_means": quadrant_means(pixels), "content": content}
 
     def copies(picture: Picture, draws: list[dict]) -> tuple:
-        return picture.pixels.shape[1], picture.pixels.shape[0], [copy(picture, draw) for draw in draws]
+        return *picture.size, [copy(picture, draw) for draw in draws]
 
     fields = (
         "width int, height int, "
         "copies array<struct<epoch int, flipped boolean, angle double, quadrant_means array<double>, content binary>>"
     )
-    copied = readable(map_pictures(samples.withColumn("draws", augmentation_draws(epochs, seed)), copies, fields, ["draws"]))
+    drawn = samples.withColumn("draws", augmentation_draws(epochs, seed))
+    copied = readable(map_pictures(drawn, copies, fields, ["draws"]))
     flat = copied.select("*", F.inline("copies")).drop("draws", "copies")
     return flat if with_pixels else flat.drop("content")
 

@@ -72,7 +72,11 @@ def summarize_category_tree(standardized: DataFrame, samples: DataFrame) -> Data
     images = samples.groupBy("product_id").agg(F.count("*").alias("images"))
     paths = F.transform("category_path", lambda _, index: F.array_join(F.slice("category_path", 1, index + 1), " / "))
     members = standardized.join(images, "product_id", "left").select(
-        "product_id", "price", "images", F.col("price").isNotNull().alias("priced"), F.posexplode(paths).alias("level", "path")
+        "product_id",
+        "price",
+        "images",
+        F.col("price").isNotNull().alias("priced"),
+        F.posexplode(paths).alias("level", "path"),
     )
     ranked = number_within(members, ["path", "priced"], ["price", "product_id"], "place", "peers")
     is_middle = F.abs(2 * F.col("place") + 1 - F.col("peers")) <= 1

@@ -8,7 +8,7 @@ from itertools import accumulate
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallsight.functions.seeded import DEFAULT_SEED
@@ -19,15 +19,20 @@ from stallsight.operators.ranking import top_k
 from stallsight.operators.search import NEIGHBORS
 from stallsight.sources.files import exists
 from stallsight.sources.sinks import current_version, new_version
-from stallsight.workspace import materialize, sized
+from stallsight.workspace import Sized, materialize, sized
 
 FEATURES = ("text_overlap", "distance", "popularity", "affinity")
 
+_RESULT = ["request_id", "slot"]
+# The last bits of a fitted model depend on the order in which tasks finish, and must not decide a rank.
+_SCORE_DECIMALS = 9
+
 
 def personalize(candidates: DataFrame, affinity: DataFrame, k: int = NEIGHBORS) -> DataFrame:
-    """Shrink each candidate's ``distance`` by the user's affinity for its label, and keep the best ``k`` per request."""
-    known = lookup_join(candidates, affinity.select("user_id", "label", "affinity"), ["user_id", "label"], "left")
-    adjusted = known.fillna(0.0, "affinity").withColumn("adjusted_distance", F.col("distance") / (1 + F.col("affinity")))
+    """Shrink each candidate's ``distance`` by the user's affinity for its label; keep a request's best ``k``."""
+    tastes = affinity.select("user_id", "label", "affinity")
+    known = lookup_join(candidates, tastes, ["user_id", "label"], "left").fillna(0.0, "affinity")
+    adjusted = known.withColumn("adjusted_distance", F.col("distance") / (1 + F.col("affinity")))
     return top_k(adjusted, ["request_id"], [F.round("adjusted_distance", 6), "product_id"], k)
 
 
@@ -43,32 +48,40 @@ def describe_impressions(
 
     Only events received strictly before the request count, so no feature can leak the click.
     """
-    asked = requests.select(
-        "request_id", F.col("requested_at").alias("at"), "user_id", F.array_distinct(tokens(F.col("query_text"))).alias("asked")
-    ).distinct()
     named = sized(listings.select("product_id", "label", "product_name"))
-    shown = lookup_join(lookup_join(impressions.distinct(), asked, ["request_id"]), named, ["product_id"])
-    overlap = F.try_divide(F.size(F.array_intersect("asked", tokens(F.col("product_name")))), F.size("asked"))
-    shown = materialize(shown.withColumn("text_overlap", F.coalesce(overlap, F.lit(0.0))).drop("asked", "product_name"))
-
-    events = interactions.dropna(subset="product_id").select("event_id", "user_id", "product_id", F.col("received_at").alias("at"))
-    events = materialize(lookup_join(events.distinct(), named.select("product_id", "label"), ["product_id"]).drop("event_id"))
-    result = ["request_id", "slot"]
-    popularity = count_earlier(shown, events, "product_id", "at", {"popularity": []})
-    habits = count_earlier(
-        shown.dropna(subset="user_id").select(*result, "user_id", "label", "at"),
-        events.dropna(subset="user_id"),
-        "user_id",
-        "at",
-        {"anywhere": [], "on_label": ["label"]},
-    ).select(*result, F.try_divide("on_label", "anywhere").alias("affinity"))
-
-    vectors = lookup_join(shown.select(*result, "product_id"), query_vectors.select("request_id", "query_vector"), ["request_id"])
-    vectors = lookup_join(vectors, listing_vectors.select("product_id", "embedding"), ["product_id"])
-    distances = vectors.select(*result, squared_distance(F.col("query_vector"), F.col("embedding")).alias("distance"))
-
-    described = popularity.join(habits, result, "left").join(distances, result, "left").fillna(0.0, "affinity")
-    return described.select(*result, "product_id", "clicked", F.col("at").alias("requested_at"), *FEATURES)
+    shown = materialize(_with_text_overlap(impressions, requests, named))
+    events = interactions.select("event_id", "user_id", "product_id", F.col("received_at").alias("at")).distinct()
+    events = materialize(lookup_join(events, named.select("product_id", "label"), ["product_id"]).drop("event_id"))
+    return (
+        count_earlier(shown, events, "product_id", "at", {"popularity": []})
+        .join(_affinities(shown, events), _RESULT, "left")
+        .join(_distances(shown, query_vectors, listing_vectors), _RESULT, "left")
+        .fillna(0.0, "affinity")
+        .select(*_RESULT, "product_id", "clicked", F.col("at").alias("requested_at"), *FEATURES)
+    )
+
+
+def _with_text_overlap(impressions: DataFrame, requests: DataFrame, listings: Sized) -> DataFrame:
+    """The distinct results of known requests and listings, with the share of typed words that are in the name."""
+    words = F.array_distinct(tokens(F.col("query_text"))).alias("words")
+    typed = requests.select("request_id", F.col("requested_at").alias("at"), "user_id", words).distinct()
+    shown = lookup_join(lookup_join(impressions.distinct(), typed, ["request_id"]), listings, ["product_id"])
+    overlap = F.try_divide(F.size(F.array_intersect("words", tokens(F.col("product_name")))), F.size("words"))
+    return shown.withColumn("text_overlap", F.coalesce(overlap, F.lit(0.0))).drop("words", "product_name")
+
+
+def _affinities(shown: DataFrame, events: DataFrame) -> DataFrame:
+    probes = shown.dropna(subset="user_id").select(*_RESULT, "user_id", "label", "at")
+    counts = {"anywhere": [], "on_label": ["label"]}
+    counted = count_earlier(probes, events.dropna(subset="user_id"), "user_id", "at", counts)
+    return counted.select(*_RESULT, F.try_divide("on_label", "anywhere").alias("affinity"))
+
+
+def _distances(shown: DataFrame, query_vectors: DataFrame, listing_vectors: DataFrame) -> DataFrame:
+    pairs = shown.select(*_RESULT, "product_id")
+    pairs = lookup_join(pairs, query_vectors.select("request_id", "query_vector"), ["request_id"])
+    pairs = lookup_join(pairs, listing_vectors.select("product_id", "embedding"), ["product_id"])
+    return pairs.select(*_RESULT, squared_distance(F.col("query_vector"), F.col("embedding")).alias("distance"))
 
 
 @dataclass(frozen=True)
@@ -94,7 +107,8 @@ class ClickModel:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the chance of a click as ``score``."""
         predicted = self.fitted.transform(rows.withColumn("features", _model_inputs()))
-        return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+        score = F.round(vector_to_array("probability")[1], _SCORE_DECIMALS)
+        return predicted.select(*rows.columns, score.alias("score"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder named after its learner."""
@@ -118,7 +132,8 @@ def _model_inputs() -> Column:
 
 def rank_pages(scored: DataFrame) -> DataFrame:
     """Number the results of each request from 1 by descending ``score``, ties keeping their old order."""
-    return scored.withColumn("new_rank", F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("score"), "slot")))
+    page = Window.partitionBy("request_id").orderBy(F.desc("score"), "slot")
+    return scored.withColumn("new_rank", F.row_number().over(page))
 
 
 def measure_rankings(impressions: DataFrame, requests: DataFrame, depth: int = 5) -> DataFrame:

@@ -161,8 +161,12 @@ class TileSearch:
         queries, rule_out = _exclusions(queries, items)
         if not queries.num_rows:
             return schema.empty_table()
-        rows, columns, values = closest_pairs(self.measure(queries, items), queries.num_rows, self.k, self.decimals, rule_out)
-        carried = queries.select(self.query_columns).take(rows).columns + items.select(self.item_columns).take(columns).columns
+        measure = self.measure(queries, items)
+        rows, columns, values = closest_pairs(measure, queries.num_rows, self.k, self.decimals, rule_out)
+        carried = (
+            queries.select(self.query_columns).take(rows).columns
+            + items.select(self.item_columns).take(columns).columns
+        )
         return pa.Table.from_arrays([*carried, *values], schema=schema)
 
     def merge(self, winners: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ def stratified_split(samples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
         for label, start, in_train, in_val in zip(counts, accumulate(sizes, initial=0), train, val)
     ]
     table = local_table(samples.sparkSession, cuts, "label int, _val_start bigint, _test_start bigint")
-    return ranked.join(F.broadcast(table), "label").select(*samples.columns, _split_at(F.col("_val_start"), F.col("_test_start")))
+    return ranked.join(F.broadcast(table), "label").select(
+        *samples.columns, _split_at(F.col("_val_start"), F.col("_test_start"))
+    )
 
 
 def uniform_split(samples: DataFrame, seed: int = DEFAULT_SEED, train: float = 0.7, val: float = 0.15) -> DataFrame:
@@ -66,17 +68,26 @@ def profile_split(split_samples: DataFrame) -> DataFrame:
     """Samples per split and label, as a number and as shares of the label and of the split."""
     counts = split_samples.groupBy("split", "label").agg(F.count("*").alias("samples"))
     return counts.withColumns(
-        {f"share_of_{whole}": F.col("samples") / F.sum("samples").over(Window.partitionBy(whole)) for whole in ("label", "split")}
+        {
+            f"share_of_{whole}": F.col("samples") / F.sum("samples").over(Window.partitionBy(whole))
+            for whole in ("label", "split")
+        }
     )
 
 
-def assign_batches(split_samples: DataFrame, epochs: int, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_batches(
+    split_samples: DataFrame, epochs: int, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Lay out every epoch's batches. Only training samples are reshuffled, and a short last batch is kept."""
     if epochs < 1 or batch_size < 1:
         raise ValueError("epochs and batch_size must be at least 1")
-    repeated = split_samples.select("image_id", "split", *SAMPLE_ORDER, F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
+    repeated = split_samples.select(
+        "image_id", "split", *SAMPLE_ORDER, F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch")
+    )
     draw = F.when(F.col("split") == "train", F.concat(shuffle_key(seed, "epoch", "image_id"), "image_id"))
-    placed = number_within(repeated.withColumn("draw", draw), ["epoch", "split"], ["draw", *SAMPLE_ORDER], "place", "samples")
+    placed = number_within(
+        repeated.withColumn("draw", draw), ["epoch", "split"], ["draw", *SAMPLE_ORDER], "place", "samples"
+    )
     slot = F.col("place") % batch_size
     return placed.select(
         "epoch",

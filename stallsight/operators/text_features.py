@@ -12,7 +12,11 @@ from stallsight.workspace import Sized, materialize, sized
 
 def count_terms(rows: DataFrame, key: str, text: Column) -> DataFrame:
     """One row per ``key`` and distinct ``token`` of its text, with its ``term_count``."""
-    return rows.select(key, F.explode(tokens(text)).alias("token")).groupBy(key, "token").agg(F.count("*").alias("term_count"))
+    return (
+        rows.select(key, F.explode(tokens(text)).alias("token"))
+        .groupBy(key, "token")
+        .agg(F.count("*").alias("term_count"))
+    )
 
 
 class Corpus(NamedTuple):
@@ -36,4 +40,5 @@ def index_corpus(documents: DataFrame, key: str, text: Column) -> Corpus:
     """Count the words of all documents. A token's ``idf`` is ``ln((documents + 1) / (doc_count + 1))``."""
     counts = materialize(count_terms(documents, key, text))
     vocabulary = counts.groupBy("token").agg(F.count("*").alias("doc_count"))
-    return Corpus(counts, sized(vocabulary.withColumn("idf", F.log((documents.count() + 1) / (F.col("doc_count") + 1)))))
+    idf = F.log((documents.count() + 1) / (F.col("doc_count") + 1))
+    return Corpus(counts, sized(vocabulary.withColumn("idf", idf)))

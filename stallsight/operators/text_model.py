@@ -145,7 +145,9 @@ def keep_known_tokens(queries: DataFrame, key: str, documents: DataFrame) -> Dat
     return known.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("place", "token")))["token"].alias("tokens"))
 
 
-def _sparse_product(rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, dense: np.ndarray, height: int
+) -> np.ndarray:
     """A sparse matrix of ``height`` rows, given by its entries, times a dense one."""
     directions = np.ascontiguousarray(dense.T, dtype=np.float64)
     return np.stack([np.bincount(rows, weights * direction[columns], height) for direction in directions], axis=1)

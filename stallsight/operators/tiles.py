@@ -90,7 +90,9 @@ def reduce_tiles(
     arrow_schema = to_arrow_schema(schema)
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        return reduce(left_rows, right_rows) if left_rows.num_rows and right_rows.num_rows else arrow_schema.empty_table()
+        if not left_rows.num_rows or not right_rows.num_rows:
+            return arrow_schema.empty_table()
+        return reduce(left_rows, right_rows)
 
     # Fresh column identities keep the two sides apart when both come from the same table.
     left, right = (side.toDF(*side.columns) for side in (left, right))

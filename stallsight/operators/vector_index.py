@@ -31,7 +31,8 @@ def attach_vectors(samples: DataFrame, index: DataFrame, how: str = "inner") ->
 def listing_vectors(samples: DataFrame, index: DataFrame) -> DataFrame:
     """Per listing: its ``label``, how many of its ``images`` have a vector, and their mean as its ``embedding``."""
     vectors = attach_vectors(samples.select("image_id", "product_id", "label"), index)
-    return mean_vectors(vectors, ["product_id", "label"], "embedding").withColumnsRenamed({"members": "images", "mean": "embedding"})
+    means = mean_vectors(vectors, ["product_id", "label"], "embedding")
+    return means.withColumnsRenamed({"members": "images", "mean": "embedding"})
 
 
 def similar_listings(vectors: DataFrame | Sized, k: int = NEIGHBORS) -> DataFrame:
@@ -39,7 +40,8 @@ def similar_listings(vectors: DataFrame | Sized, k: int = NEIGHBORS) -> DataFram
     vectors, owner = sized(vectors), F.col("product_id").alias("owner")
     queries = as_queries(vectors, "product_id", "embedding", owner, "label")
     items = as_items(vectors, "product_id", "embedding", owner, F.col("label").alias("similar_label"))
-    matches = best_matches(queries, items, k, decimals=6).withColumn("same_label", F.col("label") == F.col("similar_label"))
+    matches = best_matches(queries, items, k, decimals=6)
+    matches = matches.withColumn("same_label", F.col("label") == F.col("similar_label"))
     return named_matches(matches, "product_id", "similar_id", "distance", "same_label")
 
 

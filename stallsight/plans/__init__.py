@@ -2,6 +2,9 @@
 
 A job takes a session and the folder of the input tables, and returns its result as a DataFrame.
 Jobs that store something take an ``out_dir``; without one they use a fresh folder inside
-``spark.checkpoint.dir``. The ``*_sql`` module beside a group of jobs states their results as
-plain DuckDB SQL, which the tests hold the jobs to.
+``spark.checkpoint.dir``. Jobs with a ``reuse`` parameter read the cleaned products, the vector index
+and the listing vectors from that earlier ``out_dir`` instead of deriving them again.
+
+The ``*_sql`` module beside a group of jobs states their results as plain DuckDB SQL, which the
+tests hold the jobs to.
 """

@@ -16,7 +16,7 @@ from stallsight.plans.site import Site
 from stallsight.sources.sinks import write_csv, write_table
 from stallsight.workspace import output_folder
 
-LISTING_COLUMNS = ("product_name", "category", "product_description", "price", "location")
+_LISTING_COLUMNS = ("product_name", "category", "product_description", "price", "location")
 
 
 def products_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,21 +36,22 @@ def product_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("row_pos", "id", F.col("price").alias("raw_price"), "reason", "missing_columns")
 
 
-def label_encoder(spark: SparkSession, data_dir: str, out_dir: str | None = None, cleaned_products: str | None = None) -> DataFrame:
-    """Number the root categories in order of first appearance, and store the mapping as ``decoder``.
-
-    ``cleaned_products`` names a table that ``products_clean`` stored; without it the raw products are cleaned here.
-    """
-    encoder = Site(spark, data_dir, cleaned_products=cleaned_products).encoder
+def label_encoder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse: str | None = None
+) -> DataFrame:
+    """Number the root categories in order of first appearance, and store the mapping as ``decoder``."""
+    encoder = Site(spark, data_dir, reuse).encoder
     encoder.save(f"{output_folder(spark, out_dir)}/decoder")
     return encoder.table.select(
         "root_category", "label", F.col("first_seen").alias("first_row_pos"), F.col("occurrences").alias("product_rows")
     )
 
 
-def labelled_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_listings(spark: SparkSession, data_dir: str, reuse: str | None = None) -> DataFrame:
     """Give the current version of every cleaned listing with its root category and class label."""
-    return Site(spark, data_dir).labelled_listings.select("product_id", "row_pos", *LISTING_COLUMNS, "root_category", "label")
+    return Site(spark, data_dir, reuse).labelled_listings.select(
+        "product_id", "row_pos", *_LISTING_COLUMNS, "root_category", "label"
+    )
 
 
 def products_images_merge(spark: SparkSession, data_dir: str) -> DataFrame:

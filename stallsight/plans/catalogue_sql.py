@@ -12,7 +12,8 @@ from stallsight.plans.site_sql import (
 )
 
 REJECTED_PRODUCTS_SQL = f"""
-SELECT row_pos, id, raw_price, CASE WHEN len(missing_columns) > 0 THEN 'missing_value' ELSE 'bad_price' END AS reason, missing_columns
+SELECT row_pos, id, raw_price, CASE WHEN len(missing_columns) > 0 THEN 'missing_value' ELSE 'bad_price' END AS reason,
+       missing_columns
 FROM (
     SELECT row_pos, id, price AS raw_price,
            list_where(
@@ -40,7 +41,8 @@ PRODUCTS_WITH_NAMESAKE_IMAGES_SQL = f"{_PRODUCTS_AND_IMAGES} ON image.id = produ
 
 def _tidy_pieces_sql(text: str, separator: str) -> str:
     tidy = f"trim(regexp_replace(piece, '{WHITE_SPACE_PATTERN}+', ' ', 'g'), ' ')"
-    return f"list_filter(list_transform(string_split({text}, '{separator}'), lambda piece: {tidy}), lambda piece: piece <> '')"
+    pieces = f"list_transform(string_split({text}, '{separator}'), lambda piece: {tidy})"
+    return f"list_filter({pieces}, lambda piece: piece <> '')"
 
 
 STANDARD_LISTINGS_SQL = f"""
@@ -53,7 +55,8 @@ FROM (
            list_transform(
                {_tidy_pieces_sql("location", ",")},
                lambda place: list_aggregate(
-                   list_transform(string_split(place, ' '), lambda word: upper(word[1]) || lower(word[2:])), 'string_agg', ' '
+                   list_transform(string_split(place, ' '), lambda word: upper(word[1]) || lower(word[2:])),
+                   'string_agg', ' '
                )
            ) AS places
     FROM ({LABELLED_LISTINGS_SQL})
@@ -62,7 +65,8 @@ FROM (
 
 CATEGORY_TREE_SQL = f"""
 SELECT array_to_string(category_path[:depth], ' / ') AS path, depth::INTEGER AS depth, count(*) AS listings,
-       coalesce(sum(images), 0)::BIGINT AS images, min(price) AS min_price, median(price) AS median_price, max(price) AS max_price
+       coalesce(sum(images), 0)::BIGINT AS images, min(price) AS min_price, median(price) AS median_price,
+       max(price) AS max_price
 FROM (SELECT *, unnest(range(1, len(category_path) + 1)) AS depth FROM ({STANDARD_LISTINGS_SQL}))
 LEFT JOIN (SELECT product_id, count(*) AS images FROM ({TRAINING_SET_SQL}) GROUP BY product_id) USING (product_id)
 GROUP BY 1, 2

@@ -41,21 +41,24 @@ def store_splits(split_samples: DataFrame, out: str) -> None:
     write_csv(as_training_file(split_samples, "split"), f"{out}/splits_csv", ["split"])
 
 
-def training_set_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, cleaned_products: str | None = None) -> DataFrame:
+def training_set_build(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse: str | None = None
+) -> DataFrame:
     """Give every image the class of its listing's root category.
 
-    Stores ``training_set``, its export ``training_csv`` and the ``decoder``. ``cleaned_products`` names
-    a table that ``products_clean`` stored; without it the raw products are cleaned here.
+    Stores ``training_set``, its export ``training_csv`` and the ``decoder``.
     """
     out = output_folder(spark, out_dir)
-    store_training_set(Site(spark, data_dir, cleaned_products=cleaned_products), out)
+    store_training_set(Site(spark, data_dir, reuse), out)
     return load_training_set(spark, out)
 
 
 def _positional_samples(site: Site) -> DataFrame:
     products = site.encoder.encode(site.products).select("row_pos", "id", "label")
     aligned = align_by_position(products, site.table("product_images"))
-    return aligned.select("sample_pos", "image_id", "label", "product_id", F.col("image_row_pos").alias("matched_row_pos"))
+    return aligned.select(
+        "sample_pos", "image_id", "label", "product_id", F.col("image_row_pos").alias("matched_row_pos")
+    )
 
 
 def training_set_positional(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +72,9 @@ def positional_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per class, how many samples of the legacy training file carry the label that their image really has."""
     site = Site(spark, data_dir)
     truth = site.samples.select("image_id", F.col("label").alias("true_label"))
-    compared = lookup_join(_positional_samples(site).select("sample_pos", "image_id", "label"), truth, ["image_id"], "left")
+    compared = lookup_join(
+        _positional_samples(site).select("sample_pos", "image_id", "label"), truth, ["image_id"], "left"
+    )
     counts = compared.groupBy("label").agg(
         F.count("*").alias("samples"),
         F.count_if(F.col("label") == F.col("true_label")).alias("right_label"),
@@ -79,7 +84,9 @@ def positional_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return site.encoder.decode(counts).select("label", "root_category", *counts.columns[1:])
 
 
-def dataset_inspect(spark: SparkSession, data_dir: str, out_dir: str | None = None, index: int = 111, seed: int = DEFAULT_SEED) -> DataFrame:
+def dataset_inspect(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, index: int = 111, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Build and store the training set, then summarise what was stored in one row and log the classes."""
     out = output_folder(spark, out_dir)
     store_training_set(Site(spark, data_dir), out)
@@ -87,7 +94,7 @@ def dataset_inspect(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def inspect_stored_set(spark: SparkSession, out: str, index: int = 111, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row about the training set in ``out``: size, classes, first samples, the one at ``index`` and a random one."""
+    """One row on the training set in ``out``: size, classes, first samples, one at ``index`` and a random one."""
     summary = inspect_samples(load_training_set(spark, out), index, seed=seed)
     encoder = Encoder.load(spark, f"{out}/decoder")
     if logger.isEnabledFor(logging.INFO):
@@ -97,7 +104,9 @@ def inspect_stored_set(spark: SparkSession, out: str, index: int = 111, seed: in
     return summary.select("samples", F.lit(encoder.classes).cast("bigint").alias("classes"), *summary.columns[1:])
 
 
-def split_stratified(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def split_stratified(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Split the training set exactly 60/20/20 in proportion per label, and export the sets as ``splits_csv``."""
     split = stratified_split(Site(spark, data_dir).samples.select("image_id", "label"), seed)
     store_splits(split, output_folder(spark, out_dir))
@@ -112,7 +121,7 @@ def split_uniform(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def split_profile(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Compare how the stratified and the uniform split spread each class over the three sets."""
     site = Site(spark, data_dir)
-    samples = materialize(site.samples.select("image_id", "label"))
+    samples = materialize(site.image_labels)
     stratified = profile_split(stratified_split(samples, seed)).withColumn("policy", F.lit("stratified"))
     uniform = profile_split(uniform_split(samples, seed)).withColumn("policy", F.lit("uniform"))
     return site.encoder.decode(stratified.union(uniform)).select(
@@ -124,14 +133,19 @@ def minibatch_assign(
     spark: SparkSession, data_dir: str, epochs: int = 2, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give every sample of the stratified split its batch and slot in each epoch."""
-    return assign_batches(stratified_split(Site(spark, data_dir).samples.drop("product_id"), seed), epochs, batch_size, seed)
+    split = stratified_split(Site(spark, data_dir).samples.drop("product_id"), seed)
+    return assign_batches(split, epochs, batch_size, seed)
 
 
-def multimodal_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Put each sample's vector, listing text, label and split in one table, ``multimodal_dataset``, partitioned by split."""
+def multimodal_dataset(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Store each sample's vector, listing text, label and split as ``multimodal_dataset``, partitioned by split."""
     site = Site(spark, data_dir)
     texts = site.listings.select("product_id", "product_name", "price", "product_description")
-    described = attach_vectors(lookup_join(stratified_split(site.samples, seed), texts, ["product_id"]), site.index, "left")
+    described = attach_vectors(
+        lookup_join(stratified_split(site.samples, seed), texts, ["product_id"]), site.index, "left"
+    )
     dataset = described.withColumn("tokens", tokens(F.col("product_description"))).select(
         "image_id", "product_id", "label", "split", "product_name", "price", "tokens", "embedding"
     )

@@ -17,7 +17,9 @@ FROM (
     FROM ({LABELLED_PRODUCTS_SQL}) product
     LEFT JOIN product_images image ON image.id = product.id
 )
-LEFT JOIN (SELECT row_number() OVER (ORDER BY row_pos) - 1 AS sample_pos, id AS image_id FROM product_images) USING (sample_pos)
+LEFT JOIN (
+    SELECT row_number() OVER (ORDER BY row_pos) - 1 AS sample_pos, id AS image_id FROM product_images
+) USING (sample_pos)
 """
 
 POSITIONAL_LABEL_AUDIT_SQL = f"""
@@ -32,7 +34,8 @@ GROUP BY 1, 2
 """
 
 TRAINING_SET_SUMMARY_SQL = f"""
-SELECT count(*) AS samples, (SELECT count(*) FROM ({CATEGORY_LABELS_SQL})) AS classes, count(DISTINCT label) AS classes_with_samples,
+SELECT count(*) AS samples, (SELECT count(*) FROM ({CATEGORY_LABELS_SQL})) AS classes,
+       count(DISTINCT label) AS classes_with_samples,
        coalesce(list(image_id ORDER BY sample_pos) FILTER (sample_pos < 5), []) AS first_images,
        any_value(image_id) FILTER (sample_pos = 111) AS image_111,
        any_value(label) FILTER (sample_pos = 111) AS label_111,
@@ -44,10 +47,15 @@ FROM ({TRAINING_SET_SQL})
 
 def _places_sql(sizes: str, numerator: int, denominator: int) -> str:
     return f"""
-    SELECT label, size, whole + (row_number() OVER (ORDER BY remainder DESC, label) <= wanted - sum(whole) OVER ())::INTEGER AS places
+    SELECT label, size,
+           whole + (row_number() OVER (ORDER BY remainder DESC, label) <= wanted - sum(whole) OVER ())::INTEGER
+               AS places
     FROM (
         SELECT *, wanted * size // total AS whole, wanted * size % total AS remainder
-        FROM (SELECT *, sum(size) OVER () AS total, {numerator} * sum(size) OVER () // {denominator} AS wanted FROM ({sizes}))
+        FROM (
+            SELECT *, sum(size) OVER () AS total, {numerator} * sum(size) OVER () // {denominator} AS wanted
+            FROM ({sizes})
+        )
     )
     """
 
@@ -57,7 +65,8 @@ WITH to_split AS ({TRAINING_SET_SQL}),
      train AS ({_places_sql("SELECT label, count(*) AS size FROM to_split GROUP BY label", 3, 5)}),
      val AS ({_places_sql("SELECT label, size - places AS size FROM train", 1, 2)})
 SELECT image_id, label,
-       CASE WHEN place <= train.places THEN 'train' WHEN place <= train.places + val.places THEN 'val' ELSE 'test' END AS split
+       CASE WHEN place <= train.places THEN 'train' WHEN place <= train.places + val.places THEN 'val'
+           ELSE 'test' END AS split
 FROM (SELECT *, row_number() OVER (PARTITION BY label ORDER BY md5('42:' || image_id), image_id) AS place FROM to_split)
 JOIN train USING (label)
 JOIN val USING (label)
@@ -68,7 +77,8 @@ SELECT image_id, label,
        CASE WHEN place <= floor(0.7e0 * total) THEN 'train'
             WHEN place <= floor(0.7e0 * total) + floor(0.15e0 * total) THEN 'val' ELSE 'test' END AS split
 FROM (
-    SELECT *, row_number() OVER (ORDER BY md5('42:' || image_id), image_id) AS place, (count(*) OVER ())::DOUBLE AS total
+    SELECT *, row_number() OVER (ORDER BY md5('42:' || image_id), image_id) AS place,
+           (count(*) OVER ())::DOUBLE AS total
     FROM ({TRAINING_SET_SQL})
 )
 """
@@ -77,7 +87,10 @@ SPLIT_PROFILE_SQL = f"""
 SELECT policy, split, label, root_category, count(*) AS samples,
        count(*) / sum(count(*)) OVER (PARTITION BY policy, label) AS share_of_label,
        count(*) / sum(count(*)) OVER (PARTITION BY policy, split) AS share_of_split
-FROM (SELECT 'stratified' AS policy, * FROM ({STRATIFIED_SPLIT_SQL}) UNION ALL SELECT 'uniform', * FROM ({UNIFORM_SPLIT_SQL}))
+FROM (
+    SELECT 'stratified' AS policy, * FROM ({STRATIFIED_SPLIT_SQL}) UNION ALL SELECT 'uniform', *
+    FROM ({UNIFORM_SPLIT_SQL})
+)
 JOIN ({CATEGORY_LABELS_SQL}) USING (label)
 GROUP BY policy, split, label, root_category
 """
@@ -91,12 +104,16 @@ FROM (
         ORDER BY CASE WHEN split = 'train' THEN md5('42:' || epoch || ':' || image_id) END,
                  CASE WHEN split = 'train' THEN image_id END, sample_pos
     ) - 1 AS place
-    FROM (SELECT image_id, split, sample_pos, unnest([1, 2]) AS epoch FROM ({STRATIFIED_SPLIT_SQL}) JOIN ({TRAINING_SET_SQL}) USING (image_id))
+    FROM (
+        SELECT image_id, split, sample_pos, unnest([1, 2]) AS epoch FROM ({STRATIFIED_SPLIT_SQL})
+        JOIN ({TRAINING_SET_SQL}) USING (image_id)
+    )
 )
 """
 
 MULTIMODAL_DATASET_SQL = f"""
-SELECT image_id, product_id, listing.label, split, product_name, price, {tokens_sql("product_description")} AS tokens, embedding
+SELECT image_id, product_id, listing.label, split, product_name, price, {tokens_sql("product_description")} AS tokens,
+       embedding
 FROM ({TRAINING_SET_SQL})
 JOIN ({STRATIFIED_SPLIT_SQL}) USING (image_id)
 JOIN ({LABELLED_LISTINGS_SQL}) listing USING (product_id)

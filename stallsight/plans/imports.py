@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from stallsight.operators.labels import Encoder
 from stallsight.operators.merging import effective_changes
 from stallsight.operators.products import clean_products, rejected_products, with_root_category
-from stallsight.plans.catalogue import LISTING_COLUMNS
 from stallsight.plans.site import Site
 from stallsight.sources.csv_exports import Import, read_image_exports, read_product_exports, read_training_exports
 from stallsight.sources.embedding_files import read_embedding_files
@@ -24,7 +23,9 @@ def _store(imported: Import, out: str, name: str) -> DataFrame:
     return write_table(imported.records, f"{out}/{name}_records")
 
 
-def products_csv_read(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def products_csv_read(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Read product exports into one table whose ``record_no`` keeps their order.
 
     Stores ``product_records``, and the broken files in ``rejected_product_files``.
@@ -33,7 +34,9 @@ def products_csv_read(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _store(imported, output_folder(spark, out_dir), "product").drop("modified_at")
 
 
-def images_csv_read(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def images_csv_read(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Read the exports that link images to products.
 
     Stores ``image_records``, and the broken files in ``rejected_image_files``.
@@ -53,8 +56,10 @@ def training_csv_read(
     return _store(imported, output_folder(spark, out_dir), "training").drop("modified_at")
 
 
-def labels_reencode(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
-    """Turn the sparse labels of training files into dense class numbers, and store the way back as ``dense_decoder``."""
+def labels_reencode(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Turn the sparse labels of training files into dense class numbers. Stores ``dense_decoder``."""
     files = Site(spark, data_dir).text_files("training_csv", folder)
     records = materialize(read_training_exports(files).records.drop("modified_at"))
     encoder = Encoder.fit(records, _RECORD, value="label", code="dense_label")
@@ -63,7 +68,11 @@ def labels_reencode(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def labels_assign_exports(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None, decoder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    decoder: str | None = None,
 ) -> DataFrame:
     """Label newly exported products with a saved mapping; categories that it does not know stay unlabelled.
 
@@ -74,10 +83,14 @@ def labels_assign_exports(
         decoder = f"{output_folder(spark, out_dir)}/decoder"
         site.encoder.save(decoder)
     records = with_root_category(clean_products(read_product_exports(site.text_files("products_csv", folder)).records))
-    return Encoder.load(spark, decoder).encode(records).select(*_RECORD, F.col("id").alias("product_id"), "root_category", "label")
+    return Encoder.load(spark, decoder).encode(records).select(
+        *_RECORD, F.col("id").alias("product_id"), "root_category", "label"
+    )
 
 
-def embeddings_json_import(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def embeddings_json_import(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Import JSON files of image vectors, repairing legacy keys and flagging unusable vectors.
 
     Stores ``embedding_records``, and the broken files in ``rejected_embedding_files``.
@@ -86,7 +99,9 @@ def embeddings_json_import(spark: SparkSession, data_dir: str, out_dir: str | No
     return _store(imported, output_folder(spark, out_dir), "embedding").drop("modified_at")
 
 
-def vector_index_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def vector_index_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Merge delivered embedding files into the stored ``merged_index``, which starts as the flat index.
 
     The newest file wins, whatever the order of delivery. ``action`` tells what last happened to a vector.
@@ -98,11 +113,15 @@ def vector_index_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     if not index.exists():
         index.replace(_as_kept(site.index, stamp))
     delivered = read_embedding_files(site.text_files("embeddings_json", folder)).records.where("usable")
-    index.upsert(effective_changes(index.read(), delivered.withColumnRenamed("file_path", "source_file"), "image_id", stamp))
+    index.upsert(
+        effective_changes(index.read(), delivered.withColumnRenamed("file_path", "source_file"), "image_id", stamp)
+    )
     return index.read().drop("modified_at")
 
 
-def catalogue_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None) -> DataFrame:
+def catalogue_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Merge later product exports into the stored ``catalogue`` without renumbering any class.
 
     New root categories extend ``catalogue_decoder``. What cannot be merged is kept in

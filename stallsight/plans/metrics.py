@@ -63,7 +63,7 @@ def class_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_log_read(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Collect the metrics logs of all runs, from ``data_files`` or a ``folder`` of run folders, into one table of epochs."""
+    """Collect the epochs of all metrics logs, from ``data_files`` or from a ``folder`` of run folders."""
     return read_metrics_logs(Site(spark, data_dir).text_files("metrics_log", folder, "*.txt"))
 
 

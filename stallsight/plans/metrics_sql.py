@@ -16,17 +16,23 @@ BATCH_LOSSES_SQL = f"SELECT run_id, epoch, split, batch_no, avg(loss) AS loss FR
 EPOCH_METRICS_SQL = f"""
 SELECT run_id, epoch, split, samples, batches, avg_batch_loss, avg_sample_loss, accuracy
 FROM (
-    SELECT run_id, epoch, split, count(*) AS samples, avg(loss) AS avg_sample_loss, avg((predicted_label = label)::DOUBLE) AS accuracy
+    SELECT run_id, epoch, split, count(*) AS samples, avg(loss) AS avg_sample_loss,
+           avg((predicted_label = label)::DOUBLE) AS accuracy
     FROM ({SAMPLE_LOSSES_SQL})
     GROUP BY ALL
 )
-JOIN (SELECT run_id, epoch, split, count(*) AS batches, avg(loss) AS avg_batch_loss FROM ({BATCH_LOSSES_SQL}) GROUP BY ALL)
+JOIN (
+    SELECT run_id, epoch, split, count(*) AS batches, avg(loss) AS avg_batch_loss FROM ({BATCH_LOSSES_SQL}) GROUP BY ALL
+)
 USING (run_id, epoch, split)
 """
 
 RUNNING_LOSS_SQL = f"""
 SELECT run_id, epoch, max(batch_no) AS last_batch, (epoch - 1) * epoch_length + max(batch_no) AS step, avg(loss) AS loss
-FROM (SELECT *, max(batch_no::BIGINT) OVER (PARTITION BY run_id) + 1 AS epoch_length FROM ({BATCH_LOSSES_SQL}) WHERE split = 'train')
+FROM (
+    SELECT *, max(batch_no::BIGINT) OVER (PARTITION BY run_id) + 1 AS epoch_length FROM ({BATCH_LOSSES_SQL})
+    WHERE split = 'train'
+)
 GROUP BY run_id, epoch, epoch_length, batch_no // 10
 HAVING count(*) = 10
 """
@@ -45,7 +51,8 @@ WHERE train.split = 'train' AND val.split = 'val'
 
 METRIC_SERIES_SQL = f"""
 WITH epochs AS ({EPOCH_METRICS_SQL})
-SELECT run_id, 'Loss/Train' AS tag, row_number() OVER (PARTITION BY run_id ORDER BY epoch, batch_no) AS step, loss AS value
+SELECT run_id, 'Loss/Train' AS tag, row_number() OVER (PARTITION BY run_id ORDER BY epoch, batch_no) AS step,
+       loss AS value
 FROM ({BATCH_LOSSES_SQL}) WHERE split = 'train'
 UNION ALL SELECT run_id, 'avg training loss', epoch - 1, avg_batch_loss FROM epochs WHERE split = 'train'
 UNION ALL SELECT run_id, 'train accuracy', epoch - 1, accuracy FROM epochs WHERE split = 'train'
@@ -76,7 +83,8 @@ SELECT file_path, parts[1]::INTEGER AS epoch, nullif(string_split(file_path, '/'
 FROM (
     SELECT file_path, line_no, string_split(
         CASE WHEN regexp_matches(line, '{_SHORT_LINE}') THEN regexp_replace(line, '{_SHORT_LINE}', '\1,\2,nan,\3,nan')
-             WHEN regexp_matches(line, '{_LONG_LINE}') THEN regexp_replace(line, '{_LONG_LINE}', '\1,\2,\3,\4,\5') END, ','
+             WHEN regexp_matches(line, '{_LONG_LINE}') THEN regexp_replace(line, '{_LONG_LINE}', '\1,\2,\3,\4,\5') END,
+             ','
     ) AS parts
     FROM (
         SELECT file_path, unnest(lines) AS line, unnest(range(len(lines))) AS line_no

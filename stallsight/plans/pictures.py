@@ -30,7 +30,9 @@ def image_folder_listing(spark: SparkSession, data_dir: str, folder: str | None
 def image_decode_rgb(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Decode every file to RGB, whatever its name, and flag those that are no readable picture."""
     described = pictures.describe_pictures(Site(spark, data_dir).picture_files(folder).select("file_name", "content"))
-    return described.select("file_name", F.col("error").isNull().alias("readable"), "mode", "width", "height", "rgb_md5")
+    return described.select(
+        "file_name", F.col("error").isNull().alias("readable"), "mode", "width", "height", "rgb_md5"
+    )
 
 
 def image_folder_clean(
@@ -45,14 +47,19 @@ def image_folder_clean(
     files = Site(spark, data_dir).picture_files(folder).where(pictures.is_cleanable(F.col("file_name")))
     cleaned = write_table(pictures.letterbox(files, size), f"{out}/{CLEANED_IMAGES}")
     write_table(pictures.unreadable(cleaned, "file_name", "status"), f"{out}/skipped_images")
-    return cleaned.select("file_name", "status", "new_width", "new_height", "pad_left", "pad_top", "channel_means", "diagonal")
+    return cleaned.select(
+        "file_name", "status", "new_width", "new_height", "pad_left", "pad_top", "channel_means", "diagonal"
+    )
 
 
-def missing_images(spark: SparkSession, data_dir: str, folder: str | None = None, size: int = PICTURE_SIZE) -> DataFrame:
+def missing_images(
+    spark: SparkSession, data_dir: str, folder: str | None = None, size: int = PICTURE_SIZE
+) -> DataFrame:
     """Before training, list the samples whose cleaned picture would not be found, with the cause."""
     site = Site(spark, data_dir)
     name = F.col("file_name")
-    files = site.picture_files(folder).where(pictures.is_cleanable(name)).select(name, file_stem(name).alias("stem"), "content")
+    cleanable = site.picture_files(folder).where(pictures.is_cleanable(name))
+    files = cleanable.select(name, file_stem(name).alias("stem"), "content")
     return find_missing_pictures(site.samples, pictures.check_letterbox(files, size), CLEANED_IMAGES)
 
 
@@ -95,7 +102,7 @@ def image_augment(
     ``for_training`` adds each copy's ``label`` and its PNG ``content``.
     """
     site = Site(spark, data_dir)
-    samples = pictures.attach_pictures(site.samples.select("image_id", "label"), site.picture_files(folder))
+    samples = pictures.attach_pictures(site.image_labels, site.picture_files(folder))
     copies = pictures.augment(samples, epochs, seed, for_training)
     extra = ("label", "content") if for_training else ()
     return copies.select("image_id", "epoch", "width", "height", "flipped", "angle", "quadrant_means", *extra)
@@ -112,7 +119,8 @@ def image_channel_stats(spark: SparkSession, data_dir: str, folder: str | None =
 def store_embeddings(samples: DataFrame, files: DataFrame, model: ImageModel, out: str) -> DataFrame:
     """Embed the samples' pictures into the table ``embeddings``, and list the others in ``skipped_samples``."""
     embedded = materialize(embed_pictures(pictures.attach_pictures(samples, files), model))
-    skipped = pictures.unreadable(embedded, "image_id", F.when(F.col("has_file"), "unreadable").otherwise("missing").alias("reason"))
+    reason = F.when(F.col("has_file"), "unreadable").otherwise("missing").alias("reason")
+    skipped = pictures.unreadable(embedded, "image_id", reason)
     write_table(skipped, f"{out}/skipped_samples")
     vectors = pictures.readable(embedded).drop("has_file")
     write_embedding_files(vectors, f"{out}/embeddings_json")
@@ -120,7 +128,11 @@ def store_embeddings(samples: DataFrame, files: DataFrame, model: ImageModel, ou
 
 
 def image_embeddings_extract(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None, model: ImageModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    model: ImageModel | None = None,
 ) -> DataFrame:
     """Run the saved model without its head, or the caller's ``model``, over every training picture.
 
@@ -128,7 +140,9 @@ def image_embeddings_extract(
     """
     site = Site(spark, data_dir)
     model = site.image_model(model)
-    return store_embeddings(site.samples.select("image_id"), site.picture_files(folder), model, output_folder(spark, out_dir))
+    return store_embeddings(
+        site.samples.select("image_id"), site.picture_files(folder), model, output_folder(spark, out_dir)
+    )
 
 
 def picture_class_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -136,6 +150,6 @@ def picture_class_scores(spark: SparkSession, data_dir: str, folder: str | None
     site = Site(spark, data_dir)
     model = site.image_model()
     head = read_layer(site.table("model_weights"), "head", inputs=model.length)
-    samples = pictures.attach_pictures(site.samples.select("image_id", "label"), site.picture_files(folder))
+    samples = pictures.attach_pictures(site.image_labels, site.picture_files(folder))
     scored = classify(pictures.readable(embed_pictures(samples, model)), head)
     return scored.select("image_id", "label", "scores", "predicted_label", "confidence")

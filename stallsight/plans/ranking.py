@@ -15,13 +15,17 @@ _RESULT = ("request_id", "slot", "product_id", "clicked")
 _DAY_MICROSECONDS = 24 * 3600 * 10**6
 
 
-def personalized_rank(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, candidates: int = 20) -> DataFrame:
+def personalized_rank(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBORS, candidates: int = 20, reuse: str | None = None
+) -> DataFrame:
     """Re-rank the listings nearest to each query vector by the searching user's category preferences."""
-    site = Site(spark, data_dir)
+    site = Site(spark, data_dir, reuse)
     queries = as_queries(usable(site.vector_requests), "request_id", "query_vector", "user_id")
-    nearest = best_matches(queries, as_items(site.listing_vectors, "product_id", "embedding", "label"), candidates, decimals=6)
+    items = as_items(site.listing_vectors, "product_id", "embedding", "label")
+    matches = best_matches(queries, items, candidates, decimals=6)
+    nearest = named_matches(matches, "request_id", "product_id", "user_id", "label", "distance")
     affinity = category_affinity(count_interest(site.table("interactions"), site.listing_labels))
-    ranked = rerank.personalize(named_matches(nearest, "request_id", "product_id", "user_id", "label", "distance"), affinity, k)
+    ranked = rerank.personalize(nearest, affinity, k)
     return ranked.select("request_id", "rank", "product_id", "distance", "affinity", "adjusted_distance")
 
 
@@ -36,9 +40,9 @@ def _described_impressions(site: Site) -> DataFrame:
     )
 
 
-def rerank_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerank_features(spark: SparkSession, data_dir: str, reuse: str | None = None) -> DataFrame:
     """Describe every shown result by its match, popularity and the user's preference, as known at search time."""
-    return _described_impressions(Site(spark, data_dir)).select(*_RESULT, *rerank.FEATURES)
+    return _described_impressions(Site(spark, data_dir, reuse)).select(*_RESULT, *rerank.FEATURES)
 
 
 def rerank_model(
@@ -48,12 +52,13 @@ def rerank_model(
     learner: str = "logistic",
     held_out_days: int = 14,
     seed: int = DEFAULT_SEED,
+    reuse: str | None = None,
 ) -> DataFrame:
-    """Learn from earlier clicks, store the model as ``click_model``, and re-order the searches of the last ``held_out_days``.
+    """Learn a ``click_model`` from earlier clicks, and re-order the searches of the last ``held_out_days``.
 
     Without any earlier feedback there is no model, and the shown order stands.
     """
-    site = Site(spark, data_dir)
+    site = Site(spark, data_dir, reuse)
     described = materialize(_described_impressions(site))
     newest = site.table("search_requests").agg(F.max(F.unix_micros("requested_at"))).first()[0] or 0
     is_held_out = F.unix_micros("requested_at") > newest - held_out_days * _DAY_MICROSECONDS

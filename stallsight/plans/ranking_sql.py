@@ -10,7 +10,8 @@ from stallsight.plans.site_sql import (
 )
 
 PERSONALIZED_RANKING_SQL = f"""
-SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(adjusted_distance, 6), product_id))::INTEGER AS rank,
+SELECT request_id,
+       (row_number() OVER (PARTITION BY request_id ORDER BY round(adjusted_distance, 6), product_id))::INTEGER AS rank,
        product_id, distance, affinity, adjusted_distance
 FROM (
     SELECT request_id, product_id, distance, coalesce(liked.affinity, 0) AS affinity,
@@ -27,18 +28,27 @@ QUALIFY rank <= 5
 
 IMPRESSION_FEATURES_SQL = f"""
 WITH listings AS ({LABELLED_LISTINGS_SQL}),
-     visits AS (SELECT DISTINCT event_id, user_id, product_id, label, received_at FROM interactions JOIN listings USING (product_id)),
+     visits AS (
+         SELECT DISTINCT event_id, user_id, product_id, label, received_at FROM interactions
+         JOIN listings USING (product_id)
+     ),
      shown AS (
          SELECT DISTINCT request_id, slot, product_id, clicked, requested_at, user_id, label,
                 list_sort(list_distinct({tokens_sql("query_text")})) AS asked, {tokens_sql("product_name")} AS named
          FROM search_impressions JOIN search_requests USING (request_id) JOIN listings USING (product_id)
      )
 SELECT request_id, slot, product_id, clicked,
-       coalesce(len(list_filter(asked, lambda word: list_contains(named, word))) / nullif(len(asked), 0), 0) AS text_overlap,
+       coalesce(len(list_filter(asked, lambda word: list_contains(named, word))) / nullif(len(asked), 0), 0)
+           AS text_overlap,
        {squared_distance_sql("query_vector", "embedding")} AS distance,
-       (SELECT count(*) FROM visits WHERE visits.product_id = shown.product_id AND received_at < requested_at) AS popularity,
+       (
+           SELECT count(*) FROM visits WHERE visits.product_id = shown.product_id AND received_at < requested_at
+       ) AS popularity,
        coalesce(
-           (SELECT avg((visits.label = shown.label)::DOUBLE) FROM visits WHERE visits.user_id = shown.user_id AND received_at < requested_at), 0
+           (
+               SELECT avg((visits.label = shown.label)::DOUBLE) FROM visits
+               WHERE visits.user_id = shown.user_id AND received_at < requested_at
+           ), 0
        ) AS affinity
 FROM shown
 LEFT JOIN ({VECTOR_QUERIES_SQL}) USING (request_id)
@@ -48,11 +58,16 @@ LEFT JOIN ({LISTING_VECTORS_SQL}) USING (product_id)
 RANKING_QUALITY_SQL = """
 SELECT endpoint, count(*) AS requests, sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
        avg(coalesce(1 / first_click, 0)) AS mrr,
-       avg(coalesce(gain, 0) / list_sum(list_transform(range(least(clicks, 5)), lambda place: 1 / log2(place + 2)))) AS ndcg_at_5
+       avg(coalesce(gain, 0) / list_sum(list_transform(range(least(clicks, 5)), lambda place: 1 / log2(place + 2))))
+           AS ndcg_at_5
 FROM (
-    SELECT endpoint, count(*) AS impressions, count(*) FILTER (clicked) AS clicks, min(slot) FILTER (clicked) AS first_click,
+    SELECT endpoint, count(*) AS impressions, count(*) FILTER (clicked) AS clicks,
+           min(slot) FILTER (clicked) AS first_click,
            sum(1 / log2(slot + 1)) FILTER (clicked AND slot <= 5) AS gain
-    FROM (SELECT DISTINCT request_id, endpoint, slot, clicked FROM search_impressions JOIN search_requests USING (request_id))
+    FROM (
+        SELECT DISTINCT request_id, endpoint, slot, clicked FROM search_impressions
+        JOIN search_requests USING (request_id)
+    )
     GROUP BY endpoint, request_id
 )
 GROUP BY endpoint

@@ -19,10 +19,12 @@ WHERE user_id IS NOT NULL AND event_type IN ('save', 'message', 'offer')
 
 RELATED_LISTINGS_SQL = f"""
 WITH wanted AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS users FROM ({WANTED_LISTINGS_SQL}))
-SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY round(similarity, 9) DESC, related_id))::INTEGER AS rank,
+SELECT product_id,
+       (row_number() OVER (PARTITION BY product_id ORDER BY round(similarity, 9) DESC, related_id))::INTEGER AS rank,
        related_id, shared_users, similarity
 FROM (
-    SELECT one.product_id, other.product_id AS related_id, count(*) AS shared_users, count(*) / sqrt(one.users * other.users) AS similarity
+    SELECT one.product_id, other.product_id AS related_id, count(*) AS shared_users,
+           count(*) / sqrt(one.users * other.users) AS similarity
     FROM wanted one JOIN wanted other ON other.user_id = one.user_id AND other.product_id <> one.product_id
     GROUP BY one.product_id, other.product_id, one.users, other.users
 )
@@ -36,12 +38,16 @@ WITH means AS ({LISTING_VECTORS_SQL}),
          SELECT user_id, list(mean ORDER BY place) AS profile
          FROM (
              SELECT user_id, place, sum(value) / count(*) AS mean
-             FROM (SELECT user_id, unnest(embedding) AS value, unnest(range(1000)) AS place FROM seen JOIN means USING (product_id))
+             FROM (
+                 SELECT user_id, unnest(embedding) AS value, unnest(range(1000)) AS place FROM seen
+                 JOIN means USING (product_id)
+             )
              GROUP BY user_id, place
          )
          GROUP BY user_id
      )
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(distance, 6), product_id))::INTEGER AS rank, product_id, distance
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(distance, 6), product_id))::INTEGER AS rank,
+       product_id, distance
 FROM (SELECT user_id, product_id, {squared_distance_sql("profile", "embedding")} AS distance FROM profiles, means)
 ANTI JOIN seen USING (user_id, product_id)
 QUALIFY rank <= 5
@@ -64,7 +70,8 @@ WITH by_behavior AS (
 SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, product_id))::INTEGER AS rank,
        product_id, behavior_score, content_score, score
 FROM (
-    SELECT user_id, product_id, coalesce(by_behavior.share, 0) AS behavior_score, coalesce(by_content.share, 0) AS content_score,
+    SELECT user_id, product_id, coalesce(by_behavior.share, 0) AS behavior_score,
+           coalesce(by_content.share, 0) AS content_score,
            (behavior_score + content_score) / 2 AS score
     FROM by_behavior FULL JOIN by_content USING (user_id, product_id)
 )

@@ -21,22 +21,30 @@ from stallsight.workspace import materialize, output_folder, sized
 
 
 def vector_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the last vector of every image as ``vector_index``, and those that cannot be searched as ``unusable_vectors``."""
+    """Store the last vector of every image as ``vector_index``, and malformed ones as ``unusable_vectors``."""
     out = output_folder(spark, out_dir)
     checked = materialize(last_written_vectors(Site(spark, data_dir).table("image_embeddings")))
     write_table(set_aside(checked, "image_id", "row_pos", "embedding"), f"{out}/unusable_vectors")
-    return write_table(usable(checked).withColumn("squared_norm", squared_norm(F.col("embedding"))), f"{out}/vector_index")
+    return write_table(
+        usable(checked).withColumn("squared_norm", squared_norm(F.col("embedding"))), f"{out}/vector_index"
+    )
 
 
 def vector_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the images that the index leaves out because their last vector is malformed, so they can be embedded again."""
+    """List the images whose last vector is malformed, so that they can be embedded again."""
     checked = last_written_vectors(Site(spark, data_dir).table("image_embeddings"))
     return set_aside(checked.withColumn("length", F.array_size("embedding")), "image_id", "row_pos", "length")
 
 
-def knn_first_image(spark: SparkSession, data_dir: str, vector: Sequence[float] | None = None, k: int = NEIGHBORS) -> DataFrame:
+def knn_first_image(
+    spark: SparkSession,
+    data_dir: str,
+    vector: Sequence[float] | None = None,
+    k: int = NEIGHBORS,
+    reuse: str | None = None,
+) -> DataFrame:
     """Find the images nearest to one ``vector``; by default to the first stored one, as a check of the index."""
-    index, query_id = Site(spark, data_dir).index, None
+    index, query_id = Site(spark, data_dir, reuse).index, None
     if vector is None:
         index = materialize(index)
         first = index.orderBy("row_pos").select("image_id", "embedding").first()
@@ -44,15 +52,15 @@ def knn_first_image(spark: SparkSession, data_dir: str, vector: Sequence[float]
     return nearest_to_vector(index, vector, k).select(F.lit(query_id).cast("string").alias("query_id"), "*")
 
 
-def knn_self_top5(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
+def knn_self_top5(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, reuse: str | None = None) -> DataFrame:
     """Find the exact nearest images of every image in the index, itself included."""
-    index = sized(Site(spark, data_dir).index)
+    index = sized(Site(spark, data_dir, reuse).index)
     matches = best_matches(as_queries(index, "image_id", "embedding"), as_items(index, "image_id", "embedding"), k)
     return named_matches(matches, "image_id", "neighbor_id", "distance")
 
 
-def _exact_answers(site: Site, requests: DataFrame, k: int) -> DataFrame:
-    matches = best_matches(as_queries(requests, "request_id", "query_vector"), as_items(site.index, "image_id", "embedding"), k)
+def _exact_answers(site: Site, requests: DataFrame, k: int, vector: str = "query_vector") -> DataFrame:
+    matches = best_matches(as_queries(requests, "request_id", vector), as_items(site.index, "image_id", "embedding"), k)
     return named_matches(matches, "request_id", "image_id", "distance")
 
 
@@ -62,15 +70,17 @@ def _usable_requests(site: Site, out: str) -> DataFrame:
     return usable(requests)
 
 
-def knn_requests_top5(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = NEIGHBORS) -> DataFrame:
+def knn_requests_top5(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = NEIGHBORS, reuse: str | None = None
+) -> DataFrame:
     """Answer every search by vector with its exact nearest images. Malformed queries go to ``unusable_requests``."""
-    site = Site(spark, data_dir)
+    site = Site(spark, data_dir, reuse)
     return _exact_answers(site, _usable_requests(site, output_folder(spark, out_dir)), k)
 
 
-def knn_decoded(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
+def knn_decoded(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, reuse: str | None = None) -> DataFrame:
     """Show the answers to searches by vector as listings: each image with its product, price and category."""
-    site = Site(spark, data_dir)
+    site = Site(spark, data_dir, reuse)
     answers = _exact_answers(site, usable(site.vector_requests), k)
     listings = site.listings.select("product_id", "product_name", "price", "root_category")
     described = lookup_join(site.samples.select("image_id", "product_id", "label"), listings, ["product_id"])
@@ -79,10 +89,14 @@ def knn_decoded(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataF
     )
 
 
-def knn_category_precision(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
+def knn_category_precision(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBORS, reuse: str | None = None
+) -> DataFrame:
     """Judge the vectors per class: how often an image's nearest images of other listings share its label."""
-    site = Site(spark, data_dir)
-    samples = sized(attach_vectors(site.samples.select("image_id", F.col("product_id").alias("owner"), "label"), site.index))
+    site = Site(spark, data_dir, reuse)
+    samples = sized(
+        attach_vectors(site.samples.select("image_id", F.col("product_id").alias("owner"), "label"), site.index)
+    )
     queries = as_queries(samples, "image_id", "embedding", "owner", "label")
     items = as_items(samples, "image_id", "embedding", "owner", F.col("label").alias("neighbor_label"))
     neighbors = best_matches(queries, items, k).select("label", "neighbor_label")
@@ -96,27 +110,44 @@ def knn_category_precision(spark: SparkSession, data_dir: str, k: int = NEIGHBOR
 
 
 def similar_images_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = NEIGHBORS, model: ImageModel | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = NEIGHBORS,
+    model: ImageModel | None = None,
+    reuse: str | None = None,
 ) -> DataFrame:
-    """Search by picture: embed the centre of each upload and find its nearest images. Bad uploads go to ``unreadable_uploads``."""
-    site = Site(spark, data_dir)
-    uploads = materialize(embed_pictures(site.uploads("similar_images"), site.image_model(model, for_search=True), crop=True))
+    """Search by picture: embed the centre of each upload and find its nearest images.
+
+    Uploads that are no picture go to ``unreadable_uploads``.
+    """
+    site = Site(spark, data_dir, reuse)
+    model = site.image_model(model, for_search=True)
+    uploads = materialize(embed_pictures(site.uploads("similar_images"), model, crop=True))
     write_table(unreadable(uploads, "request_id"), f"{output_folder(spark, out_dir)}/unreadable_uploads")
-    matches = best_matches(as_queries(readable(uploads), "request_id", "embedding"), as_items(site.index, "image_id", "embedding"), k)
-    return named_matches(matches, "request_id", "image_id", "distance")
+    return _exact_answers(site, readable(uploads), k, "embedding")
 
 
-def index_cells_train(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def index_cells_train(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED, reuse: str | None = None
+) -> DataFrame:
     """Divide the index into cells of mutually close vectors, and store their means as ``cell_centres``."""
-    members, centres = train_cells(Site(spark, data_dir).index, seed=seed)
+    members, centres = train_cells(Site(spark, data_dir, reuse).index, seed=seed)
     write_table(centres.frame, f"{output_folder(spark, out_dir)}/cell_centres")
     distance = squared_distance(F.col("embedding"), F.col("centre")).alias("distance")
     return lookup_join(members, centres, ["cell"]).select("image_id", "cell", "cell_size", distance)
 
 
-def ann_self_top5(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, probes: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def ann_self_top5(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = NEIGHBORS,
+    probes: int | None = None,
+    seed: int = DEFAULT_SEED,
+    reuse: str | None = None,
+) -> DataFrame:
     """Find about the nearest other images of every image, looking only into the ``probes`` nearest cells."""
-    index = sized(Site(spark, data_dir).index)
+    index = sized(Site(spark, data_dir, reuse).index)
     queries = as_queries(index.frame, "image_id", "embedding", F.col("image_id").alias("owner"))
     return named_matches(CellIndex.build(index, seed).search(queries, k, probes), "image_id", "neighbor_id", "distance")
 
@@ -128,25 +159,29 @@ def ann_requests_top5(
     k: int = NEIGHBORS,
     probes: int | None = None,
     cell_index: str | None = None,
+    reuse: str | None = None,
 ) -> DataFrame:
     """Answer searches by vector from a stored approximate index. Malformed queries go to ``unusable_requests``.
 
     ``cell_index`` names an index that an earlier run stored; without it one is built under that name.
     """
-    site, out = Site(spark, data_dir), output_folder(spark, out_dir)
+    site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
     if cell_index is None:
         cell_index = f"{out}/cell_index"
         CellIndex.build(site.index).save(cell_index)
     queries = as_queries(_usable_requests(site, out), "request_id", "query_vector")
-    return named_matches(CellIndex.load(spark, cell_index).search(queries, k, probes), "request_id", "image_id", "distance")
+    matches = CellIndex.load(spark, cell_index).search(queries, k, probes)
+    return named_matches(matches, "request_id", "image_id", "distance")
 
 
-def ann_recall(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, probes: int | None = None) -> DataFrame:
+def ann_recall(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBORS, probes: int | None = None, reuse: str | None = None
+) -> DataFrame:
     """Measure, per rank, how many exact answers to the searches by vector the approximate index finds too.
 
     This is the figure to watch when choosing ``probes``.
     """
-    site = Site(spark, data_dir)
+    site = Site(spark, data_dir, reuse)
     index, queries = sized(site.index), sized(as_queries(usable(site.vector_requests), "request_id", "query_vector"))
     exact = best_matches(queries, as_items(index, "image_id", "embedding"), k)
     found = CellIndex.build(index).search(queries.frame, k, probes).select("query_id", "item_id", F.lit(1).alias("hit"))
@@ -155,11 +190,13 @@ def ann_recall(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, probes: i
     return counts.withColumn("recall", F.col("found") / F.col("answers"))
 
 
-def product_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def product_embeddings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse: str | None = None
+) -> DataFrame:
     """Give every listing the mean of its images' vectors, stored as ``listing_vectors``."""
-    return write_table(Site(spark, data_dir).listing_vectors, f"{output_folder(spark, out_dir)}/listing_vectors")
+    return write_table(Site(spark, data_dir, reuse).listing_vectors, f"{output_folder(spark, out_dir)}/listing_vectors")
 
 
-def similar_products(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
+def similar_products(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, reuse: str | None = None) -> DataFrame:
     """Find, for every listing, the other listings that look most like it."""
-    return similar_listings(Site(spark, data_dir).listing_vectors, k)
+    return similar_listings(Site(spark, data_dir, reuse).listing_vectors, k)

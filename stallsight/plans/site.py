@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +16,33 @@ from stallsight.operators.products import clean_products, current_listings, with
 from stallsight.operators.samples import label_images
 from stallsight.operators.vector_index import check_vectors, last_written_vectors, listing_vectors
 from stallsight.sources.folders import read_picture_folder, read_text_folder
-from stallsight.sources.sinks import read_output
+from stallsight.sources.sinks import is_stored, read_output
 from stallsight.sources.tables import read_table, spread, stream_table, table_path
 from stallsight.workspace import Sized, sized
 
+REUSABLE = ("cleaned_products", "vector_index", "listing_vectors")
+
 
 class Site:
     """Defines each shared table once. A job makes its own ``Site`` and pays only for what it touches."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, locations: Mapping[str, str] | None = None, cleaned_products: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, reuse: str | None = None, locations: Mapping[str, str] | None = None
+    ):
         """Open the tables in ``data_dir``, except those whose path is given in ``locations``.
 
-        ``cleaned_products`` names a table that the cleaning job stored, to be used instead of cleaning again.
+        ``reuse`` is the ``out_dir`` of earlier jobs. Whichever of the ``REUSABLE`` tables they stored
+        there are read instead of being derived again.
         """
         self.spark = spark
         self._data_dir = data_dir
         self._locations = locations or {}
-        self._cleaned_products = cleaned_products
+        self._stored = {name: f"{reuse}/{name}" for name in REUSABLE if reuse and is_stored(spark, f"{reuse}/{name}")}
+        if reuse and not self._stored:
+            raise FileNotFoundError(f"{reuse} holds none of the tables {', '.join(REUSABLE)}")
+
+    def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        return read_output(self.spark, self._stored[name]) if name in self._stored else derive()
 
     def _path(self, name: str) -> str:
         return self._locations.get(name) or table_path(self._data_dir, name)
@@ -51,7 +61,9 @@ class Site:
 
     def picture_files(self, folder: str | None = None) -> DataFrame:
         """The uploaded pictures: the ``image_files`` table, or a real ``folder``."""
-        return spread(self.table("image_files"), "file_name") if folder is None else read_picture_folder(self.spark, folder)
+        if folder is not None:
+            return read_picture_folder(self.spark, folder)
+        return spread(self.table("image_files"), "file_name")
 
     def text_files(self, kind: str, folder: str | None = None, pattern: str = "*") -> DataFrame:
         """Raw files: those of one ``kind`` in the ``data_files`` table, or those below a real ``folder``."""
@@ -63,7 +75,8 @@ class Site:
         """The uploaded picture of every distinct request, as ``content``."""
         requests = self.table("search_requests")
         requests = requests.where(F.col("image").isNotNull() if endpoint is None else F.col("endpoint") == endpoint)
-        return spread(requests.select("request_id", F.col("image").alias("content")), "request_id").dropDuplicates(["request_id"])
+        uploads = requests.select("request_id", F.col("image").alias("content"))
+        return spread(uploads, "request_id").dropDuplicates(["request_id"])
 
     def image_model(self, model: ImageModel | None = None, for_search: bool = False) -> ImageModel:
         """The caller's feature extractor, or else the saved one."""
@@ -75,9 +88,7 @@ class Site:
     @cached_property
     def products(self) -> DataFrame:
         """Every cleaned product row, repeated ids included, with its root category."""
-        if self._cleaned_products is not None:
-            return with_root_category(read_output(self.spark, self._cleaned_products))
-        return with_root_category(clean_products(self.table("products")))
+        return with_root_category(self._stored_or("cleaned_products", lambda: clean_products(self.table("products"))))
 
     @cached_property
     def encoder(self) -> Encoder:
@@ -104,15 +115,20 @@ class Site:
         """The training set: every image of a listing, with that listing's label."""
         return label_images(self.table("product_images"), self.listing_labels)
 
+    @cached_property
+    def image_labels(self) -> DataFrame:
+        """Just the ``image_id`` and ``label`` of every sample."""
+        return self.samples.select("image_id", "label")
+
     @cached_property
     def index(self) -> DataFrame:
         """The usable last vector of every image."""
-        return usable(last_written_vectors(self.table("image_embeddings")))
+        return self._stored_or("vector_index", lambda: usable(last_written_vectors(self.table("image_embeddings"))))
 
     @cached_property
     def listing_vectors(self) -> DataFrame:
         """The mean image vector of every listing that has one."""
-        return listing_vectors(self.samples, self.index)
+        return self._stored_or("listing_vectors", lambda: listing_vectors(self.samples, self.index))
 
     @cached_property
     def vector_requests(self) -> DataFrame:
@@ -124,4 +140,9 @@ class Site:
     @cached_property
     def text_requests(self) -> DataFrame:
         """The distinct typed searches."""
-        return self.table("search_requests").where(F.col("endpoint") == "text_search").select("request_id", "query_text").distinct()
+        return (
+            self.table("search_requests")
+            .where(F.col("endpoint") == "text_search")
+            .select("request_id", "query_text")
+            .distinct()
+        )

@@ -29,14 +29,18 @@ FROM (
     SELECT *, regexp_replace(regexp_replace(price, '[£,]', '', 'g'), '^[\t-\r ]+|[\t-\r ]+$', '', 'g') AS bare
     FROM products
     WHERE id NOT IN {NULL_WORDS_SQL} AND product_name NOT IN {NULL_WORDS_SQL} AND category NOT IN {NULL_WORDS_SQL}
-      AND product_description NOT IN {NULL_WORDS_SQL} AND price NOT IN {NULL_WORDS_SQL} AND location NOT IN {NULL_WORDS_SQL}
+      AND product_description NOT IN {NULL_WORDS_SQL} AND price NOT IN {NULL_WORDS_SQL}
+          AND location NOT IN {NULL_WORDS_SQL}
 )
 WHERE regexp_full_match(bare, '(?i)[+-]?inf(inity)?')
-   OR (regexp_full_match(bare, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(bare AS DOUBLE)))
+   OR (regexp_full_match(bare, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+       AND isfinite(TRY_CAST(bare AS DOUBLE)))
 """
 
 ROOTED_PRODUCTS_SQL = f"""
-SELECT *, regexp_replace(split_part(category, '/', 1), '^{WHITE_SPACE_PATTERN}+|{WHITE_SPACE_PATTERN}+$', '', 'g') AS root_category
+SELECT *,
+       regexp_replace(split_part(category, '/', 1), '^{WHITE_SPACE_PATTERN}+|{WHITE_SPACE_PATTERN}+$', '', 'g')
+           AS root_category
 FROM ({CLEANED_PRODUCTS_SQL})
 """
 
@@ -48,7 +52,8 @@ GROUP BY root_category
 """
 
 LABELLED_PRODUCTS_SQL = f"""
-SELECT rooted.*, classes.label FROM ({ROOTED_PRODUCTS_SQL}) rooted JOIN ({CATEGORY_LABELS_SQL}) classes USING (root_category)
+SELECT rooted.*, classes.label FROM ({ROOTED_PRODUCTS_SQL}) rooted
+JOIN ({CATEGORY_LABELS_SQL}) classes USING (root_category)
 """
 
 LABELLED_LISTINGS_SQL = f"""
@@ -65,7 +70,9 @@ JOIN ({LABELLED_LISTINGS_SQL}) listing USING (product_id)
 """
 
 LAST_VECTORS_SQL = r"""
-SELECT * FROM (SELECT regexp_replace(image_key, '(?s)^\(''(.*)'',\)$', '\1') AS image_id, row_pos, embedding FROM image_embeddings)
+SELECT * FROM (
+    SELECT regexp_replace(image_key, '(?s)^\(''(.*)'',\)$', '\1') AS image_id, row_pos, embedding FROM image_embeddings
+)
 QUALIFY row_pos = max(row_pos) OVER (PARTITION BY image_id)
 """
 

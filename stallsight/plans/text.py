@@ -17,7 +17,6 @@ from stallsight.operators.text_model import TEXT_VECTOR_LENGTH, TextModel, convo
 from stallsight.operators.training import Recipe, Shards, new_head, train
 from stallsight.operators.vector_index import fuse_vectors
 from stallsight.plans.site import Site
-from stallsight.plans.training import RUNS
 from stallsight.sources.sinks import write_table
 from stallsight.sources.weights import store_model
 from stallsight.workspace import materialize, output_folder
@@ -37,11 +36,15 @@ def _learn_texts(listings: DataFrame, text: Column, out: str, seed: int, *kept:
     return documents, model
 
 
-def text_embeddings_learn(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Learn a vector for every listing's text, without labels, so that similar things lie close. Stores ``text_model``."""
+def text_embeddings_learn(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Learn, without labels, text vectors under which similar listings lie close. Stores ``text_model``."""
     documents, model = _learn_texts(Site(spark, data_dir).listings, listing_text(), output_folder(spark, out_dir), seed)
     words = F.col("tokens")
-    return documents.select("product_id", F.size(words).cast("bigint").alias("token_count"), model.embed(words).alias("embedding"))
+    return documents.select(
+        "product_id", F.size(words).cast("bigint").alias("token_count"), model.embed(words).alias("embedding")
+    )
 
 
 def text_cnn_train(
@@ -54,7 +57,7 @@ def text_cnn_train(
     held_out: float = 0.25,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train a convolutional encoder to tell categories from whole descriptions, and store its vectors as ``cnn_vectors``.
+    """Train a convolutional encoder to tell categories from whole descriptions. Stores ``cnn_vectors``.
 
     The labels of the ``held_out`` listings, whose split is ``val``, only measure it. Also stores
     ``cnn_model`` with its ``decoder`` and the word vectors in ``text_model``.
@@ -66,21 +69,26 @@ def text_cnn_train(
     network = TextConvolution(words.word_vectors)
     start = {"filters": Layer.random(filters, network.filter_inputs, seed), **new_head(site.encoder.classes, filters)}
     recipe = Recipe(epochs, Adam(learning_rate), network, seed=seed)
-    run = train(Shards.of(samples, "product_id", "words", documents.count()), start, recipe, f"{out}/{RUNS}")
+    run = train(Shards.of(samples, "product_id", "words", documents.count()), start, recipe, out)
     site.encoder.save(f"{out}/decoder")
     store_model(spark, f"{out}/cnn_model", run.layers)
     encoded = samples.withColumn("embedding", convolve(F.col("words"), network, run.layers["filters"]))
-    vectors = classify(encoded, run.layers["head"]).select("product_id", "label", "split", "embedding", "predicted_label")
+    vectors = classify(encoded, run.layers["head"]).select(
+        "product_id", "label", "split", "embedding", "predicted_label"
+    )
     return write_table(vectors, f"{out}/cnn_vectors")
 
 
 def _fused(site: Site, out: str, seed: int) -> DataFrame:
     documents, model = _learn_texts(site.labelled_listings, listing_text(), out, seed, "label")
-    return fuse_vectors(documents.select("product_id", "label", model.embed(F.col("tokens")).alias("text_vector")), site.listing_vectors)
+    texts = documents.select("product_id", "label", model.embed(F.col("tokens")).alias("text_vector"))
+    return fuse_vectors(texts, site.listing_vectors)
 
 
-def fused_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Join each listing's image vector and learned text vector into one. Stores ``fused_vectors`` and ``text_model``."""
+def fused_embeddings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Join each listing's image vector and learned text vector. Stores ``fused_vectors`` and ``text_model``."""
     out = output_folder(spark, out_dir)
     stored = write_table(_fused(Site(spark, data_dir), out, seed), f"{out}/fused_vectors")
     return stored.select(
@@ -115,7 +123,7 @@ def fusion_classifier(
         **new_head(site.encoder.classes, hidden_units),
     }
     recipe = Recipe(epochs, Adam(learning_rate), FeedForward(), seed=seed)
-    run = train(Shards.of(listings, "product_id", "fused", listings.count()), start, recipe, f"{out}/{RUNS}")
+    run = train(Shards.of(listings, "product_id", "fused", listings.count()), start, recipe, out)
     site.encoder.save(f"{out}/decoder")
     store_model(spark, f"{out}/fusion_model", run.layers)
     test = listings.where((F.col("split") == "test") & F.lit(run.history[-1]["train_samples"] > 0))
@@ -146,9 +154,9 @@ def text_search_learned(
     return named_matches(matches, "request_id", "product_id", "score")
 
 
-def multimodal_search(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
+def multimodal_search(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, reuse: str | None = None) -> DataFrame:
     """Answer searches that carry a vector and words with the listings that do best on both together."""
-    site = Site(spark, data_dir)
+    site = Site(spark, data_dir, reuse)
     corpus = index_corpus(site.listings, "product_id", listing_text())
     requests = materialize(usable(site.vector_requests))
     typed = corpus.term_vectors(count_terms(requests, "request_id", F.col("query_text")), "request_id")

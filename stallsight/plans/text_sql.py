@@ -7,7 +7,11 @@ def _tf_idf_sql(text: str) -> str:
     return f"""
     SELECT product_id, token, count(*) AS term_count, count(*) OVER (PARTITION BY token) AS doc_count,
            term_count * ln((documents + 1) / (doc_count + 1)) AS tf_idf
-    FROM (SELECT product_id, documents, unnest({tokens_sql(text)}) AS token FROM (SELECT *, count(*) OVER () AS documents FROM ({LABELLED_LISTINGS_SQL})))
+    FROM (
+        SELECT product_id, documents, unnest({tokens_sql(text)}) AS token FROM (
+            SELECT *, count(*) OVER () AS documents FROM ({LABELLED_LISTINGS_SQL})
+        )
+    )
     GROUP BY product_id, token, documents
     """
 
@@ -19,7 +23,8 @@ def _word_scores_sql(requests: str) -> str:
              FROM ({_tf_idf_sql("product_name || ' ' || product_description")})
          ),
          typed AS (
-             SELECT request_id, token, sum(idf) AS weight, sqrt(sum(sum(idf) ** 2) OVER (PARTITION BY request_id)) AS length
+             SELECT request_id, token, sum(idf) AS weight,
+                    sqrt(sum(sum(idf) ** 2) OVER (PARTITION BY request_id)) AS length
              FROM (SELECT request_id, unnest({tokens_sql("query_text")}) AS token FROM ({requests}))
              JOIN (SELECT token, min(tf_idf / term_count) AS idf FROM listed GROUP BY token) USING (token)
              GROUP BY request_id, token
@@ -34,20 +39,24 @@ def _word_scores_sql(requests: str) -> str:
 DESCRIPTION_TF_IDF_SQL = _tf_idf_sql("product_description")
 
 BEST_WORD_MATCHES_SQL = f"""
-SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, product_id))::INTEGER AS rank,
+SELECT request_id,
+       (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, product_id))::INTEGER AS rank,
        product_id, score
 FROM ({_word_scores_sql("SELECT DISTINCT request_id, query_text FROM search_requests WHERE endpoint = 'text_search'")})
 QUALIFY rank <= 5
 """
 
 BEST_PICTURE_AND_WORD_MATCHES_SQL = f"""
-SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, product_id))::INTEGER AS rank,
+SELECT request_id,
+       (row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, product_id))::INTEGER AS rank,
        product_id, image_score, text_score, score
 FROM (
-    SELECT request_id, product_id, image_score, coalesce(words.score, 0) AS text_score, (image_score + text_score) / 2 AS score
+    SELECT request_id, product_id, image_score, coalesce(words.score, 0) AS text_score,
+           (image_score + text_score) / 2 AS score
     FROM (
         SELECT request_id, product_id, coalesce(
-            list_dot_product(asked, embedding) / nullif(sqrt(list_dot_product(asked, asked) * list_dot_product(embedding, embedding)), 0), 0
+            list_dot_product(asked,
+                embedding) / nullif(sqrt(list_dot_product(asked, asked) * list_dot_product(embedding, embedding)), 0), 0
         ) AS image_score
         FROM (SELECT request_id, query_vector::DOUBLE[] AS asked FROM ({VECTOR_QUERIES_SQL})), ({LISTING_VECTORS_SQL})
     )

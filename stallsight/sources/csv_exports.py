@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from stallsight.functions.text import null_if_missing, parse_label
 
 # Output column: the header it is read from.
-PRODUCT_HEADERS = {name: name for name in ("id", "product_name", "category", "product_description", "price", "location")}
+PRODUCT_HEADERS = {
+    name: name for name in ("id", "product_name", "category", "product_description", "price", "location")
+}
 IMAGE_HEADERS = {"image_id": "id", "product_id": "product_id"}
 TRAINING_HEADERS = {"image_id": "Image", "label": "labels"}
 TRAINING_POSITIONS = {"image_id": 0, "label": 1}

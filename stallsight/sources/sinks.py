@@ -103,7 +103,9 @@ class KeyedTable:
     newest version that has it. With ``groups``, a key stands for many rows, which are replaced together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], groups: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], groups: bool = False
+    ):
         self._spark, self._path, self._key, self._groups = spark, path, list(key), groups
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 

@@ -15,11 +15,15 @@ from stallsight.sources.sinks import KeyedTable
 from stallsight.streaming.runner import Ledger, Pace, run_stream
 from stallsight.workspace import materialize, output_folder, sized
 
-_EVENT = "event_id bigint, user_id bigint, product_id string, event_type string, event_time timestamp, received_at timestamp"
+_EVENT = (
+    "event_id bigint, user_id bigint, product_id string, event_type string, event_time timestamp, received_at timestamp"
+)
 _VISIT = "event_time timestamp, event_id bigint, product_id string"
 
 
-def interaction_history_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def interaction_history_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append every event, once, to ``interaction_history``, which is partitioned by day.
 
     Events without user, product or time go to ``incomplete_events``.
@@ -33,7 +37,8 @@ def interaction_history_stream(spark: SparkSession, data_dir: str, out_dir: str
         incomplete.add(set_aside(checked, *batch.columns))
         history.add(with_event_date(usable(checked)))
 
-    run_stream(Site(spark, data_dir).stream("interactions", pace.files_per_batch), f"{out}/progress/interaction_history", record, pace)
+    stream = Site(spark, data_dir).stream("interactions", pace.files_per_batch)
+    run_stream(stream, f"{out}/progress/interaction_history", record, pace)
     return history.read()
 
 
@@ -49,7 +54,9 @@ def interaction_counts_stream(
     key = ["event_date", "user_id", "product_id"]
     schema = "event_date date, user_id bigint, product_id string, events bigint, last_event_time timestamp"
     counts = KeyedTable(spark, f"{out}/daily_counts", schema, key)
-    counted = Ledger(spark, f"{out}/counted_events", f"user_id bigint, {_VISIT}, event_date date", ["event_id"], "event_date")
+    counted = Ledger(
+        spark, f"{out}/counted_events", f"user_id bigint, {_VISIT}, event_date date", ["event_id"], "event_date"
+    )
     uncounted = Ledger(spark, f"{out}/uncounted_events", f"{_EVENT}, reason string", ["event_id"])
 
     def count(batch: DataFrame) -> None:
@@ -63,7 +70,8 @@ def interaction_counts_stream(
         else:
             counts.replace(daily_counts(counted.read()))
 
-    run_stream(Site(spark, data_dir).stream("interactions", pace.files_per_batch), f"{out}/progress/daily_counts", count, pace)
+    stream = Site(spark, data_dir).stream("interactions", pace.files_per_batch)
+    run_stream(stream, f"{out}/progress/daily_counts", count, pace)
     return counts.read()
 
 
@@ -79,19 +87,28 @@ def user_recent_products_stream(
         recent.upsert(most_recent_visits(batch.unionByName(remembered), k))
 
     events = Site(spark, data_dir).stream("interactions", pace.files_per_batch)
-    run_stream(events.select("user_id", *EVENT_ORDER, "product_id").dropna(), f"{out}/progress/recent_products", remember, pace)
+    run_stream(
+        events.select("user_id", *EVENT_ORDER, "product_id").dropna(), f"{out}/progress/recent_products", remember, pace
+    )
     visits = F.col("visits")
-    return recent.read().select("user_id", visits["product_id"].alias("recent_products"), visits[0]["event_time"].alias("last_event_time"))
+    return recent.read().select(
+        "user_id", visits["product_id"].alias("recent_products"), visits[0]["event_time"].alias("last_event_time")
+    )
 
 
 def live_recommend_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = NEIGHBORS, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = NEIGHBORS,
+    pace: Pace = Pace(),
+    reuse: str | None = None,
 ) -> DataFrame:
     """Keep, in ``live_recommendations``, the unseen listings that look like the one each user visited last.
 
     A batch replaces the recommendations of the users who have events in it, and of no others.
     """
-    site, out = Site(spark, data_dir), output_folder(spark, out_dir)
+    site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
     vectors = sized(site.listing_vectors)
     known, lookalikes = sized(vectors.frame.select("product_id")), sized(similar_listings(vectors, k))
     seen = Ledger(spark, f"{out}/seen_listings", "user_id bigint, product_id string", ["user_id", "product_id"])
@@ -106,6 +123,10 @@ def live_recommend_stream(
         current.upsert(attach_offers(anchors, seen.unseen(suggest_lookalikes(anchors, lookalikes))))
 
     events = site.stream("interactions", pace.files_per_batch).dropna(subset=["user_id", "product_id"])
-    run_stream(events.select("user_id", *EVENT_ORDER, "product_id"), f"{out}/progress/live_recommendations", refresh, pace)
-    offers = current.read().select("user_id", F.col("product_id").alias("anchor_id"), F.posexplode("offers").alias("place", "offer"))
+    run_stream(
+        events.select("user_id", *EVENT_ORDER, "product_id"), f"{out}/progress/live_recommendations", refresh, pace
+    )
+    offers = current.read().select(
+        "user_id", F.col("product_id").alias("anchor_id"), F.posexplode("offers").alias("place", "offer")
+    )
     return offers.select("user_id", (F.col("place") + 1).alias("rank"), "anchor_id", "offer.*")

@@ -30,7 +30,9 @@ def feature_embedding_stream(
     """Answer each embedding request, once, with the vector of its uploaded picture, in ``feature_answers``."""
     site, out = Site(spark, data_dir), output_folder(spark, out_dir)
     model = site.image_model(model)
-    answers = Ledger(spark, f"{out}/feature_answers", "request_id bigint, status string, features array<float>", ["request_id"])
+    answers = Ledger(
+        spark, f"{out}/feature_answers", "request_id bigint, status string, features array<float>", ["request_id"]
+    )
 
     def answer(batch: DataFrame) -> None:
         embedded = embed_pictures(answers.unseen(spread(batch, "request_id")), model)
@@ -47,9 +49,10 @@ def similar_images_stream(
     k: int = NEIGHBORS,
     model: ImageModel | None = None,
     pace: Pace = Pace(),
+    reuse: str | None = None,
 ) -> DataFrame:
     """Answer each search by picture, once, with its nearest stored images, in ``similar_answers``."""
-    site, out = Site(spark, data_dir), output_folder(spark, out_dir)
+    site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
     model = site.image_model(model, for_search=True)
     index = sized(as_items(site.index, "image_id", "embedding"))
     schema = "request_id bigint, status string, similar_ids array<string>, distances array<double>"
@@ -79,7 +82,12 @@ def image_ingest_stream(
     model = site.image_model(model)
     schema = "image_id string, file_name string, modified_at timestamp, embedding array<float>"
     vectors = KeyedTable(spark, f"{out}/current_vectors", schema, ["image_id"])
-    broken = Ledger(spark, f"{out}/unreadable_files", "file_name string, modified_at timestamp, error string", ["file_name", "modified_at"])
+    broken = Ledger(
+        spark,
+        f"{out}/unreadable_files",
+        "file_name string, modified_at timestamp, error string",
+        ["file_name", "modified_at"],
+    )
 
     def ingest(batch: DataFrame) -> None:
         embedded = materialize(embed_pictures(spread(batch, "file_name"), model))

@@ -5,7 +5,8 @@ from stallsight.plans.search_sql import SIMILAR_LISTINGS_SQL
 from stallsight.plans.site_sql import LISTING_VECTORS_SQL
 
 INTERACTION_HISTORY_SQL = """
-SELECT DISTINCT event_id, user_id, product_id, event_type, event_time, received_at, make_timestamp(epoch_us(event_time))::DATE AS event_date
+SELECT DISTINCT event_id, user_id, product_id, event_type, event_time, received_at,
+       make_timestamp(epoch_us(event_time))::DATE AS event_date
 FROM interactions
 WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL
 """
@@ -18,7 +19,8 @@ GROUP BY ALL
 """
 
 RECENT_PRODUCTS_SQL = f"""
-SELECT user_id, list(product_id ORDER BY event_time DESC, event_id DESC)[:10] AS recent_products, max(event_time) AS last_event_time
+SELECT user_id, list(product_id ORDER BY event_time DESC, event_id DESC)[:10] AS recent_products,
+       max(event_time) AS last_event_time
 FROM (
     SELECT * FROM ({INTERACTION_HISTORY_SQL})
     QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY event_time DESC, event_id DESC) = 1
@@ -27,7 +29,8 @@ GROUP BY user_id
 """
 
 LIVE_RECOMMENDATIONS_SQL = f"""
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY old_rank))::INTEGER AS rank, anchor_id, product_id, distance
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY old_rank))::INTEGER AS rank, anchor_id, product_id,
+       distance
 FROM (
     SELECT user_id, product_id AS anchor_id, similar_id AS product_id, rank AS old_rank, distance
     FROM (

@@ -58,7 +58,8 @@ class Ledger:
         rows = self._spark.read.schema(self._schema).parquet(self._path).select(*self._schema.names)
         if near is None or self._partition is None:
             return rows
-        touched = [value for (value,) in near.select(self._partition).distinct().limit(_MAX_PRUNED_PARTITIONS + 1).collect()]
+        partitions = near.select(self._partition).distinct().limit(_MAX_PRUNED_PARTITIONS + 1)
+        touched = [value for (value,) in partitions.collect()]
         return rows if len(touched) > _MAX_PRUNED_PARTITIONS else rows.where(F.col(self._partition).isin(touched))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ class Ledger:
         if self._partition is None:
             rows.write.mode("append").parquet(self._path)
         else:
-            rows.hint("rebalance", self._partition).write.mode("append").partitionBy(self._partition).parquet(self._path)
+            balanced = rows.hint("rebalance", self._partition)
+            balanced.write.mode("append").partitionBy(self._partition).parquet(self._path)
 
     def add(self, rows: DataFrame) -> None:
         """Store those of ``rows`` that are not stored yet."""

@@ -20,7 +20,9 @@ _RECORD = (
 )
 
 
-def training_monitor_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def training_monitor_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep loss and accuracy so far in the newest epoch of every run and split in ``training_progress``."""
     out = output_folder(spark, out_dir)
     progress = KeyedTable(spark, f"{out}/training_progress", _PROGRESS, ["run_id", "split"])
@@ -30,7 +32,9 @@ def training_monitor_stream(spark: SparkSession, data_dir: str, out_dir: str | N
     def follow(batch: DataFrame) -> None:
         epochs = batch.select(*epoch).union(progress.read(batch).select(*epoch))
         newest = sized(epochs.groupBy("run_id", "split").agg(F.max("epoch").alias("epoch")))
-        records = lookup_join(batch, newest, epoch, "semi").withColumn("run_bucket", F.pmod(F.hash("run_id"), F.lit(RUN_BUCKETS)))
+        records = lookup_join(batch, newest, epoch, "semi").withColumn(
+            "run_bucket", F.pmod(F.hash("run_id"), F.lit(RUN_BUCKETS))
+        )
         monitored.add(records)
         progress.upsert(summarize_progress(lookup_join(monitored.read(records), newest, epoch, "semi")))
 

@@ -15,7 +15,9 @@ IMAGE_IDS = [f"i{number}" for number in range(70)] + ["p2", "p3", "I1", "\U0001f
 CATEGORIES = ["Home / Seats / Sofa", "\tHome\xa0/Seats", "home", "/x", " ", "Toys//Balls/", "Big　 Tools / Saws", "Café"]
 PRICES = ["£1,200.00", "5", "5.", ".5", " 1e+3\r", "-5", "inf", "0", "12£", "7", "7", "7", "1d", "£nan"]
 LOCATIONS = ["BEX-ON-SEA", " old\xa0 town ,, éSSEX ", ",", "a, b, c", " NA", "o'NEIL's"]
-WORDS = ["sofa", "Sofa", "RED", "blue", "saw", "ball", "the", "the", "café", "x_1", "it's", "2×3", "\U0001f600", "Новый"]
+WORDS = [
+    "sofa", "Sofa", "RED", "blue", "saw", "ball", "the", "the", "café", "x_1", "it's", "2×3", "\U0001f600", "Новый"
+]
 BAD_VECTORS = [None, [], [1.0], vector(NAN), vector(None), vector(-INF), vector(1.0) + [0.0]]
 
 
@@ -46,26 +48,49 @@ def write_awkward_site(folder: Path) -> str:
     def request(number):
         endpoint = draw.choice(["text_search", "vector_search", "vector_search", "similar_images", "feature_embedding"])
         typed = rarely([None, "", "unheard"], text(3), 0.2)
-        return number, at(draw.randint(0, 40) * 24), rarely([None], hot(1, users), 0.2), endpoint, typed, picture(), some_vector()
+        return (
+            number,
+            at(draw.randint(0, 40) * 24),
+            rarely([None], hot(1, users), 0.2),
+            endpoint,
+            typed,
+            picture(),
+            some_vector(),
+        )
 
     def event(number):
         hour = draw.randint(0, 80) * 12
         kind = draw.choice(["view", "view", "save", "message", "offer", "Save ", None])
         received = at(hour + draw.choice([0, 0, -1, 24, 24.001, 100]))
-        return number, rarely([None], at(hour)), received, rarely([None], hot(1, users)), rarely([None, "gone"], hot("p0", PRODUCT_IDS)), kind
+        time, user = rarely([None], at(hour)), rarely([None], hot(1, users))
+        return number, time, received, user, rarely([None, "gone"], hot("p0", PRODUCT_IDS)), kind
 
     def picture():
-        pixels = np.random.default_rng(draw.randrange(6)).integers(0, 256, (draw.randint(1, 9), draw.randint(1, 9), 3), dtype=np.uint8)
+        pixels = np.random.default_rng(draw.randrange(6)).integers(
+            0, 256, (draw.randint(1, 9), draw.randint(1, 9), 3), dtype=np.uint8
+        )
         return rarely([None, b"", b"no picture", png(pixels)[:-5]], draw.choice([png, bmp])(pixels), 0.15)
 
     def scored(number):
-        scores = rarely([None, [], [NAN, 1.0], [None, 1.0], [900.0, 899.0, -900.0], [2.0]], [draw.randint(0, 2) / 2 for _ in range(3)], 0.1)
+        scores = rarely(
+            [None, [], [NAN, 1.0], [None, 1.0], [900.0, 899.0, -900.0], [2.0]],
+            [draw.randint(0, 2) / 2 for _ in range(3)],
+            0.1,
+        )
         run, split = hot("run a/1", ["run a/1", "b", "c=d"]), draw.choice(["train", "train", "train", "val", "test"])
-        return number, run, draw.randint(1, 2), split, draw.randint(0, 22), None, rarely([None, -1, 3], draw.randint(0, 2)), scores, at(number)
+        epoch, batch, label = draw.randint(1, 2), draw.randint(0, 22), rarely([None, -1, 3], draw.randint(0, 2))
+        return number, run, epoch, split, batch, None, label, scores, at(number)
 
     users = list(range(2, 40)) + [5_000_000_000]
-    names = [f"{image}.jpg" for image in IMAGE_IDS[5:]] + ["i1.JPG", "i2.png", "i6.png", ".i3.jpg", "_a.gif", "i4", "a.b.tiff", "x.", ".png"]
-    log = "Epoch,Training Loss,Validation Loss\n1,1.0000,0.5000\n2,nan,0.5000\n1,2.0000,0.5000\n3,1.0000,nan\n4,1.0000,0.1000\r\n5,1.0,0.1"
+    names = [f"{image}.jpg" for image in IMAGE_IDS[5:]]
+    names += ["i1.JPG", "i2.png", "i6.png", ".i3.jpg", "_a.gif", "i4", "a.b.tiff", "x.", ".png"]
+    log = (
+        "Epoch,Training Loss,Validation Loss\n1,1.0000,0.5000\n2,nan,0.5000\n1,2.0000,0.5000\n"
+        "3,1.0000,nan\n4,1.0000,0.1000\r\n5,1.0,0.1"
+    )
+    full_log = (
+        "Epoch 007, Avg Train Loss: 1.0000, Train Accuracy: nan, Validation Loss: 12.3456, Validation Accuracy: 0.2500"
+    )
     return write_tables(
         folder,
         products=[product(position) for position in draw.sample(range(-(2**40), 2**40), 130)],
@@ -85,7 +110,7 @@ def write_awkward_site(folder: Path) -> str:
         ],
         data_files=[
             ("runs/one/metrics.txt", "metrics_log", at(0), log),
-            ("metrics.txt", "metrics_log", at(0), "Epoch 007, Avg Train Loss: 1.0000, Train Accuracy: nan, Validation Loss: 12.3456, Validation Accuracy: 0.2500"),
+            ("metrics.txt", "metrics_log", at(0), full_log),
             ("runs/diverged/metrics.txt", "metrics_log", at(0), "1,nan,nan\n1234567890,1.0000,1.0000\n"),
             ("runs/empty/metrics.txt", "metrics_log", at(0), ""),
         ],

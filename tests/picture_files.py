@@ -36,7 +36,9 @@ def png(values: np.ndarray, filters: Sequence[int] = (0,), palette: np.ndarray |
     packed = zlib.compress(data)
     parts = [chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, colour_type, 0, 0, 0))]
     parts += [chunk(b"PLTE", palette.tobytes())] if palette is not None else []
-    parts += [chunk(b"tEXt", b"note\0test"), chunk(b"IDAT", packed[:5]), chunk(b"IDAT", packed[5:]), chunk(b"IEND", b"")]
+    parts += [
+        chunk(b"tEXt", b"note\0test"), chunk(b"IDAT", packed[:5]), chunk(b"IDAT", packed[5:]), chunk(b"IEND", b"")
+    ]
     return b"\x89PNG\r\n\x1a\n" + b"".join(parts)
 
 

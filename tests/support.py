@@ -59,7 +59,9 @@ def records(rows: DataFrame) -> list[dict]:
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     chosen = records(rows.select(*columns) if columns else rows)
-    return sorted((tuple(row.values()) for row in chosen), key=lambda row: [(value is not None, value) for value in row])
+    return sorted(
+        (tuple(row.values()) for row in chosen), key=lambda row: [(value is not None, value) for value in row]
+    )
 
 
 def keyed(rows: DataFrame | list[dict], *key: str) -> dict:
@@ -81,7 +83,11 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], toler
 
 
 def _exact_values(row: dict) -> list:
-    plain = (value.timestamp() if isinstance(value, datetime) else value for value in row.values() if not isinstance(value, (float, list)))
+    plain = (
+        value.timestamp() if isinstance(value, datetime) else value
+        for value in row.values()
+        if not isinstance(value, (float, list))
+    )
     return [repr(value) for value in plain]
 
 
@@ -91,7 +97,9 @@ def _close(found, wanted, tolerance: float) -> bool:
     if isinstance(found, list) and isinstance(wanted, list):
         return len(found) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(found, wanted))
     if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=tolerance) or (math.isnan(found) and math.isnan(wanted))
+        return (
+            math.isclose(found, wanted, rel_tol=1e-9, abs_tol=tolerance) or (math.isnan(found) and math.isnan(wanted))
+        )
     return False
 
 
@@ -104,7 +112,10 @@ def all_distances(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
 
 
 def saved_layer(data_dir: str, name: str) -> tuple[np.ndarray, np.ndarray]:
-    units = sorted((row for row in load(data_dir, "model_weights").to_pylist() if row["layer"] == name), key=lambda row: row["unit"])
+    units = sorted(
+        (row for row in load(data_dir, "model_weights").to_pylist() if row["layer"] == name),
+        key=lambda row: row["unit"],
+    )
     return matrix(units, "weights"), matrix(units, "bias")
 
 

@@ -25,7 +25,10 @@ def csv_rows(folder: str, header: list[str]) -> list[tuple]:
 
 
 def training_rows(spark, path: str, subfolder: str = "") -> list[tuple]:
-    return [(image or None, int(label)) for image, label in csv_rows(f"{current_version(spark, path)}/{subfolder}", ["Image", "labels"])]
+    return [
+        (image or None, int(label))
+        for image, label in csv_rows(f"{current_version(spark, path)}/{subfolder}", ["Image", "labels"])
+    ]
 
 
 def test_cleaned_products_survive_their_export_and_feed_labelling(spark, small_dir, tiny_dir, out):
@@ -33,15 +36,21 @@ def test_cleaned_products_survive_their_export_and_feed_labelling(spark, small_d
     cleaned = catalogue.products_clean(spark, small_dir, out)
     assert tuples(read_output(spark, f"{out}/cleaned_products")) == tuples(cleaned) == tuples(clean_products(cleaned))
     exported = current_version(spark, f"{out}/cleaned_products_csv")
-    assert [(*row[:4], float(row[4]), row[5]) for row in csv_rows(exported, cleaned.columns[1:])] == [row[1:] for row in tuples(cleaned)]
+    assert [(*row[:4], float(row[4]), row[5]) for row in csv_rows(exported, cleaned.columns[1:])] == [
+        row[1:] for row in tuples(cleaned)
+    ]
     again = clean_products(imports.products_csv_read(spark, "", folder=exported))
     assert tuples(again, *cleaned.columns[1:]) == tuples(cleaned, *cleaned.columns[1:])
-    assert tuples(catalogue.label_encoder(spark, "", cleaned_products=f"{out}/cleaned_products")) == tuples(catalogue.label_encoder(spark, small_dir))
+    assert tuples(catalogue.label_encoder(spark, "", reuse=out)) == tuples(catalogue.label_encoder(spark, small_dir))
 
 
 def test_an_export_without_prices_is_cleaned_too(spark, tmp_path):
-    products = pa.table({"row_pos": [0, 1, 2], "Unnamed: 0": [None, 1, 2], "id": [7, 8, None], "category": ["a", "NULL", "b"]})
-    assert records(catalogue.products_clean(spark, write_tables(tmp_path, products=products))) == [{"row_pos": 0, "id": "7", "category": "a"}]
+    products = pa.table(
+        {"row_pos": [0, 1, 2], "Unnamed: 0": [None, 1, 2], "id": [7, 8, None], "category": ["a", "NULL", "b"]}
+    )
+    assert records(catalogue.products_clean(spark, write_tables(tmp_path, products=products))) == [
+        {"row_pos": 0, "id": "7", "category": "a"}
+    ]
 
 
 def test_standardising_twice_changes_nothing(spark, awkward_dir):
@@ -52,11 +61,14 @@ def test_standardising_twice_changes_nothing(spark, awkward_dir):
 def test_images_can_be_paired_on_their_own_id(spark, tmp_path):
     products = [(0, "a", "n", "c", "d", "1", "l"), (1, "b", "n", "c", "d", "1", "l")]
     data_dir = write_tables(tmp_path, products=products, product_images=[(5, "a", "b"), (6, "x", "a")])
-    assert tuples(catalogue.products_images_merge_legacy(spark, data_dir), "product_id", "image_row_pos") == [("a", 5), ("b", None)]
+    merged = catalogue.products_images_merge_legacy(spark, data_dir)
+    assert tuples(merged, "product_id", "image_row_pos") == [("a", 5), ("b", None)]
 
 
 def test_training_files_are_written_in_sample_order(spark, awkward_dir, out, as_if_large):
-    for job, name in ((datasets.training_set_build, "training_csv"), (datasets.training_set_positional, "legacy_training_csv")):
+    for job, name in (
+        (datasets.training_set_build, "training_csv"), (datasets.training_set_positional, "legacy_training_csv")
+    ):
         samples = tuples(job(spark, awkward_dir, out), "sample_pos", "image_id", "label")
         assert len(stored_text(current_version(spark, f"{out}/{name}"))) > 1
         assert training_rows(spark, f"{out}/{name}") == [row[1:] for row in samples]
@@ -82,7 +94,9 @@ def test_places_are_shared_exactly(sizes, share):
 
 
 def test_split_sizes_and_independence_of_partitioning(spark):
-    samples = spark.range(90).select(F.col("id").cast("string").alias("image_id"), F.least("id", F.lit(2)).cast("int").alias("label"))
+    samples = spark.range(90).select(
+        F.col("id").cast("string").alias("image_id"), F.least("id", F.lit(2)).cast("int").alias("label")
+    )
     for split, sizes in ((uniform_split, (62, 13, 15)), (stratified_split, (54, 18, 18))):
         rows = tuples(split(samples))
         assert Counter(row[2] for row in rows) == dict(zip(("train", "val", "test"), sizes))

@@ -35,7 +35,9 @@ def test_prices(apply):
 
 
 def test_labels(apply):
-    accepted = {"7": 7, " +7 ": 7, "-0": 0, "007.0\r": 7, "2147483647": 2**31 - 1, "-2147483648": -(2**31), "0" * 30 + "1": 1}
+    accepted = {
+        "7": 7, " +7 ": 7, "-0": 0, "007.0\r": 7, "2147483647": 2**31 - 1, "-2147483648": -(2**31), "0" * 30 + "1": 1
+    }
     refused = [None, "", "2.5", "7.", "7.00", "1e1", "sofa", "2147483648", "٣", "\xa07"]
     assert apply(text.parse_label, [*accepted, *refused]) == [*accepted.values(), *[None] * len(refused)]
 
@@ -62,13 +64,22 @@ def test_tokens(apply):
 
 
 def test_image_ids_lose_only_a_whole_wrapper(apply):
-    cases = {"('a',)": "a", "('',)": "", "('('a',)',)": "('a',)", "('a\nb',)": "a\nb", "('a',)\n": "('a',)\n", "(',)": "(',)", " a": " a"}
+    cases = {
+        "('a',)": "a",
+        "('',)": "",
+        "('('a',)',)": "('a',)",
+        "('a\nb',)": "a\nb",
+        "('a',)\n": "('a',)\n",
+        "(',)": "(',)",
+        " a": " a",
+    }
     assert apply(text.plain_image_id, list(cases)) == list(cases.values())
 
 
 def test_four_decimals_follow_the_exact_value(apply):
     draw = random.Random(0)
-    numbers = [0.0, 0.03125, 0.09375, 12345.5, 1e-9] + [odd / 20000 for odd in range(1, 4000, 2)] + [draw.random() for _ in range(500)]
+    halves = [odd / 20000 for odd in range(1, 4000, 2)]
+    numbers = [0.0, 0.03125, 0.09375, 12345.5, 1e-9, *halves, *(draw.random() for _ in range(500))]
     assert apply(text.four_decimals, numbers, "double") == [f"{number:.4f}" for number in numbers]
 
 
@@ -79,7 +90,11 @@ def test_vector_problems(apply):
 
 
 def test_cross_entropy_ignores_a_common_shift(apply):
-    losses = apply(lambda scores: vectors.cross_entropy(scores, F.lit(1)), [[1.0, 0.0], [901.0, 900.0], [-900.0, 900.0]], "array<float>")
+    losses = apply(
+        lambda scores: vectors.cross_entropy(scores, F.lit(1)),
+        [[1.0, 0.0], [901.0, 900.0], [-900.0, 900.0]],
+        "array<float>",
+    )
     assert losses == [pytest.approx(math.log(1 + math.e))] * 2 + [0.0]
 
 

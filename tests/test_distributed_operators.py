@@ -38,7 +38,9 @@ def test_rows_are_numbered_across_partitions(spark, at_both_sizes):
 
 def test_a_hot_group_is_numbered_by_many_tasks(skewed, as_if_large):
     numbered = number_within(skewed.dropna(), ["key"], ["id"], "place", "size")
-    assert tuples(numbered.where("key = 0"), "id", "place", "size") == [(2 * place, place, 2000) for place in range(2000)]
+    assert tuples(numbered.where("key = 0"), "id", "place", "size") == [
+        (2 * place, place, 2000) for place in range(2000)
+    ]
     assert largest_share(numbered) < 0.25
 
 
@@ -67,22 +69,39 @@ def test_only_strictly_earlier_events_are_counted(spark, at_both_sizes):
     draw = random.Random(3)
 
     def rows(count, keys):
-        return [(number, draw.choice(keys), draw.randrange(3), at(draw.randrange(-30, 30) / 20)) for number in range(count)]
+        return [
+            (number, draw.choice(keys), draw.randrange(3), at(draw.randrange(-30, 30) / 20)) for number in range(count)
+        ]
 
     events, probes = rows(300, [1] * 20 + list(range(2, 40))), rows(120, [1, 1, 2, 3, 99, None])
     schema = "id int, key bigint, kind int, time timestamp"
-    counted = joins.count_earlier(local_table(spark, probes, schema), local_table(spark, events, schema), "key", "time", {"all": [], "alike": ["kind"]})
+    counted = joins.count_earlier(
+        local_table(spark, probes, schema),
+        local_table(spark, events, schema),
+        "key",
+        "time",
+        {"all": [], "alike": ["kind"]},
+    )
     earlier = {probe: [event for event in events if event[1] == probe[1] and event[3] < probe[3]] for probe in probes}
-    expected = [(probe[0], len(found), sum(event[2] == probe[2] for event in found)) for probe, found in earlier.items()]
+    expected = [
+        (probe[0], len(found), sum(event[2] == probe[2] for event in found)) for probe, found in earlier.items()
+    ]
     assert tuples(counted, "id", "all", "alike") == expected
 
 
 def test_mean_vectors(spark, at_both_sizes):
     values = np.random.default_rng(0).normal(size=(300, 5)).astype(np.float32)
     keys = np.array([0 if number % 3 else number % 31 for number in range(300)])
-    rows = local_table(spark, zip(keys.tolist(), values.tolist(), [2] * 300), "key int, vector array<float>, weight int").repartition(3)
+    rows = local_table(
+        spark, zip(keys.tolist(), values.tolist(), [2] * 300), "key int, vector array<float>, weight int"
+    ).repartition(3)
     expected = [
-        {"key": key, "members": count, "weight": 2 * count, "mean": values[keys == key].mean(axis=0, dtype=float).tolist()}
+        {
+            "key": key,
+            "members": count,
+            "weight": 2 * count,
+            "mean": values[keys == key].mean(axis=0, dtype=float).tolist(),
+        }
         for key, count in Counter(keys.tolist()).items()
     ]
     assert_same_rows(mean_vectors(rows, ["key"], "vector", ["weight"]), expected)
@@ -91,10 +110,16 @@ def test_mean_vectors(spark, at_both_sizes):
 def test_mean_of_linked_vectors_ignores_unknown_items(spark, at_both_sizes):
     values = np.random.default_rng(0).normal(size=(40, 3))
     links = {0: list(range(45)), 1: [7], 2: [44], **{user: [user, 0] for user in range(3, 40)}}
-    pairs = local_table(spark, [(user, item) for user, items in links.items() for item in items], "query_id int, item_id int")
+    pairs = local_table(
+        spark, [(user, item) for user, items in links.items() for item in items], "query_id int, item_id int"
+    )
     items = sized(local_table(spark, enumerate(values.tolist()), "item_id int, vector array<double>"))
     known = {user: [item for item in linked if item < 40] for user, linked in links.items()}
-    expected = [{"query_id": user, "members": len(linked), "mean": values[linked].mean(axis=0).tolist()} for user, linked in known.items() if linked]
+    expected = [
+        {"query_id": user, "members": len(linked), "mean": values[linked].mean(axis=0).tolist()}
+        for user, linked in known.items()
+        if linked
+    ]
     assert_same_rows(mean_linked_vectors(pairs, len(links), items), expected)
 
 
@@ -110,9 +135,23 @@ def related_by_brute_force(wants: set[tuple[int, str]]) -> list[dict]:
     users = {product: {user for user, wanted in wants if wanted == product} for _, product in wants}
     expected = []
     for product, own in users.items():
-        scored = [(other, len(own & theirs), len(own & theirs) / (len(own) * len(theirs)) ** 0.5) for other, theirs in users.items() if other != product and own & theirs]
-        for rank, (other, shared, similarity) in enumerate(sorted(scored, key=lambda row: (-round(row[2], 9), row[0]))[:5], 1):
-            expected.append({"product_id": product, "rank": rank, "related_id": other, "shared_users": shared, "similarity": similarity})
+        scored = [
+            (other, len(own & theirs), len(own & theirs) / (len(own) * len(theirs)) ** 0.5)
+            for other, theirs in users.items()
+            if other != product and own & theirs
+        ]
+        for rank, (other, shared, similarity) in enumerate(
+            sorted(scored, key=lambda row: (-round(row[2], 9), row[0]))[:5], 1
+        ):
+            expected.append(
+                {
+                    "product_id": product,
+                    "rank": rank,
+                    "related_id": other,
+                    "shared_users": shared,
+                    "similarity": similarity,
+                }
+            )
     return expected
 
 
@@ -127,6 +166,8 @@ def test_very_active_users_count_in_full(spark, at_both_sizes, crawlers):
 
 
 def test_a_user_who_wants_everything_is_not_expanded_into_pairs(spark):
-    wants = spark.range(100_000).select(F.lit(1).cast("bigint").alias("user_id"), F.format_string("%06d", "id").alias("product_id"))
+    wants = spark.range(100_000).select(
+        F.lit(1).cast("bigint").alias("user_id"), F.format_string("%06d", "id").alias("product_id")
+    )
     counts = dict(cooccurrence.related_by_users(wants).groupBy("related_id").count().collect())
     assert counts == {**{f"{number:06d}": 99_999 for number in range(5)}, "000005": 5}

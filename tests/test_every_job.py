@@ -8,7 +8,13 @@ from tests.picture_files import noise, png
 from tests.support import at, load, records, vector, write_tables
 
 # Jobs that report on epochs, steps or the set as a whole give rows even without any data.
-ROWS_WITHOUT_DATA = {"dataset_inspect": 1, "train_stratified_run": 10, "train_uniform_run": 5, "head_gradient_descent": 11, "backbone_finetune": 3}
+ROWS_WITHOUT_DATA = {
+    "dataset_inspect": 1,
+    "train_stratified_run": 10,
+    "train_uniform_run": 5,
+    "head_gradient_descent": 11,
+    "backbone_finetune": 3,
+}
 
 ROWS_FOR_ONE_LISTING = {
     "head_train_predict": 1,
@@ -42,7 +48,9 @@ def one_listing_dir(spark, tmp_path_factory, tiny_dir) -> str:
         image_files=[("a.jpg", at(0), png(noise(1, 1)))],
         image_embeddings=[(number, image, vector()) for number, image in enumerate("abc")],
         model_weights=load(tiny_dir, "model_weights"),
-        search_requests=[(1, at(0), 1, "text_search", "sofa", None, None), (2, at(999), 1, "vector_search", None, None, vector())],
+        search_requests=[
+            (1, at(0), 1, "text_search", "sofa", None, None), (2, at(999), 1, "vector_search", None, None, vector())
+        ],
         search_impressions=[(1, 1, "p", False), (2, 1, "p", None)],
         interactions=[(1, at(0), at(0), 1, "p", "save")],
     )

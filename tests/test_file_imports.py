@@ -47,7 +47,10 @@ def expected_records(files: dict[str, str], headers: dict[str, str]) -> list[dic
         header, *rows = split_csv(content) or [[]]
         for number, row in enumerate(rows):
             values = dict(reversed(list(zip((name.replace("\r", "") for name in header), row))))
-            kept = {name: None if values.get(source, "") in NULL_WORDS else values[source] for name, source in headers.items()}
+            kept = {
+                name: None if values.get(source, "") in NULL_WORDS else values[source]
+                for name, source in headers.items()
+            }
             found.append({"file_path": path, "record_no": number, **kept})
     return found
 
@@ -77,7 +80,9 @@ def files_of(data_dir: str, kind: str) -> dict[str, str]:
 
 
 def surviving_exports(data_dir: str) -> list[dict]:
-    rows = [row for row in expected_records(files_of(data_dir, "products_csv"), PRODUCT_HEADERS) if None not in row.values()]
+    rows = [
+        row for row in expected_records(files_of(data_dir, "products_csv"), PRODUCT_HEADERS) if None not in row.values()
+    ]
     for row in rows:
         row["price"] = float(pd.to_numeric(re.sub("[£,]", "", row["price"]), errors="coerce"))
         row["root_category"] = row["category"].split("/")[0].strip()
@@ -85,12 +90,19 @@ def surviving_exports(data_dir: str) -> list[dict]:
 
 
 def as_files(spark, files: dict[str, str]):
-    return local_table(spark, [(path, at(0), content) for path, content in files.items()], "file_path string, modified_at timestamp, content string")
+    return local_table(
+        spark,
+        [(path, at(0), content) for path, content in files.items()],
+        "file_path string, modified_at timestamp, content string",
+    )
 
 
 @pytest.mark.parametrize(
     ("job", "kind", "headers", "name"),
-    [(imports.products_csv_read, "products_csv", PRODUCT_HEADERS, "product"), (imports.images_csv_read, "images_csv", IMAGE_HEADERS, "image")],
+    [
+        (imports.products_csv_read, "products_csv", PRODUCT_HEADERS, "product"),
+        (imports.images_csv_read, "images_csv", IMAGE_HEADERS, "image"),
+    ],
 )
 def test_sample_exports(spark, medium_dir, out, job, kind, headers, name):
     files = files_of(medium_dir, kind)
@@ -104,7 +116,10 @@ def test_random_mixtures_of_quotes_and_line_breaks(spark):
     draw = random.Random(1)
     headers = ["id,product_id\n", '\n"product_id"\r,x,"id"\r\n', "id\n", "id,id,product_id,\n", ""]
     pieces = ['"', '"', '""', ",", "\n", "\r", "a", "NA", " ", "\\", "é\U0001f600", " "]
-    files = {str(number): draw.choice(headers) + "".join(draw.choices(pieces, k=draw.randint(0, 14))) for number in range(3000)}
+    files = {
+        str(number): draw.choice(headers) + "".join(draw.choices(pieces, k=draw.randint(0, 14)))
+        for number in range(3000)
+    }
     found, rejected = read_image_exports(as_files(spark, files))
     assert_same_rows(found.drop("modified_at"), expected_records(files, IMAGE_HEADERS))
     assert set(keyed(rejected, "file_path")) == {path for path, content in files.items() if split_csv(content) is None}
@@ -118,14 +133,21 @@ def test_very_long_fields_and_files(spark):
 
 
 def test_training_files_and_dense_labels(spark, medium_dir, out):
-    rows = expected_records(dict(sorted(files_of(medium_dir, "training_csv").items())), {"image_id": "Image", "label": "labels"})
+    rows = expected_records(
+        dict(sorted(files_of(medium_dir, "training_csv").items())), {"image_id": "Image", "label": "labels"}
+    )
     refused = {row["file_path"] for row in rows if not re.fullmatch(r"[+-]?\d+(\.0)?", (row["label"] or "").strip())}
     rows = [{**row, "label": int(float(row["label"]))} for row in rows if row["file_path"] not in refused]
     assert_same_rows(imports.training_csv_read(spark, medium_dir, out), rows)
-    assert refused == set(keyed(read_output(spark, f"{out}/rejected_training_files").where("reason = 'bad_label'"), "file_path"))
+    assert refused == set(
+        keyed(read_output(spark, f"{out}/rejected_training_files").where("reason = 'bad_label'"), "file_path")
+    )
 
     first_seen = list(dict.fromkeys(row["label"] for row in rows))
-    assert_same_rows(imports.labels_reencode(spark, medium_dir, out), [{**row, "dense_label": first_seen.index(row["label"])} for row in rows])
+    assert_same_rows(
+        imports.labels_reencode(spark, medium_dir, out),
+        [{**row, "dense_label": first_seen.index(row["label"])} for row in rows],
+    )
     assert tuples(read_output(spark, f"{out}/dense_decoder")) == list(enumerate(first_seen))
 
 
@@ -133,10 +155,8 @@ def test_training_files_from_a_folder_by_position(spark, tmp_path):
     (tmp_path / "deep").mkdir()
     (tmp_path / "deep" / "a.csv").write_text("﻿name,class\nx, 3.0\n,4\n", encoding="utf-8")
     (tmp_path / "b.csv").write_text("name,class\ny,1\nz\n")
-    assert tuples(imports.training_csv_read(spark, "", folder=str(tmp_path), by_position=True), "record_no", "image_id", "label") == [
-        (0, "x", 3),
-        (1, None, 4),
-    ]
+    found = imports.training_csv_read(spark, "", folder=str(tmp_path), by_position=True)
+    assert tuples(found, "record_no", "image_id", "label") == [(0, "x", 3), (1, None, 4)]
     assert imports.training_csv_read(spark, "", folder=str(tmp_path)).isEmpty()
 
 
@@ -145,14 +165,21 @@ def test_sample_embedding_files_and_their_merge(spark, medium_dir):
     assert_same_rows(imports.embeddings_json_import(spark, medium_dir), delivered)
 
     index = {
-        row["image_id"]: {"image_id": row["image_id"], "action": "kept", "source_file": None, "embedding": row["embedding"]}
+        row["image_id"]: {
+            "image_id": row["image_id"], "action": "kept", "source_file": None, "embedding": row["embedding"]
+        }
         for row in run_sql(medium_dir, VECTOR_INDEX_SQL)
     }
     merged = dict(index)
     for row in delivered:
         if row["usable"]:
             action = "updated" if row["image_id"] in index else "inserted"
-            merged[row["image_id"]] = {"image_id": row["image_id"], "action": action, "source_file": row["file_path"], "embedding": row["embedding"]}
+            merged[row["image_id"]] = {
+                "image_id": row["image_id"],
+                "action": action,
+                "source_file": row["file_path"],
+                "embedding": row["embedding"],
+            }
     assert_same_rows(imports.vector_index_upsert(spark, medium_dir), list(merged.values()))
 
 
@@ -163,7 +190,21 @@ def test_odd_embedding_files(spark):
         '{"a": [[1, null], [], [NaN, -Infinity, Infinity]], "b": [], "c": [[]], "d": [0.1, 1e-3, 16777217]}',
         '{"a": "[1, 2]", "b": 5, "c": {"d": [1]}, "[e": [1], "f\\":\\"[": [2], "": true}',
     ]
-    broken = ["", " ", "null", "[]", '[{"a": [1]}]', '{"a": [1]', '{"a": [1]} x', '{"a": [1]},{"b": [2]}', '{"a": [1]}]', "{'a': [1]}", '{"a": [1,]}', "5", '""']
+    broken = [
+        "",
+        " ",
+        "null",
+        "[]",
+        '[{"a": [1]}]',
+        '{"a": [1]',
+        '{"a": [1]} x',
+        '{"a": [1]},{"b": [2]}',
+        '{"a": [1]}]',
+        "{'a': [1]}",
+        '{"a": [1,]}',
+        "5",
+        '""',
+    ]
     files = {str(number): content for number, content in enumerate(good + broken)}
     found, rejected = read_embedding_files(as_files(spark, files))
     assert_same_rows(found.drop("modified_at"), expected_embeddings(files))
@@ -174,30 +215,46 @@ def test_index_merge_ignores_the_order_of_delivery(spark, tmp_path):
     def deliver(out, name, hour, **vectors):
         content = json.dumps({image: vector(value) for image, value in vectors.items()})
         stored = [(0, "a", vector(0.0)), (1, "z", vector(0.0))]
-        data_dir = write_tables(tmp_path / name, image_embeddings=stored, data_files=[(name, "embeddings_json", at(hour), content)])
+        data_dir = write_tables(
+            tmp_path / name, image_embeddings=stored, data_files=[(name, "embeddings_json", at(hour), content)]
+        )
         merged = imports.vector_index_upsert(spark, data_dir, str(tmp_path / out))
         return {image: row["embedding"][0] for image, row in keyed(merged, "image_id").items()}
 
     deliver("one", "old", 1, a=1.0, b=1.0, c=1.0)
     deliver("two", "new", 2, a=2.0, b=2.0, c=float("nan"))
     expected = {"a": 2.0, "b": 2.0, "c": 1.0, "z": 0.0}
-    assert deliver("one", "new", 2, a=2.0, b=2.0, c=float("nan")) == deliver("two", "old", 1, a=1.0, b=1.0, c=1.0) == expected
+    assert deliver("one", "new", 2, a=2.0, b=2.0, c=float("nan")) == expected
+    assert deliver("two", "old", 1, a=1.0, b=1.0, c=1.0) == expected
 
 
 def test_sample_exports_are_labelled_and_merged(spark, medium_dir):
     labels = {row["root_category"]: row["label"] for row in run_sql(medium_dir, CATEGORY_LABELS_SQL)}
     changes = surviving_exports(medium_dir)
     labelled = [
-        {"file_path": row["file_path"], "record_no": row["record_no"], "product_id": row["id"], "root_category": row["root_category"], "label": labels.get(row["root_category"])}
+        {
+            "file_path": row["file_path"],
+            "record_no": row["record_no"],
+            "product_id": row["id"],
+            "root_category": row["root_category"],
+            "label": labels.get(row["root_category"]),
+        }
         for row in changes
     ]
     assert_same_rows(imports.labels_assign_exports(spark, medium_dir), labelled)
 
     def listing(product, action, row):
         values = {name: row[name] for name in ("product_name", "category", "product_description", "price", "location")}
-        return {"product_id": product, "action": action, **values, "label": labels.setdefault(row["root_category"], len(labels))}
-
-    kept = {row["product_id"]: listing(row["product_id"], "kept", row) for row in run_sql(medium_dir, LABELLED_LISTINGS_SQL)}
+        return {
+            "product_id": product,
+            "action": action,
+            **values,
+            "label": labels.setdefault(row["root_category"], len(labels)),
+        }
+
+    kept = {
+        row["product_id"]: listing(row["product_id"], "kept", row) for row in run_sql(medium_dir, LABELLED_LISTINGS_SQL)
+    }
     changed = {row["id"]: listing(row["id"], "updated" if row["id"] in kept else "inserted", row) for row in changes}
     assert_same_rows(imports.catalogue_upsert(spark, medium_dir), list({**kept, **changed}.values()))
 

@@ -5,7 +5,6 @@ from collections import defaultdict
 import numpy as np
 import pyarrow.compute as pc
 import pytest
-from pyspark.sql import functions as F
 
 from stallsight.operators.recommend import estimate_reach
 from stallsight.operators.rerank import ClickModel
@@ -18,7 +17,9 @@ from stallsight.sources.tables import SCHEMAS
 from stallsight.workspace import local_table
 from tests.support import keyed, load, records, run_sql, tuples, write_tables
 
-RECENT_REQUESTS_SQL = "SELECT request_id FROM search_requests QUALIFY requested_at > max(requested_at) OVER () - INTERVAL 336 HOURS"
+RECENT_REQUESTS_SQL = (
+    "SELECT request_id FROM search_requests QUALIFY requested_at > max(requested_at) OVER () - INTERVAL 336 HOURS"
+)
 
 
 def grouped(rows: list[dict], key: str, rank: str) -> dict:
@@ -35,12 +36,21 @@ def test_click_model_on_the_latest_searches(spark, small_dir, out, learner):
     features = run_sql(small_dir, f"FROM ({IMPRESSION_FEATURES_SQL}) WHERE request_id IN ({RECENT_REQUESTS_SQL})")
     for page in grouped(scored, "request_id", "new_rank").values():
         assert page == sorted(page, key=lambda row: (-row["score"], row["slot"]))
-    clicked, ignored = (np.array([row["score"] for row in scored if row["clicked"] is outcome]) for outcome in (True, False))
+    clicked, ignored = (
+        np.array([row["score"] for row in scored if row["clicked"] is outcome]) for outcome in (True, False)
+    )
     assert len(clicked) >= 50 and (np.sign(clicked[:, None] - ignored).mean() + 1) / 2 >= 0.63
 
-    schema = "request_id bigint, slot int, product_id string, clicked boolean, text_overlap double, distance double, popularity bigint, affinity double"
-    again = ClickModel.load(spark, f"{out}/click_model").score(local_table(spark, (row.values() for row in features), schema))
-    assert tuples(again, "request_id", "slot", "score") == sorted((row["request_id"], row["slot"], row["score"]) for row in scored)
+    schema = (
+        "request_id bigint, slot int, product_id string, clicked boolean, "
+        "text_overlap double, distance double, popularity bigint, affinity double"
+    )
+    again = ClickModel.load(spark, f"{out}/click_model").score(
+        local_table(spark, (row.values() for row in features), schema)
+    )
+    assert tuples(again, "request_id", "slot", "score") == sorted(
+        (row["request_id"], row["slot"], row["score"]) for row in scored
+    )
 
 
 def test_held_out_clicks_do_not_reach_the_model(spark, awkward_dir, tmp_path):
@@ -49,12 +59,16 @@ def test_held_out_clicks_do_not_reach_the_model(spark, awkward_dir, tmp_path):
     shown = tables["search_impressions"]
     is_recent = [request in recent for request in shown["request_id"].to_pylist()]
     tables["search_impressions"] = shown.set_column(3, "clicked", pc.if_else(is_recent, True, shown["clicked"]))
-    before, after = (tuples(ranking.rerank_model(spark, folder), "request_id", "slot", "score") for folder in (awkward_dir, write_tables(tmp_path, **tables)))
+    before, after = (
+        tuples(ranking.rerank_model(spark, folder), "request_id", "slot", "score")
+        for folder in (awkward_dir, write_tables(tmp_path, **tables))
+    )
     assert before and before == after
 
 
 def check_recommendations(found: list[dict], data_dir: str) -> None:
-    pairs = run_sql(data_dir, f"SELECT user_id, product_id FROM interactions JOIN ({LABELLED_LISTINGS_SQL}) USING (product_id) WHERE user_id IS NOT NULL")
+    known = f"interactions JOIN ({LABELLED_LISTINGS_SQL}) USING (product_id)"
+    pairs = run_sql(data_dir, f"SELECT user_id, product_id FROM {known} WHERE user_id IS NOT NULL")
     seen, candidates = defaultdict(set), {row["product_id"] for row in pairs}
     for row in pairs:
         seen[row["user_id"]].add(row["product_id"])
@@ -62,7 +76,9 @@ def check_recommendations(found: list[dict], data_dir: str) -> None:
     assert set(lists) <= set(seen)
     for user, products in seen.items():
         offered = {row["product_id"] for row in lists[user]}
-        assert offered <= candidates - products and len(offered) == len(lists[user]) == min(5, len(candidates - products))
+        assert (
+            offered <= candidates - products and len(offered) == len(lists[user]) == min(5, len(candidates - products))
+        )
         assert lists[user] == sorted(lists[user], key=lambda row: (-row["score"], row["product_id"]))
 
 
@@ -85,7 +101,9 @@ def test_reach_is_close_and_unmoved_by_repeats(spark, medium_dir):
         "SELECT product_id, count(DISTINCT user_id) AS users, min(received_at) AS first, max(received_at) AS last "
         "FROM interactions WHERE product_id IS NOT NULL GROUP BY ALL",
     )
-    assert {product: (row["first_received"], row["last_received"]) for product, row in found.items()} == {row["product_id"]: (row["first"], row["last"]) for row in exact}
+    assert {product: (row["first_received"], row["last_received"]) for product, row in found.items()} == {
+        row["product_id"]: (row["first"], row["last"]) for row in exact
+    }
     truth, estimates = np.array([(row["users"], found[row["product_id"]]["users"]) for row in exact]).T
     assert ((truth == 0) == (estimates == 0)).all()
     assert (abs(estimates - truth) <= np.maximum(2, 0.1 * truth)).mean() >= 0.99

@@ -19,21 +19,51 @@ from stallsight.plans.site_sql import TRAINING_SET_SQL, VECTOR_INDEX_SQL
 from stallsight.sources.sinks import current_version, read_output
 from tests import picture_files as slow
 from tests.picture_files import MEANS, STDS, bmp, chunk, noise, png, readable_pictures
-from tests.support import all_distances, assert_same_rows, at, keyed, load, matrix, run_sql, saved_layer, stored_text, tuples, write_tables
+from tests.support import (
+    all_distances,
+    assert_same_rows,
+    at,
+    keyed,
+    load,
+    matrix,
+    run_sql,
+    saved_layer,
+    stored_text,
+    tuples,
+    write_tables,
+)
 
-PICTURES = {"dot": noise(1, 1), "odd": noise(49, 20), "tall": noise(9, 31), "large": noise(300, 270), "strip": noise(600, 2), "half": noise(257, 256)}
+PICTURES = {
+    "dot": noise(1, 1),
+    "odd": noise(49, 20),
+    "tall": noise(9, 31),
+    "large": noise(300, 270),
+    "strip": noise(600, 2),
+    "half": noise(257, 256),
+}
 PICTURES["plain"] = np.full((7, 5, 3), (10, 200, 255), dtype=np.uint8)
-OTHER_FILES = {"cut.jpg": png(noise(4, 4))[:-1], "null.jpg": None, "upper.JPG": png(noise(2, 2)), ".hidden.png": png(noise(2, 2)), "_kept.gif": bmp(noise(2, 2)), "scan.tiff": b""}
+OTHER_FILES = {
+    "cut.jpg": png(noise(4, 4))[:-1],
+    "null.jpg": None,
+    "upper.JPG": png(noise(2, 2)),
+    ".hidden.png": png(noise(2, 2)),
+    "_kept.gif": bmp(noise(2, 2)),
+    "scan.tiff": b"",
+}
 
 
 @pytest.fixture(scope="module")
 def site(spark, tmp_path_factory, tiny_dir) -> str:
     contents = {f"{name}.jpg": bmp(pixels) for name, pixels in PICTURES.items()} | OTHER_FILES
-    requests = [(number, at(0), None, "similar_images", None, content, None) for number, content in enumerate(contents.values())]
+    requests = [
+        (number, at(0), None, "similar_images", None, content, None) for number, content in enumerate(contents.values())
+    ]
     return write_tables(
         tmp_path_factory.mktemp("pictures"),
         products=[(0, "p", "name", "Root", "text", "1", "town")],
-        product_images=[(number, image, "p") for number, image in enumerate([*PICTURES, "cut", "null", "upper", "scan", ".hidden"])],
+        product_images=[
+            (number, image, "p") for number, image in enumerate([*PICTURES, "cut", "null", "upper", "scan", ".hidden"])
+        ],
         image_files=[(name, at(0), content) for name, content in contents.items()],
         search_requests=requests[:9] * 2,
         model_weights=load(tiny_dir, "model_weights"),
@@ -41,7 +71,13 @@ def site(spark, tmp_path_factory, tiny_dir) -> str:
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(width=st.integers(1, 12), height=st.integers(1, 12), samples=st.integers(1, 4), filters=st.lists(st.integers(0, 4), min_size=1, max_size=5), coarse=st.booleans())
+@given(
+    width=st.integers(1, 12),
+    height=st.integers(1, 12),
+    samples=st.integers(1, 4),
+    filters=st.lists(st.integers(0, 4), min_size=1, max_size=5),
+    coarse=st.booleans(),
+)
 def test_png_with_any_row_filters(width, height, samples, filters, coarse):
     values = noise(width, height, samples) // (64 if coarse else 1)
     picture = decode(png(values, filters))
@@ -96,7 +132,8 @@ def test_other_formats_are_handed_to_pillow(monkeypatch):
 def test_sample_files_decode_as_the_jvm_decodes_them(spark, small_dir, tmp_path):
     decoded = keyed(pictures.image_decode_rgb(spark, small_dir), "file_name")
     files = load(small_dir, "image_files").to_pylist()
-    assert len(decoded) == len(files) and {row["mode"] for row in decoded.values()} == {"RGB", "RGBA", "L", "LA", "P", None}
+    assert len(decoded) == len(files)
+    assert {row["mode"] for row in decoded.values()} == {"RGB", "RGBA", "L", "LA", "P", None}
     for number, row in enumerate(files):
         (tmp_path / str(number)).write_bytes(row["content"] or b"?")
     for image in spark.read.format("image").load(str(tmp_path)).select("image.*").collect():
@@ -105,22 +142,30 @@ def test_sample_files_decode_as_the_jvm_decodes_them(spark, small_dir, tmp_path)
         # The JVM applies a gamma curve to grey pictures with alpha.
         if found["readable"] and found["mode"] != "LA":
             stored = np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, -1)
-            assert found["rgb_md5"] == md5(stored[:, :, [2, 1, 0] if image.nChannels > 1 else [0, 0, 0]].tobytes()).hexdigest()
+            rgb = stored[:, :, [2, 1, 0] if image.nChannels > 1 else [0, 0, 0]]
+            assert found["rgb_md5"] == md5(rgb.tobytes()).hexdigest()
 
 
 def test_cleaning(spark, site, out):
     pictures.image_folder_clean(spark, site, out, size=16)
-    assert decode(keyed(read_output(spark, f"{out}/cleaned_images"), "file_name")["odd.jpg"]["content"]).pixels.shape == (16, 16, 3)
+    small = keyed(read_output(spark, f"{out}/cleaned_images"), "file_name")
+    assert decode(small["odd.jpg"]["content"]).size == (16, 16)
     found = keyed(pictures.image_folder_clean(spark, site, out), "file_name")
     stored = keyed(read_output(spark, f"{out}/cleaned_images"), "file_name")
-    assert set(found) == set(stored) == {f"{name}.jpg" for name in PICTURES} | {"cut.jpg", "null.jpg", "upper.JPG", "_kept.gif"}
+    assert set(found) == set(stored) == {f"{name}.jpg" for name in PICTURES} | {
+        "cut.jpg", "null.jpg", "upper.JPG", "_kept.gif"
+    }
 
-    geometries = {"dot": (256, 256, 0, 0), "odd": (255, 104, 0, 76), "tall": (74, 256, 91, 0), "large": (256, 230, 0, 13)}
+    geometries = {
+        "dot": (256, 256, 0, 0), "odd": (255, 104, 0, 76), "tall": (74, 256, 91, 0), "large": (256, 230, 0, 13)
+    }
     for name, (width, height, left, top) in geometries.items():
         row = found[f"{name}.jpg"]
         assert list(row.values())[1:6] == ["ok", width, height, left, top]
         canvas = np.zeros((256, 256, 3))
-        canvas[top : top + height, left : left + width] = slow.resized(PICTURES[name], width, height, slow.lanczos_weight, rounded=True)
+        canvas[top : top + height, left : left + width] = slow.resized(
+            PICTURES[name], width, height, slow.lanczos_weight, rounded=True
+        )
         np.testing.assert_allclose(decode(stored[f"{name}.jpg"]["content"]).pixels, canvas, atol=2)
         np.testing.assert_allclose(row["channel_means"], canvas.mean(axis=(0, 1)), atol=0.01)
         np.testing.assert_allclose(row["diagonal"], canvas[:, :, 1].diagonal(), atol=1)
@@ -131,8 +176,17 @@ def test_cleaning(spark, site, out):
 
 
 def test_missing_images(spark, site):
-    reasons = {".hidden": "no_file", "cut": "unreadable", "null": "unreadable", "scan": "no_file", "strip": "zero_size", "upper": "other_extension"}
-    assert tuples(pictures.missing_images(spark, site)) == [(image, 0, f"cleaned_images/{image}.jpg", reason) for image, reason in reasons.items()]
+    reasons = {
+        ".hidden": "no_file",
+        "cut": "unreadable",
+        "null": "unreadable",
+        "scan": "no_file",
+        "strip": "zero_size",
+        "upper": "other_extension",
+    }
+    assert tuples(pictures.missing_images(spark, site)) == [
+        (image, 0, f"cleaned_images/{image}.jpg", reason) for image, reason in reasons.items()
+    ]
 
 
 @pytest.mark.parametrize(("size", "with_values"), [(256, False), (224, True)])
@@ -140,24 +194,36 @@ def test_tensors(spark, site, out, size, with_values):
     found = keyed(pictures.image_tensor_prepare(spark, site, out, size=size, with_values=with_values), "file_name")
     assert set(found) == {f"{name}.jpg" for name in PICTURES} | {"upper.JPG", ".hidden.png"}
     for name, pixels in PICTURES.items():
-        row, expected = found[f"{name}.jpg"], (slow.resized(pixels, size, size, slow.triangle_weight, rounded=False) / 255 - MEANS) / STDS
+        stretched = slow.resized(pixels, size, size, slow.triangle_weight, rounded=False)
+        row, expected = found[f"{name}.jpg"], (stretched / 255 - MEANS) / STDS
         assert row["shape"] == [1, 3, size, size]
         np.testing.assert_allclose(row["channel_means"], expected.mean(axis=(0, 1)), atol=0.01)
         np.testing.assert_allclose(row["diagonal"], expected[:, :, 1].diagonal(), atol=0.02)
         if with_values:
             np.testing.assert_allclose(row["tensor"], expected.transpose(2, 0, 1).ravel(), atol=0.02)
     assert len(set(found["plain.jpg"]["diagonal"])) == 1
-    assert tuples(read_output(spark, f"{out}/unopened_images"), "file_name") == [("cut.jpg",), ("null.jpg",), ("scan.tiff",)]
+    assert tuples(read_output(spark, f"{out}/unopened_images"), "file_name") == [
+        ("cut.jpg",), ("null.jpg",), ("scan.tiff",)
+    ]
 
 
 def test_center_crop(spark, site):
     found = keyed(pictures.image_center_crop(spark, site), "request_id")
     assert set(found) == set(range(len(PICTURES)))
-    geometries = [(256, 256, 16, 16), (627, 256, 202, 16), (256, 881, 16, 328), (284, 256, 30, 16), (76800, 256, 38288, 16), (257, 256, 16, 16)]
+    geometries = [
+        (256, 256, 16, 16),
+        (627, 256, 202, 16),
+        (256, 881, 16, 328),
+        (284, 256, 30, 16),
+        (76800, 256, 38288, 16),
+        (257, 256, 16, 16),
+    ]
     assert [tuple(found[number].values())[1:5] for number in range(6)] == geometries
     for number, pixels in enumerate(list(PICTURES.values())[:4]):
         width, height, left, top = geometries[number]
-        crop = slow.resized(pixels, width, height, slow.triangle_weight, rounded=False)[top : top + 224, left : left + 224]
+        crop = (
+            slow.resized(pixels, width, height, slow.triangle_weight, rounded=False)[top : top + 224, left : left + 224]
+        )
         np.testing.assert_allclose(found[number]["channel_means"], crop.mean(axis=(0, 1)), atol=0.3)
         np.testing.assert_allclose(found[number]["diagonal"], crop[:, :, 1].diagonal(), atol=1)
 
@@ -172,12 +238,19 @@ def test_augmented_copies(spark, site):
     for (name, _), row in found.items():
         expected = slow.turned(PICTURES[name], row["flipped"], row["angle"])
         np.testing.assert_array_equal(decode(row["content"]).pixels, expected)
-        quadrants = [part for half in np.split(expected, [row["height"] // 2]) for part in np.split(half, [row["width"] // 2], axis=1)]
+        quadrants = [
+            part
+            for half in np.split(expected, [row["height"] // 2])
+            for part in np.split(half, [row["width"] // 2], axis=1)
+        ]
         np.testing.assert_allclose(row["quadrant_means"], [part.mean() if part.size else 0 for part in quadrants])
 
 
 def test_augmentation_draws_are_fair_and_repeatable(spark, small_dir):
-    draws, again, other = (tuples(pictures.image_augment(spark, small_dir, seed=seed), "image_id", "epoch", "flipped", "angle") for seed in (1, 1, 2))
+    draws, again, other = (
+        tuples(pictures.image_augment(spark, small_dir, seed=seed), "image_id", "epoch", "flipped", "angle")
+        for seed in (1, 1, 2)
+    )
     flips, angles = np.array([row[2:] for row in draws], dtype=float).T
     assert draws == again != other
     assert flips.mean() == pytest.approx(0.5, abs=0.06) and abs(np.corrcoef(flips, angles)[0, 1]) < 0.12
@@ -203,10 +276,14 @@ def test_channel_statistics(spark, site):
 
 
 def test_a_real_folder_includes_hidden_and_empty_files(spark, tmp_path):
-    contents = {"a b é%20.PNG": png(noise(2, 3)), "_under.jpg": png(noise(2, 3)), ".dot.png": png(noise(2, 3)), "empty.jpg": b""}
+    contents = {
+        "a b é%20.PNG": png(noise(2, 3)), "_under.jpg": png(noise(2, 3)), ".dot.png": png(noise(2, 3)), "empty.jpg": b""
+    }
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    listed = tuples(pictures.image_folder_listing(spark, "", str(tmp_path)), "file_name", "size_bytes", "cleanable", "is_first")
+    listed = tuples(
+        pictures.image_folder_listing(spark, "", str(tmp_path)), "file_name", "size_bytes", "cleanable", "is_first"
+    )
     assert listed == sorted((name, len(content), name[0] != ".", name[0] == ".") for name, content in contents.items())
     cleaned = tuples(pictures.image_folder_clean(spark, "", folder=str(tmp_path)), "file_name", "status")
     assert cleaned == [("_under.jpg", "ok"), ("a b é%20.PNG", "ok"), ("empty.jpg", "unreadable")]
@@ -214,7 +291,10 @@ def test_a_real_folder_includes_hidden_and_empty_files(spark, tmp_path):
 
 def test_embeddings_and_their_json_round_trip(spark, site, out):
     weights, bias = saved_layer(site, "features")
-    expected = [{"image_id": name, "embedding": (weights @ slow.grid_inputs(pixels) + bias).tolist()} for name, pixels in PICTURES.items()]
+    expected = [
+        {"image_id": name, "embedding": (weights @ slow.grid_inputs(pixels) + bias).tolist()}
+        for name, pixels in PICTURES.items()
+    ]
     for _ in range(2):
         found = pictures.image_embeddings_extract(spark, site, out)
     assert_same_rows(read_output(spark, f"{out}/embeddings"), expected, 1e-5)
@@ -222,14 +302,18 @@ def test_embeddings_and_their_json_round_trip(spark, site, out):
     assert sorted(key for content in stored_text(exported) for key in json.loads(content)) == sorted(PICTURES)
     assert tuples(imports.embeddings_json_import(spark, "", folder=exported), "image_id", "embedding") == tuples(found)
     skipped = tuples(read_output(spark, f"{out}/skipped_samples"), "image_id", "reason")
-    assert skipped == [(".hidden", "missing"), ("cut", "unreadable"), ("null", "unreadable"), ("scan", "missing"), ("upper", "missing")]
+    assert skipped == [
+        (".hidden", "missing"), ("cut", "unreadable"), ("null", "unreadable"), ("scan", "missing"), ("upper", "missing")
+    ]
 
 
 def test_class_scores_of_pictures(spark, tiny_dir):
     (features, feature_bias), (head, head_bias) = saved_layer(tiny_dir, "features"), saved_layer(tiny_dir, "head")
     files = readable_pictures(load(tiny_dir, "image_files").to_pylist(), "file_name", "content")
     found = keyed(pictures.picture_class_scores(spark, tiny_dir), "image_id")
-    assert set(found) == {row["image_id"] for row in run_sql(tiny_dir, TRAINING_SET_SQL) if f"{row['image_id']}.jpg" in files}
+    assert set(found) == {
+        row["image_id"] for row in run_sql(tiny_dir, TRAINING_SET_SQL) if f"{row['image_id']}.jpg" in files
+    }
     for image, row in found.items():
         scores = head @ np.maximum(features @ slow.grid_inputs(files[f"{image}.jpg"]) + feature_bias, 0) + head_bias
         np.testing.assert_allclose(row["scores"], scores, atol=1e-5)
@@ -241,14 +325,17 @@ def test_search_by_picture(spark, small_dir, out):
     index = sorted(run_sql(small_dir, VECTOR_INDEX_SQL), key=lambda row: row["image_id"])
     requests = [row for row in load(small_dir, "search_requests").to_pylist() if row["endpoint"] == "similar_images"]
     uploads = readable_pictures(requests, "request_id", "image")
-    queries = np.stack([weights @ slow.grid_inputs(slow.middle_square(pixels)) + bias for pixels in uploads.values()]).astype(np.float32)
+    queries = np.stack(
+        [weights @ slow.grid_inputs(slow.middle_square(pixels)) + bias for pixels in uploads.values()]
+    ).astype(np.float32)
     expected = [
         {"request_id": request, "rank": rank, "image_id": index[position]["image_id"], "distance": distances[position]}
         for request, distances in zip(uploads, all_distances(queries, matrix(index, "embedding")))
         for rank, position in enumerate(np.argsort(distances, kind="stable")[:5], 1)
     ]
     assert_same_rows(search.similar_images_search(spark, small_dir, out), expected)
-    assert set(keyed(read_output(spark, f"{out}/unreadable_uploads"), "request_id")) == {row["request_id"] for row in requests} - set(uploads)
+    refused = keyed(read_output(spark, f"{out}/unreadable_uploads"), "request_id")
+    assert set(refused) == {row["request_id"] for row in requests} - set(uploads)
 
 
 def mean_colour_network() -> bytes:
@@ -276,9 +363,16 @@ def test_a_network_of_the_caller(spark, site, tmp_path):
 
 @pytest.mark.parametrize(
     ("units", "message"),
-    [([], "numbered"), ([(0, [0.0] * 48), (2, [0.0] * 48)], "numbered"), ([(0, [0.0] * 47)], "47 inputs"), ([(0, [float("nan")] * 48)], "finite")],
+    [
+        ([], "numbered"),
+        ([(0, [0.0] * 48), (2, [0.0] * 48)], "numbered"),
+        ([(0, [0.0] * 47)], "47 inputs"),
+        ([(0, [float("nan")] * 48)], "finite"),
+    ],
 )
 def test_malformed_weights_are_refused(spark, tmp_path, units, message):
-    data_dir = write_tables(tmp_path, model_weights=[(f"features.{unit}", "features", unit, 0.0, weights) for unit, weights in units])
+    data_dir = write_tables(
+        tmp_path, model_weights=[(f"features.{unit}", "features", unit, 0.0, weights) for unit, weights in units]
+    )
     with pytest.raises(ValueError, match=message):
         pictures.image_embeddings_extract(spark, data_dir)

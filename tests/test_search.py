@@ -76,14 +76,21 @@ def test_ties_owners_and_barred_pairs(spark, at_both_sizes, query_count, item_co
     def expected(barred):
         found = []
         for query, _, owner in rows[:query_count]:
-            allowed = sorted((distances[query, item], item) for item, _, other in rows[-item_count:] if other != owner and (query, item) not in barred)
+            allowed = sorted(
+                (distances[query, item], item)
+                for item, _, other in rows[-item_count:]
+                if other != owner and (query, item) not in barred
+            )
             found += [(query, rank, item, distance) for rank, (distance, item) in enumerate(allowed[:5], 1)]
         return found
 
     columns = ("query_id", "rank", "item_id", "distance")
     assert tuples(best_matches(queries, items), *columns) == expected(set())
-    barred = {(0, item) for item in range(80)} | {(1, item) for item in range(68)} | {(query, 27) for query in range(99)}
-    assert tuples(best_matches(queries, items, barred=local_table(spark, barred, "query_id int, item_id int")), *columns) == expected(barred)
+    barred = (
+        {(0, item) for item in range(80)} | {(1, item) for item in range(68)} | {(query, 27) for query in range(99)}
+    )
+    pairs = local_table(spark, barred, "query_id int, item_id int")
+    assert tuples(best_matches(queries, items, barred=pairs), *columns) == expected(barred)
 
 
 def test_costs_that_round_alike_are_ties(spark):
@@ -94,7 +101,10 @@ def test_costs_that_round_alike_are_ties(spark):
 
 
 def test_one_vector_against_an_index_smaller_than_k(spark, tmp_path, out):
-    data_dir = write_tables(tmp_path, image_embeddings=[(2, "a", vector(3.0)), (1, "('b',)", vector(1.0)), (3, "c", vector(0.0)), (4, "c", [1.0])])
+    data_dir = write_tables(
+        tmp_path,
+        image_embeddings=[(2, "a", vector(3.0)), (1, "('b',)", vector(1.0)), (3, "c", vector(0.0)), (4, "c", [1.0])],
+    )
     assert tuples(search.knn_first_image(spark, data_dir)) == [("b", 1, "b", 0.0), ("b", 2, "a", 4.0)]
     assert tuples(search.knn_first_image(spark, data_dir, vector(2.5), k=1)) == [(None, 1, "a", 0.25)]
     with pytest.raises(ValueError, match="has 2 values"):
@@ -106,6 +116,15 @@ def test_one_vector_against_an_index_smaller_than_k(spark, tmp_path, out):
     assert tuples(read_output(spark, f"{out}/unusable_vectors"), "image_id", "reason") == [("c", "wrong_length")]
 
 
+def test_searches_can_load_the_stored_vectors(spark, tiny_dir, out):
+    with pytest.raises(FileNotFoundError):
+        search.knn_self_top5(spark, tiny_dir, reuse=out)
+    search.vector_index_build(spark, tiny_dir, out)
+    search.product_embeddings(spark, tiny_dir, out, reuse=out)
+    for job in (search.knn_self_top5, search.similar_products):
+        assert tuples(job(spark, "nowhere", reuse=out)) == tuples(job(spark, tiny_dir))
+
+
 @pytest.fixture(scope="module")
 def index(small_dir) -> tuple[list[str], np.ndarray]:
     rows = run_sql(small_dir, VECTOR_INDEX_SQL)
@@ -127,13 +146,19 @@ def test_cells_are_settled_and_compact(spark, small_dir, index, out):
     assert (own <= distances.min(axis=1)).mean() >= 0.9
     assert own.sum() <= 0.8 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
     assert len({(row.tobytes(), cell) for row, cell in zip(vectors, cells)}) == len(np.unique(vectors, axis=0))
-    np.testing.assert_allclose([centre for _, centre in tuples(read_output(spark, f"{out}/cell_centres"), "cell", "centre")], centres)
+    np.testing.assert_allclose(
+        [centre for _, centre in tuples(read_output(spark, f"{out}/cell_centres"), "cell", "centre")], centres
+    )
 
 
 def hit_rate(answers: list[tuple], queries: list, ids: list[str], distances: np.ndarray) -> float:
     """Check that every query has five true, ordered distances, and give the share that belongs to its exact answer."""
-    assert [(query, rank) for query, rank, _, _ in answers] == [(query, rank) for query in sorted(queries) for rank in range(1, 6)]
-    assert [(query, distance, image) for query, _, image, distance in answers] == sorted({(query, distance, image) for query, _, image, distance in answers})
+    assert [(query, rank) for query, rank, _, _ in answers] == [
+        (query, rank) for query in sorted(queries) for rank in range(1, 6)
+    ]
+    assert [(query, distance, image) for query, _, image, distance in answers] == sorted(
+        {(query, distance, image) for query, _, image, distance in answers}
+    )
     assert all(distance == distances[queries.index(query), ids.index(image)] for query, _, image, distance in answers)
     fifth = dict(zip(queries, np.sort(distances, axis=1)[:, 4]))
     return np.mean([distance <= fifth[query] for query, _, _, distance in answers])
@@ -149,7 +174,8 @@ def test_approximate_self_search(spark, small_dir, index):
 def test_a_stored_approximate_index_can_be_reused_and_becomes_exact_with_all_cells(spark, small_dir, index, out):
     ids, vectors = index
     requests = run_sql(small_dir, VECTOR_QUERIES_SQL)
-    queries, distances = [row["request_id"] for row in requests], all_distances(matrix(requests, "query_vector"), vectors)
+    queries = [row["request_id"] for row in requests]
+    distances = all_distances(matrix(requests, "query_vector"), vectors)
     assert hit_rate(tuples(search.ann_requests_top5(spark, small_dir, out)), queries, ids, distances) >= 0.8
     refused = records(read_output(spark, f"{out}/unusable_requests"))
     assert refused and not {row["request_id"] for row in refused} & set(queries)
@@ -168,7 +194,11 @@ def test_reported_recall(spark, small_dir):
 def test_a_third_of_copies_gives_the_same_cells_and_answers_on_any_route(spark, request):
     values = np.random.default_rng(0).integers(-8, 8, (700, 4)).astype(float)
     values[::3] = 20
-    rows = local_table(spark, [(f"{number:03d}", row) for number, row in enumerate(values.tolist())], "image_id string, embedding array<float>")
+    rows = local_table(
+        spark,
+        [(f"{number:03d}", row) for number, row in enumerate(values.tolist())],
+        "image_id string, embedding array<float>",
+    )
     cells = tuples(train_cells(rows.limit(60), settled=0.8).members, "image_id", "cell")
     built = CellIndex.build(rows)
     assert built.vectors.count() < 600

@@ -15,7 +15,9 @@ from tests.support import at, stored_text, tuples, write_tables
 
 def fake_session(master: str, folder: str | None) -> SimpleNamespace:
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[0] if chosen else None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: chosen[0] if chosen else None, setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder} if folder else {})
 
 
@@ -44,7 +46,12 @@ def test_a_failed_write_leaves_the_output_and_other_files_alone(spark, out):
     write_table(spark.range(2), out)
     Path(out, "notes.txt").write_text("not ours")
     with pytest.raises(Exception, match="broken"):
-        write_table(spark.range(9, numPartitions=1).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("broken")).alias("id")), out)
+        write_table(
+            spark.range(9, numPartitions=1).select(
+                F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("broken")).alias("id")
+            ),
+            out,
+        )
     assert tuples(read_output(spark, out)) == [(0,), (1,)]
     write_table(spark.range(5, 6), out)
     assert tuples(read_output(spark, out)) == [(5,)]
@@ -66,16 +73,28 @@ def test_upserts_are_folded_into_a_snapshot_now_and_then(spark, out, monkeypatch
 
 
 def scores_of(folder: Path, epochs: dict[str, int]) -> str:
-    passes = [(run, epoch, split) for run, count in epochs.items() for epoch in range(1, count + 1) for split in ("train", "val")]
-    return write_tables(folder, training_scores=[(number, *key, 0, None, 0, [1.0, 0.0], at(0)) for number, key in enumerate(passes)])
+    passes = [
+        (run, epoch, split)
+        for run, count in epochs.items()
+        for epoch in range(1, count + 1)
+        for split in ("train", "val")
+    ]
+    return write_tables(
+        folder, training_scores=[(number, *key, 0, None, 0, [1.0, 0.0], at(0)) for number, key in enumerate(passes)]
+    )
 
 
 def test_a_rerun_logs_only_new_epochs(spark, tmp_path, out):
     metrics.epoch_report(spark, scores_of(tmp_path / "early", {"007": 11, "a/b": 1}), out)
     for _ in range(2):
         metrics.epoch_report(spark, scores_of(tmp_path / "late", {"007": 12, "a/b": 1}), out)
-    line = "Epoch {}, Avg Train Loss: 0.3133, Train Accuracy: 1.0000, Validation Loss: 0.3133, Validation Accuracy: 1.0000\n"
-    assert sorted(stored_text(f"{out}/epoch_logs/run_id=007")) == ["".join(map(line.format, range(1, 12))), line.format(12)]
+    line = (
+        "Epoch {}, Avg Train Loss: 0.3133, Train Accuracy: 1.0000, "
+        "Validation Loss: 0.3133, Validation Accuracy: 1.0000\n"
+    )
+    assert sorted(stored_text(f"{out}/epoch_logs/run_id=007")) == [
+        "".join(map(line.format, range(1, 12))), line.format(12)
+    ]
     assert stored_text(f"{out}/epoch_logs/run_id=a%2Fb") == [line.format(1)]
 
 

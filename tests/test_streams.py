@@ -74,23 +74,35 @@ def test_every_event_is_in_the_history_or_set_aside_once(spark, eventful_run, aw
     history = eventful_run(interactions.interaction_history_stream, "interactions")
     assert_same_rows(history, run_sql(awkward_dir, results_sql.INTERACTION_HISTORY_SQL))
     handled = tuples(history, "event_id") + tuples(spark.read.parquet(f"{out}/incomplete_events"), "event_id")
-    assert sorted(event for (event,) in handled) == sorted(set(load(awkward_dir, "interactions")["event_id"].to_pylist()))
+    assert sorted(event for (event,) in handled) == sorted(
+        set(load(awkward_dir, "interactions")["event_id"].to_pylist())
+    )
 
 
 def test_daily_counts_leave_out_late_events(spark, eventful_run, awkward_dir, out):
-    assert_same_rows(eventful_run(interactions.interaction_counts_stream, "interactions"), run_sql(awkward_dir, results_sql.DAILY_COUNTS_SQL))
-    late = run_sql(awkward_dir, f"SELECT event_id FROM ({results_sql.INTERACTION_HISTORY_SQL}) WHERE received_at > event_time + INTERVAL 24 HOURS")
+    assert_same_rows(
+        eventful_run(interactions.interaction_counts_stream, "interactions"),
+        run_sql(awkward_dir, results_sql.DAILY_COUNTS_SQL),
+    )
+    is_late = "received_at > event_time + INTERVAL 24 HOURS"
+    late = run_sql(awkward_dir, f"SELECT event_id FROM ({results_sql.INTERACTION_HISTORY_SQL}) WHERE {is_late}")
     assert late
-    assert_same_rows(spark.read.parquet(f"{out}/uncounted_events").where("reason = 'too_late'").select("event_id"), late)
+    assert_same_rows(
+        spark.read.parquet(f"{out}/uncounted_events").where("reason = 'too_late'").select("event_id"), late
+    )
 
 
 def requests_to(data_dir: str, endpoint: str) -> list[dict]:
-    return list({row["request_id"]: row for row in load(data_dir, "search_requests").to_pylist() if row["endpoint"] == endpoint}.values())
+    distinct = {row["request_id"]: row for row in load(data_dir, "search_requests").to_pylist()}
+    return [row for row in distinct.values() if row["endpoint"] == endpoint]
 
 
 def embeddings_of(data_dir: str, rows: list[dict], key: str, content: str) -> dict:
     weights, bias = saved_layer(data_dir, "features")
-    return {name: (weights @ grid_inputs(pixels) + bias).tolist() for name, pixels in readable_pictures(rows, key, content).items()}
+    return {
+        name: (weights @ grid_inputs(pixels) + bias).tolist()
+        for name, pixels in readable_pictures(rows, key, content).items()
+    }
 
 
 def test_embedding_requests(eventful_run, awkward_dir):
@@ -98,7 +110,11 @@ def test_embedding_requests(eventful_run, awkward_dir):
     vectors = embeddings_of(awkward_dir, requests, "request_id", "image")
     assert 0 < len(vectors) < len(requests)
     expected = [
-        {"request_id": request, "status": "ok" if request in vectors else "unreadable", "features": vectors.get(request)}
+        {
+            "request_id": request,
+            "status": "ok" if request in vectors else "unreadable",
+            "features": vectors.get(request),
+        }
         for request in keyed(requests, "request_id")
     ]
     assert_same_rows(eventful_run(pictures.feature_embedding_stream, "search_requests"), expected, 1e-5)
@@ -118,14 +134,21 @@ def test_search_requests_are_answered_as_in_a_batch(spark, eventful_run, awkward
 def test_each_image_keeps_the_vector_of_its_newest_readable_file(spark, eventful_run, awkward_dir, out):
     files = [
         row
-        for row in sorted(load(awkward_dir, "image_files").to_pylist(), key=lambda row: (row["modified_at"], row["file_name"]))
+        for row in sorted(
+            load(awkward_dir, "image_files").to_pylist(), key=lambda row: (row["modified_at"], row["file_name"])
+        )
         if row["file_name"].lower().endswith((".jpg", ".png", ".gif")) and not row["file_name"].startswith(".")
     ]
     vectors, expected = embeddings_of(awkward_dir, files, "file_name", "content"), {}
     for row in files:
         name, image = row["file_name"], row["file_name"].rsplit(".", 1)[0]
         if name in vectors:
-            expected[image] = {"image_id": image, "file_name": name, "modified_at": row["modified_at"], "embedding": vectors[name]}
+            expected[image] = {
+                "image_id": image, "file_name": name, "modified_at": row["modified_at"], "embedding": vectors[name]
+            }
     assert len(expected) < len(vectors)
     assert_same_rows(eventful_run(pictures.image_ingest_stream, "image_files"), list(expected.values()), 1e-5)
-    assert set(keyed(spark.read.parquet(f"{out}/unreadable_files"), "file_name")) == set(keyed(files, "file_name")) - set(vectors)
+    assert (
+        set(keyed(spark.read.parquet(f"{out}/unreadable_files"), "file_name"))
+        == set(keyed(files, "file_name")) - set(vectors)
+    )

@@ -23,12 +23,17 @@ def words(value: str | None) -> list[str]:
 @pytest.fixture(scope="module")
 def listings(small_dir) -> dict[str, dict]:
     rows = sorted(run_sql(small_dir, LABELLED_LISTINGS_SQL), key=lambda row: row["product_id"])
-    return {row["product_id"]: {**row, "tokens": words(f"{row['product_name']} {row['product_description']}")} for row in rows}
+    return {
+        row["product_id"]: {**row, "tokens": words(f"{row['product_name']} {row['product_description']}")}
+        for row in rows
+    }
 
 
 def test_nearest_texts_mostly_share_their_label(spark, small_dir, listings):
     found = keyed(text.text_embeddings_learn(spark, small_dir), "product_id")
-    assert {product: row["token_count"] for product, row in found.items()} == {product: len(row["tokens"]) for product, row in listings.items()}
+    assert {product: row["token_count"] for product, row in found.items()} == {
+        product: len(row["tokens"]) for product, row in listings.items()
+    }
     vectors, labels = matrix(found.values(), "embedding"), np.array([listings[product]["label"] for product in found])
     similarities = vectors @ vectors.T
     np.testing.assert_allclose(similarities.diagonal(), [row["token_count"] > 0 for row in found.values()], atol=1e-5)
@@ -38,8 +43,14 @@ def test_nearest_texts_mostly_share_their_label(spark, small_dir, listings):
 
 def test_case_is_ignored_and_the_end_of_a_long_text_counts(spark, tmp_path, at_both_sizes):
     descriptions = ["Red sofa", "RED, SOFA!", "?!", "filler " * 20_000 + "sofa", "filler " * 20_000 + "kayak"]
-    data_dir = write_tables(tmp_path, products=[(number, str(number), "-", "c", value, "1", "l") for number, value in enumerate(descriptions)])
-    vectors = {int(product): row["embedding"] for product, row in keyed(text.text_embeddings_learn(spark, data_dir), "product_id").items()}
+    data_dir = write_tables(
+        tmp_path,
+        products=[(number, str(number), "-", "c", value, "1", "l") for number, value in enumerate(descriptions)],
+    )
+    vectors = {
+        int(product): row["embedding"]
+        for product, row in keyed(text.text_embeddings_learn(spark, data_dir), "product_id").items()
+    }
     assert np.isfinite(list(vectors.values())).all()
     assert vectors[0] == vectors[1] and any(vectors[0]) and not any(vectors[2]) and vectors[3] != vectors[4]
 
@@ -47,8 +58,14 @@ def test_case_is_ignored_and_the_end_of_a_long_text_counts(spark, tmp_path, at_b
 def test_learned_search_finds_the_nearest_listings_under_the_stored_model(spark, small_dir, listings, out):
     found = keyed(text.text_search_learned(spark, small_dir, out), "request_id", "rank")
     spread = Counter(word for row in listings.values() for word in set(row["tokens"]))
-    typed = {row["request_id"]: words(row["query_text"]) for row in load(small_dir, "search_requests").to_pylist() if row["endpoint"] == "text_search"}
-    queries = {request: known for request, tokens in typed.items() if (known := [word for word in tokens if word in spread])}
+    typed = {
+        row["request_id"]: words(row["query_text"])
+        for row in load(small_dir, "search_requests").to_pylist()
+        if row["endpoint"] == "text_search"
+    }
+    queries = {
+        request: known for request, tokens in typed.items() if (known := [word for word in tokens if word in spread])
+    }
     assert set(found) == {(request, rank) for request in queries for rank in range(1, 6)}
 
     def embed(texts) -> np.ndarray:
@@ -57,26 +74,37 @@ def test_learned_search_finds_the_nearest_listings_under_the_stored_model(spark,
         return matrix(records(embedded.orderBy("place")), "vector")
 
     scores = embed(queries.values()) @ embed(row["tokens"] for row in listings.values()).T
-    np.testing.assert_allclose([[found[request, rank]["score"] for rank in range(1, 6)] for request in queries], -np.sort(-scores)[:, :5], atol=1e-6)
+    np.testing.assert_allclose(
+        [[found[request, rank]["score"] for rank in range(1, 6)] for request in queries],
+        -np.sort(-scores)[:, :5],
+        atol=1e-6,
+    )
     common = [row for (request, _), row in found.items() if max(spread[word] for word in queries[request]) >= 5]
-    assert np.mean([bool(set(queries[row["request_id"]]) & set(listings[row["product_id"]]["tokens"])) for row in common]) >= 0.5
+    shared = [set(queries[row["request_id"]]) & set(listings[row["product_id"]]["tokens"]) for row in common]
+    assert np.mean([bool(tokens) for tokens in shared]) >= 0.5
 
 
 def test_fused_vectors(spark, small_dir, listings, out):
     found = keyed(text.fused_embeddings(spark, small_dir, out), "product_id")
-    images, texts = keyed(run_sql(small_dir, LISTING_VECTORS_SQL), "product_id"), keyed(text.text_embeddings_learn(spark, small_dir), "product_id")
+    images = keyed(run_sql(small_dir, LISTING_VECTORS_SQL), "product_id")
+    texts = keyed(text.text_embeddings_learn(spark, small_dir), "product_id")
     assert set(found) == set(listings) > set(images) and is_stored(spark, f"{out}/fused_vectors")
     for product, row in found.items():
         assert (row["label"], row["has_image"]) == (listings[product]["label"], product in images)
-        np.testing.assert_allclose(row["image_vector"], images[product]["embedding"] if product in images else np.zeros(1000), atol=1e-6)
+        np.testing.assert_allclose(
+            row["image_vector"], images[product]["embedding"] if product in images else np.zeros(1000), atol=1e-6
+        )
         np.testing.assert_allclose(row["text_vector"], texts[product]["embedding"], atol=1e-4)
         assert row["fused"] == row["image_vector"] + row["text_vector"]
 
 
 def test_fusion_classifier_on_held_out_listings(spark, small_dir, out):
     found = keyed(text.fusion_classifier(spark, small_dir, out), "product_id")
-    held_out = run_sql(small_dir, f"SELECT product_id, label FROM ({LISTING_VECTORS_SQL}) WHERE md5('42:' || product_id)[1] IN ('0', '1', '2', '3')")
-    assert {product: row["label"] for product, row in found.items()} == {row["product_id"]: row["label"] for row in held_out}
+    is_held_out = "md5('42:' || product_id)[1] IN ('0', '1', '2', '3')"
+    held_out = run_sql(small_dir, f"SELECT product_id, label FROM ({LISTING_VECTORS_SQL}) WHERE {is_held_out}")
+    assert {product: row["label"] for product, row in found.items()} == {
+        row["product_id"]: row["label"] for row in held_out
+    }
     assert all(0 < row["confidence"] <= 1 for row in found.values())
     assert np.mean([row["predicted_label"] == row["label"] for row in found.values()]) >= 0.6
     assert list(load_model(spark, f"{out}/fusion_model")) == ["hidden", "head"] and is_stored(spark, f"{out}/decoder")

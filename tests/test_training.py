@@ -11,10 +11,11 @@ import pytest
 
 from stallsight.functions.networks import FeedForward, Layer, TextConvolution, losses
 from stallsight.operators.embedding import GridModel
-from stallsight.operators.training import Recipe, Shards, TrainingRun, new_head, train
+from stallsight.operators.training import Recipe, Shards, new_head, train
 from stallsight.plans import metrics, pictures, training
 from stallsight.plans.datasets_sql import STRATIFIED_SPLIT_SQL, UNIFORM_SPLIT_SQL
 from stallsight.plans.site_sql import CATEGORY_LABELS_SQL, VECTOR_INDEX_SQL
+from stallsight.sources.runs import TrainingRun
 from stallsight.sources.sinks import current_version, is_stored, read_output
 from stallsight.sources.weights import load_layers, load_model
 from stallsight.workspace import local_table
@@ -50,7 +51,10 @@ def test_gradients_match_finite_differences(kind):
             for place in np.ndindex(values.shape):
                 before = losses(network.scores(layers, inputs), labels).mean()
                 values[place] += 1e-7
-                assert (losses(network.scores(layers, inputs), labels).mean() - before) / 1e-7 == pytest.approx(slopes[place], abs=1e-4)
+                assert (
+                    (losses(network.scores(layers, inputs), labels).mean() - before) / 1e-7
+                    == pytest.approx(slopes[place], abs=1e-4)
+                )
                 values[place] -= 1e-7
 
 
@@ -72,7 +76,9 @@ def test_stratified_run(spark, small_dir, out):
 
 def test_uniform_run_with_tables_in_other_places(spark, small_dir, out):
     locations = {name: f"{small_dir}/{name}.parquet" for name in ("products", "product_images", "image_embeddings")}
-    history = sorted(records(training.train_uniform_run(spark, "nowhere", out, locations=locations)), key=lambda row: row["epoch"])
+    history = sorted(
+        records(training.train_uniform_run(spark, "nowhere", out, locations=locations)), key=lambda row: row["epoch"]
+    )
     assert len(history) == 5 and history[-1]["train_loss"] < history[0]["train_loss"]
     assert history[-1]["val_loss"] < 0.8 * math.log(history[-1]["classes"])
     lines = [f"{row['epoch']},{row['train_loss']:.4f},{row['val_loss']:.4f}" for row in history]
@@ -81,8 +87,16 @@ def test_uniform_run_with_tables_in_other_places(spark, small_dir, out):
 
 def toy_shards(spark, val_shift: int = 0) -> Shards:
     splits = ["train", "train", "train", "val", "test"]
-    rows = [(key, splits[key % 5], (key + val_shift * (key % 5 > 2)) % 2, [key % 2, 1 - key % 2, key % 7 / 7]) for key in range(200)]
-    return Shards.of(local_table(spark, rows, "key int, split string, label int, vector array<float>"), "key", "vector", expected_rows=3072)
+    rows = [
+        (key, splits[key % 5], (key + val_shift * (key % 5 > 2)) % 2, [key % 2, 1 - key % 2, key % 7 / 7])
+        for key in range(200)
+    ]
+    return Shards.of(
+        local_table(spark, rows, "key int, split string, label int, vector array<float>"),
+        "key",
+        "vector",
+        expected_rows=3072,
+    )
 
 
 def test_a_stopped_run_resumes_and_ends_as_an_undisturbed_one(spark, tmp_path, monkeypatch):
@@ -101,7 +115,7 @@ def test_a_stopped_run_resumes_and_ends_as_an_undisturbed_one(spark, tmp_path, m
         run("stopped")
     resumed, undisturbed = run("stopped"), run("undisturbed")
     assert resumed.history == undisturbed.history
-    assert [str(folder) for folder in (tmp_path / "stopped").iterdir()] == [resumed.folder]
+    assert only_run(str(tmp_path / "stopped")) == Path(resumed.folder)
     assert re.findall(r"Epoch (\d+)", Path(resumed.folder, "metrics.txt").read_text()) == ["1", "2", "3", "4"]
     assert run("stopped").folder != resumed.folder
 
@@ -113,14 +127,19 @@ def test_held_out_labels_never_change_the_weights(spark, out):
 
 
 def test_whole_set_descent_equals_the_same_steps_on_one_machine(spark, medium_dir, out):
-    (train_inputs, train_labels), (val_inputs, val_labels) = (embedded_split(medium_dir, UNIFORM_SPLIT_SQL, split) for split in ("train", "val"))
-    train_inputs, val_inputs = (np.column_stack([inputs, np.ones(len(inputs))]) for inputs in (train_inputs, val_inputs))
+    (train_inputs, train_labels), (val_inputs, val_labels) = (
+        embedded_split(medium_dir, UNIFORM_SPLIT_SQL, split) for split in ("train", "val")
+    )
+    train_inputs, val_inputs = (
+        np.column_stack([inputs, np.ones(len(inputs))]) for inputs in (train_inputs, val_inputs)
+    )
     classes = len(run_sql(medium_dir, CATEGORY_LABELS_SQL))
     weights, velocity, expected = np.zeros((1001, classes)), 0, []
     for step in range(11):
         if step:
             odds = np.exp(train_inputs @ weights)
-            velocity = 0.9 * velocity + train_inputs.T @ (odds / odds.sum(axis=1)[:, None] - np.eye(classes)[train_labels]) / len(odds)
+            errors = odds / odds.sum(axis=1)[:, None] - np.eye(classes)[train_labels]
+            velocity = 0.9 * velocity + train_inputs.T @ errors / len(errors)
             weights = weights - 0.001 * velocity
         expected.append(
             {
@@ -137,8 +156,12 @@ def test_whole_set_descent_equals_the_same_steps_on_one_machine(spark, medium_di
 def test_converged_head_predicts_the_test_set(spark, small_dir):
     predicted = records(training.head_train_predict(spark, small_dir))
     roots = {row["label"]: row["root_category"] for row in run_sql(small_dir, CATEGORY_LABELS_SQL)}
-    assert sorted(row["label"] for row in predicted) == sorted(embedded_split(small_dir, STRATIFIED_SPLIT_SQL, "test")[1])
-    assert all(row["predicted_category"] == roots[row["predicted_label"]] and 0 < row["confidence"] <= 1 for row in predicted)
+    assert sorted(row["label"] for row in predicted) == sorted(
+        embedded_split(small_dir, STRATIFIED_SPLIT_SQL, "test")[1]
+    )
+    assert all(
+        row["predicted_category"] == roots[row["predicted_label"]] and 0 < row["confidence"] <= 1 for row in predicted
+    )
     assert np.mean([row["predicted_label"] == row["label"] for row in predicted]) >= 0.65
 
 
@@ -155,7 +178,9 @@ def test_end_to_end_run_resumes_after_its_last_finished_stage(spark, medium_dir,
 
     extracted = pictures.image_embeddings_extract(spark, medium_dir)
     assert result.count() == extracted.count() and result.select(*extracted.columns).exceptAll(extracted).isEmpty()
-    assert set(tuples(result, "image_id", "label", "split")) <= {tuple(row.values()) for row in run_sql(medium_dir, STRATIFIED_SPLIT_SQL)}
+    assert set(tuples(result, "image_id", "label", "split")) <= {
+        tuple(row.values()) for row in run_sql(medium_dir, STRATIFIED_SPLIT_SQL)
+    }
     test = tuples(result.where("split = 'test'"), "label", "predicted_label")
     commonest = max(Counter(label for label, _ in test).values())
     assert len(test) >= 500 and sum(label == predicted for label, predicted in test) >= commonest + 0.1 * len(test)
