@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 EMBEDDING_LENGTH = 1000
 
-_INFINITY = float("inf")
-
 
 def all_finite(vector: Column) -> Column:
-    """True for a non-empty array without null, NaN or infinite elements; never null.
-
-    Stays inside generated code: NaN sorts above infinity, and ``array_contains`` gives null
-    rather than false when it meets a null element.
-    """
-    lowest = F.lit(-_INFINITY).cast("float")
-    return F.coalesce((F.array_max(vector) < _INFINITY) & ~F.array_contains(vector, lowest), F.lit(False))
+    """True for an array without null, NaN or infinite elements; never null."""
+    infinity = F.lit(float("inf")).cast("float")
+    return F.coalesce(F.forall(vector, lambda value: F.abs(value) < infinity), F.lit(False))
 
 
 def vector_problem(vector: Column, length: int = EMBEDDING_LENGTH) -> Column:

@@ -19,6 +19,8 @@ from stallsight.workspace import Sized
 # One step of a tree-shaped sum takes at most this many partial results, and this many bytes.
 FAN_IN = 64
 FAN_IN_BYTES = 128 << 20
+# Partial results are collected only while they are this small together; larger ones are added up first.
+COLLECTED_BYTES = 4 << 20
 
 
 def mean_vectors(rows: DataFrame, keys: Sequence[str], vector: str, tallies: Sequence[str] = ()) -> DataFrame:
@@ -118,7 +120,8 @@ def sum_over_partitions(
     so no process receives more than a bounded number of them, and always in the same order.
     """
     schema = "part int, total binary"
-    fan_in = max(2, min(FAN_IN, FAN_IN_BYTES // (8 * max(length, 1))))
+    size = 8 * max(length, 1)
+    fan_in = max(2, min(FAN_IN, FAN_IN_BYTES // size))
 
     def add(parts: pa.Table) -> np.ndarray:
         return sum((np.frombuffer(total.as_buffer()) for total in parts.sort_by("part")["total"]), np.zeros(length))
@@ -130,7 +133,7 @@ def sum_over_partitions(
         return pa.table({"part": parts["branch"][:1], "total": [add(parts).tobytes()]})
 
     partials = rows.mapInArrow(summarize_partition, "total binary").withColumn("part", F.spark_partition_id())
-    while partitions > fan_in:
+    while partitions > max(1, min(fan_in, COLLECTED_BYTES // size)):
         partitions = math.ceil(partitions / fan_in)
         branches = partials.withColumn("branch", F.col("part") % partitions).repartitionById(partitions, "branch")
         partials = branches.groupBy("branch").applyInArrow(add_branch, schema)

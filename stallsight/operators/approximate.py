@@ -25,7 +25,7 @@ SHARD_ROWS = 28_000
 MIN_QUERIES_PER_TILE = 128
 MAX_NEIGHBORS = 100
 
-_PROBES_PER_ROOT_CELL = 1.5
+_PROBES_PER_ROOT_CELL = 1.3
 _FILES_PER_SHARD = 8
 # A cell this many times the average size is searched for copies.
 _CROWDED = 4
@@ -53,7 +53,7 @@ class CellIndex:
             members = materialize(top_k(members, copies, ["image_id"], MAX_NEIGHBORS + 1).drop("rank"))
             sizes = _count_by(members, "cell")
 
-        start, size = _pick(accumulate(sizes, initial=0), F.col("cell")), _pick(sizes, F.col("cell"))
+        start, size = _pick(_cell_starts(centres, sizes, seed), F.col("cell")), _pick(sizes, F.col("cell"))
         spans = centres.frame.where(size > 0).select(
             "cell", "centre", _shard_at(start).alias("first_shard"), _shard_at(start + size - 1).alias("last_shard")
         )
@@ -106,6 +106,17 @@ class CellIndex:
         return probing.withColumn("shard", F.explode(F.array_distinct(shards)))
 
 
+def _cell_starts(centres: Sized, sizes: list[int], seed: int) -> list[int]:
+    """Where each cell begins. Close cells are laid next to each other, so that a query's probes hit few shards."""
+    shards, regions = math.ceil(sum(sizes) / SHARD_ROWS), {}
+    if shards > 2:
+        points = centres.select(F.col("cell").alias("image_id"), F.col("centre").alias("embedding"))
+        regions = dict(rough_cells(points, shards, seed).members.select("image_id", "cell").collect())
+    order = sorted(range(len(sizes)), key=lambda cell: regions.get(cell, 0))
+    starts = accumulate((sizes[cell] for cell in order), initial=0)
+    return [start for _, start in sorted(zip(order, starts))]
+
+
 def _tiles_per_shard(routed: DataFrame) -> list[int]:
     """A shard gets as many tiles as its demand needs, and none if no query asks for it."""
     demand = _count_by(routed, "shard")

@@ -29,6 +29,7 @@ from stallsight.workspace import Sized, local_table, materialize, sized
 logger = logging.getLogger(__name__)
 
 MAX_REFINEMENTS = 100
+ROUGH_REFINEMENTS = 2
 
 
 class Cells(NamedTuple):
@@ -91,11 +92,11 @@ def train_cells(index: DataFrame | Sized, settled: float = 0.91, seed: int = DEF
     return Cells(_assign(index, cell=earlier), centres.select("cell", "cell_size", "centre"))
 
 
-def rough_cells(index: DataFrame | Sized, refinements: int = 2, seed: int = DEFAULT_SEED) -> Cells:
-    """Like ``train_cells`` with a fixed, small effort. Every vector is in the cell of its nearest centre."""
+def rough_cells(index: DataFrame | Sized, count: int | None = None, seed: int = DEFAULT_SEED) -> Cells:
+    """Up to ``count`` cells, by default ``ceil(√n)``, at a fixed small effort. A vector is with its nearest centre."""
     index = sized(index)
-    centres = _first_centres(index, seed)
-    for _ in range(refinements):
+    centres = _first_centres(index, seed, count)
+    for _ in range(ROUGH_REFINEMENTS):
         centres = _refine(index, centres)
     return Cells(_assign(index, cell=centres), centres.select("cell", "centre"))
 
@@ -117,9 +118,9 @@ def _refine(index: Sized, centres: Sized, earlier: Sized | None = None) -> Sized
     return replace(centres, frame=materialize(means.withColumnsRenamed({"members": "cell_size", "mean": "centre"})))
 
 
-def _first_centres(index: Sized, seed: int) -> Sized:
-    """The ``ceil(√n)`` distinct vectors with the smallest seeded hashes."""
-    vectors, count = index.frame, math.ceil(math.sqrt(index.rows))
+def _first_centres(index: Sized, seed: int, count: int | None = None) -> Sized:
+    """The distinct vectors with the smallest seeded hashes."""
+    vectors, count = index.frame, count or math.ceil(math.sqrt(index.rows))
     drawn = vectors.select(F.xxhash64(F.lit(seed), "embedding").alias("draw"), "embedding")
     draws = [row.draw for row in drawn.select("draw").distinct().orderBy("draw").limit(count).collect()]
     cells = local_table(vectors.sparkSession, enumerate(draws), "cell int, draw bigint")

@@ -37,15 +37,13 @@ class Grid:
 
     @classmethod
     def fit(cls, left: Sized, right: Sized) -> Grid:
-        """The coarsest grid whose tiles fit in memory and keep every core busy."""
+        """Tiles that fit in memory, as many as fill whole waves of tasks, in the shape that makes them smallest."""
+        least_left, least_right = _blocks_for(left), _blocks_for(right)
         cores = left.frame.sparkSession.sparkContext.defaultParallelism
-        across, down = _blocks_for(left), _blocks_for(right)
-        while across * down < cores and left.rows * right.rows > across * down * MIN_TILE_PAIRS:
-            if left.size * down >= right.size * across:
-                across *= 2
-            else:
-                down *= 2
-        return cls(across, down)
+        full_waves = cores * math.ceil(least_left * least_right / cores)
+        tiles = max(least_left * least_right, min(full_waves, left.rows * right.rows // MIN_TILE_PAIRS))
+        grids = (cls(tiles // blocks, blocks) for blocks in range(least_right, tiles // least_left + 1))
+        return min(grids, key=lambda grid: left.size / grid.left_blocks + right.size / grid.right_blocks)
 
     @property
     def tiles(self) -> int:
@@ -68,8 +66,7 @@ class Grid:
 
 
 def _blocks_for(side: Sized) -> int:
-    needed = max(math.ceil(side.size / BLOCK_BYTES), math.ceil(side.rows / BLOCK_ROWS), 1)
-    return 1 << (needed - 1).bit_length()
+    return max(math.ceil(side.size / BLOCK_BYTES), math.ceil(side.rows / BLOCK_ROWS), 1)
 
 
 def _block(key: str, blocks: int) -> Column:

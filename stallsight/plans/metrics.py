@@ -7,13 +7,14 @@ from stallsight.operators.checks import set_aside
 from stallsight.plans.site import Site
 from stallsight.sources.metrics_logs import append_to_logs, read_metrics_logs
 from stallsight.sources.sinks import KeyedTable, write_table
+from stallsight.sources.tables import spread
 from stallsight.workspace import materialize, output_folder
 
 SERIES_SCHEMA = "run_id string, tag string, step bigint, value double"
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metrics.score_samples(Site(spark, data_dir).table("training_scores"))
+    return metrics.score_samples(spread(Site(spark, data_dir).table("training_scores"), "record_id"))
 
 
 def _batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def sample_losses(spark: SparkSession, data_dir: str, out_dir: str | None = None
     records = Site(spark, data_dir).table("training_scores")
     invalid = set_aside(metrics.check_scores(records), "record_id", "run_id").distinct()
     write_table(invalid, f"{output_folder(spark, out_dir)}/invalid_scores")
-    return metrics.score_samples(records)
+    return _samples(spark, data_dir)
 
 
 def epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

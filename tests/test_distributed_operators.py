@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stallsight.operators import cooccurrence, joins
+from stallsight.operators import cooccurrence, joins, tiles
 from stallsight.operators.aggregates import mean_linked_vectors, mean_vectors, sum_over_partitions
 from stallsight.operators.ranking import latest, number_rows, number_within
-from stallsight.workspace import local_table, materialize, sized
+from stallsight.workspace import Sized, local_table, materialize, sized
 from tests.support import assert_same_rows, at, tuples
 
 
@@ -123,6 +123,14 @@ def test_mean_of_linked_vectors_ignores_unknown_items(spark, at_both_sizes):
     assert_same_rows(mean_linked_vectors(pairs, len(links), items), expected)
 
 
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(0, 0), (1, 10**9), (5000, 5000), (10**9, 10**8)])
+def test_tiles_stay_bounded_at_any_size(spark, left_rows, right_rows):
+    left, right = (Sized(spark.range(0), rows, 8000 * rows) for rows in (left_rows, right_rows))
+    grid = tiles.Grid.fit(left, right)
+    for side, blocks in ((left, grid.left_blocks), (right, grid.right_blocks)):
+        assert side.size / blocks <= tiles.BLOCK_BYTES and side.rows / blocks <= tiles.BLOCK_ROWS
+
+
 def test_partition_sums_are_combined(spark, at_both_sizes):
     def summarize(batches):
         ids = [value for batch in batches for value in batch["id"].to_pylist()]
