@@ -61,6 +61,13 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _json_value(value: str) -> object:
+    try:
+        return json.loads(value)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{value!r} is no number, true, false or JSON list") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stallsight", description="Run one job over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -77,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.name == "model":
                 command.add_argument("--onnx-model", help="an image network to use instead of the saved model")
             else:
-                kind = str if parameter.annotation in (str, str | None) else json.loads
+                kind = str if parameter.annotation in (str, str | None) else _json_value
                 flag = f"--{parameter.name.replace('_', '-')}"
                 command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
     return parser

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stallsight.functions.vectors import cross_entropy
 from stallsight.operators.aggregates import mean_vectors
 from stallsight.operators.search import as_items, as_queries, best_matches
-from stallsight.workspace import materialize
+from stallsight.workspace import materialize, sized
 
 # With true zeros MLlib would store the half-empty vectors as sparse blocks, which take twice as long to multiply.
 _NEARLY_ZERO = 1e-30
@@ -40,7 +40,7 @@ def classify_by_centroid(split_samples: DataFrame) -> DataFrame:
     is_train = F.col("split") == "train"
     centres = mean_vectors(samples.where(is_train), ["label"], "embedding")
     queries = as_queries(samples.where(~is_train), "image_id", "embedding", "split", "label")
-    nearest = best_matches(queries, as_items(centres, "label", "mean"), 1, decimals=6)
+    nearest = best_matches(queries, sized(as_items(centres, "label", "mean")), 1, decimals=6)
     named = nearest.withColumnsRenamed({"query_id": "image_id", "item_id": "predicted_label"})
     return named.select("image_id", "split", "label", "predicted_label", "distance")
 

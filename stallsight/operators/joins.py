@@ -20,10 +20,30 @@ MAX_PIECES = 4096
 _SLICE_MICROSECONDS = 600 * 10**6
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Row counts of the keys that are too large for one task, by the ``xxhash64`` of the key."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count().where(F.col("count") > HOT_KEY_ROWS)
-    return dict(counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect())
+def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> dict[int, int]:
+    """Into how many pieces of ``piece_rows`` each larger key has to be cut, by the ``xxhash64`` of the key."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("key")).count().where(F.col("count") > piece_rows)
+    largest = counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS).collect()
+    return {key: min(math.ceil(count / piece_rows), MAX_PIECES) for key, count in largest}
+
+
+def salt(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int], piece: str) -> DataFrame:
+    """Deal the rows of each ``hot`` key to its pieces, by a hash of their own values. Other rows get piece 0."""
+    identity = F.xxhash64(*(field.name for field in rows.schema if isinstance(field.dataType, AtomicType)))
+    return _with_piece_count(rows, keys, hot, piece).withColumn(piece, F.pmod(identity, F.col(piece)).cast("int"))
+
+
+def repeat_for_pieces(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int], piece: str) -> DataFrame:
+    """The counterpart of ``salt``: repeat the rows of each ``hot`` key for all of its pieces."""
+    counted = _with_piece_count(rows, keys, hot, piece)
+    return counted.withColumn(piece, F.explode(F.sequence(F.lit(0), F.col(piece) - 1)))
+
+
+def _with_piece_count(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int], name: str) -> DataFrame:
+    if not hot:
+        return rows.withColumn(name, F.lit(1))
+    counts = F.broadcast(local_table(rows.sparkSession, hot.items(), f"_key bigint, {name} int"))
+    return rows.withColumn("_key", F.xxhash64(*keys)).join(counts, "_key", "left").fillna(1, name).drop("_key")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,21 +57,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str],
     if lookup.size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
     rows = materialize(rows)
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys, HOT_KEY_ROWS)
     if not hot:
         return shuffle_join(rows, lookup.frame, keys, how)
-
-    counts = [(key, min(math.ceil(count / HOT_KEY_ROWS), MAX_PIECES)) for key, count in hot.items()]
-    pieces = F.broadcast(local_table(rows.sparkSession, counts, "_key bigint, _pieces int"))
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys))
-        return side.withColumn("_key", key).join(pieces, "_key", "left").fillna(1, "_pieces").drop("_key")
-
-    identity = F.xxhash64(*(field.name for field in rows.schema if isinstance(field.dataType, AtomicType)))
-    salted = with_pieces(rows).withColumn("_pieces", F.pmod(identity, F.col("_pieces")).cast("int"))
-    repeated = with_pieces(lookup.frame).withColumn("_pieces", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return shuffle_join(salted, repeated, [*keys, "_pieces"], how).drop("_pieces")
+    # Equal keys hash alike only if their types are equal.
+    alike = lookup.frame.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys})
+    repeated = repeat_for_pieces(alike, keys, hot, "_piece")
+    return shuffle_join(salt(rows, keys, hot, "_piece"), repeated, [*keys, "_piece"], how).drop("_piece")
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -100,7 +112,7 @@ def count_earlier(
     timeline = probes.withColumn("_event", F.lit(0)).unionByName(
         events.select(key, time, *details, F.lit(1).alias("_event")), allowMissingColumns=True
     )
-    hot = hot_keys(timeline, [key])
+    hot = hot_keys(timeline, [key], HOT_KEY_ROWS)
     is_hot = F.xxhash64(key).isin(list(hot))
     time_slice = F.when(is_hot, F.floor(F.unix_micros(time) / _SLICE_MICROSECONDS))
     timeline = counted = timeline.withColumn("_slice", F.coalesce(time_slice, F.lit(0)))

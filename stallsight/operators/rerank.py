@@ -8,14 +8,14 @@ from itertools import accumulate
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.text import tokens
 from stallsight.functions.vectors import array_literal, squared_distance
 from stallsight.operators.joins import count_earlier, lookup_join
-from stallsight.operators.ranking import top_k
+from stallsight.operators.ranking import number_within, top_k
 from stallsight.operators.search import NEIGHBORS
 from stallsight.sources.files import exists
 from stallsight.sources.sinks import current_version, new_version
@@ -132,8 +132,8 @@ def _model_inputs() -> Column:
 
 def rank_pages(scored: DataFrame) -> DataFrame:
     """Number the results of each request from 1 by descending ``score``, ties keeping their old order."""
-    page = Window.partitionBy("request_id").orderBy(F.desc("score"), "slot")
-    return scored.withColumn("new_rank", F.row_number().over(page))
+    numbered = number_within(scored, ["request_id"], [F.desc("score"), "slot"], "place", "results")
+    return numbered.select(*scored.columns, (F.col("place") + 1).cast("int").alias("new_rank"))
 
 
 def measure_rankings(impressions: DataFrame, requests: DataFrame, depth: int = 5) -> DataFrame:

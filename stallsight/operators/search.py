@@ -22,7 +22,7 @@ from stallsight.functions.arrays import positions_in
 from stallsight.functions.measures import Measure, SquaredDistance
 from stallsight.functions.selection import RuleOut, closest_pairs
 from stallsight.functions.vectors import EMBEDDING_LENGTH, array_literal, squared_distance
-from stallsight.operators import joins
+from stallsight.operators import joins, tiles
 from stallsight.operators.ranking import top_k
 from stallsight.operators.tiles import Grid, reduce_tiles
 from stallsight.workspace import Sized, sized
@@ -77,13 +77,19 @@ def best_matches(
     Returns:
         The ids and other plain columns of both sides, the measure's outputs and ``rank`` from 1.
     """
-    queries, items = sized(queries), sized(items)
-    search = TileSearch.between(queries.frame, items.frame, k, measure, decimals)
-    if barred is None and _should_travel(queries, items):
-        return search.merge(_search_in_place(queries, items, search, search.schema))
-    if barred is None and _should_travel(items, queries):
-        return search.merge(_search_in_place(items, queries, lambda few, many: search(many, few), search.schema))
-
+    queries = sized(queries)
+    # Items that nobody has measured yet are taken to be many: a few queries need no copy of them.
+    item_rows, item_size = (items.frame, items.size) if isinstance(items, Sized) else (items, math.inf)
+    search = TileSearch.between(queries.frame, item_rows, k, measure, decimals)
+    if barred is None and _should_travel(queries, item_size):
+        return search.merge(_search_in_place(queries, item_rows, search, search.schema))
+    items = sized(items)
+    if barred is None and _should_travel(items, queries.size):
+        return search.merge(_search_in_place(items, queries.frame, lambda few, many: search(many, few), search.schema))
+    return search.merge(_search_in_tiles(queries, items, search, barred))
+
+
+def _search_in_tiles(queries: Sized, items: Sized, search: TileSearch, barred: DataFrame | None) -> DataFrame:
     grid = Grid.fit(queries, items)
     asking = grid.left(queries.frame, "query_id")
     if barred is not None:
@@ -92,25 +98,25 @@ def best_matches(
         blanks = (F.array().cast(field.dataType.simpleString()).alias(field.name) for field in lists)
         pairs = barred.select("query_id", F.col("item_id").alias("barred_id"), *blanks)
         asking = asking.unionByName(grid.links(pairs, "query_id", "barred_id"), allowMissingColumns=True)
-    return search.merge(reduce_tiles(asking, grid.right(items.frame, "item_id"), grid.tiles, search, search.schema))
+    return reduce_tiles(asking, grid.right(items.frame, "item_id"), grid.tiles, search, search.schema)
 
 
-def _should_travel(side: Sized, other: Sized) -> bool:
-    return side.size <= min(joins.BROADCAST_BYTES, other.size // 4)
+def _should_travel(side: Sized, other_size: float) -> bool:
+    return side.rows <= tiles.BLOCK_ROWS and side.size <= min(joins.BROADCAST_BYTES, other_size / 4)
 
 
 def _search_in_place(
-    small: Sized, large: Sized, search: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType
+    small: Sized, large: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType
 ) -> DataFrame:
     """Broadcast the side that was measured to be small, so that the large one needs no shuffle."""
-    shared = large.frame.sparkSession.sparkContext.broadcast(small.frame.toArrow().combine_chunks())
+    shared = large.sparkSession.sparkContext.broadcast(small.frame.toArrow().combine_chunks())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows and shared.value.num_rows:
                 yield from search(shared.value, pa.table(batch)).to_batches()
 
-    return large.frame.mapInArrow(scan, schema)
+    return large.mapInArrow(scan, schema)
 
 
 def nearest_to_vector(

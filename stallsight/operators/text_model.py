@@ -52,7 +52,9 @@ class TextModel:
         idf = np.log((documents.count() + 1) / counts["count"].to_numpy())
         basis = np.random.default_rng(seed).standard_normal((len(idf), length), dtype=np.float32)
         model = cls(counts["bucket"].to_numpy(), idf, basis)
-        partitions = documents.rdd.getNumPartitions()
+        # Every task returns a whole matrix, so more tasks than cores would only add to the shuffle.
+        partitions = min(documents.rdd.getNumPartitions(), documents.sparkSession.sparkContext.defaultParallelism)
+        hashed = hashed.coalesce(max(partitions, 1))
         for _ in range(_PASSES):
             model = replace(model, vectors=_orthonormal(model._multiply_by_gram(hashed, partitions)))
         return model

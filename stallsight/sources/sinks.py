@@ -9,6 +9,7 @@ one writer at a time.
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -74,6 +75,16 @@ def writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter
     return marked.partitionBy(*partition_by) if partition_by else marked
 
 
+def appender(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that adds to a folder without picking up what a killed writer left there.
+
+    By default all jobs stage their files in the same subfolder, and the next one to finish
+    publishes everything in it. A staging number of its own keeps a rerun from doubling rows.
+    """
+    staging = secrets.randbelow(1 << 30) + 1
+    return writer(rows, partition_by).mode("append").option("mapreduce.job.application.attempt.id", staging)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return its stored rows."""
     folder = next_version(rows.sparkSession, path)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from stallsight.operators.joins import keep_keys
 from stallsight.sources import files
+from stallsight.sources.sinks import appender
 from stallsight.workspace import local_table
 
 # A batch that touches more partitions than this is compared with the whole table.
@@ -73,10 +74,9 @@ class Ledger:
         """Store rows whose keys are known to be new."""
         rows = unseen_rows.select(*self._schema.names)
         if self._partition is None:
-            rows.write.mode("append").parquet(self._path)
+            appender(rows).parquet(self._path)
         else:
-            balanced = rows.hint("rebalance", self._partition)
-            balanced.write.mode("append").partitionBy(self._partition).parquet(self._path)
+            appender(rows.hint("rebalance", self._partition), [self._partition]).parquet(self._path)
 
     def add(self, rows: DataFrame) -> None:
         """Store those of ``rows`` that are not stored yet."""

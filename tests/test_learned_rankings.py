@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 
+from stallsight.operators import tastes
 from stallsight.operators.recommend import estimate_reach
 from stallsight.operators.rerank import ClickModel
 from stallsight.plans import ranking, recommendations
@@ -82,7 +83,9 @@ def check_recommendations(found: list[dict], data_dir: str) -> None:
         assert lists[user] == sorted(lists[user], key=lambda row: (-row["score"], row["product_id"]))
 
 
-def test_collaborative_recommendations_follow_tastes(spark, small_dir):
+@pytest.mark.parametrize("most_ratings", [tastes.MAX_RATINGS_PER_ID, 150], ids=["whole", "hot_ids_split"])
+def test_collaborative_recommendations_follow_tastes(spark, small_dir, monkeypatch, most_ratings):
+    monkeypatch.setattr(tastes, "MAX_RATINGS_PER_ID", most_ratings)
     found = records(recommendations.collaborative_recommend(spark, small_dir))
     check_recommendations(found, small_dir)
     labels = {row["product_id"]: row["label"] for row in run_sql(small_dir, LABELLED_LISTINGS_SQL)}

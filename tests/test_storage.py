@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stallsight.plans import metrics
 from stallsight.sources import sinks
 from stallsight.sources.sinks import KeyedTable, live_versions, read_output, write_table
+from stallsight.streaming.runner import Ledger
 from stallsight.workspace import collect_at_most, local_table, materialize, output_folder, shared_folder
 from tests.support import at, stored_text, tuples, write_tables
 
@@ -72,6 +73,14 @@ def test_upserts_are_folded_into_a_snapshot_now_and_then(spark, out, monkeypatch
     assert tuples(table.read(local_table(spark, [(0,), (0,), (9,)], "key int"))) == [(0, 6)]
 
 
+def test_rows_staged_by_a_killed_append_are_not_published_by_the_next(spark, out):
+    spark.range(3).write.parquet(f"{out}/_temporary/0/task_202503010000_0001_m_000000")
+    ledger = Ledger(spark, out, "id bigint", ["id"])
+    ledger.add(spark.range(4))
+    ledger.add(spark.range(5))
+    assert tuples(ledger.read()) == tuples(spark.range(5))
+
+
 def scores_of(folder: Path, epochs: dict[str, int]) -> str:
     passes = [
         (run, epoch, split)
