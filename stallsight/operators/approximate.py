@@ -14,7 +14,7 @@ from stallsight.functions.measures import ProbedDistance
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.vectors import array_literal
 from stallsight.operators.cells import nearest_cells, rough_cells
-from stallsight.operators.ranking import top_k
+from stallsight.operators.ranking import count_by_number, top_k
 from stallsight.operators.search import NEIGHBORS, TileSearch, as_items
 from stallsight.operators.tiles import reduce_tiles
 from stallsight.sources.sinks import current_version, new_version
@@ -46,12 +46,12 @@ class CellIndex:
         """Lay out an index of ``image_id`` and ``embedding``, without looking at any query."""
         members, centres = rough_cells(index, seed=seed)
         members = materialize(members)
-        sizes = _count_by(members, "cell")
+        sizes = count_by_number(members, "cell")
         if max(sizes) > max(_CROWDED * sum(sizes) / len(sizes), MAX_NEIGHBORS):
             # Ties go to the smaller id, so the later copies of one vector can never be an answer.
             copies = ["cell", F.xxhash64("embedding"), "embedding"]
             members = materialize(top_k(members, copies, ["image_id"], MAX_NEIGHBORS + 1).drop("rank"))
-            sizes = _count_by(members, "cell")
+            sizes = count_by_number(members, "cell")
 
         start, size = _pick(_cell_starts(centres, sizes, seed), F.col("cell")), _pick(sizes, F.col("cell"))
         spans = centres.frame.where(size > 0).select(
@@ -119,16 +119,11 @@ def _cell_starts(centres: Sized, sizes: list[int], seed: int) -> list[int]:
 
 def _tiles_per_shard(routed: DataFrame) -> list[int]:
     """A shard gets as many tiles as its demand needs, and none if no query asks for it."""
-    demand = _count_by(routed, "shard")
+    demand = count_by_number(routed, "shard")
     per_core = max(MIN_QUERIES_PER_TILE, sum(demand) / routed.sparkSession.sparkContext.defaultParallelism)
     return [max(math.ceil(asked / SHARD_ROWS), round(asked / per_core)) for asked in demand]
 
 
-def _count_by(rows: DataFrame, number: str) -> list[int]:
-    counts = dict(rows.groupBy(number).count().collect())
-    return [counts.get(value, 0) for value in range(max(counts, default=0) + 1)]
-
-
 def _pick(values: Iterable[int], position: Column) -> Column:
     return F.get(array_literal(values, "bigint"), position.cast("int"))
 

@@ -135,6 +135,7 @@ def last_validation_confusion(samples: DataFrame) -> DataFrame:
     """The confusion matrix of each run's last validation pass, with row and column shares."""
     validated = samples.where(F.col("split") == "val")
     cells = validated.groupBy("run_id", "label", "predicted_label", "epoch").agg(F.count("*").alias("samples"))
+    # The windows see only a run's matrix cells, however many samples it has.
     recency = F.rank().over(Window.partitionBy("run_id").orderBy(F.desc("epoch")))
     last = cells.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
     shares = {"share_of_label": "label", "share_of_predicted": "predicted_label"}

@@ -36,13 +36,22 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     Rows are sorted into ranges and counted within each. Only one count per range is collected,
     to shift every range by the rows before it.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranged = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
-    part = F.shiftright(name, _LOCAL_BITS).cast("int")
-    sizes = dict(ranged.groupBy(part).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = F.get(array_literal(starts, "bigint"), part)
-    return ranged.withColumn(name, start + F.col(name).bitwiseAND((1 << _LOCAL_BITS) - 1))
+    placed = materialize(place_in_partitions(rows.repartitionByRange(*order).sortWithinPartitions(*order)))
+    starts = accumulate(count_by_number(placed, "_part"), initial=0)
+    start = F.get(array_literal(starts, "bigint"), F.col("_part"))
+    return placed.select(*rows.columns, (start + F.col("_place_in_part")).alias(name))
+
+
+def place_in_partitions(rows: DataFrame) -> DataFrame:
+    """Add each row's ``_part`` and its ``_place_in_part`` from 0. They repeat only for sorted or stored rows."""
+    place = F.monotonically_increasing_id().bitwiseAND((1 << _LOCAL_BITS) - 1)
+    return rows.withColumns({"_part": F.spark_partition_id(), "_place_in_part": place})
+
+
+def count_by_number(rows: DataFrame, number: str) -> list[int]:
+    """How many rows have each ``number`` from 0, for numbers of partitions, shards or cells, which are few."""
+    counts = dict(rows.groupBy(number).count().collect())
+    return [counts.get(value, 0) for value in range(max(counts, default=0) + 1)]
 
 
 def number_within(rows: DataFrame, keys: Sequence[str], order: Order, name: str, size: str) -> DataFrame:

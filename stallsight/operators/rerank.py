@@ -48,12 +48,14 @@ def describe_impressions(
 
     Only events received strictly before the request count, so no feature can leak the click.
     """
-    named = sized(listings.select("product_id", "label", "product_name"))
+    # A listing's position stands in for its id on the events, which are shuffled and sorted several times.
+    named = sized(listings.select("product_id", F.col("row_pos").alias("listing"), "label", "product_name"))
     shown = materialize(_with_text_overlap(impressions, requests, named))
-    events = interactions.select("event_id", "user_id", "product_id", F.col("received_at").alias("at")).distinct()
-    events = materialize(lookup_join(events, named.select("product_id", "label"), ["product_id"]).drop("event_id"))
+    events = interactions.select("event_id", "user_id", "product_id", F.col("received_at").alias("at"))
+    events = lookup_join(events, named.select("product_id", "listing", "label"), ["product_id"])
+    events = materialize(events.drop("product_id").distinct().drop("event_id"))
     return (
-        count_earlier(shown, events, "product_id", "at", {"popularity": []})
+        count_earlier(shown, events, "listing", "at", {"popularity": []})
         .join(_affinities(shown, events), _RESULT, "left")
         .join(_distances(shown, query_vectors, listing_vectors), _RESULT, "left")
         .fillna(0.0, "affinity")

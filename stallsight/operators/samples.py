@@ -84,9 +84,9 @@ def find_missing_pictures(samples: DataFrame, checked_files: DataFrame, folder:
     found = checked_files.groupBy(F.col("stem").alias("image_id")).agg(
         F.coalesce(F.max(F.when(expected, F.col("status"))), F.lit("other_extension")).alias("reason")
     )
-    judged = samples.join(found, "image_id", "left").fillna("no_file", "reason").where(F.col("reason") != "ok")
+    marked = samples.join(found, "image_id", "left").fillna("no_file", "reason").where(F.col("reason") != "ok")
     path = F.concat(F.lit(f"{folder.rstrip('/')}/"), picture_file_name(F.col("image_id")))
-    return judged.select("image_id", "label", path.alias("expected_path"), "reason")
+    return marked.select("image_id", "label", path.alias("expected_path"), "reason")
 
 
 def audit_coverage(**sources: DataFrame) -> DataFrame:

@@ -30,7 +30,10 @@ class Corpus(NamedTuple):
         return lookup_join(counts, self.vocabulary, ["token"]).withColumn("tf_idf", F.col("term_count") * F.col("idf"))
 
     def term_vectors(self, counts: DataFrame, key: str) -> DataFrame:
-        """One row per ``key`` with its weighted ``terms``; a text without a telling token gives none."""
+        """One row per ``key`` with its weighted ``terms``; a text without a telling token gives none.
+
+        A list is never longer than the one text it was cut from.
+        """
         weighted = self.weigh(counts).where(F.col("tf_idf") > 0)
         term = F.struct("token", F.col("tf_idf").alias("weight"))
         return weighted.groupBy(key).agg(F.sort_array(F.collect_list(term)).alias("terms"))

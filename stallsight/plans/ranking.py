@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.operators import rerank
 from stallsight.operators.checks import usable
+from stallsight.operators.joins import lookup_join
 from stallsight.operators.recommend import category_affinity, count_interest
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches
 from stallsight.plans.site import Site
-from stallsight.workspace import materialize, output_folder
+from stallsight.workspace import materialize, output_folder, sized
 
 _RESULT = ("request_id", "slot", "product_id", "clicked")
 _DAY_MICROSECONDS = 24 * 3600 * 10**6
@@ -20,11 +21,13 @@ def personalized_rank(
 ) -> DataFrame:
     """Re-rank the listings nearest to each query vector by the searching user's category preferences."""
     site = Site(spark, data_dir, reuse)
-    queries = as_queries(usable(site.vector_requests), "request_id", "query_vector", "user_id")
+    queries = sized(as_queries(usable(site.vector_requests), "request_id", "query_vector", "user_id"))
     items = as_items(site.listing_vectors, "product_id", "embedding", "label")
     matches = best_matches(queries, items, candidates, decimals=6)
     nearest = named_matches(matches, "request_id", "product_id", "user_id", "label", "distance")
-    affinity = category_affinity(count_interest(site.table("interactions"), site.listing_labels))
+    searchers = queries.frame.select("user_id").distinct()
+    history = lookup_join(site.table("interactions"), searchers, ["user_id"], "semi")
+    affinity = category_affinity(count_interest(history, site.listing_labels))
     ranked = rerank.personalize(nearest, affinity, k)
     return ranked.select("request_id", "rank", "product_id", "distance", "affinity", "adjusted_distance")
 

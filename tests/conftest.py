@@ -17,7 +17,12 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests run thousands of tiny queries, so bookkeeping per query is kept down.
         .config("spark.sql.ui.retainedExecutions", "1")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.buffer.pageSize", "1m")
         # Far from UTC, so that a result that leans on the session's time zone shows up.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()

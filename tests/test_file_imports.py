@@ -11,11 +11,11 @@ import pytest
 from stallsight.functions.text import NULL_WORDS
 from stallsight.plans import imports
 from stallsight.plans.site_sql import CATEGORY_LABELS_SQL, LABELLED_LISTINGS_SQL, VECTOR_INDEX_SQL
+from stallsight.sources import embedding_files
 from stallsight.sources.csv_exports import IMAGE_HEADERS, PRODUCT_HEADERS, read_image_exports
-from stallsight.sources.embedding_files import read_embedding_files
 from stallsight.sources.sinks import KeyedTable, read_output
-from stallsight.workspace import local_table
-from tests.support import assert_same_rows, at, keyed, load, run_sql, tuples, vector, write_tables
+from stallsight.workspace import local_table, materialize
+from tests.support import assert_same_rows, at, keyed, load, run_sql, stored_text, tuples, vector, write_tables
 
 HEADER = "id,product_name,category,product_description,price,location\n"
 
@@ -206,11 +206,21 @@ def test_odd_embedding_files(spark):
         '""',
     ]
     files = {str(number): content for number, content in enumerate(good + broken)}
-    found, rejected = read_embedding_files(as_files(spark, files))
+    found, rejected = embedding_files.read_embedding_files(as_files(spark, files))
     assert_same_rows(found.drop("modified_at"), expected_embeddings(files))
     assert sorted(files[path] for path in keyed(rejected, "file_path")) == sorted(broken)
 
 
+def test_every_exported_file_is_one_json_object(spark, out, monkeypatch):
+    monkeypatch.setattr(embedding_files, "IMAGES_PER_FILE", 3)
+    vectors = {f'{{"é\n{number}}}': [number, -0.5] for number in range(26)}
+    rows = local_table(spark, vectors.items(), "image_id string, embedding array<float>").repartition(4)
+    folder = embedding_files.write_embedding_files(materialize(rows), out)
+    objects = [json.loads(content) for content in stored_text(folder)]
+    assert max(map(len, objects)) == 3
+    assert sorted(entry for found in objects for entry in found.items()) == sorted(vectors.items())
+
+
 def test_index_merge_ignores_the_order_of_delivery(spark, tmp_path):
     def deliver(out, name, hour, **vectors):
         content = json.dumps({image: vector(value) for image, value in vectors.items()})
