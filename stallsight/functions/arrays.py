@@ -43,6 +43,13 @@ def positions_in(values: ArrowColumn, known: ArrowColumn) -> np.ndarray:
     return pc.index_in(contiguous(values), contiguous(known)).fill_null(-1).to_numpy()
 
 
+def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """The ascending positions of every distinct value, in the order of the values."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
+
+
 def first_per_row(rows: np.ndarray, costs: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
     """Indices of each row's ``k`` cheapest entries of a sparse matrix, ties to the smaller column."""
     order = np.lexsort((columns, costs, rows))

@@ -13,7 +13,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 
-from stallsight.functions.arrays import positions_in, to_matrix, unnest
+from stallsight.functions.arrays import positions_by_value, positions_in, to_matrix, unnest
 
 # Maps query rows (counted within the screened slice) and item columns to the cost and the measure's outputs.
 Exact = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -133,26 +133,6 @@ class SquaredDistance(_VectorMeasure):
         return floor, exact
 
 
-class ProbedDistance(SquaredDistance):
-    """Squared distance to the items whose ``cell`` is among the query's ``cells``; others are skipped."""
-
-    def __init__(self, queries: pa.Table, items: pa.Table):
-        super().__init__(queries, items)
-        self._probing, probed = unnest(queries["cells"])
-        self._probed = probed.to_numpy()
-        self._members = _positions_by_value(items["cell"].to_numpy())
-
-    def _products(self, rows: slice, factor: float) -> np.ndarray:
-        queries, items = self._current.queries[rows] * factor, self._current.items
-        products = np.full((len(queries), len(items)), np.inf, dtype=items.dtype)
-        probes = slice(*np.searchsorted(self._probing, (rows.start, rows.stop)))
-        for cell, found in _positions_by_value(self._probed[probes]).items():
-            if cell in self._members:
-                askers, members = self._probing[probes][found] - rows.start, self._members[cell]
-                products[askers[:, None], members] = queries[askers] @ items[members].T
-        return products
-
-
 class InnerProduct(_VectorMeasure):
     """The dot product, higher being better."""
 
@@ -195,7 +175,7 @@ class WordMatch:
         self._query_words = positions_in(query_words, vocabulary)
         self._postings = {
             word: (item_rows[posted], item_weights[posted])
-            for word, posted in _positions_by_value(positions_in(item_words, vocabulary)).items()
+            for word, posted in positions_by_value(positions_in(item_words, vocabulary)).items()
         }
         self.costly = np.zeros(items.num_rows, dtype=bool)
 
@@ -206,7 +186,7 @@ class WordMatch:
         scores = np.zeros((rows.stop - rows.start, len(self.costly)))
         terms = slice(*np.searchsorted(self._query_rows, (rows.start, rows.stop)))
         askers, weights = self._query_rows[terms] - rows.start, self._query_weights[terms]
-        for word, asked in _positions_by_value(self._query_words[terms]).items():
+        for word, asked in positions_by_value(self._query_words[terms]).items():
             if word in self._postings:
                 holders, their_weights = self._postings[word]
                 scores[askers[asked, None], holders] += weights[asked, None] * their_weights
@@ -271,12 +251,6 @@ def _first_copies(matrix: np.ndarray) -> np.ndarray:
     return original
 
 
-def _positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
-
-
 def _unit_terms(table: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Row, word and weight of every term, scaled so that each row has length 1."""
     rows, terms = unnest(table["terms"])

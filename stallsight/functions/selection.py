@@ -1,6 +1,7 @@
 """Picking each query's best items within one tile, by filtering on bounds and refining what is left."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,22 +17,47 @@ _PAIRS_PER_TRUE_COST = 100
 _FEW_RIVALS = 16
 
 
-def closest_pairs(
-    measure: Measure, queries: int, k: int, decimals: int | None = None, rule_out: RuleOut | None = None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows, columns and values (cost, then outputs) of each query's ``k`` cheapest items, best first.
+class Pairs(NamedTuple):
+    """Query ``rows`` and item ``columns``, with their cost and the measure's outputs as the rows of ``values``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+
+def no_pairs(measure: type[Measure]) -> Pairs:
+    """An empty result of the right shape."""
+    return Pairs(np.empty(0, dtype=np.intp), np.empty(0, dtype=np.intp), np.empty((1 + len(measure.outputs), 0)))
+
 
-    Costs that agree to ``decimals`` are ties, and ties go to the smaller column.
+def best_of(parts: Sequence[Pairs], k: int) -> Pairs:
+    """Each query's ``k`` cheapest pairs out of several sets, best first, ties going to the smaller column."""
+    rows, columns, values = (np.concatenate(pieces, axis=-1) for pieces in zip(*parts))
+    best = first_per_row(rows, values[0], columns, k)
+    return Pairs(rows[best], columns[best], values[:, best])
+
+
+def closest_pairs(
+    measure: Measure,
+    queries: int,
+    k: int,
+    decimals: int | None = None,
+    rule_out: RuleOut | None = None,
+    ceilings: np.ndarray | None = None,
+) -> Pairs:
+    """Each query's ``k`` cheapest items, best first. Costs that agree to ``decimals`` are ties.
+
+    Items that cost as much as a query's entry in ``ceilings``, or more, may be left out.
     """
+    ceilings = np.full(queries, measure.ceiling) if ceilings is None else ceilings
     step = max(1, _SCREENED_PAIRS // len(measure.costly))
     slices = (slice(start, min(start + step, queries)) for start in range(0, queries, step))
-    parts = [_closest_in_slice(measure, rows, k, decimals, rule_out) for rows in slices]
-    return tuple(np.concatenate(pieces, axis=-1) for pieces in zip(*parts))
+    return best_of([_closest_in_slice(measure, rows, k, decimals, rule_out, ceilings[rows]) for rows in slices], k)
 
 
 def _closest_in_slice(
-    measure: Measure, span: slice, k: int, decimals: int | None, rule_out: RuleOut | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    measure: Measure, span: slice, k: int, decimals: int | None, rule_out: RuleOut | None, ceilings: np.ndarray
+) -> Pairs:
     """Take the ``k`` lowest bounds as favourites, then check every rival whose bound could still beat one."""
 
     def comparable(costs: np.ndarray) -> np.ndarray:
@@ -45,7 +71,7 @@ def _closest_in_slice(
         floor, exact = measure.screen(span)
         if rule_out:
             rule_out(floor, span)
-        rows, columns = _take_lowest(floor, k, measure.ceiling)
+        rows, columns = _take_lowest(floor, k, ceilings)
         values = exact(rows, columns)
         worst, last_column = np.full(len(floor), -np.inf), np.zeros(len(floor), dtype=np.intp)
         np.maximum.at(worst, rows, values[0])
@@ -62,20 +88,18 @@ def _closest_in_slice(
 
     rival_values = exact(rivals, rival_columns)
     wins = could_win(rival_values[0])
-    rows, columns = np.concatenate([rows, rivals[wins]]), np.concatenate([columns, rival_columns[wins]])
-    values = np.concatenate([values, rival_values[:, wins]], axis=1)
-    values[0] = comparable(values[0])
-    best = first_per_row(rows, values[0], columns, k)
-    return rows[best] + span.start, columns[best], values[:, best]
+    values[0], rival_values[0] = comparable(values[0]), comparable(rival_values[0])
+    winners = Pairs(rivals[wins] + span.start, rival_columns[wins], rival_values[:, wins])
+    return best_of([Pairs(rows + span.start, columns, values), winners], k)
 
 
-def _take_lowest(floor: np.ndarray, k: int, ceiling: float) -> tuple[np.ndarray, np.ndarray]:
-    """Find and blank out up to ``k`` of each row's lowest entries that lie below the ceiling."""
+def _take_lowest(floor: np.ndarray, k: int, ceilings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Find and blank out up to ``k`` of each row's lowest entries that lie below its ceiling."""
     everyone = np.arange(len(floor))
     rows, columns = [], []
     for _ in range(min(k, floor.shape[1])):
         lowest = floor.argmin(axis=1)
-        allowed = floor[everyone, lowest] < ceiling
+        allowed = floor[everyone, lowest] < ceilings
         floor[everyone, lowest] = np.inf
         rows.append(everyone[allowed])
         columns.append(lowest[allowed])

@@ -7,11 +7,15 @@ from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.functions.measures import ProbedDistance
+from stallsight.functions.arrays import from_matrix, positions_by_value, to_matrix, unnest
+from stallsight.functions.measures import SquaredDistance
 from stallsight.functions.seeded import DEFAULT_SEED
+from stallsight.functions.selection import Pairs, best_of, closest_pairs, no_pairs
 from stallsight.functions.vectors import array_literal
 from stallsight.operators.cells import nearest_cells, rough_cells
 from stallsight.operators.ranking import count_by_number, top_k
@@ -75,16 +79,18 @@ class CellIndex:
         centres = spark.read.schema("cell int, centre array<double>, first_shard int, last_shard int")
         return cls(vectors.parquet(f"{folder}/vectors"), sized(centres.parquet(f"{folder}/centres")))
 
-    def search(self, queries: DataFrame, k: int = NEIGHBORS, probes: int | None = None) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = NEIGHBORS, probes: int | None = None, others_only: bool = False
+    ) -> DataFrame:
         """About the ``k`` nearest images of each ``query_id`` and ``vector``, with their true ``distance``.
 
-        A query with an ``owner`` never finds the image of that id. More ``probes`` (cells per query)
+        With ``others_only`` a query never finds the image of its own id. More ``probes`` (cells per query)
         miss fewer neighbours. At least ``k + 1`` are taken, which guarantees a full answer.
         """
         if k > MAX_NEIGHBORS:
             raise ValueError(f"the index answers with at most {MAX_NEIGHBORS} neighbours")
-        items = as_items(self.vectors, "image_id", "embedding", F.col("image_id").alias("owner"), "cell", "shard")
-        search = TileSearch.between(queries, items.drop("shard"), k, ProbedDistance)
+        items = as_items(self.vectors, "image_id", "embedding", "cell", "shard")
+        search = _CellSearch.between(queries, items.drop("shard"), k + 1 if others_only else k, SquaredDistance)
         if not self.centres.rows:
             return search.merge(local_table(queries.sparkSession, [], search.schema))
 
@@ -94,7 +100,10 @@ class CellIndex:
         start, count = _pick(accumulate(tiles, initial=0), F.col("shard")), _pick(tiles, F.col("shard"))
         asking = routed.withColumn("tile", start + F.pmod(F.xxhash64("query_id"), count))
         asked = items.where(count > 0).withColumn("tile", F.explode(F.sequence(start, start + count - 1)))
-        return search.merge(reduce_tiles(asking, asked, max(sum(tiles), 1), search, search.schema))
+        winners = reduce_tiles(asking, asked, max(sum(tiles), 1), search, search.schema)
+        if others_only:
+            winners = winners.where(F.col("query_id") != F.col("item_id"))
+        return replace(search, k=k).merge(winners)
 
     def _route(self, queries: DataFrame, probes: int) -> DataFrame:
         """Add each query's nearest ``cells``, and repeat it once for every ``shard`` that holds any of them."""
@@ -106,6 +115,32 @@ class CellIndex:
         return probing.withColumn("shard", F.explode(F.array_distinct(shards)))
 
 
+class _CellSearch(TileSearch):
+    """Searches a tile cell by cell, each with just the queries that probe it and can still gain from it."""
+
+    def _choose(self, queries: pa.Table, items: pa.Table) -> Pairs:
+        probing, probed = unnest(queries["cells"])
+        members = positions_by_value(items["cell"].to_numpy())
+        query_vectors, item_vectors = to_matrix(queries["vector"]), to_matrix(items["vector"])
+        best_costs = np.full((queries.num_rows, self.k), np.inf)
+        found = [no_pairs(self.measure)]
+        for cell, probes in positions_by_value(probed.to_numpy()).items():
+            if cell in members:
+                askers = probing[probes]
+                measure = self.measure(_as_table(query_vectors[askers]), _as_table(item_vectors[members[cell]]))
+                to_beat = np.nextafter(best_costs[askers, -1], np.inf)
+                rows, columns, values = closest_pairs(measure, len(askers), self.k, ceilings=to_beat)
+                found.append(Pairs(askers[rows], members[cell][columns], values))
+                costs = np.full((len(askers), self.k), np.inf)
+                costs[rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = values[0]
+                best_costs[askers] = np.sort(np.hstack([best_costs[askers], costs]))[:, : self.k]
+        return best_of(found, self.k)
+
+
+def _as_table(vectors: np.ndarray) -> pa.Table:
+    return pa.table({"vector": from_matrix(vectors)})
+
+
 def _cell_starts(centres: Sized, sizes: list[int], seed: int) -> list[int]:
     """Where each cell begins. Close cells are laid next to each other, so that a query's probes hit few shards."""
     shards, regions = math.ceil(sum(sizes) / SHARD_ROWS), {}

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stallsight.functions.arrays import positions_in
 from stallsight.functions.measures import Measure, SquaredDistance
-from stallsight.functions.selection import RuleOut, closest_pairs
+from stallsight.functions.selection import Pairs, RuleOut, closest_pairs, no_pairs
 from stallsight.functions.vectors import EMBEDDING_LENGTH, array_literal, squared_distance
 from stallsight.operators import joins, tiles
 from stallsight.operators.ranking import top_k
@@ -162,30 +162,31 @@ class TileSearch:
         return cls(k, measure, decimals, *names, T.StructType(of_queries + of_items + outputs))
 
     def __call__(self, queries: pa.Table, items: pa.Table) -> pa.Table:
-        schema = to_arrow_schema(self.schema)
         items = items.sort_by("item_id")
-        queries, rule_out = _exclusions(queries, items)
+        rows, columns, values = self._choose(queries, items)
+        asking, found = queries.select(self.query_columns).take(rows), items.select(self.item_columns).take(columns)
+        return pa.Table.from_arrays([*asking.columns, *found.columns, *values], schema=to_arrow_schema(self.schema))
+
+    def _choose(self, queries: pa.Table, items: pa.Table) -> Pairs:
+        places, barred = np.arange(queries.num_rows), None
+        if "barred_id" in queries.column_names:
+            is_query, barred = queries["barred_id"].is_null(), queries.select(["query_id", "barred_id"]).drop_null()
+            places, queries = places[is_query.to_numpy()], queries.filter(is_query)
         if not queries.num_rows:
-            return schema.empty_table()
-        measure = self.measure(queries, items)
-        rows, columns, values = closest_pairs(measure, queries.num_rows, self.k, self.decimals, rule_out)
-        carried = (
-            queries.select(self.query_columns).take(rows).columns
-            + items.select(self.item_columns).take(columns).columns
-        )
-        return pa.Table.from_arrays([*carried, *values], schema=schema)
+            return no_pairs(self.measure)
+        rule_out = _exclusions(queries, items, barred)
+        pairs = closest_pairs(self.measure(queries, items), queries.num_rows, self.k, self.decimals, rule_out)
+        return pairs._replace(rows=places[pairs.rows])
 
     def merge(self, winners: DataFrame) -> DataFrame:
         """Keep the best ``k`` of each query's winners from all tiles."""
         return top_k(winners, ["query_id"], ["_cost", "item_id"], self.k).drop("_cost")
 
 
-def _exclusions(queries: pa.Table, items: pa.Table) -> tuple[pa.Table, RuleOut]:
-    """Separate a tile's queries from its barred pairs, and return what blanks out forbidden matches."""
+def _exclusions(queries: pa.Table, items: pa.Table, barred: pa.Table | None) -> RuleOut:
+    """What blanks out a tile's barred pairs and the pairs with one owner."""
     barred_rows = barred_columns = np.empty(0, dtype=np.intp)
-    if "barred_id" in queries.column_names:
-        barred = queries.select(["query_id", "barred_id"]).drop_null()
-        queries = queries.filter(queries["barred_id"].is_null())
+    if barred is not None:
         barred_rows = positions_in(barred["query_id"], queries["query_id"])
         barred_columns = positions_in(barred["barred_id"], items["item_id"])
         order = np.argsort(barred_rows)
@@ -200,4 +201,4 @@ def _exclusions(queries: pa.Table, items: pa.Table) -> tuple[pa.Table, RuleOut]:
         if owners:
             floor[owners[0][rows, None] == owners[1]] = np.inf
 
-    return queries, rule_out
+    return rule_out

@@ -148,8 +148,9 @@ def ann_self_top5(
 ) -> DataFrame:
     """Find about the nearest other images of every image, looking only into the ``probes`` nearest cells."""
     index = sized(Site(spark, data_dir, reuse).index)
-    queries = as_queries(index.frame, "image_id", "embedding", F.col("image_id").alias("owner"))
-    return named_matches(CellIndex.build(index, seed).search(queries, k, probes), "image_id", "neighbor_id", "distance")
+    queries = as_queries(index.frame, "image_id", "embedding")
+    matches = CellIndex.build(index, seed).search(queries, k, probes, others_only=True)
+    return named_matches(matches, "image_id", "neighbor_id", "distance")
 
 
 def ann_requests_top5(
