@@ -43,7 +43,7 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
 
 def place_in_partitions(rows: DataFrame) -> DataFrame:
-    """Add each row's ``_part`` and its ``_place_in_part`` from 0. They repeat only for sorted or stored rows."""
+    """Add each row's ``_part`` and its ``_place_in_part`` from 0. They are stable for materialised rows only."""
     place = F.monotonically_increasing_id().bitwiseAND((1 << _LOCAL_BITS) - 1)
     return rows.withColumns({"_part": F.spark_partition_id(), "_place_in_part": place})
 

@@ -88,8 +88,8 @@ SELECT policy, split, label, root_category, count(*) AS samples,
        count(*) / sum(count(*)) OVER (PARTITION BY policy, label) AS share_of_label,
        count(*) / sum(count(*)) OVER (PARTITION BY policy, split) AS share_of_split
 FROM (
-    SELECT 'stratified' AS policy, * FROM ({STRATIFIED_SPLIT_SQL}) UNION ALL SELECT 'uniform', *
-    FROM ({UNIFORM_SPLIT_SQL})
+    SELECT 'stratified' AS policy, * FROM ({STRATIFIED_SPLIT_SQL})
+    UNION ALL SELECT 'uniform', * FROM ({UNIFORM_SPLIT_SQL})
 )
 JOIN ({CATEGORY_LABELS_SQL}) USING (label)
 GROUP BY policy, split, label, root_category

@@ -10,8 +10,6 @@ from stallsight.sources.sinks import KeyedTable, write_table
 from stallsight.sources.tables import spread
 from stallsight.workspace import materialize, output_folder
 
-SERIES_SCHEMA = "run_id string, tag string, step bigint, value double"
-
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_samples(spread(Site(spark, data_dir).table("training_scores"), "record_id"))
@@ -46,15 +44,12 @@ def epoch_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return report
 
 
-def stored_series(spark: SparkSession, out: str) -> KeyedTable:
-    """The series of all runs that ``metric_series`` has stored in ``out``."""
-    return KeyedTable(spark, f"{out}/metric_series", SERIES_SCHEMA, ["run_id"], groups=True)
-
-
 def metric_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the series that training dashboards plot, and replace these runs, and no others, in ``metric_series``."""
     series = metrics.dashboard_series(_batches(spark, data_dir))
-    stored_series(spark, output_folder(spark, out_dir)).upsert(series)
+    path = f"{output_folder(spark, out_dir)}/metric_series"
+    schema = "run_id string, tag string, step bigint, value double"
+    KeyedTable(spark, path, schema, ["run_id"], groups=True).upsert(series)
     return series
 
 

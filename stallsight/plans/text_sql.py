@@ -8,9 +8,8 @@ def _tf_idf_sql(text: str) -> str:
     SELECT product_id, token, count(*) AS term_count, count(*) OVER (PARTITION BY token) AS doc_count,
            term_count * ln((documents + 1) / (doc_count + 1)) AS tf_idf
     FROM (
-        SELECT product_id, documents, unnest({tokens_sql(text)}) AS token FROM (
-            SELECT *, count(*) OVER () AS documents FROM ({LABELLED_LISTINGS_SQL})
-        )
+        SELECT product_id, documents, unnest({tokens_sql(text)}) AS token
+        FROM (SELECT *, count(*) OVER () AS documents FROM ({LABELLED_LISTINGS_SQL}))
     )
     GROUP BY product_id, token, documents
     """
@@ -54,10 +53,9 @@ FROM (
     SELECT request_id, product_id, image_score, coalesce(words.score, 0) AS text_score,
            (image_score + text_score) / 2 AS score
     FROM (
-        SELECT request_id, product_id, coalesce(
-            list_dot_product(asked,
-                embedding) / nullif(sqrt(list_dot_product(asked, asked) * list_dot_product(embedding, embedding)), 0), 0
-        ) AS image_score
+        SELECT request_id, product_id,
+               sqrt(list_dot_product(asked, asked) * list_dot_product(embedding, embedding)) AS lengths,
+               coalesce(list_dot_product(asked, embedding) / nullif(lengths, 0), 0) AS image_score
         FROM (SELECT request_id, query_vector::DOUBLE[] AS asked FROM ({VECTOR_QUERIES_SQL})), ({LISTING_VECTORS_SQL})
     )
     LEFT JOIN ({_word_scores_sql(VECTOR_QUERIES_SQL)}) words USING (request_id, product_id)

@@ -8,6 +8,7 @@ one writer at a time.
 
 from __future__ import annotations
 
+import json
 import re
 import secrets
 from collections.abc import Iterator, Sequence
@@ -28,6 +29,7 @@ CHANGE_SETS_PER_SNAPSHOT = 16
 
 _VERSION = re.compile(r"v(\d{8})(-changes)?")
 _COMPLETE = "_SUCCESS"
+_LAYOUT = "_layout.json"
 
 
 def next_version(spark: SparkSession, path: str) -> str:
@@ -62,7 +64,7 @@ def is_stored(spark: SparkSession, path: str) -> bool:
 
 
 def current_version(spark: SparkSession, path: str) -> str:
-    """The folder that holds the current content of an output."""
+    """The folder that holds the current content of an output that is always written whole."""
     live = live_versions(spark, path)
     if not live:
         raise FileNotFoundError(f"nothing is stored at {path}; run the job that writes it first")
@@ -93,7 +95,9 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 
 def read_output(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read the current rows of a table that ``write_table`` stored."""
+    """Read the current rows of a stored table, upserts included. Giving its ``schema`` saves looking it up."""
+    if files.exists(spark, f"{path}/{_LAYOUT}"):
+        return KeyedTable(spark, path, **json.loads(files.read_bytes(spark, f"{path}/{_LAYOUT}"))).read()
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(current_version(spark, path))
 
@@ -155,6 +159,9 @@ class KeyedTable:
             self.replace(self.read())
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
+        if not files.exists(self._spark, f"{self._path}/{_LAYOUT}"):
+            layout = {"schema": self._schema.toDDL(), "key": self._key, "groups": self._groups}
+            files.publish_bytes(self._spark, f"{self._path}/{_LAYOUT}", json.dumps(layout).encode())
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         if self._groups:
             typed = typed.hint("rebalance", *self._key)

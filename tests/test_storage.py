@@ -68,7 +68,7 @@ def test_upserts_are_folded_into_a_snapshot_now_and_then(spark, out, monkeypatch
         changes = {0: step, step % 4 + 1: -step}
         table.upsert(local_table(spark, changes.items(), schema))
         expected |= changes
-        assert tuples(table.read()) == sorted(expected.items())
+        assert tuples(table.read()) == tuples(read_output(spark, out)) == sorted(expected.items())
         assert len(live_versions(spark, out)) <= 3
     assert tuples(table.read(local_table(spark, [(0,), (0,), (9,)], "key int"))) == [(0, 6)]
 
@@ -110,4 +110,4 @@ def test_a_rerun_logs_only_new_epochs(spark, tmp_path, out):
 def test_a_rerun_replaces_the_series_of_its_own_runs_only(spark, tmp_path, out):
     first = metrics.metric_series(spark, scores_of(tmp_path / "first", {"kept": 2, "redone": 3}), out)
     second = metrics.metric_series(spark, scores_of(tmp_path / "second", {"redone": 1}), out)
-    assert tuples(metrics.stored_series(spark, out).read()) == tuples(first.where("run_id = 'kept'").union(second))
+    assert tuples(read_output(spark, f"{out}/metric_series")) == tuples(first.where("run_id = 'kept'").union(second))
