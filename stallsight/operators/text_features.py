@@ -1,5 +1,6 @@
 """TF-IDF weights over the whole vocabulary, and the sparse vectors that word search compares."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,10 @@ from stallsight.operators.joins import lookup_join
 from stallsight.workspace import Sized, materialize, sized
 
 
-def count_terms(rows: DataFrame, key: str, text: Column) -> DataFrame:
-    """One row per ``key`` and distinct ``token`` of its text, with its ``term_count``."""
-    return (
-        rows.select(key, F.explode(tokens(text)).alias("token"))
-        .groupBy(key, "token")
-        .agg(F.count("*").alias("term_count"))
-    )
+def count_terms(rows: DataFrame, key: str, words: Column) -> DataFrame:
+    """One row per ``key`` and distinct ``token`` of its ``words``, with its ``term_count``."""
+    occurrences = rows.select(key, F.explode(words).alias("token"))
+    return occurrences.groupBy(key, "token").agg(F.count("*").alias("term_count"))
 
 
 class Corpus(NamedTuple):
@@ -41,7 +39,19 @@ class Corpus(NamedTuple):
 
 def index_corpus(documents: DataFrame, key: str, text: Column) -> Corpus:
     """Count the words of all documents. A token's ``idf`` is ``ln((documents + 1) / (doc_count + 1))``."""
-    counts = materialize(count_terms(documents, key, text))
+    counts = materialize(count_terms(documents, key, tokens(text)))
     vocabulary = counts.groupBy("token").agg(F.count("*").alias("doc_count"))
     idf = F.log((documents.count() + 1) / (F.col("doc_count") + 1))
     return Corpus(counts, sized(vocabulary.withColumn("idf", idf)))
+
+
+def once_per_wording(requests: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Answer each distinct bag of typed words once, however many requests repeat it.
+
+    ``search`` turns rows of ``query_id`` and ``tokens`` into matches, which come back under the ``request_id``.
+    """
+    worded = requests.withColumn("tokens", F.sort_array(tokens(F.col("query_text"))))
+    worded = worded.withColumn("query_id", F.sha2(F.array_join("tokens", " "), 256))
+    matches = search(worded.select("query_id", "tokens").distinct())
+    answered = lookup_join(worded.select("request_id", "query_id"), matches, ["query_id"])
+    return answered.drop("query_id").withColumnRenamed("request_id", "query_id")

@@ -12,7 +12,7 @@ from stallsight.operators.checks import usable
 from stallsight.operators.embedding import classify
 from stallsight.operators.joins import shuffle_join
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches
-from stallsight.operators.text_features import count_terms, index_corpus
+from stallsight.operators.text_features import count_terms, index_corpus, once_per_wording
 from stallsight.operators.text_model import TEXT_VECTOR_LENGTH, TextModel, convolve, keep_known_tokens
 from stallsight.operators.training import Recipe, Shards, new_head, train
 from stallsight.operators.vector_index import fuse_vectors
@@ -135,10 +135,13 @@ def text_search_top5(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) ->
     """Answer typed searches with the listings whose words match best, by the cosine of TF-IDF weights."""
     site = Site(spark, data_dir)
     corpus = index_corpus(site.listings, "product_id", listing_text())
-    queries = corpus.term_vectors(count_terms(site.text_requests, "request_id", F.col("query_text")), "request_id")
-    items = corpus.term_vectors(corpus.counts, "product_id")
-    matches = best_matches(queries.toDF("query_id", "terms"), items.toDF("item_id", "terms"), k, WordMatch, decimals=9)
-    return named_matches(matches, "request_id", "product_id", "score")
+    items = corpus.term_vectors(corpus.counts, "product_id").withColumnRenamed("product_id", "item_id")
+
+    def search(typed: DataFrame) -> DataFrame:
+        queries = corpus.term_vectors(count_terms(typed, "query_id", F.col("tokens")), "query_id")
+        return best_matches(queries, items, k, WordMatch, decimals=9)
+
+    return named_matches(once_per_wording(site.text_requests, search), "request_id", "product_id", "score")
 
 
 def text_search_learned(
@@ -148,10 +151,12 @@ def text_search_learned(
     site, out = Site(spark, data_dir), output_folder(spark, out_dir)
     documents, _ = _learn_texts(site.listings, listing_text(), out, seed)
     vector = TextModel.load(spark, f"{out}/text_model").embed(F.col("tokens"))
-    typed = site.text_requests.select("request_id", tokens(F.col("query_text")).alias("tokens"))
-    queries = as_queries(keep_known_tokens(typed, "request_id", documents), "request_id", vector)
-    matches = best_matches(queries, as_items(documents, "product_id", vector), k, Cosine)
-    return named_matches(matches, "request_id", "product_id", "score")
+
+    def search(typed: DataFrame) -> DataFrame:
+        known = keep_known_tokens(typed, "query_id", documents)
+        return best_matches(as_queries(known, "query_id", vector), as_items(documents, "product_id", vector), k, Cosine)
+
+    return named_matches(once_per_wording(site.text_requests, search), "request_id", "product_id", "score")
 
 
 def multimodal_search(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, reuse: str | None = None) -> DataFrame:
@@ -159,7 +164,7 @@ def multimodal_search(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, re
     site = Site(spark, data_dir, reuse)
     corpus = index_corpus(site.listings, "product_id", listing_text())
     requests = materialize(usable(site.vector_requests))
-    typed = corpus.term_vectors(count_terms(requests, "request_id", F.col("query_text")), "request_id")
+    typed = corpus.term_vectors(count_terms(requests, "request_id", tokens(F.col("query_text"))), "request_id")
     queries = shuffle_join(requests, typed, ["request_id"], "left")
     items = shuffle_join(site.listing_vectors, corpus.term_vectors(corpus.counts, "product_id"), ["product_id"], "left")
     matches = best_matches(
