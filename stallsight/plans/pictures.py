@@ -84,9 +84,14 @@ def image_tensor_prepare(
     return pictures.readable(prepared if with_values else opened)
 
 
-def image_center_crop(spark: SparkSession, data_dir: str, size: int = PICTURE_SIZE, crop: int = CROP_SIZE) -> DataFrame:
-    """Scale the shorter side of every uploaded query picture to ``size`` and cut out its centre."""
-    return pictures.readable(pictures.center_crop(Site(spark, data_dir).uploads(), size, crop))
+def image_center_crop(
+    spark: SparkSession, data_dir: str, size: int = PICTURE_SIZE, crop: int = CROP_SIZE, with_pixels: bool = False
+) -> DataFrame:
+    """Scale the shorter side of every uploaded query picture to ``size`` and cut out its centre.
+
+    ``with_pixels`` adds the crop itself as PNG ``content``.
+    """
+    return pictures.readable(pictures.center_crop(Site(spark, data_dir).uploads(), size, crop, with_pixels))
 
 
 def image_augment(

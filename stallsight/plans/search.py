@@ -128,6 +128,24 @@ def similar_images_search(
     return _exact_answers(site, readable(uploads), k, "embedding")
 
 
+def folder_images_search(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    k: int = NEIGHBORS,
+    model: ImageModel | None = None,
+    reuse: str | None = None,
+) -> DataFrame:
+    """Search by picture with every readable file of ``image_files``, or of a real ``folder``, as a query."""
+    site = Site(spark, data_dir, reuse)
+    model = site.image_model(model, for_search=True)
+    embedded = readable(embed_pictures(site.picture_files(folder).select("file_name", "content"), model, crop=True))
+    matches = best_matches(
+        as_queries(embedded, "file_name", "embedding"), as_items(site.index, "image_id", "embedding"), k
+    )
+    return named_matches(matches, "file_name", "image_id", "distance")
+
+
 def index_cells_train(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED, reuse: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,10 @@ from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallsight.sources.tables import file_stream
+
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_text_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``file_path``, ``modified_at`` and ``content`` of every UTF-8 file below ``folder`` whose name fits."""
@@ -24,12 +28,21 @@ def read_picture_folder(spark: SparkSession, folder: str, hidden_files: bool = T
     Spark's file source leaves out empty files and names that start with ``.`` or ``_``. These are
     fetched through Arrow's file systems; turn ``hidden_files`` off where Arrow cannot reach the folder.
     """
-    found = spark.read.format("binaryFile").load(folder).select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("modificationTime").alias("modified_at"), "content"
-    )
+    found = _as_picture_files(spark.read.format("binaryFile").load(folder))
     return found.unionByName(_files_spark_skips(spark, folder)) if hidden_files else found
 
 
+def stream_picture_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that arrive in ``folder``, as a stream. Spark skips names that start with ``.`` or ``_``."""
+    reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
+    return _as_picture_files(reader.format("binaryFile").load(folder))
+
+
+def _as_picture_files(found: DataFrame) -> DataFrame:
+    name = F.substring_index("path", "/", -1)
+    return found.select(name.alias("file_name"), F.col("modificationTime").alias("modified_at"), "content")
+
+
 def _arrow_location(folder: str) -> tuple[FileSystem, str]:
     if ":/" not in folder:
         return LocalFileSystem(), folder

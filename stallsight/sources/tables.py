@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from stallsight.sources import files
 
@@ -42,17 +43,19 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files that takes them however old they are; by default Spark stops at a week."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream that picks up files as they are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
         # The file source watches folders and patterns only, so a single file is named by a pattern.
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path[:-1])
         path = f"{literal}[{path[-1]}]"
-    # By default, files that are a week older than the newest one seen would be skipped.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    return file_stream(spark, SCHEMAS[name], files_per_batch).parquet(path)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

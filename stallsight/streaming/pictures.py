@@ -9,6 +9,7 @@ from stallsight.operators.merging import effective_changes
 from stallsight.operators.pictures import is_cleanable, readable, unreadable
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches
 from stallsight.plans.site import Site
+from stallsight.sources.folders import stream_picture_folder
 from stallsight.sources.sinks import KeyedTable
 from stallsight.sources.tables import spread
 from stallsight.streaming.runner import Ledger, Pace, run_stream
@@ -72,10 +73,16 @@ def similar_images_stream(
 
 
 def image_ingest_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: ImageModel | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    model: ImageModel | None = None,
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Embed pictures as they arrive and keep each image's newest vector in ``current_vectors``.
 
+    The pictures come from the ``image_files`` table, or from a real ``folder`` if one is given.
     Neither a broken file nor an older one that comes late replaces a vector. Broken files go to ``unreadable_files``.
     """
     site, out = Site(spark, data_dir), output_folder(spark, out_dir)
@@ -95,6 +102,9 @@ def image_ingest_stream(
         arrived = readable(embedded).withColumn("image_id", file_stem(F.col("file_name")))
         vectors.upsert(effective_changes(vectors.read(arrived), arrived, "image_id", ["modified_at", "file_name"]))
 
-    files = site.stream("image_files", pace.files_per_batch).where(is_cleanable(F.col("file_name")))
-    run_stream(files, f"{out}/progress/current_vectors", ingest, pace)
+    if folder is None:
+        files = site.stream("image_files", pace.files_per_batch)
+    else:
+        files = stream_picture_folder(spark, folder, pace.files_per_batch)
+    run_stream(files.where(is_cleanable(F.col("file_name"))), f"{out}/progress/current_vectors", ingest, pace)
     return vectors.read()

@@ -208,7 +208,7 @@ def test_tensors(spark, site, out, size, with_values):
 
 
 def test_center_crop(spark, site):
-    found = keyed(pictures.image_center_crop(spark, site), "request_id")
+    found = keyed(pictures.image_center_crop(spark, site, with_pixels=True), "request_id")
     assert set(found) == set(range(len(PICTURES)))
     geometries = [
         (256, 256, 16, 16),
@@ -224,6 +224,7 @@ def test_center_crop(spark, site):
         crop = (
             slow.resized(pixels, width, height, slow.triangle_weight, rounded=False)[top : top + 224, left : left + 224]
         )
+        np.testing.assert_allclose(decode(found[number]["content"]).pixels, crop, atol=1)
         np.testing.assert_allclose(found[number]["channel_means"], crop.mean(axis=(0, 1)), atol=0.3)
         np.testing.assert_allclose(found[number]["diagonal"], crop[:, :, 1].diagonal(), atol=1)
 
@@ -320,24 +321,32 @@ def test_class_scores_of_pictures(spark, tiny_dir):
         assert row["predicted_label"] == scores.argmax()
 
 
+def nearest_by_brute_force(data_dir: str, key: str, uploads: dict) -> list[dict]:
+    weights, bias = saved_layer(data_dir, "features")
+    index = sorted(run_sql(data_dir, VECTOR_INDEX_SQL), key=lambda row: row["image_id"])
+    queries = np.float32([weights @ slow.grid_inputs(slow.middle_square(pixels)) + bias for pixels in uploads.values()])
+    return [
+        {key: query, "rank": rank, "image_id": index[position]["image_id"], "distance": distances[position]}
+        for query, distances in zip(uploads, all_distances(queries, matrix(index, "embedding")))
+        for rank, position in enumerate(np.argsort(distances, kind="stable")[:5], 1)
+    ]
+
+
 def test_search_by_picture(spark, small_dir, out):
-    weights, bias = saved_layer(small_dir, "features")
-    index = sorted(run_sql(small_dir, VECTOR_INDEX_SQL), key=lambda row: row["image_id"])
     requests = [row for row in load(small_dir, "search_requests").to_pylist() if row["endpoint"] == "similar_images"]
     uploads = readable_pictures(requests, "request_id", "image")
-    queries = np.stack(
-        [weights @ slow.grid_inputs(slow.middle_square(pixels)) + bias for pixels in uploads.values()]
-    ).astype(np.float32)
-    expected = [
-        {"request_id": request, "rank": rank, "image_id": index[position]["image_id"], "distance": distances[position]}
-        for request, distances in zip(uploads, all_distances(queries, matrix(index, "embedding")))
-        for rank, position in enumerate(np.argsort(distances, kind="stable")[:5], 1)
-    ]
+    expected = nearest_by_brute_force(small_dir, "request_id", uploads)
     assert_same_rows(search.similar_images_search(spark, small_dir, out), expected)
     refused = keyed(read_output(spark, f"{out}/unreadable_uploads"), "request_id")
     assert set(refused) == {row["request_id"] for row in requests} - set(uploads)
 
 
+def test_search_with_picture_files(spark, awkward_dir):
+    files = readable_pictures(load(awkward_dir, "image_files").to_pylist(), "file_name", "content")
+    expected = nearest_by_brute_force(awkward_dir, "file_name", files)
+    assert_same_rows(search.folder_images_search(spark, awkward_dir), expected)
+
+
 def mean_colour_network() -> bytes:
     """An ONNX file with a single pooling node, spelled out as protocol buffer fields."""
 

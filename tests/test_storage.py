@@ -6,12 +6,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from stallsight.plans import metrics
+from stallsight.plans import metrics, search
 from stallsight.sources import sinks
 from stallsight.sources.sinks import KeyedTable, live_versions, read_output, write_table
 from stallsight.streaming.runner import Ledger
 from stallsight.workspace import collect_at_most, local_table, materialize, output_folder, shared_folder
-from tests.support import at, stored_text, tuples, write_tables
+from tests.support import at, keyed, load, stored_text, tuples, write_tables
 
 
 def fake_session(master: str, folder: str | None) -> SimpleNamespace:
@@ -111,3 +111,14 @@ def test_a_rerun_replaces_the_series_of_its_own_runs_only(spark, tmp_path, out):
     first = metrics.metric_series(spark, scores_of(tmp_path / "first", {"kept": 2, "redone": 3}), out)
     second = metrics.metric_series(spark, scores_of(tmp_path / "second", {"redone": 1}), out)
     assert tuples(read_output(spark, f"{out}/metric_series")) == tuples(first.where("run_id = 'kept'").union(second))
+
+
+def test_rows_that_cannot_be_used_are_set_aside_once_with_their_reason(spark, awkward_dir, out):
+    requests = [row for row in load(awkward_dir, "search_requests").to_pylist() if row["endpoint"] == "vector_search"]
+    for job, name, key, rows in (
+        (metrics.sample_losses, "invalid_scores", "record_id", load(awkward_dir, "training_scores").to_pylist()),
+        (search.knn_requests_top5, "unusable_requests", "request_id", requests),
+    ):
+        used = {value for (value,) in tuples(job(spark, awkward_dir, out), key)}
+        refused = keyed(read_output(spark, f"{out}/{name}").dropna(subset="reason"), key)
+        assert refused and set(refused) == {row[key] for row in rows} - used

@@ -13,8 +13,8 @@ from stallsight.sources.sinks import KeyedTable
 from stallsight.sources.tables import SCHEMAS, table_path
 from stallsight.streaming import interactions, pictures, results_sql, training
 from stallsight.streaming.runner import Ledger, Pace
-from tests.picture_files import grid_inputs, readable_pictures
-from tests.support import assert_same_rows, keyed, load, run_sql, saved_layer, tuples
+from tests.picture_files import grid_inputs, noise, png, readable_pictures
+from tests.support import assert_same_rows, at, keyed, load, run_sql, saved_layer, tuples, write_tables
 
 
 @pytest.fixture
@@ -152,3 +152,22 @@ def test_each_image_keeps_the_vector_of_its_newest_readable_file(spark, eventful
         set(keyed(spark.read.parquet(f"{out}/unreadable_files"), "file_name"))
         == set(keyed(files, "file_name")) - set(vectors)
     )
+
+
+def test_pictures_arriving_in_a_real_folder(spark, tiny_dir, tmp_path, out):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+
+    def upload(name: str, content: bytes, time: int) -> list[tuple]:
+        (folder / name).write_bytes(content)
+        os.utime(folder / name, (time, time))
+        return tuples(pictures.image_ingest_stream(spark, tiny_dir, out, str(folder)), "image_id", "file_name")
+
+    assert upload("a.jpg", png(noise(2, 2)), 2000) == [("a", "a.jpg")]
+    assert upload("a.gif", png(noise(3, 3)), 1000) == [("a", "a.jpg")]
+    assert upload("a.png", png(noise(4, 4)), 3000) == [("a", "a.png")]
+
+
+def test_a_single_file_table_below_a_folder_with_pattern_characters(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "site [1] {a}", interactions=[(1, at(0), at(0), 7, "p", "view")])
+    assert tuples(interactions.user_recent_products_stream(spark, data_dir), "user_id") == [(7,)]
