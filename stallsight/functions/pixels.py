@@ -14,7 +14,10 @@ CHANNEL_STDS = (0.229, 0.224, 0.225)
 PICTURE_SIZE = 256
 CROP_SIZE = 224
 
-_KEPT_WEIGHT_MATRICES = 512
+# No filter looks further than this many pixels.
+_FILTER_REACH = 3
+_BAND = 32
+_KEPT_WEIGHTS = 512
 
 
 def lanczos(offsets: np.ndarray) -> np.ndarray:
@@ -31,38 +34,53 @@ def bilinear(offsets: np.ndarray) -> np.ndarray:
 
 
 class Resizer:
-    """Resamples pictures with one filter, as two matrix products. Weights are reused between pictures."""
+    """Resamples pictures with one filter, by matrix products. Weights are reused between pictures."""
 
     def __init__(self, kernel: Callable[[np.ndarray], np.ndarray]):
         self._kernel = kernel
-        self._kept: dict[tuple, np.ndarray] = {}
+        self._kept: dict[tuple, list[tuple[slice, np.ndarray]]] = {}
 
     def __call__(
         self, pixels: np.ndarray, width: int, height: int, columns: range | None = None, rows: range | None = None
     ) -> np.ndarray:
         """Resize to ``width × height``; with ``columns`` and ``rows`` only that part is computed."""
-        across = self._weights(pixels.shape[1], width, columns or range(width))
-        down = self._weights(pixels.shape[0], height, rows or range(height))
-        lines = pixels.transpose(0, 2, 1).astype(np.float32, order="C").reshape(-1, pixels.shape[1])
-        narrow = _to_levels(lines @ across.T).reshape(len(pixels), 3, -1).transpose(0, 2, 1)
-        return _to_levels(down @ narrow.reshape(len(pixels), -1)).astype(np.uint8).reshape(len(down), -1, 3)
-
-    def _weights(self, source: int, target: int, wanted: range) -> np.ndarray:
-        key = (source, target, wanted)
-        if key in self._kept:
-            return self._kept[key]
+        narrow = self._resample(_transposed(pixels), width, columns or range(width))
+        return self._resample(_transposed(narrow), height, rows or range(height))
+
+    def _resample(self, pixels: np.ndarray, target: int, wanted: range) -> np.ndarray:
+        """Bring the first axis to the ``target`` length, rounding and clipping to whole levels."""
+        key = (len(pixels), target, wanted)
+        if key not in self._kept:
+            if len(self._kept) >= _KEPT_WEIGHTS:
+                self._kept.clear()
+            # When shrinking, each band of the result depends on a small part of the source only.
+            step = _BAND if len(pixels) > target else len(wanted)
+            bands = (wanted[start : start + step] for start in range(0, len(wanted), step))
+            self._kept[key] = [self._weights(len(pixels), target, band) for band in bands]
+        lines = pixels.reshape(len(pixels), -1)
+        levels = [_to_levels(weights @ lines[span].astype(np.float32)) for span, weights in self._kept[key]]
+        return np.concatenate(levels).reshape(len(wanted), -1, 3)
+
+    def _weights(self, source: int, target: int, band: range) -> tuple[slice, np.ndarray]:
         scale = source / target
-        centres = (np.arange(wanted.start, wanted.stop)[:, None] + 0.5) * scale
-        weights = self._kernel((np.arange(source) + 0.5 - centres) / max(scale, 1.0))
-        weights = (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
-        if source <= target and len(self._kept) < _KEPT_WEIGHT_MATRICES:
-            self._kept[key] = weights
-        return weights
+        widening, centres = max(scale, 1.0), (np.arange(band.start, band.stop) + 0.5) * scale
+        reach = _FILTER_REACH * widening
+        span = slice(max(0, int(centres[0] - reach)), min(source, math.ceil(centres[-1] + reach)))
+        weights = self._kernel((np.arange(span.start, span.stop) + 0.5 - centres[:, None]) / widening)
+        return span, (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+def _transposed(pixels: np.ndarray) -> np.ndarray:
+    """Swap rows and columns one channel at a time, which is faster than moving three bytes at a time."""
+    swapped = np.empty((pixels.shape[1], pixels.shape[0], 3), dtype=np.uint8)
+    for channel in range(3):
+        swapped[:, :, channel] = pixels[:, :, channel].T
+    return swapped
 
 
 def _to_levels(values: np.ndarray) -> np.ndarray:
     values += 0.5
-    return np.clip(np.floor(values, out=values), 0, 255, out=values)
+    return values.clip(0, 255, out=values).astype(np.uint8)
 
 
 def letterbox_geometry(width: int, height: int, size: int) -> tuple[int, int, int, int]:
