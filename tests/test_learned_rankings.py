@@ -97,10 +97,12 @@ def test_a_user_who_has_seen_nearly_everything_gets_what_is_left(spark, awkward_
     check_recommendations(records(recommendations.collaborative_recommend(spark, awkward_dir)), awkward_dir)
 
 
-def test_reach_is_close_and_unmoved_by_repeats(spark, medium_dir):
-    found = keyed(recommendations.product_reach_approx(spark, medium_dir), "product_id")
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_reach_is_close_and_unmoved_by_repeats(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = keyed(recommendations.product_reach_approx(spark, data_dir), "product_id")
     exact = run_sql(
-        medium_dir,
+        data_dir,
         "SELECT product_id, count(DISTINCT user_id) AS users, min(received_at) AS first, max(received_at) AS last "
         "FROM interactions WHERE product_id IS NOT NULL GROUP BY ALL",
     )
@@ -111,5 +113,5 @@ def test_reach_is_close_and_unmoved_by_repeats(spark, medium_dir):
     assert ((truth == 0) == (estimates == 0)).all()
     assert (abs(estimates - truth) <= np.maximum(2, 0.1 * truth)).mean() >= 0.99
     assert (abs(estimates - truth) <= np.maximum(4, 0.25 * truth)).all()
-    events = Site(spark, medium_dir).table("interactions")
+    events = Site(spark, data_dir).table("interactions")
     assert keyed(estimate_reach(events.union(events).repartition(5), 0.025), "product_id") == found

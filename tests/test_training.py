@@ -126,14 +126,16 @@ def test_held_out_labels_never_change_the_weights(spark, out):
     np.testing.assert_array_equal(heads[0].weights, heads[1].weights)
 
 
-def test_whole_set_descent_equals_the_same_steps_on_one_machine(spark, medium_dir, out):
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_whole_set_descent_equals_the_same_steps_on_one_machine(spark, request, tables, out):
+    data_dir = request.getfixturevalue(tables)
     (train_inputs, train_labels), (val_inputs, val_labels) = (
-        embedded_split(medium_dir, UNIFORM_SPLIT_SQL, split) for split in ("train", "val")
+        embedded_split(data_dir, UNIFORM_SPLIT_SQL, split) for split in ("train", "val")
     )
     train_inputs, val_inputs = (
         np.column_stack([inputs, np.ones(len(inputs))]) for inputs in (train_inputs, val_inputs)
     )
-    classes = len(run_sql(medium_dir, CATEGORY_LABELS_SQL))
+    classes = len(run_sql(data_dir, CATEGORY_LABELS_SQL))
     weights, velocity, expected = np.zeros((1001, classes)), 0, []
     for step in range(11):
         if step:
@@ -149,7 +151,7 @@ def test_whole_set_descent_equals_the_same_steps_on_one_machine(spark, medium_di
                 "weight_norm": float(np.linalg.norm(weights)),
             }
         )
-    assert_same_rows(training.head_gradient_descent(spark, medium_dir, out), expected)
+    assert_same_rows(training.head_gradient_descent(spark, data_dir, out), expected)
     np.testing.assert_allclose(load_model(spark, f"{out}/head_weights")["head"].weights, weights[:-1].T, atol=1e-7)
 
 
