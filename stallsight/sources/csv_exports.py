@@ -2,18 +2,22 @@
 
 Spark's CSV source does not fit these files: each has a header of its own, a carriage return is
 data, and a broken file has to be refused whole. Built-in pattern functions do the reading
-instead, in one pass without a shuffle.
+instead. Ordinary files need no shuffle; a very large one is first dealt out to many tasks in parts.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallsight.functions.text import null_if_missing, parse_label
+from stallsight.operators.joins import lookup_join
+from stallsight.workspace import materialize, sized
+
+# Output column: the header, or the position, that it is read from.
+Columns = Mapping[str, str | int]
 
-# Output column: the header it is read from.
 PRODUCT_HEADERS = {
     name: name for name in ("id", "product_name", "category", "product_description", "price", "location")
 }
@@ -21,10 +25,13 @@ IMAGE_HEADERS = {"image_id": "id", "product_id": "product_id"}
 TRAINING_HEADERS = {"image_id": "Image", "label": "labels"}
 TRAINING_POSITIONS = {"image_id": 0, "label": 1}
 
+LARGE_FILE_BYTES = 8 << 20
+RECORDS_PER_PART = 5000
+
 # A quote opens a field only as its first character. Possessive repeats keep matching linear and stack-free.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
-_RECORD = rf"\G\n*+(?!\z)({_FIELD}(?:,{_FIELD})*+)(?=\n|\z)"
+_RECORD = rf"\n*+(?!\z)({_FIELD}(?:,{_FIELD})*+)(?=\n|\z)"
 _ALL_QUOTES_CLOSED = rf"\A{_FIELD}(?:[,\n]{_FIELD})*+\z"
 
 
@@ -37,12 +44,12 @@ class Import(NamedTuple):
 
 def read_product_exports(files: DataFrame) -> Import:
     """Product records as untrimmed text, whatever the order of the columns."""
-    return _read(_cut(files, PRODUCT_HEADERS), PRODUCT_HEADERS)
+    return _read(files, PRODUCT_HEADERS, _cut)
 
 
 def read_image_exports(files: DataFrame) -> Import:
     """Records that link an ``image_id`` to a ``product_id``."""
-    return _read(_cut(files, IMAGE_HEADERS), IMAGE_HEADERS)
+    return _read(files, IMAGE_HEADERS, _cut)
 
 
 def read_training_exports(files: DataFrame, by_position: bool = False) -> Import:
@@ -50,33 +57,48 @@ def read_training_exports(files: DataFrame, by_position: bool = False) -> Import
 
     With ``by_position`` the header's names are ignored: the image comes first and the label second.
     """
-    columns = TRAINING_POSITIONS if by_position else TRAINING_HEADERS
-    bad_label = F.exists("records", lambda fields: parse_label(_unquote(F.get(fields, F.col("label")))).isNull())
-    cut = _cut(files, columns).withColumn("reason", F.coalesce("reason", F.when(bad_label, "bad_label")))
-    records, rejected = _read(cut, columns)
+    records, rejected = _read(files, TRAINING_POSITIONS if by_position else TRAINING_HEADERS, _cut_labelled)
     return Import(records.withColumn("label", parse_label(F.col("label"))), rejected)
 
 
-def _unquote(field: Column) -> Column:
-    parts = rf"(?s)\A{_QUOTED}(.*)"
-    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)
-
+def _read(files: DataFrame, columns: Columns, cut: Callable[[DataFrame, Columns], DataFrame]) -> Import:
+    is_large, is_good = F.octet_length("content") > LARGE_FILE_BYTES, F.col("reason").isNull()
+    files = files.withColumn("text", F.ltrim("content", F.lit("\ufeff")))
+    whole = cut(files.where(~is_large).withColumn("first_record", F.lit(0).cast("bigint")), columns)
+    accepted, rejected = whole.where(is_good), whole.where(~is_good).select("file_path", "reason")
+    if not files.where(is_large).isEmpty():
+        parts = materialize(cut(_deal_out(files.where(is_large)), columns))
+        broken = sized(parts.where(~is_good).groupBy("file_path").agg(F.max("reason").alias("reason")))
+        accepted = accepted.unionByName(lookup_join(parts, broken, ["file_path"], "anti"))
+        rejected = rejected.unionByName(broken.frame)
+    return Import(_records(accepted, columns), rejected)
+
+
+def _deal_out(files: DataFrame) -> DataFrame:
+    """Turn each file into small ones with the same header. Whatever follows an unclosed quote is the last."""
+    text = F.col("text")
+    run_of_records = F.lit(rf"\G(?:(?:{_RECORD}){{1,{RECORDS_PER_PART}}}+|(?s:.++))")
+    headed = files.withColumn("header", F.regexp_extract(text, rf"\A{_RECORD}", 1))
+    bodies = F.posexplode(F.regexp_extract_all(text, run_of_records, 0)).alias("part", "body")
+    parts = headed.select("file_path", "modified_at", "header", bodies).repartition("file_path", "part")
+    # The first part has the header already, in the place of one record.
+    is_first = F.col("part") == 0
+    return parts.withColumns(
+        {
+            "text": F.when(is_first, F.col("body")).otherwise(F.concat_ws("\n", "header", "body")),
+            "first_record": F.when(is_first, 0).otherwise(F.col("part").cast("bigint") * RECORDS_PER_PART - 1),
+        }
+    )
 
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
+def _cut(files: DataFrame, columns: Columns) -> DataFrame:
+    """Per text: its records as raw fields, the position of each wanted column, and any reason to refuse it."""
+    kept = ("file_path", "modified_at", "first_record")
+    lines = F.transform(F.regexp_extract_all("text", F.lit(rf"\G{_RECORD}"), 1), _fields)
+    closed = F.col("text").rlike(_ALL_QUOTES_CLOSED)
+    # Passing through a generator makes Spark cut each text once, however often the result is used.
+    cut = files.select(*kept, F.inline(F.array(F.struct(lines.alias("lines"), closed.alias("closed")))))
 
-def _cut(files: DataFrame, columns: Mapping[str, str | int]) -> DataFrame:
-    """One row per file: its records as raw fields, the position of each wanted column, and any reason to refuse it."""
-    text = F.regexp_replace("content", "\\A\ufeff", "")
-    lines = F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 1), _fields)
-    # Passing through a generator makes Spark cut each file once, however often the result is used.
-    cut = files.select(
-        "file_path",
-        "modified_at",
-        F.inline(F.array(F.struct(lines.alias("lines"), text.rlike(_ALL_QUOTES_CLOSED).alias("closed")))),
-    )
     header = F.get("lines", 0)
     names = F.transform(header, lambda field: F.replace(_unquote(field), F.lit("\r"), F.lit("")))
     overlong = F.exists("lines", lambda fields: F.size(fields) > F.size(header))
@@ -85,25 +107,36 @@ def _cut(files: DataFrame, columns: Mapping[str, str | int]) -> DataFrame:
         for name, source in columns.items()
     )
     return cut.select(
-        "file_path",
-        "modified_at",
+        *kept,
         F.slice("lines", 2, F.size("lines")).alias("records"),
         F.when(~F.col("closed"), "unclosed_quote").when(overlong, "record_longer_than_header").alias("reason"),
         *positions,
     )
 
 
-def _read(cut: DataFrame, columns: Mapping[str, str | int]) -> Import:
+def _cut_labelled(files: DataFrame, columns: Columns) -> DataFrame:
+    bad_label = F.exists("records", lambda fields: parse_label(_unquote(F.get(fields, F.col("label")))).isNull())
+    return _cut(files, columns).withColumn("reason", F.coalesce("reason", F.when(bad_label, "bad_label")))
+
+
+def _records(cut: DataFrame, columns: Columns) -> DataFrame:
     def values(fields: Column) -> Column:
         return F.struct(*(_unquote(F.get(fields, F.col(name))).alias(name) for name in columns))
 
-    numbered = cut.where(F.col("reason").isNull()).select(
-        "file_path", "modified_at", F.posexplode(F.transform("records", values)).alias("record_no", "record")
-    )
-    records = numbered.select(
+    numbered = cut.select("*", F.posexplode(F.transform("records", values)).alias("place", "record"))
+    return numbered.select(
         "file_path",
         "modified_at",
-        F.col("record_no").cast("bigint"),
+        (F.col("first_record") + F.col("place")).alias("record_no"),
         *(null_if_missing(F.col("record")[name]).alias(name) for name in columns),
     )
-    return Import(records, cut.where(F.col("reason").isNotNull()).select("file_path", "reason"))
+
+
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+
+
+def _unquote(field: Column) -> Column:
+    parts = rf"(?s)\A{_QUOTED}(.*)"
+    inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, parts, 2))).otherwise(field)

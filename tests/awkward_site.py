@@ -12,7 +12,9 @@ NAN, INF = float("nan"), float("inf")
 
 PRODUCT_IDS = [f"p{number}" for number in range(36)] + ["P1", "p1 ", "é", "\U0001f600", "Ａ"]
 IMAGE_IDS = [f"i{number}" for number in range(70)] + ["p2", "p3", "I1", "\U0001f600", "Ａ"]
-CATEGORIES = ["Home / Seats / Sofa", "\tHome\xa0/Seats", "home", "/x", " ", "Toys//Balls/", "Big　 Tools / Saws", "Café"]
+CATEGORIES = [
+    "Home / Seats / Sofa", "\tHome\xa0/Seats", "home", "/x", " ", "Toys//Balls/", "Big\u3000 Tools / Saws", "Café"
+]
 PRICES = ["£1,200.00", "5", "5.", ".5", " 1e+3\r", "-5", "inf", "0", "12£", "7", "7", "7", "1d", "£nan"]
 LOCATIONS = ["BEX-ON-SEA", " old\xa0 town ,, éSSEX ", ",", "a, b, c", " NA", "o'NEIL's"]
 WORDS = [

@@ -48,7 +48,14 @@ def test_null_words_are_matched_exactly(apply):
 
 
 def test_root_category(apply):
-    cases = {"\tHome \xa0/ x": "Home", "/x": "", " ": "", "A  b": "A  b", "　Café /a/b": "Café", "​x": "​x"}
+    cases = {
+        "\tHome \xa0/ x": "Home",
+        "/x": "",
+        " ": "",
+        "A  b": "A  b",
+        "\u3000Café\u2028/a/b": "Café",
+        "\u200bx": "\u200bx",
+    }
     assert apply(text.root_category, list(cases)) == list(cases.values())
 
 
@@ -57,7 +64,7 @@ def test_tokens(apply):
         None: [],
         "?! \U0001f600": [],
         "It's a_B 2×3 CAFÉ": ["it", "s", "a", "b", "2", "3", "café"],
-        "cafés ½": ["cafe", "s", "½"],
+        "cafe\u0301s ½": ["cafe", "s", "½"],
         "İZ ΟΔΟΣ.Α": ["İZ".lower(), "οδος", "α"],
     }
     assert apply(text.tokens, list(cases)) == list(cases.values())

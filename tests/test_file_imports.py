@@ -11,7 +11,7 @@ import pytest
 from stallsight.functions.text import NULL_WORDS
 from stallsight.plans import imports
 from stallsight.plans.site_sql import CATEGORY_LABELS_SQL, LABELLED_LISTINGS_SQL, VECTOR_INDEX_SQL
-from stallsight.sources import embedding_files
+from stallsight.sources import csv_exports, embedding_files
 from stallsight.sources.csv_exports import IMAGE_HEADERS, PRODUCT_HEADERS, read_image_exports
 from stallsight.sources.sinks import KeyedTable, read_output
 from stallsight.workspace import local_table, materialize
@@ -104,7 +104,7 @@ def as_files(spark, files: dict[str, str]):
         (imports.images_csv_read, "images_csv", IMAGE_HEADERS, "image"),
     ],
 )
-def test_sample_exports(spark, medium_dir, out, job, kind, headers, name):
+def test_sample_exports(spark, medium_dir, out, whole_or_in_parts, job, kind, headers, name):
     files = files_of(medium_dir, kind)
     assert_same_rows(job(spark, medium_dir, out), expected_records(files, headers))
     rejected = keyed(read_output(spark, f"{out}/rejected_{name}_files"), "file_path")
@@ -112,10 +112,17 @@ def test_sample_exports(spark, medium_dir, out, job, kind, headers, name):
     assert {row["reason"] for row in rejected.values()} == {"unclosed_quote", "record_longer_than_header"}
 
 
-def test_random_mixtures_of_quotes_and_line_breaks(spark):
+@pytest.fixture(params=["whole", "in_parts"])
+def whole_or_in_parts(request, monkeypatch):
+    if request.param == "in_parts":
+        monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", 8)
+        monkeypatch.setattr(csv_exports, "RECORDS_PER_PART", 2)
+
+
+def test_random_mixtures_of_quotes_and_line_breaks(spark, whole_or_in_parts):
     draw = random.Random(1)
     headers = ["id,product_id\n", '\n"product_id"\r,x,"id"\r\n', "id\n", "id,id,product_id,\n", ""]
-    pieces = ['"', '"', '""', ",", "\n", "\r", "a", "NA", " ", "\\", "é\U0001f600", " "]
+    pieces = ['"', '"', '""', ",", "\n", "\r", "a", "NA", " ", "\\", "é\U0001f600", "\u2028"]
     files = {
         str(number): draw.choice(headers) + "".join(draw.choices(pieces, k=draw.randint(0, 14)))
         for number in range(3000)
@@ -132,7 +139,7 @@ def test_very_long_fields_and_files(spark):
     assert tuples(found.groupBy("image_id").count()) == [("a", 100_000), (long_text, 1)]
 
 
-def test_training_files_and_dense_labels(spark, medium_dir, out):
+def test_training_files_and_dense_labels(spark, medium_dir, out, whole_or_in_parts):
     rows = expected_records(
         dict(sorted(files_of(medium_dir, "training_csv").items())), {"image_id": "Image", "label": "labels"}
     )
@@ -153,7 +160,7 @@ def test_training_files_and_dense_labels(spark, medium_dir, out):
 
 def test_training_files_from_a_folder_by_position(spark, tmp_path):
     (tmp_path / "deep").mkdir()
-    (tmp_path / "deep" / "a.csv").write_text("﻿name,class\nx, 3.0\n,4\n", encoding="utf-8")
+    (tmp_path / "deep" / "a.csv").write_text("\ufeffname,class\nx, 3.0\n,4\n", encoding="utf-8")
     (tmp_path / "b.csv").write_text("name,class\ny,1\nz\n")
     found = imports.training_csv_read(spark, "", folder=str(tmp_path), by_position=True)
     assert tuples(found, "record_no", "image_id", "label") == [(0, "x", 3), (1, None, 4)]
