@@ -54,7 +54,7 @@ def training_set_build(
 
 
 def _positional_samples(site: Site) -> DataFrame:
-    products = site.encoder.encode(site.products).select("row_pos", "id", "label")
+    products = site.encoder.encode(site.product_roots).drop("root_category")
     aligned = align_by_position(products, site.table("product_images"))
     return aligned.select(
         "sample_pos", "image_id", "label", "product_id", F.col("image_row_pos").alias("matched_row_pos")

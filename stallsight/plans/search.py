@@ -182,7 +182,8 @@ def ann_requests_top5(
 ) -> DataFrame:
     """Answer searches by vector from a stored approximate index. Malformed queries go to ``unusable_requests``.
 
-    ``cell_index`` names an index that an earlier run stored; without it one is built under that name.
+    ``cell_index`` is the path of an index that an earlier run stored. Without it, a new one is
+    built and stored as ``cell_index``.
     """
     site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
     if cell_index is None:

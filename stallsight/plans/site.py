@@ -18,7 +18,7 @@ from stallsight.operators.vector_index import check_vectors, last_written_vector
 from stallsight.sources.folders import read_picture_folder, read_text_folder
 from stallsight.sources.sinks import is_stored, read_output
 from stallsight.sources.tables import read_table, spread, stream_table, table_path
-from stallsight.workspace import Sized, sized
+from stallsight.workspace import Sized, materialize, sized
 
 REUSABLE = ("cleaned_products", "vector_index", "listing_vectors")
 
@@ -90,10 +90,15 @@ class Site:
         """Every cleaned product row, repeated ids included, with its root category."""
         return with_root_category(self._stored_or("cleaned_products", lambda: clean_products(self.table("products"))))
 
+    @cached_property
+    def product_roots(self) -> DataFrame:
+        """All that labelling needs, kept so that the long texts are read and checked only once."""
+        return materialize(self.products.select("row_pos", "id", "root_category"))
+
     @cached_property
     def encoder(self) -> Encoder:
         """The class label of every root category."""
-        return Encoder.fit(self.products, ["row_pos"])
+        return Encoder.fit(self.product_roots, ["row_pos"])
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -108,7 +113,8 @@ class Site:
     @cached_property
     def listing_labels(self) -> Sized:
         """The ``label`` and ``row_pos`` of every listing, ready to be looked up."""
-        return sized(self.labelled_listings.select("product_id", "label", "row_pos"))
+        labelled = self.encoder.encode(current_listings(self.product_roots))
+        return sized(labelled.select("product_id", "label", "row_pos"))
 
     @cached_property
     def samples(self) -> DataFrame:
