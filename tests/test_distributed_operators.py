@@ -139,7 +139,7 @@ def test_partition_sums_are_combined(spark, at_both_sizes):
     assert sum_over_partitions(materialize(spark.range(5, numPartitions=9)), 9, 2, summarize).tolist() == [5, 10]
 
 
-def related_by_brute_force(wants: set[tuple[int, str]]) -> list[dict]:
+def related_by_brute_force(wants: set[tuple[int, str]], decimals: int = 9) -> list[dict]:
     users = {product: {user for user, wanted in wants if wanted == product} for _, product in wants}
     expected = []
     for product, own in users.items():
@@ -149,7 +149,7 @@ def related_by_brute_force(wants: set[tuple[int, str]]) -> list[dict]:
             if other != product and own & theirs
         ]
         for rank, (other, shared, similarity) in enumerate(
-            sorted(scored, key=lambda row: (-round(row[2], 9), row[0]))[:5], 1
+            sorted(scored, key=lambda row: (-np.round(row[2], decimals), row[0]))[:5], 1
         ):
             expected.append(
                 {
@@ -173,6 +173,14 @@ def test_very_active_users_count_in_full(spark, at_both_sizes, crawlers):
     assert_same_rows(related, related_by_brute_force(wants))
 
 
+def test_similarities_that_round_alike_are_ties_for_dominant_users_too(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "_DECIMALS", 1)
+    wants = {(0, f"p{number:02d}") for number in range(12)}
+    wants |= {(100 * number + user, f"p{number:02d}") for number in range(12) for user in range(1, 21 - number)}
+    related = cooccurrence.related_by_users(local_table(spark, wants, "user_id bigint, product_id string"))
+    assert_same_rows(related, related_by_brute_force(wants, decimals=1))
+
+
 def test_a_user_who_wants_everything_is_not_expanded_into_pairs(spark):
     wants = spark.range(100_000).select(
         F.lit(1).cast("bigint").alias("user_id"), F.format_string("%06d", "id").alias("product_id")

@@ -64,6 +64,13 @@ def test_screening_never_loses_a_winner(measure, seed, count, k, offset, spread,
         assert copies == list(range(0, 3 * len(copies), 3))
 
 
+def test_a_tie_goes_to_the_earlier_item_even_if_its_bound_is_worse():
+    items = np.random.default_rng(0).integers(-3, 4, (300, 3)).astype(np.float32)
+    table = pa.table({"vector": from_matrix(items)})
+    found = closest_pairs(SquaredDistance(table, table), len(items), 5).columns.reshape(-1, 5)
+    np.testing.assert_array_equal(found, np.argsort(all_distances(items, items), axis=1, kind="stable")[:, :5])
+
+
 @pytest.mark.parametrize(("query_count", "item_count"), [(2, 70), (50, 70), (70, 4)])
 def test_ties_owners_and_barred_pairs(spark, at_both_sizes, query_count, item_count):
     values = np.random.default_rng(0).integers(-1, 2, (70, 3)).astype(float)
