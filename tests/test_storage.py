@@ -17,13 +17,14 @@ from tests.support import at, keyed, load, stored_text, tuples, write_tables
 def fake_session(master: str, folder: str | None) -> SimpleNamespace:
     chosen = []
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: chosen[0] if chosen else None, setCheckpointDir=chosen.append
+        master=master, getCheckpointDir=lambda: chosen[-1] if chosen else None, setCheckpointDir=chosen.append
     )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder} if folder else {})
 
 
 def test_a_cluster_has_to_name_its_shared_folder():
     named = fake_session("yarn", "hdfs://name/shared/")
+    named.sparkContext.setCheckpointDir("file:/somewhere/local")
     assert output_folder(named, None).startswith("hdfs://name/shared/stallsight-")
     assert named.sparkContext.getCheckpointDir() == "hdfs://name/shared/"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
