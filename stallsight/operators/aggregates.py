@@ -72,7 +72,10 @@ def _totals_schema(rows: DataFrame, keys: Sequence[str], tallies: Sequence[str])
 def _add_up(
     rows: pa.Table, keys: Sequence[str], vectors: np.ndarray, schema: pa.Schema, positions: np.ndarray | None = None
 ) -> pa.Table:
-    """Add counters and vectors per key. Row ``i`` contributes the vector at ``positions[i]``, by default its own."""
+    """Add counters and vectors per key. Row ``i`` contributes the vector at ``positions[i]``, by default its own.
+
+    Keys come out in the order of their last vector, so sorted input stays sorted.
+    """
     counters = schema.names[len(keys) : -1]
     positions = np.arange(rows.num_rows) if positions is None else positions
     narrow = rows.select([*keys, *counters]).append_column("at", pa.array(positions))

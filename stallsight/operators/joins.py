@@ -78,9 +78,12 @@ def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows``, whose keys are evenly spread, that have a key of ``wanted``.
 
-    If the wanted keys are measured to be few, a large table is only scanned and not shuffled.
+    If the wanted keys are measured to be few, a large table is only scanned and not shuffled. The
+    range of the first key is pushed into the scan, which skips old files where keys grow with time.
     """
     distinct = sized(wanted.select(*keys).distinct())
+    lowest, highest = distinct.frame.agg(F.min(keys[0]), F.max(keys[0])).first()
+    rows = rows.where(F.col(keys[0]).between(lowest, highest))
     if distinct.size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(distinct.frame), list(keys), "semi")
     return shuffle_join(rows, distinct.frame, keys, "semi")

@@ -42,6 +42,7 @@ FLIP_CHANCE = 0.5
 MAX_ROTATION_DEGREES = 10.0
 
 _PICTURES_PER_BATCH = 128
+_GEOMETRY = "new_width int, new_height int, pad_left int, pad_top int"
 
 
 def map_pictures(
@@ -79,7 +80,7 @@ def map_pictures(
                 places.append(len(results))
                 errors.append(None)
                 results.append(each(picture, *values))
-        columns = [[]] * len(types) if not results else together(results) if together else zip(*results)
+        columns = (together or _as_columns)(results) if results else [[]] * len(types)
         placement = pa.array(places, pa.int32())
         added = [pa.array(column, kind).take(placement) for column, kind in zip(columns, types, strict=True)]
         return pa.record_batch([*(batch[name] for name in kept), *added, pa.array(errors, pa.string())], names=names)
@@ -92,6 +93,10 @@ def map_pictures(
     return files.mapInArrow(run, schema)
 
 
+def _as_columns(rows: list[tuple]) -> list[tuple]:
+    return list(zip(*rows))
+
+
 def readable(mapped: DataFrame) -> DataFrame:
     """The rows of a picture operator's result whose file could be read."""
     return mapped.where(F.col("error").isNull()).drop("error")
@@ -148,9 +153,6 @@ def describe_pictures(files: DataFrame) -> DataFrame:
     return map_pictures(files, describe, "mode string, width int, height int, rgb_md5 string")
 
 
-_GEOMETRY = "new_width int, new_height int, pad_left int, pad_top int"
-
-
 def _with_letterbox_status(fitted: DataFrame) -> DataFrame:
     vanishes = F.least("new_width", "new_height") == 0
     status = F.when(F.col("error").isNotNull(), "unreadable").when(vanishes, "zero_size").otherwise("ok")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 import secrets
+import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -82,9 +83,13 @@ def appender(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWrit
 
     By default all jobs stage their files in the same subfolder, and the next one to finish
     publishes everything in it. A staging number of its own keeps a rerun from doubling rows.
+    Files are named after the time of writing, so that they list in the order they were appended.
     """
-    staging = secrets.randbelow(1 << 30) + 1
-    return writer(rows, partition_by).mode("append").option("mapreduce.job.application.attempt.id", staging)
+    options = {
+        "mapreduce.job.application.attempt.id": secrets.randbelow(1 << 30) + 1,
+        "mapreduce.output.basename": f"part-{time.time_ns()}",
+    }
+    return writer(rows, partition_by).mode("append").options(**options)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -65,6 +65,14 @@ def test_only_a_lookup_measured_as_small_is_broadcast(spark, skewed, monkeypatch
     assert "Broadcast" not in final_plan(joins.lookup_join(skewed, lookup, ["key"]))
 
 
+def test_the_range_of_wanted_keys_reaches_the_scan(spark, out):
+    spark.range(100).write.parquet(out)
+    kept = joins.keep_keys(spark.read.parquet(out), spark.range(90, 120, 5), ["id"])
+    assert tuples(kept) == [(90,), (95,)]
+    assert "GreaterThanOrEqual(id,90)" in final_plan(kept)
+    assert joins.keep_keys(spark.read.parquet(out), spark.range(0), ["id"]).isEmpty()
+
+
 def test_only_strictly_earlier_events_are_counted(spark, at_both_sizes):
     draw = random.Random(3)
 

@@ -96,15 +96,13 @@ def scores_of(folder: Path, epochs: dict[str, int]) -> str:
 
 def test_a_rerun_logs_only_new_epochs(spark, tmp_path, out):
     metrics.epoch_report(spark, scores_of(tmp_path / "early", {"007": 11, "a/b": 1}), out)
-    for _ in range(2):
-        metrics.epoch_report(spark, scores_of(tmp_path / "late", {"007": 12, "a/b": 1}), out)
+    for epochs in (12, 12, 13, 14, 15):
+        metrics.epoch_report(spark, scores_of(tmp_path / "late", {"007": epochs, "a/b": 1}), out)
     line = (
         "Epoch {}, Avg Train Loss: 0.3133, Train Accuracy: 1.0000, "
         "Validation Loss: 0.3133, Validation Accuracy: 1.0000\n"
     )
-    assert sorted(stored_text(f"{out}/epoch_logs/run_id=007")) == [
-        "".join(map(line.format, range(1, 12))), line.format(12)
-    ]
+    assert "".join(stored_text(f"{out}/epoch_logs/run_id=007")) == "".join(map(line.format, range(1, 16)))
     assert stored_text(f"{out}/epoch_logs/run_id=a%2Fb") == [line.format(1)]
 
 
