@@ -13,14 +13,16 @@ from stallsight.functions import measures
 from stallsight.functions.arrays import from_matrix
 from stallsight.functions.measures import Cosine, InnerProduct, SquaredDistance
 from stallsight.functions.selection import closest_pairs
+from stallsight.operators import tiles
 from stallsight.operators.approximate import CellIndex
 from stallsight.operators.cells import train_cells
 from stallsight.operators.search import as_queries, best_matches
 from stallsight.plans import search
+from stallsight.plans.search_sql import NEIGHBORS_OF_IMAGES_SQL
 from stallsight.plans.site_sql import VECTOR_INDEX_SQL, VECTOR_QUERIES_SQL
 from stallsight.sources.sinks import read_output
 from stallsight.workspace import local_table
-from tests.support import all_distances, keyed, matrix, records, run_sql, tuples, vector, write_tables
+from tests.support import all_distances, assert_same_rows, keyed, matrix, records, run_sql, tuples, vector, write_tables
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -100,6 +102,11 @@ def test_ties_owners_and_barred_pairs(spark, at_both_sizes, query_count, item_co
     assert tuples(best_matches(queries, items, barred=pairs), *columns) == expected(barred)
 
 
+def test_more_tiles_than_tasks(spark, tiny_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(tiles, "MAX_TASKS", 2)
+    assert_same_rows(search.knn_self_top5(spark, tiny_dir), run_sql(tiny_dir, NEIGHBORS_OF_IMAGES_SQL))
+
+
 def test_costs_that_round_alike_are_ties(spark):
     queries = local_table(spark, [(1, [0.0])], "query_id int, vector array<double>")
     items = local_table(spark, [("a", [1 + 1e-8]), ("b", [1.0]), ("c", [1.0])], "item_id string, vector array<double>")

@@ -120,6 +120,12 @@ def test_a_stopped_run_resumes_and_ends_as_an_undisturbed_one(spark, tmp_path, m
     assert run("stopped").folder != resumed.folder
 
 
+def test_a_stopped_run_is_not_continued_with_other_samples(spark, out, monkeypatch):
+    monkeypatch.setattr(TrainingRun, "finish", lambda run: None)
+    first, other = (train(toy_shards(spark, shift), new_head(2, 3), Recipe(1), out) for shift in (0, 1))
+    assert first.folder != other.folder
+
+
 def test_held_out_labels_never_change_the_weights(spark, out):
     heads = [train(toy_shards(spark, shift), new_head(2, 3), Recipe(2), out).layers["head"] for shift in (0, 1)]
     assert heads[0].weights.any()
