@@ -1,6 +1,7 @@
 """Small files and folder listings, through the Hadoop file systems that Spark itself uses."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file that is named by an escaped URI, as ``DataFrame.inputFiles`` gives them."""
+    system, location = _locate(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder of versions or runs; empty if the folder is missing."""
     system, location = _locate(spark, folder)
