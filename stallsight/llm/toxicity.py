@@ -28,13 +28,15 @@ from stallsight.workspace import materialize
 
 # Beginnings of these lengths stand in for the forms of a word that the labelled texts lack.
 STEM_LENGTHS = (3, 4, 6)
-# The score of a token that is no cue. Some sixty such tokens outweigh a strong cue and so end a passage.
-PLAIN_TOKEN_SCORE = -0.1
+# The score of a token that is no cue. Over a hundred of them outweigh a strong cue and so end a passage.
+PLAIN_TOKEN_SCORE = -0.05
 
 # The Dirichlet prior gives each cue this many pseudo-counts, split like all tokens between the classes.
 _PRIOR_COUNT = 1.0
-_MIN_LOG_ODDS = 3.0
+_MIN_LOG_ODDS = 2.5
 _MIN_LOG_LIKELIHOOD_RATIO = 9.0
+# Densities are taken as if every text had this many more words, so that one cue cannot fill a short one.
+_PADDING_WORDS = 50
 _COUNTS = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(FOLDS)]
 _RESULT = "score double, passages array<struct<start: bigint, stop: bigint, score: double, p_value: double>>"
 
@@ -94,11 +96,16 @@ class ExtremeValueLaw:
         return cls(segments / (clean_words + 1), segments / (clean_scores.sum() + 1), significance)
 
     def judge(self, scores: np.ndarray, offsets: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each segment's p-value, and each text's evidence: the summed surprise of its significant segments."""
+        """Each segment's p-value, and a row of evidence for each text.
+
+        The evidence is the summed surprise of the significant segments, with the score per hundred words
+        and the length, which tell a stray cue in a long text from cues that run through it.
+        """
         surprise = self.decay * scores - np.log(self.rate * np.repeat(lengths, np.diff(offsets)))
         p_values = -np.expm1(-np.exp(-surprise))
-        evidence = run_sums(np.where(p_values <= self.significance, surprise.clip(0), 0.0), offsets)
-        return p_values, np.log1p(evidence)[:, None]
+        total = run_sums(np.where(p_values <= self.significance, surprise.clip(0), 0.0), offsets)
+        density = 100 * run_sums(scores, offsets) / (lengths + _PADDING_WORDS)
+        return p_values, np.log1p(np.column_stack([total, density, lengths]))
 
 
 @dataclass(frozen=True)
