@@ -73,7 +73,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     found = []
     for number in range(passes):
         share = sections.where(F.pmod("section", F.lit(passes)) == number)
-        hits = _near_windows(document_windows(documents, sizes or BLOCK_SIZES[-1:]), item_windows(share), matching)
+        hits = near_windows(document_windows(documents, sizes or BLOCK_SIZES[-1:]), item_windows(share), matching)
         found.append(materialize(_verified(hits, share, matching)))
     leaks = reduce(lambda some, more: some.union(more), found).where(F.col("similarity") >= matching.threshold)
     merit = F.struct("similarity", (-F.col("first_word")).alias("earliness"))
@@ -177,7 +177,7 @@ def _part_keys(matching: Matching, flips: bool) -> Column:
     return F.explode(F.expr(f"array({', '.join(keys)})")).alias("key")
 
 
-def _near_windows(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def near_windows(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Pairs of a document's window and an item's window of the same class within the radius."""
     own = F.col("fingerprint").alias("item_fingerprint")
     index = materialize(items).select(_part_keys(matching, flips=True), own, "section", "offset", "length")

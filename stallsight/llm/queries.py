@@ -24,10 +24,10 @@ GOOD_FROM, TOXIC_FROM = 0.5, 0.3
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many words repeat 50-word passages of earlier ones, where, and a digest of the rest."""
+    """Per document: how many words repeat 50-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(_documents(spark, data_dir), window=50)
     kept_words = F.trim(F.regexp_replace("text", corpus.BLANKS, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     content = F.col("text").cast("binary")
     size = (F.coalesce(F.octet_length(content), F.lit(0)).cast("bigint") + 1).alias("size")
     checksum = F.coalesce(F.crc32(content), F.lit(0)).alias("text_crc32")
-    sharded = assign_shards(corpus.read(spark, data_dir, "documents").select("doc_id", "source", size, checksum), SHARDS)
+    documents = corpus.read(spark, data_dir, "documents")
+    sharded = assign_shards(documents.select("doc_id", "source", size, checksum), SHARDS)
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
