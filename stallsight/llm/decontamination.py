@@ -76,7 +76,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
         hits = near_windows(document_windows(documents, sizes or BLOCK_SIZES[-1:]), item_windows(share), matching)
         found.append(materialize(_verified(hits, share, matching)))
     leaks = reduce(lambda some, more: some.union(more), found).where(F.col("similarity") >= matching.threshold)
-    merit = F.struct("similarity", (-F.col("first_word")).alias("earliness"))
+    merit = F.struct("similarity", -F.col("distance"), (-F.col("first_word")).alias("earliness"))
     best = leaks.groupBy("doc_id", "item_id").agg(F.max(merit).alias("best"))
     return best.select("doc_id", "item_id", "best.similarity", (-F.col("best.earliness")).alias("first_word"))
 
@@ -178,12 +178,12 @@ def _part_keys(matching: Matching, flips: bool) -> Column:
 
 
 def near_windows(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Pairs of a document's window and an item's window of the same class within the radius."""
+    """Pairs of a document's window and an item's window of the same class, with a ``distance`` up to the radius."""
     own = F.col("fingerprint").alias("item_fingerprint")
     index = materialize(items).select(_part_keys(matching, flips=True), own, "section", "offset", "length")
     probes = windows.select("*", _part_keys(matching, flips=False))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    return probes.join(F.broadcast(index), "key").where(distance <= matching.radius)
+    return probes.join(F.broadcast(index), "key").where(distance <= matching.radius).withColumn("distance", distance)
 
 
 def _verified(hits: DataFrame, sections: DataFrame, matching: Matching) -> DataFrame:
@@ -191,14 +191,14 @@ def _verified(hits: DataFrame, sections: DataFrame, matching: Matching) -> DataF
     first_word, room = F.col("start") - F.col("offset"), F.floor(F.col("length") / 8).cast("int")
     begin = F.greatest(first_word - room, F.lit(0))
     passage = F.slice("words", begin + 1, first_word + F.col("length") + room - begin).alias("passage")
-    passages = hits.select("doc_id", "section", F.greatest(first_word, F.lit(0)).alias("first_word"), passage)
+    passages = hits.select("doc_id", "section", "distance", F.greatest(first_word, F.lit(0)).alias("first_word"), passage)
     compared = passages.distinct().join(F.broadcast(sections.select("section", "item_id", "weights")), "section")
 
     weights = F.col("weights")
     shared = F.array_intersect(F.map_keys(weights), _shingles(F.col("passage"), matching.shingle_words))
     found = F.aggregate(shared, F.lit(0.0), lambda total, shingle: total + weights[shingle])
     whole = F.aggregate(F.map_values(weights), F.lit(0.0), lambda total, weight: total + weight)
-    return compared.select("doc_id", "item_id", "first_word", F.round(found / whole, 9).alias("similarity"))
+    return compared.select("doc_id", "item_id", "distance", "first_word", F.round(found / whole, 9).alias("similarity"))
 
 
 def item_sections(benchmark: DataFrame, shingle_words: int) -> DataFrame:
