@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # Tasks work on about this much text at a time, which bounds their memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 # Any odd number can be the base of a polynomial hash modulo 2**64.
 HASH_BASE = 0x9E3779B97F4A7C15
@@ -75,6 +75,12 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def from_bytes(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of ``bytes_of``: a binary column over ``content``, without a copy."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
