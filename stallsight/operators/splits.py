@@ -5,19 +5,20 @@ samples by a seeded hash in a distributed sort and cut the ranking at exact plac
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallsight.functions.seeded import DEFAULT_SEED, shuffle_key
+from stallsight.operators import labels
+from stallsight.operators.joins import lookup_join
 from stallsight.operators.ranking import number_rows, number_within
 from stallsight.operators.samples import SAMPLE_ORDER
-from stallsight.workspace import collect_at_most, local_table
+from stallsight.workspace import Sized, local_table, materialize
 
 BATCH_SIZE = 32
-# Bounds the table of places per label, which is worked out in one piece and broadcast.
-MAX_CLASSES = 1_000_000
+
+_DAY_MICROSECONDS = 24 * 3600 * 10**6
 
 
 def apportion(places: int, sizes: Sequence[int]) -> list[int]:
@@ -29,9 +30,20 @@ def apportion(places: int, sizes: Sequence[int]) -> list[int]:
     return [whole + (index in lucky) for index, (whole, _) in enumerate(shares)]
 
 
-def _shuffled(samples: DataFrame, seed: int, *leading: str) -> DataFrame:
-    drawn = samples.withColumn("_draw", shuffle_key(seed, "image_id"))
-    return number_rows(drawn, [*leading, "_draw", "image_id"], "_place")
+def _apportion_rows(classes: DataFrame, size: Column, share: tuple[int, int], name: str) -> DataFrame:
+    """``apportion`` for any number of classes: add their places, as ``name``, in a ``share`` of the summed ``size``."""
+    total = classes.agg(F.sum(size)).first()[0]
+    places = share[0] * total // share[1]
+    claims = classes.withColumn("claim", size.cast("decimal(19)") * F.lit(places).cast("decimal(18)"))
+    shares = claims.withColumn(name, F.expr(f"claim div {total}"))
+    leftovers = places - shares.agg(F.sum(name)).first()[0]
+    ranked = number_rows(shares, [F.desc(F.col("claim") % total), "label"], "luck")
+    return ranked.select(*classes.columns, (F.col(name) + (F.col("luck") < leftovers).cast("int")).alias(name))
+
+
+def _shuffled(samples: DataFrame, seed: int, leading: Sequence[str] = (), ties: Sequence[str] = ()) -> DataFrame:
+    drawn = samples.withColumn("_draw", shuffle_key(seed, F.coalesce("image_id", F.lit(""))))
+    return number_rows(drawn, [*leading, "_draw", *ties, "image_id"], "_place")
 
 
 def _split_at(val_start: Column | int, test_start: Column | int) -> Column:
@@ -39,22 +51,30 @@ def _split_at(val_start: Column | int, test_start: Column | int) -> Column:
     return F.when(place < val_start, "train").when(place < test_start, "val").otherwise("test").alias("split")
 
 
-def stratified_split(samples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add a ``split`` of exactly 60/20/20, in proportion within every label."""
-    ranked = _shuffled(samples, seed, "label")
-    counts = dict(sorted(collect_at_most(ranked.groupBy("label").count(), MAX_CLASSES, "class labels")))
-    sizes = list(counts.values())
+def stratified_split(samples: DataFrame, seed: int = DEFAULT_SEED, ties: Sequence[str] = ()) -> DataFrame:
+    """Add a ``split`` of exactly 60/20/20, in proportion within every label.
+
+    If image ids can be repeated or null, the ``ties`` columns have to tell such samples apart.
+    """
+    ranked = _shuffled(samples, seed, ["label"], ties)
+    classes = ranked.groupBy("label").agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
+    val_start = F.col("_first") + F.col("_train")
+    placed = lookup_join(ranked, _places_per_class(classes), ["label"])
+    return placed.select(*samples.columns, _split_at(val_start, val_start + F.col("_val")))
+
+
+def _places_per_class(classes: DataFrame) -> DataFrame | Sized:
+    """Add each class's places in ``_train`` and ``_val``. A few classes need no distributed sort for that."""
+    few = sorted(classes.limit(labels.FEW_CLASSES + 1).collect())
+    if len(few) > labels.FEW_CLASSES:
+        with_train = _apportion_rows(materialize(classes), F.col("_size"), (3, 5), "_train")
+        return _apportion_rows(with_train, F.col("_size") - F.col("_train"), (1, 2), "_val")
+    sizes = [size for _, _, size in few]
     train = apportion(3 * sum(sizes) // 5, sizes)
     held_out = [size - taken for size, taken in zip(sizes, train)]
-    val = apportion(sum(held_out) // 2, held_out)
-    cuts = [
-        (label, start + in_train, start + in_train + in_val)
-        for label, start, in_train, in_val in zip(counts, accumulate(sizes, initial=0), train, val)
-    ]
-    table = local_table(samples.sparkSession, cuts, "label int, _val_start bigint, _test_start bigint")
-    return ranked.join(F.broadcast(table), "label").select(
-        *samples.columns, _split_at(F.col("_val_start"), F.col("_test_start"))
-    )
+    places = [(*row, *counts) for row, counts in zip(few, zip(train, apportion(sum(held_out) // 2, held_out)))]
+    schema = "label int, _first bigint, _size bigint, _train bigint, _val bigint"
+    return Sized(local_table(classes.sparkSession, places, schema), len(few), 36 * len(few))
 
 
 def uniform_split(samples: DataFrame, seed: int = DEFAULT_SEED, train: float = 0.7, val: float = 0.15) -> DataFrame:
@@ -64,6 +84,12 @@ def uniform_split(samples: DataFrame, seed: int = DEFAULT_SEED, train: float = 0
     return ranked.select(*samples.columns, _split_at(int(train * size), int(train * size) + int(val * size)))
 
 
+def within_latest_days(rows: DataFrame, time: str, days: int) -> Column:
+    """A split by time: whether ``time`` is later than its latest value in ``rows`` less so many days."""
+    latest = rows.agg(F.max(F.unix_micros(time))).first()[0] or 0
+    return F.unix_micros(time) > latest - days * _DAY_MICROSECONDS
+
+
 def profile_split(split_samples: DataFrame) -> DataFrame:
     """Samples per split and label, as a number and as shares of the label and of the split."""
     counts = split_samples.groupBy("split", "label").agg(F.count("*").alias("samples"))

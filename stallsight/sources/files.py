@@ -12,6 +12,27 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def default_is_local(spark: SparkSession) -> bool:
+    """Whether a path without a scheme means each machine's own disk."""
+    return qualified(spark, "/").startswith("file:")
+
+
+def new_scratch_folder(spark: SparkSession) -> str:
+    """Make a folder in the default file system's area for temporary files. It goes when the application ends."""
+    area = spark.sparkContext._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+    folder = qualified(spark, f"{area}/stallsight-{uuid.uuid4().hex}")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

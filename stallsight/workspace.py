@@ -3,32 +3,34 @@
 from __future__ import annotations
 
 import posixpath
-import tempfile
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from stallsight.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
 
-    A cluster has to name it in ``spark.checkpoint.dir``. Only a single-machine session
-    without that setting falls back to a temporary folder.
+    It is named in ``spark.checkpoint.dir``. Without that setting, a folder that lasts as long as the
+    application is made on the session's default file system, which on a cluster has to be a shared one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if files.default_is_local(spark) and not re.fullmatch(r"local(\[.*])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="stallsight-")
+        folder = files.new_scratch_folder(spark)
     if posixpath.normpath(urlparse(folder).path) not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -83,14 +85,6 @@ def _size_of(value: str, kind: T.DataType) -> str:
     return "4L" if isinstance(kind, (T.FloatType, T.IntegerType)) else "8L"
 
 
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect a summary that has to be small, and fail loudly instead of truncating if it is not."""
-    collected = rows.limit(limit + 1).collect()
-    if len(collected) > limit:
-        raise ValueError(f"more than {limit:,} {what}")
-    return collected
-
-
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: T.StructType | str) -> DataFrame:
     """Turn a few tuples into a relation that lives in the plan and needs no Python worker."""
     if isinstance(schema, str):
