@@ -18,21 +18,22 @@ from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.selection import Pairs, best_of, closest_pairs, no_pairs
 from stallsight.functions.vectors import array_literal
 from stallsight.operators.cells import nearest_cells, rough_cells
+from stallsight.operators.joins import lookup_join
 from stallsight.operators.ranking import count_by_number, top_k
 from stallsight.operators.search import NEIGHBORS, TileSearch, as_items
 from stallsight.operators.tiles import reduce_tiles
+from stallsight.sources.files import exists
 from stallsight.sources.sinks import current_version, new_version
 from stallsight.workspace import Sized, local_table, materialize, sized
 
 # Vectors, and at most as many queries, that one task works on.
 SHARD_ROWS = 28_000
 MIN_QUERIES_PER_TILE = 128
-MAX_NEIGHBORS = 100
 
 _PROBES_PER_ROOT_CELL = 1.3
 _FILES_PER_SHARD = 8
-# A cell this many times the average size is searched for copies.
-_CROWDED = 4
+# Copies are looked for if a cell has this many times the average size, and more than this many vectors.
+_CROWDED, _FEW_VECTORS = 4, 100
 
 
 @dataclass(frozen=True)
@@ -40,21 +41,23 @@ class CellIndex:
     """``vectors`` laid out cell after cell in equal shards, and the ``centres`` with the shards each cell spans.
 
     A cell of any size is simply continued in the next shard, so crowded cells make no large task.
+    Where copies of a vector crowd a cell, it is laid out once, under its ``first_id``, and ``copies``
+    holds every other ``image_id`` that has it.
     """
 
     vectors: DataFrame
     centres: Sized
+    copies: DataFrame | None = None
 
     @classmethod
     def build(cls, index: DataFrame | Sized, seed: int = DEFAULT_SEED) -> CellIndex:
         """Lay out an index of ``image_id`` and ``embedding``, without looking at any query."""
         members, centres = rough_cells(index, seed=seed)
         members = materialize(members)
-        sizes = count_by_number(members, "cell")
-        if max(sizes) > max(_CROWDED * sum(sizes) / len(sizes), MAX_NEIGHBORS):
-            # Ties go to the smaller id, so the later copies of one vector can never be an answer.
-            copies = ["cell", F.xxhash64("embedding"), "embedding"]
-            members = materialize(top_k(members, copies, ["image_id"], MAX_NEIGHBORS + 1).drop("rank"))
+        sizes, copies = count_by_number(members, "cell"), None
+        if max(sizes) > max(_CROWDED * sum(sizes) / len(sizes), _FEW_VECTORS):
+            copies = materialize(_later_copies(members))
+            members = materialize(lookup_join(members, copies.select("image_id"), ["image_id"], "anti"))
             sizes = count_by_number(members, "cell")
 
         start, size = _pick(_cell_starts(centres, sizes, seed), F.col("cell")), _pick(sizes, F.col("cell"))
@@ -62,7 +65,7 @@ class CellIndex:
             "cell", "centre", _shard_at(start).alias("first_shard"), _shard_at(start + size - 1).alias("last_shard")
         )
         shard = _shard_at(start + F.pmod(F.xxhash64("image_id"), size))
-        return cls(members.withColumn("shard", shard), replace(centres, frame=spans))
+        return cls(members.withColumn("shard", shard), replace(centres, frame=spans), copies)
 
     def save(self, path: str) -> None:
         """Store the index with one folder per shard, so that a search reads only the shards it needs."""
@@ -70,6 +73,8 @@ class CellIndex:
             in_files = self.vectors.repartition("shard", F.col("cell") % _FILES_PER_SHARD)
             in_files.write.partitionBy("shard").parquet(f"{folder}/vectors")
             self.centres.frame.write.parquet(f"{folder}/centres")
+            if self.copies is not None:
+                self.copies.write.parquet(f"{folder}/copies")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CellIndex:
@@ -77,7 +82,8 @@ class CellIndex:
         folder = current_version(spark, path)
         vectors = spark.read.schema("image_id string, embedding array<float>, cell int, shard int")
         centres = spark.read.schema("cell int, centre array<double>, first_shard int, last_shard int")
-        return cls(vectors.parquet(f"{folder}/vectors"), sized(centres.parquet(f"{folder}/centres")))
+        copies = spark.read.parquet(f"{folder}/copies") if exists(spark, f"{folder}/copies") else None
+        return cls(vectors.parquet(f"{folder}/vectors"), sized(centres.parquet(f"{folder}/centres")), copies)
 
     def search(
         self, queries: DataFrame, k: int = NEIGHBORS, probes: int | None = None, others_only: bool = False
@@ -87,8 +93,6 @@ class CellIndex:
         With ``others_only`` a query never finds the image of its own id. More ``probes`` (cells per query)
         miss fewer neighbours. At least ``k + 1`` are taken, which guarantees a full answer.
         """
-        if k > MAX_NEIGHBORS:
-            raise ValueError(f"the index answers with at most {MAX_NEIGHBORS} neighbours")
         items = as_items(self.vectors, "image_id", "embedding", "cell", "shard")
         search = _CellSearch.between(queries, items.drop("shard"), k + 1 if others_only else k, SquaredDistance)
         if not self.centres.rows:
@@ -101,6 +105,8 @@ class CellIndex:
         asking = routed.withColumn("tile", start + F.pmod(F.xxhash64("query_id"), count))
         asked = items.where(count > 0).withColumn("tile", F.explode(F.sequence(start, start + count - 1)))
         winners = reduce_tiles(asking, asked, max(sum(tiles), 1), search, search.schema)
+        if self.copies is not None:
+            winners = _with_copies(search.best(winners), self.copies, search.k)
         if others_only:
             winners = winners.where(F.col("query_id") != F.col("item_id"))
         return replace(search, k=k).merge(winners)
@@ -137,6 +143,23 @@ class _CellSearch(TileSearch):
         return best_of(found, self.k)
 
 
+def _later_copies(members: DataFrame) -> DataFrame:
+    """Every ``image_id`` whose vector a smaller id has too, with the smallest such as ``first_id``."""
+    digest = ["digest", "second_digest"]
+    digests = members.select("image_id", *(F.xxhash64(F.lit(name), "embedding").alias(name) for name in digest))
+    firsts = digests.groupBy(*digest).agg(F.min("image_id").alias("first_id"), F.count("*").alias("images"))
+    repeated = lookup_join(digests, firsts.where(F.col("images") > 1), digest)
+    return repeated.where(F.col("image_id") != F.col("first_id")).select("image_id", "first_id")
+
+
+def _with_copies(winners: DataFrame, copies: DataFrame, k: int) -> DataFrame:
+    """Repeat each winner for the copies of its vector. Ties go to the smaller id, so only the first ``k`` can count."""
+    leading = top_k(copies, ["first_id"], ["image_id"], k).groupBy(F.col("first_id").alias("item_id"))
+    listed = lookup_join(winners, leading.agg(F.collect_list("image_id").alias("copies")), ["item_id"], "left")
+    ids = F.array_append(F.coalesce("copies", F.array()), F.col("item_id"))
+    return listed.withColumn("item_id", F.explode(ids)).select(*winners.drop("rank").columns)
+
+
 def _as_table(vectors: np.ndarray) -> pa.Table:
     return pa.table({"vector": from_matrix(vectors)})
 

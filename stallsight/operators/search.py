@@ -29,6 +29,8 @@ from stallsight.workspace import Sized, sized
 
 NEIGHBORS = 5
 
+_TRAVELLING_BROADCASTS = 3
+
 Table = TypeVar("Table", DataFrame, Sized)
 
 # Columns that steer the comparison. Every other column of a query or item is copied to its matches.
@@ -102,7 +104,9 @@ def _search_in_tiles(queries: Sized, items: Sized, search: TileSearch, barred: D
 
 
 def _should_travel(side: Sized, other_size: float) -> bool:
-    return side.rows <= tiles.BLOCK_ROWS and side.size <= min(joins.BROADCAST_BYTES, other_size / 4)
+    """Tiles would send a side of one block to every task, so it may be larger than what a join would broadcast."""
+    most = min(_TRAVELLING_BROADCASTS * joins.BROADCAST_BYTES, other_size / 4)
+    return side.rows <= tiles.BLOCK_ROWS and side.size <= most
 
 
 def _search_in_place(
@@ -178,9 +182,13 @@ class TileSearch:
         pairs = closest_pairs(self.measure(queries, items), queries.num_rows, self.k, self.decimals, rule_out)
         return pairs._replace(rows=places[pairs.rows])
 
-    def merge(self, winners: DataFrame) -> DataFrame:
+    def best(self, winners: DataFrame) -> DataFrame:
         """Keep the best ``k`` of each query's winners from all tiles."""
-        return top_k(winners, ["query_id"], ["_cost", "item_id"], self.k).drop("_cost")
+        return top_k(winners, ["query_id"], ["_cost", "item_id"], self.k)
+
+    def merge(self, winners: DataFrame) -> DataFrame:
+        """The ``best`` winners as the result of the search."""
+        return self.best(winners).drop("_cost")
 
 
 def _exclusions(queries: pa.Table, items: pa.Table, barred: pa.Table | None) -> RuleOut:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from stallsight.functions.measures import InnerProduct
 from stallsight.functions.seeded import DEFAULT_SEED
-from stallsight.operators.aggregates import mean_vectors
-from stallsight.operators.joins import hot_keys, lookup_join, repeat_for_pieces, salt
+from stallsight.operators.joins import lookup_join
 from stallsight.operators.ranking import number_rows
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches
 from stallsight.sources.sinks import current_version, new_version
@@ -19,8 +18,6 @@ from stallsight.workspace import Sized, local_table, materialize, sized
 
 # How many views it is worth when a user saves, asks about or bids on a listing.
 WANTING_WEIGHT = 3
-# A user or listing with more ratings than this is learned in pieces.
-MAX_RATINGS_PER_ID = 500_000
 RATINGS_PER_BLOCK = 5_000_000
 MIN_RATINGS_PER_BLOCK = 25_000
 
@@ -78,26 +75,15 @@ class TasteModel:
 
 
 class _Numbering:
-    """The 32-bit numbers that the learner takes in place of the ids in ``key``.
-
-    The learner solves for each number in one task, so an id with very many ratings gets several
-    numbers that share them. Its ratings are the sum of theirs, and so are its factors.
-    """
+    """The 32-bit numbers that the learner takes in place of the ids in ``key``, one for each id."""
 
     def __init__(self, interest: Sized, key: str, number: str):
         self._key, self._number = key, number
-        self._hot = hot_keys(interest.frame, [key], MAX_RATINGS_PER_ID) if interest.rows > MAX_RATINGS_PER_ID else {}
-        pieces = repeat_for_pieces(interest.frame.select(key).distinct(), [key], self._hot, "piece")
-        numbered = number_rows(pieces, [key, "piece"], number)
+        numbered = number_rows(interest.frame.select(key).distinct(), [key], number)
         self._table = sized(numbered.withColumn(number, F.col(number).cast("int")))
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        salted = salt(rows, [self._key], self._hot, "piece")
-        return lookup_join(salted, self._table, [self._key, "piece"]).drop("piece")
+        return lookup_join(rows, self._table, [self._key])
 
     def restore(self, factors: DataFrame) -> DataFrame:
-        named = factors.toDF(self._number, "factors").join(self._table.frame, self._number)
-        if self._hot:
-            total = F.transform("mean", lambda value: (value * F.col("members")).cast("float"))
-            named = mean_vectors(named, [self._key], "factors").withColumn("factors", total)
-        return named.select(self._key, "factors")
+        return factors.toDF(self._number, "factors").join(self._table.frame, self._number).select(self._key, "factors")

@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stallsight.functions import measures
+from stallsight.functions import measuresfrom pyspark.sql import functions as F
+
 from stallsight.functions.arrays import from_matrix
 from stallsight.functions.measures import Cosine, InnerProduct, SquaredDistance
 from stallsight.functions.selection import closest_pairs
@@ -205,7 +206,7 @@ def test_reported_recall(spark, small_dir):
     assert tuples(search.ann_recall(spark, small_dir, k=2, probes=3)) == expected
 
 
-def test_a_third_of_copies_gives_the_same_cells_and_answers_on_any_route(spark, request):
+def test_a_third_of_copies_gives_the_same_cells_and_answers_on_any_route(spark, request, out):
     values = np.random.default_rng(0).integers(-8, 8, (700, 4)).astype(float)
     values[::3] = 20
     rows = local_table(
@@ -214,8 +215,11 @@ def test_a_third_of_copies_gives_the_same_cells_and_answers_on_any_route(spark,
         "image_id string, embedding array<float>",
     )
     cells = tuples(train_cells(rows.limit(60), settled=0.8).members, "image_id", "cell")
-    built = CellIndex.build(rows)
-    assert built.vectors.count() < 600
+    CellIndex.build(rows).save(out)
+    built = CellIndex.load(spark, out)
+    assert built.vectors.count() < 500
+    assert tuples(built.vectors.select("image_id").union(built.copies.select("image_id"))) == tuples(rows, "image_id")
+    assert tuples(built.search(as_queries(rows.limit(1), "image_id", "embedding"), k=200), "distance") == [(0,)] * 200
     queries = as_queries(rows.limit(20), "image_id", "embedding")
     columns = ("query_id", "rank", "item_id", "distance")
     answers = tuples(built.search(queries), *columns)
@@ -225,3 +229,11 @@ def test_a_third_of_copies_gives_the_same_cells_and_answers_on_any_route(spark,
     assert tuples(train_cells(rows.limit(60).repartition(3), settled=0.8).members, "image_id", "cell") == cells
     request.getfixturevalue("monkeypatch").setattr("stallsight.operators.joins.BROADCAST_BYTES", 1 << 20)
     assert tuples(CellIndex.build(rows.repartition(5)).search(queries), *columns) == answers
+
+
+def test_twenty_thousand_queries_leave_a_stored_index_in_place(spark, out):
+    vector = F.array_repeat(F.col("id").cast("float"), 1000)
+    as_items(spark.range(0, 20_000, 5000), "id", vector).write.parquet(out)
+    matches = best_matches(as_queries(spark.range(20_000), "id", vector), spark.read.parquet(out).coalesce(1), k=1)
+    assert matches._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 1
+    assert tuples(matches.groupBy("item_id").count()) == [(0, 2501), (5000, 5000), (10_000, 5000), (15_000, 7499)]
