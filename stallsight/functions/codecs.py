@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# A header may claim any size; beyond this many pixels a file is treated as hostile.
-MAX_PIXELS = 1 << 28
+# No deflate stream unpacks to more than this many times its size.
+_GREATEST_EXPANSION = 1032
 
 _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # PNG colour type: its name and its samples per pixel.
@@ -71,8 +71,9 @@ def encode_png(pixels: np.ndarray) -> bytes:
     )
 
 
-def _check_size(width: int, height: int) -> None:
-    if width < 1 or height < 1 or width * height > MAX_PIXELS:
+def _check_size(width: int, height: int, most_pixels: int) -> None:
+    """A header may claim any size; it is believed only as far as the file could hold that many pixels."""
+    if width < 1 or height < 1 or width * height > most_pixels:
         raise UnreadablePicture(f"implausible size {width}×{height}")
 
 
@@ -95,7 +96,7 @@ def _decode_png(content: bytes) -> Picture | None:
     width, height, depth, colour_type, _, _, interlaced = struct.unpack(">IIBBBBB", chunks.get(b"IHDR", b""))
     if depth != 8 or interlaced or colour_type not in _PNG_COLOUR_TYPES:
         return None
-    _check_size(width, height)
+    _check_size(width, height, _GREATEST_EXPANSION * len(content))
     mode, samples = _PNG_COLOUR_TYPES[colour_type]
     expected = height * (1 + width * samples)
     data = zlib.decompressobj().decompress(chunks.get(b"IDAT", b""), expected)
@@ -154,7 +155,7 @@ def _decode_bmp(content: bytes) -> Picture | None:
         width, height, _, depth, compression = struct.unpack_from("<iiHHI", content, 18)
     if depth != 24 or compression:
         return None
-    _check_size(width, abs(height))
+    _check_size(width, abs(height), len(content))
     stride = (3 * width + 3) // 4 * 4
     if len(content) < start + stride * abs(height):
         raise UnreadablePicture("the pixel data is cut off")

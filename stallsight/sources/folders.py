@@ -1,20 +1,34 @@
-"""Real folders of files, read into the same shape as the ``image_files`` and ``data_files`` tables."""
+"""Real folders of files, read into the same shape as the ``image_files`` and ``data_files`` tables.
 
+Spark's file source leaves out empty files and every name that starts with ``.`` or ``_``. Those are
+fetched through Arrow's file systems, except the markers and checksums that Spark itself writes.
+Turn ``hidden_files`` off where Arrow cannot reach a folder.
+"""
+
+import re
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallsight.sources.files import qualified
 from stallsight.sources.tables import file_stream
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN = re.compile(r"(^|/)([.]|_[^=/]*(/|$))")
+_WRITTEN_BY_SPARK = re.compile(r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|_temporary/|_spark_metadata/|\.spark-staging-)")
 
 
-def read_text_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_path``, ``modified_at`` and ``content`` of every UTF-8 file below ``folder`` whose name fits."""
+def read_text_folder(spark: SparkSession, folder: str, pattern: str = "*", hidden_files: bool = True) -> DataFrame:
+    """``file_path``, ``modified_at`` and ``content`` of one file, or of all below ``folder`` whose name fits."""
     found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
+    found = found.drop("length")
+    if hidden_files:
+        found = found.unionByName(with_content(list_skipped_files(spark, folder, pattern, recursive=True)))
     return found.select(
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
@@ -23,48 +37,62 @@ def read_text_folder(spark: SparkSession, folder: str, pattern: str = "*") -> Da
 
 
 def read_picture_folder(spark: SparkSession, folder: str, hidden_files: bool = True) -> DataFrame:
-    """``file_name``, ``modified_at`` and ``content`` of the files directly in ``folder``.
-
-    Spark's file source leaves out empty files and names that start with ``.`` or ``_``. These are
-    fetched through Arrow's file systems; turn ``hidden_files`` off where Arrow cannot reach the folder.
-    """
-    found = _as_picture_files(spark.read.format("binaryFile").load(folder))
-    return found.unionByName(_files_spark_skips(spark, folder)) if hidden_files else found
+    """``file_name``, ``modified_at`` and ``content`` of the files directly in ``folder``."""
+    found = spark.read.format("binaryFile").load(folder).drop("length")
+    if hidden_files:
+        found = found.unionByName(with_content(list_skipped_files(spark, folder)))
+    return as_picture_files(found)
 
 
 def stream_picture_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in ``folder``, as a stream. Spark skips names that start with ``.`` or ``_``."""
+    """The files that arrive in ``folder``, as a stream, without those that ``list_skipped_files`` gives."""
     reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
-    return _as_picture_files(reader.format("binaryFile").load(folder))
+    return as_picture_files(reader.format("binaryFile").load(folder))
 
 
-def _as_picture_files(found: DataFrame) -> DataFrame:
+def as_picture_files(found: DataFrame) -> DataFrame:
+    """Files under the column names of the ``image_files`` table."""
     name = F.substring_index("path", "/", -1)
     return found.select(name.alias("file_name"), F.col("modificationTime").alias("modified_at"), "content")
 
 
-def _arrow_location(folder: str) -> tuple[FileSystem, str]:
-    if ":/" not in folder:
-        return LocalFileSystem(), folder
-    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-
+def list_skipped_files(spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
+    """``path`` and ``modificationTime`` of the files that Spark's file source leaves out."""
+    root = qualified(spark, folder)
 
-def _files_spark_skips(spark: SparkSession, folder: str) -> DataFrame:
     def list_skipped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
-            system, path = _arrow_location(folder)
-            entries = (entry for entry in system.get_file_info(FileSelector(path)) if entry.is_file)
-            skipped = [entry for entry in entries if entry.size == 0 or entry.base_name.startswith((".", "_"))]
-            names = pa.array([entry.base_name for entry in skipped], pa.string())
-            times = pa.array([entry.mtime for entry in skipped], pa.timestamp("us", "UTC"))
-            yield pa.record_batch({"file_name": names, "modified_at": times})
+            system, top = _arrow_location(root)
+            entries = [system.get_file_info(top)]
+            if not entries[0].is_file:
+                entries = system.get_file_info(FileSelector(top, allow_not_found=True, recursive=recursive))
+            paths, times = [], []
+            for entry in entries:
+                below = entry.path.removeprefix(top)
+                is_skipped = entry.is_file and (entry.size == 0 or _HIDDEN.search(below or entry.base_name))
+                if is_skipped and fnmatchcase(entry.base_name, pattern) and not _WRITTEN_BY_SPARK.search(below):
+                    paths.append(root + below)
+                    times.append(entry.mtime)
+            times = pa.array(times, pa.timestamp("us", "UTC"))
+            yield pa.record_batch({"path": pa.array(paths, pa.string()), "modificationTime": times})
+
+    return spark.range(1, numPartitions=1).mapInArrow(list_skipped, "path string, modificationTime timestamp")
+
+
+def with_content(listed: DataFrame) -> DataFrame:
+    """Add the ``content`` of the files that ``list_skipped_files`` named."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _arrow_location(folder)
         for batch in batches:
-            for row, name in enumerate(batch["file_name"].to_pylist()):
-                with system.open_input_file(f"{path}/{name}") as source:
+            for row, location in enumerate(batch["path"].to_pylist()):
+                system, path = _arrow_location(location)
+                with system.open_input_file(path) as source:
                     yield batch.slice(row, 1).append_column("content", pa.array([source.read()], pa.binary()))
 
-    listed = spark.range(1, numPartitions=1).mapInArrow(list_skipped, "file_name string, modified_at timestamp")
-    return listed.repartition("file_name").mapInArrow(fetch, "file_name string, modified_at timestamp, content binary")
+    return listed.repartition("path").mapInArrow(fetch, "path string, modificationTime timestamp, content binary")
+
+
+def _arrow_location(path: str) -> tuple[FileSystem, str]:
+    if path.startswith("file:"):
+        return LocalFileSystem(), path.removeprefix("file:")
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))

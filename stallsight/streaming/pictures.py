@@ -9,7 +9,7 @@ from stallsight.operators.merging import effective_changes
 from stallsight.operators.pictures import is_cleanable, readable, unreadable
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches
 from stallsight.plans.site import Site
-from stallsight.sources.folders import stream_picture_folder
+from stallsight.sources.folders import as_picture_files, list_skipped_files, stream_picture_folder, with_content
 from stallsight.sources.sinks import KeyedTable
 from stallsight.sources.tables import spread
 from stallsight.streaming.runner import Ledger, Pace, run_stream
@@ -102,9 +102,17 @@ def image_ingest_stream(
         arrived = readable(embedded).withColumn("image_id", file_stem(F.col("file_name")))
         vectors.upsert(effective_changes(vectors.read(arrived), arrived, "image_id", ["modified_at", "file_name"]))
 
+    swept = Ledger(spark, f"{out}/swept_files", "path string, modificationTime timestamp", ["path", "modificationTime"])
+    cleanable = is_cleanable(F.col("file_name"))
+
+    def ingest_skipped_files() -> None:
+        if folder is not None and not (new := materialize(swept.unseen(list_skipped_files(spark, folder)))).isEmpty():
+            ingest(as_picture_files(with_content(new)).where(cleanable))
+            swept.append(new)
+
     if folder is None:
         files = site.stream("image_files", pace.files_per_batch)
     else:
         files = stream_picture_folder(spark, folder, pace.files_per_batch)
-    run_stream(files.where(is_cleanable(F.col("file_name"))), f"{out}/progress/current_vectors", ingest, pace)
+    run_stream(files.where(cleanable), f"{out}/progress/current_vectors", ingest, pace, ingest_skipped_files)
     return vectors.read()

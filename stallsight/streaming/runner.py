@@ -7,6 +7,7 @@ same table when it is repeated, which also makes a replayed micro-batch harmless
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,7 @@ from stallsight.workspace import local_table
 
 # A batch that touches more partitions than this is compared with the whole table.
 _MAX_PRUNED_PARTITIONS = 1000
+_SWEEP_SECONDS = 300
 
 
 @dataclass(frozen=True)
@@ -31,13 +33,31 @@ class Pace:
     interval: str | None = None
 
 
-def run_stream(rows: DataFrame, progress_dir: str, handle: Callable[[DataFrame], None], pace: Pace) -> None:
-    """Hand every micro-batch to ``handle``, recording in ``progress_dir`` which input has been dealt with."""
+def run_stream(
+    rows: DataFrame,
+    progress_dir: str,
+    handle: Callable[[DataFrame], None],
+    pace: Pace,
+    sweep: Callable[[], None] = lambda: None,
+) -> None:
+    """Hand every micro-batch to ``handle``, recording in ``progress_dir`` which input has been dealt with.
+
+    ``sweep`` picks up input that the stream cannot see. It is called between batches now and then, and at the end.
+    """
+    one_at_a_time = threading.Lock()
+
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        with one_at_a_time:
+            handle(batch)
+
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
-    writer = rows.writeStream.foreachBatch(lambda batch, _: handle(batch)).option("checkpointLocation", progress_dir)
-    query = writer.trigger(**trigger).start()
+    writer = rows.writeStream.foreachBatch(handle_batch).option("checkpointLocation", progress_dir)
+    query, ended = writer.trigger(**trigger).start(), False
     try:
-        query.awaitTermination()
+        while not ended:
+            ended = query.awaitTermination(_SWEEP_SECONDS)
+            with one_at_a_time:
+                sweep()
     finally:
         query.stop()
 

@@ -207,6 +207,7 @@ def test_odd_embedding_files(spark):
         '{"a": [1]} x',
         '{"a": [1]},{"b": [2]}',
         '{"a": [1]}]',
+        '{"b": [1]},{"c": [2]}]',
         "{'a': [1]}",
         '{"a": [1,]}',
         "5",
@@ -218,6 +219,28 @@ def test_odd_embedding_files(spark):
     assert sorted(files[path] for path in keyed(rejected, "file_path")) == sorted(broken)
 
 
+def test_strings_do_not_pass_for_numbers(spark):
+    content = r'{"a": ["1d", 2], "b": ["1,1"], "c": ["NaN", NaN], "d": ["\",1", "7"], "e": [1, 2]}'
+    found, _ = embedding_files.read_embedding_files(as_files(spark, {"file": content}), length=2)
+    assert str(tuples(found.orderBy("image_id"), "image_id", "embedding", "usable")) == (
+        "[('a', [None, 2.0], False), ('b', [None], False), ('c', [None, nan], False), "
+        "('d', [None, None], False), ('e', [1.0, 2.0], True)]"
+    )
+
+
+def test_hidden_and_empty_files_of_a_folder_are_read_or_listed(spark, tmp_path, out):
+    folder = tmp_path / "in"
+    (folder / "_old").mkdir(parents=True)
+    for name in ("plain.json", "_under.json", "_old/.dot.json", "_x=1.json", ".plain.json.crc.json"):
+        (folder / name).write_text('{"a": [1]}')
+    for name in ("empty.json", "_SUCCESS"):
+        (folder / name).touch()
+    found = tuples(imports.embeddings_json_import(spark, "", out, str(folder)), "file_path")
+    assert found == sorted((f"file:{path}",) for path in folder.rglob("*.json") if path.name != "empty.json")
+    assert tuples(read_output(spark, f"{out}/rejected_embedding_files"), "file_path") == [(f"file:{folder}/empty.json",)]
+    assert imports.embeddings_json_import(spark, "", out, str(folder / "_under.json")).count() == 1
+
+
 def test_every_exported_file_is_one_json_object(spark, out, monkeypatch):
     monkeypatch.setattr(embedding_files, "IMAGES_PER_FILE", 3)
     vectors = {f'{{"é\n{number}}}': [number, -0.5] for number in range(26)}

@@ -4,6 +4,7 @@ import json
 import struct
 import sys
 import types
+import zlib
 from hashlib import md5
 
 import numpy as np
@@ -106,6 +107,13 @@ def test_damage_never_raises_anything_else(content):
                 pass
 
 
+def test_a_complete_picture_is_read_however_large():
+    side, packer = 16_385, zlib.compressobj(1)
+    data = b"".join(packer.compress(bytes(1 + side)) for _ in range(side)) + packer.flush()
+    header = chunk(b"IHDR", struct.pack(">IIBBBBB", side, side, 8, 0, 0, 0, 0))
+    assert decode(b"\x89PNG\r\n\x1a\n" + header + chunk(b"IDAT", data) + chunk(b"IEND", b"")).size == (side, side)
+
+
 def test_a_huge_claimed_size_is_refused():
     header = chunk(b"IHDR", struct.pack(">IIBBBBB", 2**31, 2**31, 8, 6, 0, 0, 0))
     with pytest.raises(UnreadablePicture, match="implausible"):

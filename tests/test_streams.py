@@ -166,6 +166,9 @@ def test_pictures_arriving_in_a_real_folder(spark, tiny_dir, tmp_path, out):
     assert upload("a.jpg", png(noise(2, 2)), 2000) == [("a", "a.jpg")]
     assert upload("a.gif", png(noise(3, 3)), 1000) == [("a", "a.jpg")]
     assert upload("a.png", png(noise(4, 4)), 3000) == [("a", "a.png")]
+    (folder / "empty.png").touch()
+    assert upload("_b.png", png(noise(2, 2)), 1000) == [("_b", "_b.png"), ("a", "a.png")]
+    assert tuples(spark.read.parquet(f"{out}/unreadable_files"), "file_name") == [("empty.png",)]
 
 
 def test_a_single_file_table_below_a_folder_with_pattern_characters(spark, tmp_path):
