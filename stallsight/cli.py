@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,8 +92,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, on the active session or a new one."""
     options = vars(_parser().parse_args(arguments))
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("stallsight").setLevel(logging.INFO)
     job, result_path = options.pop("job"), options.pop("result")
     builder = SparkSession.builder.appName(f"stallsight {job.__name__}")
     spark = SparkSession.getActiveSession() or builder.config(_CLEAN_CHECKPOINTS, "true").getOrCreate()

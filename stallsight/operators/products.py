@@ -15,15 +15,24 @@ def _text_columns(products: DataFrame) -> dict[str, Column]:
     return {name: F.col(name).cast("string") for name in TEXT_COLUMNS if name in products.columns}
 
 
+def _missing_values(products: DataFrame) -> dict[str, Column]:
+    """For every column but the index, the usual ones first: whether a row lacks its value."""
+    missing = {name: is_missing(text) for name, text in _text_columns(products).items()}
+    for name, kind in products.drop(*INDEX_COLUMNS, *TEXT_COLUMNS).dtypes:
+        value = F.col(f"`{name}`")
+        missing[name] = is_missing(value.cast("string")) if kind in ("string", "float", "double") else value.isNull()
+    return missing
+
+
 def clean_products(products: DataFrame) -> DataFrame:
-    """Drop the index column and incomplete rows, and turn ``price`` into a number.
+    """Drop the index column and the rows that lack a value in any other, and turn ``price`` into a number.
 
     A rule applies only if its column is there, so an export without prices is cleaned too.
     """
     texts = _text_columns(products)
     complete = F.lit(True)
-    for text in texts.values():
-        complete &= ~is_missing(text)
+    for missing in _missing_values(products).values():
+        complete &= ~missing
     if "price" in texts:
         texts["price"] = parse_price(texts["price"])
         complete &= texts["price"].isNotNull()
@@ -33,7 +42,7 @@ def clean_products(products: DataFrame) -> DataFrame:
 def rejected_products(products: DataFrame) -> DataFrame:
     """Exactly the rows that ``clean_products`` drops, with their ``reason`` and ``missing_columns``."""
     texts = _text_columns(products)
-    missing = F.array_compact(F.array(*(F.when(is_missing(text), name) for name, text in texts.items())))
+    missing = F.array_compact(F.array(*(F.when(lacks, name) for name, lacks in _missing_values(products).items())))
     reason = F.when(F.size("missing_columns") > 0, "missing_value")
     if "price" in texts:
         reason = reason.when(parse_price(texts["price"]).isNull(), "bad_price")
@@ -50,9 +59,17 @@ def current_listings(products: DataFrame) -> DataFrame:
     return latest(products.withColumnRenamed("id", "product_id"), ["product_id"], ["row_pos"])
 
 
+def _capitalized(word: Column) -> Column:
+    """The first character in upper case and all after it in lower case, also if it expands, as ``ß`` does to ``SS``."""
+    raised = F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2)))
+    first = F.left(raised, F.lit(1))
+    return F.concat(first, F.substr(F.lower(raised), F.length(F.lower(first)) + 1))
+
+
 def standardize_listings(listings: DataFrame) -> DataFrame:
     """Bring category paths, locations and prices into one form. Negative and infinite prices become null."""
-    places = F.transform(tidy_pieces(F.col("location"), ","), lambda piece: F.initcap(piece))
+    pieces = tidy_pieces(F.col("location"), ",")
+    places = F.transform(pieces, lambda piece: F.array_join(F.transform(F.split(piece, " "), _capitalized), " "))
     price = F.col("price")
     return listings.withColumn("places", places).select(
         "product_id",

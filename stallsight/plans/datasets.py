@@ -1,6 +1,6 @@
 """Jobs that build, check, split and batch the training set."""
 
-import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +13,11 @@ from stallsight.operators.samples import align_by_position, as_training_file, in
 from stallsight.operators.splits import BATCH_SIZE, assign_batches, profile_split, stratified_split, uniform_split
 from stallsight.operators.vector_index import attach_vectors
 from stallsight.plans.site import Site
-from stallsight.sources.sinks import read_output, write_csv, write_table
+from stallsight.sources.sinks import current_version, read_output, write_csv, write_table
 from stallsight.workspace import materialize, output_folder
 
-logger = logging.getLogger(__name__)
-
 TRAINING_SET_SCHEMA = "image_id string, product_id string, label int, sample_pos bigint"
 
-_LOGGED_CLASSES = 100
-
 
 def store_training_set(site: Site, out: str) -> None:
     """Store ``decoder``, the export ``training_csv`` and, last of all, the table ``training_set``."""
@@ -41,6 +37,12 @@ def store_splits(split_samples: DataFrame, out: str) -> None:
     write_csv(as_training_file(split_samples, "split"), f"{out}/splits_csv", ["split"])
 
 
+def load_splits(spark: SparkSession, out: str) -> DataFrame:
+    """``image_id``, ``label`` and ``split`` of the sets that ``store_splits`` exported."""
+    reader = spark.read.schema("Image string, labels int, split string").options(header=True, escape='"', multiLine=True)
+    return reader.csv(current_version(spark, f"{out}/splits_csv")).toDF("image_id", "label", "split")
+
+
 def training_set_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, reuse: str | None = None
 ) -> DataFrame:
@@ -87,7 +89,7 @@ def positional_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_inspect(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, index: int = 111, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Build and store the training set, then summarise what was stored in one row and log the classes."""
+    """Build and store the training set, summarise what was stored in one row, and print every class to stderr."""
     out = output_folder(spark, out_dir)
     store_training_set(Site(spark, data_dir), out)
     return inspect_stored_set(spark, out, index, seed)
@@ -97,10 +99,8 @@ def inspect_stored_set(spark: SparkSession, out: str, index: int = 111, seed: in
     """One row on the training set in ``out``: size, classes, first samples, one at ``index`` and a random one."""
     summary = inspect_samples(load_training_set(spark, out), index, seed=seed)
     encoder = Encoder.load(spark, f"{out}/decoder")
-    if logger.isEnabledFor(logging.INFO):
-        names = dict(encoder.table.orderBy("label").limit(_LOGGED_CLASSES).collect())
-        logger.info("decoder (%d of %d classes): %s", len(names), encoder.classes, names)
-        logger.info("encoder: %s", {name: label for label, name in names.items()})
+    for label, root in encoder.table.orderBy("label").toLocalIterator():
+        print(f"encoder {root!r}: {label}, decoder {label}: {root!r}", file=sys.stderr)
     return summary.select("samples", F.lit(encoder.classes).cast("bigint").alias("classes"), *summary.columns[1:])
 
 

@@ -2,7 +2,6 @@
 
 import csv
 import io
-import logging
 from collections import Counter
 
 import pyarrow as pa
@@ -53,6 +52,17 @@ def test_an_export_without_prices_is_cleaned_too(spark, tmp_path):
     ]
 
 
+def test_a_gap_in_any_further_column_drops_the_row(spark, tmp_path):
+    products = pa.table({"row_pos": [0, 1, 2], "id": list("abc"), "seller": ["x", "N/A", "y"], "views": [1, 2, None]})
+    assert tuples(catalogue.products_clean(spark, write_tables(tmp_path, products=products))) == [(0, "a", "x", 1)]
+
+
+def test_first_characters_are_put_in_upper_case_and_stay_so(spark, tmp_path):
+    places = ["ǆep ßa, ﬁELD ΩΣ İZMIR", "Ǆep Ssa, Field Ως İzmir"]
+    folder = write_tables(tmp_path, products=[(n, str(n), "n", "c", "d", "1", place) for n, place in enumerate(places)])
+    assert tuples(catalogue.listings_standardize(spark, folder), "location") == [(places[1],)] * 2
+
+
 def test_standardising_twice_changes_nothing(spark, awkward_dir):
     once = catalogue.listings_standardize(spark, awkward_dir)
     assert tuples(standardize_listings(once.withColumn("category", F.array_join("category_path", "/")))) == tuples(once)
@@ -74,14 +84,14 @@ def test_training_files_are_written_in_sample_order(spark, awkward_dir, out, as_
         assert training_rows(spark, f"{out}/{name}") == [row[1:] for row in samples]
 
 
-def test_inspection_needs_a_stored_set_and_reports_the_classes(spark, tiny_dir, out, caplog):
+def test_inspection_needs_a_stored_set_and_reports_the_classes(spark, tiny_dir, out, capsys):
     with pytest.raises(FileNotFoundError, match="training_set"):
         datasets.inspect_stored_set(spark, out)
-    with caplog.at_level(logging.INFO, "stallsight"):
-        (summary,) = records(datasets.dataset_inspect(spark, tiny_dir, out, index=2))
+    (summary,) = records(datasets.dataset_inspect(spark, tiny_dir, out, index=2))
+    report = capsys.readouterr().err
     assert summary["image_2"] == summary["first_images"][2]
     for label, root in tuples(read_output(spark, f"{out}/decoder")):
-        assert f"{label}: {root!r}" in caplog.text and f"{root!r}: {label}" in caplog.text
+        assert f"{label}: {root!r}" in report and f"{root!r}: {label}" in report
 
 
 @settings(derandomize=True, database=None)
