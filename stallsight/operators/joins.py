@@ -17,8 +17,6 @@ HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1000
 MAX_PIECES = 4096
 
-_SLICE_MICROSECONDS = 600 * 10**6
-
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> dict[int, int]:
     """Into how many pieces of ``piece_rows`` each larger key has to be cut, by the ``xxhash64`` of the key."""
@@ -49,14 +47,13 @@ def _with_piece_count(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, in
 def lookup_join(rows: DataFrame, lookup: DataFrame | Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many, possibly skewed, ``rows`` to a ``lookup`` table with few rows per key.
 
-    The lookup is measured and broadcast if it is small. Otherwise the rows of each hot key are
-    salted into pieces, and only that key's lookup rows are repeated for them. ``how`` is
-    ``inner``, ``left``, ``semi`` or ``anti``.
+    The lookup is measured and broadcast if it is small. Otherwise a pass over just the keys of
+    ``rows`` finds the hot ones. Their rows are salted into pieces, and only their lookup rows are
+    repeated for these. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
     lookup = sized(lookup)
     if lookup.size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
-    rows = materialize(rows)
     hot = hot_keys(rows, keys, HOT_KEY_ROWS)
     if not hot:
         return shuffle_join(rows, lookup.frame, keys, how)
@@ -108,7 +105,7 @@ def count_earlier(
     ``counts`` maps each new column to further columns that have to agree as well. Events need
     a key; a probe without one counts nothing. Probes and events are merged into one timeline
     and counted by a running sum, so no probe is paired with any event. The timeline of a hot
-    key is cut into slices of time, each starting from the total of the slices before it.
+    key is cut into equally long slices, each starting from the total of the slices before it.
     Both inputs are read more than once, so they should be materialised.
     """
     details = sorted({name for extra in counts.values() for name in extra})
@@ -117,8 +114,11 @@ def count_earlier(
     )
     hot = hot_keys(timeline, [key], HOT_KEY_ROWS)
     is_hot = F.xxhash64(key).isin(list(hot))
-    time_slice = F.when(is_hot, F.floor(F.unix_micros(time) / _SLICE_MICROSECONDS))
-    timeline = counted = timeline.withColumn("_slice", F.coalesce(time_slice, F.lit(0)))
+    counted = timeline.where(~is_hot).withColumn("_slice", F.lit(0))
+    if hot:
+        by_range = timeline.where(is_hot).repartitionByRange(key, time, "_event", F.xxhash64(*timeline.columns))
+        sliced = materialize(by_range.withColumn("_slice", F.spark_partition_id()))
+        counted = counted.unionByName(sliced)
 
     for name, extra in counts.items():
         so_far = Window.partitionBy(key, "_slice", *extra).orderBy(time, "_event")
@@ -128,7 +128,7 @@ def count_earlier(
     for name, extra in counts.items() if hot else ():
         group = [key, "_slice", *extra]
         before = Window.partitionBy(key, *extra).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        slices = timeline.where(is_hot).groupBy(*group).agg(F.sum("_event").alias("_events"))
+        slices = sliced.groupBy(*group).agg(F.sum("_event").alias("_events"))
         carried = slices.select(*group, F.sum("_events").over(before).alias("_carried"))
         counted = counted.join(carried, group, "left")
         counted = counted.withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0))).drop("_carried")

@@ -6,14 +6,17 @@ import math
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallsight.functions.arrays import to_matrix
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.text import tokens
-from stallsight.functions.vectors import array_literal, squared_distance
+from stallsight.functions.vectors import array_literal
 from stallsight.operators.joins import count_earlier, lookup_join
 from stallsight.operators.ranking import number_within, top_k
 from stallsight.operators.search import NEIGHBORS
@@ -83,7 +86,12 @@ def _distances(shown: DataFrame, query_vectors: DataFrame, listing_vectors: Data
     pairs = shown.select(*_RESULT, "product_id")
     pairs = lookup_join(pairs, query_vectors.select("request_id", "query_vector"), ["request_id"])
     pairs = lookup_join(pairs, listing_vectors.select("product_id", "embedding"), ["product_id"])
-    return pairs.select(*_RESULT, squared_distance(F.col("query_vector"), F.col("embedding")).alias("distance"))
+
+    @F.arrow_udf("double")
+    def squared_distance(queries: pa.Array, listings: pa.Array) -> pa.Array:
+        return pa.array(np.square(np.subtract(to_matrix(queries), to_matrix(listings), dtype=np.float64)).sum(axis=1))
+
+    return pairs.select(*_RESULT, squared_distance("query_vector", "embedding").alias("distance"))
 
 
 @dataclass(frozen=True)

@@ -34,6 +34,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -74,6 +76,7 @@ def as_if_large(spark, monkeypatch):
         (approximate, "SHARD_ROWS", 32),
         (cooccurrence, "MAX_TILE_PAIRS", 400),
         (cooccurrence, "DOMINANT_WANTS", 6),
+        (cooccurrence, "LISTINGS_PER_PIECE", 8),
     ):
         monkeypatch.setattr(module, name, value)
     settings = {

@@ -57,6 +57,10 @@ def test_salted_join_equals_the_plain_one(spark, skewed, as_if_large, how):
     assert largest_share(salted) < 0.25
 
 
+def test_the_large_side_of_a_salted_join_is_not_copied(spark, skewed, as_if_large):
+    assert "Range (0, 4000" in final_plan(joins.lookup_join(skewed, spark.range(9).toDF("key"), ["key"]))
+
+
 def test_only_a_lookup_measured_as_small_is_broadcast(spark, skewed, monkeypatch):
     lookup = spark.range(100).select(F.col("id").alias("key"), F.array_repeat(F.rand(1), 1000).alias("vector"))
     assert 800_000 < sized(lookup).size < 900_000
@@ -181,6 +185,24 @@ def test_very_active_users_count_in_full(spark, at_both_sizes, crawlers):
     assert_same_rows(related, related_by_brute_force(wants))
 
 
+def test_twenty_crawlers_and_a_hot_listing_make_no_large_tile(spark, as_if_large, monkeypatch):
+    tile_lists, sizes = cooccurrence.tile_lists, []
+
+    def watched(*arguments):
+        tiled = materialize(tile_lists(*arguments))
+        pairs = F.sum(F.col("count") * F.size("sources") * F.size("targets"))
+        sizes.extend(tiled.groupBy("block", "part").agg(pairs.alias("pairs"), F.max(F.size("targets"))).collect())
+        return tiled
+
+    monkeypatch.setattr(cooccurrence, "tile_lists", watched)
+    draw, products = random.Random(1), [f"p{number}" for number in range(60)]
+    wants = {(user, product) for user in range(20) for product in draw.sample(products, 25)}
+    wants |= {(user, product) for user in range(20, 420) for product in ("p0", draw.choice(products))}
+    related = cooccurrence.related_by_users(local_table(spark, wants, "user_id bigint, product_id string"))
+    assert_same_rows(related, related_by_brute_force(wants))
+    assert all(pairs <= 2 * cooccurrence.MAX_TILE_PAIRS and longest <= 16 for _, _, pairs, longest in sizes)
+
+
 def test_similarities_that_round_alike_are_ties_for_dominant_users_too(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(cooccurrence, "_DECIMALS", 1)
     wants = {(0, f"p{number:02d}") for number in range(12)}
