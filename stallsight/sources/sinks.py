@@ -25,10 +25,12 @@ from stallsight.operators.ranking import latest
 from stallsight.sources import files
 from stallsight.workspace import local_table
 
-# After this many change sets in a row, the next upsert writes the whole table again.
-CHANGE_SETS_PER_SNAPSHOT = 16
+# After this many change sets in a row, an upsert merges them into one.
+CHANGE_SETS_PER_MERGE = 16
+# The whole table is written again only once the merged changes have this share of its rows.
+CHANGES_PER_SNAPSHOT = 0.25
 
-_VERSION = re.compile(r"v(\d{8})(-changes)?")
+_VERSION = re.compile(r"v(\d{8})(-changes|-merged)?")
 _COMPLETE = "_SUCCESS"
 _LAYOUT = "_layout.json"
 
@@ -52,7 +54,8 @@ def live_versions(spark: SparkSession, path: str) -> list[str]:
     live: list[str] = []
     for name in reversed(files.list_names(spark, path)):
         found = _VERSION.fullmatch(name)
-        if found and files.exists(spark, f"{path}/{name}/{_COMPLETE}"):
+        is_superseded = found and found[2] and live and live[0].endswith("-merged")
+        if found and not is_superseded and files.exists(spark, f"{path}/{name}/{_COMPLETE}"):
             live.insert(0, f"{path}/{name}")
             if not found[2]:
                 break
@@ -135,7 +138,9 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys``, only those whose key occurs there."""
-        versions = live_versions(self._spark, self._path)
+        return self._read(live_versions(self._spark, self._path), keys)
+
+    def _read(self, versions: list[str], keys: DataFrame | None = None) -> DataFrame:
         if not versions:
             return local_table(self._spark, [], self._schema)
         parts = (
@@ -160,8 +165,13 @@ class KeyedTable:
         """Replace the keys that ``rows`` cover and add the new ones, all at once or not at all."""
         versions = len(live_versions(self._spark, self._path))
         self._write(rows, "-changes" if versions else "")
-        if versions >= CHANGE_SETS_PER_SNAPSHOT:
-            self.replace(self.read())
+        if versions >= CHANGE_SETS_PER_MERGE:
+            snapshot, *change_sets = live_versions(self._spark, self._path)
+            changes = self._read(change_sets)
+            if changes.count() < CHANGES_PER_SNAPSHOT * self._read([snapshot]).count():
+                self._write(changes, "-merged")
+            else:
+                self.replace(self.read())
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
         if not files.exists(self._spark, f"{self._path}/{_LAYOUT}"):

@@ -66,7 +66,7 @@ def interaction_counts_stream(
         counted.add(events)
         # Counting again from the stored events, rather than adding, makes a replayed batch harmless.
         if counts.exists():
-            counts.upsert(keep_keys(daily_counts(counted.read(events)), events, key))
+            counts.upsert(daily_counts(keep_keys(counted.read(events), events, key)))
         else:
             counts.replace(daily_counts(counted.read()))
 
@@ -103,24 +103,27 @@ def live_recommend_stream(
     k: int = NEIGHBORS,
     pace: Pace = Pace(),
     reuse: str | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
     """Keep, in ``live_recommendations``, the unseen listings that look like the one each user visited last.
 
-    A batch replaces the recommendations of the users who have events in it, and of no others.
+    A batch replaces the recommendations of the users who have events in it, and of no others. What users
+    have seen is stored in ``buckets``, which must stay the same for an ``out_dir``; a batch reads only its users'.
     """
     site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
     vectors = sized(site.listing_vectors)
     known, lookalikes = sized(vectors.frame.select("product_id")), sized(similar_listings(vectors, k))
-    seen = Ledger(spark, f"{out}/seen_listings", "user_id bigint, product_id string", ["user_id", "product_id"])
+    pair, bucket = ["user_id", "product_id"], F.pmod(F.hash("user_id"), F.lit(buckets)).alias("bucket")
+    seen = Ledger(spark, f"{out}/seen_listings", "user_id bigint, product_id string, bucket int", pair, "bucket")
     schema = f"user_id bigint, {_VISIT}, offers array<struct<product_id string, distance double>>"
     current = KeyedTable(spark, f"{out}/live_recommendations", schema, ["user_id"])
 
     def refresh(batch: DataFrame) -> None:
         events = lookup_join(batch, known, ["product_id"], "semi")
-        seen.add(events.select("user_id", "product_id"))
+        seen.add(events.select(*pair, bucket))
         visits = events.dropna(subset="event_time").unionByName(current.read(events).drop("offers"))
         anchors = materialize(latest(visits, ["user_id"], EVENT_ORDER))
-        current.upsert(attach_offers(anchors, seen.unseen(suggest_lookalikes(anchors, lookalikes))))
+        current.upsert(attach_offers(anchors, seen.unseen(suggest_lookalikes(anchors, lookalikes).select("*", bucket))))
 
     events = site.stream("interactions", pace.files_per_batch).dropna(subset=["user_id", "product_id"])
     run_stream(

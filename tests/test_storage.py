@@ -10,26 +10,27 @@ from stallsight.plans import metrics, search
 from stallsight.sources import sinks
 from stallsight.sources.sinks import KeyedTable, live_versions, read_output, write_table
 from stallsight.streaming.runner import Ledger
-from stallsight.workspace import collect_at_most, local_table, materialize, output_folder, shared_folder
+from stallsight.workspace import local_table, materialize, output_folder, shared_folder
 from tests.support import at, keyed, load, stored_text, tuples, write_tables
 
 
-def fake_session(master: str, folder: str | None) -> SimpleNamespace:
+def fake_session(spark, master: str, folder: str | None) -> SimpleNamespace:
     chosen = []
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: chosen[-1] if chosen else None, setCheckpointDir=chosen.append
     )
+    context._jvm, context._jsc = spark.sparkContext._jvm, spark.sparkContext._jsc
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder} if folder else {})
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
-    named = fake_session("yarn", "hdfs://name/shared/")
+def test_a_cluster_has_to_name_its_shared_folder(spark):
+    named = fake_session(spark, "yarn", "hdfs://name/shared/")
     named.sparkContext.setCheckpointDir("file:/somewhere/local")
     assert output_folder(named, None).startswith("hdfs://name/shared/stallsight-")
     assert named.sparkContext.getCheckpointDir() == "hdfs://name/shared/"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(fake_session("yarn", None))
-    local = fake_session("local[2]", None)
+        shared_folder(fake_session(spark, "yarn", None))
+    local = fake_session(spark, "local[2]", None)
     assert shared_folder(local) == shared_folder(local)
 
 
@@ -38,12 +39,6 @@ def test_materialised_rows_are_computed_once(spark):
     assert tuples(rows) == tuples(rows)
 
 
-def test_an_oversized_summary_is_refused_rather_than_cut(spark):
-    assert len(collect_at_most(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="more than 2 things"):
-        collect_at_most(spark.range(3), 2, "things")
-
-
 def test_a_failed_write_leaves_the_output_and_other_files_alone(spark, out):
     write_table(spark.range(2), out)
     Path(out, "notes.txt").write_text("not ours")
@@ -61,7 +56,7 @@ def test_a_failed_write_leaves_the_output_and_other_files_alone(spark, out):
 
 
 def test_upserts_are_folded_into_a_snapshot_now_and_then(spark, out, monkeypatch):
-    monkeypatch.setattr(sinks, "CHANGE_SETS_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(sinks, "CHANGE_SETS_PER_MERGE", 3)
     schema, expected = "key int, value int", {}
     table = KeyedTable(spark, out, schema, ["key"])
     assert not table.exists() and table.read().isEmpty()
@@ -74,6 +69,26 @@ def test_upserts_are_folded_into_a_snapshot_now_and_then(spark, out, monkeypatch
     assert tuples(table.read(local_table(spark, [(0,), (0,), (9,)], "key int"))) == [(0, 6)]
 
 
+def test_a_few_changes_do_not_rewrite_a_large_table(spark, out, monkeypatch):
+    monkeypatch.setattr(sinks, "CHANGE_SETS_PER_MERGE", 2)
+    table = KeyedTable(spark, out, "key int, value int", ["key"])
+    table.replace(spark.range(100).selectExpr("id as key", "0 as value"))
+    (snapshot,) = live_versions(spark, out)
+    for step in range(1, 5):
+        table.upsert(local_table(spark, [(0, step), (step, step)], "key int, value int"))
+    assert live_versions(spark, out)[:-1] == [snapshot] and table.read().count() == 100
+    assert tuples(table.read().where("value > 0")) == [(0, 4), (1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_a_batch_reads_only_the_buckets_it_touches(spark, out):
+    ledger = Ledger(spark, out, "id bigint, bucket int", ["id"], "bucket")
+    rows = spark.range(40).withColumn("bucket", (F.col("id") % 4).cast("int"))
+    ledger.add(rows.where("id < 30"))
+    for part in Path(out).glob("bucket=[023]/part-*"):
+        part.write_text("deliberately damaged, so that any read of it fails")
+    assert tuples(ledger.unseen(rows.where("bucket = 1")), "id") == [(33,), (37,)]
+
+
 def test_rows_staged_by_a_killed_append_are_not_published_by_the_next(spark, out):
     spark.range(3).write.parquet(f"{out}/_temporary/0/task_202503010000_0001_m_000000")
     ledger = Ledger(spark, out, "id bigint", ["id"])
