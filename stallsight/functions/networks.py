@@ -1,18 +1,10 @@
-"""The arithmetic of shallow classifiers: scores, gradients and update rules for one batch."""
+"""Linear layers, and the probabilities and losses of their class scores."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-
-from stallsight.functions.arrays import to_matrix
-
-Step = Callable[[np.ndarray], None]
 
 
 class Layer(NamedTuple):
@@ -26,11 +18,6 @@ class Layer(NamedTuple):
         """The start of an output layer: every class equally likely."""
         return cls(np.zeros((units, inputs)), np.zeros(units))
 
-    @classmethod
-    def random(cls, units: int, inputs: int, seed: int) -> Layer:
-        """The start of a hidden layer, scaled to keep the variance of its inputs."""
-        return cls(np.random.default_rng(seed).normal(scale=inputs**-0.5, size=(units, inputs)), np.zeros(units))
-
     @property
     def units(self) -> int:
         return self.weights.shape[0]
@@ -61,133 +48,3 @@ def losses(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The cross-entropy of each row."""
     shifted = scores.astype(np.float64) - scores.max(axis=1, keepdims=True)
     return np.log(np.exp(shifted).sum(axis=1)) - shifted[np.arange(len(labels)), labels]
-
-
-def score_errors(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The gradient of a batch's mean cross-entropy with respect to its scores."""
-    errors = softmax(scores)
-    errors[np.arange(len(labels)), labels] -= 1
-    return errors / len(labels)
-
-
-@dataclass(frozen=True)
-class FeedForward:
-    """Linear layers with negative values set to zero between them, and before them if ``rectify_inputs``."""
-
-    rectify_inputs: bool = False
-
-    def inputs(self, column: pa.Array) -> np.ndarray:
-        """A column of samples in a form that can be indexed by row."""
-        return np.maximum(to_matrix(column), 0) if self.rectify_inputs else to_matrix(column)
-
-    def scores(self, layers: Sequence[Layer], inputs: np.ndarray) -> np.ndarray:
-        """Raw class scores of a batch."""
-        return layers[-1].apply(self._activations(layers, inputs)[-1])
-
-    def gradients(self, layers: Sequence[Layer], inputs: np.ndarray, labels: np.ndarray) -> list[Layer]:
-        """The gradient of a batch's mean cross-entropy for every layer."""
-        activations = self._activations(layers, inputs)
-        errors = score_errors(layers[-1].apply(activations[-1]), labels)
-        gradients = []
-        for depth in reversed(range(len(layers))):
-            gradients.insert(0, Layer(errors.T @ activations[depth], errors.sum(axis=0)))
-            if depth:
-                errors = (errors @ layers[depth].weights) * (activations[depth] > 0)
-        return gradients
-
-    @staticmethod
-    def _activations(layers: Sequence[Layer], inputs: np.ndarray) -> list[np.ndarray]:
-        activations = [inputs]
-        for layer in layers[:-1]:
-            activations.append(np.maximum(layer.apply(activations[-1]), 0))
-        return activations
-
-
-@dataclass(frozen=True)
-class TextConvolution:
-    """Filters that slide over fixed word vectors, each keeping its strongest response, then a head (Kim, 2014).
-
-    A sample is the list of its words' rows in ``word_vectors``, of any length.
-    """
-
-    word_vectors: np.ndarray = field(repr=False)
-    window: int = 3
-
-    @property
-    def filter_inputs(self) -> int:
-        """How many values a filter looks at."""
-        return self.window * self.word_vectors.shape[1]
-
-    def inputs(self, column: pa.Array) -> np.ndarray:
-        """A column of samples in a form that can be indexed by row."""
-        return column.to_numpy(zero_copy_only=False)
-
-    def encode(self, filters: Layer, texts: np.ndarray) -> np.ndarray:
-        """One vector per text, with a value for each filter."""
-        return np.maximum([filters.apply(self._windows(words)).max(axis=0) for words in texts], 0)
-
-    def scores(self, layers: Sequence[Layer], inputs: np.ndarray) -> np.ndarray:
-        """Raw class scores of a batch."""
-        filters, head = layers
-        return head.apply(self.encode(filters, inputs))
-
-    def gradients(self, layers: Sequence[Layer], inputs: np.ndarray, labels: np.ndarray) -> list[Layer]:
-        """The gradient of a batch's mean cross-entropy. A filter learns only from the window it responded to most."""
-        filters, head = layers
-        strongest = np.stack([windows[filters.apply(windows).argmax(axis=0)] for windows in map(self._windows, inputs)])
-        encoded = np.maximum(np.einsum("tfi,fi->tf", strongest, filters.weights) + filters.bias, 0)
-        errors = score_errors(head.apply(encoded), labels)
-        blame = (errors @ head.weights) * (encoded > 0)
-        return [
-            Layer(np.einsum("tf,tfi->fi", blame, strongest), blame.sum(axis=0)),
-            Layer(errors.T @ encoded, errors.sum(axis=0)),
-        ]
-
-    def _windows(self, words: np.ndarray) -> np.ndarray:
-        """Every run of words that starts in the text or just after it, padded with zeros."""
-        padded = np.zeros((len(words) + self.window, self.word_vectors.shape[1]), dtype=self.word_vectors.dtype)
-        padded[: len(words)] = self.word_vectors[words]
-        return np.hstack([padded[shift : shift + len(words) + 1] for shift in range(self.window)])
-
-
-Network = FeedForward | TextConvolution
-
-
-@dataclass(frozen=True)
-class Momentum:
-    """Gradient descent along a decaying sum of past gradients."""
-
-    rate: float = 0.001
-    momentum: float = 0.9
-
-    def start(self, parameters: np.ndarray) -> Step:
-        """A function that moves ``parameters`` in place, given their gradient."""
-        velocity = np.zeros_like(parameters)
-
-        def step(gradient: np.ndarray) -> None:
-            velocity[:] = self.momentum * velocity + gradient
-            parameters[:] -= self.rate * velocity
-
-        return step
-
-
-@dataclass(frozen=True)
-class Adam:
-    """Gradient descent with a step size of its own for every parameter (Kingma and Ba, 2015)."""
-
-    rate: float = 0.001
-    mean_decay: float = 0.9
-    square_decay: float = 0.999
-
-    def start(self, parameters: np.ndarray) -> Step:
-        """A function that moves ``parameters`` in place, given their gradient."""
-        mean, square, steps = np.zeros_like(parameters), np.zeros_like(parameters), count(1)
-
-        def step(gradient: np.ndarray) -> None:
-            taken = next(steps)
-            rate = self.rate * (1 - self.square_decay**taken) ** 0.5 / (1 - self.mean_decay**taken)
-            mean[:] += (1 - self.mean_decay) * (gradient - mean)
-            square[:] += (1 - self.square_decay) * (gradient * gradient - square)
-            parameters[:] -= rate * mean / (np.sqrt(square) + 1e-8)
-
-        return step

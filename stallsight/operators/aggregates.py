@@ -23,20 +23,25 @@ FAN_IN_BYTES = 128 << 20
 COLLECTED_BYTES = 4 << 20
 
 
-def mean_vectors(rows: DataFrame, keys: Sequence[str], vector: str, tallies: Sequence[str] = ()) -> DataFrame:
+def mean_vectors(
+    rows: DataFrame, keys: Sequence[str], vector: str, tallies: Sequence[str] = (), factor: str | None = None
+) -> DataFrame:
     """Per key: the number of ``members``, the sums of the ``tallies`` columns and the element-wise ``mean``.
 
-    However hot a key is, it sends one row per Arrow batch into the shuffle.
+    Each vector is first multiplied by its ``factor`` column, if one is named. However hot a key is, it sends
+    one row per Arrow batch into the shuffle.
     """
     schema = _totals_schema(rows, keys, tallies)
     arrow_schema = to_arrow_schema(schema)
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield from _add_up(pa.table(batch), keys, to_matrix(batch["total"]), arrow_schema).to_batches()
+        for batch in filter(len, batches):
+            vectors = to_matrix(batch["total"])
+            vectors = vectors * batch[factor].to_numpy()[:, None] if factor else vectors
+            yield from _add_up(pa.table(batch), keys, vectors, arrow_schema).to_batches()
 
-    counted = rows.select(*keys, F.lit(1).alias("members"), *tallies, F.col(vector).alias("total"))
+    factors = [factor] if factor else []
+    counted = rows.select(*keys, F.lit(1).alias("members"), *tallies, *factors, F.col(vector).alias("total"))
     return _finish_means(counted.mapInArrow(add_batches, schema), keys)
 
 

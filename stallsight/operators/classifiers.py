@@ -1,6 +1,11 @@
 """Category classifiers over stored vectors, and their evaluation."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
+    MultilayerPerceptronClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,16 +24,36 @@ def _with_features(samples: DataFrame) -> DataFrame:
     return samples.withColumn("features", array_to_vector(rectified))
 
 
-def fit_head(train: DataFrame, penalty: float = 0.3, max_iterations: int = 200) -> LogisticRegressionModel:
+def fit_head(train: DataFrame, penalty: float = 0.3, max_iterations: int = 10_000) -> LogisticRegressionModel:
     """Fit one linear score per class over rectified vectors, until the penalised cross-entropy stops falling."""
     learner = LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_iterations, tol=1e-3)
-    return learner.fit(materialize(_with_features(train).select("features", "label")))
+    model = learner.fit(materialize(_with_features(train).select("features", "label")))
+    if model.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"the head has not converged after {max_iterations:,} iterations")
+    return model
 
 
 def predict_with_head(samples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add the most probable class as ``predicted_label``, and its probability as ``confidence``."""
-    return model.transform(_with_features(samples)).select(
-        *samples.columns,
+    return _predictions(model.transform(_with_features(samples)), samples.columns)
+
+
+def fit_network(
+    train: DataFrame, vector: str, layers: list[int], iterations: int, seed: int
+) -> MultilayerPerceptronClassificationModel:
+    """Fit a feed-forward network of these layer sizes. Stopping after some ``iterations`` keeps it from overfitting."""
+    learner = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, seed=seed)
+    return learner.fit(train.select(array_to_vector(vector).alias("features"), "label"))
+
+
+def predict_with_network(rows: DataFrame, vector: str, model: MultilayerPerceptronClassificationModel) -> DataFrame:
+    """Add the most probable class as ``predicted_label``, and its probability as ``confidence``."""
+    return _predictions(model.transform(rows.withColumn("features", array_to_vector(vector))), rows.columns)
+
+
+def _predictions(transformed: DataFrame, kept: list[str]) -> DataFrame:
+    return transformed.select(
+        *kept,
         F.col("prediction").cast("int").alias("predicted_label"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import chain
 from typing import Protocol
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +14,10 @@ from pyspark.sql import functions as F
 from stallsight.functions.arrays import from_matrix, to_matrix
 from stallsight.functions.codecs import Picture
 from stallsight.functions.networks import Layer
-from stallsight.functions.pixels import (
-    PICTURE_SIZE,
-    Resizer,
-    bilinear,
-    central_square,
-    flip_and_rotate,
-    pooled_grid,
-    to_tensor,
-)
+from stallsight.functions.pixels import PICTURE_SIZE, Resizer, bilinear, central_square, pooled_grid, to_tensor
 from stallsight.functions.vectors import EMBEDDING_LENGTH, arg_max, softmax_total
-from stallsight.operators.pictures import augmentation_draws, map_pictures, readable
-from stallsight.sources.files import read_bytes
+from stallsight.operators.pictures import map_pictures
+from stallsight.sources import files
 from stallsight.sources.weights import read_layer
 
 GRID_CELLS = 4
@@ -70,13 +62,22 @@ class OnnxModel:
     """Any image network exported to ONNX, such as a ResNet without its head. Executors need ``onnxruntime``.
 
     The network has to take normalised ``batch × RGB × size × size`` floats, with a free batch size.
-    It is sent to each executor once, not with every task.
+    It is sent to each executor once, not with every task, and refused if it has more than ``max_bytes``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, length: int = EMBEDDING_LENGTH, size: int = PICTURE_SIZE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        length: int = EMBEDDING_LENGTH,
+        size: int = PICTURE_SIZE,
+        max_bytes: int = 1 << 30,
+    ):
+        if files.size(spark, quote(path)) > max_bytes:
+            raise ValueError(f"{path} has more than {max_bytes:,} bytes")
         self.length = length
         self._size = size
-        self._network = spark.sparkContext.broadcast(read_bytes(spark, path))
+        self._network = spark.sparkContext.broadcast(files.read_bytes(spark, path))
         self._resize = Resizer(bilinear)
         self._session = None
 
@@ -110,31 +111,13 @@ def embed_pictures(files: DataFrame, model: ImageModel, crop: bool = False) -> D
     return map_pictures(files, prepare, "embedding array<float>", together=forward)
 
 
-def augmented_inputs(samples: DataFrame, model: ImageModel, epochs: int, seed: int) -> DataFrame:
-    """The model's ``inputs`` for each readable picture as it is, with ``epoch`` 0.
-
-    Pictures of the train split get a further, augmented row for every epoch.
-    """
-
-    def views(picture: Picture, draws: list[dict]) -> tuple:
-        turned = (flip_and_rotate(picture.pixels, draw["flipped"], draw["angle"]) for draw in draws)
-        return ([model.prepare(pixels).astype(np.float32).ravel() for pixels in chain([picture.pixels], turned)],)
-
-    drawn = samples.withColumn("draws", F.filter(augmentation_draws(epochs, seed), lambda _: F.col("split") == "train"))
-    viewed = readable(map_pictures(drawn, views, "views array<array<float>>", ["draws"]))
-    return viewed.select(*viewed.drop("draws", "views").columns, F.posexplode("views").alias("epoch", "inputs"))
-
-
-def classify(rows: DataFrame, *layers: Layer, vector: str = "embedding", rectify_inputs: bool = True) -> DataFrame:
-    """Add the raw class ``scores`` of each vector, its ``predicted_label`` and that label's ``confidence``."""
+def classify(rows: DataFrame, head: Layer) -> DataFrame:
+    """Add the raw class ``scores`` of each ``embedding``, its ``predicted_label`` and that label's ``confidence``."""
 
     @F.arrow_udf("array<double>")
     def class_scores(vectors: pa.Array) -> pa.Array:
-        values = to_matrix(vectors)
-        for depth, layer in enumerate(layers):
-            values = layer.apply_repeatably(np.maximum(values, 0) if depth or rectify_inputs else values)
-        return from_matrix(values)
+        return from_matrix(head.apply_repeatably(np.maximum(to_matrix(vectors), 0)))
 
     scores = F.col("scores")
-    scored = rows.withColumn("scores", class_scores(vector))
+    scored = rows.withColumn("scores", class_scores("embedding"))
     return scored.withColumns({"predicted_label": arg_max(scores), "confidence": 1 / softmax_total(scores)})

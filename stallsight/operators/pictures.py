@@ -1,4 +1,4 @@
-"""Table operators over picture files. Pixels exist only inside a task and never cross a shuffle."""
+"""Table operators over picture files. Files are decoded in the stage that reads them, and only results are joined."""
 
 from collections.abc import Callable, Iterator, Sequence
 from hashlib import md5
@@ -31,8 +31,9 @@ from stallsight.functions.pixels import (
 )
 from stallsight.functions.seeded import DEFAULT_SEED, uniform
 from stallsight.functions.text import file_extension, file_stem
-from stallsight.operators.joins import shuffle_join
+from stallsight.operators import joins
 from stallsight.operators.samples import picture_file_name
+from stallsight.workspace import Sized, sized
 
 # File name extensions that the cleaning and the inspection jobs take.
 CLEANABLE_EXTENSIONS = ("png", "jpg", "jpeg", "bmp", "gif")
@@ -136,12 +137,20 @@ def list_folder(files: DataFrame) -> DataFrame:
     )
 
 
-def attach_pictures(samples: DataFrame, files: DataFrame) -> DataFrame:
-    """Add the ``content`` of each sample's picture file, and ``has_file``; the content is null without a file."""
-    wanted = samples.withColumn("file_name", picture_file_name(F.col("image_id")))
-    present = files.select("file_name", "content", F.lit(True).alias("has_file"))
-    found = shuffle_join(wanted, present, ["file_name"], "left")
-    return found.fillna(False, "has_file").drop("file_name")
+def map_sample_pictures(
+    samples: DataFrame | Sized, files: DataFrame, operator: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a picture ``operator`` to the file of each sample. A sample without a file gives no row.
+
+    Samples that are measured to be few are sent to the files. Otherwise every file that could be a
+    sample's is worked on where it lies, and the results are joined.
+    """
+    samples = sized(samples)
+    image_id = file_stem(F.col("file_name"))
+    named = files.where(F.col("file_name") == picture_file_name(image_id)).select(image_id.alias("image_id"), "content")
+    if samples.size <= joins.BROADCAST_BYTES:
+        return operator(named.join(F.broadcast(samples.frame), "image_id"))
+    return joins.shuffle_join(samples.frame, operator(named), ["image_id"])
 
 
 def describe_pictures(files: DataFrame) -> DataFrame:

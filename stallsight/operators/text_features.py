@@ -1,15 +1,18 @@
-"""TF-IDF weights over the whole vocabulary, and the sparse vectors that word search compares."""
+"""TF-IDF weights over the whole vocabulary, and the search for the texts whose words match best."""
 
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallsight.functions.text import tokens
 from stallsight.operators.joins import lookup_join
+from stallsight.operators.ranking import top_k
 from stallsight.workspace import Sized, materialize, sized
 
+_SCORE_DECIMALS = 9
+
 
 def count_terms(rows: DataFrame, key: str, words: Column) -> DataFrame:
     """One row per ``key`` and distinct ``token`` of its ``words``, with its ``term_count``."""
@@ -17,6 +20,12 @@ def count_terms(rows: DataFrame, key: str, words: Column) -> DataFrame:
     return occurrences.groupBy(key, "token").agg(F.count("*").alias("term_count"))
 
 
+def with_unit_weights(terms: DataFrame, key: str) -> DataFrame:
+    """Scale the ``weight`` of each ``key``'s terms so that their squares add up to 1."""
+    weight = F.col("weight")
+    return terms.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key))))
+
+
 class Corpus(NamedTuple):
     """The term ``counts`` of all documents, and each token's ``doc_count`` and ``idf`` in the ``vocabulary``."""
 
@@ -37,6 +46,54 @@ class Corpus(NamedTuple):
         return weighted.groupBy(key).agg(F.sort_array(F.collect_list(term)).alias("terms"))
 
 
+def best_word_matches(corpus: Corpus, key: str, queries: DataFrame, k: int) -> DataFrame:
+    """Per ``query_id``: the ``k`` documents, as ``item_id``, whose cosine ``score`` with its ``tokens`` is highest.
+
+    Scores are compared to nine decimals, ties go to the smaller id, and a match needs a shared word.
+    """
+    pairs = promising_pairs(corpus, key, queries, k)
+
+    def add_term(total: Column, term: Column) -> Column:
+        return total + term["weight"] * F.coalesce(F.try_element_at("weights", term["token"]), F.lit(0.0))
+
+    score = F.least(F.aggregate("terms", F.lit(0.0), add_term), F.lit(1.0))
+    scored = pairs.select("query_id", "item_id", "bar", F.explode(F.array(score)).alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.rint(F.col("score") * 10.0**_SCORE_DECIMALS).desc(), "item_id")
+    # A pair that met on several words comes several times; a dense rank counts it once.
+    ranked = scored.where(F.col("score") >= F.col("bar")).drop("bar").withColumn("rank", F.dense_rank().over(order))
+    return ranked.where(F.col("rank") <= k).distinct()
+
+
+def promising_pairs(corpus: Corpus, key: str, queries: DataFrame, k: int) -> DataFrame:
+    """Join queries and documents on their words, leaving out pairs that provably miss the best ``k``.
+
+    The ``k``-th weight of any one word sets a ``bar`` that ``k`` documents reach. A query's commonest words
+    are not looked up as long as even their highest weights together stay below it, and the next word only
+    where it is heavy enough to make up the rest (Turtle and Flood, 1995). Common words are salted.
+    """
+
+    def unit_terms(counts: DataFrame, owner: str) -> DataFrame:
+        telling = corpus.weigh(counts).where(F.col("tf_idf") > 0)
+        return with_unit_weights(telling.select(owner, "token", "doc_count", F.col("tf_idf").alias("weight")), owner)
+
+    weight, terms = F.col("weight"), F.collect_list(F.struct("token", "weight"))
+    items = unit_terms(corpus.counts, key).groupBy(F.col(key).alias("item_id"))
+    items = materialize(items.agg(F.map_from_entries(terms).alias("weights")))
+    postings = items.select("*", F.explode("weights").alias("token", "held"))
+    strengths = top_k(postings.select("token", "held"), ["token"], [F.desc("held")], k).groupBy("token").agg(
+        F.max("held").alias("highest"), F.max(F.when(F.col("rank") == k, F.col("held")).otherwise(0.0)).alias("kth")
+    )
+
+    query = Window.partitionBy("query_id")
+    commoner = query.orderBy(F.desc("doc_count"), "token").rowsBetween(Window.unboundedPreceding, -1)
+    bar = F.max(weight * F.col("kth")).over(query) - 2 * 10.0**-_SCORE_DECIMALS
+    needed = (bar - F.coalesce(F.sum(weight * F.col("highest")).over(commoner), F.lit(0.0))) / weight
+    asked = lookup_join(unit_terms(count_terms(queries, "query_id", F.col("tokens")), "query_id"), strengths, ["token"])
+    asked = asked.withColumns({"bar": bar, "needed": needed, "terms": F.sort_array(terms.over(query))})
+    looked_up = asked.where(F.col("needed") <= F.col("highest")).select("query_id", "token", "bar", "needed", "terms")
+    return lookup_join(postings, looked_up, ["token"]).where(F.col("held") >= F.col("needed"))
+
+
 def index_corpus(documents: DataFrame, key: str, text: Column) -> Corpus:
     """Count the words of all documents. A token's ``idf`` is ``ln((documents + 1) / (doc_count + 1))``."""
     counts = materialize(count_terms(documents, key, tokens(text)))

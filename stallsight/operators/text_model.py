@@ -1,9 +1,9 @@
 """Dense text vectors by latent semantic analysis, learned without labels.
 
 Words that occur in the same listings end up with similar vectors. The leading directions of the
-TF-IDF matrix are found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011),
-one pass over the texts per iteration. Words are hashed into a fixed number of buckets, so the
-model has a bounded size however large the vocabulary grows, and no word is left out.
+TF-IDF matrix are found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011).
+The model is a table with a row for every distinct word, and each product with the matrix is a join
+and a sum, so no process ever holds the vocabulary.
 """
 
 from __future__ import annotations
@@ -13,151 +13,105 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.functions.arrays import from_matrix, to_matrix, unnest
-from stallsight.functions.networks import Layer, TextConvolution
+from stallsight.functions.arrays import from_matrix, to_matrix
 from stallsight.functions.seeded import DEFAULT_SEED
-from stallsight.operators.aggregates import sum_over_partitions
-from stallsight.operators.joins import lookup_join
+from stallsight.operators.aggregates import mean_vectors, sum_over_partitions
+from stallsight.operators.joins import lookup_join, shuffle_join
+from stallsight.operators.text_features import count_terms, with_unit_weights
 from stallsight.sources.sinks import read_output, write_table
+from stallsight.workspace import Sized, materialize, sized
 
-WORD_BUCKETS = 1 << 16
 TEXT_VECTOR_LENGTH = 96
 
-_PASSES = 3
-_SCHEMA = "bucket int, idf double, vector array<float>"
-
-
-def word_buckets(words: Column) -> Column:
-    """The bucket of every token in a list."""
-    return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(WORD_BUCKETS)))
+_REFINEMENTS = 2
+_SCHEMA = "token string, idf double, vector array<float>"
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """For each bucket in use, in ascending order: its inverse document frequency and its vector."""
+    """For every ``token`` of the training texts: its inverse document frequency ``idf`` and its ``vector``."""
 
-    buckets: np.ndarray
-    idf: np.ndarray
-    vectors: np.ndarray
+    words: Sized
 
     @classmethod
-    def fit(cls, documents: DataFrame, length: int = TEXT_VECTOR_LENGTH, seed: int = DEFAULT_SEED) -> TextModel:
+    def fit(cls, documents: DataFrame, key: str, seed: int = DEFAULT_SEED) -> TextModel:
         """Learn from the ``tokens`` of materialised documents."""
-        hashed = documents.select(word_buckets(F.col("tokens")).alias("words"))
-        counts = hashed.select(F.explode(F.array_distinct("words")).alias("bucket")).groupBy("bucket").count()
-        counts = counts.toArrow().sort_by("bucket")
-        idf = np.log((documents.count() + 1) / counts["count"].to_numpy())
-        basis = np.random.default_rng(seed).standard_normal((len(idf), length), dtype=np.float32)
-        model = cls(counts["bucket"].to_numpy(), idf, basis)
-        # Every task returns a whole matrix, so more tasks than cores would only add to the shuffle.
-        partitions = min(documents.rdd.getNumPartitions(), documents.sparkSession.sparkContext.defaultParallelism)
-        hashed = hashed.coalesce(max(partitions, 1))
-        for _ in range(_PASSES):
-            model = replace(model, vectors=_orthonormal(model._multiply_by_gram(hashed, partitions)))
-        return model
-
-    def _multiply_by_gram(self, hashed: DataFrame, partitions: int) -> np.ndarray:
-        def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            total = np.zeros(self.vectors.shape)
-            for batch in batches:
-                rows, words, weights = self._weights(batch["words"])
-                projected = _sparse_product(rows, words, weights, self.vectors, batch.num_rows)
-                total += _sparse_product(words, rows, weights, projected, len(total))
-            return total.ravel()
-
-        return sum_over_partitions(hashed, partitions, self.vectors.size, multiply).reshape(self.vectors.shape)
-
-    def _positions(self, buckets: np.ndarray) -> np.ndarray:
-        """The model's row for each bucket, or -1 for one that no training text used."""
-        table = np.full(WORD_BUCKETS, -1)
-        table[self.buckets] = np.arange(len(self.buckets))
-        return table[buckets]
-
-    def _weights(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, word and weight of the entries of a batch's TF-IDF matrix, each row of length 1."""
-        rows, buckets = unnest(texts)
-        words = self._positions(buckets.to_numpy())
-        entries, repeats = np.unique((rows * WORD_BUCKETS + words)[words >= 0], return_counts=True)
-        rows, words = np.divmod(entries, WORD_BUCKETS)
-        weights = (1 + np.log(repeats)) * self.idf[words]
-        return rows, words, weights / np.sqrt(np.bincount(rows, weights * weights))[rows]
-
-    def embed(self, words: Column) -> Column:
-        """The vector of a list of tokens: of length 1, or all zero if the model knows none of them."""
-
-        @F.arrow_udf("array<float>")
-        def text_vector(texts: pa.Array) -> pa.Array:
-            vectors = _sparse_product(*self._weights(texts), self.vectors, len(texts))
-            lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
-            return from_matrix((vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32))
-
-        return text_vector(word_buckets(words))
+        texts = documents.select(F.xxhash64(key).alias("text"), "tokens")
+        counts = materialize(count_terms(texts, "text", F.col("tokens")))
+        idf = sized(counts.groupBy("token").agg(F.log((documents.count() + 1) / F.count("*")).alias("idf")))
+        entries = materialize(with_unit_weights(_weighted(counts, idf), "text").select("text", "token", "weight"))
 
-    @property
-    def word_vectors(self) -> np.ndarray:
-        """The vectors scaled so that a typical one has length 1, as inputs of a network should."""
-        return self.vectors * (len(self.vectors) / self.vectors.shape[1]) ** 0.5
+        def spread_to_words(text_vectors: DataFrame) -> Sized:
+            return _orthonormal(_weighted_sums(shuffle_join(entries, text_vectors, ["text"]), "token"))
 
-    def word_rows(self, words: Column) -> Column:
-        """The model's row for each token of a list, in text order, leaving out those it does not know."""
+        directions = F.sequence(F.lit(1), F.lit(TEXT_VECTOR_LENGTH))
+        noise = F.transform(directions, lambda direction: (F.hash(F.lit(seed), "text", direction) / 2**31).cast("float"))
+        words = spread_to_words(texts.select("text", noise.alias("vector")))
+        for _ in range(_REFINEMENTS):
+            words = spread_to_words(_weighted_sums(lookup_join(entries, words, ["token"]), "text"))
+        return cls(Sized(shuffle_join(idf.frame, words.frame, ["token"]), words.rows, words.size + idf.size))
 
-        @F.arrow_udf("array<int>")
-        def look_up(texts: pa.Array) -> pa.Array:
-            rows, buckets = unnest(texts)
-            positions = self._positions(buckets.to_numpy())
-            starts = np.searchsorted(rows[positions >= 0], np.arange(len(texts) + 1))
-            return pa.ListArray.from_arrays(starts.astype(np.int32), positions[positions >= 0].astype(np.int32))
+    def embed_known(self, rows: DataFrame, key: str) -> DataFrame:
+        """``key`` and ``vector``, of length 1, for the rows that have a known word among their ``tokens``.
 
-        return look_up(word_buckets(words))
+        Words are added up in their sorted order, so equal bags of words give equal vectors to the last bit.
+        """
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as a table with one row per bucket."""
-        table = pa.table({"bucket": self.buckets, "idf": self.idf, "vector": from_matrix(self.vectors)})
-        write_table(spark.createDataFrame(table, _SCHEMA), path)
+        @F.arrow_udf("array<float>")
+        def direction(weights: pa.Array, values: pa.Array) -> pa.Array:
+            terms = values.flatten().to_numpy().reshape(-1, TEXT_VECTOR_LENGTH) * weights.flatten().to_numpy()[:, None]
+            counts = weights.value_lengths().to_numpy()
+            sums = np.add.reduceat(terms, np.cumsum(counts) - counts)
+            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+            return from_matrix((sums / np.where(lengths > 0, lengths, 1)).astype(np.float32))
+
+        terms = _weighted(count_terms(rows, key, F.col("tokens")), self.words).repartition(key)
+        listed = terms.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("token", "weight", "vector"))).alias("all"))
+        return listed.select(key, direction("all.weight", F.flatten("all.vector")).alias("vector"))
+
+    def embed(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the ``vector`` of every row's ``tokens``; it is all zero if the model knows none of them."""
+        zeros = F.array_repeat(F.lit(0.0).cast("float"), TEXT_VECTOR_LENGTH)
+        embedded = shuffle_join(rows, self.embed_known(rows, key), [key], "left")
+        return embedded.withColumn("vector", F.coalesce("vector", zeros))
+
+    def save(self, path: str) -> None:
+        """Store the model as a table with one row per word."""
+        write_table(self.words.frame, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextModel:
-        """Read a model that ``save`` stored."""
-        table = read_output(spark, path, _SCHEMA).toArrow().sort_by("bucket")
-        vectors = to_matrix(table["vector"]) if table.num_rows else np.zeros((0, TEXT_VECTOR_LENGTH), np.float32)
-        return cls(table["bucket"].to_numpy(), table["idf"].to_numpy(), vectors)
-
+        """Open a model that ``save`` stored."""
+        return cls(sized(read_output(spark, path, _SCHEMA)))
 
-def convolve(word_rows: Column, network: TextConvolution, filters: Layer) -> Column:
-    """The vector that trained convolution filters give for a whole text."""
 
-    @F.arrow_udf("array<float>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return from_matrix(network.encode(filters, network.inputs(texts)).astype(np.float32))
+def _weighted(counts: DataFrame, words: Sized) -> DataFrame:
+    return lookup_join(counts, words, ["token"]).withColumn("weight", (1 + F.log("term_count")) * F.col("idf"))
 
-    return encode(word_rows)
 
+def _weighted_sums(entries: DataFrame, key: str) -> DataFrame:
+    total = F.transform("mean", lambda value: (value * F.col("members")).cast("float"))
+    return mean_vectors(entries, [key], "vector", factor="weight").select(key, total.alias("vector"))
 
-def keep_known_tokens(queries: DataFrame, key: str, documents: DataFrame) -> DataFrame:
-    """Reduce each query's ``tokens`` to those that some document has; a query without any gives no row.
 
-    An unknown word would otherwise borrow the meaning of a word that happens to share its bucket.
-    """
-    vocabulary = documents.select(F.explode("tokens").alias("token")).distinct()
-    words = queries.select(key, F.posexplode("tokens").alias("place", "token"))
-    known = lookup_join(words, vocabulary, ["token"], "semi")
-    return known.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("place", "token")))["token"].alias("tokens"))
+def _orthonormal(rows: DataFrame) -> Sized:
+    """Mix the vectors' elements so that, as columns, they are orthonormal, strongest first, or zero if dependent."""
+    table, length = sized(rows), TEXT_VECTOR_LENGTH
 
+    def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        parts = (to_matrix(batch["vector"]).astype(np.float64) for batch in filter(len, batches))
+        return sum((part.T @ part for part in parts), np.zeros((length, length))).ravel()
 
-def _sparse_product(
-    rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, dense: np.ndarray, height: int
-) -> np.ndarray:
-    """A sparse matrix of ``height`` rows, given by its entries, times a dense one."""
-    directions = np.ascontiguousarray(dense.T, dtype=np.float64)
-    return np.stack([np.bincount(rows, weights * direction[columns], height) for direction in directions], axis=1)
+    gram = sum_over_partitions(table.frame.select("vector"), table.frame.rdd.getNumPartitions(), length**2, products)
+    strengths, directions = np.linalg.eigh(gram.reshape(length, length))
+    independent = strengths > 1e-10 * strengths.max()
+    mixing = (directions * independent / np.sqrt(np.where(independent, strengths, 1)))[:, ::-1]
 
+    @F.arrow_udf("array<float>")
+    def mixed(vectors: pa.Array) -> pa.Array:
+        return from_matrix((to_matrix(vectors) @ mixing).astype(np.float32))
 
-def _orthonormal(matrix: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns, strongest first, padded with zeros where they are dependent."""
-    strengths, directions = np.linalg.eigh(matrix.T @ matrix)
-    independent = strengths > 1e-12 * strengths.max()
-    scale = independent / np.sqrt(np.where(independent, strengths, 1))
-    return np.ascontiguousarray((matrix @ (directions * scale))[:, ::-1], dtype=np.float32)
+    return replace(table, frame=table.frame.withColumn("vector", mixed("vector")))

@@ -6,13 +6,18 @@ Each reads the ``data_files`` table, or the files below a real ``folder`` if one
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallsight.functions.seeded import DEFAULT_SEED
+from stallsight.operators.joins import lookup_join
 from stallsight.operators.labels import Encoder
 from stallsight.operators.merging import effective_changes
 from stallsight.operators.products import clean_products, rejected_products, with_root_category
+from stallsight.operators.ranking import number_rows
+from stallsight.operators.splits import stratified_split
+from stallsight.plans.datasets import load_training_set, store_splits, store_training_set
 from stallsight.plans.site import Site
 from stallsight.sources.csv_exports import Import, read_image_exports, read_product_exports, read_training_exports
 from stallsight.sources.embedding_files import read_embedding_files
-from stallsight.sources.sinks import KeyedTable, write_table
+from stallsight.sources.sinks import KeyedTable, current_version, write_table
 from stallsight.workspace import materialize, output_folder
 
 _RECORD = ("file_path", "record_no")
@@ -62,11 +67,60 @@ def labels_reencode(
     """Turn the sparse labels of training files into dense class numbers. Stores ``dense_decoder``."""
     files = Site(spark, data_dir).text_files("training_csv", folder)
     records = materialize(read_training_exports(files).records.drop("modified_at"))
+    return _with_dense_labels(records, f"{output_folder(spark, out_dir)}/dense_decoder")
+
+
+def _with_dense_labels(records: DataFrame, decoder: str) -> DataFrame:
     encoder = Encoder.fit(records, _RECORD, value="label", code="dense_label")
-    encoder.save(f"{output_folder(spark, out_dir)}/dense_decoder")
+    encoder.save(decoder)
     return encoder.encode(records).select(*records.columns, "dense_label")
 
 
+def delivered_training_split(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Give delivered training files dense labels and an exact 60/20/20 split per class. Every record is a sample.
+
+    Stores what ``training_csv_read`` does, the ``decoder`` and ``splits_csv``, which ``train_stratified_run``
+    takes as its ``splits``.
+    """
+    out = output_folder(spark, out_dir)
+    records = _with_dense_labels(training_csv_read(spark, data_dir, out, folder), f"{out}/decoder")
+    split = stratified_split(records.toDF(*_RECORD, "image_id", "delivered_label", "label"), seed, _RECORD)
+    store_splits(split, out)
+    return split.toDF(*records.columns, "split")
+
+
+def exports_to_training_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    product_files: str | None = None,
+    image_files: str | None = None,
+) -> DataFrame:
+    """Build the labelled training set from raw CSV exports: those in ``data_files``, or the given files or folders.
+
+    Stores what the two readers and ``training_set_build`` do, the dropped ``rejected_product_records``, and the
+    records in order as ``products`` and ``product_images``. Other jobs take ``out_dir`` as their data folder,
+    or ``reuse`` it.
+    """
+    site, out = Site(spark, data_dir), output_folder(spark, out_dir)
+    products = _store(read_product_exports(site.text_files("products_csv", product_files)), out, "product")
+    images = _store(read_image_exports(site.text_files("images_csv", image_files)), out, "image")
+    write_table(rejected_products(products), f"{out}/rejected_product_records")
+    order = ["modified_at", *_RECORD]
+    for name, records in (("products", products), ("product_images", images.withColumnRenamed("image_id", "id"))):
+        numbered = number_rows(records, order, "row_pos")
+        write_table(numbered.select("row_pos", *records.drop(*order).columns), f"{out}/{name}")
+
+    stored = {name: current_version(spark, f"{out}/{name}") for name in ("products", "product_images")}
+    exported = Site(spark, data_dir, locations=stored)
+    store_training_set(exported, out)
+    listings = exported.listings.select("product_id", "root_category", "price")
+    samples = lookup_join(load_training_set(spark, out), listings, ["product_id"])
+    return samples.select("image_id", "product_id", "root_category", "label", "price", "sample_pos")
+
+
 def labels_assign_exports(
     spark: SparkSession,
     data_dir: str,

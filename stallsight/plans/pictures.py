@@ -12,13 +12,11 @@ from stallsight.functions.text import file_stem
 from stallsight.operators import pictures
 from stallsight.operators.embedding import ImageModel, classify, embed_pictures
 from stallsight.operators.samples import find_missing_pictures, picture_file_name
-from stallsight.plans.site import Site
+from stallsight.plans.site import CLEANED_IMAGES, Site
 from stallsight.sources.embedding_files import write_embedding_files
 from stallsight.sources.sinks import write_table
 from stallsight.sources.weights import read_layer
-from stallsight.workspace import materialize, output_folder
-
-CLEANED_IMAGES = "cleaned_images"
+from stallsight.workspace import Sized, materialize, output_folder, sized
 
 
 def image_folder_listing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -91,7 +89,8 @@ def image_center_crop(
 
     ``with_pixels`` adds the crop itself as PNG ``content``.
     """
-    return pictures.readable(pictures.center_crop(Site(spark, data_dir).uploads(), size, crop, with_pixels))
+    crops = Site(spark, data_dir).map_uploads(lambda uploads: pictures.center_crop(uploads, size, crop, with_pixels))
+    return pictures.readable(crops)
 
 
 def image_augment(
@@ -107,8 +106,9 @@ def image_augment(
     ``for_training`` adds each copy's ``label`` and its PNG ``content``.
     """
     site = Site(spark, data_dir)
-    samples = pictures.attach_pictures(site.image_labels, site.picture_files(folder))
-    copies = pictures.augment(samples, epochs, seed, for_training)
+    copies = pictures.map_sample_pictures(
+        site.image_labels, site.picture_files(folder), lambda files: pictures.augment(files, epochs, seed, for_training)
+    )
     extra = ("label", "content") if for_training else ()
     return copies.select("image_id", "epoch", "width", "height", "flipped", "angle", "quadrant_means", *extra)
 
@@ -121,15 +121,23 @@ def image_channel_stats(spark: SparkSession, data_dir: str, folder: str | None =
     return pictures.channel_statistics(summed.join(wanted, "file_name", "semi"))
 
 
-def store_embeddings(samples: DataFrame, files: DataFrame, model: ImageModel, out: str) -> DataFrame:
-    """Embed the samples' pictures into the table ``embeddings``, and list the others in ``skipped_samples``."""
-    embedded = materialize(embed_pictures(pictures.attach_pictures(samples, files), model))
-    reason = F.when(F.col("has_file"), "unreadable").otherwise("missing").alias("reason")
-    skipped = pictures.unreadable(embedded, "image_id", reason)
-    write_table(skipped, f"{out}/skipped_samples")
-    vectors = pictures.readable(embedded).drop("has_file")
+def embed_samples(samples: DataFrame | Sized, files: DataFrame, model: ImageModel) -> DataFrame:
+    """The samples that have a picture file, each with its ``embedding`` or the ``error`` that prevents one."""
+    return pictures.map_sample_pictures(samples, files, lambda found: embed_pictures(found, model))
+
+
+def store_embeddings(
+    samples: DataFrame, files: DataFrame, model: ImageModel, out: str, name: str = "embeddings"
+) -> DataFrame:
+    """Embed the samples' pictures into the table ``name``, and list the others in ``skipped_samples``."""
+    samples = sized(samples)
+    embedded = materialize(embed_samples(samples, files, model))
+    outcomes = embedded.select("image_id", F.lit("unreadable").alias("reason"), "error")
+    skipped = samples.frame.select("image_id").join(outcomes, "image_id", "left").fillna("missing", "reason")
+    write_table(skipped.where((F.col("reason") == "missing") | F.col("error").isNotNull()), f"{out}/skipped_samples")
+    vectors = pictures.readable(embedded)
     write_embedding_files(vectors, f"{out}/embeddings_json")
-    return write_table(vectors, f"{out}/embeddings")
+    return write_table(vectors, f"{out}/{name}")
 
 
 def image_embeddings_extract(
@@ -138,23 +146,31 @@ def image_embeddings_extract(
     out_dir: str | None = None,
     folder: str | None = None,
     model: ImageModel | None = None,
+    cleaned: str | None = None,
+    weights: str | None = None,
+    reuse: str | None = None,
 ) -> DataFrame:
     """Run the saved model without its head, or the caller's ``model``, over every training picture.
 
-    Stores ``embeddings``, the export ``embeddings_json``, and missing or unreadable pictures in ``skipped_samples``.
+    Stores ``embeddings``, which searches can ``reuse`` as their index, the export ``embeddings_json``,
+    and missing or unreadable pictures in ``skipped_samples``.
     """
-    site = Site(spark, data_dir)
-    model = site.image_model(model)
-    return store_embeddings(
-        site.samples.select("image_id"), site.picture_files(folder), model, output_folder(spark, out_dir)
-    )
+    site = Site(spark, data_dir, reuse, weights=weights)
+    files, model = site.picture_files(folder, cleaned), site.image_model(model)
+    return store_embeddings(site.samples.select("image_id"), files, model, output_folder(spark, out_dir))
 
 
-def picture_class_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def picture_class_scores(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    cleaned: str | None = None,
+    weights: str | None = None,
+    reuse: str | None = None,
+) -> DataFrame:
     """Run the whole saved model, head included, over every training picture and give its class scores."""
-    site = Site(spark, data_dir)
+    site = Site(spark, data_dir, reuse, weights=weights)
     model = site.image_model()
     head = read_layer(site.table("model_weights"), "head", inputs=model.length)
-    samples = pictures.attach_pictures(site.image_labels, site.picture_files(folder))
-    scored = classify(pictures.readable(embed_pictures(samples, model)), head)
-    return scored.select("image_id", "label", "scores", "predicted_label", "confidence")
+    embedded = pictures.readable(embed_samples(site.image_labels, site.picture_files(folder, cleaned), model))
+    return classify(embedded, head).select("image_id", "label", "scores", "predicted_label", "confidence")

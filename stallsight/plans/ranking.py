@@ -7,13 +7,15 @@ from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.operators import rerank
 from stallsight.operators.checks import usable
 from stallsight.operators.joins import lookup_join
+from stallsight.operators.ranking import top_k
 from stallsight.operators.recommend import category_affinity, count_interest
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches
+from stallsight.operators.splits import within_latest_days
 from stallsight.plans.site import Site
+from stallsight.plans.text import text_search_learned
 from stallsight.workspace import materialize, output_folder, sized
 
 _RESULT = ("request_id", "slot", "product_id", "clicked")
-_DAY_MICROSECONDS = 24 * 3600 * 10**6
 
 
 def personalized_rank(
@@ -26,15 +28,16 @@ def personalized_rank(
     matches = best_matches(queries, items, candidates, decimals=6)
     nearest = named_matches(matches, "request_id", "product_id", "user_id", "label", "distance")
     searchers = queries.frame.select("user_id").distinct()
-    history = lookup_join(site.table("interactions"), searchers, ["user_id"], "semi")
+    history = lookup_join(site.table("interactions").drop("event_time", "received_at"), searchers, ["user_id"], "semi")
     affinity = category_affinity(count_interest(history, site.listing_labels))
     ranked = rerank.personalize(nearest, affinity, k)
     return ranked.select("request_id", "rank", "product_id", "distance", "affinity", "adjusted_distance")
 
 
-def _described_impressions(site: Site) -> DataFrame:
+def _described_impressions(site: Site, more: DataFrame | None = None) -> DataFrame:
+    shown = site.table("search_impressions")
     return rerank.describe_impressions(
-        site.table("search_impressions"),
+        shown if more is None else shown.unionByName(more, allowMissingColumns=True),
         site.table("search_requests"),
         usable(site.vector_requests),
         site.labelled_listings,
@@ -63,18 +66,48 @@ def rerank_model(
     """
     site = Site(spark, data_dir, reuse)
     described = materialize(_described_impressions(site))
-    newest = site.table("search_requests").agg(F.max(F.unix_micros("requested_at"))).first()[0] or 0
-    is_held_out = F.unix_micros("requested_at") > newest - held_out_days * _DAY_MICROSECONDS
-    examples, held_out = described.where(~is_held_out & F.col("clicked").isNotNull()), described.where(is_held_out)
-    if examples.isEmpty():
-        scored = held_out.withColumn("score", F.lit(0.0))
-    else:
-        model = rerank.ClickModel.fit(examples, learner, seed)
-        model.save(spark, f"{output_folder(spark, out_dir)}/click_model")
-        scored = model.score(held_out)
+    is_held_out = within_latest_days(site.table("search_requests"), "requested_at", held_out_days)
+    path = f"{output_folder(spark, out_dir)}/click_model"
+    scored = _learn_and_score(described.where(~is_held_out), described.where(is_held_out), path, learner, seed)
     return rerank.rank_pages(scored).select(*_RESULT, "score", "new_rank")
 
 
+def _learn_and_score(shown: DataFrame, results: DataFrame, path: str, learner: str, seed: int) -> DataFrame:
+    """Add the ``score`` of a stored model learned from the ``shown`` results; without feedback all score 0."""
+    examples = shown.where(F.col("clicked").isNotNull())
+    if examples.isEmpty():
+        return results.withColumn("score", F.lit(0.0))
+    rerank.ClickModel.fit(examples, learner, seed).save(shown.sparkSession, path)
+    return rerank.ClickModel.load(shown.sparkSession, path).score(results)
+
+
+def search_rerank_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    retrieved: int = 20,
+    learner: str = "logistic",
+    held_out_days: int = 14,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Answer typed searches: take the ``retrieved`` nearest listings and order them by their chance of a click.
+
+    Stores what ``text_search_learned`` and ``rerank_model`` do, and answers from the stored copies.
+    """
+    site, out = Site(spark, data_dir), output_folder(spark, out_dir)
+    nearest = text_search_learned(spark, data_dir, out, retrieved, seed)
+    # Negative slots keep the candidates apart from shown results, so that the events are counted once for both.
+    slot = F.col("slot")
+    nearest = nearest.withColumn("slot", -F.col("rank")).withColumnRenamed("score", "similarity")
+    described = materialize(_described_impressions(site, nearest.select("request_id", "slot", "product_id")))
+    earlier = described.where(~within_latest_days(site.table("search_requests"), "requested_at", held_out_days))
+    candidates = described.join(nearest.select("request_id", "slot", "similarity"), ["request_id", "slot"])
+    scored = _learn_and_score(earlier, candidates.withColumn("slot", -slot), f"{out}/click_model", learner, seed)
+    features = ["similarity", "text_overlap", "popularity", "affinity"]
+    ranked = top_k(scored, ["request_id"], [F.desc("score"), "slot"], retrieved)
+    return ranked.select("request_id", "rank", "product_id", slot.alias("retrieval_rank"), *features, "score")
+
+
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the shown rankings did, per kind of search."""
     site = Site(spark, data_dir)

@@ -77,3 +77,35 @@ FROM (
 )
 QUALIFY rank <= 5
 """
+
+BACKTEST_SQL = f"""
+WITH events AS (SELECT *, received_at > max(received_at) OVER () - INTERVAL 336 HOURS AS held_out FROM main.interactions),
+     interactions AS (FROM events WHERE NOT held_out),
+     known AS (SELECT product_id FROM ({LABELLED_LISTINGS_SQL})),
+     targets AS (
+         SELECT *, count(*) OVER (PARTITION BY user_id) AS of_user
+         FROM (SELECT DISTINCT user_id, product_id FROM events JOIN known USING (product_id) WHERE held_out)
+         ANTI JOIN interactions USING (user_id, product_id)
+         WHERE user_id IN (SELECT user_id FROM interactions)
+     ),
+     judged AS (SELECT DISTINCT user_id FROM targets),
+     reach AS (
+         SELECT product_id, count(DISTINCT user_id) AS reached FROM interactions JOIN known USING (product_id)
+         GROUP BY product_id HAVING reached > 0
+     ),
+     offered AS (
+         SELECT 'content' AS method, user_id, product_id FROM ({CONTENT_RECOMMENDATIONS_SQL})
+         UNION ALL
+         SELECT 'hybrid', user_id, product_id FROM ({HYBRID_RECOMMENDATIONS_SQL})
+         UNION ALL
+         SELECT 'popular', user_id, product_id FROM (FROM judged, reach) ANTI JOIN interactions USING (user_id, product_id)
+         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY reached DESC, product_id) <= 5
+     )
+SELECT method, (SELECT count(*) FROM judged) AS users, count(DISTINCT user_id) AS served,
+       count(DISTINCT product_id) AS listings, count(of_user) AS hits,
+       count(DISTINCT user_id) FILTER (of_user > 0) / nullif((SELECT count(*) FROM judged), 0) AS hit_rate,
+       coalesce(sum(1 / of_user), 0) / nullif((SELECT count(*) FROM judged), 0) AS recall_at_5
+FROM (VALUES ('content'), ('hybrid'), ('popular')) methods (method)
+LEFT JOIN (FROM offered JOIN judged USING (user_id) LEFT JOIN targets USING (user_id, product_id)) USING (method)
+GROUP BY method
+"""

@@ -12,9 +12,10 @@ from stallsight.operators.cells import train_cells
 from stallsight.operators.checks import set_aside, usable
 from stallsight.operators.embedding import ImageModel, embed_pictures
 from stallsight.operators.joins import lookup_join
-from stallsight.operators.pictures import readable, unreadable
+from stallsight.operators.pictures import letterbox, readable, unreadable
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches, nearest_to_vector
 from stallsight.operators.vector_index import attach_vectors, last_written_vectors, similar_listings
+from stallsight.plans.pictures import image_folder_clean, store_embeddings
 from stallsight.plans.site import Site
 from stallsight.sources.sinks import write_table
 from stallsight.workspace import materialize, output_folder, sized
@@ -47,7 +48,7 @@ def knn_first_image(
     index, query_id = Site(spark, data_dir, reuse).index, None
     if vector is None:
         index = materialize(index)
-        first = index.orderBy("row_pos").select("image_id", "embedding").first()
+        first = index.orderBy("row_pos", "image_id").select("image_id", "embedding").first()
         query_id, vector = first or (None, [0.0] * EMBEDDING_LENGTH)
     return nearest_to_vector(index, vector, k).select(F.lit(query_id).cast("string").alias("query_id"), "*")
 
@@ -123,11 +124,43 @@ def similar_images_search(
     """
     site = Site(spark, data_dir, reuse)
     model = site.image_model(model, for_search=True)
-    uploads = materialize(embed_pictures(site.uploads("similar_images"), model, crop=True))
+    uploads = materialize(site.map_uploads(lambda files: embed_pictures(files, model, crop=True), "similar_images"))
     write_table(unreadable(uploads, "request_id"), f"{output_folder(spark, out_dir)}/unreadable_uploads")
     return _exact_answers(site, readable(uploads), k, "embedding")
 
 
+def catalogue_to_search_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    k: int = NEIGHBORS,
+    model: ImageModel | None = None,
+    weights: str | None = None,
+    reuse: str | None = None,
+) -> DataFrame:
+    """Clean the catalogue's pictures, index their new vectors, and answer searches by picture from that index.
+
+    Uploads are cleaned like the catalogue's pictures. Stores what ``image_folder_clean`` does, then
+    ``vector_index``, which other searches can ``reuse``, ``embeddings_json``, ``skipped_samples``
+    and ``unreadable_uploads``.
+    """
+    site, out = Site(spark, data_dir, reuse, weights=weights), output_folder(spark, out_dir)
+    model = site.image_model(model)
+    image_folder_clean(spark, data_dir, out, folder)
+    samples = site.samples.select("image_id", "product_id", "label")
+    index = store_embeddings(samples, site.picture_files(cleaned=out), model, out, "vector_index")
+
+    def clean_and_embed(files: DataFrame) -> DataFrame:
+        return embed_pictures(letterbox(files).select("request_id", "status", "content"), model)
+
+    uploads = materialize(site.map_uploads(clean_and_embed, "similar_images"))
+    write_table(unreadable(uploads, "request_id", "status").drop("error"), f"{out}/unreadable_uploads")
+    queries = as_queries(readable(uploads), "request_id", "embedding")
+    matches = best_matches(queries, as_items(index, "image_id", "embedding", "product_id", "label"), k)
+    return named_matches(matches, "request_id", "image_id", "product_id", "label", "distance")
+
+
 def folder_images_search(
     spark: SparkSession,
     data_dir: str,

@@ -15,28 +15,38 @@ from stallsight.operators.labels import Encoder
 from stallsight.operators.products import clean_products, current_listings, with_root_category
 from stallsight.operators.samples import label_images
 from stallsight.operators.vector_index import check_vectors, last_written_vectors, listing_vectors
+from stallsight.sources.files import exists
 from stallsight.sources.folders import read_picture_folder, read_text_folder
-from stallsight.sources.sinks import is_stored, read_output
+from stallsight.sources.sinks import current_version, is_stored, read_output
 from stallsight.sources.tables import read_table, spread, stream_table, table_path
 from stallsight.workspace import Sized, materialize, sized
 
-REUSABLE = ("cleaned_products", "vector_index", "listing_vectors")
+# Stored tables of image vectors. A search takes the first of them that is there.
+INDEXES = ("merged_index", "vector_index", "current_vectors", "embeddings")
+REUSABLE = ("products", "product_images", "cleaned_products", "listing_vectors", *INDEXES)
+CLEANED_IMAGES = "cleaned_images"
 
 
 class Site:
     """Defines each shared table once. A job makes its own ``Site`` and pays only for what it touches."""
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, reuse: str | None = None, locations: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        reuse: str | None = None,
+        locations: Mapping[str, str] | None = None,
+        weights: str | None = None,
     ):
         """Open the tables in ``data_dir``, except those whose path is given in ``locations``.
 
         ``reuse`` is the ``out_dir`` of earlier jobs. Whichever of the ``REUSABLE`` tables they stored
-        there are read instead of being derived again.
+        there are read instead of being derived again. ``weights`` is the file of a saved epoch, to be
+        used in place of ``model_weights``.
         """
         self.spark = spark
         self._data_dir = data_dir
-        self._locations = locations or {}
+        self._locations = {"model_weights": weights, **(locations or {})}
         self._stored = {name: f"{reuse}/{name}" for name in REUSABLE if reuse and is_stored(spark, f"{reuse}/{name}")}
         if reuse and not self._stored:
             raise FileNotFoundError(f"{reuse} holds none of the tables {', '.join(REUSABLE)}")
@@ -44,23 +54,33 @@ class Site:
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         return read_output(self.spark, self._stored[name]) if name in self._stored else derive()
 
-    def _path(self, name: str) -> str:
-        return self._locations.get(name) or table_path(self._data_dir, name)
+    def path(self, name: str) -> str:
+        """Where an input table lies. The data folder may also be the ``out_dir`` of a job that stored it."""
+        if self._locations.get(name):
+            return self._locations[name]
+        if name in self._stored:
+            return current_version(self.spark, self._stored[name])
+        plain, stored = table_path(self._data_dir, name), f"{self._data_dir}/{name}"
+        is_output = not exists(self.spark, plain) and is_stored(self.spark, stored)
+        return current_version(self.spark, stored) if is_output else plain
 
     def table(self, name: str) -> DataFrame:
         """An input table with its declared schema."""
-        return read_table(self.spark, self._path(name), name)
+        return read_table(self.spark, self.path(name), name)
 
     def table_as_found(self, name: str) -> DataFrame:
         """An input table with the columns it really has, for jobs that adapt to absent ones."""
-        return self.spark.read.parquet(self._path(name))
+        return self.spark.read.parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """An input table as a stream."""
-        return stream_table(self.spark, self._path(name), name, files_per_batch)
+        return stream_table(self.spark, self.path(name), name, files_per_batch)
 
-    def picture_files(self, folder: str | None = None) -> DataFrame:
-        """The uploaded pictures: the ``image_files`` table, or a real ``folder``."""
+    def picture_files(self, folder: str | None = None, cleaned: str | None = None) -> DataFrame:
+        """The pictures: the ``image_files`` table, a real ``folder``, or those ``cleaned`` into that ``out_dir``."""
+        if cleaned is not None:
+            stored = read_output(self.spark, f"{cleaned}/{CLEANED_IMAGES}", "file_name string, content binary")
+            return spread(stored, "file_name")
         if folder is not None:
             return read_picture_folder(self.spark, folder)
         return spread(self.table("image_files"), "file_name")
@@ -71,12 +91,12 @@ class Site:
             return read_text_folder(self.spark, folder, pattern)
         return spread(self.table("data_files").where(F.col("kind") == kind).drop("kind"), "file_path")
 
-    def uploads(self, endpoint: str | None = None) -> DataFrame:
-        """The uploaded picture of every distinct request, as ``content``."""
+    def map_uploads(self, operator: Callable[[DataFrame], DataFrame], endpoint: str | None = None) -> DataFrame:
+        """Apply a picture ``operator`` to the upload of every distinct request. Repeats go after it, not before."""
         requests = self.table("search_requests")
         requests = requests.where(F.col("image").isNotNull() if endpoint is None else F.col("endpoint") == endpoint)
         uploads = requests.select("request_id", F.col("image").alias("content"))
-        return spread(uploads, "request_id").dropDuplicates(["request_id"])
+        return operator(spread(uploads, "request_id")).dropDuplicates(["request_id"])
 
     def image_model(self, model: ImageModel | None = None, for_search: bool = False) -> ImageModel:
         """The caller's feature extractor, or else the saved one."""
@@ -129,7 +149,12 @@ class Site:
     @cached_property
     def index(self) -> DataFrame:
         """The usable last vector of every image."""
-        return self._stored_or("vector_index", lambda: usable(last_written_vectors(self.table("image_embeddings"))))
+        for name in INDEXES:
+            if name in self._stored:
+                stored = read_output(self.spark, self._stored[name])
+                row_pos = "row_pos" if "row_pos" in stored.columns else F.lit(None).cast("bigint").alias("row_pos")
+                return stored.select("image_id", row_pos, "embedding")
+        return usable(last_written_vectors(self.table("image_embeddings")))
 
     @cached_property
     def listing_vectors(self) -> DataFrame:

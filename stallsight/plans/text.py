@@ -1,25 +1,24 @@
 """Jobs over the text of listings: features, learned vectors, fusion with pictures, and search."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.functions.measures import Cosine, PictureAndWords, WordMatch
-from stallsight.functions.networks import Adam, FeedForward, Layer, TextConvolution
+from stallsight.functions.measures import Cosine, PictureAndWords
 from stallsight.functions.seeded import DEFAULT_SEED, uniform
 from stallsight.functions.text import listing_text, tokens
 from stallsight.functions.vectors import EMBEDDING_LENGTH
 from stallsight.operators.checks import usable
-from stallsight.operators.embedding import classify
+from stallsight.operators.classifiers import fit_network, predict_with_network
 from stallsight.operators.joins import shuffle_join
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches
-from stallsight.operators.text_features import count_terms, index_corpus, once_per_wording
-from stallsight.operators.text_model import TEXT_VECTOR_LENGTH, TextModel, convolve, keep_known_tokens
-from stallsight.operators.training import Recipe, Shards, new_head, train
+from stallsight.operators.text_features import best_word_matches, count_terms, index_corpus, once_per_wording
+from stallsight.operators.text_model import TEXT_VECTOR_LENGTH, TextModel
 from stallsight.operators.vector_index import fuse_vectors
 from stallsight.plans.site import Site
-from stallsight.sources.sinks import write_table
-from stallsight.sources.weights import store_model
-from stallsight.workspace import materialize, output_folder
+from stallsight.sources.sinks import current_version, new_version, write_table
+from stallsight.sources.weights import check_units
+from stallsight.workspace import local_table, materialize, output_folder
 
 
 def description_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,60 +27,26 @@ def description_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.weigh(corpus.counts).select("product_id", "token", "term_count", "doc_count", "tf_idf")
 
 
-def _learn_texts(listings: DataFrame, text: Column, out: str, seed: int, *kept: str) -> tuple[DataFrame, TextModel]:
-    """The tokenised listings and the model learned from them, which is stored as ``text_model``."""
-    documents = materialize(listings.select("product_id", *kept, tokens(text).alias("tokens")))
-    model = TextModel.fit(documents, seed=seed)
-    model.save(listings.sparkSession, f"{out}/text_model")
-    return documents, model
+def _learn_texts(listings: DataFrame, out: str, seed: int, *kept: str) -> tuple[DataFrame, TextModel]:
+    """The listings with their ``tokens`` and text ``vector``, and the model, as stored in ``text_model``."""
+    documents = materialize(listings.select("product_id", *kept, tokens(listing_text()).alias("tokens")))
+    TextModel.fit(documents, "product_id", seed).save(f"{out}/text_model")
+    model = TextModel.load(listings.sparkSession, f"{out}/text_model")
+    return model.embed(documents, "product_id"), model
 
 
 def text_embeddings_learn(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Learn, without labels, text vectors under which similar listings lie close. Stores ``text_model``."""
-    documents, model = _learn_texts(Site(spark, data_dir).listings, listing_text(), output_folder(spark, out_dir), seed)
-    words = F.col("tokens")
-    return documents.select(
-        "product_id", F.size(words).cast("bigint").alias("token_count"), model.embed(words).alias("embedding")
-    )
-
-
-def text_cnn_train(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    filters: int = 64,
-    epochs: int = 4,
-    learning_rate: float = 0.01,
-    held_out: float = 0.25,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Train a convolutional encoder to tell categories from whole descriptions. Stores ``cnn_vectors``.
-
-    The labels of the ``held_out`` listings, whose split is ``val``, only measure it. Also stores
-    ``cnn_model`` with its ``decoder`` and the word vectors in ``text_model``.
-    """
-    site, out = Site(spark, data_dir), output_folder(spark, out_dir)
-    documents, words = _learn_texts(site.labelled_listings, F.col("product_description"), out, seed, "label")
-    split = F.when(uniform(seed, "product_id") < held_out, "val").otherwise("train").alias("split")
-    samples = documents.select("product_id", "label", split, words.word_rows(F.col("tokens")).alias("words"))
-    network = TextConvolution(words.word_vectors)
-    start = {"filters": Layer.random(filters, network.filter_inputs, seed), **new_head(site.encoder.classes, filters)}
-    recipe = Recipe(epochs, Adam(learning_rate), network, seed=seed)
-    run = train(Shards.of(samples, "product_id", "words", documents.count()), start, recipe, out)
-    site.encoder.save(f"{out}/decoder")
-    store_model(spark, f"{out}/cnn_model", run.layers)
-    encoded = samples.withColumn("embedding", convolve(F.col("words"), network, run.layers["filters"]))
-    vectors = classify(encoded, run.layers["head"]).select(
-        "product_id", "label", "split", "embedding", "predicted_label"
-    )
-    return write_table(vectors, f"{out}/cnn_vectors")
+    embedded, _ = _learn_texts(Site(spark, data_dir).listings, output_folder(spark, out_dir), seed)
+    token_count = F.size("tokens").cast("bigint").alias("token_count")
+    return embedded.select("product_id", token_count, F.col("vector").alias("embedding"))
 
 
 def _fused(site: Site, out: str, seed: int) -> DataFrame:
-    documents, model = _learn_texts(site.labelled_listings, listing_text(), out, seed, "label")
-    texts = documents.select("product_id", "label", model.embed(F.col("tokens")).alias("text_vector"))
+    embedded, _ = _learn_texts(site.labelled_listings, out, seed, "label")
+    texts = embedded.select("product_id", "label", F.col("vector").alias("text_vector"))
     return fuse_vectors(texts, site.listing_vectors)
 
 
@@ -105,29 +70,28 @@ def fusion_classifier(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    hidden_units: int = 64,
-    epochs: int = 8,
-    learning_rate: float = 0.002,
+    hidden_units: int = 32,
+    iterations: int = 20,
     held_out: float = 0.25,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train a network with one hidden layer on fused vectors, and predict the category of the ``held_out`` listings.
 
-    Stores ``fusion_model`` with its ``decoder`` and ``text_model``.
+    Stores ``fusion_model``, which holds the network and its decoder, and ``text_model``.
     """
     site, out = Site(spark, data_dir), output_folder(spark, out_dir)
-    split = F.when(uniform(seed, "product_id") < held_out, "test").otherwise("train")
-    listings = materialize(_fused(site, out, seed).where("has_image").withColumn("split", split))
-    start = {
-        "hidden": Layer.random(hidden_units, EMBEDDING_LENGTH + TEXT_VECTOR_LENGTH, seed),
-        **new_head(site.encoder.classes, hidden_units),
-    }
-    recipe = Recipe(epochs, Adam(learning_rate), FeedForward(), seed=seed)
-    run = train(Shards.of(listings, "product_id", "fused", listings.count()), start, recipe, out)
-    site.encoder.save(f"{out}/decoder")
-    store_model(spark, f"{out}/fusion_model", run.layers)
-    test = listings.where((F.col("split") == "test") & F.lit(run.history[-1]["train_samples"] > 0))
-    predicted = classify(test, *run.layers.values(), vector="fused", rectify_inputs=False)
+    check_units(spark, site.encoder.classes, "the output layer")
+    listings = materialize(_fused(site, out, seed).where("has_image"))
+    is_held_out, path = uniform(seed, "product_id") < held_out, f"{out}/fusion_model"
+    if listings.where(~is_held_out).isEmpty():
+        return local_table(spark, [], "product_id string, label int, predicted_label int, confidence double")
+    with new_version(spark, path) as folder:
+        layers = [EMBEDDING_LENGTH + TEXT_VECTOR_LENGTH, hidden_units, site.encoder.classes]
+        fit_network(listings.where(~is_held_out), "fused", layers, iterations, seed).save(f"{folder}/model")
+        site.encoder.save(f"{folder}/decoder")
+
+    model = MultilayerPerceptronClassificationModel.load(f"{current_version(spark, path)}/model")
+    predicted = predict_with_network(listings.where(is_held_out), "fused", model)
     return predicted.select("product_id", "label", "predicted_label", "confidence")
 
 
@@ -135,26 +99,20 @@ def text_search_top5(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) ->
     """Answer typed searches with the listings whose words match best, by the cosine of TF-IDF weights."""
     site = Site(spark, data_dir)
     corpus = index_corpus(site.listings, "product_id", listing_text())
-    items = corpus.term_vectors(corpus.counts, "product_id").withColumnRenamed("product_id", "item_id")
-
-    def search(typed: DataFrame) -> DataFrame:
-        queries = corpus.term_vectors(count_terms(typed, "query_id", F.col("tokens")), "query_id")
-        return best_matches(queries, items, k, WordMatch, decimals=9)
-
-    return named_matches(once_per_wording(site.text_requests, search), "request_id", "product_id", "score")
+    matches = once_per_wording(site.text_requests, lambda typed: best_word_matches(corpus, "product_id", typed, k))
+    return named_matches(matches, "request_id", "product_id", "score")
 
 
 def text_search_learned(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = NEIGHBORS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Answer typed searches with the listings nearest to them under the stored ``text_model``."""
+    """Answer typed searches with the nearest listings, from the stored ``text_model`` and ``listing_text_vectors``."""
     site, out = Site(spark, data_dir), output_folder(spark, out_dir)
-    documents, _ = _learn_texts(site.listings, listing_text(), out, seed)
-    vector = TextModel.load(spark, f"{out}/text_model").embed(F.col("tokens"))
+    embedded, model = _learn_texts(site.listings, out, seed)
+    vectors = write_table(embedded.select("product_id", "vector"), f"{out}/listing_text_vectors")
 
     def search(typed: DataFrame) -> DataFrame:
-        known = keep_known_tokens(typed, "query_id", documents)
-        return best_matches(as_queries(known, "query_id", vector), as_items(documents, "product_id", vector), k, Cosine)
+        return best_matches(model.embed_known(typed, "query_id"), as_items(vectors, "product_id", "vector"), k, Cosine)
 
     return named_matches(once_per_wording(site.text_requests, search), "request_id", "product_id", "score")
 

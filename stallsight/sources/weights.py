@@ -16,15 +16,26 @@ from stallsight.functions.networks import Layer
 from stallsight.sources import files
 from stallsight.sources.sinks import current_version, new_version
 
-# A layer travels to every task, so a table with more units than this is refused.
-MAX_UNITS = 16_384
+# A layer travels to every task, so one with more units than this session setting allows is refused.
+MAX_UNITS_SETTING = "spark.stallsight.maxUnits"
+
+
+def max_units(spark: SparkSession) -> int:
+    """The most units that a layer may have."""
+    return int(spark.conf.get(MAX_UNITS_SETTING, "16384"))
+
+
+def check_units(spark: SparkSession, units: int, what: str) -> None:
+    """Refuse a layer that is larger than the session allows."""
+    if units > max_units(spark):
+        raise ValueError(f"{what} has more than {max_units(spark):,} units; raise {MAX_UNITS_SETTING} to allow that")
 
 
 def read_layer(weights: DataFrame, name: str, inputs: int | None = None, units: int | None = None) -> Layer:
     """Load one layer from a weights table and check that it is complete, finite and of the expected shape."""
-    rows = weights.where(F.col("layer") == name).select("unit", "bias", "weights").limit(MAX_UNITS + 1).toArrow()
-    if rows.num_rows > MAX_UNITS:
-        raise ValueError(f"layer {name!r} has more than {MAX_UNITS:,} units")
+    rows = weights.where(F.col("layer") == name).select("unit", "bias", "weights")
+    rows = rows.limit(max_units(weights.sparkSession) + 1).toArrow()
+    check_units(weights.sparkSession, rows.num_rows, f"layer {name!r}")
     layer = _to_layer(rows, name)
     for what, expected, found in (("units", units, layer.units), ("inputs", inputs, layer.inputs)):
         if expected is not None and found != expected:

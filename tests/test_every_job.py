@@ -13,7 +13,7 @@ ROWS_WITHOUT_DATA = {
     "train_stratified_run": 10,
     "train_uniform_run": 5,
     "head_gradient_descent": 11,
-    "backbone_finetune": 3,
+    "recommend_backtest": 3,
 }
 
 ROWS_FOR_ONE_LISTING = {
@@ -26,7 +26,7 @@ ROWS_FOR_ONE_LISTING = {
     "knn_category_precision": 1,
     "text_search_top5": 0,
     "text_search_learned": 1,
-    "text_cnn_train": 1,
+    "search_rerank_run": 1,
     "multimodal_search": 1,
     "rerank_model": 1,
     "collaborative_recommend": 0,

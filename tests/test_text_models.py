@@ -5,13 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 import regex
-from pyspark.sql import functions as F
 
 from stallsight.operators.text_model import TextModel
 from stallsight.plans import text
 from stallsight.plans.site_sql import LABELLED_LISTINGS_SQL, LISTING_VECTORS_SQL
-from stallsight.sources.sinks import is_stored
-from stallsight.sources.weights import load_model
+from stallsight.sources.sinks import current_version, is_stored, read_output
 from stallsight.workspace import local_table
 from tests.support import keyed, load, matrix, records, run_sql, write_tables
 
@@ -29,8 +27,10 @@ def listings(small_dir) -> dict[str, dict]:
     }
 
 
-def test_nearest_texts_mostly_share_their_label(spark, small_dir, listings):
-    found = keyed(text.text_embeddings_learn(spark, small_dir), "product_id")
+def test_nearest_texts_mostly_share_their_label(spark, small_dir, listings, out):
+    found = keyed(text.text_embeddings_learn(spark, small_dir, out), "product_id")
+    own_rows = keyed(read_output(spark, f"{out}/text_model"), "token")
+    assert set(own_rows) == {word for row in listings.values() for word in row["tokens"]}
     assert {product: row["token_count"] for product, row in found.items()} == {
         product: len(row["tokens"]) for product, row in listings.items()
     }
@@ -70,7 +70,7 @@ def test_learned_search_finds_the_nearest_listings_under_the_stored_model(spark,
 
     def embed(texts) -> np.ndarray:
         rows = local_table(spark, enumerate(texts), "place int, tokens array<string>")
-        embedded = rows.withColumn("vector", TextModel.load(spark, f"{out}/text_model").embed(F.col("tokens")))
+        embedded = TextModel.load(spark, f"{out}/text_model").embed(rows, "place")
         return matrix(records(embedded.orderBy("place")), "vector")
 
     scores = embed(queries.values()) @ embed(row["tokens"] for row in listings.values()).T
@@ -107,12 +107,4 @@ def test_fusion_classifier_on_held_out_listings(spark, small_dir, out):
     }
     assert all(0 < row["confidence"] <= 1 for row in found.values())
     assert np.mean([row["predicted_label"] == row["label"] for row in found.values()]) >= 0.6
-    assert list(load_model(spark, f"{out}/fusion_model")) == ["hidden", "head"] and is_stored(spark, f"{out}/decoder")
-
-
-def test_convolutional_encoder_on_held_out_listings(spark, medium_dir, out):
-    found = keyed(text.text_cnn_train(spark, medium_dir, out), "product_id")
-    assert set(found) == {row["product_id"] for row in run_sql(medium_dir, LABELLED_LISTINGS_SQL)}
-    assert np.isfinite(matrix(found.values(), "embedding")).all()
-    assert np.mean([row["predicted_label"] == row["label"] for row in found.values() if row["split"] == "val"]) >= 0.6
-    assert list(load_model(spark, f"{out}/cnn_model")) == ["filters", "head"]
+    assert is_stored(spark, current_version(spark, f"{out}/fusion_model") + "/decoder")

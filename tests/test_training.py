@@ -6,20 +6,18 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from stallsight.functions.networks import FeedForward, Layer, TextConvolution, losses
-from stallsight.operators.embedding import GridModel
-from stallsight.operators.training import Recipe, Shards, new_head, train
+from stallsight.operators.classifiers import fit_head
+from stallsight.operators.training import Examples, Recipe, train
 from stallsight.plans import metrics, pictures, training
 from stallsight.plans.datasets_sql import STRATIFIED_SPLIT_SQL, UNIFORM_SPLIT_SQL
 from stallsight.plans.site_sql import CATEGORY_LABELS_SQL, VECTOR_INDEX_SQL
 from stallsight.sources.runs import TrainingRun
 from stallsight.sources.sinks import current_version, is_stored, read_output
-from stallsight.sources.weights import load_layers, load_model
+from stallsight.sources.weights import MAX_UNITS_SETTING, load_layers, load_model
 from stallsight.workspace import local_table
-from tests.support import assert_same_rows, keyed, matrix, records, run_sql, saved_layer, tuples
+from tests.support import assert_same_rows, keyed, matrix, records, run_sql, tuples
 
 
 def embedded_split(data_dir: str, split_sql: str, split: str) -> tuple[np.ndarray, np.ndarray]:
@@ -37,27 +35,6 @@ def only_run(out: str) -> Path:
     return folder
 
 
-@pytest.mark.parametrize("kind", ["feed_forward", "convolution"])
-def test_gradients_match_finite_differences(kind):
-    draw = np.random.default_rng(0)
-    if kind == "feed_forward":
-        network, column = FeedForward(), pa.array(draw.normal(size=(3, 6)).tolist())
-    else:
-        network, column = TextConvolution(draw.normal(size=(5, 2))), pa.array([[0, 1, 2, 3, 4, 1], [], [2]])
-    inputs, labels = network.inputs(column), np.array([0, 2, 1])
-    layers = [Layer(draw.normal(size=shape), draw.normal(size=shape[0])) for shape in ((4, 6), (3, 4))]
-    for layer, gradient in zip(layers, network.gradients(layers, inputs, labels)):
-        for values, slopes in zip(layer, gradient):
-            for place in np.ndindex(values.shape):
-                before = losses(network.scores(layers, inputs), labels).mean()
-                values[place] += 1e-7
-                assert (
-                    (losses(network.scores(layers, inputs), labels).mean() - before) / 1e-7
-                    == pytest.approx(slopes[place], abs=1e-4)
-                )
-                values[place] -= 1e-7
-
-
 def test_stratified_run(spark, small_dir, out):
     history = keyed(training.train_stratified_run(spark, small_dir, out), "epoch")
     assert sorted(history) == list(range(1, 11))
@@ -85,25 +62,49 @@ def test_uniform_run_with_tables_in_other_places(spark, small_dir, out):
     assert (only_run(out) / "metrics.txt").read_text().splitlines() == ["Epoch,Training Loss,Validation Loss", *lines]
 
 
-def toy_shards(spark, val_shift: int = 0) -> Shards:
+def toy_samples(spark, val_shift: int = 0, outlier: float = 0.0):
     splits = ["train", "train", "train", "val", "test"]
     rows = [
-        (key, splits[key % 5], (key + val_shift * (key % 5 > 2)) % 2, [key % 2, 1 - key % 2, key % 7 / 7])
+        (splits[key % 5], (key + val_shift * (key % 5 > 2)) % 2, [key % 2, 1 - key % 2, key % 47 / 47 or outlier])
         for key in range(200)
     ]
-    return Shards.of(
-        local_table(spark, rows, "key int, split string, label int, vector array<float>"),
-        "key",
-        "vector",
-        expected_rows=3072,
-    )
+    return local_table(spark, rows, "split string, label int, embedding array<float>")
+
+
+def toy_examples(spark, val_shift: int = 0) -> Examples:
+    return Examples.of(toy_samples(spark, val_shift), classes=2, inputs=3)
+
+
+def test_losses_do_not_depend_on_the_partitioning(spark, out):
+    one, eight = (train(Examples.of(toy_samples(spark).repartition(n), 2, 3), Recipe(3), out).history for n in (1, 8))
+    assert_same_rows(one, eight, tolerance=1e-7)
+
+
+def test_huge_finite_inputs_give_finite_falling_losses(spark, out):
+    history = train(Examples.of(toy_samples(spark, outlier=1e25), 2, 3), Recipe(3), out).history
+    assert 0 < history[-1]["train_loss"] < history[0]["train_loss"] and 0 < history[-1]["val_loss"] < math.inf
+
+
+def test_a_head_that_has_not_converged_is_refused(spark):
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_head(toy_samples(spark), max_iterations=1)
+
+
+def test_the_limit_on_units_is_a_setting(spark):
+    with pytest.raises(ValueError, match=MAX_UNITS_SETTING):
+        Examples.of(toy_samples(spark), 20_000, 3)
+    spark.conf.set(MAX_UNITS_SETTING, 20_000)
+    try:
+        assert Examples.of(toy_samples(spark), 20_000, 3).classes == 20_000
+    finally:
+        spark.conf.unset(MAX_UNITS_SETTING)
 
 
 def test_a_stopped_run_resumes_and_ends_as_an_undisturbed_one(spark, tmp_path, monkeypatch):
-    shards, record = toy_shards(spark), TrainingRun.record
+    examples, record = toy_examples(spark), TrainingRun.record
 
     def run(name: str) -> TrainingRun:
-        return train(shards, new_head(2, 3), Recipe(4), str(tmp_path / name))
+        return train(examples, Recipe(4), str(tmp_path / name))
 
     def stop_after_second_epoch(self, layers, figures):
         record(self, layers, figures)
@@ -122,12 +123,12 @@ def test_a_stopped_run_resumes_and_ends_as_an_undisturbed_one(spark, tmp_path, m
 
 def test_a_stopped_run_is_not_continued_with_other_samples(spark, out, monkeypatch):
     monkeypatch.setattr(TrainingRun, "finish", lambda run: None)
-    first, other = (train(toy_shards(spark, shift), new_head(2, 3), Recipe(1), out) for shift in (0, 1))
+    first, other = (train(toy_examples(spark, shift), Recipe(1), out) for shift in (0, 1))
     assert first.folder != other.folder
 
 
 def test_held_out_labels_never_change_the_weights(spark, out):
-    heads = [train(toy_shards(spark, shift), new_head(2, 3), Recipe(2), out).layers["head"] for shift in (0, 1)]
+    heads = [train(toy_examples(spark, shift), Recipe(2), out).layers["head"] for shift in (0, 1)]
     assert heads[0].weights.any()
     np.testing.assert_array_equal(heads[0].weights, heads[1].weights)
 
@@ -178,9 +179,9 @@ def test_end_to_end_run_resumes_after_its_last_finished_stage(spark, medium_dir,
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(training, "store_embeddings", stop)
+        patch.setattr(training, "train", stop)
         training.catalogue_to_embeddings_run(spark, medium_dir, out)
-    for finished_stage in ("store_training_set", "stratified_split", "train"):
+    for finished_stage in ("store_training_set", "stratified_split", "store_embeddings"):
         monkeypatch.setattr(training, finished_stage, stop)
     result = training.catalogue_to_embeddings_run(spark, medium_dir, out)
 
@@ -197,9 +198,10 @@ def test_end_to_end_run_resumes_after_its_last_finished_stage(spark, medium_dir,
     assert current_version(spark, f"{out}/embeddings_json")
 
 
-def test_fine_tuning_gives_a_new_usable_extractor(spark, small_dir, tiny_dir, out):
-    history = keyed(training.backbone_finetune(spark, small_dir, out), "epoch")
-    assert history[3]["train_loss"] < history[1]["train_loss"] and history[3]["val_loss"] < history[1]["val_loss"]
-    tuned = GridModel.load(read_output(spark, f"{out}/feature_extractor"))
-    assert 0 < np.abs(tuned.features.weights - saved_layer(small_dir, "features")[0]).max() < 0.1
-    assert pictures.image_embeddings_extract(spark, tiny_dir, model=tuned).count() > 0
+def test_end_to_end_run_does_again_what_new_input_or_settings_change(spark, tiny_dir, small_dir, out):
+    few = training.catalogue_to_embeddings_run(spark, tiny_dir, out).count()
+    assert training.catalogue_to_embeddings_run(spark, small_dir, out).count() > 5 * few
+    before = [current_version(spark, f"{out}/{name}") for name in ("embeddings", "final_head")]
+    training.catalogue_to_embeddings_run(spark, small_dir, out, epochs=1)
+    assert current_version(spark, f"{out}/embeddings") == before[0]
+    assert current_version(spark, f"{out}/final_head") != before[1]
