@@ -2,7 +2,8 @@
 
 Windows. Items fall into size classes. A class cuts texts into blocks and takes every four blocks in
 a row as a window, with blocks as long as still puts a whole window inside any copy of its items.
-Items are fingerprinted at every offset, so a verbatim copy always has a window at distance 0.
+Items are fingerprinted from both ends at every offset within a block, so wherever a verbatim copy
+stands, its first and its last whole window are at distance 0.
 
 Lookup. A fingerprint has 60 bits and is cut into ``radius // 2 + 1`` parts. Two fingerprints within
 the radius differ by at most one bit in some part, and the index lists each part of an item's window
@@ -21,19 +22,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallsight.llm.corpus import identified, with_results
-from stallsight.llm.expressions import indices, let
+from stallsight.llm.expressions import indices
 from stallsight.workspace import materialize
 
 FINGERPRINT_BITS = 60
 WINDOW_BLOCKS = 4
 # Words per block, by size class. A block's votes for a bit must fit into four bits.
-BLOCK_SIZES = (1, 2, 3, 5, 8, 13)
+BLOCK_SIZES = (1, 2, 4, 8)
+# Words of up to this many bytes are everywhere and would make all windows alike, so they are hashed with the next.
+SHORT_WORD_BYTES = 4
 # A longer item is searched for in sections, any of which counts as a leak.
 SECTION_WORDS = 128
 # The most index rows that are broadcast at once. A larger benchmark takes several passes over the corpus.
 MAX_INDEX_ROWS = 2_000_000
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_PUNCTUATION = r"[^a-z \p{L}\p{M}\p{N}]+ ?"
 _LOW_BIT_OF_NIBBLES = 0x0111111111111111
 _LOW_NIBBLE_OF_BYTES = 0x0F0F0F0F0F0F0F0F
 _LOW_BIT_OF_BYTES = 0x0101010101010101
@@ -59,15 +62,14 @@ class Matching:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Per ``doc_id`` and ``item_id`` found in it: the best passage's ``similarity`` and ``first_word``.
+    """Per ``doc_id`` and ``item_id`` found in it: the best passage's ``similarity``, and its ``first_word`` in common.
 
     Words are runs of letters and digits in lower case, so case and punctuation make no difference.
     Items of ``benchmark`` (``item_id``, ``text``) that are null or shorter than a shingle are ignored:
     so few words prove nothing. Null and empty documents contain no leak.
     """
     sections = item_sections(benchmark, matching.shingle_words)
-    windows = F.sum(F.col("length") - WINDOW_BLOCKS * F.col("block") + 1)
-    fingerprints, sizes = sections.agg(windows, F.sort_array(F.collect_set("block"))).first()
+    fingerprints, sizes = sections.agg(2 * F.sum("block"), F.sort_array(F.collect_set("block"))).first()
     passes = math.ceil((fingerprints or 1) * (FINGERPRINT_BITS + len(matching.parts())) / MAX_INDEX_ROWS)
 
     found = []
@@ -76,7 +78,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
         hits = near_windows(document_windows(documents, sizes or BLOCK_SIZES[-1:]), item_windows(share), matching)
         found.append(materialize(_verified(hits, share, matching)))
     leaks = reduce(lambda some, more: some.union(more), found).where(F.col("similarity") >= matching.threshold)
-    merit = F.struct("similarity", -F.col("distance"), (-F.col("first_word")).alias("earliness"))
+    merit = F.struct("similarity", (-F.col("first_word")).alias("earliness"))
     best = leaks.groupBy("doc_id", "item_id").agg(F.max(merit).alias("best"))
     return best.select("doc_id", "item_id", "best.similarity", (-F.col("best.earliness")).alias("first_word"))
 
@@ -107,64 +109,73 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 def document_windows(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Per window of each class: ``doc_id``, all its ``words``, the ``block`` size, ``start`` and ``fingerprint``."""
-    by_class = ", ".join(f"named_struct('block', {size}, 'votes', {_votes(size)})" for size in sizes)
     words = documents.select("doc_id", _words(F.col("text")).alias("words"))
-    counted = words.withColumn("classes", _over_hashes("words", f"array({by_class})"))
+    counted = words.withColumn("classes", _votes_by_class(sizes))
     # With an inner generator, Spark would compute the votes a second time just to see that there are some.
     classes = counted.select("doc_id", "words", F.inline_outer("classes"))
     windows = classes.withColumn("first", F.explode(indices(F.array_size("votes") - WINDOW_BLOCKS + 1)))
-    return windows.select("doc_id", "words", "block", (F.col("first") * F.col("block")).alias("start"), _fingerprint())
+    return _with_fingerprint(windows, "doc_id", "words", "block", (F.col("first") * F.col("block")).alias("start"))
 
 
 def item_windows(sections: DataFrame) -> DataFrame:
     """Per ``section`` and ``offset`` in it: its ``length``, its ``block`` size and that window's ``fingerprint``."""
-    windows = sections.withColumn("offset", F.explode(indices(F.col("length") - WINDOW_BLOCKS * F.col("block") + 1)))
-    own_class = " ".join(f"when {size} then {_votes(size)}" for size in BLOCK_SIZES)
-    votes = _over_hashes(f"slice(words, offset + 1, {WINDOW_BLOCKS} * block)", f"case block {own_class} end")
-    counted = windows.withColumns({"votes": votes, "first": F.lit(0)})
-    return counted.select("section", "offset", "length", "block", _fingerprint())
+    width = WINDOW_BLOCKS * F.col("block") + 1
+    from_start = indices(F.col("block"))
+    from_end = F.transform(from_start, lambda offset: F.col("length") - width - offset)
+    windows = sections.withColumn("offset", F.explode(F.array_union(from_start, from_end)))
+    own_class = F.filter(_votes_by_class(BLOCK_SIZES), lambda one: one["block"] == F.col("block"))[0]
+    counted = windows.withColumn("words", F.slice("words", F.col("offset") + 1, width))
+    counted = counted.withColumns({"votes": own_class["votes"], "first": F.lit(0)})
+    return _with_fingerprint(counted, "section", "offset", "length", "block")
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _PUNCTUATION, " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _shingles(words: Column, width: int) -> Column:
     starts = indices(F.array_size(words) - width + 1)
-    return F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice(words, start + 1, width), " ")))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start + 1, width), " "))
 
 
-def _over_hashes(words: str, body: str) -> Column:
-    """The SQL expression ``body``, in which ``hashes`` are those of the ``words``."""
-    return F.expr(f"transform(array(transform({words}, word -> xxhash64(word))), hashes -> {body})[0]")
+def _votes_by_class(sizes: Sequence[int]) -> Column:
+    """Per ``block`` size, the ``votes`` of each whole block of ``words``: how many of its hashes have each bit set.
 
-
-def _votes(size: int) -> str:
-    """SQL for how many ``hashes`` have each bit set, per whole block of ``size`` of them.
-
-    The 60 counts are packed, four bits each, into four numbers, so one addition counts 15 bits.
+    The 60 counts are packed, four bits each, into four numbers, so one addition counts 15 bits. The blocks
+    of each size are the sums of two of the size before it.
     """
-    planes = []
-    for plane in range(4):
-        terms = (f"(shiftright(part[{word}], {plane}) & {_LOW_BIT_OF_NIBBLES})" for word in range(size))
-        planes.append(f"'plane{plane}', {' + '.join(terms)}")
-    starts = f"if(size(hashes) < {size}, array(), sequence(1, size(hashes) - {size - 1}, {size}))"
-    parts = f"transform({starts}, start -> slice(hashes, start, {size}))"
-    return f"transform({parts}, part -> named_struct({', '.join(planes)}))"
+    planes = range(4)
+    partner = f"if(octet_length(word) <= {SHORT_WORD_BYTES}, get(words, place + 1), null)"
+    single = ", ".join(f"shiftright(bits, {plane}) & {_LOW_BIT_OF_NIBBLES} as plane{plane}" for plane in planes)
+    levels = {1: f"transform(transform(words, (word, place) -> xxhash64(word, {partner})), bits -> struct({single}))"}
+    for size in BLOCK_SIZES[1 : BLOCK_SIZES.index(max(sizes)) + 1]:
+        half = f"votes{size // 2}"
+        pair = ", ".join(f"{half}[odd - 1].plane{plane} + {half}[odd].plane{plane} as plane{plane}" for plane in planes)
+        odd_places = f"if(size({half}) < 2, array(), sequence(1, size({half}) - 1, 2))"
+        levels[size] = f"transform({odd_places}, odd -> struct({pair}))"
+
+    result = "array({})".format(", ".join(f"struct({size} as block, votes{size} as votes)" for size in sizes))
+    for size, votes in reversed(levels.items()):
+        result = f"transform(array({votes}), votes{size} -> {result})[0]"
+    return F.expr(result)
 
 
-def _fingerprint() -> Column:
-    """The bits that more than half of the words have, in the window from block ``first`` of the ``votes`` on.
+def _with_fingerprint(windows: DataFrame, *kept: Column | str) -> DataFrame:
+    """The bits that more than half of the hashes have, in the window from block ``first`` of the ``votes`` on.
 
     Counts are widened to bytes and topped up so that a majority, and only that, carries into a byte's bit 6.
     """
-    top_up = f"(63 - {WINDOW_BLOCKS // 2} * block) * {_LOW_BIT_OF_BYTES}"
-    bits = []
-    for bit in range(8):
-        packed = (f"get(votes, first + {step}).plane{bit % 4}" for step in range(WINDOW_BLOCKS))
-        counts = " + ".join(f"(shiftright({value}, {bit // 4 * 4}) & {_LOW_NIBBLE_OF_BYTES})" for value in packed)
-        bits.append(f"shiftleft(shiftright({counts} + {top_up}, 6) & {_LOW_BIT_OF_BYTES}, {bit})")
-    return F.expr(f"coalesce({' | '.join(bits)}, 0)").alias("fingerprint")
+    cells = [[f"cell{plane}{step}" for step in range(WINDOW_BLOCKS)] for plane in range(4)]
+    picked = [f"coalesce(63 - {WINDOW_BLOCKS // 2} * block, 0) * {_LOW_BIT_OF_BYTES} as top_up"]
+    even_counts, bits = [], []
+    for plane, names in enumerate(cells):
+        picked += [f"coalesce(get(votes, first + {at}).plane{plane}, 0) as {name}" for at, name in enumerate(names)]
+        even_counts.append(" + ".join(f"({name} & {_LOW_NIBBLE_OF_BYTES})" for name in names) + f" as even{plane}")
+        for bit, counts in (plane, f"even{plane}"), (plane + 4, f"shiftright({' + '.join(names)} - even{plane}, 4)"):
+            bits.append(f"shiftleft(shiftright({counts} + top_up, 6) & {_LOW_BIT_OF_BYTES}, {bit})")
+    counted = windows.selectExpr("*", *picked).selectExpr("*", *even_counts)
+    return counted.select(*kept, F.expr(" | ".join(bits)).alias("fingerprint"))
 
 
 def _part_keys(matching: Matching, flips: bool) -> Column:
@@ -178,31 +189,35 @@ def _part_keys(matching: Matching, flips: bool) -> Column:
 
 
 def near_windows(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Pairs of a document's window and an item's window of the same class, with a ``distance`` up to the radius."""
+    """Pairs of a document's window and an item's window of the same class within the radius."""
     own = F.col("fingerprint").alias("item_fingerprint")
     index = materialize(items).select(_part_keys(matching, flips=True), own, "section", "offset", "length")
+    # Sorted, the entries of a key lie side by side in the executors' memory, which makes probing far cheaper.
+    index = materialize(index.orderBy("key"))
     probes = windows.select("*", _part_keys(matching, flips=False))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    return probes.join(F.broadcast(index), "key").where(distance <= matching.radius).withColumn("distance", distance)
+    return probes.join(F.broadcast(index), "key").where(distance <= matching.radius)
 
 
 def _verified(hits: DataFrame, sections: DataFrame, matching: Matching) -> DataFrame:
     """How much of its item each hit's passage contains, given some room on both sides for inserted words."""
-    first_word, room = F.col("start") - F.col("offset"), F.floor(F.col("length") / 8).cast("int")
-    begin = F.greatest(first_word - room, F.lit(0))
-    passage = F.slice("words", begin + 1, first_word + F.col("length") + room - begin).alias("passage")
-    passages = hits.select("doc_id", "section", "distance", F.greatest(first_word, F.lit(0)).alias("first_word"), passage)
-    compared = passages.distinct().join(F.broadcast(sections.select("section", "item_id", "weights")), "section")
+    room = F.shiftright("length", 3)
+    begin = F.greatest(F.col("start") - F.col("offset") - room, F.lit(0))
+    passage = F.slice("words", begin + 1, F.col("length") + 2 * room)
+    passages = hits.select("doc_id", "section", begin.alias("begin"), passage.alias("passage"))
+    passages = passages.withColumn("passage", _shingles(F.col("passage"), matching.shingle_words))
+    compared = passages.join(F.broadcast(sections.select("section", "item_id", "weights")), "section")
 
     weights = F.col("weights")
-    shared = F.array_intersect(F.map_keys(weights), _shingles(F.col("passage"), matching.shingle_words))
+    shared = F.array_intersect("passage", F.map_keys(weights))
     found = F.aggregate(shared, F.lit(0.0), lambda total, shingle: total + weights[shingle])
     whole = F.aggregate(F.map_values(weights), F.lit(0.0), lambda total, weight: total + weight)
-    return compared.select("doc_id", "item_id", "distance", "first_word", F.round(found / whole, 9).alias("similarity"))
+    first_word = (F.col("begin") + F.array_position("passage", F.get(shared, 0)) - 1).alias("first_word")
+    return compared.select("doc_id", "item_id", first_word, F.round(found / whole, 9).alias("similarity"))
 
 
 def item_sections(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Per ``section`` of an item: ``item_id``, its ``words``, their ``length``, ``block`` size and shingle ``weights``."""
+    """Per ``section``: ``item_id``, its ``words``, their ``length``, ``block`` size and shingle ``weights``."""
     items = benchmark.select("item_id", _words(F.col("text")).alias("words"))
     size = F.array_size("words").cast("bigint")
     count = F.ceil(size / SECTION_WORDS)
@@ -210,12 +225,13 @@ def item_sections(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     cut = items.select("*", F.explode(indices(count)).alias("number"))
     cut = cut.select("item_id", F.slice("words", begin + 1, end - begin).alias("words")).distinct()
     length = F.array_size("words")
-    block = F.greatest(*(F.when(length >= (WINDOW_BLOCKS + 1) * block - 1, block) for block in BLOCK_SIZES))
-    sections = cut.where(length >= max(shingle_words, WINDOW_BLOCKS)).select(
-        F.xxhash64("item_id", "words").alias("section"), "item_id", "words", length.alias("length"), block.alias("block")
+    block = F.greatest(*(F.when(length >= (WINDOW_BLOCKS + 1) * block, block) for block in BLOCK_SIZES))
+    sections = cut.where(length >= max(shingle_words, WINDOW_BLOCKS + 1)).withColumns(
+        {"section": F.xxhash64("item_id", "words"), "length": length, "block": block}
     )
 
-    uses = sections.select("section", F.explode(_shingles(F.col("words"), shingle_words)).alias("shingle"))
+    shingles = F.array_distinct(_shingles(F.col("words"), shingle_words))
+    uses = sections.select("section", F.explode(shingles).alias("shingle"))
     rarity = uses.groupBy("shingle").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
     entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("shingle", "weight"))))
     weighted = uses.join(rarity, "shingle").groupBy("section").agg(entries.alias("weights"))
