@@ -84,7 +84,8 @@ def fit_quality(
         for block in blocks(batches):
             for fold, others in enumerate(without_fold):
                 part = block.filter(pc.equal(block["fold"], fold))
-                yield part.select(["doc_id", "label"]).append_column("values", from_matrix(others.measure(part["text"])))
+                values = from_matrix(others.measure(part["text"]))
+                yield part.select(["doc_id", "label"]).append_column("values", values)
 
     measured = sample.mapInArrow(measure_unseen, "doc_id bigint, label int, values array<double>")
     measured = measured.toArrow().sort_by("doc_id")

@@ -45,10 +45,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_row
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve over a few measurements (Platt scaling)."""
+    """A logistic curve over a few measurements (Platt scaling). It is not extended beyond the ``limits`` it saw."""
 
     weights: np.ndarray
     bias: float
+    limits: tuple = (-np.inf, np.inf)
 
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, default: float) -> Calibration:
@@ -66,10 +67,11 @@ class Calibration:
             weights -= step / max(1.0, np.abs(step).max())
             if np.abs(step).max() < 1e-9:
                 break
-        return cls(weights[:-1] / spread, float(weights[-1] - weights[:-1] @ (mean / spread)))
+        slopes = weights[:-1] / spread
+        return cls(slopes, float(weights[-1] - slopes @ mean), (features.min(axis=0), features.max(axis=0)))
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        return _sigmoid(features @ self.weights + self.bias)
+        return _sigmoid(features.clip(*self.limits) @ self.weights + self.bias)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -53,7 +53,7 @@ class Segments:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The cues, a stem being marked by a trailing blank, with their log-odds."""
+    """The cues, a stem being followed by a blank and its length, with their log-odds."""
 
     cues: pa.Array
     log_odds: np.ndarray
@@ -99,13 +99,14 @@ class ExtremeValueLaw:
         """Each segment's p-value, and a row of evidence for each text.
 
         The evidence is the summed surprise of the significant segments, with the score per hundred words
-        and the length, which tell a stray cue in a long text from cues that run through it.
+        and, if there is a cue, the length. These tell a stray cue in a long text from cues that run through it.
         """
         surprise = self.decay * scores - np.log(self.rate * np.repeat(lengths, np.diff(offsets)))
         p_values = -np.expm1(-np.exp(-surprise))
         total = run_sums(np.where(p_values <= self.significance, surprise.clip(0), 0.0), offsets)
         density = 100 * run_sums(scores, offsets) / (lengths + _PADDING_WORDS)
-        return p_values, np.log1p(np.column_stack([total, density, lengths]))
+        has_cue = np.diff(offsets) > 0
+        return p_values, np.log1p(np.column_stack([total, density, has_cue, has_cue * lengths]))
 
 
 @dataclass(frozen=True)
@@ -156,7 +157,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has ``start`` and ``stop`` (word numbers, ``stop`` exclusive), its summed log-odds as
     ``score``, and a ``p_value``. Every row is scored by its text alone. A null or empty text has
-    no passage and scores like any other text without one.
+    no passage and scores like any other text without a cue.
     """
 
     def measure(texts: pa.Array) -> list:
@@ -196,8 +197,8 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
 def _cues(vocabulary: pa.Array) -> list[pa.Array]:
     """Each word as a token, in lower case and without punctuation around it, and as each of its stems."""
     tokens = pc.utf8_lower(pc.ascii_trim(vocabulary.cast(pa.string()), string.punctuation))
-    stems = (pc.utf8_slice_codeunits(tokens, 0, length) for length in STEM_LENGTHS)
-    return [tokens, *(pc.binary_join_element_wise(stem, "", " ") for stem in stems)]
+    stems = {str(length): pc.utf8_slice_codeunits(tokens, 0, length) for length in STEM_LENGTHS}
+    return [tokens, *(pc.binary_join_element_wise(stem, length, " ") for length, stem in stems.items())]
 
 
 def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
