@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,11 +49,11 @@ _JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -67,10 +68,10 @@ def _json_value(value: str) -> object:
         raise argparse.ArgumentTypeError(f"{value!r} is no number, true, false or JSON list") from None
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stallsight", description="Run one job over a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.split("\n\n")[0], description=description)
         command.set_defaults(job=job)
@@ -89,9 +90,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job that the arguments name, on the active session or a new one."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(modules).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
     builder = SparkSession.builder.appName(f"stallsight {job.__name__}")
     spark = SparkSession.getActiveSession() or builder.config(_CLEAN_CHECKPOINTS, "true").getOrCreate()

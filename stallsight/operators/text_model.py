@@ -48,7 +48,7 @@ class TextModel:
             return _orthonormal(_weighted_sums(shuffle_join(entries, text_vectors, ["text"]), "token"))
 
         directions = F.sequence(F.lit(1), F.lit(TEXT_VECTOR_LENGTH))
-        noise = F.transform(directions, lambda direction: (F.hash(F.lit(seed), "text", direction) / 2**31).cast("float"))
+        noise = F.transform(directions, lambda number: (F.hash(F.lit(seed), "text", number) / 2**31).cast("float"))
         words = spread_to_words(texts.select("text", noise.alias("vector")))
         for _ in range(_REFINEMENTS):
             words = spread_to_words(_weighted_sums(lookup_join(entries, words, ["token"]), "text"))
@@ -69,8 +69,9 @@ class TextModel:
             return from_matrix((sums / np.where(lengths > 0, lengths, 1)).astype(np.float32))
 
         terms = _weighted(count_terms(rows, key, F.col("tokens")), self.words).repartition(key)
-        listed = terms.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("token", "weight", "vector"))).alias("all"))
-        return listed.select(key, direction("all.weight", F.flatten("all.vector")).alias("vector"))
+        in_order = F.sort_array(F.collect_list(F.struct("token", "weight", "vector")))
+        listed = terms.groupBy(key).agg(in_order.alias("terms"))
+        return listed.select(key, direction("terms.weight", F.flatten("terms.vector")).alias("vector"))
 
     def embed(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the ``vector`` of every row's ``tokens``; it is all zero if the model knows none of them."""

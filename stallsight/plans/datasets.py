@@ -39,8 +39,8 @@ def store_splits(split_samples: DataFrame, out: str) -> None:
 
 def load_splits(spark: SparkSession, out: str) -> DataFrame:
     """``image_id``, ``label`` and ``split`` of the sets that ``store_splits`` exported."""
-    reader = spark.read.schema("Image string, labels int, split string").options(header=True, escape='"', multiLine=True)
-    return reader.csv(current_version(spark, f"{out}/splits_csv")).toDF("image_id", "label", "split")
+    folder, schema = current_version(spark, f"{out}/splits_csv"), "Image string, labels int, split string"
+    return spark.read.csv(folder, schema, header=True, escape='"', multiLine=True).toDF("image_id", "label", "split")
 
 
 def training_set_build(

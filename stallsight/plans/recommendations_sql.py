@@ -79,7 +79,9 @@ QUALIFY rank <= 5
 """
 
 BACKTEST_SQL = f"""
-WITH events AS (SELECT *, received_at > max(received_at) OVER () - INTERVAL 336 HOURS AS held_out FROM main.interactions),
+WITH events AS (
+         SELECT *, received_at > max(received_at) OVER () - INTERVAL 336 HOURS AS held_out FROM main.interactions
+     ),
      interactions AS (FROM events WHERE NOT held_out),
      known AS (SELECT product_id FROM ({LABELLED_LISTINGS_SQL})),
      targets AS (
@@ -98,7 +100,8 @@ WITH events AS (SELECT *, received_at > max(received_at) OVER () - INTERVAL 336
          UNION ALL
          SELECT 'hybrid', user_id, product_id FROM ({HYBRID_RECOMMENDATIONS_SQL})
          UNION ALL
-         SELECT 'popular', user_id, product_id FROM (FROM judged, reach) ANTI JOIN interactions USING (user_id, product_id)
+         SELECT 'popular', user_id, product_id
+         FROM (FROM judged, reach) ANTI JOIN interactions USING (user_id, product_id)
          QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY reached DESC, product_id) <= 5
      )
 SELECT method, (SELECT count(*) FROM judged) AS users, count(DISTINCT user_id) AS served,

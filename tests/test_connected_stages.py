@@ -35,9 +35,9 @@ def picture_folder(tmp_path) -> str:
 
 def test_from_two_csv_files_and_a_picture_folder_to_five_neighbours(spark, tiny_dir, tmp_path, picture_folder, out):
     products, images = tmp_path / "Products.csv", tmp_path / "Images.csv"
-    products.write_text(HEADER + "".join(f"p{n},lamp,{'Dark' if n < 4 else 'Light'},a lamp,£5,town\n" for n in range(11)))
+    products.write_text(HEADER + "".join(f"p{n},lamp,{'Dark' if n < 4 else 'Light'},lamp,£5,York\n" for n in range(11)))
     images.write_text("id,product_id\n" + "".join(f"i{n},p{n}\n" for n in range(11)))
-    uploads = [(request, at(0), None, "similar_images", None, image, None) for request, image in enumerate([grey(80), None])]
+    uploads = [(n, at(0), None, "similar_images", None, image, None) for n, image in enumerate([grey(80), None])]
     site = write_tables(tmp_path / "site", model_weights=load(tiny_dir, "model_weights"), search_requests=uploads * 2)
 
     imports.exports_to_training_run(spark, "", out, str(products), str(images))
@@ -74,7 +74,10 @@ def test_delivered_files_are_split_exactly_and_trained_on(spark, tiny_dir, tmp_p
     (tmp_path / "training.csv").write_text("Image,labels\n" + "".join(f"{i or ''},{label}\n" for i, label in delivered))
     split = records(imports.delivered_training_split(spark, "", out, str(tmp_path / "training.csv")))
 
-    split.sort(key=lambda row: (row["dense_label"], md5(f"42:{row['image_id'] or ''}".encode()).digest(), row["record_no"]))
+    def drawn_order(row: dict) -> tuple:
+        return row["dense_label"], md5(f"42:{row['image_id'] or ''}".encode()).digest(), row["record_no"]
+
+    split.sort(key=drawn_order)
     assert Counter((row["label"], row["dense_label"]) for row in split) == {(70, 0): 20, (5, 1): 21}
     assert apportion(24, [20, 21]) == [12, 12]
     assert [row["split"] for row in split] == (["train"] * 12 + ["val"] * 4 + ["test"] * 4) * 2 + ["test"]
@@ -97,13 +100,14 @@ def test_saved_epochs_reproduce_their_losses_and_serve_other_jobs(spark, small_d
     (run,) = map(str, Path(out, "model_evaluation").iterdir())
     assert is_stored(spark, f"{run}/decoder")
     monkeypatch.setattr(training, "train", None)
-    named = training.checkpoint_predict_run(spark, small_dir, named_epoch=2, cleaned=out, run=run).where("choice = 'named'")
+    again = training.checkpoint_predict_run(spark, small_dir, named_epoch=2, cleaned=out, run=run)
+    named = again.where("choice = 'named'")
     scored = pictures.picture_class_scores(spark, small_dir, cleaned=out, weights=epoch_weights(run, 2))
     assert named.count() == len(rows) / 2 == named.join(scored, ["image_id", "scores"]).count()
 
 
 def test_retrieved_listings_are_described_like_shown_ones_and_ordered_by_score(spark, small_dir, tmp_path):
-    rows = sorted(records(ranking.search_rerank_run(spark, small_dir)), key=lambda row: (row["request_id"], row["rank"]))
+    rows = records(ranking.search_rerank_run(spark, small_dir).orderBy("request_id", "rank"))
     assert set(Counter(row["request_id"] for row in rows).values()) == {20}
     assert rows == sorted(rows, key=lambda row: (row["request_id"], -row["score"], row["retrieval_rank"]))
 

@@ -237,7 +237,8 @@ def test_hidden_and_empty_files_of_a_folder_are_read_or_listed(spark, tmp_path,
         (folder / name).touch()
     found = tuples(imports.embeddings_json_import(spark, "", out, str(folder)), "file_path")
     assert found == sorted((f"file:{path}",) for path in folder.rglob("*.json") if path.name != "empty.json")
-    assert tuples(read_output(spark, f"{out}/rejected_embedding_files"), "file_path") == [(f"file:{folder}/empty.json",)]
+    rejected = read_output(spark, f"{out}/rejected_embedding_files")
+    assert tuples(rejected, "file_path") == [(f"file:{folder}/empty.json",)]
     assert imports.embeddings_json_import(spark, "", out, str(folder / "_under.json")).count() == 1
 
 
