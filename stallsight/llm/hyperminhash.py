@@ -97,7 +97,9 @@ def _densified(registers: np.ndarray) -> np.ndarray:
     return filled
 
 
-def estimate_jaccard(own: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_jaccard(
+    own: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The estimated similarity of one non-empty sketch to each of several, and the number of buckets it rests on.
 
     Registers that are expected to agree by accident are taken off those that do agree.

@@ -40,7 +40,9 @@ windows as (
         unnest([array_to_string(words[at_word:at_word + 49], ' ') for at_word in range(1, len(words) - 48)]) as passage
     from split
 ),
-repeats as (select doc_id, place, true as repeated from windows qualify doc_id > min(doc_id) over (partition by passage)),
+repeats as (
+    select doc_id, place, true as repeated from windows qualify doc_id > min(doc_id) over (partition by passage)
+),
 marked as (
     select doc_id, word, place,
         count(repeated) over (partition by doc_id order by place rows between 49 preceding and current row) > 0 as gone

@@ -19,7 +19,7 @@ from stallsight.workspace import local_table
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu é ñu".split()
 
-ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c ", "one", " wide blanks\x1c", "🙂 İß\x00 K\n\n🙂 İß\x00 K"]
+ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c ", "one", "\xa0wide\u2003blanks\x1c", "🙂 İß\x00 K\n\n🙂 İß\x00 K"]
 
 
 def words_of(text: str | None) -> list[str]:

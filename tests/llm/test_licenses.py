@@ -49,7 +49,8 @@ def test_every_rule_fires_and_the_keywords_hide_nothing(spark):
     scanned = keyed(scan_licenses(documents(spark, texts)), "doc_id")
     assert len(RULES) > 200
     for number, text in enumerate(texts):
-        found = [(one["start"], one["stop"], one["priority"], one["suppressed"]) for one in scanned[number]["detections"]]
+        detections = scanned[number]["detections"]
+        found = [(one["start"], one["stop"], one["priority"], one["suppressed"]) for one in detections]
         assert found == brute_force(text), text
         assert number == len(examples) or number % len(RULES) in [one[2] for one in found], text
 
