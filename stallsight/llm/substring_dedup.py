@@ -1,30 +1,31 @@
 """Removal of passages that an earlier document already contains, by Rabin-Karp hashes of word windows.
 
-Every window gets two independent 64-bit hashes. One picks its shuffle bucket and the other tells
-it from the few million windows there, so the chance of a false match stays near 1e-13 per window
-however large the corpus is. Windows cross the shuffle packed, at about ten bytes each.
+Equal windows have to meet in one task. They are shuffled by their anchor, the smallest hash of any
+third of the window (a minimiser). Neighbouring windows mostly share it, so they travel as runs, in a
+twentieth of the rows. A window's own 64-bit hash only has to tell it from those in the same batch,
+so the chance of a false match stays near 1e-14 per window however large the corpus is.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from stallsight.functions.arrays import positions_in
 from stallsight.llm.corpus import identified, unused_name, with_fields, with_results
-from stallsight.llm.words import Words, blocks, run_starts, span_hashes
+from stallsight.llm.words import Words, blocks, bytes_of, from_bytes, offsets_of, ranges, run_starts, span_hashes
 
-# The windows of this much text are counted by one task: a million for prose, four million at most.
-BUCKET_BYTES = 8 << 20
+# An anchor is hot if it has this many runs in one of so many shares of the documents. That only steers the shuffle.
+HOT_ANCHOR_RUNS, SHARES = 16, 16
+MAX_HOT_ANCHORS = 200_000
 
-_BUCKET_BASE = 0xD1342543DE82EF95
-_PACK = "bucket int, hashes binary, places binary"
+_ANCHOR_BASE = 0xD1342543DE82EF95
+_RUN = "anchor bigint, doc_id bigint, start int, windows int, hashes binary"
 _RESULT = "text string, n_words bigint, n_removed bigint, removed array<struct<start: bigint, stop: bigint>>"
 
 
@@ -37,69 +38,93 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     Null, empty and short texts come back unchanged. Takes one row per ``doc_id``.
     """
     documents = identified(documents)
-    starts = unused_name(documents)
-    marked = with_results(documents, repeated_windows(documents, window).withColumnRenamed("starts", starts))
+    spans = unused_name(documents)
+    by_document = repeated_spans(documents, window).repartition("doc_id").groupBy("doc_id")
+    marked = with_results(documents, by_document.agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias(spans)))
     schema = StructType.fromDDL(_RESULT)
     kind = to_arrow_type(schema)
 
     def cut_batch(texts, repeats):
         pairs = zip(texts.cast(pa.large_binary()), repeats)
-        return pa.array((_cut(text.as_py(), found.values, window) for text, found in pairs), kind, size=len(texts))
+        return pa.array((_cut(text.as_py(), found.values) for text, found in pairs), kind, size=len(texts))
 
-    return with_fields(marked, F.arrow_udf(cut_batch, schema)(F.make_valid_utf8("text"), starts)).drop(starts)
+    return with_fields(marked, F.arrow_udf(cut_batch, schema)(F.make_valid_utf8("text"), spans)).drop(spans)
 
 
-def repeated_windows(documents: DataFrame, window: int) -> DataFrame:
-    """Per ``doc_id`` that has any: the ``starts`` of its windows that also occur under a smaller id."""
+def repeated_spans(documents: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``stop`` of spans of words, possibly overlapping, that repeated windows cover."""
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(size / BUCKET_BYTES), documents.sparkSession.sparkContext.defaultParallelism)
-    packs = texts.mapInArrow(partial(_pack_windows, window=window, buckets=buckets), _PACK)
-    found = packs.repartitionById(buckets, "bucket").mapInArrow(_count_bucket, "doc_id bigint, starts array<int>")
-    return found.repartition("doc_id").groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    runs = texts.mapInArrow(partial(_runs, window=window, hot=_hot_anchors(texts, window)), _RUN)
+    ordered = runs.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+    return ordered.mapInArrow(partial(_repeats, window=window), "doc_id bigint, start bigint, stop bigint")
 
 
-def _pack_windows(batches: Iterable[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per block of texts and bucket.
+def _hot_anchors(texts: DataFrame, window: int) -> np.ndarray:
+    """The anchors of boilerplate, around which so many different windows form that they would crowd one task."""
+    share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)) == 0)
+    counts = share.mapInArrow(partial(_runs, window=window, hot=np.empty(0, np.int64)), _RUN).groupBy("anchor").count()
+    hot = counts.where(F.col("count") >= HOT_ANCHOR_RUNS).orderBy(F.desc("count"), "anchor").limit(MAX_HOT_ANCHORS)
+    return hot.toArrow()["anchor"].to_numpy()
+
+
+def _runs(batches: Iterable[pa.RecordBatch], window: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per run of consecutive windows with one anchor. A window with a ``hot`` anchor goes by its own hash.
 
     A window that an earlier document of the same block has is settled here. It travels without
-    its hash and by its document, so a passage that is everywhere cannot swell one bucket.
+    its hash and by its document, so a passage that is everywhere cannot swell one partition.
     """
-    for block in blocks(batches, BUCKET_BYTES):
+    for block in blocks(batches):
         words = Words.of(block["text"])
         rows, starts = words.windows(window)
-        word_hashes = words.hashes()
-        hashes = span_hashes(word_hashes, starts, starts + window)
-        bucket = (span_hashes(word_hashes, starts, starts + window, _BUCKET_BASE) >> 32) * buckets >> 32
-        places = np.stack([block["doc_id"].to_numpy()[rows], starts - words.offsets[rows]], axis=1)
-        settled = _occurs_earlier(hashes, places[:, 0])
-        bucket[settled] = buckets + places[settled, 0] % buckets
-
-        order = np.argsort(bucket.astype(np.min_scalar_type(2 * buckets)), kind="stable")
-        packs = [
-            (int(bucket[part[0]]) % buckets, None if settled[part[0]] else hashes[part].tobytes(), _pack(places[part]))
-            for part in np.split(order, run_starts(bucket[order]))[1:]
-        ]
-        if packs:
-            columns = map(pa.array, zip(*packs), (pa.int32(), pa.binary(), pa.binary()))
-            yield pa.record_batch(list(columns), ["bucket", "hashes", "places"])
-
-
-def _count_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeated windows of one bucket, by document."""
-    nowhere = np.empty((0, 2), np.int64)
-    hashes, places, settled = [], [nowhere], []
-    for batch in batches:
-        for pack in batch.to_pylist():
-            hashes.append(pack["hashes"] or b"")
-            (places if pack["hashes"] else settled).append(_unpack(pack["places"]))
-    places = np.concatenate(places)
-    earlier = _occurs_earlier(np.frombuffer(b"".join(hashes), np.uint64), places[:, 0])
-    repeated = np.concatenate([places[earlier], *settled])
-    doc_ids, starts = repeated[np.argsort(repeated[:, 0], kind="stable")].T
-    firsts = run_starts(doc_ids)
-    by_document = pa.ListArray.from_arrays(np.append(firsts, len(starts)), starts.astype(np.int32))
-    yield pa.record_batch({"doc_id": doc_ids[firsts], "starts": by_document})
+        word_hashes, doc_ids = words.hashes(), block["doc_id"].to_numpy()[rows]
+        hashes = span_hashes(word_hashes, starts, starts + window).view(np.int64)
+        settled = _occurs_earlier(hashes, doc_ids)
+        anchors = _anchors(word_hashes, window)[starts]
+        is_hot = positions_in(pa.array(anchors), pa.array(hot)) >= 0
+        anchors = np.where(settled, doc_ids, np.where(is_hot, hashes, anchors))
+
+        firsts = run_starts(rows, anchors, settled)
+        lengths = np.diff(firsts, append=len(rows))
+        yield pa.record_batch(
+            {
+                "anchor": anchors[firsts],
+                "doc_id": doc_ids[firsts],
+                "start": (starts[firsts] - words.offsets[rows[firsts]]).astype(np.int32),
+                "windows": lengths.astype(np.int32),
+                "hashes": from_bytes(hashes[~settled], 8 * offsets_of(lengths * ~settled[firsts])).cast(pa.binary()),
+            }
+        )
+
+
+def _anchors(word_hashes: np.ndarray, window: int) -> np.ndarray:
+    """For the window at each word: the smallest hash of its parts, by minima over doubling stretches."""
+    part = max(window // 3, 1)
+    starts = np.arange(len(word_hashes) - part + 1)
+    smallest, covered = span_hashes(word_hashes, starts, starts + part, _ANCHOR_BASE).view(np.int64), part
+    while covered < window:
+        step = min(covered - part + 1, window - covered)
+        smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
+    return smallest
+
+
+def _repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The repeated spans among runs sorted by anchor and id. Only the last anchor's windows outlive a batch."""
+    held_hashes = held_ids = held_anchors = np.empty(0, np.int64)
+    for batch in filter(len, batches):
+        lengths, (content, offsets) = batch["windows"].to_numpy(), bytes_of(batch["hashes"])
+        doc_ids, anchors = (np.repeat(batch[name].to_numpy(), lengths) for name in ("doc_id", "anchor"))
+        repeated = np.repeat(np.diff(offsets) == 0, lengths)
+        hashes = np.concatenate([held_hashes, content.view(np.int64)])
+        open_ids, open_anchors = np.append(held_ids, doc_ids[~repeated]), np.append(held_anchors, anchors[~repeated])
+        earlier = _occurs_earlier(hashes, open_ids)
+        repeated[~repeated] = earlier[len(held_ids) :]
+        held = ~earlier & (open_anchors == anchors[-1])
+        held_hashes, held_ids, held_anchors = hashes[held], open_ids[held], open_anchors[held]
+
+        doc_ids, starts = doc_ids[repeated], ranges(batch["start"].to_numpy(), lengths)[repeated]
+        firsts = run_starts(doc_ids, starts - np.arange(len(starts)))
+        stops = starts[firsts] + np.diff(firsts, append=len(starts)) + window - 1
+        yield pa.record_batch({"doc_id": doc_ids[firsts], "start": starts[firsts], "stop": stops})
 
 
 def _occurs_earlier(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -112,27 +137,18 @@ def _occurs_earlier(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return earlier
 
 
-def _pack(places: np.ndarray) -> bytes:
-    """Pairs of id and start as differences, byte plane by byte plane, which compress to under two bytes a pair."""
-    return zstandard.compress(np.diff(places, axis=0, prepend=0).view(np.uint8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(16, -1)
-    return np.ascontiguousarray(planes.T).view(np.int64).cumsum(axis=0)
-
-
-def _cut(text: bytes | None, repeats: pa.Array | None, window: int) -> tuple:
+def _cut(text: bytes | None, repeats: pa.Array | None) -> tuple:
+    """Merge the spans, given as start, stop, start and so on, into maximal intervals and cut these out."""
     content = np.frombuffer(text or b"", np.uint8)
-    in_word = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
-    in_word[1:] &= ~in_word[:-1]
+    begins_word = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
+    begins_word[1:] &= ~begins_word[:-1]
     if repeats is None:
-        return text, np.count_nonzero(in_word), 0, []
+        return text, np.count_nonzero(begins_word), 0, []
 
-    starts = np.sort(repeats.to_numpy())
-    gaps = np.flatnonzero(np.diff(starts) > window)
-    spans = np.stack([starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)] + window], axis=1)
-    word_starts = np.append(np.flatnonzero(in_word), len(text))
+    starts, stops = np.sort(repeats.to_numpy().reshape(-1, 2), axis=0).T
+    gaps = np.flatnonzero(starts[1:] > stops[:-1])
+    spans = np.stack([starts[np.append(0, gaps + 1)], stops[np.append(gaps, -1)]], axis=1)
+    word_starts = np.append(np.flatnonzero(begins_word), len(text))
     edges = [0, *word_starts[spans.ravel()], len(text)]
     left = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
     return left, len(word_starts) - 1, int(np.diff(spans).sum()), list(map(tuple, spans.tolist()))

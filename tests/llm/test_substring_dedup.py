@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -32,8 +33,10 @@ def test_overlapping_windows_merge_and_blanks_survive(spark):
     assert (cut[9]["n_words"], cut[9]["n_removed"]) == (9, 7)
 
 
-def test_many_blocks_and_buckets_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 500)
+@pytest.mark.parametrize("hot_from", [8, 10**6], ids=["some_anchors_hot", "none_hot"])
+def test_many_small_batches_equal_brute_force(spark, as_if_large, monkeypatch, hot_from):
+    monkeypatch.setattr(substring_dedup, "HOT_ANCHOR_RUNS", hot_from)
+    monkeypatch.setattr(substring_dedup, "SHARES", 1)
     draws = random.Random(1)
     ids = [-(2**63), 2**63 - 1, *draws.sample(range(-999, 999), 118)]
     texts = {doc_id: " ".join(draws.choices("abcd", k=draws.randint(0, 50))) for doc_id in ids}
@@ -50,6 +53,18 @@ def test_many_blocks_and_buckets_equal_brute_force(spark, monkeypatch):
     assert {doc_id: (words_of(row["text"]), row["n_removed"]) for doc_id, row in cut.items()} == expected
 
 
+def test_the_windows_around_boilerplate_do_not_share_one_shuffle_key(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHARES", 1)
+    table = documents(spark, [f"{prose(n, 40)} {prose(1, 45)} {prose(n + 999, 40)}" for n in range(2, 602)])
+
+    def most_runs_per_key(hot: np.ndarray) -> int:
+        (runs,) = substring_dedup._runs(table.toArrow().combine_chunks().to_batches(), 50, hot)
+        return np.unique(runs["anchor"], return_counts=True)[1].max()
+
+    assert most_runs_per_key(np.empty(0, np.int64)) > 400
+    assert most_runs_per_key(substring_dedup._hot_anchors(table, 50)) < substring_dedup.HOT_ANCHOR_RUNS
+
+
 def test_a_passage_one_word_short_of_the_window_stays(spark):
     short, enough = prose(1, 49), prose(2, 50)
     cut = keyed(remove_repeated_passages(documents(spark, [f"{short} a {enough}", f"{short} b {enough}"])), "doc_id")
