@@ -4,23 +4,32 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stallsight.llm.corpus import identified
-from stallsight.llm.words import blocks, bytes_of, offsets_of, ranges
+from stallsight.llm.words import blocks, bytes_of, from_bytes, offsets_of, ranges
 
 TOKEN_ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
-# A task forgets the chunks it has encoded once they take about this much memory.
-_CACHE_BYTES, _ENTRY_BYTES = 96 << 20, 150
+_BLOCK_BYTES = 1 << 20
+_CHUNKS_PER_CALL = 50_000
+_LONG_CHUNK_BYTES = 256
+# Where a byte-level tokenizer splits a text before it merges bytes.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Texts are cut between these two characters, so no chunk contains them.
+_SEPARATOR = "\nx"
 
 _BLANK, _SPACE, _LETTER, _WIDE_LETTER, _STOP = 1, 2, 3, 4, 5
 _BYTE_KINDS = np.zeros(256, np.uint8)
@@ -43,71 +52,104 @@ def tokenize_into_pieces(
     by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``. Takes one row per ``doc_id``.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
+    encoder = ChunkEncoder(definition)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for block in blocks(batches):
-            encoder = encoder or ChunkEncoder(definition)
-            ids, offsets = encoder.encode(block["text"])
-            yield _pieces(block["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+        for batch in batches:
+            parts = list(blocks([batch], _BLOCK_BYTES))
+            for block, (ids, offsets) in zip(parts, encoder.encode([block["text"] for block in parts])):
+                yield _pieces(block["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
     return identified(documents).select(F.col("doc_id").cast("bigint"), text).mapInArrow(tokenize, _PIECE)
 
 
 class ChunkEncoder:
-    """Gives the tokenizer's own ids, but asks it only once for each distinct chunk of text.
+    """Gives the ids of a ``tokenizers`` definition, but encodes each distinct chunk of a batch only once.
 
-    A byte-level tokenizer splits a text by a fixed pattern before it merges bytes. Texts are cut
-    only where that pattern always splits, which makes most chunks single words. With any other
+    For a plain byte-level tokenizer, texts are cut only where its pattern always splits, which makes most
+    chunks single words, and these are merged by ``tiktoken`` with the same vocabulary. With any other
     tokenizer a chunk is a whole text.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._splits_at_words = _splits_at_words(self._tokenizer)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all non-null ``texts`` in a row, and the offsets at which each text's ids begin."""
+        self._definition = definition
+        self._ranks = _byte_level_ranks(json.loads(definition))
+
+    def encode(self, columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each column of non-null texts: all their ids in a row, and the offsets at which each text's begin."""
+        chunks, firsts = zip(*map(self._cut, columns))
+        encoded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+        known = self._ids_of(encoded.dictionary)
+        for start, own in zip(offsets_of(list(map(len, chunks))), firsts):
+            ids, offsets = bytes_of(known.take(encoded.indices.slice(start, own[-1])))
+            yield ids.view(TOKEN_ID), offsets[own] // TOKEN_ID.itemsize
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The chunks of all texts, and the offsets at which each text's begin."""
         content, text_offsets = bytes_of(texts)
         is_edge = np.zeros(len(content) + 1, dtype=bool)
         is_edge[text_offsets] = True
-        if self._splits_at_words:
-            kinds = _BYTE_KINDS[content]
+        if self._ranks:
+            kinds = np.frombuffer(content.tobytes().translate(_BYTE_KINDS), np.uint8)
             before, after = kinds[:-1], kinds[1:]
-            word_follows = (after == _LETTER) | (after == _WIDE_LETTER)
+            word_follows = ((after == _LETTER) | (after == _WIDE_LETTER)) & ~is_edge[1:-1]
             is_edge[:-2] |= ((before == _SPACE) | (before == _BLANK)) & word_follows
             is_edge[1:-1] |= ((before == _BLANK) & word_follows) | ((before == _LETTER) & (after == _STOP))
         edges = np.flatnonzero(is_edge)
-        chunks = _from_buffers(pa.large_string(), content, edges).dictionary_encode()
-        ids, offsets = bytes_of(self._ids_of(chunks.dictionary).take(chunks.indices))
-        return ids.view(TOKEN_ID), offsets[np.searchsorted(edges, text_offsets)] // TOKEN_ID.itemsize
-
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        chunks = distinct.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, chunks))
-        for number, ids in enumerate(found):
-            if ids is None:
-                encoded = self._tokenizer.encode(chunks[number], add_special_tokens=False).ids
-                self._known[chunks[number]] = found[number] = np.array(encoded, TOKEN_ID).tobytes()
-                self._known_bytes += _ENTRY_BYTES + 2 * len(found[number])
-        return pa.array(found, pa.large_binary())
-
-
-def _splits_at_words(tokenizer: Tokenizer) -> bool:
-    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
-        return False
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    if splitter["type"] != "ByteLevel" or not splitter["use_regex"] or splitter["add_prefix_space"]:
-        return False
-    added = tokenizer.get_added_tokens_decoder().values()
-    return all(re.fullmatch(r"<\|\w+\|>", token.content) and not (token.lstrip or token.rstrip) for token in added)
+        return from_bytes(content, edges).cast(pa.binary()).view(pa.string()), np.searchsorted(edges, text_offsets)
+
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk's ids as bytes. Long chunks, and those that may hold a special token, go to the tokenizer."""
+        if not self._ranks or not len(chunks):
+            return self._one_by_one(chunks)
+        unusual = pc.or_(pc.greater(pc.binary_length(chunks), _LONG_CHUNK_BYTES), pc.match_substring(chunks, "<|"))
+        usual = pc.if_else(unusual, "", chunks)
+        parts = [self._together(usual.slice(at, _CHUNKS_PER_CALL)) for at in range(0, len(usual), _CHUNKS_PER_CALL)]
+        return pc.replace_with_mask(pa.concat_arrays(parts), unusual, self._one_by_one(chunks.filter(unusual)))
+
+    def _one_by_one(self, chunks: pa.Array) -> pa.Array:
+        encoded = (self._tokenizer.encode(chunk.as_py(), add_special_tokens=False) for chunk in chunks)
+        return pa.array([np.array(one.ids, TOKEN_ID).tobytes() for one in encoded], pa.large_binary())
+
+    def _together(self, chunks: pa.Array) -> pa.Array:
+        joined = bytes_of(pc.binary_join_element_wise(chunks, "", _SEPARATOR))[0].tobytes().decode()
+        ids = self._merger.encode_to_numpy(joined, allowed_special="all")
+        is_separator = ids == self._merger.max_token_value
+        ends = np.flatnonzero(is_separator) - np.arange(len(chunks))
+        return from_bytes(ids[~is_separator].astype(TOKEN_ID), np.append(0, ends) * TOKEN_ID.itemsize)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        separator = {_SEPARATOR: max(self._ranks.values()) + 1}
+        return tiktoken.Encoding("bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens=separator)
+
+
+def _byte_level_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The vocabulary by bytes, if the tokenizer only splits by the usual pattern and merges in the order of its ids."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if definition["normalizer"] or "merges" not in model or any(model.get(name) for name in extras):
+        return None
+    if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter["add_prefix_space"]:
+        return None
+    for token in definition["added_tokens"]:
+        if not re.fullmatch(r"<\|\w+\|>", token["content"]) or token["lstrip"] or token["rstrip"]:
+            return None
+    merged = (model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"])
+    if any(earlier >= later for earlier, later in pairwise(merged)):
+        return None
+    # The vocabulary spells a visible byte as itself and the others as the characters from 256 on.
+    stand_ins = count(256)
+    spelled = {byte if chr(byte).isprintable() and byte != 0x20 else next(stand_ins): byte for byte in range(256)}
+    return {token.translate(spelled).encode("latin-1"): number for token, number in model["vocab"].items()}
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -115,10 +157,6 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: in
     rows, piece = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
     stops = totals[rows] - (counts[rows] - 1 - piece) * capacity
     starts = np.maximum(stops - capacity, 0)
-    token_ids = _from_buffers(pa.large_binary(), ids, offsets_of(stops - starts) * TOKEN_ID.itemsize)
+    token_ids = from_bytes(ids, offsets_of(stops - starts) * TOKEN_ID.itemsize)
     columns = [doc_ids.take(rows), piece.astype(np.int32), starts, stops - starts, token_ids.cast(pa.binary())]
     return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
-
-
-def _from_buffers(kind: pa.DataType, content: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(content)])

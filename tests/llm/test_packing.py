@@ -19,7 +19,8 @@ from stallsight.workspace import local_table
 from tests.llm.samples import ODD_TEXTS, awkward_documents, documents, prose
 from tests.support import keyed, load, records
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　.,!'×é字🙂a7", "  ", "word", "'ll", "'s", "<|endoftext|>"]
+BLANKS = " \n\t\r\x0b\x1c\x85\xa0\u2003\u3000"
+FRAGMENTS = [*BLANKS, *".,!'×é字🙂a7", "  ", "word", "'ll", "'s", "<|endoftext|>", "\nx", "ab" * 150]
 
 
 @pytest.fixture(scope="module")
@@ -37,11 +38,18 @@ def encoders(request):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=6))
 def test_encoding_by_chunks_gives_the_tokenizers_ids(encoders, texts):
     chunked, plain = encoders
-    ids, offsets = chunked.encode(pa.array(["before", *texts])[1:])
+    _, (ids, offsets) = chunked.encode([pa.array([""]), pa.array(["before", *texts])[1:]])
     found = [own.tolist() for own in np.split(ids, offsets[1:-1])]
     assert found == [plain.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_token_of_the_vocabulary_merges_as_in_the_tokenizer(tokenizer):
+    tokens = tokenizer.decode_batch([[number] for number in range(tokenizer.get_vocab_size())])
+    texts = tokens + [one + other for one, other in zip(tokens, reversed(tokens))]
+    ((ids, _),) = ChunkEncoder(tokenizer.to_str()).encode([pa.array(texts)])
+    assert ids.tolist() == [one for text in texts for one in tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 @given(st.lists(st.integers(1, 40), max_size=9), st.integers(0, 60))
 def test_no_combination_is_fuller(lengths, room):
     chosen = fullest_combination(Counter(lengths), room)
