@@ -27,7 +27,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = DEFAULT_SEED) -> D
     length raises ``ValueError``. The seed decides among pieces of equal length.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    keys = pieces.select(*_KEY, "length")
+    keys = materialize(pieces.select(*_KEY, "length"))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(keys.groupBy(fitting).count().collect())
     if None in histogram:
