@@ -20,7 +20,7 @@ from stallsight.functions.vectors import array_literal
 from stallsight.operators.cells import nearest_cells, rough_cells
 from stallsight.operators.joins import lookup_join
 from stallsight.operators.ranking import count_by_number, top_k
-from stallsight.operators.search import NEIGHBORS, TileSearch, as_items
+from stallsight.operators.search import NEIGHBORS, TileSearch, as_items, search_in_place, should_travel
 from stallsight.operators.tiles import reduce_tiles
 from stallsight.sources.files import exists
 from stallsight.sources.sinks import current_version, new_version
@@ -91,7 +91,8 @@ class CellIndex:
         """About the ``k`` nearest images of each ``query_id`` and ``vector``, with their true ``distance``.
 
         With ``others_only`` a query never finds the image of its own id. More ``probes`` (cells per query)
-        miss fewer neighbours. At least ``k + 1`` are taken, which guarantees a full answer.
+        miss fewer neighbours. At least ``k + 1`` are taken, which guarantees a full answer. Queries that are
+        measured to be few are sent to the shards where these lie; many meet them in tiles.
         """
         items = as_items(self.vectors, "image_id", "embedding", "cell", "shard")
         search = _CellSearch.between(queries, items.drop("shard"), k + 1 if others_only else k, SquaredDistance)
@@ -99,25 +100,29 @@ class CellIndex:
             return search.merge(local_table(queries.sparkSession, [], search.schema))
 
         probes = max(k + 1, probes or math.ceil(_PROBES_PER_ROOT_CELL * math.sqrt(self.centres.rows)))
-        routed = self._route(queries, probes)
+        probing = sized(nearest_cells(queries, "query_id", "vector", {"cells": self.centres}, probes))
+        routed = self._route(probing.frame)
         tiles = _tiles_per_shard(routed)
         start, count = _pick(accumulate(tiles, initial=0), F.col("shard")), _pick(tiles, F.col("shard"))
-        asking = routed.withColumn("tile", start + F.pmod(F.xxhash64("query_id"), count))
-        asked = items.where(count > 0).withColumn("tile", F.explode(F.sequence(start, start + count - 1)))
-        winners = reduce_tiles(asking, asked, max(sum(tiles), 1), search, search.schema)
+        asked = items.where(count > 0)
+        if should_travel(probing, math.inf):
+            winners = search_in_place(probing, asked, search, search.schema)
+        else:
+            asking = routed.withColumn("tile", start + F.pmod(F.xxhash64("query_id"), count))
+            asked = asked.withColumn("tile", F.explode(F.sequence(start, start + count - 1)))
+            winners = reduce_tiles(asking, asked, max(sum(tiles), 1), search, search.schema)
         if self.copies is not None:
             winners = _with_copies(search.best(winners), self.copies, search.k)
         if others_only:
             winners = winners.where(F.col("query_id") != F.col("item_id"))
         return replace(search, k=k).merge(winners)
 
-    def _route(self, queries: DataFrame, probes: int) -> DataFrame:
-        """Add each query's nearest ``cells``, and repeat it once for every ``shard`` that holds any of them."""
+    def _route(self, probing: DataFrame) -> DataFrame:
+        """Repeat each query once for every ``shard`` that holds any of its ``cells``."""
         layout = self.centres.frame.select("cell", "first_shard", "last_shard")
         spans = {cell: span for cell, *span in layout.collect()}
         first, last = zip(*(spans.get(cell, (0, 0)) for cell in range(max(spans) + 1)))
         shards = F.flatten(F.transform("cells", lambda cell: F.sequence(_pick(first, cell), _pick(last, cell))))
-        probing = materialize(nearest_cells(queries, "query_id", "vector", {"cells": self.centres}, probes))
         return probing.withColumn("shard", F.explode(F.array_distinct(shards)))
 
 

@@ -83,11 +83,11 @@ def best_matches(
     # Items that nobody has measured yet are taken to be many: a few queries need no copy of them.
     item_rows, item_size = (items.frame, items.size) if isinstance(items, Sized) else (items, math.inf)
     search = TileSearch.between(queries.frame, item_rows, k, measure, decimals)
-    if barred is None and _should_travel(queries, item_size):
-        return search.merge(_search_in_place(queries, item_rows, search, search.schema))
+    if barred is None and should_travel(queries, item_size):
+        return search.merge(search_in_place(queries, item_rows, search, search.schema))
     items = sized(items)
-    if barred is None and _should_travel(items, queries.size):
-        return search.merge(_search_in_place(items, queries.frame, lambda few, many: search(many, few), search.schema))
+    if barred is None and should_travel(items, queries.size):
+        return search.merge(search_in_place(items, queries.frame, lambda few, many: search(many, few), search.schema))
     return search.merge(_search_in_tiles(queries, items, search, barred))
 
 
@@ -103,13 +103,13 @@ def _search_in_tiles(queries: Sized, items: Sized, search: TileSearch, barred: D
     return reduce_tiles(asking, grid.right(items.frame, "item_id"), grid.tiles, search, search.schema)
 
 
-def _should_travel(side: Sized, other_size: float) -> bool:
+def should_travel(side: Sized, other_size: float) -> bool:
     """Tiles would send a side of one block to every task, so it may be larger than what a join would broadcast."""
     most = min(_TRAVELLING_BROADCASTS * joins.BROADCAST_BYTES, other_size / 4)
     return side.rows <= tiles.BLOCK_ROWS and side.size <= most
 
 
-def _search_in_place(
+def search_in_place(
     small: Sized, large: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType
 ) -> DataFrame:
     """Broadcast the side that was measured to be small, so that the large one needs no shuffle."""
