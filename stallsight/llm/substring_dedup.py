@@ -11,12 +11,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from stallsight.functions.arrays import positions_in
+from stallsight.functions.arrays import positions_in, unnest
 from stallsight.llm.corpus import identified, unused_name, with_fields, with_results
 from stallsight.llm.words import Words, blocks, bytes_of, from_bytes, offsets_of, ranges, run_starts, span_hashes
 
@@ -38,25 +39,28 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     Null, empty and short texts come back unchanged. Takes one row per ``doc_id``.
     """
     documents = identified(documents)
-    spans = unused_name(documents)
-    by_document = repeated_spans(documents, window).repartition("doc_id").groupBy("doc_id")
-    marked = with_results(documents, by_document.agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias(spans)))
+    runs = unused_name(documents)
+    by_document = repeated_runs(documents, window).repartition("doc_id").groupBy("doc_id")
+    marked = with_results(documents, by_document.agg(F.collect_list(F.struct("start", "windows")).alias(runs)))
     schema = StructType.fromDDL(_RESULT)
     kind = to_arrow_type(schema)
 
     def cut_batch(texts, repeats):
-        pairs = zip(texts.cast(pa.large_binary()), repeats)
-        return pa.array((_cut(text.as_py(), found.values) for text, found in pairs), kind, size=len(texts))
+        parts = blocks([pa.record_batch({"text": texts, "runs": repeats})])
+        return pa.array((row for block in parts for row in _cut_block(block, window)), kind, size=len(texts))
 
-    return with_fields(marked, F.arrow_udf(cut_batch, schema)(F.make_valid_utf8("text"), spans)).drop(spans)
+    return with_fields(marked, F.arrow_udf(cut_batch, schema)(F.make_valid_utf8("text"), runs)).drop(runs)
 
 
-def repeated_spans(documents: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop`` of spans of words, possibly overlapping, that repeated windows cover."""
+def repeated_runs(documents: DataFrame, window: int) -> DataFrame:
+    """Runs of windows that occur under a smaller id: ``doc_id``, the first one's ``start``, and how many ``windows``.
+
+    Of a window that a document has several times, only the first occurrence is sure to be listed.
+    """
     texts = documents.select(F.col("doc_id").cast("bigint"), "text")
     runs = texts.mapInArrow(partial(_runs, window=window, hot=_hot_anchors(texts, window)), _RUN)
     ordered = runs.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    return ordered.mapInArrow(partial(_repeats, window=window), "doc_id bigint, start bigint, stop bigint")
+    return ordered.mapInArrow(_repeats, "doc_id bigint, start bigint, windows bigint")
 
 
 def _hot_anchors(texts: DataFrame, window: int) -> np.ndarray:
@@ -70,20 +74,24 @@ def _hot_anchors(texts: DataFrame, window: int) -> np.ndarray:
 def _runs(batches: Iterable[pa.RecordBatch], window: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per run of consecutive windows with one anchor. A window with a ``hot`` anchor goes by its own hash.
 
-    A window that an earlier document of the same block has is settled here. It travels without
-    its hash and by its document, so a passage that is everywhere cannot swell one partition.
+    A block sends each hash once, so a passage that is everywhere cannot swell one partition. A window that
+    an earlier document of the block has is settled here, and travels without a hash and by its document.
     """
     for block in blocks(batches):
+        block = block.sort_by("doc_id")
         words = Words.of(block["text"])
         rows, starts = words.windows(window)
-        word_hashes, doc_ids = words.hashes(), block["doc_id"].to_numpy()[rows]
+        word_hashes = words.hashes()
         hashes = span_hashes(word_hashes, starts, starts + window).view(np.int64)
-        settled = _occurs_earlier(hashes, doc_ids)
-        anchors = _anchors(word_hashes, window)[starts]
+        first = _first_places(hashes)
+        settled = rows[first] < rows
+        sent = settled | (first == np.arange(len(first)))
+        rows, starts, hashes, settled = rows[sent], starts[sent], hashes[sent], settled[sent]
+
+        anchors, doc_ids = _anchors(word_hashes, window)[starts], block["doc_id"].to_numpy()[rows]
         is_hot = positions_in(pa.array(anchors), pa.array(hot)) >= 0
         anchors = np.where(settled, doc_ids, np.where(is_hot, hashes, anchors))
-
-        firsts = run_starts(rows, anchors, settled)
+        firsts = run_starts(rows, starts - np.arange(len(starts)), anchors, settled)
         lengths = np.diff(firsts, append=len(rows))
         yield pa.record_batch(
             {
@@ -107,8 +115,8 @@ def _anchors(word_hashes: np.ndarray, window: int) -> np.ndarray:
     return smallest
 
 
-def _repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The repeated spans among runs sorted by anchor and id. Only the last anchor's windows outlive a batch."""
+def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The repeats among runs sorted by anchor and id. Only the last anchor's windows outlive a batch."""
     held_hashes = held_ids = held_anchors = np.empty(0, np.int64)
     for batch in filter(len, batches):
         lengths, (content, offsets) = batch["windows"].to_numpy(), bytes_of(batch["hashes"])
@@ -116,38 +124,46 @@ def _repeats(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         repeated = np.repeat(np.diff(offsets) == 0, lengths)
         hashes = np.concatenate([held_hashes, content.view(np.int64)])
         open_ids, open_anchors = np.append(held_ids, doc_ids[~repeated]), np.append(held_anchors, anchors[~repeated])
-        earlier = _occurs_earlier(hashes, open_ids)
+        earlier = open_ids[_first_places(hashes)] < open_ids
         repeated[~repeated] = earlier[len(held_ids) :]
         held = ~earlier & (open_anchors == anchors[-1])
         held_hashes, held_ids, held_anchors = hashes[held], open_ids[held], open_anchors[held]
 
         doc_ids, starts = doc_ids[repeated], ranges(batch["start"].to_numpy(), lengths)[repeated]
         firsts = run_starts(doc_ids, starts - np.arange(len(starts)))
-        stops = starts[firsts] + np.diff(firsts, append=len(starts)) + window - 1
-        yield pa.record_batch({"doc_id": doc_ids[firsts], "start": starts[firsts], "stop": stops})
+        windows = np.diff(firsts, append=len(starts))
+        yield pa.record_batch({"doc_id": doc_ids[firsts], "start": starts[firsts], "windows": windows})
+
+
+def _first_places(hashes: np.ndarray) -> np.ndarray:
+    """For each hash, the position at which it occurs first."""
+    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    return run_starts(np.maximum.accumulate(codes))[codes]
 
 
-def _occurs_earlier(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Whether each hash also occurs with a smaller id."""
-    order = np.argsort(hashes)
-    firsts, ordered_ids = run_starts(hashes[order]), doc_ids[order]
-    smallest = np.repeat(np.minimum.reduceat(ordered_ids, firsts), np.diff(firsts, append=len(order)))
-    earlier = np.zeros(len(order), dtype=bool)
-    earlier[order[ordered_ids > smallest]] = True
-    return earlier
+def _cut_block(block: pa.RecordBatch, window: int) -> Iterator[tuple]:
+    """Extend each document's repeated ``runs`` to all its occurrences of these windows, and cut them out."""
+    words = Words.of(pc.if_else(block["runs"].is_valid(), block["text"], ""))
+    rows, starts = words.windows(window)
+    bounds = np.searchsorted(rows, np.arange(block.num_rows + 1))
+    owners, runs = unnest(block["runs"])
+    listed = np.zeros(len(rows), dtype=bool)
+    listed[ranges(bounds[owners] + runs.field("start").to_numpy(), runs.field("windows").to_numpy())] = True
+    repeated = listed[_first_places(span_hashes(words.hashes(), starts, starts + window).view(np.int64) ^ rows)]
+    for text, first, last in zip(block["text"].cast(pa.large_binary()), bounds, bounds[1:]):
+        yield _cut(text.as_py(), np.flatnonzero(repeated[first:last]), window)
 
 
-def _cut(text: bytes | None, repeats: pa.Array | None) -> tuple:
-    """Merge the spans, given as start, stop, start and so on, into maximal intervals and cut these out."""
+def _cut(text: bytes | None, starts: np.ndarray, window: int) -> tuple:
+    """Merge the windows at these ascending ``starts`` into maximal intervals, and cut those out."""
     content = np.frombuffer(text or b"", np.uint8)
     begins_word = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
     begins_word[1:] &= ~begins_word[:-1]
-    if repeats is None:
+    if not len(starts):
         return text, np.count_nonzero(begins_word), 0, []
 
-    starts, stops = np.sort(repeats.to_numpy().reshape(-1, 2), axis=0).T
-    gaps = np.flatnonzero(starts[1:] > stops[:-1])
-    spans = np.stack([starts[np.append(0, gaps + 1)], stops[np.append(gaps, -1)]], axis=1)
+    gaps = np.flatnonzero(np.diff(starts) > window)
+    spans = np.stack([starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)] + window], axis=1)
     word_starts = np.append(np.flatnonzero(begins_word), len(text))
     edges = [0, *word_starts[spans.ravel()], len(text)]
     left = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
