@@ -10,8 +10,8 @@ from stallsight.workspace import Sized, sized
 def connected_components(links: DataFrame) -> Sized:
     """For every ``node`` that is not the smallest of its component: that smallest node, as ``root``.
 
-    The first two columns of ``links`` are the ends of a link. In each round every node hooks onto its
-    smallest smaller neighbour, and the resulting trees are contracted. Two rounds at least halve the
+    The first two columns of ``links`` are the ends of a link. In each step every node hooks onto its
+    smallest smaller neighbour, and the resulting trees are contracted. Two steps at least halve the
     nodes of a component. Every join is a lookup, so a root with very many nodes is no hot key.
     """
     links = _between_distinct_nodes(links.select(links.columns[:2]).toDF("node", "root"))

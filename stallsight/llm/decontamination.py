@@ -33,8 +33,6 @@ BLOCK_SIZES = (1, 2, 4, 8)
 SHORT_WORD_BYTES = 4
 # A longer item is searched for in sections, any of which counts as a leak.
 SECTION_WORDS = 128
-# The most index rows that are broadcast at once. A larger benchmark takes several passes over the corpus.
-MAX_INDEX_ROWS = 2_000_000
 
 _PUNCTUATION = r"[^a-z \p{L}\p{M}\p{N}]+ ?"
 _LOW_BIT_OF_NIBBLES = 0x0111111111111111
@@ -47,12 +45,14 @@ class Matching:
     """When a passage is a leak of an item.
 
     One of its windows is within ``radius`` bits of one of the item's, and it contains ``threshold`` or
-    more, by weight, of the item's shingles of ``shingle_words`` words.
+    more, by weight, of the item's shingles of ``shingle_words`` words. At most about ``max_index_rows``
+    are broadcast at once, some 600 for each item; a larger benchmark takes several passes over the corpus.
     """
 
     radius: int = 9
     shingle_words: int = 5
     threshold: float = 0.8
+    max_index_rows: int = 2_000_000
 
     def parts(self) -> list[tuple[int, int]]:
         """The lowest bit and the width of each part of a fingerprint."""
@@ -70,7 +70,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     """
     sections = item_sections(benchmark, matching.shingle_words)
     fingerprints, sizes = sections.agg(2 * F.sum("block"), F.sort_array(F.collect_set("block"))).first()
-    passes = math.ceil((fingerprints or 1) * (FINGERPRINT_BITS + len(matching.parts())) / MAX_INDEX_ROWS)
+    passes = math.ceil((fingerprints or 1) * (FINGERPRINT_BITS + len(matching.parts())) / matching.max_index_rows)
 
     found = []
     for number in range(passes):

@@ -83,11 +83,11 @@ class MaskedModel:
 
 
 def fit_masked_model(
-    documents: DataFrame, vocabulary_size: int = 100_000, rounds: int = 3, epochs: int = 1, seed: int = DEFAULT_SEED
+    documents: DataFrame, vocabulary_size: int = 100_000, shares: int = 3, epochs: int = 1, seed: int = DEFAULT_SEED
 ) -> MaskedModel:
     """Count the words of all texts, and train on every one of them ``epochs`` times.
 
-    An epoch deals the texts into ``rounds`` shares. Each task trains the current network on its part of
+    An epoch deals the texts into ``shares``. Each task trains the current network on its part of
     a share, and the results are averaged by the words they saw (McDonald et al., 2010). The network
     therefore depends a little on how the input is partitioned. The model knows the commonest
     ``vocabulary_size`` words. A corpus without words gives an untrained model.
@@ -95,9 +95,9 @@ def fit_masked_model(
     texts = documents.select(F.make_valid_utf8("text").alias("text"))
     vocabulary = _commonest_words(texts, vocabulary_size)
     network = WindowNetwork.random(_FIRST_WORD_INPUT + INPUT_WORDS, seed)
-    partitions, steps = texts.rdd.getNumPartitions(), rounds * epochs
+    partitions, steps = texts.rdd.getNumPartitions(), shares * epochs
     for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(rounds)) == step % rounds)
+        share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(shares)) == step % shares)
         network = _trained(share, partitions, MaskedModel(vocabulary, network), 1 - step / steps, seed + step)
     return MaskedModel(vocabulary, network)
 
