@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Rows are judged by their text alone, a null text as an empty one. Without usable labels all stay.
     """
-    docs = corpus.on_all_cores(docs)
+    docs = corpus.for_job(docs)
     model = fit_quality(docs, corpus.read(spark, sf_dir, "labels"))
     return score_quality(_boxed(docs), model).where(F.col("score") >= GOOD_FROM).select("row.*")
 
@@ -34,7 +34,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     From here on there is one row per ``doc_id`` and none without an id. Texts without words all stay.
     """
-    return drop_near_duplicates(corpus.on_all_cores(docs), Likeness(shingle_words=5, threshold=0.8))
+    return drop_near_duplicates(corpus.for_job(docs), Likeness(shingle_words=5, threshold=0.8))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows the new text. Documents that lose nothing, null and empty ones too, are unchanged.
     """
-    cut = remove_repeated_passages(_boxed(corpus.on_all_cores(docs)), window=50)
+    cut = remove_repeated_passages(_boxed(corpus.for_job(docs)), window=50)
     untouched = F.col("n_removed") == 0
     edited = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -53,12 +53,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain an item of the ``benchmark`` table. Null and empty texts stay."""
-    return drop_contaminated(corpus.on_all_cores(docs), corpus.read(spark, sf_dir, "benchmark"))
+    return drop_contaminated(corpus.for_job(docs), corpus.read(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per piece of a document: its token ids and its place in a sequence. A null or empty text is one end token."""
-    pieces = tokenize_into_pieces(corpus.on_all_cores(docs), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = tokenize_into_pieces(corpus.for_job(docs), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("token_ids"))
 
 

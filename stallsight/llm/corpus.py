@@ -16,6 +16,7 @@ SCHEMAS = {
 BLANKS = r"[\x20\x09-\x0D]+"
 
 _SMALL_FILE_BYTES = 32 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,9 +24,15 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def on_all_cores(documents: DataFrame) -> DataFrame:
-    """Share a corpus of a few small files among all cores. A larger one is left where it is."""
+def for_job(documents: DataFrame) -> DataFrame:
+    """Set a job up for long texts.
+
+    Unless the session says otherwise, texts reach Python 8 MB at a time, which keeps the memory outside
+    the executors' heaps small. A corpus of a few small files is shared among all cores.
+    """
     spark, paths = documents.sparkSession, documents.inputFiles()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
     cores = spark.sparkContext.defaultParallelism
     if 0 < len(paths) < cores and all(files.size(spark, path) <= _SMALL_FILE_BYTES for path in paths):
         return documents.repartition(cores, "doc_id")
@@ -49,7 +56,8 @@ def identified(documents: DataFrame) -> DataFrame:
 def with_fields(documents: DataFrame, result: Column) -> DataFrame:
     """Add the fields of the struct ``result`` as columns, evaluating it once per row."""
     holder = unused_name(documents)
-    rows = documents.withColumn(holder, result)
+    # Without the generator, a later filter on a field would be pushed down and compute the struct a second time.
+    rows = documents.withColumn(holder, F.explode(F.array(result)))
     return rows.withColumns({name: F.col(holder)[name] for name in rows.schema[holder].dataType.names}).drop(holder)
 
 

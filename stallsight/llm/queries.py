@@ -102,7 +102,7 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.on_all_cores(corpus.read(spark, data_dir, "documents"))
+    return corpus.for_job(corpus.read(spark, data_dir, "documents"))
 
 
 def _id_remainder(divisor: int) -> Column:

@@ -5,7 +5,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import batched, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +24,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 _BLOCK_BYTES = 1 << 20
+_BLOCKS_AT_ONCE = 20
 _CHUNKS_PER_CALL = 50_000
 _LONG_CHUNK_BYTES = 256
 # Where a byte-level tokenizer splits a text before it merges bytes.
@@ -55,10 +56,10 @@ def tokenize_into_pieces(
     encoder = ChunkEncoder(definition)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = list(blocks([batch], _BLOCK_BYTES))
+        for parts in batched(blocks(batches, _BLOCK_BYTES), _BLOCKS_AT_ONCE):
             for block, (ids, offsets) in zip(parts, encoder.encode([block["text"] for block in parts])):
                 yield _pieces(block["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+            pa.default_memory_pool().release_unused()
 
     text = F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
     return identified(documents).select(F.col("doc_id").cast("bigint"), text).mapInArrow(tokenize, _PIECE)
