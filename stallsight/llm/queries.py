@@ -26,7 +26,7 @@ GOOD_FROM, TOXIC_FROM = 0.5, 0.3
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words repeat 50-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(_documents(spark, data_dir), window=50)
-    kept_words = F.trim(F.regexp_replace("text", corpus.BLANKS, " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), corpus.BLANKS, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

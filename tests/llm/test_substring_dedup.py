@@ -9,7 +9,7 @@ from stallsight.llm import queries, substring_dedup
 from stallsight.llm.queries_sql import WORDS_LEFT_AFTER_REPEATS_SQL
 from stallsight.llm.substring_dedup import remove_repeated_passages
 from stallsight.llm.words import span_hashes
-from tests.llm.samples import ODD_TEXTS, awkward_documents, documents, prose, run_sql, words_of
+from tests.llm.samples import ODD_TEXTS, awkward_documents, documents, prose, run_sql, words_of, write_corpus
 from tests.support import assert_same_rows, keyed
 
 
@@ -25,6 +25,11 @@ def test_the_query_equals_its_sql(spark, small_dir):
     assert_same_rows(queries.substring_dedup(spark, small_dir), run_sql(small_dir, WORDS_LEFT_AFTER_REPEATS_SQL))
 
 
+def test_the_query_digests_odd_texts_like_its_sql(spark, tmp_path):
+    folder = write_corpus(tmp_path, documents=enumerate(ODD_TEXTS))
+    assert_same_rows(queries.substring_dedup(spark, folder), run_sql(folder, WORDS_LEFT_AFTER_REPEATS_SQL))
+
+
 def test_overlapping_windows_merge_and_blanks_survive(spark):
     texts = {5: "a b c d e", 9: " x\n\na b\tc d  y c d e", -1: "p q r p q r", 12: "b c d y c"}
     cut = keyed(remove_repeated_passages(documents(spark, texts), window=3), "doc_id")
