@@ -6,7 +6,10 @@
 3. A task takes a neighbourhood as a tile. It estimates, and then verifies on the full sets, only
    pairs that are not connected yet, and returns at most one link per document.
 4. A crowded neighbourhood is cut into blocks that are first compared in a ring, at linear cost,
-   which connects its bulk. Only documents left outside that bulk then meet all other blocks.
+   which connects its bulk.
+5. Counting the shingles that each component shares with any other rules out, exactly and at linear
+   cost, the documents that boilerplate alone brought into a crowd. Of the rest, only those outside
+   the bulk meet all other blocks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,7 +26,7 @@ from stallsight.functions.arrays import contiguous, from_matrix
 from stallsight.llm.components import connected_components, to_roots
 from stallsight.llm.corpus import identified
 from stallsight.llm.hyperminhash import BUCKETS, ShingleSets, band_keys, band_width, estimate_jaccard
-from stallsight.llm.words import blocks, offsets_of, ranges, run_sums
+from stallsight.llm.words import blocks, offsets_of, ranges, run_starts, run_sums
 from stallsight.operators.joins import lookup_join
 from stallsight.workspace import Sized, materialize, sized
 
@@ -50,6 +53,11 @@ class Likeness:
     threshold: float = 0.8
     miss_chance: float = 3e-6
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold in whole numbers, so that no rounding decides about a pair that lies just on it."""
+        return Fraction(self.threshold).limit_denominator(10_000)
+
 
 def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept``.
@@ -66,14 +74,15 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     first_ids = firsts.select(F.col("component_id").alias("doc_id"))
     members = _neighbourhoods(lookup_join(sketches.select("doc_id", "weight", "bands"), first_ids, ["doc_id"], "semi"))
 
-    def connect(placed: DataFrame) -> Sized:
-        return connected_components(_verified_links(placed, sketches, texts, likeness))
-
-    roots = connect(_in_rings(members))
+    roots = connected_components(_verified_links(_in_rings(members), sketches, texts, likeness))
     groups = to_roots(groups, "component_id", roots)
-    crowded = members.where(F.col("blocks") > _COMPLETE_RING)
-    if not crowded.isEmpty():
-        groups = to_roots(groups, "component_id", connect(_across_bulk(to_roots(crowded, "component_id", roots))))
+
+    crowds = _divided_crowds(members, roots)
+    if not crowds.isEmpty():
+        texts = materialize(lookup_join(texts, crowds.select("doc_id").distinct(), ["doc_id"], "semi"))
+        placed = _across_bulk(_within_reach(crowds, sketches, texts, likeness))
+        roots = connected_components(_verified_links(placed, sketches, texts, likeness))
+        groups = to_roots(groups, "component_id", roots)
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
@@ -118,6 +127,52 @@ def _in_rings(members: DataFrame) -> DataFrame:
     return _placed(members, block, F.array_distinct(F.array(F.pmod(block - 1, count), F.pmod(block + 1, count))))
 
 
+def _divided_crowds(members: DataFrame, roots: Sized) -> DataFrame:
+    """The members of the hubs whose ring left some blocks apart and more than one component."""
+    crowded = members.where(F.col("blocks") > _COMPLETE_RING)
+    if crowded.isEmpty():
+        return crowded.limit(0)
+    crowded = to_roots(crowded, "component_id", roots)
+    hubs = crowded.groupBy("hub").agg((F.min("component_id") < F.max("component_id")).alias("divided"))
+    return materialize(lookup_join(crowded, hubs.where("divided").select("hub"), ["hub"], "semi"))
+
+
+def _within_reach(crowds: DataFrame, sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of ``crowds`` that share enough shingles to be linked with another component of their hub.
+
+    No intersection is larger than what a component shares with all others together. A link needs
+    ``threshold`` times the document's own size, and ``threshold / (1 + threshold)`` times both sizes.
+    """
+    components = sized(crowds.select("doc_id", "component_id").distinct())
+    overlaps = _shared_shingles(lookup_join(texts, components, ["doc_id"]), likeness.shingle_words)
+    sizes = lookup_join(sketches.select("doc_id", "n_shingles"), components, ["doc_id"])
+    (top, bottom), size, shared = likeness.ratio.as_integer_ratio(), F.col("n_shingles"), F.col("shared")
+    hopeful = lookup_join(sizes, overlaps, ["component_id"]).where(bottom * shared >= top * size)
+
+    members = lookup_join(crowds, hopeful.drop("component_id"), ["doc_id"])
+    members = lookup_join(members, members.groupBy("hub").agg(F.min(size).alias("smallest")), ["hub"])
+    return members.where((top + bottom) * shared >= top * (size + F.col("smallest"))).select(*crowds.columns)
+
+
+def _shared_shingles(texts: DataFrame, width: int) -> DataFrame:
+    """Per ``component_id``: how many of its distinct shingles are ``shared`` with another component."""
+
+    def holdings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            sets = ShingleSets.of(block["text"], width)
+            owners = np.repeat(block["component_id"].to_numpy(), sets.sizes)
+            order = np.lexsort((sets.hashes, owners))
+            distinct = order[run_starts(owners[order], sets.hashes[order])]
+            yield pa.record_batch({"component_id": owners[distinct], "shingle": sets.hashes[distinct].view(np.int64)})
+
+    held = texts.mapInArrow(holdings, "component_id bigint, shingle bigint").distinct()
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component_id").alias("component_id"))
+    # Taking a component's own shingles off its total avoids a join on the shingles of boilerplate.
+    own = holders.where(F.col("holders") == 1).select("component_id", F.lit(-1).alias("shared"))
+    tallies = held.select("component_id", F.lit(1).alias("shared")).union(own)
+    return tallies.groupBy("component_id").agg(F.sum("shared").alias("shared"))
+
+
 def _across_bulk(members: DataFrame) -> DataFrame:
     """Place members so that those outside a hub's heaviest component meet all others; the rest need not meet."""
     components = members.groupBy("hub", "component_id").agg(F.sum("weight").alias("weight"))
@@ -161,7 +216,7 @@ def _link_tile(tile: pa.Table, likeness: Likeness) -> pa.Table:
     distinct, codes = np.unique(sets.hashes, return_inverse=True)
     sizes, is_own = sets.sizes, np.zeros(len(distinct), dtype=bool)
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), np.uint16).reshape(-1, BUCKETS)
-    threshold, ratio = likeness.threshold, Fraction(likeness.threshold).limit_denominator(10_000)
+    threshold, ratio = likeness.threshold, likeness.ratio
 
     before = tile["component_id"].to_numpy()
     component = before.copy()

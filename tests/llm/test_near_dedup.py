@@ -78,6 +78,33 @@ def test_a_crowded_group_is_split_into_small_tiles_and_loses_no_link(spark, monk
     assert len(tile_sizes) == 2 and max(tile_sizes) < 40
 
 
+def test_a_crowd_that_shares_only_boilerplate_is_not_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", 30_000)
+    place, compared = near_dedup._across_bulk, set()
+
+    def watched(members):
+        compared.update(doc_id for doc_id, in tuples(members, "doc_id"))
+        return place(members)
+
+    monkeypatch.setattr(near_dedup, "_across_bulk", watched)
+    boilerplate = prose(1, 172)
+    texts = [f"{boilerplate} {prose(100 + number, 40)}" for number in range(150)]
+    texts += [f"{text} more" for text in texts[:20]]
+    # The first two have 170 of their 200 shingles in common, which is just enough; the third misses by one.
+    texts += [f"{boilerplate} {prose(seed, length)}" for seed, length in ((2, 15), (3, 15), (4, 16))]
+    groups = dict(tuples(near_duplicate_groups(documents(spark, texts), LIKENESS), "doc_id", "component_id"))
+    assert groups == brute_force(texts) and [groups[n] for n in (170, 171, 172)] == [170, 170, 172]
+    assert compared <= {*range(20), *range(150, 172)}, "a document without any link was compared"
+
+
+def test_the_overlap_bound_keeps_a_pair_that_lies_just_on_the_threshold(spark, at_both_sizes):
+    lengths = [15, 15, 16, 40]
+    texts = documents(spark, [f"{prose(1, 172)} {prose(10 + n, length)}" for n, length in enumerate(lengths)])
+    rows = [(0, n, n, 170 + length) for n, length in enumerate(lengths)]
+    crowd = local_table(spark, rows, "hub bigint, doc_id bigint, component_id bigint, n_shingles bigint")
+    assert tuples(near_dedup._within_reach(crowd.drop("n_shingles"), crowd, texts, LIKENESS), "doc_id") == [(0,), (1,)]
+
+
 def test_components_of_long_chains_and_stars(spark):
     path = random.Random(1).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((node, node + 1) for node in range(50, 70)), *((n, 99) for n in range(80, 100))]
