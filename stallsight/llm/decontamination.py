@@ -3,7 +3,8 @@
 Windows. Items fall into size classes. A class cuts texts into blocks and takes every four blocks in
 a row as a window, with blocks as long as still puts a whole window inside any copy of its items.
 Items are fingerprinted from both ends at every offset within a block, so wherever a verbatim copy
-stands, its first and its last whole window are at distance 0.
+stands, its first and its last whole window are at distance 0. An edit in the middle can spoil both,
+so an item is also listed by all its windows of the next smaller class, at half the radius.
 
 Lookup. A fingerprint has 60 bits and is cut into ``radius // 2 + 1`` parts. Two fingerprints within
 the radius differ by at most one bit in some part, and the index lists each part of an item's window
@@ -44,9 +45,10 @@ _LOW_BIT_OF_BYTES = 0x0101010101010101
 class Matching:
     """When a passage is a leak of an item.
 
-    One of its windows is within ``radius`` bits of one of the item's, and it contains ``threshold`` or
-    more, by weight, of the item's shingles of ``shingle_words`` words. At most about ``max_index_rows``
-    are broadcast at once, some 600 for each item; a larger benchmark takes several passes over the corpus.
+    One of its windows is within ``radius`` bits of one of the item's, or a smaller window within half of that,
+    and it contains ``threshold`` or more, by weight, of the item's shingles of ``shingle_words`` words. At most
+    about ``max_index_rows`` are broadcast at once, some 800 for each item; a larger benchmark takes several
+    passes over the corpus.
     """
 
     radius: int = 9
@@ -69,14 +71,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching =
     so few words prove nothing. Null and empty documents contain no leak.
     """
     sections = item_sections(benchmark, matching.shingle_words)
-    fingerprints, sizes = sections.agg(2 * F.sum("block"), F.sort_array(F.collect_set("block"))).first()
-    passes = math.ceil((fingerprints or 1) * (FINGERPRINT_BITS + len(matching.parts())) / matching.max_index_rows)
+    items = materialize(item_windows(sections, matching.radius))
+    index_rows, sizes = _index(items, matching).agg(F.count("*"), F.sort_array(F.collect_set("block"))).first()
+    passes = max(math.ceil(index_rows / matching.max_index_rows), 1)
 
     found = []
     for number in range(passes):
-        share = sections.where(F.pmod("section", F.lit(passes)) == number)
-        hits = near_windows(document_windows(documents, sizes or BLOCK_SIZES[-1:]), item_windows(share), matching)
-        found.append(materialize(_verified(hits, share, matching)))
+        in_pass = F.pmod("section", F.lit(passes)) == number
+        hits = near_windows(document_windows(documents, sizes or BLOCK_SIZES[-1:]), items.where(in_pass), matching)
+        found.append(materialize(_verified(hits, sections.where(in_pass), matching)))
     leaks = reduce(lambda some, more: some.union(more), found).where(F.col("similarity") >= matching.threshold)
     merit = F.struct("similarity", (-F.col("first_word")).alias("earliness"))
     best = leaks.groupBy("doc_id", "item_id").agg(F.max(merit).alias("best"))
@@ -117,16 +120,21 @@ def document_windows(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return _with_fingerprint(windows, "doc_id", "words", "block", (F.col("first") * F.col("block")).alias("start"))
 
 
-def item_windows(sections: DataFrame) -> DataFrame:
-    """Per ``section`` and ``offset`` in it: its ``length``, its ``block`` size and that window's ``fingerprint``."""
+def item_windows(sections: DataFrame, radius: int) -> DataFrame:
+    """Per window of a ``section`` of this ``length``: its ``offset``, ``block``, ``radius`` and ``fingerprint``."""
     width = WINDOW_BLOCKS * F.col("block") + 1
     from_start = indices(F.col("block"))
     from_end = F.transform(from_start, lambda offset: F.col("length") - width - offset)
-    windows = sections.withColumn("offset", F.explode(F.array_union(from_start, from_end)))
+    at_ends = F.explode(F.array_union(from_start, from_end)).alias("offset")
+    ends = sections.select("*", at_ends, F.lit(radius).alias("radius"))
+    # Blocks of one word would double the work on every document, for items that no edit leaves similar enough.
+    halved = sections.withColumn("block", F.expr("if(block > 2, shiftright(block, 1), block)"))
+    everywhere = F.explode(indices(F.col("length") - width + 1)).alias("offset")
+    windows = ends.unionByName(halved.select("*", everywhere, F.lit(radius // 2).alias("radius")))
     own_class = F.filter(_votes_by_class(BLOCK_SIZES), lambda one: one["block"] == F.col("block"))[0]
     counted = windows.withColumn("words", F.slice("words", F.col("offset") + 1, width))
     counted = counted.withColumns({"votes": own_class["votes"], "first": F.lit(0)})
-    return _with_fingerprint(counted, "section", "offset", "length", "block")
+    return _with_fingerprint(counted, "section", "offset", "length", "block", "radius")
 
 
 def _words(text: Column) -> Column:
@@ -188,15 +196,27 @@ def _part_keys(matching: Matching, flips: bool) -> Column:
     return F.explode(F.expr(f"array({', '.join(keys)})")).alias("key")
 
 
+def _index(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each window under each of its keys. With a radius below the number of parts, some part has no flipped bit."""
+    wide = F.col("radius") >= len(matching.parts())
+    flipped = items.where(wide).select("*", _part_keys(matching, flips=True))
+    return flipped.union(items.where(~wide).select("*", _part_keys(matching, flips=False)))
+
+
 def near_windows(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Pairs of a document's window and an item's window of the same class within the radius."""
+    """Each pair of a document's window and an item's window of the same class within that one's ``radius``, once."""
     own = F.col("fingerprint").alias("item_fingerprint")
-    index = materialize(items).select(_part_keys(matching, flips=True), own, "section", "offset", "length")
+    index = _index(items, matching).select("key", own, "radius", "section", "offset", "length")
     # Sorted, the entries of a key lie side by side in the executors' memory, which makes probing far cheaper.
     index = materialize(index.orderBy("key"))
     probes = windows.select("*", _part_keys(matching, flips=False))
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    return probes.join(F.broadcast(index), "key").where(distance <= matching.radius)
+    difference, parts = "fingerprint ^ item_fingerprint", matching.parts()
+    first_agreeing = " ".join(
+        f"when bit_count(shiftright({difference}, {low}) & {(1 << width) - 1}) <= radius div {len(parts)} then {number}"
+        for number, (low, width) in enumerate(parts)
+    )
+    is_near = f"bit_count({difference}) <= radius and (key & 31) = case {first_agreeing} end"
+    return probes.join(F.broadcast(index), "key").where(is_near)
 
 
 def _verified(hits: DataFrame, sections: DataFrame, matching: Matching) -> DataFrame:
