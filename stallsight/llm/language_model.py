@@ -1,27 +1,32 @@
 """Pseudo-likelihood scores from a small network that predicts each word from its neighbours on both sides.
 
 A word's probability is that of its class, which the network predicts, times its share of the class,
-which is counted (Goodman, 2001). That keeps training affordable on every word of the corpus. A word
-outside the vocabulary is spelled out byte by byte, so every text has a proper score.
+which is counted (Goodman, 2001). That keeps training affordable on every word of the corpus.
+
+The counts of the commonest words travel to the tasks. All rarer words form one class, whose counts
+stay in a table of any size and are joined on. A part of that class, as large as Witten and Bell (1991)
+estimate for unseen words, is dealt out by spelling, so every text has a proper score.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallsight.functions.arrays import positions_in
 from stallsight.functions.seeded import DEFAULT_SEED
-from stallsight.llm.corpus import with_fields
+from stallsight.llm.corpus import unused_name, with_fields
 from stallsight.llm.window_network import CLASSES, REACH, Trainer, WindowNetwork
-from stallsight.llm.words import Words, blocks, bytes_of, per_text, run_sums
+from stallsight.llm.words import Words, blocks, bytes_of, offsets_of, per_text, run_sums
 from stallsight.operators.aggregates import sum_over_partitions
-from stallsight.workspace import materialize
+from stallsight.operators.joins import lookup_join
+from stallsight.workspace import Sized, materialize, sized
 
 # The commonest words have an input vector of their own; any other is seen as its class.
 INPUT_WORDS = 2048
@@ -34,7 +39,7 @@ _END_OF_WORD = ord(" ")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known words, commonest first. The arrays have one more entry, for all unknown words together."""
+    """The commonest words, in that order. The arrays have one more entry, for all spelled words together."""
 
     words: pa.Array
     classes: np.ndarray
@@ -42,7 +47,7 @@ class Vocabulary:
     byte_log_chances: np.ndarray
 
     @classmethod
-    def from_counts(cls, words: pa.Array, counts: np.ndarray) -> Vocabulary:
+    def from_counts(cls, words: pa.Array, counts: np.ndarray, spelled_share: float) -> Vocabulary:
         """Form classes of about equal use from words that are alike in their first capital and their ending.
 
         Endings carry punctuation, inflection and language, which is what neighbours tell most about.
@@ -57,16 +62,20 @@ class Vocabulary:
         byte_counts = np.bincount(bytes_of(words)[0], minlength=256) + 1
         byte_counts[_END_OF_WORD] += len(words)
         byte_log_chances = np.log(byte_counts / byte_counts.sum())
-        return cls(words, np.append(classes, _UNKNOWN_CLASS), np.append(log_shares, 0.0), byte_log_chances)
+        log_shares = np.append(log_shares, np.log(spelled_share))
+        return cls(words, np.append(classes, _UNKNOWN_CLASS), log_shares, byte_log_chances)
+
+    def spelled(self, words: pa.Array) -> np.ndarray:
+        """The log-probability of each word when it is drawn byte by byte."""
+        content, offsets = bytes_of(words)
+        return run_sums(self.byte_log_chances[content], offsets) + self.byte_log_chances[_END_OF_WORD]
 
     def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per word: the inputs of its neighbours, its class, and its log-probability within that class."""
         known = positions_in(words.vocabulary.cast(pa.string()), self.words)
         classes = self.classes[known]
         inputs = np.where((known >= 0) & (known < INPUT_WORDS), known + _FIRST_WORD_INPUT, classes)
-        content, offsets = bytes_of(words.vocabulary)
-        spelled = run_sums(self.byte_log_chances[content], offsets) + self.byte_log_chances[_END_OF_WORD]
-        log_shares = np.where(known >= 0, self.log_shares[known], spelled)
+        log_shares = self.log_shares[known] + np.where(known >= 0, 0.0, self.spelled(words.vocabulary))
 
         # Texts are laid out with a gap between them, so that no word sees another text.
         places = np.arange(len(words.codes)) + REACH * (words.rows + 1)
@@ -78,7 +87,10 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class MaskedModel:
+    """``rare_words`` has each counted ``word`` beyond the vocabulary, and its ``gain`` over being spelled."""
+
     vocabulary: Vocabulary
+    rare_words: Sized
     network: WindowNetwork
 
 
@@ -89,34 +101,53 @@ def fit_masked_model(
 
     An epoch deals the texts into ``shares``. Each task trains the current network on its part of
     a share, and the results are averaged by the words they saw (McDonald et al., 2010). The network
-    therefore depends a little on how the input is partitioned. The model knows the commonest
-    ``vocabulary_size`` words. A corpus without words gives an untrained model.
+    therefore depends a little on how the input is partitioned. The model keeps the count of every word;
+    ``vocabulary_size`` bounds those that are sent to the tasks. A corpus without words gives an untrained model.
     """
     texts = documents.select(F.make_valid_utf8("text").alias("text"))
-    vocabulary = _commonest_words(texts, vocabulary_size)
+    vocabulary, rare_words = _counted_words(texts, vocabulary_size)
     network = WindowNetwork.random(_FIRST_WORD_INPUT + INPUT_WORDS, seed)
     partitions, steps = texts.rdd.getNumPartitions(), shares * epochs
     for step in range(steps):
         share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(shares)) == step % shares)
-        network = _trained(share, partitions, MaskedModel(vocabulary, network), 1 - step / steps, seed + step)
-    return MaskedModel(vocabulary, network)
+        network = _trained(share, partitions, vocabulary, network, 1 - step / steps, seed + step)
+    return MaskedModel(vocabulary, rare_words, network)
 
 
-def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
+def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, drop: Sequence[str] = ()) -> DataFrame:
     """Add ``n_tokens``, their summed conditional ``log_likelihood`` and the ``pseudo_perplexity`` per token.
 
     Every row is scored by its whole text alone. A null or empty text has no tokens, a log-likelihood
-    of 0 and a null perplexity.
+    of 0 and a null perplexity. The rows are stored before their rare words are looked up, so name in
+    ``drop`` the columns that are not needed afterwards, above all ``text``.
     """
+    vocabulary, network, rare = model.vocabulary, model.network, f"rare{unused_name(documents)}"
 
     def measure(texts: pa.Array) -> list:
         words = Words.of(texts)
-        neighbours, classes, log_shares = model.vocabulary.examples(words)
-        return [words.counts, run_sums(model.network.log_chances(neighbours, classes) + log_shares, words.offsets)]
-
-    scores = per_text(measure, "n_tokens bigint, log_likelihood double", F.make_valid_utf8("text"))
-    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
-    return with_fields(documents, scores).withColumn("pseudo_perplexity", perplexity)
+        neighbours, classes, log_shares = vocabulary.examples(words)
+        log_likelihoods = run_sums(network.log_chances(neighbours, classes) + log_shares, words.offsets)
+        is_rare = classes == _UNKNOWN_CLASS
+        rare_words = words.vocabulary.cast(pa.string()).take(words.codes[is_rare])
+        by_text = pa.LargeListArray.from_arrays(offsets_of(is_rare)[words.offsets], rare_words)
+        return [words.counts, log_likelihoods, pc.binary_join(by_text, " ")]
+
+    scores = per_text(measure, f"n_tokens bigint, log_likelihood double, {rare} string", F.make_valid_utf8("text"))
+    scored = with_fields(documents, scores).drop(*drop)
+    if model.rare_words.rows:
+        scored = _with_gains(materialize(scored), rare, model.rare_words)
+    return scored.drop(rare).withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+
+
+def _with_gains(scored: DataFrame, rare: str, rare_words: Sized) -> DataFrame:
+    """Raise each ``log_likelihood`` by the gains of the words in the column ``rare``. Copies are looked up once."""
+    digest = F.unhex(F.md5(rare)).alias("digest")
+    uses = scored.select(rare).distinct().select(digest, rare)
+    uses = uses.select("digest", F.explode(F.split(rare, " ")).alias("word"))
+    gains = lookup_join(uses, rare_words, ["word"]).groupBy("digest").agg(F.sum("gain").alias("gain"))
+    gained = lookup_join(scored.select(digest, F.struct("*").alias("row")), gains, ["digest"], "left")
+    raised = F.col("row.log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    return gained.select(F.col("row").withField("log_likelihood", raised).alias("row")).select("row.*")
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,9 +156,24 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
 
 
-def _commonest_words(texts: DataFrame, size: int) -> Vocabulary:
+def _counted_words(texts: DataFrame, size: int) -> tuple[Vocabulary, Sized]:
     partial_counts = texts.mapInArrow(_count_words, "word string, uses bigint")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
+    commonest = _commonest(counts, size)
+    words, common_uses = commonest["word"].cast(pa.string()).combine_chunks(), commonest["uses"].to_numpy()
+    distinct, total = counts.agg(F.count("*"), F.sum("uses")).first()
+    # Every rare word was new once, and one more is still to come.
+    novelties, rare_uses = distinct - len(words) + 1, (total or 0) - common_uses.sum()
+    vocabulary = Vocabulary.from_counts(words, common_uses, novelties / (novelties + rare_uses))
+
+    def gain(spellings, uses):
+        return pa.array(np.logaddexp(0, np.log(uses.to_numpy() / novelties) - vocabulary.spelled(spellings)))
+
+    rare = counts.join(F.broadcast(texts.sparkSession.createDataFrame(commonest.select(["word"]))), "word", "anti")
+    return vocabulary, sized(rare.select("word", F.arrow_udf(gain, "double")("word", "uses").alias("gain")))
+
+
+def _commonest(counts: DataFrame, size: int) -> pa.Table:
     # A histogram of the counts rules out the long tail first, so that tasks do not each send their best words.
     level, enough = F.floor(4 * F.log2("uses")), 0
     for lowest, words in sorted(counts.groupBy(level).count().collect(), reverse=True):
@@ -135,18 +181,19 @@ def _commonest_words(texts: DataFrame, size: int) -> Vocabulary:
         if enough >= size:
             counts = counts.where(level >= lowest)
             break
-    commonest = counts.orderBy(F.desc("uses"), "word").limit(size).toArrow()
-    return Vocabulary.from_counts(commonest["word"].cast(pa.string()).combine_chunks(), commonest["uses"].to_numpy())
+    return counts.orderBy(F.desc("uses"), "word").limit(size).toArrow()
 
 
-def _trained(texts: DataFrame, partitions: int, model: MaskedModel, pace: float, seed: int) -> WindowNetwork:
+def _trained(
+    texts: DataFrame, partitions: int, vocabulary: Vocabulary, network: WindowNetwork, pace: float, seed: int
+) -> WindowNetwork:
     def train(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        trainer, seen = Trainer(model.network, pace, seed), 0
+        trainer, seen = Trainer(network, pace, seed), 0
         for block in blocks(batches):
-            neighbours, classes, _ = model.vocabulary.examples(Words.of(block["text"]))
+            neighbours, classes, _ = vocabulary.examples(Words.of(block["text"]))
             trainer.learn(neighbours, classes)
             seen += len(classes)
         return np.append(trainer.network.weights.astype(np.float64), 1.0) * seen
 
-    sums = sum_over_partitions(texts, partitions, len(model.network.weights) + 1, train)
-    return WindowNetwork((sums[:-1] / sums[-1]).astype(np.float32)) if sums[-1] else model.network
+    sums = sum_over_partitions(texts, partitions, len(network.weights) + 1, train)
+    return WindowNetwork((sums[:-1] / sums[-1]).astype(np.float32)) if sums[-1] else network

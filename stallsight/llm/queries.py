@@ -72,9 +72,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its pseudo-likelihood under a masked model trained on the whole corpus."""
-    documents = _documents(spark, data_dir)
-    scored = score_pseudo_likelihood(documents, fit_masked_model(documents))
-    return scored.select("doc_id", "n_tokens", "log_likelihood", "pseudo_perplexity")
+    documents = _documents(spark, data_dir).select("doc_id", "text")
+    return score_pseudo_likelihood(documents, fit_masked_model(documents), drop=["text"])
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
