@@ -10,6 +10,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from stallsight.workspace import local_table
 # A batch that touches more partitions than this is compared with the whole table.
 _MAX_PRUNED_PARTITIONS = 1000
 _SWEEP_SECONDS = 300
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -74,14 +77,24 @@ class Ledger:
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The stored rows; with ``near``, at least those in the partitions that these rows belong to."""
-        if not files.exists(self._spark, self._path):
+        folders = self._folders(near)
+        if not folders:
             return local_table(self._spark, [], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(self._path).select(*self._schema.names)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*folders).select(*self._schema.names)
+
+    def _folders(self, near: DataFrame | None) -> list[str]:
+        """The folders to open. Given only a filter, Spark would list the files of the whole history for each batch."""
+        if not files.exists(self._spark, self._path):
+            return []
         if near is None or self._partition is None:
-            return rows
-        partitions = near.select(self._partition).distinct().limit(_MAX_PRUNED_PARTITIONS + 1)
-        touched = [value for (value,) in partitions.collect()]
-        return rows if len(touched) > _MAX_PRUNED_PARTITIONS else rows.where(F.col(self._partition).isin(touched))
+            return [self._path]
+        values = near.select(F.coalesce(F.col(self._partition).cast("string"), F.lit(_NULL_PARTITION))).distinct()
+        touched = {f"{self._partition}={value}" for (value,) in values.limit(_MAX_PRUNED_PARTITIONS + 1).collect()}
+        if len(touched) > _MAX_PRUNED_PARTITIONS:
+            return [self._path]
+        names = files.list_names(self._spark, self._path)
+        return [f"{self._path}/{name}" for name in names if unquote(name) in touched]
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One row for each key of ``rows`` that is not stored yet."""
