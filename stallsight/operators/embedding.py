@@ -8,12 +8,13 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.functions.arrays import from_matrix, to_matrix
 from stallsight.functions.codecs import Picture
-from stallsight.functions.networks import Layer
+from stallsight.functions.networks import Layer, Layers
 from stallsight.functions.pixels import PICTURE_SIZE, Resizer, bilinear, central_square, pooled_grid, to_tensor
 from stallsight.functions.vectors import EMBEDDING_LENGTH, arg_max, softmax_total
 from stallsight.operators.pictures import map_pictures
@@ -22,6 +23,8 @@ from stallsight.sources.weights import read_layer
 
 GRID_CELLS = 4
 GRID_INPUTS = 3 * GRID_CELLS * GRID_CELLS
+BACKBONE_CELLS = 32
+BACKBONE_BLOCKS = ("block1", "block2", "block3", "block4")
 
 
 class ImageModel(Protocol):
@@ -58,6 +61,46 @@ class GridModel:
         return self.features.apply_repeatably(inputs)
 
 
+@dataclass(frozen=True)
+class Backbone:
+    """A pre-trained convolutional network without a head, over the mean colours of a 32×32 grid.
+
+    Each block is a rectified 3×3 filter with stride 2, and ``features`` is linear in the last block's channel means.
+    """
+
+    layers: Layers
+
+    @classmethod
+    def load(cls, weights: DataFrame) -> Backbone:
+        """Take the blocks and ``features`` of a weights table, after checking that each fits the one before."""
+        layers, channels = {}, 3
+        for name in BACKBONE_BLOCKS:
+            layers[name] = read_layer(weights, name, inputs=9 * channels)
+            channels = layers[name].units
+        return cls(layers | {"features": read_layer(weights, "features", inputs=channels)})
+
+    @property
+    def length(self) -> int:
+        return self.layers["features"].units
+
+    def prepare(self, pixels: np.ndarray) -> np.ndarray:
+        return pooled_grid(pixels, BACKBONE_CELLS).reshape(3, BACKBONE_CELLS, BACKBONE_CELLS)
+
+    def forward(self, inputs: np.ndarray) -> np.ndarray:
+        cells = inputs.transpose(0, 2, 3, 1)
+        for name in BACKBONE_BLOCKS:
+            framed = np.pad(cells, ((0, 0), (1, 1), (1, 1), (0, 0)))
+            patches = sliding_window_view(framed, (3, 3), axis=(1, 2))[:, ::2, ::2]
+            cells = np.maximum(self.layers[name].apply(patches.reshape(*patches.shape[:3], -1)), 0)
+        return self.layers["features"].apply_repeatably(cells.mean(axis=(1, 2)))
+
+
+def saved_image_model(weights: DataFrame) -> ImageModel:
+    """The feature extractor in a weights table: a ``Backbone`` if it has blocks, or else a ``GridModel``."""
+    is_shallow = weights.where(F.col("layer").isin(*BACKBONE_BLOCKS)).isEmpty()
+    return GridModel.load(weights) if is_shallow else Backbone.load(weights)
+
+
 class OnnxModel:
     """Any image network exported to ONNX, such as a ResNet without its head. Executors need ``onnxruntime``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stallsight.functions.vectors import EMBEDDING_LENGTH
 from stallsight.operators.checks import usable
-from stallsight.operators.embedding import GridModel, ImageModel
+from stallsight.operators.embedding import ImageModel, saved_image_model
 from stallsight.operators.labels import Encoder
 from stallsight.operators.products import clean_products, current_listings, with_root_category
 from stallsight.operators.samples import label_images
@@ -100,7 +100,7 @@ class Site:
 
     def image_model(self, model: ImageModel | None = None, for_search: bool = False) -> ImageModel:
         """The caller's feature extractor, or else the saved one."""
-        model = model or GridModel.load(self.table("model_weights"))
+        model = model or saved_image_model(self.table("model_weights"))
         if for_search and model.length != EMBEDDING_LENGTH:
             raise ValueError(f"the model gives {model.length} values but the index holds vectors of {EMBEDDING_LENGTH}")
         return model

@@ -16,6 +16,7 @@ SCHEMAS = {
     "image_files": "file_name string, modified_at timestamp, content binary",
     "image_embeddings": "row_pos bigint, image_key string, embedding array<float>",
     "model_weights": "unit_name string, layer string, unit int, bias float, weights array<float>",
+    "backbone_weights": "unit_name string, layer string, unit int, bias float, weights array<float>",
     "data_files": "file_path string, kind string, modified_at timestamp, content string",
     "training_scores": (
         "record_id bigint, run_id string, epoch int, split string, batch_no int, image_id string, label int, "

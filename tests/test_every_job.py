@@ -12,6 +12,7 @@ ROWS_WITHOUT_DATA = {
     "dataset_inspect": 1,
     "train_stratified_run": 10,
     "train_uniform_run": 5,
+    "backbone_transfer_run": 10,
     "head_gradient_descent": 11,
     "recommend_backtest": 3,
 }
@@ -36,7 +37,8 @@ ROWS_FOR_ONE_LISTING = {
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory, tiny_dir) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), model_weights=load(tiny_dir, "model_weights"))
+    models = {name: load(tiny_dir, name) for name in ("model_weights", "backbone_weights")}
+    return write_tables(tmp_path_factory.mktemp("empty"), **models)
 
 
 @pytest.fixture(scope="module")
