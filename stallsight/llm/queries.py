@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stallsight.llm import corpus
 from stallsight.llm.decontamination import flag_contaminated
+from stallsight.llm.filter_audit import audit_standard_filters
 from stallsight.llm.host_rules import judge_documents
 from stallsight.llm.language_model import fit_masked_model, score_pseudo_likelihood
 from stallsight.llm.license_rules import BASE_RULES, RULES
@@ -13,6 +14,7 @@ from stallsight.llm.near_dedup import Likeness, near_duplicate_groups
 from stallsight.llm.packing import pack_pieces
 from stallsight.llm.quality import fit_quality, score_quality
 from stallsight.llm.sharding import assign_shards
+from stallsight.llm.simhash_dedup import simhash_groups
 from stallsight.llm.substring_dedup import remove_repeated_passages
 from stallsight.llm.tokenization import tokenize_into_pieces
 from stallsight.llm.toxicity import fit_toxicity, score_toxicity
@@ -100,6 +102,17 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "similarity", "leaked_items")
 
 
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, order of five common filters and step: what is kept, removed, removed twice over and lost."""
+    return audit_standard_filters(_documents(spark, data_dir), corpus.read(spark, data_dir, "labels"))
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the SimHash of its 3-word shingles in hex, and its group of fingerprints within 2 bits."""
+    groups = simhash_groups(_documents(spark, data_dir), radius=2, shingle_words=3)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.for_job(corpus.read(spark, data_dir, "documents"))
 

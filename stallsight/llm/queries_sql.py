@@ -52,3 +52,47 @@ select doc_id, count(word) as n_words, count(word) filter (gone) as n_removed,
     sha256(coalesce(string_agg(word, ' ' order by place) filter (not gone), '')) as kept_sha256
 from documents left join marked using (doc_id) group by doc_id
 """
+
+FILTER_STEPS_SQL = f"""
+with recursive
+split as (
+    select doc_id, coalesce(source, '') as part, coalesce(text, '') as body, {_WORDS} as words from documents
+),
+judged as (
+    select part,
+        concat(
+            case when len(words) < 200 then 'A' end,
+            case when 100 * len(list_distinct(words)) < 50 * len(words) then 'B' end,
+            case when 100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body) then 'C' end,
+            case when regexp_matches(body, '[#$%&*|]') then 'D' end,
+            case when doc_id > min(doc_id) over (partition by body) then 'E' end
+        ) as failed,
+        exists (from labels where labels.doc_id = split.doc_id and quality = 1) as good,
+        exists (from labels where labels.doc_id = split.doc_id and toxic = 1) as is_toxic
+    from split
+),
+letters as (select unnest(['A', 'B', 'C', 'D', 'E']) as letter),
+arranged as (
+    select letter as filter_order from letters
+    union all
+    select filter_order || letter from arranged join letters on not contains(filter_order, letter)
+),
+outcomes as (
+    select *, contains(failed, filter_order[step]) as fails,
+        coalesce(list_position([contains(failed, filter_order[place]) for place in range(1, 6)], true), 6) as gone_at
+    from (select *, count(*) as docs from judged group by all), arranged, range(1, 6) steps(step)
+    where length(filter_order) = 5
+),
+counted as (
+    select part, filter_order, step::integer as step,
+        sum(docs * (gone_at > step)::int)::bigint as kept,
+        sum(docs * (gone_at = step)::int)::bigint as removed,
+        sum(docs * (fails and gone_at < step)::int)::bigint as redundant,
+        sum(docs * (fails and length(failed) = 1)::int)::bigint as unique_fails,
+        sum(docs * (good and gone_at = step)::int)::bigint as good_lost,
+        sum(docs * (is_toxic and gone_at = step)::int)::bigint as toxic_lost
+    from outcomes group by part, filter_order, step
+)
+select *, (sum(removed) over (partition by part, filter_order[step]))::bigint as shapley, filter_order[step] as "filter"
+from counted
+"""

@@ -65,7 +65,8 @@ def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
 
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
-        connection.execute(f"create view documents as select * from '{table_path(data_dir, 'documents')}'")
+        for name in SCHEMAS:
+            connection.execute(f"create view {name} as select * from '{table_path(data_dir, name)}'")
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
