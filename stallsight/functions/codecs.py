@@ -1,10 +1,9 @@
 """Picture bytes to RGB pixels and back.
 
-Spark decodes pictures only from files, not from a binary column, so the two lossless upload
-formats are read here. Other formats, such as JPEG, are read if Pillow is installed.
+The two lossless upload formats are read here. All others, such as JPEG and GIF, are decoded by the JVM
+and arrive as raw pixels; see ``jvm.decode_picture``.
 """
 
-import io
 import struct
 import zlib
 from typing import NamedTuple
@@ -18,6 +17,7 @@ _PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # PNG colour type: its name and its samples per pixel.
 _PNG_COLOUR_TYPES = {0: ("L", 1), 2: ("RGB", 3), 3: ("P", 1), 4: ("LA", 2), 6: ("RGBA", 4)}
 _SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+_RAW_HEADER = ">3s4sII"
 
 
 class UnreadablePicture(ValueError):
@@ -46,11 +46,17 @@ def decode(content: bytes | None) -> Picture:
             picture = _decode_png(content)
         elif content.startswith(b"BM"):
             picture = _decode_bmp(content)
+        elif content.startswith(b"RAW") and len(content) > struct.calcsize(_RAW_HEADER):
+            _, mode, width, height = struct.unpack_from(_RAW_HEADER, content)
+            pixels = np.frombuffer(content, np.uint8, offset=struct.calcsize(_RAW_HEADER))
+            picture = Picture(pixels.reshape(height, width, 3), mode.decode().strip())
     except struct.error as error:
         raise UnreadablePicture("the file is cut off") from error
     except zlib.error as error:
         raise UnreadablePicture(f"damaged pixel data: {error}") from error
-    return picture or _decode_other(content)
+    if picture is None:
+        raise UnreadablePicture("no complete PNG, BMP, JPEG, GIF or TIFF picture")
+    return picture
 
 
 def encode_png(pixels: np.ndarray) -> bytes:
@@ -162,15 +168,3 @@ def _decode_bmp(content: bytes) -> Picture | None:
     lines = np.frombuffer(content, np.uint8, stride * abs(height), start).reshape(-1, stride)
     top_down = lines[::-1] if height > 0 else lines
     return Picture(np.ascontiguousarray(top_down[:, : 3 * width].reshape(-1, width, 3)[:, :, ::-1]), "RGB")
-
-
-def _decode_other(content: bytes) -> Picture:
-    try:
-        from PIL import Image
-    except ImportError:
-        raise UnreadablePicture("no 8-bit PNG or 24-bit BMP; other formats need Pillow") from None
-    try:
-        with Image.open(io.BytesIO(content)) as opened:
-            return Picture(np.asarray(opened.convert("RGB")), opened.mode)
-    except Exception as error:
-        raise UnreadablePicture(str(error)) from error

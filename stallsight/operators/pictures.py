@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stallsight.functions import jvm
 from stallsight.functions.codecs import Picture, UnreadablePicture, decode, encode_png
 from stallsight.functions.pixels import (
     CHANNEL_MEANS,
@@ -39,9 +40,14 @@ from stallsight.workspace import Sized, sized
 CLEANABLE_EXTENSIONS = ("png", "jpg", "jpeg", "bmp", "gif")
 INSPECTABLE_EXTENSIONS = ("png", "jpg", "jpeg", "bmp", "tiff")
 
+# The bytes that files of each format begin with.
+SIGNATURES = {"JPEG": b"\xff\xd8\xff", "PNG": b"\x89PNG", "BMP": b"BM", "GIF": b"GIF8"}
+
 FLIP_CHANCE = 0.5
 MAX_ROTATION_DEGREES = 10.0
 
+# In hex: the header of a PNG with 8 bits per sample and no interlacing, or of an uncompressed 24-bit BMP.
+_PLAIN_PNG_OR_BMP = "^(89504E47.{40}08.{6}00|424D.{52}180000000000|424D.{24}0C000000.{12}1800)"
 _PICTURES_PER_BATCH = 128
 _GEOMETRY = "new_width int, new_height int, pad_left int, pad_top int"
 
@@ -91,7 +97,10 @@ def map_pictures(
             for start in range(0, batch.num_rows, _PICTURES_PER_BATCH):
                 yield process(batch.slice(start, _PICTURES_PER_BATCH))
 
-    return files.mapInArrow(run, schema)
+    content = F.col("content")
+    needs_jvm = (F.octet_length(content) > 0) & ~F.hex(F.substring(content, 1, 34)).rlike(_PLAIN_PNG_OR_BMP)
+    decodable = F.when(needs_jvm, jvm.decode_picture(files.sparkSession, content)).otherwise(content)
+    return files.withColumn("content", decodable).mapInArrow(run, schema)
 
 
 def _as_columns(rows: list[tuple]) -> list[tuple]:
@@ -197,6 +206,25 @@ def letterbox(files: DataFrame, size: int = PICTURE_SIZE) -> DataFrame:
     return _with_letterbox_status(map_pictures(files, fit, fields))
 
 
+def in_named_format(cleaned: DataFrame) -> DataFrame:
+    """Turn PNG ``content`` into the format that the extension of its ``file_name`` stands for."""
+    wanted = F.replace(F.upper(file_extension(F.col("file_name"))), F.lit("JPG"), F.lit("JPEG"))
+    converted = jvm.convert_picture(cleaned.sparkSession, F.col("content"), wanted)
+    return cleaned.withColumn("content", F.when(wanted == "PNG", F.col("content")).otherwise(converted))
+
+
+def summarize_files(files: DataFrame) -> DataFrame:
+    """Add the ``format`` that each file's bytes have, their number, and the size and colours of its picture."""
+
+    def summarize(picture: Picture) -> tuple:
+        return *picture.size, channel_means(picture.pixels), green_diagonal(picture.pixels)
+
+    content = F.col("content")
+    formats = (F.when(F.startswith(content, F.lit(signature)), name) for name, signature in SIGNATURES.items())
+    typed = files.withColumns({"format": F.coalesce(*formats), "size_bytes": F.octet_length(content).cast("bigint")})
+    return map_pictures(typed, summarize, "width int, height int, channel_means array<double>, diagonal array<int>")
+
+
 def prepare_tensors(files: DataFrame, size: int = PICTURE_SIZE, with_values: bool = False) -> DataFrame:
     """Stretch every picture to a normalised square tensor, and add its ``shape`` and a summary.
 

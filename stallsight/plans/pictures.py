@@ -14,7 +14,8 @@ from stallsight.operators.embedding import ImageModel, classify, embed_pictures
 from stallsight.operators.samples import find_missing_pictures, picture_file_name
 from stallsight.plans.site import CLEANED_IMAGES, Site
 from stallsight.sources.embedding_files import write_embedding_files
-from stallsight.sources.sinks import write_table
+from stallsight.sources.folders import is_writable, read_picture_folder, write_folder
+from stallsight.sources.sinks import read_output, write_table
 from stallsight.sources.weights import read_layer
 from stallsight.workspace import Sized, materialize, output_folder, sized
 
@@ -50,6 +51,31 @@ def image_folder_clean(
     )
 
 
+def cleaned_folder_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    size: int = PICTURE_SIZE,
+    cleaned: str | None = None,
+) -> DataFrame:
+    """Write the cleaned pictures as real files for outside tools, and describe the files as they are read back.
+
+    Each keeps its name, whose extension decides between JPEG, PNG, BMP and GIF. They lie in ``files`` within the
+    current version of ``cleaned_folder``, which other jobs take as their ``folder``. Also stores what
+    ``image_folder_clean`` does, unless pictures were ``cleaned`` before, and skipped files in ``unexported_images``.
+    """
+    out = output_folder(spark, out_dir)
+    if cleaned is None:
+        image_folder_clean(spark, data_dir, out, folder, size)
+    bad_name = F.when(~is_writable(F.col("file_name")), "no file can have this name")
+    canvases = read_output(spark, f"{cleaned or out}/{CLEANED_IMAGES}").select("file_name", "content", "error")
+    canvases = canvases.withColumn("error", F.coalesce("error", bad_name))
+    write_table(pictures.unreadable(canvases, "file_name"), f"{out}/unexported_images")
+    exported = write_folder(pictures.in_named_format(pictures.readable(canvases)), f"{out}/cleaned_folder")
+    return pictures.summarize_files(read_picture_folder(spark, exported).drop("modified_at")).drop("error")
+
+
 def missing_images(
     spark: SparkSession, data_dir: str, folder: str | None = None, size: int = PICTURE_SIZE
 ) -> DataFrame:

@@ -23,9 +23,9 @@ def default_is_local(spark: SparkSession) -> bool:
     return qualified(spark, "/").startswith("file:")
 
 
-def new_scratch_folder(spark: SparkSession) -> str:
-    """Make a folder in the default file system's area for temporary files. It goes when the application ends."""
-    area = spark.sparkContext._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+def new_scratch_folder(spark: SparkSession, area: str | None = None) -> str:
+    """Make a folder that goes when the application ends, by default in the file system's area for temporary files."""
+    area = area or spark.sparkContext._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
     folder = qualified(spark, f"{area}/stallsight-{uuid.uuid4().hex}")
     system, location = _locate(spark, folder)
     system.mkdirs(location)
@@ -33,6 +33,12 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)

@@ -1,53 +1,48 @@
-"""Real folders of files, read into the same shape as the ``image_files`` and ``data_files`` tables.
+"""Real folders of files, read into the same shape as the ``image_files`` and ``data_files`` tables, and written.
 
-Spark's file source leaves out empty files and every name that starts with ``.`` or ``_``. Those are
-fetched through Arrow's file systems, except the markers and checksums that Spark itself writes.
-Turn ``hidden_files`` off where Arrow cannot reach a folder.
+Spark's file source leaves out empty files and every name that starts with ``.`` or ``_``, and cannot open one with
+a colon. Those are fetched separately through the same file system, except Spark's own markers and checksums.
 """
 
-import re
-from collections.abc import Iterator
-from fnmatch import fnmatchcase
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.sources.files import qualified
+from stallsight.functions import jvm
+from stallsight.sources import files
+from stallsight.sources.sinks import new_version
 from stallsight.sources.tables import file_stream
 
+MAX_NAME_BYTES = 255
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_HIDDEN = re.compile(r"(^|/)([.]|_[^=/]*(/|$))")
-_WRITTEN_BY_SPARK = re.compile(r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|_temporary/|_spark_metadata/|\.spark-staging-)")
+_SKIPPED = r"(^|/)([.]|_[^=/]*(/|$))|:[^/]*$"
+_WRITTEN_BY_SPARK = r"(^|/)(_SUCCESS$|\.[^/]*\.crc$|_temporary/|_spark_metadata/|\.spark-staging-)"
 
 
-def read_text_folder(spark: SparkSession, folder: str, pattern: str = "*", hidden_files: bool = True) -> DataFrame:
-    """``file_path``, ``modified_at`` and ``content`` of one file, or of all below ``folder`` whose name fits."""
-    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
-    found = found.drop("length")
-    if hidden_files:
-        found = found.unionByName(with_content(list_skipped_files(spark, folder, pattern, recursive=True)))
-    return found.select(
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
+def read_text_folder(spark: SparkSession, folder: str, pattern: str = "*", most_bytes: int | None = None) -> DataFrame:
+    """``file_path``, ``modified_at`` and ``content`` of one file, or of all below ``folder`` whose name fits.
 
+    Files of more than ``most_bytes`` are not opened. They have no content, and their size as ``unread_bytes``.
+    """
+    found = _visible(spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern), folder)
+    found = found.unionByName(with_content(list_skipped_files(spark, folder, pattern, recursive=True)))
+    identity = F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at")
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    if most_bytes is None:
+        return found.select(*identity, content)
+    small = found.where(F.col("length") <= most_bytes).select(*identity, content)
+    large = found.where(F.col("length") > most_bytes).select(*identity, F.col("length").alias("unread_bytes"))
+    return small.unionByName(large, allowMissingColumns=True)
 
-def read_picture_folder(spark: SparkSession, folder: str, hidden_files: bool = True) -> DataFrame:
+
+def read_picture_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``modified_at`` and ``content`` of the files directly in ``folder``."""
-    found = spark.read.format("binaryFile").load(folder).drop("length")
-    if hidden_files:
-        found = found.unionByName(with_content(list_skipped_files(spark, folder)))
-    return as_picture_files(found)
+    return as_picture_files(_visible(spark.read, folder).unionByName(with_content(list_skipped_files(spark, folder))))
 
 
 def stream_picture_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that arrive in ``folder``, as a stream, without those that ``list_skipped_files`` gives."""
-    reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
-    return as_picture_files(reader.format("binaryFile").load(folder))
+    return as_picture_files(_visible(file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch), folder))
 
 
 def as_picture_files(found: DataFrame) -> DataFrame:
@@ -57,42 +52,42 @@ def as_picture_files(found: DataFrame) -> DataFrame:
 
 
 def list_skipped_files(spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
-    """``path`` and ``modificationTime`` of the files that Spark's file source leaves out."""
-    root = qualified(spark, folder)
-
-    def list_skipped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _ in batches:
-            system, top = _arrow_location(root)
-            entries = [system.get_file_info(top)]
-            if not entries[0].is_file:
-                entries = system.get_file_info(FileSelector(top, allow_not_found=True, recursive=recursive))
-            paths, times = [], []
-            for entry in entries:
-                below = entry.path.removeprefix(top)
-                is_skipped = entry.is_file and (entry.size == 0 or _HIDDEN.search(below or entry.base_name))
-                if is_skipped and fnmatchcase(entry.base_name, pattern) and not _WRITTEN_BY_SPARK.search(below):
-                    paths.append(root + below)
-                    times.append(entry.mtime)
-            times = pa.array(times, pa.timestamp("us", "UTC"))
-            yield pa.record_batch({"path": pa.array(paths, pa.string()), "modificationTime": times})
-
-    return spark.range(1, numPartitions=1).mapInArrow(list_skipped, "path string, modificationTime timestamp")
+    """``path``, ``modificationTime`` and ``length`` of the files that Spark's file source leaves out.
+
+    One task pages through the listing and keeps only these names.
+    """
+    found = jvm.find_files(spark, files.qualified(spark, folder), pattern, _SKIPPED, recursive)
+    listed = spark.range(1, numPartitions=1).select(F.inline_outer(found))
+    wanted = listed.where(~F.col("below").rlike(_WRITTEN_BY_SPARK))
+    return wanted.select("path", F.timestamp_millis("millis").alias("modificationTime"), "length")
 
 
 def with_content(listed: DataFrame) -> DataFrame:
-    """Add the ``content`` of the files that ``list_skipped_files`` named."""
+    """Add the ``content`` of the files that ``list_skipped_files`` named, fetching them on all cores."""
+    spark = listed.sparkSession
+    content = jvm.read_range(spark, F.col("path"), F.lit(0), F.col("length"))
+    return listed.repartition(spark.sparkContext.defaultParallelism, "path").withColumn("content", content)
+
+
+def is_writable(name: Column) -> Column:
+    """Whether a file can have this name."""
+    return ~name.rlike(r"[/\x00]|\A\.{0,2}\z") & (F.octet_length(name) <= MAX_NAME_BYTES)
+
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, location in enumerate(batch["path"].to_pylist()):
-                system, path = _arrow_location(location)
-                with system.open_input_file(path) as source:
-                    yield batch.slice(row, 1).append_column("content", pa.array([source.read()], pa.binary()))
+def write_folder(rows: DataFrame, path: str) -> str:
+    """Write each row's ``content`` as a file of its unique, writable ``file_name``, and return their folder.
 
-    return listed.repartition("path").mapInArrow(fetch, "path string, modificationTime timestamp, content binary")
+    Executors write the files where the rows lie. The folder lies in a new version of ``path`` and holds nothing else.
+    """
+    spark = rows.sparkSession
+    with new_version(spark, path) as version:
+        top = files.qualified(spark, version)
+        files.make_folder(spark, f"{top}/files")
+        sizes = jvm.write_file(spark, F.concat(F.lit(f"{top}/files/"), "file_name"), F.col("content"), f"{top}/_drafts")
+        rows.agg(F.sum(sizes)).collect()
+    return f"{version}/files"
 
 
-def _arrow_location(path: str) -> tuple[FileSystem, str]:
-    if path.startswith("file:"):
-        return LocalFileSystem(), path.removeprefix("file:")
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+def _visible(reader, folder: str) -> DataFrame:
+    found = reader.format("binaryFile").load(folder)
+    return found.where(~F.col("_metadata.file_name").rlike(":|%3A")).select(*found.columns)

@@ -43,6 +43,11 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return f"{shared_folder(spark)}/stallsight-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder inside the shared one that lasts as long as the application."""
+    return files.new_scratch_folder(spark, shared_folder(spark))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -2,8 +2,6 @@
 
 import json
 import struct
-import sys
-import types
 import zlib
 from hashlib import md5
 
@@ -120,23 +118,6 @@ def test_a_huge_claimed_size_is_refused():
         decode(b"\x89PNG\r\n\x1a\n" + header + chunk(b"IEND", b""))
 
 
-def test_other_formats_are_handed_to_pillow(monkeypatch):
-    class Opened:
-        mode = "CMYK"
-
-        def __enter__(self):
-            return self
-
-        def __exit__(self, *_):
-            return False
-
-        def convert(self, mode):
-            return noise(2, 2)
-
-    monkeypatch.setitem(sys.modules, "PIL", types.SimpleNamespace(Image=types.SimpleNamespace(open=lambda _: Opened())))
-    assert decode(b"\xff\xd8\xff").mode == "CMYK"
-
-
 def test_sample_files_decode_as_the_jvm_decodes_them(spark, small_dir, tmp_path):
     decoded = keyed(pictures.image_decode_rgb(spark, small_dir), "file_name")
     files = load(small_dir, "image_files").to_pylist()
