@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.functions.seeded import DEFAULT_SEED
+from stallsight.operators.checks import usable
 from stallsight.operators.joins import lookup_join
 from stallsight.operators.labels import Encoder
 from stallsight.operators.merging import effective_changes
 from stallsight.operators.products import clean_products, rejected_products, with_root_category
 from stallsight.operators.ranking import number_rows
 from stallsight.operators.splits import stratified_split
+from stallsight.operators.vector_index import last_written_vectors
 from stallsight.plans.datasets import load_training_set, store_splits, store_training_set
 from stallsight.plans.site import Site
 from stallsight.sources.csv_exports import Import, read_image_exports, read_product_exports, read_training_exports
-from stallsight.sources.embedding_files import read_embedding_files
+from stallsight.sources.embedding_files import read_embedding_entries, read_embedding_files, write_embedding_file
 from stallsight.sources.sinks import KeyedTable, current_version, write_table
 from stallsight.workspace import materialize, output_folder
 
@@ -153,6 +155,27 @@ def embeddings_json_import(
     return _store(imported, output_folder(spark, out_dir), "embedding").drop("modified_at")
 
 
+def embeddings_file_roundtrip(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file: str | None = None, reuse: str | None = None
+) -> DataFrame:
+    """Hand the whole index over as one JSON file of any size, and load that file back with its entries in order.
+
+    The file is ``embeddings.json`` in the current version of ``embeddings_file``. Given another tool's ``file``, that
+    one is loaded instead. The usable vectors are stored as ``vector_index``, which searches can ``reuse``.
+    """
+    site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
+    path = file or write_embedding_file(site.index, ["row_pos", "image_id"], f"{out}/embeddings_file")
+    entries, rejected = read_embedding_entries(site.text_files("embeddings_json", path))
+    if not rejected.isEmpty():
+        raise ValueError(f"{path} is not one complete JSON object")
+    vectors = entries.select(F.col("key").alias("image_id"), F.col("entry_no").alias("row_pos"), "embedding")
+    vectors = write_table(vectors, f"{out}/{'embedding_entries' if file else 'vector_index'}")
+    if file:
+        checked = last_written_vectors(vectors.withColumnRenamed("image_id", "image_key"))
+        write_table(usable(checked), f"{out}/vector_index")
+    return vectors.withColumnRenamed("row_pos", "entry_no")
+
+
 def vector_index_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:

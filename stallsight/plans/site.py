@@ -15,6 +15,7 @@ from stallsight.operators.labels import Encoder
 from stallsight.operators.products import clean_products, current_listings, with_root_category
 from stallsight.operators.samples import label_images
 from stallsight.operators.vector_index import check_vectors, last_written_vectors, listing_vectors
+from stallsight.sources import ranges
 from stallsight.sources.files import exists
 from stallsight.sources.folders import read_picture_folder, read_text_folder
 from stallsight.sources.sinks import current_version, is_stored, read_output
@@ -86,9 +87,12 @@ class Site:
         return spread(self.table("image_files"), "file_name")
 
     def text_files(self, kind: str, folder: str | None = None, pattern: str = "*") -> DataFrame:
-        """Raw files: those of one ``kind`` in the ``data_files`` table, or those below a real ``folder``."""
+        """Raw files: those of one ``kind`` in the ``data_files`` table, or those below a real ``folder``.
+
+        Large CSV and JSON files in a folder are only listed, for their readers to take them range by range.
+        """
         if folder is not None:
-            return read_text_folder(self.spark, folder, pattern)
+            return read_text_folder(self.spark, folder, pattern, None if kind == "metrics_log" else ranges.RANGE_BYTES)
         return spread(self.table("data_files").where(F.col("kind") == kind).drop("kind"), "file_path")
 
     def map_uploads(self, operator: Callable[[DataFrame], DataFrame], endpoint: str | None = None) -> DataFrame:

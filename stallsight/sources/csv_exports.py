@@ -3,6 +3,7 @@
 Spark's CSV source does not fit these files: each has a header of its own, a carriage return is
 data, and a broken file has to be refused whole. Built-in pattern functions do the reading
 instead. Ordinary files need no shuffle; a very large one is first dealt out to many tasks in parts.
+One that lies in a folder is never loaded whole, but read in byte ranges.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stallsight.functions.text import null_if_missing, parse_label
 from stallsight.operators.joins import lookup_join
+from stallsight.sources import ranges
 from stallsight.workspace import materialize, sized
 
 # Output column: the header, or the position, that it is read from.
@@ -71,9 +73,24 @@ def _read(files: DataFrame, columns: Columns, cut: Callable[[DataFrame, Columns]
         broken = sized(parts.where(~is_good).groupBy("file_path").agg(F.max("reason").alias("reason")))
         accepted = accepted.unionByName(lookup_join(parts, broken, ["file_path"], "anti"))
         rejected = rejected.unionByName(broken.frame)
+    if (parts := ranges.read_in_parts(files, ranges.CSV)) is not None:
+        parts = cut(_with_headers(parts).withColumnRenamed("part", "first_record"), columns)
+        parts = materialize(parts.withColumnRenamed("first_record", "part"))
+        sound, broken = ranges.number_parts(parts, F.size("records"))
+        accepted, rejected = accepted.unionByName(sound), rejected.unionByName(broken)
     return Import(_records(accepted, columns), rejected)
 
 
+def _with_headers(parts: DataFrame) -> DataFrame:
+    """Put a file's first record before each of its later parts. A part too large to read counts as an open quote."""
+    text = F.when(F.col("part") == 0, F.ltrim("text", F.lit("\ufeff"))).otherwise(F.col("text"))
+    parts = parts.withColumn("text", F.coalesce(text, F.lit('"')))
+    firsts = parts.select("file_path", "part", F.regexp_extract("text", rf"\A{_RECORD}", 1).alias("record"))
+    headers = firsts.where("record != ''").groupBy("file_path").agg(F.min(F.struct("part", "record")).alias("header"))
+    header = F.when(F.col("part") > F.col("header.part"), F.col("header.record"))
+    return lookup_join(parts, headers, ["file_path"], "left").withColumn("text", F.concat_ws("\n", header, "text"))
+
+
 def _deal_out(files: DataFrame) -> DataFrame:
     """Turn each file into small ones with the same header. Whatever follows an unclosed quote is the last."""
     text = F.col("text")
