@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -57,3 +59,23 @@ def first_per_row(rows: np.ndarray, costs: np.ndarray, columns: np.ndarray, k: i
     leading = np.ones(len(order), dtype=bool)
     leading[k:] = ordered[k:] != ordered[:-k]
     return order[leading]
+
+
+def first_per_key(rows: pa.Table, keys: Sequence[str], order: Sequence[tuple[str, str]], k: int) -> pa.Table:
+    """Each key's first ``k`` rows in the given ``order`` of columns and directions. Keys must not be null."""
+    rows = rows.sort_by([*((key, "ascending") for key in keys), *order])
+    leading = np.ones(rows.num_rows, dtype=bool)
+    if rows.num_rows > k:
+        leading[k:] = np.logical_or.reduce([pc.not_equal(rows[key][k:], rows[key][:-k]).to_numpy() for key in keys])
+    return rows.filter(leading)
+
+
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    """Where consecutive runs of these lengths start, followed by where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several runs, one run after another."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])

@@ -2,6 +2,7 @@
 
 Queries and items meet in tiles. A tile screens its pairs with one matrix product, computes true
 costs only for pairs that can still win, and lets at most ``k`` rows per query leave the task.
+Whichever way the two sides are brought together, shuffled bytes grow only linearly with both.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stallsight.functions.arrays import positions_in
+from stallsight.functions.arrays import first_per_key, positions_in
 from stallsight.functions.measures import Measure, SquaredDistance
 from stallsight.functions.selection import Pairs, RuleOut, closest_pairs, no_pairs
 from stallsight.functions.vectors import EMBEDDING_LENGTH, array_literal, squared_distance
 from stallsight.operators import joins, tiles
 from stallsight.operators.ranking import top_k
-from stallsight.operators.tiles import Grid, reduce_tiles
+from stallsight.operators.sweeps import sweep
+from stallsight.operators.tiles import Grid, blocks_for, reduce_tiles
 from stallsight.workspace import Sized, sized
 
 NEIGHBORS = 5
@@ -37,6 +39,17 @@ Table = TypeVar("Table", DataFrame, Sized)
 _STEERING_COLUMNS = frozenset({"vector", "terms", "owner", "cell", "cells", "barred_id", "tile"})
 
 
+class BlockSearch(Protocol):
+    """Finds the winners, rows of ``schema``, among one block of queries and one block of items."""
+
+    schema: T.StructType
+
+    def __call__(self, queries: pa.Table, items: pa.Table) -> pa.Table: ...
+
+    def shrink(self, winners: pa.Table) -> pa.Table:
+        """Of the winners of several blocks of items, those that can still be among the best of all."""
+
+
 def as_queries(rows: Table, key: str, vector: Column | str, *kept: Column | str) -> Table:
     """Name the id and vector of a table as a search expects them of queries."""
     return rows.select(F.col(key).alias("query_id"), _as_vector(vector), *kept)
@@ -80,26 +93,38 @@ def best_matches(
         The ids and other plain columns of both sides, the measure's outputs and ``rank`` from 1.
     """
     queries = sized(queries)
+    search = TileSearch.between(queries.frame, items.frame if isinstance(items, Sized) else items, k, measure, decimals)
+    return search.merge(search_all_blocks(queries, items, search, barred))
+
+
+def search_all_blocks(
+    queries: DataFrame | Sized, items: DataFrame | Sized, search: BlockSearch, barred: DataFrame | None = None
+) -> DataFrame:
+    """Let every ``query_id`` meet every ``item_id``, and return the winners of all tasks.
+
+    A side that is measured to be small is broadcast. One that fits into a block is sent to the other's tiles.
+    If both are larger, the items are stored and streamed past the queries.
+    """
+    queries = sized(queries)
     # Items that nobody has measured yet are taken to be many: a few queries need no copy of them.
     item_rows, item_size = (items.frame, items.size) if isinstance(items, Sized) else (items, math.inf)
-    search = TileSearch.between(queries.frame, item_rows, k, measure, decimals)
     if barred is None and should_travel(queries, item_size):
-        return search.merge(search_in_place(queries, item_rows, search, search.schema))
+        return search_in_place(queries, item_rows, search, search.schema)
     items = sized(items)
     if barred is None and should_travel(items, queries.size):
-        return search.merge(search_in_place(items, queries.frame, lambda few, many: search(many, few), search.schema))
-    return search.merge(_search_in_tiles(queries, items, search, barred))
-
+        return search_in_place(items, queries.frame, lambda few, many: search(many, few), search.schema)
 
-def _search_in_tiles(queries: Sized, items: Sized, search: TileSearch, barred: DataFrame | None) -> DataFrame:
-    grid = Grid.fit(queries, items)
-    asking = grid.left(queries.frame, "query_id")
     if barred is not None:
         # Barred pairs ride along with the queries. Spark hands empty lists to Python much faster than null ones.
-        lists = (field for field in asking.schema if isinstance(field.dataType, T.ArrayType))
+        lists = (field for field in queries.frame.schema if isinstance(field.dataType, T.ArrayType))
         blanks = (F.array().cast(field.dataType.simpleString()).alias(field.name) for field in lists)
-        pairs = barred.select("query_id", F.col("item_id").alias("barred_id"), *blanks)
-        asking = asking.unionByName(grid.links(pairs, "query_id", "barred_id"), allowMissingColumns=True)
+        barred = barred.select("query_id", F.col("item_id").alias("barred_id"), *blanks)
+    if min(blocks_for(queries), blocks_for(items)) > 1:
+        return sweep(queries, items, ("query_id", "item_id"), search, search.shrink, search.schema, barred, "barred_id")
+    grid = Grid.fit(queries, items)
+    asking = grid.left(queries.frame, "query_id")
+    if barred is not None:
+        asking = asking.unionByName(grid.links(barred, "query_id", "barred_id"), allowMissingColumns=True)
     return reduce_tiles(asking, grid.right(items.frame, "item_id"), grid.tiles, search, search.schema)
 
 
@@ -182,6 +207,9 @@ class TileSearch:
         pairs = closest_pairs(self.measure(queries, items), queries.num_rows, self.k, self.decimals, rule_out)
         return pairs._replace(rows=places[pairs.rows])
 
+    def shrink(self, winners: pa.Table) -> pa.Table:
+        return first_per_key(winners, ["query_id"], [("_cost", "ascending"), ("item_id", "ascending")], self.k)
+
     def best(self, winners: DataFrame) -> DataFrame:
         """Keep the best ``k`` of each query's winners from all tiles."""
         return top_k(winners, ["query_id"], ["_cost", "item_id"], self.k)

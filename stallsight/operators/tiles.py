@@ -38,7 +38,7 @@ class Grid:
     @classmethod
     def fit(cls, left: Sized, right: Sized) -> Grid:
         """Tiles that fit in memory, as many as fill whole waves of tasks, in the shape that makes them smallest."""
-        least_left, least_right = _blocks_for(left), _blocks_for(right)
+        least_left, least_right = blocks_for(left), blocks_for(right)
         cores = left.frame.sparkSession.sparkContext.defaultParallelism
         full_waves = cores * math.ceil(least_left * least_right / cores)
         tiles = max(least_left * least_right, min(full_waves, left.rows * right.rows // MIN_TILE_PAIRS))
@@ -51,25 +51,27 @@ class Grid:
 
     def left(self, rows: DataFrame, key: str) -> DataFrame:
         """Send each left row to the tiles of its block."""
-        first = _block(key, self.left_blocks) * self.right_blocks
+        first = block_of(key, self.left_blocks) * self.right_blocks
         return rows.withColumn("tile", F.explode(F.sequence(first, first + (self.right_blocks - 1))))
 
     def right(self, rows: DataFrame, key: str) -> DataFrame:
         """Send each right row to the tiles of its block."""
-        tiles = F.sequence(_block(key, self.right_blocks), F.lit(self.tiles - 1), F.lit(self.right_blocks))
+        tiles = F.sequence(block_of(key, self.right_blocks), F.lit(self.tiles - 1), F.lit(self.right_blocks))
         return rows.withColumn("tile", F.explode(tiles))
 
     def links(self, rows: DataFrame, left_key: str, right_key: str) -> DataFrame:
         """Send each link to the one tile where its two ends meet."""
-        tile = _block(left_key, self.left_blocks) * self.right_blocks + _block(right_key, self.right_blocks)
+        tile = block_of(left_key, self.left_blocks) * self.right_blocks + block_of(right_key, self.right_blocks)
         return rows.withColumn("tile", tile)
 
 
-def _blocks_for(side: Sized) -> int:
+def blocks_for(side: Sized) -> int:
+    """Into how many blocks a side has to be cut."""
     return max(math.ceil(side.size / BLOCK_BYTES), math.ceil(side.rows / BLOCK_ROWS), 1)
 
 
-def _block(key: str, blocks: int) -> Column:
+def block_of(key: str, blocks: int) -> Column:
+    """The block of the row with this id."""
     return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
