@@ -1,4 +1,4 @@
-"""Each corpus operator with production settings, over the whole ``documents`` table of a data folder."""
+"""Each corpus operator with production settings, over its whole table in a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stallsight.llm import corpus
 from stallsight.llm.decontamination import flag_contaminated
 from stallsight.llm.filter_audit import audit_standard_filters
+from stallsight.llm.hard_negatives import mine_hard_negatives
 from stallsight.llm.host_rules import judge_documents
 from stallsight.llm.language_model import fit_masked_model, score_pseudo_likelihood
 from stallsight.llm.license_rules import BASE_RULES, RULES
@@ -102,6 +103,11 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "similarity", "leaked_items")
 
 
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Per anchor in ``embeddings`` and each of its 5 positives: the 5 rows of other labels that score just below it."""
+    return mine_hard_negatives(corpus.read(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
 def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, order of five common filters and step: what is kept, removed, removed twice over and lost."""
     return audit_standard_filters(_documents(spark, data_dir), corpus.read(spark, data_dir, "labels"))

@@ -96,3 +96,31 @@ counted as (
 select *, (sum(removed) over (partition by part, filter_order[step]))::bigint as shapley, filter_order[step] as "filter"
 from counted
 """
+
+
+def hard_negatives_sql(table: str) -> str:
+    """Every hundredth row of a table of labelled vectors, scored against all others."""
+    return f"""
+    with vectors as (
+        select vec_id, label, [floor(256 * value::double) for value in embedding] as vector from {table}
+        where label is not null and len(list_filter(embedding, lambda value: isfinite(value))) = len(embedding)
+    ),
+    scored as (
+        select anchor.vec_id as anchor_id, other.vec_id, anchor.label = other.label as alike,
+            list_dot_product(anchor.vector, other.vector)::bigint as score
+        from vectors anchor join vectors other on anchor.vec_id <> other.vec_id where anchor.vec_id % 100 = 0
+    ),
+    positives as (
+        select anchor_id, vec_id as positive_id, score as positive_score from scored where alike
+        qualify row_number() over (partition by anchor_id order by score desc, vec_id) <= 5
+    )
+    select anchor_id, positive_id,
+        (row_number() over (partition by anchor_id, positive_id order by score desc, vec_id))::integer as rank,
+        vec_id as negative_id, positive_score, score as negative_score
+    from positives join scored using (anchor_id)
+    where not alike and 100 * score between 80 * positive_score and 100 * positive_score
+    qualify rank <= 5
+    """
+
+
+HARD_NEGATIVES_SQL = hard_negatives_sql("embeddings")

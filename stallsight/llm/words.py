@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from stallsight.functions.arrays import offsets_of, ranges
+
 # Tasks work on about this much text at a time, which bounds their memory.
 BLOCK_BYTES = 2 << 20
 
@@ -58,8 +60,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        return hashes_of(self.vocabulary)[self.codes]
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For every run of ``width`` words inside one text: that text's number, and the run's start in ``codes``."""
@@ -67,6 +68,12 @@ class Words:
         return np.repeat(np.arange(len(per_text)), per_text), ranges(self.offsets[:-1], per_text)
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each value of a string or binary column."""
+    spellings = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column in a row, and the offsets of its values there."""
     values = values.cast(pa.large_binary())
@@ -81,17 +88,6 @@ def from_bytes(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    """Where consecutive runs of these lengths start, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of several runs, one run after another."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
-
-
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each of the runs that ``offsets`` cut all ``values`` into; 0 for an empty run."""
     sums = np.zeros(len(offsets) - 1, np.float64 if values.dtype.kind == "f" else np.int64)
