@@ -5,26 +5,28 @@ a row as a window, with blocks as long as still puts a whole window inside any c
 Items are fingerprinted from both ends at every offset within a block, so wherever a verbatim copy
 stands, its first and its last whole window are at distance 0. An edit in the middle can spoil both,
 so an item is also listed by all its windows of the next smaller class, at half the radius.
+An item too short for any class is a single shingle, whose hash is its fingerprint.
 
 Lookup. A fingerprint has 60 bits and is cut into ``radius // 2 + 1`` parts. Two fingerprints within
 the radius differ by at most one bit in some part, and the index lists each part of an item's window
 as it is and with each bit flipped (Norouzi et al., 2012). So an equi-join finds all such pairs.
 
-Verification. A hit tells where the item would stand. That passage is compared with the item exactly,
-by word shingles that weigh less the more items have them, as a shared prompt does.
+Verification. Hits tell around which words an item could stand. There every passage is compared with
+whole items exactly, by word shingles that weigh less the more items have them, as a shared prompt does.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallsight.llm.corpus import identified, with_results
 from stallsight.llm.expressions import indices
-from stallsight.workspace import materialize
+from stallsight.operators.joins import lookup_join
+from stallsight.workspace import Sized, materialize, sized
 
 FINGERPRINT_BITS = 60
 WINDOW_BLOCKS = 4
@@ -32,9 +34,11 @@ WINDOW_BLOCKS = 4
 BLOCK_SIZES = (1, 2, 4, 8)
 # Words of up to this many bytes are everywhere and would make all windows alike, so they are hashed with the next.
 SHORT_WORD_BYTES = 4
-# A longer item is searched for in sections, any of which counts as a leak.
-SECTION_WORDS = 128
 
+# Scripts that are written without blanks. The range before them only spares most characters the look-ups.
+_UNSPACED = r"[\u0E00-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]"
+# The weight of a shingle that one item has. Whole numbers add up to the same in any order.
+_FULL_WEIGHT = 10**9
 _PUNCTUATION = r"[^a-z \p{L}\p{M}\p{N}]+ ?"
 _LOW_BIT_OF_NIBBLES = 0x0111111111111111
 _LOW_NIBBLE_OF_BYTES = 0x0F0F0F0F0F0F0F0F
@@ -45,15 +49,16 @@ _LOW_BIT_OF_BYTES = 0x0101010101010101
 class Matching:
     """When a passage is a leak of an item.
 
-    One of its windows is within ``radius`` bits of one of the item's, or a smaller window within half of that,
-    and it contains ``threshold`` or more, by weight, of the item's shingles of ``shingle_words`` words. At most
-    about ``max_index_rows`` are broadcast at once, some 800 for each item; a larger benchmark takes several
-    passes over the corpus.
+    The passage is at most ``stretch`` times as long as the item and contains ``threshold`` or more, by weight, of
+    the whole item's shingles of ``shingle_words`` words. It is examined if one of its windows is within ``radius``
+    bits of an item's, or a smaller window within half of that. At most about ``max_index_rows`` are broadcast
+    at once, some 800 for each item. A larger index probes the stored fingerprints part by part.
     """
 
     radius: int = 9
     shingle_words: int = 5
     threshold: float = 0.8
+    stretch: int = 2
     max_index_rows: int = 2_000_000
 
     def parts(self) -> list[tuple[int, int]]:
@@ -66,30 +71,46 @@ class Matching:
 def find_leaks(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per ``doc_id`` and ``item_id`` found in it: the best passage's ``similarity``, and its ``first_word`` in common.
 
-    Words are runs of letters and digits in lower case, so case and punctuation make no difference.
-    Items of ``benchmark`` (``item_id``, ``text``) that are null or shorter than a shingle are ignored:
-    so few words prove nothing. Null and empty documents contain no leak.
+    Words are runs of letters and digits in lower case, so case and punctuation make no difference. In scripts
+    without blanks each character is a word. Items of ``benchmark`` (``item_id``, ``text``) of any length are
+    searched, except the ``unsearchable_items``. Of equally good passages the first counts. Null and empty
+    documents contain no leak. No ``doc_id`` may occur twice.
     """
-    sections = item_sections(benchmark, matching.shingle_words)
-    items = materialize(item_windows(sections, matching.radius))
-    index_rows, sizes = _index(items, matching).agg(F.count("*"), F.sort_array(F.collect_set("block"))).first()
-    passes = max(math.ceil(index_rows / matching.max_index_rows), 1)
+    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).distinct()
+    items = items.withColumns({"item": F.xxhash64("item_id", "words"), "length": F.array_size("words")})
+    items = materialize(items.where(F.col("length") > 0))
+    reach = F.max(F.col("length") * matching.stretch).alias("reach")
+    listed = item_windows(items, matching.radius).groupBy("block", "fingerprint")
+    listed = materialize(listed.agg(F.max("radius").alias("radius"), reach))
+    index_rows, classes = _index(listed, matching).agg(F.count("*"), F.sort_array(F.collect_set("block"))).first()
 
+    passes = max(math.ceil(index_rows / matching.max_index_rows), 1)
+    windows = document_windows(documents, classes or BLOCK_SIZES[-1:])
+    windows = materialize(windows) if passes > 1 else windows
     found = []
     for number in range(passes):
-        in_pass = F.pmod("section", F.lit(passes)) == number
-        hits = near_windows(document_windows(documents, sizes or BLOCK_SIZES[-1:]), items.where(in_pass), matching)
-        found.append(materialize(_verified(hits, sections.where(in_pass), matching)))
-    leaks = reduce(lambda some, more: some.union(more), found).where(F.col("similarity") >= matching.threshold)
+        hits = near_windows(windows, listed.where(F.pmod("fingerprint", F.lit(passes)) == number), matching)
+        around = hits.selectExpr("doc_id", "greatest(start - reach, 0) as begin", "start + reach as stop")
+        found.append(materialize(_enclosing(around)))
+    suspects = _enclosing(reduce(lambda some, more: some.union(more), found))
+
+    texts = lookup_join(documents.select("doc_id", "text"), suspects, ["doc_id"])
+    leaks = _similarities(texts, item_shingles(items, matching)).where(F.col("similarity") >= matching.threshold)
     merit = F.struct("similarity", (-F.col("first_word")).alias("earliness"))
     best = leaks.groupBy("doc_id", "item_id").agg(F.max(merit).alias("best"))
     return best.select("doc_id", "item_id", "best.similarity", (-F.col("best.earliness")).alias("first_word"))
 
 
+def unsearchable_items(benchmark: DataFrame) -> DataFrame:
+    """The items that no document is searched for: those without any letter or digit."""
+    return benchmark.where(F.array_size(_words(F.col("text"))) == 0)
+
+
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``contaminated``, the sorted ``leaked_items`` and their highest ``similarity``; none and 0 if clean.
 
-    Takes one row per ``doc_id``.
+    Rows without an id are left out, and of rows that share an id the one with the greatest text counts. Columns named
+    like the results are replaced. An empty table gives no rows, and under an empty benchmark all are clean.
     """
     documents = identified(documents)
     summary = find_leaks(documents, benchmark, matching).groupBy("doc_id").agg(
@@ -105,46 +126,64 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The documents without a leak, with all their columns. Takes one row per ``doc_id``."""
+    """The documents without a leak, with all their columns. Rows count as in ``flag_contaminated``."""
     documents = identified(documents)
     return documents.join(find_leaks(documents, benchmark, matching).select("doc_id"), "doc_id", "anti")
 
 
-def document_windows(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Per window of each class: ``doc_id``, all its ``words``, the ``block`` size, ``start`` and ``fingerprint``."""
-    words = documents.select("doc_id", _words(F.col("text")).alias("words"))
-    counted = words.withColumn("classes", _votes_by_class(sizes))
-    # With an inner generator, Spark would compute the votes a second time just to see that there are some.
-    classes = counted.select("doc_id", "words", F.inline_outer("classes"))
-    windows = classes.withColumn("first", F.explode(indices(F.array_size("votes") - WINDOW_BLOCKS + 1)))
-    return _with_fingerprint(windows, "doc_id", "words", "block", (F.col("first") * F.col("block")).alias("start"))
+def document_windows(documents: DataFrame, classes: Sequence[int]) -> DataFrame:
+    """Per window of each class: ``doc_id``, the class as ``block``, its ``start`` and its ``fingerprint``.
 
-
-def item_windows(sections: DataFrame, radius: int) -> DataFrame:
-    """Per window of a ``section`` of this ``length``: its ``offset``, ``block``, ``radius`` and ``fingerprint``."""
+    A class is one of the ``BLOCK_SIZES``, or the largest of them plus the length of an item that is too short for any.
+    """
+    words, kinds = documents.select("doc_id", _words(F.col("text")).alias("words")), []
+    if sizes := [block for block in classes if block in BLOCK_SIZES]:
+        # With an inner generator, Spark would compute the votes a second time just to see that there are some.
+        counted = words.withColumn("classes", _votes_by_class(sizes)).select("doc_id", F.inline_outer("classes"))
+        windows = counted.withColumn("first", F.explode(indices(F.array_size("votes") - WINDOW_BLOCKS + 1)))
+        kinds.append(_with_fingerprint(windows, "doc_id", "block", (F.col("first") * F.col("block")).alias("start")))
+    if lengths := [block - max(BLOCK_SIZES) for block in classes if block not in BLOCK_SIZES]:
+        runs = _with_shingles(words.withColumn("width", F.explode(F.lit(lengths))))
+        kinds.append(runs.select("doc_id", "start", *_as_single_shingle()))
+    return reduce(lambda some, more: some.unionByName(more), kinds)
+
+
+def item_windows(items: DataFrame, radius: int) -> DataFrame:
+    """Per window of an item of this ``length``: its class as ``block``, its ``radius`` and its ``fingerprint``."""
+    length = F.col("length")
+    short = _with_shingles(items.where(length <= WINDOW_BLOCKS).withColumn("width", length))
+    block = F.greatest(*(F.when(length >= (WINDOW_BLOCKS + 1) * size, size) for size in BLOCK_SIZES))
+    items = items.where(length > WINDOW_BLOCKS).withColumn("block", block)
     width = WINDOW_BLOCKS * F.col("block") + 1
     from_start = indices(F.col("block"))
     from_end = F.transform(from_start, lambda offset: F.col("length") - width - offset)
     at_ends = F.explode(F.array_union(from_start, from_end)).alias("offset")
-    ends = sections.select("*", at_ends, F.lit(radius).alias("radius"))
+    ends = items.select("*", at_ends, F.lit(radius).alias("radius"))
     # Blocks of one word would double the work on every document, for items that no edit leaves similar enough.
-    halved = sections.withColumn("block", F.expr("if(block > 2, shiftright(block, 1), block)"))
+    halved = items.withColumn("block", F.expr("if(block > 2, shiftright(block, 1), block)"))
     everywhere = F.explode(indices(F.col("length") - width + 1)).alias("offset")
     windows = ends.unionByName(halved.select("*", everywhere, F.lit(radius // 2).alias("radius")))
     own_class = F.filter(_votes_by_class(BLOCK_SIZES), lambda one: one["block"] == F.col("block"))[0]
     counted = windows.withColumn("words", F.slice("words", F.col("offset") + 1, width))
     counted = counted.withColumns({"votes": own_class["votes"], "first": F.lit(0)})
-    return _with_fingerprint(counted, "section", "offset", "length", "block", "radius")
+    whole = short.select("length", F.lit(0).alias("radius"), *_as_single_shingle())
+    return _with_fingerprint(counted, "length", "block", "radius").unionByName(whole)
 
 
 def _words(text: Column) -> Column:
     spaced = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _PUNCTUATION, " ")
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(F.regexp_replace(spaced, _UNSPACED, " $0 "), " "), "")
+
 
+def _with_shingles(rows: DataFrame) -> DataFrame:
+    """Replace ``words`` by the ``start`` and the hashed ``shingle`` of each run of ``width`` of them."""
+    starts = rows.withColumn("start", F.explode(indices(F.array_size("words") - F.col("width") + 1)))
+    return starts.withColumn("shingle", F.xxhash64(F.slice("words", F.col("start") + 1, "width"))).drop("words")
 
-def _shingles(words: Column, width: int) -> Column:
-    starts = indices(F.array_size(words) - width + 1)
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start + 1, width), " "))
+
+def _as_single_shingle() -> list[Column]:
+    fingerprint = F.col("shingle").bitwiseAND((1 << FINGERPRINT_BITS) - 1)
+    return [(F.col("width") + max(BLOCK_SIZES)).alias("block"), fingerprint.alias("fingerprint")]
 
 
 def _votes_by_class(sizes: Sequence[int]) -> Column:
@@ -205,8 +244,7 @@ def _index(items: DataFrame, matching: Matching) -> DataFrame:
 
 def near_windows(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Each pair of a document's window and an item's window of the same class within that one's ``radius``, once."""
-    own = F.col("fingerprint").alias("item_fingerprint")
-    index = _index(items, matching).select("key", own, "radius", "section", "offset", "length")
+    index = _index(items, matching).withColumnRenamed("fingerprint", "item_fingerprint").drop("block")
     # Sorted, the entries of a key lie side by side in the executors' memory, which makes probing far cheaper.
     index = materialize(index.orderBy("key"))
     probes = windows.select("*", _part_keys(matching, flips=False))
@@ -219,40 +257,49 @@ def near_windows(windows: DataFrame, items: DataFrame, matching: Matching) -> Da
     return probes.join(F.broadcast(index), "key").where(is_near)
 
 
-def _verified(hits: DataFrame, sections: DataFrame, matching: Matching) -> DataFrame:
-    """How much of its item each hit's passage contains, given some room on both sides for inserted words."""
-    room = F.shiftright("length", 3)
-    begin = F.greatest(F.col("start") - F.col("offset") - room, F.lit(0))
-    passage = F.slice("words", begin + 1, F.col("length") + 2 * room)
-    passages = hits.select("doc_id", "section", begin.alias("begin"), passage.alias("passage"))
-    passages = passages.withColumn("passage", _shingles(F.col("passage"), matching.shingle_words))
-    compared = passages.join(F.broadcast(sections.select("section", "item_id", "weights")), "section")
-
-    weights = F.col("weights")
-    shared = F.array_intersect("passage", F.map_keys(weights))
-    found = F.aggregate(shared, F.lit(0.0), lambda total, shingle: total + weights[shingle])
-    whole = F.aggregate(F.map_values(weights), F.lit(0.0), lambda total, weight: total + weight)
-    first_word = (F.col("begin") + F.array_position("passage", F.get(shared, 0)) - 1).alias("first_word")
-    return compared.select("doc_id", "item_id", first_word, F.round(found / whole, 9).alias("similarity"))
-
-
-def item_sections(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Per ``section``: ``item_id``, its ``words``, their ``length``, ``block`` size and shingle ``weights``."""
-    items = benchmark.select("item_id", _words(F.col("text")).alias("words"))
-    size = F.array_size("words").cast("bigint")
-    count = F.ceil(size / SECTION_WORDS)
-    begin, end = (F.floor(size * (F.col("number") + step) / count).cast("int") for step in (0, 1))
-    cut = items.select("*", F.explode(indices(count)).alias("number"))
-    cut = cut.select("item_id", F.slice("words", begin + 1, end - begin).alias("words")).distinct()
-    length = F.array_size("words")
-    block = F.greatest(*(F.when(length >= (WINDOW_BLOCKS + 1) * block, block) for block in BLOCK_SIZES))
-    sections = cut.where(length >= max(shingle_words, WINDOW_BLOCKS + 1)).withColumns(
-        {"section": F.xxhash64("item_id", "words"), "length": length, "block": block}
-    )
+def item_shingles(items: DataFrame, matching: Matching) -> Sized:
+    """Per ``item`` and distinct ``shingle``: its ``weight``, the ``total``, and how many ``starts`` a passage has.
 
-    shingles = F.array_distinct(_shingles(F.col("words"), shingle_words))
-    uses = sections.select("section", F.explode(shingles).alias("shingle"))
-    rarity = uses.groupBy("shingle").agg((1 / F.sqrt(F.count("*"))).alias("weight"))
-    entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("shingle", "weight"))))
-    weighted = uses.join(rarity, "shingle").groupBy("section").agg(entries.alias("weights"))
-    return materialize(sections.join(weighted, "section"))
+    The heaviest shingles are ``telltale``: a passage that has none of them falls short of the threshold.
+    """
+    uses = _with_shingles(items.withColumn("width", F.least("length", F.lit(matching.shingle_words))))
+    starts = (F.col("length") * matching.stretch - F.col("width") + 1).alias("starts")
+    uses = uses.select("item", "item_id", "width", starts, "shingle").distinct()
+    rarity = uses.groupBy("shingle").agg(F.ceil(_FULL_WEIGHT / F.sqrt(F.count("*"))).alias("weight"))
+    item = Window.partitionBy("item")
+    heavier = F.sum("weight").over(item.orderBy(F.desc("weight"), "shingle")) - F.col("weight")
+    weighted = uses.join(rarity, "shingle").withColumn("total", F.sum("weight").over(item))
+    return sized(weighted.withColumn("telltale", _share(F.col("total") - heavier) >= matching.threshold))
+
+
+def _enclosing(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id").agg(F.min("begin").alias("begin"), F.max("stop").alias("stop"))
+
+
+def _share(weight: Column) -> Column:
+    return F.round(weight / F.col("total"), 9)
+
+
+def _similarities(texts: DataFrame, shingles: Sized) -> DataFrame:
+    """The ``similarity`` of each passage between ``begin`` and ``stop`` that starts, at ``first_word``, with a match.
+
+    As a passage slides along, a match counts from when it is inside and no earlier copy of its shingle is,
+    until the passage starts beyond it. A running sum over these two moments weighs all passages at once.
+    """
+    widths = [width for (width,) in shingles.frame.select("width").distinct().collect()] or [1]
+    words = F.slice(_words(F.col("text")), F.col("begin") + 1, F.col("stop") - F.col("begin")).alias("words")
+    runs = _with_shingles(texts.select("doc_id", "begin", words).withColumn("width", F.explode(F.lit(widths))))
+    runs = runs.select("doc_id", "shingle", (F.col("begin") + F.col("start")).alias("place"))
+    matches = materialize(lookup_join(runs, shingles.select("shingle"), ["shingle"], "semi"))
+    telltales = replace(shingles, frame=shingles.frame.where("telltale").select("shingle", "item"))
+    pairs = lookup_join(matches, telltales, ["shingle"]).select("doc_id", "item").distinct()
+    shared = lookup_join(pairs, shingles, ["item"]).join(matches, ["doc_id", "shingle"]).repartition("doc_id", "item")
+
+    place, weight = F.col("place"), F.col("weight")
+    earlier = F.lag(place).over(Window.partitionBy("doc_id", "item", "shingle").orderBy(place))
+    shared = shared.withColumn("entry", F.greatest(earlier, place - F.col("starts")) + 1)
+    moments = shared.select("*", F.stack(F.lit(2), "entry", weight, place, -weight).alias("moment", "change"))
+    in_order = Window.partitionBy("doc_id", "item").orderBy("moment", F.desc("change"))
+    similarity = _share(F.sum("change").over(in_order) + weight).alias("similarity")
+    weighed = moments.select("doc_id", "item_id", place.alias("first_word"), "change", similarity)
+    return weighed.where(F.col("change") < 0)
