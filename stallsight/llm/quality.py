@@ -3,26 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stallsight.functions.arrays import from_matrix
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.llm.corpus import with_fields
-from stallsight.llm.expressions import draw
 from stallsight.llm.supervision import FOLDS, Calibration, labelled_sample
 from stallsight.llm.words import blocks, per_text
 
 _LEVEL = 3
 # The trainer picks segments of this many bytes by the substrings of that many bytes they cover.
 _SEGMENT_BYTES, _MATCH_BYTES = 64, 6
-_MEASUREMENTS = 4
+# A dictionary helps only until a text has a history of its own, so texts are cut into chunks of about this size.
+_CHUNK_BYTES = 2048
+# Differences are taken as if every text had this many more bytes, so that one byte cannot decide a short one.
+_PADDING_BYTES = 200
+# A text is never called good on less than this share of the evidence that the median good text has.
+_LEAST_EVIDENCE = 0.05
 
 
 @dataclass(frozen=True)
@@ -33,27 +37,30 @@ class Dictionaries:
     good: bytes
 
     @classmethod
-    def train(cls, excerpts: pa.Table, size: int) -> Dictionaries:
-        """Train both on the ``excerpt`` column, by ``label``."""
-        by_label = (excerpts.filter(pc.field("label") == label)["excerpt"].to_pylist() for label in (0, 1))
-        return cls(*(_dictionary(samples, size) for samples in by_label))
+    def train(cls, sample: pa.Table, size: int) -> Dictionaries:
+        """Train both on all chunks of the ``text`` column, by ``label``."""
+        by_label = (_contents(sample.filter(pc.field("label") == label)["text"]) for label in (0, 1))
+        return cls(*(_dictionary([part for text in texts for part in chunks(text)], size) for texts in by_label))
 
     def measure(self, texts: pa.Array) -> np.ndarray:
-        """Per text: the normalised difference of its two compressed sizes, and three values that qualify it.
-
-        The difference is positive if the good dictionary does better. It says little about a text so
-        repetitive that it needs no dictionary, and fades with length, so the compression ratio, its
-        logarithm and the logarithm of the length go with it.
-        """
-        contents = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-        bad, good = (_compressed_sizes(contents, dictionary) for dictionary in (self.bad, self.good))
-        plain = np.maximum([len(content) for content in contents], good)
-        return np.column_stack([(bad - good) / (bad + good), good / plain, np.log(good / plain), np.log(plain)])
+        """Per text: the bytes that the good dictionary saves over the bad one per byte, and its compression ratio."""
+        bad, good = (
+            zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
+            for dictionary in (self.bad, self.good)
+        )
+        measured = np.empty((len(texts), 2))
+        for row, content in zip(measured, _contents(texts)):
+            saved = sum(len(bad(part)) - len(good(part)) for part in chunks(content))
+            row[:] = saved / (len(content) + _PADDING_BYTES), len(good(content)) / max(len(content), 1)
+        return measured
 
 
 @dataclass(frozen=True)
 class QualityModel:
+    """``usual_ratio`` is the compression ratio of the median good text."""
+
     dictionaries: Dictionaries
+    usual_ratio: float
     calibration: Calibration
 
 
@@ -62,22 +69,18 @@ def fit_quality(
     labels: DataFrame,
     label: str = "quality",
     max_rows: int = 8_000,
-    excerpt_chars: int = 1_500,
     dictionary_bytes: int = 4_096,
     seed: int = DEFAULT_SEED,
 ) -> QualityModel:
-    """Learn from a sample of at most ``max_rows`` labelled documents, label 1 being good.
+    """Learn from the whole texts of a sample of at most ``max_rows`` labelled documents, label 1 being good.
 
-    The dictionaries are trained on a random excerpt of each, and calibrated on the whole texts. Small
-    dictionaries do best: they hold what marks a class and have no room for boilerplate that is in both.
+    Small dictionaries do best: they hold what marks a class and have no room for boilerplate that is in both.
     Without any usable label, every text gets the same high score.
     """
     sample = labelled_sample(documents, labels, label, max_rows, seed)
-    start = F.floor(draw(seed + 1, "doc_id") * F.greatest(F.length("text") - excerpt_chars, F.lit(0))).cast("int") + 1
-    excerpt = F.substring("text", start, excerpt_chars).cast("binary").alias("excerpt")
-    excerpts = sample.select("doc_id", "label", "fold", excerpt).toArrow().sort_by("doc_id")
+    texts = sample.toArrow().sort_by("doc_id")
     *without_fold, dictionaries = (
-        Dictionaries.train(excerpts.filter(pc.field("fold") != fold), dictionary_bytes) for fold in range(FOLDS + 1)
+        Dictionaries.train(texts.filter(pc.field("fold") != fold), dictionary_bytes) for fold in range(FOLDS + 1)
     )
 
     def measure_unseen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,24 +92,49 @@ def fit_quality(
 
     measured = sample.mapInArrow(measure_unseen, "doc_id bigint, label int, values array<double>")
     measured = measured.toArrow().sort_by("doc_id")
-    values = pc.list_flatten(measured["values"]).to_numpy().reshape(-1, _MEASUREMENTS)
-    return QualityModel(dictionaries, Calibration.fit(values, measured["label"].to_numpy(), default=0.9))
+    values, truth = pc.list_flatten(measured["values"]).to_numpy().reshape(-1, 2), measured["label"].to_numpy()
+    usual_ratio = float(np.median(values[truth == 1, 1])) if truth.any() else 1.0
+    return QualityModel(dictionaries, usual_ratio, _calibration(_evidence(values, usual_ratio), truth))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``score``, the probability that the text is good, and the ``size_difference`` behind it, from -1 to 1.
+    """Add ``score``, the probability that the text is good, and the ``size_difference`` behind it.
 
-    Every row is scored by its whole text alone. Null and empty texts have a difference of 0 and get the
-    score that the calibration gives to that.
+    Every row, repeated or not, is scored by its whole text alone. A text that neither dictionary packs better,
+    such as a null, empty or random one, scores below 0.5 once the model has learned anything. An empty table
+    gives no rows. Columns named like the results are replaced.
     """
 
     def measure(texts: pa.Array) -> list:
         values = model.dictionaries.measure(texts)
-        return [model.calibration(values), values[:, 0]]
+        return [model.calibration(_evidence(values, model.usual_ratio)), values[:, 0]]
 
     return with_fields(documents, per_text(measure, "score double, size_difference double"))
 
 
+def chunks(content: bytes) -> list[bytes]:
+    """A whole text in equal parts of about the size that is compressed at once."""
+    count = max(round(len(content) / _CHUNK_BYTES), 1)
+    return [content[start:stop] for start, stop in pairwise(len(content) * cut // count for cut in range(count + 1))]
+
+
+def _evidence(measured: np.ndarray, usual_ratio: float) -> np.ndarray:
+    """The size difference, scaled down for a text that packs unusually well: its repeats count the same words again."""
+    return measured[:, :1] * np.minimum(measured[:, 1:] / usual_ratio, 1) ** 2
+
+
+def _calibration(evidence: np.ndarray, truth: np.ndarray) -> Calibration:
+    curve = Calibration.fit(evidence, truth, default=0.9)
+    if curve.weights[0] <= 0:
+        return curve
+    least = _LEAST_EVIDENCE * np.median(evidence[truth == 1])
+    return replace(curve, bias=min(curve.bias, -curve.weights[0] * least)) if least > 0 else curve
+
+
+def _contents(texts: pa.Array) -> list[bytes]:
+    return texts.fill_null("").cast(pa.large_binary()).to_pylist()
+
+
 def _dictionary(samples: list[bytes], size: int) -> bytes:
     try:
         trained = zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL)
@@ -114,8 +142,3 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         # The trainer refuses a handful of samples; these serve as a dictionary just as they are.
         return b"\n".join(samples)[:size]
     return trained.as_bytes()
-
-
-def _compressed_sizes(contents: list[bytes], dictionary: bytes) -> np.ndarray:
-    compressor = zstandard.ZstdCompressor(_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
-    return np.array([len(compressor.compress(content)) for content in contents], np.float64)
