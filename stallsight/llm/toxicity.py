@@ -1,7 +1,7 @@
 """Toxic passages as maximal-scoring segments over token log-odds.
 
-1. Tokens and their stems are counted per class in Spark. Those that clearly lean toxic become cues,
-   weighted by their log-odds under a Dirichlet prior. Every other token has a small negative score.
+1. Tokens and their stems, the cues, are counted per class in Spark. Each gets its log-odds under a mixture
+   of Dirichlet priors, and all are shifted down alike so that clean text has a negative mean.
 2. The scan of Ruzzo and Tompa (1999) finds all maximal-scoring segments of a text in linear time.
 3. In clean text, segment scores follow an extreme-value law (Karlin and Altschul, 1990). It is fitted
    to clean texts, tells which segments are significant, and adds them up to a document's evidence.
@@ -28,13 +28,12 @@ from stallsight.workspace import materialize
 
 # Beginnings of these lengths stand in for the forms of a word that the labelled texts lack.
 STEM_LENGTHS = (3, 4, 6)
-# The score of a token that is no cue. Over a hundred of them outweigh a strong cue and so end a passage.
-PLAIN_TOKEN_SCORE = -0.05
+# Taken off all log-odds. It outweighs the mild lean of a language or topic, and a dozen plain tokens end a passage.
+SHIFT = 0.5
+# Weight and pseudo-counts of each prior; both split their counts like all tokens between the classes.
+# Nearly every token stays close to that split, and a few may take any other.
+PRIORS = ((0.9999, 2000.0), (0.0001, 1.0))
 
-# The Dirichlet prior gives each cue this many pseudo-counts, split like all tokens between the classes.
-_PRIOR_COUNT = 1.0
-_MIN_LOG_ODDS = 2.5
-_MIN_LOG_LIKELIHOOD_RATIO = 9.0
 # Densities are taken as if every text had this many more words, so that one cue cannot fill a short one.
 _PADDING_WORDS = 50
 _COUNTS = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(FOLDS)]
@@ -60,17 +59,21 @@ class Lexicon:
 
     @classmethod
     def from_counts(cls, cues: pa.Array, clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> Lexicon:
-        """Keep the cues that lean toxic both strongly and beyond chance."""
-        rate = (toxic + _PRIOR_COUNT * toxic_share) / (toxic + clean + _PRIOR_COUNT)
-        for_toxic, for_clean = np.log(rate / toxic_share), np.log((1 - rate) / (1 - toxic_share))
-        log_odds = for_toxic - for_clean
-        kept = (log_odds >= _MIN_LOG_ODDS) & (toxic * for_toxic + clean * for_clean >= _MIN_LOG_LIKELIHOOD_RATIO)
-        return cls(cues.filter(kept), log_odds[kept])
+        """Give each cue the mean of its log-odds under the priors, weighted by how well each explains its counts."""
+        log_odds, log_evidence = [], []
+        for weight, strength in PRIORS:
+            for_toxic, for_clean = strength * toxic_share, strength * (1 - toxic_share)
+            log_odds.append(np.log1p(toxic / for_toxic) - np.log1p(clean / for_clean))
+            explained = _log_rising(for_toxic, toxic) + _log_rising(for_clean, clean)
+            log_evidence.append(np.log(weight) + explained - _log_rising(strength, toxic + clean))
+        chances = np.exp(log_evidence - np.logaddexp.reduce(log_evidence))
+        return cls(cues, (chances * log_odds).sum(axis=0).astype(np.float32))
 
     def segments(self, words: Words) -> Segments:
-        """The maximal segments of every text. A token scores as the best of its cues."""
-        weights = np.append(self.log_odds, PLAIN_TOKEN_SCORE)
-        by_word = np.max([weights[positions_in(cues, self.cues)] for cues in _cues(words.vocabulary)], axis=0)
+        """The maximal segments of every text. A token has the log-odds of its most decided cue; 0 if it has none."""
+        places = positions_in(pa.concat_arrays(_cues(words.vocabulary)), self.cues)
+        leanings = np.append(self.log_odds, 0.0)[places].reshape(1 + len(STEM_LENGTHS), len(words.vocabulary))
+        by_word = np.abs(leanings).argmax(axis=0).choose(leanings) - SHIFT
         scores = by_word[words.codes]
         found, counts = [], np.zeros(len(words.counts), np.int64)
         for row in np.flatnonzero(run_sums(scores > 0, words.offsets)):
@@ -121,17 +124,16 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 30_000,
-    max_cues: int = 100_000,
     significance: float = 0.05,
     seed: int = DEFAULT_SEED,
 ) -> ToxicityModel:
-    """Learn at most ``max_cues`` cues from a sample of at most ``max_rows`` labelled documents.
+    """Learn from the whole texts of a sample of at most ``max_rows`` labelled documents.
 
     A passage counts if a clean text of the same length would have one as strong with a chance of
     ``significance`` at most. Without any usable label, every text gets the same low score.
     """
     sample = labelled_sample(documents, labels, label, max_rows, seed)
-    *without_fold, lexicon = _lexicons(sample, max_cues)
+    *without_fold, lexicon = _lexicons(sample)
 
     def unseen_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -156,8 +158,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the text is toxic, and its significant ``passages``.
 
     A passage has ``start`` and ``stop`` (word numbers, ``stop`` exclusive), its summed log-odds as
-    ``score``, and a ``p_value``. Every row is scored by its text alone. A null or empty text has
-    no passage and scores like any other text without a cue.
+    ``score``, and a ``p_value``. Every row, repeated or not, is scored by its whole text alone. A null or empty
+    text scores like any other without a segment, and an empty table gives no rows. Columns named like the results
+    are replaced.
     """
 
     def measure(texts: pa.Array) -> list:
@@ -194,6 +197,11 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, stop, totals[stop] - totals[start]) for start, stop, _ in candidates]
 
 
+def _log_rising(start: float, counts: np.ndarray) -> np.ndarray:
+    """The logarithm of ``start * (start + 1) * ...`` with each of ``counts`` factors."""
+    return np.append(0, np.log(start + np.arange(counts.max(initial=0))).cumsum())[counts]
+
+
 def _cues(vocabulary: pa.Array) -> list[pa.Array]:
     """Each word as a token, in lower case and without punctuation around it, and as each of its stems."""
     tokens = pc.utf8_lower(pc.ascii_trim(vocabulary.cast(pa.string()), string.punctuation))
@@ -218,18 +226,20 @@ def _count_cues(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from summed.rename_columns(["cue", *_COUNTS]).to_batches()
 
 
-def _lexicons(sample: DataFrame, max_cues: int) -> list[Lexicon]:
-    """For each fold the lexicon of the other folds, and last that of the whole sample."""
+def _lexicons(sample: DataFrame) -> list[Lexicon]:
+    """For each fold the lexicon of the other folds, and last that of the whole sample.
+
+    A cue that only one text has tells the priors nothing, and counts like one that none has.
+    """
     partial_counts = sample.mapInArrow(_count_cues, ", ".join(["cue string", *(f"{name} bigint" for name in _COUNTS)]))
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
     counts = materialize(partial_counts.groupBy("cue").agg(*sums))
     totals = np.array(counts.agg(*sums).first()).reshape(2, FOLDS) + 1
 
-    clean, toxic = sum(map(F.col, _COUNTS[:FOLDS])), sum(map(F.col, _COUNTS[FOLDS:]))
-    excess = toxic - clean * float(4 * totals[1].sum() / totals[0].sum())
-    leaning = counts.where((toxic > 1) & (excess > 0)).orderBy(excess.desc(), "cue").limit(max_cues).toArrow()
-    cues = leaning["cue"].cast(pa.string()).combine_chunks()
-    by_fold = np.array([leaning[name].to_numpy() for name in _COUNTS]).reshape(2, FOLDS, len(cues))
+    repeated = counts.where(sum(map(F.col, _COUNTS)) > 1).select("cue", *(F.col(name).cast("int") for name in _COUNTS))
+    repeated = repeated.toArrow()
+    cues = repeated["cue"].cast(pa.string()).combine_chunks()
+    by_fold = np.array([repeated[name].to_numpy() for name in _COUNTS]).reshape(2, FOLDS, len(cues))
 
     lexicons = []
     for left_out in range(FOLDS + 1):

@@ -1,5 +1,8 @@
+import math
 import random
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,7 +11,7 @@ from hypothesis import strategies as st
 
 from stallsight.llm import queries
 from stallsight.llm.supervision import labelled_sample
-from stallsight.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from stallsight.llm.toxicity import PRIORS, SHIFT, fit_toxicity, maximal_segments, score_toxicity
 from stallsight.workspace import local_table
 from tests.llm.samples import awkward_documents, documents, prose, write_corpus
 from tests.support import keyed, load, records, tuples
@@ -37,11 +40,42 @@ def insulting(seed: int) -> str:
     return " ".join(f"{prose(seed * 7 + turn, 20)} {random.Random(seed + turn).choice(INSULTS)}" for turn in range(3))
 
 
+LABELLED = [insulting(number) if number % 10 == 0 else prose(-number, 60) for number in range(400)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [insulting(number) if number % 10 == 0 else prose(-number, 60) for number in range(400)]
     labels = local_table(spark, [(number, int(number % 10 == 0)) for number in range(400)], LABELS)
-    return fit_toxicity(documents(spark, texts), labels)
+    return fit_toxicity(documents(spark, LABELLED), labels)
+
+
+def test_passages_equal_those_from_plain_counts_and_all_segments(spark, model):
+    def cues(word: str) -> list[tuple]:
+        token = word.strip(string.punctuation).lower()
+        return [(token[:length], length) for length in (None, 3, 4, 6)]
+
+    clean, toxic = Counter(), Counter()
+    for number, text in enumerate(LABELLED):
+        (clean if number % 10 else toxic).update(cue for word in set(text.split()) for cue in cues(word))
+    share = (toxic.total() + 4) / (toxic.total() + clean.total() + 8)
+
+    def log_beta(one: float, other: float) -> float:
+        return math.lgamma(one) + math.lgamma(other) - math.lgamma(one + other)
+
+    def log_odds(cue: tuple) -> float:
+        priors = [(weight, strength * share, strength * (1 - share)) for weight, strength in PRIORS]
+        chances = [w * math.exp(log_beta(a + toxic[cue], b + clean[cue]) - log_beta(a, b)) for w, a, b in priors]
+        leanings = [math.log((a + toxic[cue]) / (b + clean[cue]) * b / a) for _, a, b in priors]
+        return np.average(leanings, weights=chances) if toxic[cue] + clean[cue] > 1 else 0.0
+
+    for row in records(score_toxicity(documents(spark, [insulting(1000), f"{insulting(1001)} snerx"]), model)):
+        scores = [max(map(log_odds, cues(word)), key=abs) - SHIFT for word in row["text"].split()]
+        judged = [
+            (*segment, -math.expm1(-model.law.rate * len(scores) * math.exp(-model.law.decay * segment[2])))
+            for segment in best_segments(scores)
+        ]
+        expected = [pytest.approx(segment, rel=1e-3) for segment in judged if segment[3] <= 0.05]
+        assert expected and [tuple(passage.values()) for passage in row["passages"]] == expected
 
 
 def test_every_passage_is_located_even_in_unseen_word_forms(spark, model):
