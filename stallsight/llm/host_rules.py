@@ -61,8 +61,9 @@ def judge_documents(documents: DataFrame, host: Column | str = "source", rules:
 
     A document is kept if it passes the base rules and its host is not rejected. ``host`` is a column or
     an expression such as ``domain("url")``. Documents without a host have no rate and stand on their own.
-    Null and empty texts measure 0 throughout and fail. Takes one row per ``doc_id``, and returns no
-    other input column, so that texts are read once and never shuffled.
+    Null and empty texts measure 0 throughout and fail. An empty table gives no rows.
+    Rows without an id are left out, and of rows that share an id the one with the greatest text counts.
+    No other input column is returned, so that texts are read once and never shuffled.
     """
     host = F.col(host) if isinstance(host, str) else host
     texts = identified(documents).select("doc_id", host.cast("string").alias("host"), "text")

@@ -29,6 +29,7 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     which is the rule's place in ``rules``, a ``label``, a ``confidence`` and ``suppressed``. It is suppressed by
     a longer one that contains it, and, where neither is inside the other, by an overlapping one of an earlier
     rule. Every row is scanned by its text alone. A null or empty text has no detection and confidence 0.
+    Repeated rows stay, an empty table gives no rows, and columns named like the results are replaced.
     """
     lowered = F.translate(F.coalesce("text", F.lit("")), _ALPHABET.upper(), _ALPHABET)
 

@@ -24,7 +24,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = DEFAULT_SEED) -> D
     """Add each piece's ``sequence_id``, gapless from 0, and its ``offset`` in that sequence.
 
     ``pieces`` has one row per ``doc_id`` and ``piece``, with a ``length`` from 1 to ``capacity``; any other
-    length raises ``ValueError``. The seed decides among pieces of equal length.
+    length raises ``ValueError``. The seed decides among pieces of equal length. An empty table gives no rows,
+    and columns named like the results are replaced.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
     keys = materialize(pieces.select(*_KEY, "length"))

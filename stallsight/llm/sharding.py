@@ -21,7 +21,9 @@ def assign_shards(documents: DataFrame, shards: int, stratum: str = "source", se
 
     Row counts of shards differ by one at most. The result depends on ids, strata and the seed alone, so
     equal, empty and null texts are placed like any others. A null stratum is a stratum of its own.
-    Takes one row per ``doc_id``. Only ids are ranked; the other columns are joined on at the end.
+    Rows without an id are left out, and of rows that share an id the one with the greatest text counts.
+    Only ids are ranked; the other columns are joined on at the end, and those named like the results are replaced.
+    An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

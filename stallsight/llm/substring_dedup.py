@@ -36,7 +36,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     ``text`` is replaced by what is left, with its blanks and line breaks as they were. Added are
     ``n_words``, ``n_removed`` and ``removed``: the maximal intervals of word numbers that were cut,
     ``stop`` exclusive. Windows are judged on the input, and repeats inside one document alone stay.
-    Null, empty and short texts come back unchanged. Takes one row per ``doc_id``.
+    Null, empty and short texts come back unchanged. An empty table gives no rows.
+    Rows without an id are left out, and of rows that share an id the one with the greatest text counts.
+    Columns named like the results are replaced.
     """
     documents = identified(documents)
     runs = unused_name(documents)

@@ -50,7 +50,8 @@ def tokenize_into_pieces(
     A document is its ids followed by ``end_id``, so a null or empty text is that id alone. One of more than
     ``capacity`` ids is cut into full pieces after a first one with the remainder. ``token_ids`` holds
     little-endian 32-bit numbers. ``tokenizer_file`` is a ``tokenizers`` JSON file on the submitting machine,
-    by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``. Takes one row per ``doc_id``.
+    by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``. An empty table gives no pieces.
+    Rows without an id are left out, and of rows that share an id the one with the greatest text counts.
     """
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     encoder = ChunkEncoder(definition)
