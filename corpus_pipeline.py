@@ -2,6 +2,7 @@
 
 Each stage takes all that the one before it kept. All but the last return the columns of the
 documents, and every result is stored as Parquet, so a lost executor costs part of one stage at most.
+Every stage turns an empty table into an empty one, and extra columns never clash with its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,17 @@ from stallsight.llm.quality import fit_quality, score_quality
 from stallsight.llm.queries import END_OF_DOCUMENT, GOOD_FROM, SEQUENCE_TOKENS
 from stallsight.llm.substring_dedup import remove_repeated_passages
 from stallsight.llm.tokenization import tokenize_into_pieces
-from stallsight.sources.sinks import write_table
+from stallsight.sources.sinks import read_output, write_table
+from stallsight.sources.stages import Stages
+from stallsight.sources.tables import table_path
 from stallsight.workspace import output_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the compression classifier rejects, having learned from the ``labels`` table.
 
-    Rows are judged by their text alone, a null text as an empty one. Without usable labels all stay.
+    Rows are judged by their text alone, so repeated and null ids stay. Null and empty texts show no sign of being
+    good and go. Without usable labels all rows stay.
     """
     docs = corpus.for_job(docs)
     model = fit_quality(docs, corpus.read(spark, sf_dir, "labels"))
@@ -32,7 +36,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are 80% alike in 5-word shingles, keep the one with the smallest id.
 
-    From here on there is one row per ``doc_id`` and none without an id. Texts without words all stay.
+    From here on there is one row per ``doc_id``, that with the greatest text, and none without an id.
+    Texts without words all stay.
     """
     return drop_near_duplicates(corpus.for_job(docs), Likeness(shingle_words=5, threshold=0.8))
 
@@ -72,11 +77,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` table, storing each result under its stage's name in ``out_dir``."""
+    """Apply all stages to the ``documents`` table, storing each result under its stage's name in ``out_dir``.
+
+    Run again with the same ``out_dir`` and input files, it skips the stages that were finished.
+    """
     out = output_folder(spark, out_dir)
+    stages = Stages(spark, out, [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")])
     docs = corpus.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{out}/{name}")
+        stages.run(name, lambda: write_table(stage(spark, docs, sf_dir), f"{out}/{name}"))
+        docs = read_output(spark, f"{out}/{name}")
     return docs
 
 
