@@ -1,3 +1,7 @@
+import os
+
+import pytest
+
 import corpus_pipeline
 from stallsight.llm.corpus import read
 from stallsight.sources.sinks import read_output
@@ -31,9 +35,23 @@ def test_every_stage_takes_awkward_rows_and_keeps_their_columns(spark, tmp_path)
     for name, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, table, folder)
         assert left.columns == table.columns, name
-        assert set(tuples(left, "doc_id", "score", "removed")) >= {(number, "mine", "mine") for number in range(8)}
+        ids = [None, *range(8), 7, 7] if name == "quality_classifier" else range(8)
+        assert tuples(left, "doc_id", "score", "removed") == [(number, "mine", "mine") for number in ids]
     assert corpus_pipeline.pack_sequences(spark, table, folder).select("doc_id").distinct().count() == 8
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, out, monkeypatch):
+    def stop(spark, docs, folder):
+        raise InterruptedError
+
+    folder, first = write_corpus(tmp_path, documents=[(1, "one"), (2, "two")]), ("first", lambda _, docs, __: docs)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", lambda _, docs, __: docs.where("doc_id = 2"))])
+    assert tuples(corpus_pipeline.run(spark, folder, out), "text") == [("two",)]
+    assert os.listdir(f"{out}/first") == ["v00000001"]
