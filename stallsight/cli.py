@@ -26,6 +26,8 @@ from stallsight.plans import (
 from stallsight.sources.sinks import write_table
 from stallsight.streaming import interactions as interaction_streams
 from stallsight.streaming import pictures as picture_streams
+from stallsight.streaming import searches as search_streams
+from stallsight.streaming import sessions as session_streams
 from stallsight.streaming import training as training_streams
 from stallsight.streaming.runner import Pace
 
@@ -44,7 +46,9 @@ _JOB_MODULES = (
     ranking,
     recommendations,
     picture_streams,
+    search_streams,
     interaction_streams,
+    session_streams,
     training_streams,
 )
 

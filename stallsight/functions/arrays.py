@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,11 @@ def positions_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
+def sum_by_number(numbers: np.ndarray, columns: Iterable[np.ndarray], count: int) -> np.ndarray:
+    """For each of ``count`` numbers, a row with the sums of its entries in the ``columns``, added in their order."""
+    return np.column_stack([np.bincount(numbers, column, count) for column in columns]).astype(np.float64, copy=False)
+
+
 def first_per_row(rows: np.ndarray, costs: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
     """Indices of each row's ``k`` cheapest entries of a sparse matrix, ties to the smaller column."""
     order = np.lexsort((columns, costs, rows))

@@ -157,9 +157,7 @@ class Cosine(InnerProduct):
     _limit = 1.0
 
     def _matrix(self, table: pa.Table) -> np.ndarray:
-        vectors = super()._matrix(table)
-        lengths = np.sqrt(_squared_norms(vectors))
-        return vectors / np.where(lengths > 0, lengths, 1)[:, None]
+        return _unit_vectors(table)
 
 
 class WordMatch:
@@ -169,8 +167,8 @@ class WordMatch:
     ceiling = 0.0
 
     def __init__(self, queries: pa.Table, items: pa.Table):
-        self._query_rows, query_words, self._query_weights = _unit_terms(queries)
-        item_rows, item_words, item_weights = _unit_terms(items)
+        self._query_rows, query_words, self._query_weights = unit_terms(queries)
+        item_rows, item_words, item_weights = unit_terms(items)
         vocabulary = query_words.unique().sort()
         self._query_words = positions_in(query_words, vocabulary)
         self._postings = {
@@ -226,6 +224,48 @@ class PictureAndWords:
         return floor, exact
 
 
+class BestPictureAndWords:
+    """Like ``PictureAndWords``, for pictures that are sorted by ``product_id``. Only a listing's closest one counts."""
+
+    outputs = PictureAndWords.outputs
+    ceiling = np.inf
+    # Pictures whose cosines agree to this many decimals are ties.
+    decimals = 6
+
+    def __init__(self, queries: pa.Table, items: pa.Table):
+        firsts = positions_in(items["product_id"], items["product_id"])
+        self._starts, self._listings = np.unique(firsts, return_inverse=True)
+        self._queries, self._pictures = _unit_vectors(queries), _unit_vectors(items)
+        self._words = WordMatch(queries, items.select(["terms"]).take(self._starts))
+        self.costly = np.zeros(items.num_rows, dtype=bool)
+
+    def sharpen(self) -> bool:
+        return False
+
+    def screen(self, rows: slice) -> tuple[np.ndarray, Exact]:
+        cosines = (self._queries[rows] @ self._pictures.T).clip(-1, 1)
+        highest, count = np.maximum.reduceat(cosines, self._starts, axis=1), len(self._pictures)
+        is_closest = cosines.round(self.decimals) == highest.round(self.decimals)[:, self._listings]
+        closest = np.minimum.reduceat(np.where(is_closest, np.arange(count), count), self._starts, axis=1)
+        words_floor, words_exact = self._words.screen(rows)
+        floor = np.full_like(cosines, np.inf)
+        np.put_along_axis(floor, closest, (words_floor - highest) / 2, axis=1)
+
+        def exact(offsets: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            listings = self._listings[columns]
+            picture, words = highest[offsets, listings], words_exact(offsets, listings)[1]
+            score = (picture + words) / 2
+            return np.stack([-score, picture, words, score])
+
+        return floor, exact
+
+
+def _unit_vectors(table: pa.Table) -> np.ndarray:
+    vectors = to_matrix(table["vector"])
+    lengths = np.sqrt(_squared_norms(vectors))
+    return vectors / np.where(lengths > 0, lengths, 1)[:, None]
+
+
 def _dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right.astype(np.float64, copy=False))
 
@@ -251,7 +291,7 @@ def _first_copies(matrix: np.ndarray) -> np.ndarray:
     return original
 
 
-def _unit_terms(table: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+def unit_terms(table: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Row, word and weight of every term, scaled so that each row has length 1."""
     rows, terms = unnest(table["terms"])
     weights = terms.field("weight").to_numpy()

@@ -95,15 +95,19 @@ def _add_up(
     return pa.Table.from_arrays([*columns, from_matrix(totals)], schema=schema)
 
 
-def _finish_means(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge sorted partial totals batch by batch, holding back only the key that may continue."""
+def merge_totals(
+    partials: DataFrame, keys: Sequence[str], finish: Callable[[pa.Table], np.ndarray] | None = None
+) -> DataFrame:
+    """Add up rows of the ``keys``, any counters and a vector ``total``, which ``finish`` may then turn into another.
+
+    Rows are sorted and merged batch by batch, holding back only the key that may continue.
+    """
     arrow_schema = to_arrow_schema(partials.schema)
 
-    def divided(totals: pa.Table) -> list[pa.RecordBatch]:
-        if not totals.num_rows:
-            return []
-        means = to_matrix(totals["total"]) / totals["members"].to_numpy()[:, None]
-        return pa.Table.from_arrays([*totals.columns[:-1], from_matrix(means)], schema=arrow_schema).to_batches()
+    def finished(totals: pa.Table) -> list[pa.RecordBatch]:
+        if finish and totals.num_rows:
+            totals = pa.Table.from_arrays([*totals.columns[:-1], from_matrix(finish(totals))], schema=arrow_schema)
+        return totals.to_batches()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = arrow_schema.empty_table()
@@ -112,11 +116,27 @@ def _finish_means(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
                 rows = pa.concat_tables([held, pa.table(batch).cast(arrow_schema)])
                 totals = _add_up(rows, keys, to_matrix(rows["total"]), arrow_schema)
                 held = totals.slice(totals.num_rows - 1)
-                yield from divided(totals.slice(0, totals.num_rows - 1))
-        yield from divided(held)
+                yield from finished(totals.slice(0, totals.num_rows - 1))
+        yield from finished(held)
+
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, partials.schema)
+
+
+def _finish_means(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def divided(totals: pa.Table) -> np.ndarray:
+        return to_matrix(totals["total"]) / totals["members"].to_numpy()[:, None]
+
+    return merge_totals(partials, keys, divided).withColumnRenamed("total", "mean")
+
+
+def gram_matrix(rows: DataFrame, vector: str, length: int) -> np.ndarray:
+    """The sum of the outer products of each ``vector`` of materialised rows with itself."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        parts = (to_matrix(batch[vector]).astype(np.float64) for batch in filter(len, batches))
+        return sum((part.T @ part for part in parts), np.zeros((length, length))).ravel()
 
-    ordered = partials.repartition(*keys).sortWithinPartitions(*keys)
-    return ordered.mapInArrow(merge, partials.schema).withColumnRenamed("total", "mean")
+    return sum_over_partitions(rows.select(vector), rows.rdd.getNumPartitions(), length**2, products).reshape(length, -1)
 
 
 def sum_over_partitions(

@@ -1,11 +1,14 @@
-"""Approximate search in an inverted file: a query is compared only with the vectors of its nearest cells."""
+"""Approximate search in a stored inverted file: a query is compared only with the vectors of its nearest cells."""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,73 +20,127 @@ from stallsight.functions.measures import SquaredDistance
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.selection import Pairs, best_of, closest_pairs, no_pairs
 from stallsight.functions.vectors import array_literal
-from stallsight.operators.cells import nearest_cells, rough_cells
+from stallsight.operators.cells import nearest_cells, sampled_cells, with_cell
 from stallsight.operators.joins import lookup_join
+from stallsight.operators.pair_distances import pair_distances
+from stallsight.operators.quantization import Quantizer
 from stallsight.operators.ranking import count_by_number, top_k
 from stallsight.operators.search import NEIGHBORS, TileSearch, as_items, search_in_place, should_travel
 from stallsight.operators.tiles import reduce_tiles
-from stallsight.sources.files import exists
-from stallsight.sources.sinks import current_version, new_version
-from stallsight.workspace import Sized, local_table, materialize, sized
+from stallsight.sources import files
+from stallsight.sources.sinks import Partitions, current_version, is_stored, new_version
+from stallsight.workspace import Sized, local_table, materialize, output_folder, sized
 
 # Vectors, and at most as many queries, that one task works on.
 SHARD_ROWS = 28_000
 MIN_QUERIES_PER_TILE = 128
+# A search by codes measures the true distances of this many candidates for every row of its answer.
+CANDIDATES_PER_ANSWER = 4
 
 _PROBES_PER_ROOT_CELL = 1.3
 _FILES_PER_SHARD = 8
-# Copies are looked for if a cell has this many times the average size, and more than this many vectors.
-_CROWDED, _FEW_VECTORS = 4, 100
+# A vector that more images than this share is laid out only once.
+_FEW_COPIES = 32
+_VECTOR = "image_id string, digest bigint, code binary, embedding array<float>, cell int, shard int"
+_COPY = "image_id string, digest bigint"
+
+
+class Slice(NamedTuple):
+    """So many ``rows`` of a ``cell`` lie in a ``shard``."""
+
+    cell: int
+    shard: int
+    rows: int
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """``vectors`` laid out cell after cell in equal shards, and the ``centres`` with the shards each cell spans.
+    """Vectors laid out cell after cell in equal ``shards``, with the cells' ``centres`` and their ``slices``.
 
-    A cell of any size is simply continued in the next shard, so crowded cells make no large task.
-    Where copies of a vector crowd a cell, it is laid out once, under its ``first_id``, and ``copies``
-    holds every other ``image_id`` that has it.
+    A cell of any size is simply continued in the next shard, so crowded cells make no large task. Of the images that
+    share a much-copied vector one is laid out, and ``copies`` lists the others under that vector's ``digest``.
+    With a ``quantizer`` every vector has a ``code`` beside it, and searches scan the codes in place of the vectors.
     """
 
-    vectors: DataFrame
+    shards: Partitions
     centres: Sized
+    slices: list[Slice]
     copies: DataFrame | None = None
+    quantizer: Quantizer | None = None
+
+    @property
+    def vectors(self) -> DataFrame:
+        """The rows of all shards."""
+        return self.shards.read()
 
     @classmethod
-    def build(cls, index: DataFrame | Sized, seed: int = DEFAULT_SEED) -> CellIndex:
-        """Lay out an index of ``image_id`` and ``embedding``, without looking at any query."""
-        members, centres = rough_cells(index, seed=seed)
-        members = materialize(members)
-        sizes, copies = count_by_number(members, "cell"), None
-        if max(sizes) > max(_CROWDED * sum(sizes) / len(sizes), _FEW_VECTORS):
-            copies = materialize(_later_copies(members))
-            members = materialize(lookup_join(members, copies.select("image_id"), ["image_id"], "anti"))
-            sizes = count_by_number(members, "cell")
-
-        start, size = _pick(_cell_starts(centres, sizes, seed), F.col("cell")), _pick(sizes, F.col("cell"))
-        spans = centres.frame.where(size > 0).select(
-            "cell", "centre", _shard_at(start).alias("first_shard"), _shard_at(start + size - 1).alias("last_shard")
-        )
-        shard = _shard_at(start + F.pmod(F.xxhash64("image_id"), size))
-        return cls(members.withColumn("shard", shard), replace(centres, frame=spans), copies)
-
-    def save(self, path: str) -> None:
-        """Store the index with one folder per shard, so that a search reads only the shards it needs."""
-        with new_version(self.vectors.sparkSession, path) as folder:
-            in_files = self.vectors.repartition("shard", F.col("cell") % _FILES_PER_SHARD)
-            in_files.write.partitionBy("shard").parquet(f"{folder}/vectors")
-            self.centres.frame.write.parquet(f"{folder}/centres")
-            if self.copies is not None:
-                self.copies.write.parquet(f"{folder}/copies")
+    def build(
+        cls,
+        index: DataFrame | Sized,
+        path: str | None = None,
+        seed: int = DEFAULT_SEED,
+        quantizer: Quantizer | None = None,
+    ) -> CellIndex:
+        """Store an index of ``image_id`` and ``embedding`` at ``path``, without looking at any query.
+
+        Centres are fitted on a sample. Then one pass gives every row its cell, and its ``code`` if there is a
+        ``quantizer`` and the rows bring none along.
+        """
+        index = sized(index)
+        spark = index.frame.sparkSession
+        centres, sizes = sampled_cells(index, seed)
+        empty = cls(Partitions(spark, output_folder(spark, path), _VECTOR, "shard"), centres, [], None, quantizer)
+        rows = with_digest(index.frame)
+        copies = later_copies(rows)
+        rows = rows if copies is None else lookup_join(rows, copies.select("image_id"), ["image_id"], "anti")
+        return replace(empty, copies=copies).rewrite((), with_cell(empty.with_code(rows), centres), sizes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CellIndex:
-        """Open an index that ``save`` stored."""
+        """Open the current version of a stored index."""
         folder = current_version(spark, path)
-        vectors = spark.read.schema("image_id string, embedding array<float>, cell int, shard int")
-        centres = spark.read.schema("cell int, centre array<double>, first_shard int, last_shard int")
-        copies = spark.read.parquet(f"{folder}/copies") if exists(spark, f"{folder}/copies") else None
-        return cls(vectors.parquet(f"{folder}/vectors"), sized(centres.parquet(f"{folder}/centres")), copies)
+        layout = json.loads(files.read_bytes(spark, f"{folder}/layout.json"))
+        centres = spark.read.schema("cell int, centre array<float>").parquet(f"{folder}/centres")
+        has_copies, has_codes = files.exists(spark, f"{folder}/copies"), is_stored(spark, f"{folder}/quantizer")
+        return cls(
+            Partitions.load(spark, folder),
+            Sized(centres, *layout["centres"]),
+            [Slice(*own) for own in layout["slices"]],
+            spark.read.schema(_COPY).parquet(f"{folder}/copies") if has_copies else None,
+            Quantizer.load(spark, f"{folder}/quantizer") if has_codes else None,
+        )
+
+    def with_code(self, rows: DataFrame) -> DataFrame:
+        """Add the ``code`` of each ``embedding`` unless it is there; null in an index without codes."""
+        if "code" in rows.columns:
+            return rows
+        return rows.withColumn("code", self.quantizer.encode("embedding") if self.quantizer else F.lit(None))
+
+    def rewrite(self, old_shards: Collection[int], rows: DataFrame, sizes: Mapping[int, int]) -> CellIndex:
+        """Store and open the next version, in which new shards made of ``rows`` stand in for the ``old_shards``.
+
+        ``sizes`` says about how many of the rows each cell has, in the order in which cells are to be laid out.
+        """
+        spark, path = self.shards.spark, self.shards.path
+        first = max((own.shard for own in self.slices), default=-1) + 1
+        start, size = _of_cell(dict(zip(sizes, accumulate(sizes.values(), initial=0)))), _of_cell(sizes)
+        placed = rows.withColumn("shard", first + F.floor((start + F.pmod(F.xxhash64("image_id"), size)) / SHARD_ROWS))
+        shards = self.shards.replaced(old_shards, placed.repartition("shard", F.col("cell") % _FILES_PER_SHARD))
+
+        written = shards.read(shards.folders.keys() - self.shards.folders.keys())
+        counted = written.groupBy("cell", "shard").count().collect()
+        slices = sorted([*(own for own in self.slices if own.shard not in old_shards), *map(Slice._make, counted)])
+        cells = {own.cell: own.rows for own in slices}
+        with new_version(spark, path) as folder:
+            self.centres.frame.where(_of_cell(cells) > 0).write.parquet(f"{folder}/centres")
+            if self.copies is not None:
+                self.copies.write.parquet(f"{folder}/copies")
+            if self.quantizer:
+                self.quantizer.save(spark, f"{folder}/quantizer")
+            layout = {"centres": [len(cells), self.centres.size], "slices": slices}
+            files.write_bytes(spark, f"{folder}/layout.json", json.dumps(layout).encode())
+            shards.save(folder)
+        return CellIndex.load(spark, path)
 
     def search(
         self, queries: DataFrame, k: int = NEIGHBORS, probes: int | None = None, others_only: bool = False
@@ -91,39 +148,65 @@ class CellIndex:
         """About the ``k`` nearest images of each ``query_id`` and ``vector``, with their true ``distance``.
 
         With ``others_only`` a query never finds the image of its own id. More ``probes`` (cells per query)
-        miss fewer neighbours. At least ``k + 1`` are taken, which guarantees a full answer. Queries that are
-        measured to be few are sent to the shards where these lie; many meet them in tiles.
+        miss fewer neighbours. At least ``k + 1`` are taken, which guarantees a full answer.
         """
-        items = as_items(self.vectors, "image_id", "embedding", "cell", "shard")
-        search = _CellSearch.between(queries, items.drop("shard"), k + 1 if others_only else k, SquaredDistance)
-        if not self.centres.rows:
-            return search.merge(local_table(queries.sparkSession, [], search.schema))
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        queries, wanted = queries.select("query_id", "vector"), k + others_only
+        if not self.slices:
+            schema = f"{queries.select('query_id').schema.toDDL()}, item_id string, distance double, rank int"
+            return local_table(queries.sparkSession, [], schema)
 
         probes = max(k + 1, probes or math.ceil(_PROBES_PER_ROOT_CELL * math.sqrt(self.centres.rows)))
         probing = sized(nearest_cells(queries, "query_id", "vector", {"cells": self.centres}, probes))
-        routed = self._route(probing.frame)
-        tiles = _tiles_per_shard(routed)
-        start, count = _pick(accumulate(tiles, initial=0), F.col("shard")), _pick(tiles, F.col("shard"))
-        asked = items.where(count > 0)
-        if should_travel(probing, math.inf):
-            winners = search_in_place(probing, asked, search, search.schema)
+        tiles = _tiles_per_shard(self._route(probing.frame))
+        asked = self.shards.read(shard for shard, count in enumerate(tiles) if count)
+        if self.quantizer is None:
+            winners = self._scan(probing, as_items(asked, "image_id", "embedding", "cell", "shard"), tiles, wanted)
         else:
-            asking = routed.withColumn("tile", start + F.pmod(F.xxhash64("query_id"), count))
-            asked = asked.withColumn("tile", F.explode(F.sequence(start, start + count - 1)))
-            winners = reduce_tiles(asking, asked, max(sum(tiles), 1), search, search.schema)
+            projected = sized(probing.frame.withColumn("vector", self.quantizer.project("vector")))
+            count = CANDIDATES_PER_ANSWER * wanted
+            nearby = self._scan(projected, as_items(asked, "image_id", "code", "cell", "shard"), tiles, count)
+            winners = pair_distances(_nearest(nearby, count), probing, as_items(asked, "image_id", "embedding"))
         if self.copies is not None:
-            winners = _with_copies(search.best(winners), self.copies, search.k)
-        if others_only:
-            winners = winners.where(F.col("query_id") != F.col("item_id"))
-        return replace(search, k=k).merge(winners)
+            winners = _with_copies(_nearest(winners, wanted), asked, self.copies, wanted)
+        return _nearest(winners.where(F.col("query_id") != F.col("item_id")) if others_only else winners, k)
+
+    def _scan(self, probing: Sized, items: DataFrame, tiles: list[int], k: int) -> DataFrame:
+        """Queries that are measured to be few are sent to the shards where these lie; many meet them in tiles."""
+        search = _CellSearch.between(probing.frame, items.drop("shard"), k, SquaredDistance)
+        if self.quantizer:
+            search = _CodeSearch(**vars(search), quantizer=self.quantizer)
+        if should_travel(probing, math.inf):
+            return search_in_place(probing, items, search, search.schema)
+        start, count = _pick(accumulate(tiles, initial=0), "shard"), _pick(tiles, "shard")
+        asking = self._route(probing.frame).withColumn("tile", start + F.pmod(F.xxhash64("query_id"), count))
+        asked = items.withColumn("tile", F.explode(F.sequence(start, start + count - 1)))
+        return reduce_tiles(asking, asked, max(sum(tiles), 1), search, search.schema)
 
     def _route(self, probing: DataFrame) -> DataFrame:
         """Repeat each query once for every ``shard`` that holds any of its ``cells``."""
-        layout = self.centres.frame.select("cell", "first_shard", "last_shard")
-        spans = {cell: span for cell, *span in layout.collect()}
-        first, last = zip(*(spans.get(cell, (0, 0)) for cell in range(max(spans) + 1)))
-        shards = F.flatten(F.transform("cells", lambda cell: F.sequence(_pick(first, cell), _pick(last, cell))))
-        return probing.withColumn("shard", F.explode(F.array_distinct(shards)))
+        per_cell = Counter(own.cell for own in self.slices)
+        counts = [per_cell[cell] for cell in range(max(per_cell) + 1)]
+        starts, holders = list(accumulate(counts, initial=1)), array_literal((own.shard for own in self.slices), "int")
+        shards = F.transform("cells", lambda cell: F.slice(holders, _pick(starts, cell), _pick(counts, cell)))
+        return probing.withColumn("shard", F.explode(F.array_distinct(F.flatten(shards))))
+
+
+def with_digest(rows: DataFrame) -> DataFrame:
+    """Add the ``digest`` by which equal values of ``embedding`` are recognised."""
+    return rows.withColumn("digest", F.xxhash64(F.col("embedding").cast("array<float>")))
+
+
+def later_copies(rows: DataFrame) -> DataFrame | None:
+    """All but the smallest ``image_id`` of each ``digest`` that very many rows share; nothing if there is none."""
+    digests = rows.select("image_id", "digest")
+    firsts = digests.groupBy("digest").agg(F.min("image_id").alias("first_id"), F.count("*").alias("images"))
+    crowds = materialize(firsts.where(F.col("images") > _FEW_COPIES))
+    if crowds.isEmpty():
+        return None
+    repeated = lookup_join(digests, crowds, ["digest"])
+    return materialize(repeated.where(F.col("image_id") != F.col("first_id")).select("image_id", "digest"))
 
 
 class _CellSearch(TileSearch):
@@ -148,38 +231,35 @@ class _CellSearch(TileSearch):
         return best_of(found, self.k)
 
 
-def _later_copies(members: DataFrame) -> DataFrame:
-    """Every ``image_id`` whose vector a smaller id has too, with the smallest such as ``first_id``."""
-    digest = ["digest", "second_digest"]
-    digests = members.select("image_id", *(F.xxhash64(F.lit(name), "embedding").alias(name) for name in digest))
-    firsts = digests.groupBy(*digest).agg(F.min("image_id").alias("first_id"), F.count("*").alias("images"))
-    repeated = lookup_join(digests, firsts.where(F.col("images") > 1), digest)
-    return repeated.where(F.col("image_id") != F.col("first_id")).select("image_id", "first_id")
+@dataclass(frozen=True)
+class _CodeSearch(_CellSearch):
+    """Compares projected queries with codes. A code is looked up once and then serves all queries of the tile."""
+
+    quantizer: Quantizer
+
+    def _choose(self, queries: pa.Table, items: pa.Table) -> Pairs:
+        located = _as_table(self.quantizer.coordinates(items["vector"])).append_column("cell", items["cell"])
+        return super()._choose(queries, located)
+
 
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs.select("query_id", "item_id", "distance"), ["query_id"], ["distance", "item_id"], k)
 
-def _with_copies(winners: DataFrame, copies: DataFrame, k: int) -> DataFrame:
+
+def _with_copies(winners: DataFrame, vectors: DataFrame, copies: DataFrame, k: int) -> DataFrame:
     """Repeat each winner for the copies of its vector. Ties go to the smaller id, so only the first ``k`` can count."""
-    leading = top_k(copies, ["first_id"], ["image_id"], k).groupBy(F.col("first_id").alias("item_id"))
-    listed = lookup_join(winners, leading.agg(F.collect_list("image_id").alias("copies")), ["item_id"], "left")
+    firsts = top_k(copies, ["digest"], ["image_id"], k)
+    leading = firsts.groupBy("digest").agg(F.collect_list("image_id").alias("copies"))
+    per_item = lookup_join(vectors.select(F.col("image_id").alias("item_id"), "digest"), leading, ["digest"])
     ids = F.array_append(F.coalesce("copies", F.array()), F.col("item_id"))
-    return listed.withColumn("item_id", F.explode(ids)).select(*winners.drop("rank").columns)
+    listed = lookup_join(winners, per_item, ["item_id"], "left")
+    return listed.select("query_id", F.explode(ids).alias("item_id"), "distance").distinct()
 
 
 def _as_table(vectors: np.ndarray) -> pa.Table:
     return pa.table({"vector": from_matrix(vectors)})
 
 
-def _cell_starts(centres: Sized, sizes: list[int], seed: int) -> list[int]:
-    """Where each cell begins. Close cells are laid next to each other, so that a query's probes hit few shards."""
-    shards, regions = math.ceil(sum(sizes) / SHARD_ROWS), {}
-    if shards > 2:
-        points = centres.select(F.col("cell").alias("image_id"), F.col("centre").alias("embedding"))
-        regions = dict(rough_cells(points, shards, seed).members.select("image_id", "cell").collect())
-    order = sorted(range(len(sizes)), key=lambda cell: regions.get(cell, 0))
-    starts = accumulate((sizes[cell] for cell in order), initial=0)
-    return [start for _, start in sorted(zip(order, starts))]
-
-
 def _tiles_per_shard(routed: DataFrame) -> list[int]:
     """A shard gets as many tiles as its demand needs, and none if no query asks for it."""
     demand = count_by_number(routed, "shard")
@@ -187,9 +267,9 @@ def _tiles_per_shard(routed: DataFrame) -> list[int]:
     return [max(math.ceil(asked / SHARD_ROWS), round(asked / per_core)) for asked in demand]
 
 
-def _pick(values: Iterable[int], position: Column) -> Column:
-    return F.get(array_literal(values, "bigint"), position.cast("int"))
+def _pick(values: Iterable[int], position: Column | str) -> Column:
+    return F.get(array_literal(values, "bigint"), position)
 
 
-def _shard_at(place: Column) -> Column:
-    return F.floor(place / SHARD_ROWS).cast("int")
+def _of_cell(values: Mapping[int, int]) -> Column:
+    return _pick((values.get(cell, 0) for cell in range(max(values, default=0) + 1)), "cell")

@@ -9,23 +9,30 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import replace
+from itertools import accumulate
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stallsight.functions.arrays import from_matrix
+from stallsight.functions.arrays import from_matrix, to_matrix
+from stallsight.functions.clusters import cluster
 from stallsight.functions.measures import SquaredDistance
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.selection import closest_pairs
 from stallsight.operators import joins
 from stallsight.operators.aggregates import mean_vectors
+from stallsight.operators.ranking import top_k
 from stallsight.operators.search import best_matches
 from stallsight.workspace import Sized, local_table, materialize, sized
 
 ROUGH_REFINEMENTS = 2
+# Where centres are fitted on a sample: its size per cell, and how much of it one task usually takes.
+SAMPLE_PER_CELL = 64
+SAMPLE_PER_TASK = 16_384
 
 
 class Cells(NamedTuple):
@@ -96,6 +103,62 @@ def rough_cells(index: DataFrame | Sized, count: int | None = None, seed: int =
     return Cells(_assign(index, cell=centres), centres.select("cell", "centre"))
 
 
+def with_cell(rows: DataFrame, centres: Sized) -> DataFrame:
+    """Add the ``cell`` whose centre is nearest to the ``embedding`` of each ``image_id``."""
+    return nearest_cells(rows, "image_id", "embedding", {"cell": centres}).withColumn("cell", F.col("cell")[0])
+
+
+def draw_vectors(index: DataFrame, rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """About so many distinct values of ``embedding``, or all if there are fewer, each with its random ``draw``."""
+    drawn = index.select(F.xxhash64(F.lit(seed), "embedding").alias("draw"), "embedding")
+    share = rows / max(drawn.agg(F.approx_count_distinct("draw")).first()[0], 1)
+    return top_k(drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share), ["draw"], ["draw"], 1).drop("rank")
+
+
+def sampled_cells(index: Sized, seed: int = DEFAULT_SEED) -> tuple[Sized, dict[int, int]]:
+    """About ``√n`` centres, fitted on ``SAMPLE_PER_CELL`` vectors each, and the number of vectors to expect in each.
+
+    A large sample is first cut into regions, which are then subdivided side by side. So close cells get close numbers.
+    """
+    count = math.ceil(math.sqrt(index.rows))
+    sample = draw_vectors(index.frame, SAMPLE_PER_CELL * count, seed)
+    regions = math.ceil(min(SAMPLE_PER_CELL * count, index.rows) / SAMPLE_PER_TASK)
+    if regions > 1:
+        points = sized(sample.withColumn("image_id", F.col("draw")))
+        sample = materialize(with_cell(points.frame, rough_cells(points, regions, seed).centres))
+        shares = {region: size / points.rows for region, size in sorted(sample.groupBy("cell").count().collect())}
+    else:
+        sample, shares = sample.withColumn("cell", F.lit(0)), {0: 1.0}
+    centres = sized(subdivide(sample, {region: math.ceil(count * share) for region, share in shares.items()}))
+    found = sorted(centres.frame.select("cell", "parent", "share").collect())
+    sizes = {cell: math.ceil(index.rows * shares[parent] * share) for cell, parent, share in found}
+    return centres.select("cell", "centre"), sizes
+
+
+def subdivide(sample: DataFrame, pieces: Mapping[int, int], first_cell: int = 0) -> DataFrame:
+    """Turn each ``cell`` into up to so many ``pieces``, each with a ``centre`` and its ``share`` of its ``parent``.
+
+    A cell's k-means runs in one task, on a bounded number of its vectors: those with the smallest ``draw``.
+    """
+    firsts = dict(zip(pieces, accumulate(pieces.values(), initial=first_cell)))
+
+    def split(points: pa.Table) -> pa.Table:
+        cell = points["cell"][0].as_py()
+        centres, sizes = cluster(to_matrix(points.sort_by("draw")["embedding"]), pieces[cell])
+        return pa.table(
+            {
+                "cell": np.arange(len(centres), dtype=np.int32) + firsts[cell],
+                "centre": from_matrix(centres.astype(np.float32)),
+                "parent": points["cell"][: len(centres)],
+                "share": sizes / points.num_rows,
+            }
+        )
+
+    wanted = sample.where(F.col("cell").isin([cell for cell, count in pieces.items() if count]))
+    bounded = top_k(wanted.select("cell", "draw", "embedding"), ["cell"], ["draw"], 2 * SAMPLE_PER_TASK)
+    return bounded.groupBy("cell").applyInArrow(split, "cell int, centre array<float>, parent int, share double")
+
+
 def _assign(index: Sized, **centres: Sized) -> DataFrame:
     assigned = nearest_cells(index.frame.select("image_id", "embedding"), "image_id", "embedding", centres)
     return assigned.withColumns({name: F.col(name)[0] for name in centres})

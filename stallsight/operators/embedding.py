@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 from typing import Protocol
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.functions.arrays import from_matrix, to_matrix
 from stallsight.functions.codecs import Picture
 from stallsight.functions.networks import Layer, Layers
-from stallsight.functions.pixels import PICTURE_SIZE, Resizer, bilinear, central_square, pooled_grid, to_tensor
+from stallsight.functions.pixels import (
+    PICTURE_SIZE,
+    Resizer,
+    bilinear,
+    central_square,
+    flip_and_rotate,
+    pooled_grid,
+    to_tensor,
+)
 from stallsight.functions.vectors import EMBEDDING_LENGTH, arg_max, softmax_total
-from stallsight.operators.pictures import map_pictures
+from stallsight.operators.pictures import augmentation_draws, map_pictures
 from stallsight.sources import files
 from stallsight.sources.weights import read_layer
 
@@ -154,6 +163,35 @@ def embed_pictures(files: DataFrame, model: ImageModel, crop: bool = False) -> D
     return map_pictures(files, prepare, "embedding array<float>", together=forward)
 
 
+def augmented_inputs(files: DataFrame, model: GridModel, varies: Column, epochs: int, seed: int) -> DataFrame:
+    """Replace ``content`` by ``copies``: for each ``epoch``, its ``flipped``, ``angle`` and the model's ``inputs``.
+
+    Only the pictures that ``varies`` picks are flipped and turned. Each is decoded once, and no copy leaves its task.
+    """
+
+    def copies(picture: Picture, draws: list[dict]) -> tuple:
+        inputs = cache(lambda flipped, angle: model.prepare(flip_and_rotate(picture.pixels, flipped, angle)))
+        return ([{**draw, "inputs": inputs(draw["flipped"], draw["angle"])} for draw in draws],)
+
+    def unchanged(draw: Column) -> Column:
+        return draw.withField("flipped", F.lit(False)).withField("angle", F.lit(0.0))
+
+    draws = augmentation_draws(epochs, seed)
+    drawn = files.withColumn("draws", F.when(varies, draws).otherwise(F.transform(draws, unchanged)))
+    fields = "copies array<struct<epoch int, flipped boolean, angle double, inputs array<double>>>"
+    return map_pictures(drawn, copies, fields, ["draws"]).drop("draws")
+
+
+def embed_inputs(rows: DataFrame, model: GridModel) -> DataFrame:
+    """Add the ``embedding`` of each row's prepared ``inputs``."""
+
+    @F.arrow_udf("array<float>")
+    def forward(inputs: pa.Array) -> pa.Array:
+        return from_matrix(model.forward(to_matrix(inputs)).astype(np.float32))
+
+    return rows.withColumn("embedding", forward("inputs"))
+
+
 def classify(rows: DataFrame, head: Layer) -> DataFrame:
     """Add the raw class ``scores`` of each ``embedding``, its ``predicted_label`` and that label's ``confidence``."""
 

@@ -1,17 +1,22 @@
 """Checking and summarising the events of users."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallsight.operators.ranking import latest, top_k
 
 EVENT_ORDER = ("event_time", "event_id")
+EVENT = (
+    "event_id bigint, user_id bigint, product_id string, event_type string, event_time timestamp, received_at timestamp"
+)
+VISIT = "event_time timestamp, event_id bigint, product_id string"
 
 _HOUR_MICROSECONDS = 3600 * 10**6
 _DAY_SECONDS = 24 * 3600
+_HALF_LIVES_PER_ERA = 16
 
 
-def check_events(events: DataFrame, late_hours: int | None = None) -> DataFrame:
+def check_events(events: DataFrame, late_hours: int | None = None, early_hours: int | None = None) -> DataFrame:
     """Add the ``reason`` why an event cannot be used; null if it can.
 
     Lateness compares the event's own two times, so it does not depend on when the event is read.
@@ -21,23 +26,49 @@ def check_events(events: DataFrame, late_hours: int | None = None) -> DataFrame:
         .when(F.col("product_id").isNull(), "no_product")
         .when(F.col("event_time").isNull(), "no_time")
     )
+    delay = F.unix_micros("received_at") - F.unix_micros("event_time")
     if late_hours is not None:
-        delay = F.unix_micros("received_at") - F.unix_micros("event_time")
         reason = reason.when(delay > late_hours * _HOUR_MICROSECONDS, "too_late")
+    if early_hours is not None:
+        reason = reason.when(-delay > early_hours * _HOUR_MICROSECONDS, "too_early")
     return events.withColumn("reason", reason)
 
 
+def utc_date(time: Column | str) -> Column:
+    """The UTC date of a time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / _DAY_SECONDS).cast("int"))
+
+
 def with_event_date(events: DataFrame) -> DataFrame:
-    """Add the UTC date of each event, whatever the session's time zone."""
-    days = F.floor(F.unix_seconds("event_time") / _DAY_SECONDS)
-    return events.withColumn("event_date", F.date_from_unix_date(days.cast("int")))
+    """Add the UTC date of each event."""
+    return events.withColumn("event_date", utc_date("event_time"))
 
 
-def daily_counts(events: DataFrame) -> DataFrame:
-    """Count distinct events per date, user and product, and give the time of the last."""
-    return events.groupBy("event_date", "user_id", "product_id").agg(
-        F.count("*").alias("events"), F.max("event_time").alias("last_event_time")
+def daily_counts(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add distinct events to the ``earlier`` counts per date, user and product, and give the time of the last."""
+    counted = events.withColumns({"events": F.lit(1), "last_event_time": F.col("event_time")}).select(*earlier.columns)
+    return counted.union(earlier).groupBy("event_date", "user_id", "product_id").agg(
+        F.sum("events").alias("events"), F.max("last_event_time").alias("last_event_time")
+    )
+
+
+def fading_affinity(activity: DataFrame, half_life_days: float) -> DataFrame:
+    """Per ``user_id`` and ``label``: the ``weight`` that is left ``as_of`` the user's latest time, and its share.
+
+    ``activity`` has the same four columns: an event weighs 1 as of its own time, and an earlier result stands for all
+    its events. Weights are first summed per era, as of its start, so an active user comes down to a few rows.
+    """
+    half_life = round(half_life_days * _DAY_SECONDS * 10**6)
+    if half_life < 1:
+        raise ValueError("the half-life must be longer than 0")
+    time, user = F.unix_micros("as_of"), Window.partitionBy("user_id")
+    into_era = F.pmod(time, F.lit(_HALF_LIVES_PER_ERA * half_life))
+    eras = activity.groupBy("user_id", "label", (time - into_era).alias("era")).agg(
+        F.max("as_of").alias("as_of"), F.sum(F.col("weight") * F.pow(2.0, into_era / half_life)).alias("weight")
     )
+    left = F.sum(F.col("weight") * F.pow(0.5, (time - F.col("era")) / half_life)).alias("weight")
+    labels = eras.withColumn("as_of", F.max("as_of").over(user)).groupBy("user_id", "label", "as_of").agg(left)
+    return labels.withColumn("affinity", F.col("weight") / F.sum("weight").over(user))
 
 
 def most_recent_visits(events: DataFrame, k: int) -> DataFrame:

@@ -106,11 +106,12 @@ def count_earlier(
     a key; a probe without one counts nothing. Probes and events are merged into one timeline
     and counted by a running sum, so no probe is paired with any event. The timeline of a hot
     key is cut into equally long slices, each starting from the total of the slices before it.
-    Both inputs are read more than once, so they should be materialised.
+    Both inputs are read more than once, so they should be materialised. A row may stand for several ``events``.
     """
     details = sorted({name for extra in counts.values() for name in extra})
+    number = F.col("events") if "events" in events.columns else F.lit(1)
     timeline = probes.withColumn("_event", F.lit(0)).unionByName(
-        events.select(key, time, *details, F.lit(1).alias("_event")), allowMissingColumns=True
+        events.select(key, time, *details, number.alias("_event")), allowMissingColumns=True
     )
     hot = hot_keys(timeline, [key], HOT_KEY_ROWS)
     is_hot = F.xxhash64(key).isin(list(hot))

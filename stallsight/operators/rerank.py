@@ -5,30 +5,38 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.functions.arrays import to_matrix
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.text import tokens
 from stallsight.functions.vectors import array_literal
 from stallsight.operators.joins import count_earlier, lookup_join
+from stallsight.operators.pair_distances import pair_distances
 from stallsight.operators.ranking import number_within, top_k
-from stallsight.operators.search import NEIGHBORS
+from stallsight.operators.search import NEIGHBORS, as_items, as_queries
 from stallsight.sources.files import exists
 from stallsight.sources.sinks import current_version, new_version
 from stallsight.workspace import Sized, materialize, sized
 
 FEATURES = ("text_overlap", "distance", "popularity", "affinity")
+# What the models make of them. A missing distance is a signal of its own, not a reason to drop the row.
+MODEL_INPUTS = {
+    "text_overlap": "text_overlap",
+    "has_distance": "double(distance is not null)",
+    "root_distance": "coalesce(sqrt(distance), 0D)",
+    "log_popularity": "log1p(popularity)",
+    "affinity": "affinity",
+}
+# The last bits of a fitted model depend on the order in which tasks finish, and must not decide a rank.
+SCORE_DECIMALS = 9
+NDCG_DEPTH = 5
 
 _RESULT = ["request_id", "slot"]
-# The last bits of a fitted model depend on the order in which tasks finish, and must not decide a rank.
-_SCORE_DECIMALS = 9
 
 
 def personalize(candidates: DataFrame, affinity: DataFrame, k: int = NEIGHBORS) -> DataFrame:
@@ -39,31 +47,53 @@ def personalize(candidates: DataFrame, affinity: DataFrame, k: int = NEIGHBORS)
     return top_k(adjusted, ["request_id"], [F.round("adjusted_distance", 6), "product_id"], k)
 
 
-def describe_impressions(
-    impressions: DataFrame,
-    requests: DataFrame,
-    query_vectors: DataFrame,
-    listings: DataFrame,
-    listing_vectors: DataFrame,
-    interactions: DataFrame,
-) -> DataFrame:
-    """Every shown result with its ``requested_at`` and the ``FEATURES`` as they stood at that moment.
-
-    Only events received strictly before the request count, so no feature can leak the click.
-    """
-    # A listing's position stands in for its id on the events, which are shuffled and sorted several times.
-    named = sized(listings.select("product_id", F.col("row_pos").alias("listing"), "label", "product_name"))
-    shown = materialize(_with_text_overlap(impressions, requests, named))
-    events = interactions.select("event_id", "user_id", "product_id", F.col("received_at").alias("at"))
-    events = lookup_join(events, named.select("product_id", "listing", "label"), ["product_id"])
-    events = materialize(events.drop("product_id").distinct().drop("event_id"))
-    return (
-        count_earlier(shown, events, "listing", "at", {"popularity": []})
-        .join(_affinities(shown, events), _RESULT, "left")
-        .join(_distances(shown, query_vectors, listing_vectors), _RESULT, "left")
-        .fillna(0.0, "affinity")
-        .select(*_RESULT, "product_id", "clicked", F.col("at").alias("requested_at"), *FEATURES)
-    )
+class Activity(NamedTuple):
+    """The ``listings`` and the distinct ``events`` on them, which tell how things stood at any moment."""
+
+    listings: Sized
+    events: DataFrame
+
+    @classmethod
+    def of(cls, listings: DataFrame, interactions: DataFrame) -> Activity:
+        """A listing's position stands in for its id on the events, which are shuffled and sorted several times."""
+        named = sized(listings.select("product_id", F.col("row_pos").alias("listing"), "label", "product_name"))
+        events = interactions.select("event_id", "user_id", "product_id", F.col("received_at").alias("at"))
+        events = lookup_join(events, named.select("product_id", "listing", "label"), ["product_id"])
+        return cls(named, materialize(events.drop("product_id").distinct().drop("event_id")))
+
+    def describe(
+        self, results: DataFrame, requests: DataFrame, distances: DataFrame | None = None, few: bool = False
+    ) -> DataFrame:
+        """Every result with its ``requested_at`` and the ``FEATURES`` as they stood at that moment.
+
+        Only events received strictly before the request count, so no feature can leak the click. ``distances`` are
+        by request and product. For a ``few`` requests, all but the events among them are summed up or left out first.
+        """
+        shown = materialize(_with_text_overlap(results, requests, self.listings))
+        keys = (["listing"], ["user_id", "label"])
+        on_listings, of_users = (self._around(shown, own) if few else self.events for own in keys)
+        described = count_earlier(shown, on_listings, "listing", "at", {"popularity": []})
+        described = described.join(_affinities(shown, of_users), _RESULT, "left").fillna(0.0, "affinity")
+        if distances is None:
+            described = described.withColumn("distance", F.lit(None).cast("double"))
+        else:
+            described = described.join(distances, ["request_id", "product_id"], "left")
+        return described.select(*results.columns, F.col("at").alias("requested_at"), *FEATURES)
+
+    def _around(self, shown: DataFrame, keys: list[str]) -> DataFrame:
+        time = F.unix_micros("at")
+        first, last = shown.agg(F.min(time), F.max(time)).first()
+        relevant = lookup_join(self.events.where(time < last), shown.select(keys[0]).distinct(), keys[:1], "semi")
+        moment = F.timestamp_micros(F.greatest(time, F.lit((first or 0) - 1))).alias("at")
+        return materialize(relevant.groupBy(*keys, moment).agg(F.count("*").alias("events")))
+
+
+def result_distances(results: DataFrame, query_vectors: DataFrame, listing_vectors: DataFrame) -> DataFrame:
+    """The ``distance`` of each distinct request and product among the ``results`` for which both have a vector."""
+    pairs = results.select(F.col("request_id").alias("query_id"), F.col("product_id").alias("item_id"))
+    queries = as_queries(query_vectors, "request_id", "query_vector")
+    distances = pair_distances(pairs, queries, as_items(listing_vectors, "product_id", "embedding"))
+    return distances.toDF("request_id", "product_id", "distance")
 
 
 def _with_text_overlap(impressions: DataFrame, requests: DataFrame, listings: Sized) -> DataFrame:
@@ -82,62 +112,55 @@ def _affinities(shown: DataFrame, events: DataFrame) -> DataFrame:
     return counted.select(*_RESULT, F.try_divide("on_label", "anywhere").alias("affinity"))
 
 
-def _distances(shown: DataFrame, query_vectors: DataFrame, listing_vectors: DataFrame) -> DataFrame:
-    pairs = shown.select(*_RESULT, "product_id")
-    pairs = lookup_join(pairs, query_vectors.select("request_id", "query_vector"), ["request_id"])
-    pairs = lookup_join(pairs, listing_vectors.select("product_id", "embedding"), ["product_id"])
-
-    @F.arrow_udf("double")
-    def squared_distance(queries: pa.Array, listings: pa.Array) -> pa.Array:
-        return pa.array(np.square(np.subtract(to_matrix(queries), to_matrix(listings), dtype=np.float64)).sum(axis=1))
-
-    return pairs.select(*_RESULT, squared_distance("query_vector", "embedding").alias("distance"))
-
-
 @dataclass(frozen=True)
 class ClickModel:
     """The chance of a click given the ``FEATURES``, from ``logistic`` regression or boosted ``trees``."""
 
     learner: str
-    fitted: LogisticRegressionModel | GBTClassificationModel
+    fitted: LogisticRegressionModel | GBTClassificationModel | None
 
     @classmethod
     def fit(cls, examples: DataFrame, learner: str = "logistic", seed: int = DEFAULT_SEED) -> ClickModel:
-        """Learn from rows whose ``clicked`` is known."""
+        """Learn from the rows whose ``clicked`` is known. Without any, every result will score 0."""
         if learner == "logistic":
             estimator = LogisticRegression(family="binomial", regParam=0.001, tol=1e-4)
         elif learner == "trees":
             estimator = GBTClassifier(maxIter=20, maxDepth=3, minInstancesPerNode=20, seed=seed)
         else:
             raise ValueError("learner must be 'logistic' or 'trees'")
+        examples = examples.dropna(subset="clicked")
+        if examples.isEmpty():
+            return cls(learner, None)
         # Declaring both classes lets a model be fitted even if nothing was clicked.
         label = F.col("clicked").cast("double").alias("label", metadata={"ml_attr": {"type": "binary"}})
         return cls(learner, estimator.fit(examples.select(_model_inputs().alias("features"), label)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the chance of a click as ``score``."""
+        if self.fitted is None:
+            return rows.withColumn("score", F.lit(0.0))
         predicted = self.fitted.transform(rows.withColumn("features", _model_inputs()))
-        score = F.round(vector_to_array("probability")[1], _SCORE_DECIMALS)
+        score = F.round(vector_to_array("probability")[1], SCORE_DECIMALS)
         return predicted.select(*rows.columns, score.alias("score"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model in a folder named after its learner."""
         with new_version(spark, path) as folder:
-            self.fitted.save(f"{folder}/{self.learner}")
+            if self.fitted is not None:
+                self.fitted.save(f"{folder}/{self.learner}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ClickModel:
         """Read a model that ``save`` stored."""
         folder = current_version(spark, path)
-        if exists(spark, f"{folder}/trees"):
-            return cls("trees", GBTClassificationModel.load(f"{folder}/trees"))
-        return cls("logistic", LogisticRegressionModel.load(f"{folder}/logistic"))
+        for learner, kind in (("logistic", LogisticRegressionModel), ("trees", GBTClassificationModel)):
+            if exists(spark, f"{folder}/{learner}"):
+                return cls(learner, kind.load(f"{folder}/{learner}"))
+        return cls("logistic", None)
 
 
 def _model_inputs() -> Column:
-    """A missing distance is a signal of its own, not a reason to drop the row."""
-    has_distance, distance = F.col("distance").isNotNull().cast("double"), F.coalesce(F.sqrt("distance"), F.lit(0.0))
-    return array_to_vector(F.array("text_overlap", has_distance, distance, F.log1p("popularity"), "affinity"))
+    return array_to_vector(F.array(*map(F.expr, MODEL_INPUTS.values())))
 
 
 def rank_pages(scored: DataFrame) -> DataFrame:
@@ -146,21 +169,30 @@ def rank_pages(scored: DataFrame) -> DataFrame:
     return numbered.select(*scored.columns, (F.col("place") + 1).cast("int").alias("new_rank"))
 
 
-def measure_rankings(impressions: DataFrame, requests: DataFrame, depth: int = 5) -> DataFrame:
+def gain_at(place: Column, clicked: Column, depth: int = NDCG_DEPTH) -> Column:
+    """What a result at this ``place``, from 1, adds to the discounted gain of its page."""
+    return F.when(clicked & (place <= depth), 1 / F.log2(place + 1.0)).otherwise(0.0)
+
+
+def ideal_gain(clicks: str, depth: int = NDCG_DEPTH) -> Column:
+    """The gain of a page that begins with all its ``clicks``; null without any."""
+    gains = array_literal(accumulate(1 / math.log2(place + 2) for place in range(depth)), "double")
+    return F.get(gains, (F.least(clicks, F.lit(depth)) - 1).cast("int"))
+
+
+def measure_rankings(impressions: DataFrame, requests: DataFrame, depth: int = NDCG_DEPTH) -> DataFrame:
     """Mean reciprocal rank and NDCG of the first ``depth`` slots, per endpoint. An unknown click is no click."""
     clicked, slot = F.col("clicked"), F.col("slot")
     pages = impressions.select("request_id", "slot", "clicked").distinct().groupBy("request_id").agg(
         F.count("*").alias("impressions"),
         F.count_if(clicked).alias("clicks"),
         F.max(F.when(clicked, 1 / slot).otherwise(0.0)).alias("reciprocal_rank"),
-        F.sum(F.when(clicked & (slot <= depth), 1 / F.log2(slot + 1.0)).otherwise(0.0)).alias("gain"),
+        F.sum(gain_at(slot, clicked, depth)).alias("gain"),
     )
-    ideal_gains = array_literal(accumulate(1 / math.log2(place + 2) for place in range(depth)), "double")
-    ideal_gain = F.get(ideal_gains, (F.least("clicks", F.lit(depth)) - 1).cast("int"))
     return pages.join(requests.select("request_id", "endpoint").distinct(), "request_id").groupBy("endpoint").agg(
         F.count("*").alias("requests"),
         F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"),
         F.avg("reciprocal_rank").alias("mrr"),
-        F.avg(F.col("gain") / ideal_gain).alias(f"ndcg_at_{depth}"),
+        F.avg(F.col("gain") / ideal_gain("clicks", depth)).alias(f"ndcg_at_{depth}"),
     )

@@ -1,18 +1,26 @@
-"""Collaborative filtering: tastes learned from who interacted with what."""
+"""Collaborative filtering: tastes learned from who interacted with what (Hu, Koren and Volinsky, 2008)."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallsight.functions.arrays import from_matrix, sum_by_number, to_matrix
 from stallsight.functions.measures import InnerProduct
 from stallsight.functions.seeded import DEFAULT_SEED
-from stallsight.operators.joins import lookup_join
+from stallsight.operators import joins
+from stallsight.operators.aggregates import gram_matrix, merge_totals
+from stallsight.operators.joins import hot_keys, lookup_join, salt
 from stallsight.operators.ranking import number_rows
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches
+from stallsight.sources import files
 from stallsight.sources.sinks import current_version, new_version
 from stallsight.workspace import Sized, local_table, materialize, sized
 
@@ -22,40 +30,60 @@ RATINGS_PER_BLOCK = 5_000_000
 MIN_RATINGS_PER_BLOCK = 25_000
 
 _CONFIDENCE = 2.0
+_CLOSING_SWEEPS = 2
 _USER_SCHEMA = "user_id bigint, factors array<float>"
 _LISTING_SCHEMA = "product_id string, factors array<float>"
 
 
 @dataclass(frozen=True)
 class TasteModel:
-    """Latent ``factors`` of ``users`` and ``listings``, whose dot product is how well the two match."""
+    """So many latent ``factors`` of ``users`` and ``listings``, whose dot product is how well the two match."""
 
     users: DataFrame
     listings: DataFrame
+    rank: int
+    penalty: float
 
     @classmethod
     def fit(
         cls, interest: Sized, rank: int = 12, iterations: int = 8, penalty: float = 0.1, seed: int = DEFAULT_SEED
     ) -> TasteModel:
-        """Factorise implicit feedback by alternating least squares. Repeated events count less and less."""
-        spark = interest.frame.sparkSession
-        if not interest.rows:
-            return cls(local_table(spark, [], _USER_SCHEMA), local_table(spark, [], _LISTING_SCHEMA))
-        users, items = _Numbering(interest, "user_id", "user"), _Numbering(interest, "product_id", "item")
-        strength = F.log1p(F.col("events") + (WANTING_WEIGHT - 1) * F.col("wants"))
-        numbered = items.attach(users.attach(interest.frame))
-        ratings = materialize(numbered.select("user", "item", strength.alias("rating")))
-
-        busy_cores = min(spark.sparkContext.defaultParallelism, interest.rows // MIN_RATINGS_PER_BLOCK)
-        learner = ALS(rank=rank, maxIter=iterations, regParam=penalty, implicitPrefs=True, alpha=_CONFIDENCE, seed=seed)
-        model = learner.setNumBlocks(max(1, busy_cores, interest.rows // RATINGS_PER_BLOCK)).fit(ratings)
-        return cls(users.restore(model.userFactors), items.restore(model.itemFactors))
+        """Factorise implicit feedback by alternating least squares. Repeated events count less and less.
+
+        MLlib solves each id in one task. So ids with more than ``RATINGS_PER_BLOCK`` ratings join only in the closing
+        sweeps, which take all ratings and spread every id over as many tasks as it needs.
+        """
+        ratings = _ratings(interest.frame)
+        keys = ("user_id", "product_id") if interest.rows > RATINGS_PER_BLOCK else ()
+        hot = {key: list(hot_keys(ratings, [key], RATINGS_PER_BLOCK)) for key in keys}
+        if not any(hot.values()):
+            return cls(*_factorize(replace(interest, frame=ratings), rank, iterations, penalty, seed), rank, penalty)
+
+        is_hot = F.xxhash64("user_id").isin(hot["user_id"]) | F.xxhash64("product_id").isin(hot["product_id"])
+        users, _ = _factorize(sized(ratings.where(~is_hot)), rank, iterations, penalty, seed)
+        noise = F.array(*(F.hash(F.lit(seed), "user_id", F.lit(number)) / 2**31 / rank for number in range(rank)))
+        users = ratings.select("user_id").distinct().join(users, "user_id", "left")
+        users = users.withColumn("factors", F.coalesce("factors", noise.cast("array<float>")))
+        for _ in range(_CLOSING_SWEEPS):
+            listings = sized(solve_factors(ratings, "product_id", users, rank, penalty))
+            users = solve_factors(ratings, "user_id", listings, rank, penalty)
+        return cls(users, listings.frame, rank, penalty)
+
+    def fold_in(self, interest: DataFrame) -> TasteModel:
+        """The model for just the users in ``interest``, known or new, whose tastes are solved from that alone.
+
+        What was learned about listings stays as it is. A user without a listing that the model knows is left out.
+        """
+        users = solve_factors(_ratings(interest), "user_id", self.listings, self.rank, self.penalty)
+        return replace(self, users=materialize(users))
 
     def save(self, path: str) -> None:
         """Store both factor tables under their real ids."""
-        with new_version(self.users.sparkSession, path) as folder:
+        spark, settings = self.users.sparkSession, {"rank": self.rank, "penalty": self.penalty}
+        with new_version(spark, path) as folder:
             self.users.write.parquet(f"{folder}/users")
             self.listings.write.parquet(f"{folder}/listings")
+            files.write_bytes(spark, f"{folder}/settings.json", json.dumps(settings).encode())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TasteModel:
@@ -64,6 +92,7 @@ class TasteModel:
         return cls(
             spark.read.schema(_USER_SCHEMA).parquet(f"{folder}/users"),
             spark.read.schema(_LISTING_SCHEMA).parquet(f"{folder}/listings"),
+            **json.loads(files.read_bytes(spark, f"{folder}/settings.json")),
         )
 
     def recommend(self, seen: DataFrame, k: int = NEIGHBORS) -> DataFrame:
@@ -74,6 +103,54 @@ class TasteModel:
         return named_matches(matches, "user_id", "product_id", "score")
 
 
+def solve_factors(ratings: DataFrame, key: str, partners: DataFrame | Sized, rank: int, penalty: float) -> DataFrame:
+    """The best ``factors`` of every ``key``, given each ``rating`` and the factors of the other side.
+
+    The normal equations are summed inside tasks, a hot id's in many of them, and are solved once per id.
+    """
+    partners = sized(partners)
+    background, upper = gram_matrix(partners.frame, "factors", rank), np.triu_indices(rank)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ids, factors = batch[key].dictionary_encode(), to_matrix(batch["factors"]).T.astype(np.float64, order="C")
+            numbers, trust = ids.indices.to_numpy(), _CONFIDENCE * batch["rating"].to_numpy()
+            terms = [*((1 + trust) * factors), *(trust * factors[i] * factors[j] for i, j in zip(*upper))]
+            totals = from_matrix(sum_by_number(numbers, terms, len(ids.dictionary)))
+            yield pa.record_batch({key: ids.dictionary, "members": np.bincount(numbers), "total": totals})
+
+    def solve(sums: pa.Table) -> np.ndarray:
+        targets, triangles = np.hsplit(to_matrix(sums["total"]), [rank])
+        systems = np.zeros((sums.num_rows, rank, rank))
+        systems[:, *upper] = systems[:, *upper[::-1]] = triangles
+        systems += background + penalty * sums["members"].to_numpy()[:, None, None] * np.eye(rank)
+        return np.linalg.solve(systems, targets[:, :, None])[:, :, 0]
+
+    rated = lookup_join(ratings, partners, partners.frame.drop("factors").columns)
+    pieces = salt(rated, [key], hot_keys(ratings, [key], joins.HOT_KEY_ROWS), "piece")
+    dealt = pieces.select(key, "piece", "rating", "factors").repartition(key, "piece").sortWithinPartitions(key)
+    partials = dealt.mapInArrow(add_up, f"{ratings.select(key).schema.toDDL()}, members bigint, total array<double>")
+    return merge_totals(partials, [key], solve).select(key, F.col("total").cast("array<float>").alias("factors"))
+
+
+def _ratings(interest: DataFrame) -> DataFrame:
+    strength = F.log1p(F.col("events") + (WANTING_WEIGHT - 1) * F.col("wants"))
+    return interest.select("user_id", "product_id", strength.alias("rating"))
+
+
+def _factorize(ratings: Sized, rank: int, iterations: int, penalty: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    spark = ratings.frame.sparkSession
+    if not ratings.rows:
+        return local_table(spark, [], _USER_SCHEMA), local_table(spark, [], _LISTING_SCHEMA)
+    users, items = _Numbering(ratings, "user_id", "user"), _Numbering(ratings, "product_id", "item")
+    numbered = materialize(items.attach(users.attach(ratings.frame)).select("user", "item", "rating"))
+
+    busy_cores = min(spark.sparkContext.defaultParallelism, ratings.rows // MIN_RATINGS_PER_BLOCK)
+    learner = ALS(rank=rank, maxIter=iterations, regParam=penalty, implicitPrefs=True, alpha=_CONFIDENCE, seed=seed)
+    model = learner.setNumBlocks(max(1, busy_cores, ratings.rows // RATINGS_PER_BLOCK)).fit(numbered)
+    return users.restore(model.userFactors), items.restore(model.itemFactors)
+
+
 class _Numbering:
     """The 32-bit numbers that the learner takes in place of the ids in ``key``, one for each id."""
 

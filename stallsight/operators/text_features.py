@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallsight.functions.text import tokens
@@ -17,30 +17,26 @@ def count_terms(rows: DataFrame, key: str, words: Column) -> DataFrame:
     return occurrences.groupBy(key, "token").agg(F.count("*").alias("term_count"))
 
 
-def with_unit_weights(terms: DataFrame, key: str) -> DataFrame:
-    """Scale the ``weight`` of each ``key``'s terms so that their squares add up to 1."""
-    weight = F.col("weight")
-    return terms.withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key))))
-
-
 class Corpus(NamedTuple):
     """The term ``counts`` of all documents, and each token's ``doc_count`` and ``idf`` in the ``vocabulary``."""
 
     counts: DataFrame
     vocabulary: Sized
 
-    def weigh(self, counts: DataFrame) -> DataFrame:
-        """Add ``doc_count`` and ``tf_idf`` to term counts. Tokens that no document has are dropped."""
-        return lookup_join(counts, self.vocabulary, ["token"]).withColumn("tf_idf", F.col("term_count") * F.col("idf"))
 
-    def term_vectors(self, counts: DataFrame, key: str) -> DataFrame:
-        """One row per ``key`` with its weighted ``terms``; a text without a telling token gives none.
+def weigh_terms(counts: DataFrame, vocabulary: Sized) -> DataFrame:
+    """Add ``doc_count`` and ``tf_idf`` to term counts. Tokens that no document has are dropped."""
+    return lookup_join(counts, vocabulary, ["token"]).withColumn("tf_idf", F.col("term_count") * F.col("idf"))
+
 
-        A list is never longer than the one text it was cut from.
-        """
-        weighted = self.weigh(counts).where(F.col("tf_idf") > 0)
-        term = F.struct("token", F.col("tf_idf").alias("weight"))
-        return weighted.groupBy(key).agg(F.sort_array(F.collect_list(term)).alias("terms"))
+def term_vectors(counts: DataFrame, vocabulary: Sized, key: str) -> DataFrame:
+    """One row per ``key`` with its weighted ``terms``; a text without a telling token gives none.
+
+    A list is never longer than the one text it was cut from.
+    """
+    weighted = weigh_terms(counts, vocabulary).where(F.col("tf_idf") > 0)
+    term = F.struct("token", F.col("tf_idf").alias("weight"))
+    return weighted.groupBy(key).agg(F.sort_array(F.collect_list(term)).alias("terms"))
 
 
 def index_corpus(documents: DataFrame, key: str, text: Column) -> Corpus:

@@ -2,31 +2,38 @@
 
 Words that occur in the same listings end up with similar vectors. The leading directions of the
 TF-IDF matrix are found by randomised subspace iteration (Halko, Martinsson and Tropp, 2011).
-The model is a table with a row for every distinct word, and each product with the matrix is a join
-and a sum, so no process ever holds the vocabulary.
+The model is a table with a row for every distinct word. Texts meet it in blocks, and all sums over a block are
+taken inside its task, so a word's vector travels once per block that uses it, however often it is used there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from stallsight.functions.arrays import from_matrix, to_matrix
+from stallsight.functions.arrays import from_matrix, positions_in, sum_by_number, to_matrix, unnest
 from stallsight.functions.seeded import DEFAULT_SEED
-from stallsight.operators.aggregates import mean_vectors, sum_over_partitions
-from stallsight.operators.joins import lookup_join, shuffle_join
-from stallsight.operators.text_features import count_terms, with_unit_weights
+from stallsight.operators import joins
+from stallsight.operators.aggregates import gram_matrix, merge_totals
+from stallsight.operators.search import search_in_place
+from stallsight.operators.tiles import block_of, reduce_tiles
 from stallsight.sources.sinks import read_output, write_table
-from stallsight.workspace import Sized, materialize, sized
+from stallsight.workspace import Sized, materialize, measured, sized
 
 TEXT_VECTOR_LENGTH = 96
+# The size of the tokens in one block of texts. Even if all are different, their vectors take about 100 MB.
+BLOCK_BYTES = 6 << 20
 
-_REFINEMENTS = 2
+_PASSES = 3
 _SCHEMA = "token string, idf double, vector array<float>"
 
 
@@ -39,45 +46,33 @@ class TextModel:
     @classmethod
     def fit(cls, documents: DataFrame, key: str, seed: int = DEFAULT_SEED) -> TextModel:
         """Learn from the ``tokens`` of materialised documents."""
-        texts = documents.select(F.xxhash64(key).alias("text"), "tokens")
-        counts = materialize(count_terms(texts, "text", F.col("tokens")))
-        idf = sized(counts.groupBy("token").agg(F.log((documents.count() + 1) / F.count("*")).alias("idf")))
-        entries = materialize(with_unit_weights(_weighted(counts, idf), "text").select("text", "token", "weight"))
-
-        def spread_to_words(text_vectors: DataFrame) -> Sized:
-            return _orthonormal(_weighted_sums(shuffle_join(entries, text_vectors, ["text"]), "token"))
-
+        texts = measured(documents.select(key, "tokens"))
+        uses = texts.frame.select(F.explode(F.array_distinct("tokens")).alias("token"))
         directions = F.sequence(F.lit(1), F.lit(TEXT_VECTOR_LENGTH))
-        noise = F.transform(directions, lambda number: (F.hash(F.lit(seed), "text", number) / 2**31).cast("float"))
-        words = spread_to_words(texts.select("text", noise.alias("vector")))
-        for _ in range(_REFINEMENTS):
-            words = spread_to_words(_weighted_sums(lookup_join(entries, words, ["token"]), "text"))
-        return cls(Sized(shuffle_join(idf.frame, words.frame, ["token"]), words.rows, words.size + idf.size))
+        noise = F.transform(directions, lambda number: (F.hash(F.lit(seed), "token", number) / 2**31).cast("float"))
+        idf = F.log((texts.rows + 1) / F.count("*")).alias("idf")
+        words = sized(uses.groupBy("token").agg(idf).withColumn("vector", noise))
+        blocks = _Blocks.of(texts, key, words)
+        for _ in range(_PASSES):
+            sums = blocks.meet(words, _spread_to_words, "token string, idf double, total array<float>")
+            summed = materialize(merge_totals(sums, ["token", "idf"]).withColumnRenamed("total", "vector"))
+            words = replace(words, frame=_orthonormal(summed))
+        return cls(words)
 
     def embed_known(self, rows: DataFrame, key: str) -> DataFrame:
-        """``key`` and ``vector``, of length 1, for the rows that have a known word among their ``tokens``.
+        """``key`` and ``vector``, of length 1, for the rows that have a known word among their ``tokens``."""
+        return self._embedded(rows.select(key, "tokens"), key).where("is_known").select(key, "vector")
+
+    def embed(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add the ``vector`` of every row's ``tokens``; it is all zero if the model knows none of them.
 
         Words are added up in their sorted order, so equal bags of words give equal vectors to the last bit.
         """
+        return self._embedded(rows, key).drop("is_known")
 
-        @F.arrow_udf("array<float>")
-        def direction(weights: pa.Array, values: pa.Array) -> pa.Array:
-            terms = values.flatten().to_numpy().reshape(-1, TEXT_VECTOR_LENGTH) * weights.flatten().to_numpy()[:, None]
-            counts = weights.value_lengths().to_numpy()
-            sums = np.add.reduceat(terms, np.cumsum(counts) - counts)
-            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-            return from_matrix((sums / np.where(lengths > 0, lengths, 1)).astype(np.float32))
-
-        terms = _weighted(count_terms(rows, key, F.col("tokens")), self.words).repartition(key)
-        in_order = F.sort_array(F.collect_list(F.struct("token", "weight", "vector")))
-        listed = terms.groupBy(key).agg(in_order.alias("terms"))
-        return listed.select(key, direction("terms.weight", F.flatten("terms.vector")).alias("vector"))
-
-    def embed(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add the ``vector`` of every row's ``tokens``; it is all zero if the model knows none of them."""
-        zeros = F.array_repeat(F.lit(0.0).cast("float"), TEXT_VECTOR_LENGTH)
-        embedded = shuffle_join(rows, self.embed_known(rows, key), [key], "left")
-        return embedded.withColumn("vector", F.coalesce("vector", zeros))
+    def _embedded(self, rows: DataFrame, key: str) -> DataFrame:
+        schema = f"{rows.schema.toDDL()}, vector array<float>, is_known boolean"
+        return _Blocks.of(rows, key, self.words).meet(self.words, _with_vectors, schema)
 
     def save(self, path: str) -> None:
         """Store the model as a table with one row per word."""
@@ -86,28 +81,85 @@ class TextModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> TextModel:
         """Open a model that ``save`` stored."""
-        return cls(sized(read_output(spark, path, _SCHEMA)))
+        return cls(measured(read_output(spark, path, _SCHEMA)))
 
 
-def _weighted(counts: DataFrame, words: Sized) -> DataFrame:
-    return lookup_join(counts, words, ["token"]).withColumn("weight", (1 + F.log("term_count")) * F.col("idf"))
+class _Matrix(NamedTuple):
+    """The TF-IDF entries of some texts, by text and word, scaled so that each text has length 1."""
 
+    texts: pa.Table
+    words: pa.Table
+    rows: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
 
-def _weighted_sums(entries: DataFrame, key: str) -> DataFrame:
-    total = F.transform("mean", lambda value: (value * F.col("members")).cast("float"))
-    return mean_vectors(entries, [key], "vector", factor="weight").select(key, total.alias("vector"))
+    @classmethod
+    def of(cls, texts: pa.Table, model: pa.Table) -> _Matrix:
+        rows, tokens = unnest(texts["tokens"])
+        used = positions_in(tokens.unique().sort(), model["token"])
+        words = model.take(used[used >= 0])
+        columns, width = positions_in(tokens, words["token"]), max(words.num_rows, 1)
+        entries, counts = np.unique((rows * width + columns)[columns >= 0], return_counts=True)
+        rows, columns = np.divmod(entries, width)
+        weights = (1 + np.log(counts)) * words["idf"].to_numpy()[columns]
+        return cls(texts, words, rows, columns, weights / np.sqrt(np.bincount(rows, weights * weights))[rows])
 
+    def text_vectors(self) -> np.ndarray:
+        vectors = unnest(self.words["vector"])[1].to_numpy().reshape(-1, TEXT_VECTOR_LENGTH)
+        return self._product(self.rows, self.texts.num_rows, self.columns, vectors)
 
-def _orthonormal(rows: DataFrame) -> Sized:
-    """Mix the vectors' elements so that, as columns, they are orthonormal, strongest first, or zero if dependent."""
-    table, length = sized(rows), TEXT_VECTOR_LENGTH
+    def word_vectors(self, text_vectors: np.ndarray) -> np.ndarray:
+        return self._product(self.columns, self.words.num_rows, self.rows, text_vectors)
+
+    def _product(self, targets: np.ndarray, count: int, sources: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        return sum_by_number(targets, (self.weights * element[sources] for element in vectors.T.copy()), count)
+
+
+class _Blocks(NamedTuple):
+    """Texts, and unless the model is small enough to be sent to them all, the tokens that each ``tile`` ``needs``."""
 
-    def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        parts = (to_matrix(batch["vector"]).astype(np.float64) for batch in filter(len, batches))
-        return sum((part.T @ part for part in parts), np.zeros((length, length))).ravel()
+    texts: DataFrame
+    needs: DataFrame | None = None
+    count: int = 1
 
-    gram = sum_over_partitions(table.frame.select("vector"), table.frame.rdd.getNumPartitions(), length**2, products)
-    strengths, directions = np.linalg.eigh(gram.reshape(length, length))
+    @classmethod
+    def of(cls, texts: DataFrame | Sized, key: str, words: Sized) -> _Blocks:
+        if words.size <= joins.BROADCAST_BYTES:
+            return cls(texts.frame if isinstance(texts, Sized) else texts)
+        texts = sized(texts)
+        count = max(math.ceil(texts.size / BLOCK_BYTES), 1)
+        dealt = texts.frame.withColumn("tile", block_of(key, count))
+        return cls(dealt, materialize(dealt.select("tile", F.explode("tokens").alias("token")).distinct()), count)
+
+    def meet(self, words: Sized, work: Callable[[_Matrix], list], schema: str) -> DataFrame:
+        """The columns that ``work`` makes of each block's matrix."""
+        result = StructType.fromDDL(schema)
+        arrow_schema, names = to_arrow_schema(result), self.texts.drop("tile").columns
+
+        def run(texts: pa.Table, model: pa.Table) -> pa.Table:
+            return pa.table(work(_Matrix.of(texts.select(names), model)), schema=arrow_schema)
+
+        if self.needs is None:
+            return search_in_place(words, self.texts, lambda model, texts: run(texts, model), result)
+        fetched = joins.shuffle_join(self.needs, words.frame, ["token"])
+        return reduce_tiles(self.texts, fetched, self.count, run, result, outer=True)
+
+
+def _spread_to_words(matrix: _Matrix) -> list:
+    totals = matrix.word_vectors(matrix.text_vectors())
+    return [matrix.words["token"], matrix.words["idf"], from_matrix(totals.astype(np.float32))]
+
+
+def _with_vectors(matrix: _Matrix) -> list:
+    sums = matrix.text_vectors()
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    is_known = np.bincount(matrix.rows, minlength=len(sums)) > 0
+    return [*matrix.texts.columns, from_matrix((sums / np.where(lengths > 0, lengths, 1)).astype(np.float32)), is_known]
+
+
+def _orthonormal(rows: DataFrame) -> DataFrame:
+    """Mix the vectors' elements so that, as columns, they are orthonormal, strongest first, or zero if dependent."""
+    strengths, directions = np.linalg.eigh(gram_matrix(rows, "vector", TEXT_VECTOR_LENGTH))
     independent = strengths > 1e-10 * strengths.max()
     mixing = (directions * independent / np.sqrt(np.where(independent, strengths, 1)))[:, ::-1]
 
@@ -115,4 +167,4 @@ def _orthonormal(rows: DataFrame) -> Sized:
     def mixed(vectors: pa.Array) -> pa.Array:
         return from_matrix((to_matrix(vectors) @ mixing).astype(np.float32))
 
-    return replace(table, frame=table.frame.withColumn("vector", mixed("vector")))
+    return rows.withColumn("vector", mixed("vector"))

@@ -83,13 +83,18 @@ def by_tile(rows: DataFrame, tiles: int) -> GroupedData:
 
 
 def reduce_tiles(
-    left: DataFrame, right: DataFrame, tiles: int, reduce: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+    left: DataFrame,
+    right: DataFrame,
+    tiles: int,
+    reduce: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+    outer: bool = False,
 ) -> DataFrame:
-    """Run ``reduce`` on the left and right rows of every tile that has both."""
+    """Run ``reduce`` on the left and right rows of every tile that has both; with ``outer``, that has left ones."""
     arrow_schema = to_arrow_schema(schema)
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
-        if not left_rows.num_rows or not right_rows.num_rows:
+        if not left_rows.num_rows or not (outer or right_rows.num_rows):
             return arrow_schema.empty_table()
         return reduce(left_rows, right_rows)
 

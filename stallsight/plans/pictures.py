@@ -152,15 +152,20 @@ def embed_samples(samples: DataFrame | Sized, files: DataFrame, model: ImageMode
     return pictures.map_sample_pictures(samples, files, lambda found: embed_pictures(found, model))
 
 
+def store_skipped(samples: Sized, mapped: DataFrame, out: str) -> None:
+    """List in ``skipped_samples`` the samples that a picture operator found no file for, or could not read."""
+    outcomes = mapped.select("image_id", F.lit("unreadable").alias("reason"), "error")
+    skipped = samples.frame.select("image_id").join(outcomes, "image_id", "left").fillna("missing", "reason")
+    write_table(skipped.where((F.col("reason") == "missing") | F.col("error").isNotNull()), f"{out}/skipped_samples")
+
+
 def store_embeddings(
     samples: DataFrame, files: DataFrame, model: ImageModel, out: str, name: str = "embeddings"
 ) -> DataFrame:
     """Embed the samples' pictures into the table ``name``, and list the others in ``skipped_samples``."""
     samples = sized(samples)
     embedded = materialize(embed_samples(samples, files, model))
-    outcomes = embedded.select("image_id", F.lit("unreadable").alias("reason"), "error")
-    skipped = samples.frame.select("image_id").join(outcomes, "image_id", "left").fillna("missing", "reason")
-    write_table(skipped.where((F.col("reason") == "missing") | F.col("error").isNotNull()), f"{out}/skipped_samples")
+    store_skipped(samples, embedded, out)
     vectors = pictures.readable(embedded)
     write_embedding_files(vectors, f"{out}/embeddings_json")
     return write_table(vectors, f"{out}/{name}")

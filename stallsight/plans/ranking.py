@@ -1,54 +1,77 @@
 """Jobs that re-order search results and judge the order that was shown."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.operators import rerank
 from stallsight.operators.checks import usable
+from stallsight.operators.debiasing import ROUNDS, PairwiseRanker, compare_orders, slot_propensities
 from stallsight.operators.joins import lookup_join
 from stallsight.operators.ranking import top_k
 from stallsight.operators.recommend import category_affinity, count_interest
+from stallsight.operators.rerank import Activity, ClickModel
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches
 from stallsight.operators.splits import within_latest_days
 from stallsight.plans.site import Site
-from stallsight.plans.text import text_search_learned
+from stallsight.plans.text import LearnedSearch
+from stallsight.sources.sinks import read_output, write_table
 from stallsight.workspace import materialize, output_folder, sized
 
+RETRIEVED = 20
+HELD_OUT_DAYS = 14
+
 _RESULT = ("request_id", "slot", "product_id", "clicked")
 
 
 def personalized_rank(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBORS, candidates: int = 20, reuse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    k: int = NEIGHBORS,
+    candidates: int = RETRIEVED,
+    affinities: str | None = None,
+    reuse: str | None = None,
 ) -> DataFrame:
-    """Re-rank the listings nearest to each query vector by the searching user's category preferences."""
+    """Re-rank the listings nearest to each query vector by the searching user's category preferences.
+
+    These are counted over the user's whole history, or read from ``affinities``, the ``out_dir`` of
+    ``live_affinity_stream``.
+    """
     site = Site(spark, data_dir, reuse)
     queries = sized(as_queries(usable(site.vector_requests), "request_id", "query_vector", "user_id"))
     items = as_items(site.listing_vectors, "product_id", "embedding", "label")
     matches = best_matches(queries, items, candidates, decimals=6)
     nearest = named_matches(matches, "request_id", "product_id", "user_id", "label", "distance")
     searchers = queries.frame.select("user_id").distinct()
-    history = lookup_join(site.table("interactions").drop("event_time", "received_at"), searchers, ["user_id"], "semi")
-    affinity = category_affinity(count_interest(history, site.listing_labels))
+    if affinities is None:
+        history = site.table("interactions").drop("event_time", "received_at")
+        history = lookup_join(history, searchers, ["user_id"], "semi")
+        affinity = category_affinity(count_interest(history, site.listing_labels))
+    else:
+        affinity = lookup_join(read_output(spark, f"{affinities}/live_affinity"), searchers, ["user_id"], "semi")
     ranked = rerank.personalize(nearest, affinity, k)
     return ranked.select("request_id", "rank", "product_id", "distance", "affinity", "adjusted_distance")
 
 
-def _described_impressions(site: Site, more: DataFrame | None = None) -> DataFrame:
+def site_activity(site: Site) -> Activity:
+    """What the features of search results are taken from."""
+    return Activity.of(site.labelled_listings, site.table("interactions"))
+
+
+def _described_impressions(site: Site, activity: Activity) -> DataFrame:
     shown = site.table("search_impressions")
-    return rerank.describe_impressions(
-        shown if more is None else shown.unionByName(more, allowMissingColumns=True),
-        site.table("search_requests"),
-        usable(site.vector_requests),
-        site.labelled_listings,
-        site.listing_vectors,
-        site.table("interactions"),
-    )
+    distances = rerank.result_distances(shown, usable(site.vector_requests), site.listing_vectors)
+    return activity.describe(shown, site.table("search_requests"), distances)
+
+
+def _is_held_out(site: Site, days: int) -> Column:
+    return within_latest_days(site.table("search_requests"), "requested_at", days)
 
 
 def rerank_features(spark: SparkSession, data_dir: str, reuse: str | None = None) -> DataFrame:
     """Describe every shown result by its match, popularity and the user's preference, as known at search time."""
-    return _described_impressions(Site(spark, data_dir, reuse)).select(*_RESULT, *rerank.FEATURES)
+    site = Site(spark, data_dir, reuse)
+    return _described_impressions(site, site_activity(site)).select(*_RESULT, *rerank.FEATURES)
 
 
 def rerank_model(
@@ -56,56 +79,110 @@ def rerank_model(
     data_dir: str,
     out_dir: str | None = None,
     learner: str = "logistic",
-    held_out_days: int = 14,
+    held_out_days: int = HELD_OUT_DAYS,
     seed: int = DEFAULT_SEED,
+    trained: str | None = None,
     reuse: str | None = None,
 ) -> DataFrame:
     """Learn a ``click_model`` from earlier clicks, and re-order the searches of the last ``held_out_days``.
 
-    Without any earlier feedback there is no model, and the shown order stands.
+    Without any earlier feedback the shown order stands. With ``trained``, the model in that ``out_dir`` is used.
     """
-    site = Site(spark, data_dir, reuse)
-    described = materialize(_described_impressions(site))
-    is_held_out = within_latest_days(site.table("search_requests"), "requested_at", held_out_days)
-    path = f"{output_folder(spark, out_dir)}/click_model"
-    scored = _learn_and_score(described.where(~is_held_out), described.where(is_held_out), path, learner, seed)
+    site, path = Site(spark, data_dir, reuse), f"{trained or output_folder(spark, out_dir)}/click_model"
+    described = materialize(_described_impressions(site, site_activity(site)))
+    is_held_out = _is_held_out(site, held_out_days)
+    if trained is None:
+        ClickModel.fit(described.where(~is_held_out), learner, seed).save(spark, path)
+    scored = ClickModel.load(spark, path).score(described.where(is_held_out))
     return rerank.rank_pages(scored).select(*_RESULT, "score", "new_rank")
 
 
-def _learn_and_score(shown: DataFrame, results: DataFrame, path: str, learner: str, seed: int) -> DataFrame:
-    """Add the ``score`` of a stored model learned from the ``shown`` results; without feedback all score 0."""
-    examples = shown.where(F.col("clicked").isNotNull())
-    if examples.isEmpty():
-        return results.withColumn("score", F.lit(0.0))
-    rerank.ClickModel.fit(examples, learner, seed).save(shown.sparkSession, path)
-    return rerank.ClickModel.load(shown.sparkSession, path).score(results)
+def store_search_models(
+    site: Site,
+    activity: Activity,
+    out: str,
+    learner: str = "logistic",
+    held_out_days: int = HELD_OUT_DAYS,
+    seed: int = DEFAULT_SEED,
+) -> None:
+    """Learn and store all that answers typed searches. The ``click_model`` comes last, so it marks a complete set."""
+    LearnedSearch.store(site, out, seed)
+    earlier = materialize(_described_impressions(site, activity).where(~_is_held_out(site, held_out_days)))
+    ClickModel.fit(earlier, learner, seed).save(site.spark, f"{out}/click_model")
+
+
+class RankedSearch:
+    """Answers typed searches from the models that ``store_search_models`` left in the folder ``trained``."""
+
+    def __init__(self, spark: SparkSession, trained: str, activity: Activity):
+        self._retrieval, self._activity = LearnedSearch(spark, trained), activity
+        self._clicks = ClickModel.load(spark, f"{trained}/click_model")
+
+    def answer(self, requests: DataFrame, retrieved: int = RETRIEVED, few: bool = False) -> DataFrame:
+        """Each distinct request's ``retrieved`` nearest listings, ranked by their chance of a click."""
+        nearest = self._retrieval.nearest(requests, retrieved).toDF("request_id", "slot", "product_id", "similarity")
+        scored = self._clicks.score(self._activity.describe(materialize(nearest), requests, few=few))
+        features = ["similarity", "text_overlap", "popularity", "affinity"]
+        return top_k(scored, ["request_id"], [F.desc("score"), "slot"], retrieved).select(
+            "request_id", "rank", "product_id", F.col("slot").alias("retrieval_rank"), *features, "score"
+        )
 
 
 def search_rerank_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    retrieved: int = 20,
+    retrieved: int = RETRIEVED,
     learner: str = "logistic",
-    held_out_days: int = 14,
+    held_out_days: int = HELD_OUT_DAYS,
     seed: int = DEFAULT_SEED,
+    trained: str | None = None,
 ) -> DataFrame:
     """Answer typed searches: take the ``retrieved`` nearest listings and order them by their chance of a click.
 
-    Stores what ``text_search_learned`` and ``rerank_model`` do, and answers from the stored copies.
+    Stores what ``text_search_learned`` and ``rerank_model`` do, and answers from the stored copies. With ``trained``,
+    the ``out_dir`` of an earlier run, nothing is learned.
+    """
+    site, models = Site(spark, data_dir), trained or output_folder(spark, out_dir)
+    activity = site_activity(site)
+    if trained is None:
+        store_search_models(site, activity, models, learner, held_out_days, seed)
+    return RankedSearch(spark, models, activity).answer(site.text_requests, retrieved)
+
+
+def _results_of_requests(site: Site) -> DataFrame:
+    requests = site.table("search_requests").select("request_id", "endpoint", "requested_at").distinct()
+    return lookup_join(site.table("search_impressions"), requests, ["request_id"]).distinct()
+
+
+def click_position_bias(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """Estimate how much a result's place on the page changes its chance of a click, whichever listing stands there."""
+    return slot_propensities(_results_of_requests(Site(spark, data_dir)), rounds)
+
+
+def rerank_debiased_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    held_out_days: int = HELD_OUT_DAYS,
+    trained: str | None = None,
+    reuse: str | None = None,
+) -> DataFrame:
+    """Learn to order result pages from clicks corrected for their position, and judge it on the latest searches.
+
+    Stores the ``pairwise_ranker`` with its propensities, and both orders' mean NDCG per endpoint in ``ranking_report``.
+    With ``trained``, the ranker in that ``out_dir`` is used.
     """
-    site, out = Site(spark, data_dir), output_folder(spark, out_dir)
-    nearest = text_search_learned(spark, data_dir, out, retrieved, seed)
-    # Negative slots keep the candidates apart from shown results, so that the events are counted once for both.
-    slot = F.col("slot")
-    nearest = nearest.withColumn("slot", -F.col("rank")).withColumnRenamed("score", "similarity")
-    described = materialize(_described_impressions(site, nearest.select("request_id", "slot", "product_id")))
-    earlier = described.where(~within_latest_days(site.table("search_requests"), "requested_at", held_out_days))
-    candidates = described.join(nearest.select("request_id", "slot", "similarity"), ["request_id", "slot"])
-    scored = _learn_and_score(earlier, candidates.withColumn("slot", -slot), f"{out}/click_model", learner, seed)
-    features = ["similarity", "text_overlap", "popularity", "affinity"]
-    ranked = top_k(scored, ["request_id"], [F.desc("score"), "slot"], retrieved)
-    return ranked.select("request_id", "rank", "product_id", slot.alias("retrieval_rank"), *features, "score")
+    site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
+    described, results = materialize(_described_impressions(site, site_activity(site))), _results_of_requests(site)
+    is_held_out, path = _is_held_out(site, held_out_days), f"{trained or out}/pairwise_ranker"
+    if trained is None:
+        PairwiseRanker.fit(described.where(~is_held_out), slot_propensities(results.where(~is_held_out))).save(path)
+    scores = PairwiseRanker.load(spark, path).score(described.where(is_held_out)).select("request_id", "slot", "score")
+    pages = materialize(compare_orders(results.where(is_held_out).join(scores, ["request_id", "slot"], "left")))
+    means = (F.avg(name).alias(name) for name in ("shown_ndcg", "new_ndcg"))
+    write_table(pages.groupBy("endpoint").agg(F.count("*").alias("requests"), *means), f"{out}/ranking_report")
+    return pages
 
 
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,25 @@ FROM (
 )
 GROUP BY endpoint
 """
+
+_PROPENSITY_ROUND_SQL = """
+weights_{next} AS MATERIALIZED (
+    SELECT slot, coalesce(count(*) FILTER (clicked) / nullif(sum(appeal), 0), 0) AS weight
+    FROM results JOIN (
+        SELECT product_id, coalesce(count(*) FILTER (clicked) / nullif(sum(weight), 0), 0) AS appeal
+        FROM results JOIN weights_{last} USING (slot) GROUP BY product_id
+    ) USING (product_id)
+    GROUP BY slot
+)"""
+
+SLOT_PROPENSITIES_SQL = f"""
+WITH results AS MATERIALIZED (
+    SELECT DISTINCT * FROM search_impressions SEMI JOIN search_requests USING (request_id) WHERE clicked IS NOT NULL
+),
+weights_0 AS (SELECT DISTINCT slot, 1e0 AS weight FROM results),
+{",".join(_PROPENSITY_ROUND_SQL.format(last=number, next=number + 1) for number in range(10))}
+SELECT slot, count(*) AS impressions, count(*) FILTER (clicked) AS clicks,
+       weight / (SELECT min_by(weight, slot) FROM weights_10 WHERE weight > 0) AS propensity
+FROM results JOIN weights_10 USING (slot)
+GROUP BY slot, weight
+"""

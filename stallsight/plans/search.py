@@ -11,13 +11,16 @@ from stallsight.operators.approximate import CellIndex
 from stallsight.operators.cells import train_cells
 from stallsight.operators.checks import set_aside, usable
 from stallsight.operators.embedding import ImageModel, embed_pictures
-from stallsight.operators.joins import lookup_join
+from stallsight.operators.index_updates import upsert_vectors
+from stallsight.operators.joins import lookup_join, shuffle_join
 from stallsight.operators.pictures import letterbox, readable, unreadable
+from stallsight.operators.quantization import KEPT_VARIANCE, SAMPLE_ROWS, Quantizer
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches, nearest_to_vector
 from stallsight.operators.vector_index import attach_vectors, last_written_vectors, similar_listings
+from stallsight.plans.imports import vector_index_upsert
 from stallsight.plans.pictures import image_folder_clean, store_embeddings
 from stallsight.plans.site import Site
-from stallsight.sources.sinks import write_table
+from stallsight.sources.sinks import is_stored, read_output, write_table
 from stallsight.workspace import materialize, output_folder, sized
 
 
@@ -200,7 +203,7 @@ def ann_self_top5(
     """Find about the nearest other images of every image, looking only into the ``probes`` nearest cells."""
     index = sized(Site(spark, data_dir, reuse).index)
     queries = as_queries(index.frame, "image_id", "embedding")
-    matches = CellIndex.build(index, seed).search(queries, k, probes, others_only=True)
+    matches = CellIndex.build(index, seed=seed).search(queries, k, probes, others_only=True)
     return named_matches(matches, "image_id", "neighbor_id", "distance")
 
 
@@ -211,33 +214,119 @@ def ann_requests_top5(
     k: int = NEIGHBORS,
     probes: int | None = None,
     cell_index: str | None = None,
+    compressed: str | None = None,
     reuse: str | None = None,
 ) -> DataFrame:
     """Answer searches by vector from a stored approximate index. Malformed queries go to ``unusable_requests``.
 
-    ``cell_index`` is the path of an index that an earlier run stored. Without it, a new one is
-    built and stored as ``cell_index``.
+    ``cell_index`` is the path of an index that an earlier run stored. Without it, a new one is built and stored as
+    ``cell_index``. With ``compressed``, the ``out_dir`` of ``vector_index_compress``, the new index holds the codes
+    stored there, and its searches take their candidates from these. Distances are the true ones either way.
     """
     site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
-    if cell_index is None:
-        cell_index = f"{out}/cell_index"
-        CellIndex.build(site.index).save(cell_index)
+    index = CellIndex.load(spark, cell_index) if cell_index else _build_cell_index(site.index, out, compressed)
     queries = as_queries(_usable_requests(site, out), "request_id", "query_vector")
-    matches = CellIndex.load(spark, cell_index).search(queries, k, probes)
-    return named_matches(matches, "request_id", "image_id", "distance")
+    return named_matches(index.search(queries, k, probes), "request_id", "image_id", "distance")
+
+
+def _build_cell_index(vectors: DataFrame, out: str, compressed: str | None) -> CellIndex:
+    if compressed is None:
+        return CellIndex.build(vectors, f"{out}/cell_index")
+    spark = vectors.sparkSession
+    quantizer = Quantizer.load(spark, f"{compressed}/vector_decoder")
+    codes = read_output(spark, f"{compressed}/vector_codes", "image_id string, code binary")
+    known = shuffle_join(vectors, codes, ["image_id"], "left")
+    further = known.where(F.col("code").isNull()).withColumn("code", quantizer.encode("embedding"))
+    return CellIndex.build(known.dropna(subset="code").union(further), f"{out}/cell_index", quantizer=quantizer)
+
+
+def ann_index_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    k: int = NEIGHBORS,
+    probes: int | None = None,
+) -> DataFrame:
+    """Merge delivered embedding files into the stored ``cell_index``, and find the neighbours of every changed image.
+
+    The index is built from the flat one if ``out_dir`` has none yet. Which delivery wins is decided, and stored, as
+    in ``vector_index_upsert``. Only shards that a change touches are written again.
+    """
+    site, out = Site(spark, data_dir), output_folder(spark, out_dir)
+    path = f"{out}/cell_index"
+    index = CellIndex.load(spark, path) if is_stored(spark, path) else CellIndex.build(site.index, path)
+    changed = materialize(vector_index_upsert(spark, data_dir, out, folder).where(F.col("action") != "kept"))
+    matches = upsert_vectors(index, changed).search(as_queries(changed, "image_id", "embedding"), k, probes)
+    neighbors = named_matches(matches, "image_id", "neighbor_id", "distance")
+    described = neighbors.join(changed.select("image_id", "action"), "image_id")
+    return described.select("image_id", "rank", "action", "neighbor_id", "distance")
+
+
+def vector_index_compress(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    kept_variance: float = KEPT_VARIANCE,
+    sample_rows: int = SAMPLE_ROWS,
+    seed: int = DEFAULT_SEED,
+    trained: str | None = None,
+    reuse: str | None = None,
+) -> DataFrame:
+    """Shrink every vector of the index at least sixteenfold, and show what is restored from its code.
+
+    Stores ``vector_codes`` and the ``vector_decoder``, which is learned from about ``sample_rows`` vectors. With
+    ``trained``, the ``out_dir`` of an earlier run, the vectors are coded by the decoder there and nothing is learned.
+    """
+    index, out = materialize(Site(spark, data_dir, reuse).index), output_folder(spark, out_dir)
+    if trained is None:
+        quantizer = Quantizer.fit(index, kept_variance, sample_rows, seed)
+    else:
+        quantizer = Quantizer.load(spark, f"{trained}/vector_decoder")
+    quantizer.save(spark, f"{out}/vector_decoder")
+    codes = write_table(index.select("image_id", quantizer.encode("embedding").alias("code")), f"{out}/vector_codes")
+
+    restored = Quantizer.load(spark, f"{out}/vector_decoder").restore("code")
+    compared = lookup_join(index, codes, ["image_id"]).withColumn("restored", restored)
+    numbers = F.transform(F.regexp_extract_all(F.hex("code"), F.lit(".."), 0), lambda byte: F.conv(byte, 16, 10))
+    error = squared_distance(F.col("embedding"), F.col("restored")).alias("squared_error")
+    return compared.select("image_id", numbers.cast("array<int>").alias("code"), "restored", error)
+
+
+def compressed_search_top5(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = NEIGHBORS,
+    probes: int | None = None,
+    reuse: str | None = None,
+) -> DataFrame:
+    """Compress the index, and answer searches by vector from its codes, measuring only the best candidates in full.
+
+    Stores what ``vector_index_compress`` and ``ann_requests_top5`` do; the latter can search the ``cell_index`` again.
+    """
+    out = output_folder(spark, out_dir)
+    vector_index_compress(spark, data_dir, out, reuse=reuse)
+    return ann_requests_top5(spark, data_dir, out, k, probes, compressed=out, reuse=reuse)
 
 
 def ann_recall(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBORS, probes: int | None = None, reuse: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    k: int = NEIGHBORS,
+    probes: int | None = None,
+    cell_index: str | None = None,
+    reuse: str | None = None,
 ) -> DataFrame:
     """Measure, per rank, how many exact answers to the searches by vector the approximate index finds too.
 
-    This is the figure to watch when choosing ``probes``.
+    This is the figure to watch when choosing ``probes``, and after merges into a stored ``cell_index``.
     """
     site = Site(spark, data_dir, reuse)
     index, queries = sized(site.index), sized(as_queries(usable(site.vector_requests), "request_id", "query_vector"))
     exact = best_matches(queries, as_items(index, "image_id", "embedding"), k)
-    found = CellIndex.build(index).search(queries.frame, k, probes).select("query_id", "item_id", F.lit(1).alias("hit"))
+    approximate = CellIndex.load(spark, cell_index) if cell_index else CellIndex.build(index)
+    found = approximate.search(queries.frame, k, probes).select("query_id", "item_id", F.lit(1).alias("hit"))
     compared = exact.join(found, ["query_id", "item_id"], "left")
     counts = compared.groupBy("rank").agg(F.count("*").alias("answers"), F.count("hit").alias("found"))
     return counts.withColumn("recall", F.col("found") / F.col("answers"))

@@ -95,11 +95,13 @@ class Site:
             return read_text_folder(self.spark, folder, pattern, None if kind == "metrics_log" else ranges.RANGE_BYTES)
         return spread(self.table("data_files").where(F.col("kind") == kind).drop("kind"), "file_path")
 
-    def map_uploads(self, operator: Callable[[DataFrame], DataFrame], endpoint: str | None = None) -> DataFrame:
+    def map_uploads(
+        self, operator: Callable[[DataFrame], DataFrame], endpoint: str | None = None, *kept: str
+    ) -> DataFrame:
         """Apply a picture ``operator`` to the upload of every distinct request. Repeats go after it, not before."""
         requests = self.table("search_requests")
         requests = requests.where(F.col("image").isNotNull() if endpoint is None else F.col("endpoint") == endpoint)
-        uploads = requests.select("request_id", F.col("image").alias("content"))
+        uploads = requests.select("request_id", *kept, F.col("image").alias("content"))
         return operator(spread(uploads, "request_id")).dropDuplicates(["request_id"])
 
     def image_model(self, model: ImageModel | None = None, for_search: bool = False) -> ImageModel:
@@ -175,9 +177,10 @@ class Site:
     @cached_property
     def text_requests(self) -> DataFrame:
         """The distinct typed searches."""
-        return (
-            self.table("search_requests")
-            .where(F.col("endpoint") == "text_search")
-            .select("request_id", "query_text")
-            .distinct()
-        )
+        return typed_requests(self.table("search_requests")).distinct()
+
+
+def typed_requests(requests: DataFrame) -> DataFrame:
+    """The typed searches among a table or stream of requests, without the columns that they leave empty."""
+    typed = requests.where(F.col("endpoint") == "text_search")
+    return typed.select("request_id", "requested_at", "user_id", "query_text")

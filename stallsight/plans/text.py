@@ -4,27 +4,39 @@ from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.functions.measures import Cosine, PictureAndWords, WordMatch
+from stallsight.functions.measures import Cosine, PictureAndWords
 from stallsight.functions.seeded import DEFAULT_SEED, uniform
 from stallsight.functions.text import listing_text, tokens
 from stallsight.functions.vectors import EMBEDDING_LENGTH
 from stallsight.operators.checks import usable
 from stallsight.operators.classifiers import fit_network, predict_with_network
-from stallsight.operators.joins import shuffle_join
+from stallsight.operators.embedding import ImageModel, embed_pictures
+from stallsight.operators.joins import lookup_join, shuffle_join
+from stallsight.operators.listing_search import best_listings
+from stallsight.operators.pictures import readable, unreadable
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches, named_matches
-from stallsight.operators.text_features import count_terms, index_corpus, once_per_wording
+from stallsight.operators.text_features import (
+    Corpus,
+    count_terms,
+    index_corpus,
+    once_per_wording,
+    term_vectors,
+    weigh_terms,
+)
 from stallsight.operators.text_model import TEXT_VECTOR_LENGTH, TextModel
 from stallsight.operators.vector_index import fuse_vectors
+from stallsight.operators.word_index import WordIndex
+from stallsight.plans.pictures import embed_samples, store_skipped
 from stallsight.plans.site import Site
-from stallsight.sources.sinks import current_version, new_version, write_table
+from stallsight.sources.sinks import current_version, new_version, read_output, write_table
 from stallsight.sources.weights import check_units
-from stallsight.workspace import local_table, materialize, output_folder
+from stallsight.workspace import local_table, materialize, measured, output_folder, sized
 
 
 def description_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh every word of every listing's description by TF-IDF."""
     corpus = index_corpus(Site(spark, data_dir).listings, "product_id", F.col("product_description"))
-    return corpus.weigh(corpus.counts).select("product_id", "token", "term_count", "doc_count", "tf_idf")
+    return weigh_terms(*corpus).select("product_id", "token", "term_count", "doc_count", "tf_idf")
 
 
 def _learn_texts(listings: DataFrame, out: str, seed: int, *kept: str) -> tuple[DataFrame, TextModel]:
@@ -95,41 +107,71 @@ def fusion_classifier(
     return predicted.select("product_id", "label", "predicted_label", "confidence")
 
 
-def text_search_top5(spark: SparkSession, data_dir: str, k: int = NEIGHBORS) -> DataFrame:
-    """Answer typed searches with the listings whose words match best, by the cosine of TF-IDF weights."""
-    site = Site(spark, data_dir)
-    corpus = index_corpus(site.listings, "product_id", listing_text())
-    items = corpus.term_vectors(corpus.counts, "product_id").withColumnRenamed("product_id", "item_id")
+def text_search_top5(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = NEIGHBORS, trained: str | None = None
+) -> DataFrame:
+    """Answer typed searches with the listings whose words match best, by the cosine of TF-IDF weights.
+
+    Builds and stores the ``word_index``. With ``trained``, the one in that ``out_dir`` is searched instead.
+    """
+    site, path = Site(spark, data_dir), f"{trained or output_folder(spark, out_dir)}/word_index"
+    index = WordIndex.load(spark, path) if trained else WordIndex.build(site.listings, listing_text(), path)
+    matches = once_per_wording(site.text_requests, lambda typed: index.search(typed, k))
+    return named_matches(matches, "request_id", "product_id", "score")
+
+
+class LearnedSearch:
+    """Finds listings for typed words, by the ``text_model`` and ``listing_text_vectors`` in the folder ``trained``."""
 
-    def search(typed: DataFrame) -> DataFrame:
-        queries = corpus.term_vectors(count_terms(typed, "query_id", F.col("tokens")), "query_id")
-        return best_matches(queries, items, k, WordMatch, decimals=9)
+    def __init__(self, spark: SparkSession, trained: str):
+        vectors = read_output(spark, f"{trained}/listing_text_vectors", "product_id string, vector array<float>")
+        self._model = TextModel.load(spark, f"{trained}/text_model")
+        self._listings = measured(as_items(vectors, "product_id", "vector"))
 
-    return named_matches(once_per_wording(site.text_requests, search), "request_id", "product_id", "score")
+    @staticmethod
+    def store(site: Site, out: str, seed: int) -> None:
+        """Learn the model, and store it with the vectors of all listings."""
+        embedded, _ = _learn_texts(site.listings, out, seed)
+        write_table(embedded.select("product_id", "vector"), f"{out}/listing_text_vectors")
+
+    def nearest(self, requests: DataFrame, k: int) -> DataFrame:
+        """The ``k`` nearest listings of each distinct request that has a word which the model knows."""
+
+        def search(typed: DataFrame) -> DataFrame:
+            return best_matches(self._model.embed_known(typed, "query_id"), self._listings, k, Cosine)
+
+        return named_matches(once_per_wording(requests, search), "request_id", "product_id", "score")
 
 
 def text_search_learned(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = NEIGHBORS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = NEIGHBORS,
+    seed: int = DEFAULT_SEED,
+    trained: str | None = None,
 ) -> DataFrame:
-    """Answer typed searches with the nearest listings, from the stored ``text_model`` and ``listing_text_vectors``."""
-    site, out = Site(spark, data_dir), output_folder(spark, out_dir)
-    embedded, model = _learn_texts(site.listings, out, seed)
-    vectors = write_table(embedded.select("product_id", "vector"), f"{out}/listing_text_vectors")
+    """Answer typed searches with the nearest listings, from the stored ``text_model`` and ``listing_text_vectors``.
+
+    With ``trained``, the ``out_dir`` of an earlier run, nothing is learned.
+    """
+    site, models = Site(spark, data_dir), trained or output_folder(spark, out_dir)
+    if trained is None:
+        LearnedSearch.store(site, models, seed)
+    return LearnedSearch(spark, models).nearest(site.text_requests, k)
 
-    def search(typed: DataFrame) -> DataFrame:
-        return best_matches(model.embed_known(typed, "query_id"), as_items(vectors, "product_id", "vector"), k, Cosine)
 
-    return named_matches(once_per_wording(site.text_requests, search), "request_id", "product_id", "score")
+def _with_terms(requests: DataFrame, corpus: Corpus) -> DataFrame:
+    counts = count_terms(requests, "request_id", tokens(F.col("query_text")))
+    return shuffle_join(requests, term_vectors(counts, corpus.vocabulary, "request_id"), ["request_id"], "left")
 
 
 def multimodal_search(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, reuse: str | None = None) -> DataFrame:
     """Answer searches that carry a vector and words with the listings that do best on both together."""
     site = Site(spark, data_dir, reuse)
     corpus = index_corpus(site.listings, "product_id", listing_text())
-    requests = materialize(usable(site.vector_requests))
-    typed = corpus.term_vectors(count_terms(requests, "request_id", tokens(F.col("query_text"))), "request_id")
-    queries = shuffle_join(requests, typed, ["request_id"], "left")
-    items = shuffle_join(site.listing_vectors, corpus.term_vectors(corpus.counts, "product_id"), ["product_id"], "left")
+    queries = _with_terms(materialize(usable(site.vector_requests)), corpus)
+    items = shuffle_join(site.listing_vectors, term_vectors(*corpus, "product_id"), ["product_id"], "left")
     matches = best_matches(
         as_queries(queries, "request_id", "query_vector", "terms"),
         as_items(items, "product_id", "embedding", "terms"),
@@ -138,3 +180,33 @@ def multimodal_search(spark: SparkSession, data_dir: str, k: int = NEIGHBORS, re
         decimals=9,
     )
     return named_matches(matches, "request_id", "product_id", *PictureAndWords.outputs)
+
+
+def upload_words_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folder: str | None = None,
+    k: int = NEIGHBORS,
+    model: ImageModel | None = None,
+    weights: str | None = None,
+    reuse: str | None = None,
+) -> DataFrame:
+    """Answer searches by uploaded picture and typed words with the best listings, each with its closest picture.
+
+    Uploads and the catalogue's pictures are embedded by the same model. Those that cannot be read are listed in
+    ``unreadable_uploads`` and ``skipped_samples``.
+    """
+    site, out = Site(spark, data_dir, reuse, weights=weights), output_folder(spark, out_dir)
+    model, corpus = site.image_model(model), index_corpus(site.listings, "product_id", listing_text())
+    uploads = site.map_uploads(lambda files: embed_pictures(files, model, crop=True), "similar_images", "query_text")
+    uploads, samples = materialize(uploads), sized(site.samples.select("image_id", "product_id"))
+    embedded = materialize(embed_samples(samples, site.picture_files(folder), model))
+    write_table(unreadable(uploads, "request_id"), f"{out}/unreadable_uploads")
+    store_skipped(samples, embedded, out)
+
+    queries = as_queries(_with_terms(readable(uploads), corpus), "request_id", "embedding", "terms")
+    pictures = lookup_join(readable(embedded), term_vectors(*corpus, "product_id"), ["product_id"], "left")
+    matches = best_listings(queries, pictures.withColumnRenamed("embedding", "vector"), k)
+    request = F.col("query_id").alias("request_id")
+    return matches.select(request, "rank", "product_id", "image_id", *PictureAndWords.outputs)

@@ -12,8 +12,9 @@ import json
 import re
 import secrets
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -33,6 +34,7 @@ CHANGES_PER_SNAPSHOT = 0.25
 _VERSION = re.compile(r"v(\d{8})(-changes|-merged)?")
 _COMPLETE = "_SUCCESS"
 _LAYOUT = "_layout.json"
+_PARTITIONS = "_partitions.json"
 
 
 def next_version(spark: SparkSession, path: str) -> str:
@@ -106,8 +108,10 @@ def read_output(spark: SparkSession, path: str, schema: StructType | str | None
     """Read the current rows of a stored table, upserts included. Giving its ``schema`` saves looking it up."""
     if files.exists(spark, f"{path}/{_LAYOUT}"):
         return KeyedTable(spark, path, **json.loads(files.read_bytes(spark, f"{path}/{_LAYOUT}"))).read()
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(current_version(spark, path))
+    version = current_version(spark, path)
+    if files.exists(spark, f"{version}/{_PARTITIONS}"):
+        return Partitions.load(spark, version).read()
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(version)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
@@ -119,6 +123,49 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> s
     return folder
 
 
+@dataclass(frozen=True)
+class Partitions:
+    """One version of a table that is changed by replacing some of the partitions on its ``column``.
+
+    All files lie below ``parts``, and a version only names its ``folders`` there, by the partition's value as text.
+    So a partition that is not replaced is neither read nor copied.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    column: str
+    folders: Mapping[str, str] = field(default_factory=dict)
+
+    @classmethod
+    def load(cls, spark: SparkSession, version: str) -> Partitions:
+        """Open the table as it was saved into the folder of a version."""
+        return cls(spark, version.rpartition("/")[0], **json.loads(files.read_bytes(spark, f"{version}/{_PARTITIONS}")))
+
+    def save(self, version: str) -> None:
+        """Record the partitions in the folder of a new version."""
+        record = {"schema": self.schema, "column": self.column, "folders": self.folders}
+        files.write_bytes(self.spark, f"{version}/{_PARTITIONS}", json.dumps(record).encode())
+
+    def read(self, values: Iterable | None = None) -> DataFrame:
+        """The rows of all partitions, or of those with the given ``values``."""
+        chosen = self.folders.keys() if values is None else self.folders.keys() & set(map(str, values))
+        if not chosen:
+            return local_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/parts")
+        return reader.parquet(*(f"{self.path}/{self.folders[value]}" for value in sorted(chosen))).drop("write")
+
+    def replaced(self, values: Iterable, rows: DataFrame) -> Partitions:
+        """Write ``rows`` in place of the partitions with these ``values``. Readers see nothing of it until ``save``."""
+        folder = f"parts/write=w{secrets.token_hex(8)}"
+        typed = rows.select(*(F.col(own.name).cast(own.dataType) for own in StructType.fromDDL(self.schema)))
+        writer(typed, [self.column]).parquet(f"{self.path}/{folder}")
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        written = {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(f"{self.column}=")}
+        kept = self.folders.keys() - set(map(str, values))
+        return replace(self, folders={value: self.folders[value] for value in sorted(kept)} | written)
+
+
 class KeyedTable:
     """A stored table that takes upserts at the cost of the changes rather than of the table.
 
@@ -136,8 +183,12 @@ class KeyedTable:
         """Whether anything has been stored yet."""
         return is_stored(self._spark, self._path)
 
+    def version(self) -> str:
+        """A name for the table's present state, which every finished write changes."""
+        return "".join(folder.rpartition("/")[2] for folder in live_versions(self._spark, self._path)[-1:]) or "empty"
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``keys``, only those whose key occurs there."""
+        """The current rows; with ``keys``, only those that occur there, by as many of the key's columns as it has."""
         return self._read(live_versions(self._spark, self._path), keys)
 
     def _read(self, versions: list[str], keys: DataFrame | None = None) -> DataFrame:
@@ -149,7 +200,7 @@ class KeyedTable:
         )
         rows = reduce(lambda earlier, later: earlier.union(later), parts)
         if keys is not None:
-            rows = keep_keys(rows, keys, self._key)
+            rows = keep_keys(rows, keys, [name for name in self._key if name in keys.columns])
         if len(versions) > 1 and self._groups:
             newest = rows.groupBy(*self._key).agg(F.max("_version").alias("_version"))
             rows = lookup_join(rows, newest, [*self._key, "_version"], "semi")
@@ -177,7 +228,7 @@ class KeyedTable:
         if not files.exists(self._spark, f"{self._path}/{_LAYOUT}"):
             layout = {"schema": self._schema.toDDL(), "key": self._key, "groups": self._groups}
             files.publish_bytes(self._spark, f"{self._path}/{_LAYOUT}", json.dumps(layout).encode())
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+        typed = rows.select(*(F.col(own.name).cast(own.dataType) for own in self._schema))
         if self._groups:
             typed = typed.hint("rebalance", *self._key)
         writer(typed, self._key if self._groups else ()).parquet(next_version(self._spark, self._path) + suffix)

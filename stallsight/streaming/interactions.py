@@ -1,10 +1,19 @@
-"""Streams over what users do: their history, daily counts, recent visits and live recommendations."""
+"""Streams over what users do: their history, daily counts, preferences, recent visits and live recommendations."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.operators.checks import set_aside, usable
-from stallsight.operators.history import EVENT_ORDER, check_events, daily_counts, most_recent_visits, with_event_date
+from stallsight.operators.history import (
+    EVENT,
+    EVENT_ORDER,
+    VISIT,
+    check_events,
+    daily_counts,
+    fading_affinity,
+    most_recent_visits,
+    with_event_date,
+)
 from stallsight.operators.joins import keep_keys, lookup_join
 from stallsight.operators.ranking import latest
 from stallsight.operators.recommend import attach_offers, suggest_lookalikes
@@ -15,11 +24,6 @@ from stallsight.sources.sinks import KeyedTable
 from stallsight.streaming.runner import Ledger, Pace, run_stream
 from stallsight.workspace import materialize, output_folder, sized
 
-_EVENT = (
-    "event_id bigint, user_id bigint, product_id string, event_type string, event_time timestamp, received_at timestamp"
-)
-_VISIT = "event_time timestamp, event_id bigint, product_id string"
-
 
 def interaction_history_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
@@ -29,8 +33,8 @@ def interaction_history_stream(
     Events without user, product or time go to ``incomplete_events``.
     """
     out = output_folder(spark, out_dir)
-    history = Ledger(spark, f"{out}/interaction_history", f"{_EVENT}, event_date date", ["event_id"], "event_date")
-    incomplete = Ledger(spark, f"{out}/incomplete_events", f"{_EVENT}, reason string", ["event_id"])
+    history = Ledger(spark, f"{out}/interaction_history", f"{EVENT}, event_date date", ["event_id"], "event_date")
+    incomplete = Ledger(spark, f"{out}/incomplete_events", f"{EVENT}, reason string", ["event_id"])
 
     def record(batch: DataFrame) -> None:
         checked = check_events(batch)
@@ -54,33 +58,58 @@ def interaction_counts_stream(
     key = ["event_date", "user_id", "product_id"]
     schema = "event_date date, user_id bigint, product_id string, events bigint, last_event_time timestamp"
     counts = KeyedTable(spark, f"{out}/daily_counts", schema, key)
-    counted = Ledger(
-        spark, f"{out}/counted_events", f"user_id bigint, {_VISIT}, event_date date", ["event_id"], "event_date"
-    )
-    uncounted = Ledger(spark, f"{out}/uncounted_events", f"{_EVENT}, reason string", ["event_id"])
+    schema = f"user_id bigint, {VISIT}, table_version string, event_date date"
+    counted = Ledger(spark, f"{out}/counted_events", schema, ["event_id"], "event_date")
+    uncounted = Ledger(spark, f"{out}/uncounted_events", f"{EVENT}, reason string", ["event_id"])
 
     def count(batch: DataFrame) -> None:
         checked = check_events(batch, late_hours)
         uncounted.add(set_aside(checked, *batch.columns))
-        events = with_event_date(usable(checked))
-        counted.add(events)
-        # Counting again from the stored events, rather than adding, makes a replayed batch harmless.
-        if counts.exists():
-            counts.upsert(daily_counts(keep_keys(counted.read(events), events, key)))
-        else:
-            counts.replace(daily_counts(counted.read()))
+        events = counted.add_for(counts, with_event_date(usable(checked)))
+        counts.upsert(daily_counts(events, counts.read(events)))
 
     stream = Site(spark, data_dir).stream("interactions", pace.files_per_batch)
     run_stream(stream, f"{out}/progress/daily_counts", count, pace)
     return counts.read()
 
 
+def live_affinity_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    half_life_days: float = 7,
+    pace: Pace = Pace(),
+    reuse: str | None = None,
+) -> DataFrame:
+    """Keep each user's category preferences current in ``live_affinity``, with older activity fading.
+
+    A batch fades and adds to the rows of its own users, without reading their earlier events. ``personalized_rank``
+    takes the table as its ``affinities``. The half-life must stay the same for an ``out_dir``.
+    """
+    site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
+    labels = site.listing_labels.select("product_id", "label")
+    schema = "user_id bigint, label int, as_of timestamp, weight double, affinity double"
+    affinities = KeyedTable(spark, f"{out}/live_affinity", schema, ["user_id", "label"])
+    schema = "event_id bigint, user_id bigint, label int, event_time timestamp, table_version string, event_date date"
+    counted = Ledger(spark, f"{out}/affinity_events", schema, ["event_id"], "event_date")
+
+    def update(batch: DataFrame) -> None:
+        events = counted.add_for(affinities, with_event_date(lookup_join(batch, labels, ["product_id"])))
+        new = events.select("user_id", "label", F.col("event_time").alias("as_of"), F.lit(1.0).alias("weight"))
+        earlier = affinities.read(events.select("user_id")).drop("affinity")
+        affinities.upsert(fading_affinity(new.unionByName(earlier), half_life_days))
+
+    stream = usable(check_events(site.stream("interactions", pace.files_per_batch)))
+    run_stream(stream, f"{out}/progress/live_affinity", update, pace)
+    return affinities.read()
+
+
 def user_recent_products_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each user's ``k`` most recently visited listings current in ``recent_products``."""
     out = output_folder(spark, out_dir)
-    recent = KeyedTable(spark, f"{out}/recent_products", f"user_id bigint, visits array<struct<{_VISIT}>>", ["user_id"])
+    recent = KeyedTable(spark, f"{out}/recent_products", f"user_id bigint, visits array<struct<{VISIT}>>", ["user_id"])
 
     def remember(batch: DataFrame) -> None:
         remembered = recent.read(batch).select("user_id", F.inline("visits"))
@@ -115,7 +144,7 @@ def live_recommend_stream(
     known, lookalikes = sized(vectors.frame.select("product_id")), sized(similar_listings(vectors, k))
     pair, bucket = ["user_id", "product_id"], F.pmod(F.hash("user_id"), F.lit(buckets)).alias("bucket")
     seen = Ledger(spark, f"{out}/seen_listings", "user_id bigint, product_id string, bucket int", pair, "bucket")
-    schema = f"user_id bigint, {_VISIT}, offers array<struct<product_id string, distance double>>"
+    schema = f"user_id bigint, {VISIT}, offers array<struct<product_id string, distance double>>"
     current = KeyedTable(spark, f"{out}/live_recommendations", schema, ["user_id"])
 
     def refresh(batch: DataFrame) -> None:

@@ -105,7 +105,7 @@ def image_ingest_stream(
     swept = Ledger(spark, f"{out}/swept_files", "path string, modificationTime timestamp", ["path", "modificationTime"])
     cleanable = is_cleanable(F.col("file_name"))
 
-    def ingest_skipped_files() -> None:
+    def ingest_skipped_files(_) -> None:
         if folder is not None and not (new := materialize(swept.unseen(list_skipped_files(spark, folder)))).isEmpty():
             ingest(as_picture_files(with_content(new)).where(cleanable))
             swept.append(new)

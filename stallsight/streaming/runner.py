@@ -1,25 +1,26 @@
 """Running a stream into stored tables.
 
-Rows may be repeated after any delay, so no watermark could ever release deduplication state.
-The jobs therefore keep none. Their stored tables are their memory, and every write gives the
-same table when it is repeated, which also makes a replayed micro-batch harmless.
+Rows may come, or come again, after any delay, so no watermark could release the state of a job that has to count
+them all. Such jobs keep none. Their stored tables are their memory, and every write gives the same table when it is
+repeated, which also makes a replayed micro-batch harmless.
 """
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stallsight.operators.joins import keep_keys
 from stallsight.sources import files
-from stallsight.sources.sinks import appender
-from stallsight.workspace import local_table
+from stallsight.sources.sinks import KeyedTable, appender
+from stallsight.workspace import local_table, session_settings
 
 # A batch that touches more partitions than this is compared with the whole table.
 _MAX_PRUNED_PARTITIONS = 1000
@@ -41,11 +42,13 @@ def run_stream(
     progress_dir: str,
     handle: Callable[[DataFrame], None],
     pace: Pace,
-    sweep: Callable[[], None] = lambda: None,
+    sweep: Callable[[StreamingQuery], None] = lambda query: None,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Hand every micro-batch to ``handle``, recording in ``progress_dir`` which input has been dealt with.
 
-    ``sweep`` picks up input that the stream cannot see. It is called between batches now and then, and at the end.
+    ``sweep`` deals with input that the batches do not hold. It is called between them now and then, and at the end.
+    ``settings`` hold for this stream only.
     """
     one_at_a_time = threading.Lock()
 
@@ -55,12 +58,13 @@ def run_stream(
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     writer = rows.writeStream.foreachBatch(handle_batch).option("checkpointLocation", progress_dir)
-    query, ended = writer.trigger(**trigger).start(), False
+    with session_settings(rows.sparkSession, settings or {}):
+        query, ended = writer.trigger(**trigger).start(), False
     try:
         while not ended:
             ended = query.awaitTermination(_SWEEP_SECONDS)
             with one_at_a_time:
-                sweep()
+                sweep(query)
     finally:
         query.stop()
 
@@ -114,3 +118,14 @@ class Ledger:
     def add(self, rows: DataFrame) -> None:
         """Store those of ``rows`` that are not stored yet."""
         self.append(self.unseen(rows))
+
+
+    def add_for(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """``add`` the rows, and give those that the next upsert of ``table`` has to take in, each exactly once.
+
+        A row's ``table_version`` is the one that it met. So it is given again if a batch stops before
+        that upsert, and never after it.
+        """
+        version = table.version()
+        self.add(rows.withColumn("table_version", F.lit(version)))
+        return self.read(rows).where(F.col("table_version") == version)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from urllib.parse import urlparse
 
@@ -48,6 +49,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.new_scratch_folder(spark, shared_folder(spark))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the ``settings`` on which the session has no opinion of its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -69,9 +83,11 @@ class Sized:
 
 def sized(rows: DataFrame | Sized) -> Sized:
     """Materialise and measure ``rows``, so that a strategy rests on facts rather than estimates."""
-    if isinstance(rows, Sized):
-        return rows
-    frame = materialize(rows)
+    return rows if isinstance(rows, Sized) else measured(materialize(rows))
+
+
+def measured(frame: DataFrame) -> Sized:
+    """Measure rows that are stored or materialised already."""
     row_size = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in frame.schema)
     count, size = frame.selectExpr("count(*)", f"sum({row_size})").collect()[0]
     return Sized(frame, count, size or 0)

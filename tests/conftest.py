@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stallsight.operators import aggregates, approximate, cooccurrence, joins, labels, tiles
+from stallsight.operators import aggregates, approximate, cooccurrence, joins, labels, text_model, tiles, word_index
 from tests.awkward_site import write_awkward_site
 
 
@@ -74,6 +74,8 @@ def as_if_large(spark, monkeypatch):
         (tiles, "BLOCK_ROWS", 16),
         (aggregates, "FAN_IN", 2),
         (approximate, "SHARD_ROWS", 32),
+        (text_model, "BLOCK_BYTES", 1 << 18),
+        (word_index, "SHARD_POSTINGS", 40),
         (cooccurrence, "MAX_TILE_PAIRS", 400),
         (cooccurrence, "DOMINANT_WANTS", 6),
         (cooccurrence, "LISTINGS_PER_PIECE", 8),

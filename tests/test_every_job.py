@@ -23,6 +23,9 @@ ROWS_FOR_ONE_LISTING = {
     "index_cells_train": 3,
     "ann_self_top5": 6,
     "ann_requests_top5": 3,
+    "ann_index_upsert": 0,
+    "vector_index_compress": 3,
+    "compressed_search_top5": 3,
     "similar_products": 0,
     "knn_category_precision": 1,
     "text_search_top5": 0,
@@ -30,6 +33,10 @@ ROWS_FOR_ONE_LISTING = {
     "search_rerank_run": 1,
     "multimodal_search": 1,
     "rerank_model": 1,
+    "click_position_bias": 1,
+    "rerank_debiased_run": 0,
+    "ranked_search_stream": 1,
+    "recommend_refresh_run": 0,
     "collaborative_recommend": 0,
     "hybrid_recommend": 0,
 }

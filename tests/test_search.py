@@ -215,7 +215,7 @@ def test_a_third_of_copies_gives_the_same_cells_and_answers_on_any_route(spark,
         "image_id string, embedding array<float>",
     )
     cells = tuples(train_cells(rows.limit(60), settled=0.8).members, "image_id", "cell")
-    CellIndex.build(rows).save(out)
+    CellIndex.build(rows, out)
     built = CellIndex.load(spark, out)
     assert built.vectors.count() < 500
     assert tuples(built.vectors.select("image_id").union(built.copies.select("image_id"))) == tuples(rows, "image_id")

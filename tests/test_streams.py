@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stallsight.plans import search
+from stallsight.plans import ranking, search
 from stallsight.sources.sinks import KeyedTable
 from stallsight.sources.tables import SCHEMAS, table_path
-from stallsight.streaming import interactions, pictures, results_sql, training
+from stallsight.streaming import interactions, pictures, results_sql, searches, sessions, training
 from stallsight.streaming.runner import Ledger, Pace
 from tests.picture_files import grid_inputs, noise, png, readable_pictures
 from tests.support import assert_same_rows, at, keyed, load, run_sql, saved_layer, tuples, write_tables
@@ -62,9 +62,11 @@ def crashing(write):
     [
         (interactions.user_recent_products_stream, "interactions", results_sql.RECENT_PRODUCTS_SQL),
         (interactions.live_recommend_stream, "interactions", results_sql.LIVE_RECOMMENDATIONS_SQL),
+        (interactions.live_affinity_stream, "interactions", results_sql.FADING_AFFINITY_SQL),
+        (sessions.browsing_sessions_stream, "interactions", results_sql.BROWSING_SESSIONS_SQL),
         (training.training_monitor_stream, "training_scores", results_sql.TRAINING_PROGRESS_SQL),
     ],
-    ids=["recent_products", "live_recommendations", "training_progress"],
+    ids=["recent_products", "live_recommendations", "live_affinity", "browsing_sessions", "training_progress"],
 )
 def test_current_rows(eventful_run, awkward_dir, job, table, sql):
     assert_same_rows(eventful_run(job, table), run_sql(awkward_dir, sql))
@@ -131,6 +133,19 @@ def test_search_requests_are_answered_as_in_a_batch(spark, eventful_run, awkward
     assert_same_rows(eventful_run(pictures.similar_images_stream, "search_requests"), expected)
 
 
+def test_typed_searches_are_answered_as_in_a_batch_by_models_learned_once(spark, eventful_run, awkward_dir, out):
+    found = eventful_run(searches.ranked_search_stream, "search_requests")
+    assert all(os.listdir(f"{out}/{model}") == ["v00000001"] for model in ("text_model", "click_model"))
+    batch = ranking.search_rerank_run(spark, awkward_dir, trained=out)
+    answers, expected = tuples(batch, "request_id", "rank", "product_id", "score"), []
+    for request in keyed(requests_to(awkward_dir, "text_search"), "request_id"):
+        own = [answer for answer in answers if answer[0] == request]
+        lists = {"product_ids": [answer[2] for answer in own], "scores": [answer[3] for answer in own]}
+        expected.append({"request_id": request, "status": "ok" if own else "no_match", "results": len(own), **lists})
+    assert {row["results"] for row in expected} == {0, 20}
+    assert_same_rows(found, expected)
+
+
 def test_each_image_keeps_the_vector_of_its_newest_readable_file(spark, eventful_run, awkward_dir, out):
     files = [
         row
