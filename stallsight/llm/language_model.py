@@ -1,199 +1,247 @@
 """Pseudo-likelihood scores from a small network that predicts each word from its neighbours on both sides.
 
-A word's probability is that of its class, which the network predicts, times its share of the class,
-which is counted (Goodman, 2001). That keeps training affordable on every word of the corpus.
-
-The counts of the commonest words travel to the tasks. All rarer words form one class, whose counts
-stay in a table of any size and are joined on. A part of that class, as large as Witten and Bell (1991)
-estimate for unseen words, is dealt out by spelling, so every text has a proper score.
+A word's probability is that of its class, which the network predicts, times its share of the class, which is
+counted (Goodman, 2001). That keeps training affordable on every word of the corpus. Every word, however rare, gets its
+class from its shape, and its input vector from a hash within that class. A part of each class, as large as Witten and
+Bell (1991) estimate for unseen words, is dealt out by spelling, so every text has a proper score.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallsight.functions.arrays import positions_in
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.llm.corpus import unused_name, with_fields
-from stallsight.llm.window_network import CLASSES, REACH, Trainer, WindowNetwork
-from stallsight.llm.words import Words, blocks, bytes_of, offsets_of, per_text, run_sums
+from stallsight.llm.window_network import CLASSES, REACH, WindowNetwork
+from stallsight.llm.words import Words, blocks, bytes_of, from_bytes, hashes_of, offsets_of, per_text, ranges, run_sums
 from stallsight.operators.aggregates import sum_over_partitions
 from stallsight.operators.joins import lookup_join
-from stallsight.workspace import Sized, materialize, sized
+from stallsight.workspace import Sized, materialize, scratch_folder, sized
 
-# The commonest words have an input vector of their own; any other is seen as its class.
-INPUT_WORDS = 2048
+# Each round of training takes this many times the shards of the one before.
+GROWTH = 4
 
-_UNKNOWN_CLASS = CLASSES - 1
-_OUTSIDE_TEXT = CLASSES
-_FIRST_WORD_INPUT = CLASSES + 1
-_END_OF_WORD = ord(" ")
+_SHAPES = 1 << 18
+_SHORT_WORD_BYTES = 3
+_PIECE_WORDS = 1024
+_SHARDS_PER_TASK = 16
+# Weights are averaged as multiples of this, so that their sum is exact in any order.
+_WEIGHT_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The commonest words, in that order. The arrays have one more entry, for all spelled words together."""
+class Classes:
+    """The class ``of_shape``, and per class its ``uses``, its ``novelties`` and so many input ``slots``."""
 
-    words: pa.Array
-    classes: np.ndarray
-    log_shares: np.ndarray
-    byte_log_chances: np.ndarray
+    of_shape: np.ndarray
+    uses: np.ndarray
+    novelties: np.ndarray
+    slots: int
 
     @classmethod
-    def from_counts(cls, words: pa.Array, counts: np.ndarray, spelled_share: float) -> Vocabulary:
-        """Form classes of about equal use from words that are alike in their first capital and their ending.
-
-        Endings carry punctuation, inflection and language, which is what neighbours tell most about.
-        """
-        spellings = words.to_pylist()
-        order = sorted(range(len(words)), key=lambda word: (spellings[word][0].isupper(), spellings[word][::-1]))
-        weights = np.minimum(counts, counts.sum() / CLASSES)[order]
-        classes = np.zeros(len(words), np.int64)
-        classes[order] = (np.cumsum(weights) - weights / 2) / max(weights.sum(), 1e-9) * _UNKNOWN_CLASS
-        log_shares = np.log(counts / np.bincount(classes, counts)[classes])
-
-        byte_counts = np.bincount(bytes_of(words)[0], minlength=256) + 1
-        byte_counts[_END_OF_WORD] += len(words)
-        byte_log_chances = np.log(byte_counts / byte_counts.sum())
-        log_shares = np.append(log_shares, np.log(spelled_share))
-        return cls(words, np.append(classes, _UNKNOWN_CLASS), log_shares, byte_log_chances)
-
-    def spelled(self, words: pa.Array) -> np.ndarray:
-        """The log-probability of each word when it is drawn byte by byte."""
-        content, offsets = bytes_of(words)
-        return run_sums(self.byte_log_chances[content], offsets) + self.byte_log_chances[_END_OF_WORD]
-
-    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per word: the inputs of its neighbours, its class, and its log-probability within that class."""
-        known = positions_in(words.vocabulary.cast(pa.string()), self.words)
-        classes = self.classes[known]
-        inputs = np.where((known >= 0) & (known < INPUT_WORDS), known + _FIRST_WORD_INPUT, classes)
-        log_shares = self.log_shares[known] + np.where(known >= 0, 0.0, self.spelled(words.vocabulary))
-
-        # Texts are laid out with a gap between them, so that no word sees another text.
+    def from_counts(cls, counts: DataFrame, slots: int) -> Classes:
+        """Cut the shapes, in their order, into classes of about equal use."""
+        summed = counts.groupBy("shape").agg(F.sum("uses"), F.count("*")).toArrow()
+        uses, words = (np.bincount(summed[0].to_numpy(), column.to_numpy(), _SHAPES) for column in summed.columns[1:])
+        weights = np.minimum(uses, uses.sum() / CLASSES)
+        of_shape = ((weights.cumsum() - weights / 2) / max(weights.sum(), 1e-9) * CLASSES).clip(max=CLASSES - 1)
+        of_shape = of_shape.astype(np.uint8)
+        # Every word was new once, and one more is still to come.
+        return cls(of_shape, np.bincount(of_shape, uses, CLASSES), np.bincount(of_shape, words, CLASSES) + 1, slots)
+
+    def line(self, words: Words, shapes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs of all words in a row, with a gap around each text, and each word's place there."""
+        inputs = self.of_shape[shapes].astype(np.int64) * self.slots + keys % self.slots
         places = np.arange(len(words.codes)) + REACH * (words.rows + 1)
-        line = np.full(len(words.codes) + REACH * len(words.offsets), _OUTSIDE_TEXT, np.int16)
+        line = np.full(len(words.codes) + REACH * len(words.offsets), CLASSES * self.slots, "<u2")
         line[places] = inputs[words.codes]
+        return line, places
+
+    def examples(self, line: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per place: the inputs of its neighbours, and its own class."""
         neighbours = np.stack([line[places + step] for step in range(-REACH, REACH + 1) if step], axis=1)
-        return neighbours, classes[words.codes], log_shares[words.codes]
+        return neighbours, line[places] // self.slots
+
+    def log_shares(self, shapes: np.ndarray, lengths: np.ndarray, uses: np.ndarray | int) -> np.ndarray:
+        """The log-probability within its class of each word of so many bytes and counted ``uses``."""
+        classes = self.of_shape[shapes]
+        spelled = np.log(self.novelties[classes]) - (lengths + 1) * math.log(256)
+        counted = np.where(uses > 0, np.log(np.maximum(uses, 1)), -np.inf)
+        return np.logaddexp(counted, spelled) - np.log(self.uses + self.novelties)[classes]
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """``rare_words`` has each counted ``word`` beyond the vocabulary, and its ``gain`` over being spelled."""
+    """Each counted word's hashed ``key`` has a ``gain`` over being unseen: among the ``common`` or the ``rare``."""
 
-    vocabulary: Vocabulary
-    rare_words: Sized
+    classes: Classes
+    common: Broadcast[tuple[np.ndarray, np.ndarray]]
+    rare: Sized
     network: WindowNetwork
 
 
 def fit_masked_model(
-    documents: DataFrame, vocabulary_size: int = 100_000, shares: int = 3, epochs: int = 1, seed: int = DEFAULT_SEED
+    documents: DataFrame,
+    slots: int = 64,
+    shard_words: int = 400_000,
+    broadcast_words: int = 1_000_000,
+    seed: int = DEFAULT_SEED,
 ) -> MaskedModel:
-    """Count the words of all texts, and train on every one of them ``epochs`` times.
+    """Count the words of all texts, and train once on every one of them. A corpus without words trains nothing.
 
-    An epoch deals the texts into ``shares``. Each task trains the current network on its part of
-    a share, and the results are averaged by the words they saw (McDonald et al., 2010). The network
-    therefore depends a little on how the input is partitioned. The model keeps the count of every word;
-    ``vocabulary_size`` bounds those that are sent to the tasks. A corpus without words gives an untrained model.
+    A hash deals the texts, piece by piece, into shards of about ``shard_words``. In each round some shards train
+    a copy of the network each, and the copies are averaged (McDonald et al., 2010). So the model is the same to the
+    last bit however the input is stored or partitioned. Each class has so many input ``slots``. At most
+    ``broadcast_words`` counts are sent to the tasks, and all others are joined on, which changes no score.
     """
-    texts = documents.select(F.make_valid_utf8("text").alias("text"))
-    vocabulary, rare_words = _counted_words(texts, vocabulary_size)
-    network = WindowNetwork.random(_FIRST_WORD_INPUT + INPUT_WORDS, seed)
-    partitions, steps = texts.rdd.getNumPartitions(), shares * epochs
-    for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(shares)) == step % shares)
-        network = _trained(share, partitions, vocabulary, network, 1 - step / steps, seed + step)
-    return MaskedModel(vocabulary, rare_words, network)
+    if not 0 < slots < (1 << 16) // CLASSES:
+        raise ValueError(f"a class takes 1 to {(1 << 16) // CLASSES - 1} slots")
+    texts = documents.select(F.xxhash64("doc_id").alias("origin"), F.make_valid_utf8("text").alias("text"))
+    partial_counts = texts.select("text").mapInArrow(_count_words, "key bigint, shape int, length int, uses bigint")
+    counts = materialize(partial_counts.groupBy("key", "shape", "length").agg(F.sum("uses").alias("uses")))
+    classes = Classes.from_counts(counts, slots)
+    network = _trained(texts, classes, math.ceil(classes.uses.sum() / shard_words), seed)
+    return MaskedModel(classes, *_gains(counts, classes, broadcast_words), network)
 
 
 def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, drop: Sequence[str] = ()) -> DataFrame:
-    """Add ``n_tokens``, their summed conditional ``log_likelihood`` and the ``pseudo_perplexity`` per token.
+    """Add the summed conditional ``log_likelihood`` of a text's ``n_tokens``, and its mean per token and per byte.
 
-    Every row is scored by its whole text alone. A null or empty text has no tokens, a log-likelihood
-    of 0 and a null perplexity. The rows are stored before their rare words are looked up, so name in
-    ``drop`` the columns that are not needed afterwards, above all ``text``.
+    Every row, repeated or not, is scored by its whole text alone, finitely and to five digits alike in any layout.
+    A null or empty text has a log-likelihood of 0 and null means. Columns named like the results are replaced, and
+    an empty table gives no rows. Rows are stored before their rare words are looked up, so name in ``drop`` the
+    columns that are not needed afterwards, above all ``text``.
     """
-    vocabulary, network, rare = model.vocabulary, model.network, f"rare{unused_name(documents)}"
+    classes, common, network, rare = model.classes, model.common, model.network, f"rare{unused_name(documents)}"
 
     def measure(texts: pa.Array) -> list:
-        words = Words.of(texts)
-        neighbours, classes, log_shares = vocabulary.examples(words)
-        log_likelihoods = run_sums(network.log_chances(neighbours, classes) + log_shares, words.offsets)
-        is_rare = classes == _UNKNOWN_CLASS
-        rare_words = words.vocabulary.cast(pa.string()).take(words.codes[is_rare])
-        by_text = pa.LargeListArray.from_arrays(offsets_of(is_rare)[words.offsets], rare_words)
-        return [words.counts, log_likelihoods, pc.binary_join(by_text, " ")]
-
-    scores = per_text(measure, f"n_tokens bigint, log_likelihood double, {rare} string", F.make_valid_utf8("text"))
-    scored = with_fields(documents, scores).drop(*drop)
-    if model.rare_words.rows:
-        scored = _with_gains(materialize(scored), rare, model.rare_words)
-    return scored.drop(rare).withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+        words, (known, gains) = Words.of(texts), common.value
+        keys, shapes, lengths = _described(words.vocabulary)
+        places = known.searchsorted(keys).clip(max=len(known) - 1)
+        is_rare = known[places] != keys
+        log_shares = classes.log_shares(shapes, lengths, 0) + np.where(is_rare, 0, gains[places])
+        log_chances = network.log_chances(*classes.examples(*classes.line(words, shapes, keys)))
+        rare_uses = is_rare[words.codes]
+        rare_keys = pa.ListArray.from_arrays(offsets_of(rare_uses)[words.offsets], keys[words.codes[rare_uses]])
+        sizes = run_sums(lengths[words.codes] + 1, words.offsets)
+        for_later = pa.StructArray.from_arrays([rare_keys, sizes], ["keys", "bytes"])
+        return [run_sums(log_chances + log_shares[words.codes], words.offsets), words.counts, for_later]
+
+    fields = f"log_likelihood double, n_tokens bigint, {rare} struct<keys: array<bigint>, bytes: bigint>"
+    scored = with_fields(documents, per_text(measure, fields, F.make_valid_utf8("text"))).drop(*drop)
+    if model.rare.rows:
+        scored = _with_gains(scored, rare, model.rare)
+    sizes = {"log_prob_per_token": "n_tokens", "log_prob_per_byte": f"{rare}.bytes"}
+    return scored.withColumns({name: F.try_divide("log_likelihood", size) for name, size in sizes.items()}).drop(rare)
 
 
 def _with_gains(scored: DataFrame, rare: str, rare_words: Sized) -> DataFrame:
-    """Raise each ``log_likelihood`` by the gains of the words in the column ``rare``. Copies are looked up once."""
-    digest = F.unhex(F.md5(rare)).alias("digest")
-    uses = scored.select(rare).distinct().select(digest, rare)
-    uses = uses.select("digest", F.explode(F.split(rare, " ")).alias("word"))
-    gains = lookup_join(uses, rare_words, ["word"]).groupBy("digest").agg(F.sum("gain").alias("gain"))
-    gained = lookup_join(scored.select(digest, F.struct("*").alias("row")), gains, ["digest"], "left")
-    raised = F.col("row.log_likelihood") + F.coalesce("gain", F.lit(0.0))
-    return gained.select(F.col("row").withField("log_likelihood", raised).alias("row")).select("row.*")
+    """Raise each ``log_likelihood`` by the gains of the words whose keys are in the column ``rare``."""
+    row, gain = f"row{rare}", f"gain{rare}"
+    scored = materialize(scored.withColumn(row, F.monotonically_increasing_id()))
+    uses = scored.select(row, F.explode(f"{rare}.keys").alias("key"))
+    gains = lookup_join(uses, rare_words, ["key"]).groupBy(row).agg(F.sum("gain").alias(gain))
+    gained = scored.withColumn(rare, F.col(rare).dropFields("keys")).join(gains, row, "left")
+    return gained.withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce(gain, F.lit(0.0))).drop(row, gain)
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, 16 << 20):
-        words = Words.of(block["text"])
-        yield pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
-
+def _described(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key, shape and length of each word.
 
-def _counted_words(texts: DataFrame, size: int) -> tuple[Vocabulary, Sized]:
-    partial_counts = texts.mapInArrow(_count_words, "word string, uses bigint")
-    counts = materialize(partial_counts.groupBy("word").agg(F.sum("uses").alias("uses")))
-    commonest = _commonest(counts, size)
-    words, common_uses = commonest["word"].cast(pa.string()).combine_chunks(), commonest["uses"].to_numpy()
-    distinct, total = counts.agg(F.count("*"), F.sum("uses")).first()
-    # Every rare word was new once, and one more is still to come.
-    novelties, rare_uses = distinct - len(words) + 1, (total or 0) - common_uses.sum()
-    vocabulary = Vocabulary.from_counts(words, common_uses, novelties / (novelties + rare_uses))
-
-    def gain(spellings, uses):
-        return pa.array(np.logaddexp(0, np.log(uses.to_numpy() / novelties) - vocabulary.spelled(spellings)))
-
-    rare = counts.join(F.broadcast(texts.sparkSession.createDataFrame(commonest.select(["word"]))), "word", "anti")
-    return vocabulary, sized(rare.select("word", F.arrow_udf(gain, "double")("word", "uses").alias("gain")))
+    A shape is made of a first capital, the last two bytes and being short. Endings carry punctuation, inflection
+    and language, which is what neighbours tell most about.
+    """
+    content, offsets = bytes_of(words)
+    lengths, last = np.diff(offsets), content[offsets[1:] - 1].astype(np.int32)
+    before = np.where(lengths > 1, content[np.maximum(offsets[1:] - 2, 0)], 0).astype(np.int32)
+    is_capital = pc.utf8_is_upper(pc.utf8_slice_codeunits(words, 0, 1)).to_numpy(zero_copy_only=False)
+    shapes = is_capital << 17 | last << 9 | before << 1 | (lengths <= _SHORT_WORD_BYTES)
+    return hashes_of(words).view(np.int64), shapes.astype(np.int32), lengths.astype(np.int32)
 
 
-def _commonest(counts: DataFrame, size: int) -> pa.Table:
-    # A histogram of the counts rules out the long tail first, so that tasks do not each send their best words.
-    level, enough = F.floor(4 * F.log2("uses")), 0
-    for lowest, words in sorted(counts.groupBy(level).count().collect(), reverse=True):
-        enough += words
-        if enough >= size:
-            counts = counts.where(level >= lowest)
-            break
-    return counts.orderBy(F.desc("uses"), "word").limit(size).toArrow()
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, 16 << 20):
+        words = Words.of(block["text"])
+        keys, shapes, lengths = _described(words.vocabulary)
+        yield pa.record_batch({"key": keys, "shape": shapes, "length": lengths, "uses": np.bincount(words.codes)})
+
+
+def _gains(counts: DataFrame, classes: Classes, broadcast_words: int) -> tuple[Broadcast, Sized]:
+    """The sorted keys and gains of the commonest words, as many as a histogram of the counts allows, and the rest."""
+
+    @F.arrow_udf("double")
+    def gain(*columns: pa.Array) -> pa.Array:
+        shapes, lengths, uses = (column.to_numpy() for column in columns)
+        return pa.array(classes.log_shares(shapes, lengths, uses) - classes.log_shares(shapes, lengths, 0))
+
+    level, is_common, words = F.floor(4 * F.log2("uses")), F.lit(False), 0
+    for lowest, count in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        words += count
+        is_common = level >= lowest if words <= broadcast_words else is_common
+    columns = "key", gain("shape", "length", "uses").alias("gain")
+    common = counts.where(is_common).select(*columns).toArrow().sort_by("key")
+    # The last entry gains nothing, and keeps a lookup inside the table even if no word is common.
+    table = np.append(common["key"].to_numpy(), np.iinfo(np.int64).max), np.append(common["gain"].to_numpy(), 0)
+    return counts.sparkSession.sparkContext.broadcast(table), sized(counts.where(~is_common).select(*columns))
+
+
+def _trained(texts: DataFrame, classes: Classes, shards: int, seed: int) -> WindowNetwork:
+    """Store the texts once as inputs, by the round that will take them, and go through the rounds."""
+    spark, network, firsts = texts.sparkSession, WindowNetwork.random(CLASSES + 1, classes.slots, seed), [0]
+    while firsts[-1] < shards:
+        firsts.append(min(GROWTH * firsts[-1] + 1, shards))
+    if not shards:
+        return network
+    pieces = texts.mapInArrow(lambda batches: _pieces(batches, classes), "origin bigint, number bigint, inputs binary")
+    pieces = pieces.select(F.xxhash64(F.lit(seed), *pieces.columns).alias("draw"), "inputs")
+    pieces = pieces.withColumn("shard", F.pmod("draw", F.lit(shards)))
+    pieces = pieces.withColumn("round", sum((F.col("shard") >= first).cast("int") for first in firsts[1:]))
+    folder, rounds = f"{scratch_folder(spark)}/pieces", len(firsts) - 1
+    pieces.write.partitionBy("round").parquet(folder)
+
+    for number, count in enumerate(np.diff(firsts).tolist()):
+        own = spark.read.schema(pieces.schema).parquet(folder).where(F.col("round") == number)
+        tasks = max(math.ceil(count / _SHARDS_PER_TASK), min(count, spark.sparkContext.defaultParallelism))
+        paces = 1 - number / rounds, 1 - (number + 1) / rounds
+        network = _averaged(own.withColumn("shard", F.col("shard").cast("int")), tasks, classes, network, paces)
+    return network
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], classes: Classes) -> Iterator[pa.RecordBatch]:
+    """Cut the inputs of each text into runs, each with the neighbours of its first and last words."""
+    for block in blocks(batches):
+        words = Words.of(block["text"])
+        keys, shapes, _ = _described(words.vocabulary)
+        (line, places), counts = classes.line(words, shapes, keys), -(-words.counts // _PIECE_WORDS)
+        rows, numbers = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+        lengths = np.minimum(words.counts[rows] - numbers * _PIECE_WORDS, _PIECE_WORDS) + 2 * REACH
+        inputs = line[ranges(places[words.offsets[rows] + numbers * _PIECE_WORDS] - REACH, lengths)]
+        packed = from_bytes(inputs.view(np.uint8), 2 * offsets_of(lengths)).cast(pa.binary())
+        yield pa.record_batch({"origin": block["origin"].take(rows), "number": numbers, "inputs": packed})
 
 
-def _trained(
-    texts: DataFrame, partitions: int, vocabulary: Vocabulary, network: WindowNetwork, pace: float, seed: int
+def _averaged(
+    pieces: DataFrame, tasks: int, classes: Classes, network: WindowNetwork, paces: Sequence[float]
 ) -> WindowNetwork:
-    def train(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        trainer, seen = Trainer(network, pace, seed), 0
-        for block in blocks(batches):
-            neighbours, classes, _ = vocabulary.examples(Words.of(block["text"]))
-            trainer.learn(neighbours, classes)
-            seen += len(classes)
-        return np.append(trainer.network.weights.astype(np.float64), 1.0) * seen
-
-    sums = sum_over_partitions(texts, partitions, len(network.weights) + 1, train)
-    return WindowNetwork((sums[:-1] / sums[-1]).astype(np.float32)) if sums[-1] else network
+    def train(shard: pa.Table) -> pa.Table:
+        content, offsets = bytes_of(shard.sort_by("draw")["inputs"].combine_chunks())
+        places = ranges(offsets[:-1] // 2 + REACH, np.diff(offsets) // 2 - 2 * REACH)
+        copy = network.trained(*classes.examples(content.view("<u2"), places), paces, shard["shard"][0].as_py())
+        return pa.table({"steps": [np.rint(copy.weights / _WEIGHT_STEP).tobytes()]})
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        copies = (np.frombuffer(steps.as_buffer(), np.float32) for batch in batches for steps in batch["steps"])
+        return sum((np.append(copy, 1) for copy in copies), np.zeros(len(network.weights) + 1))
+
+    copies = pieces.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(train, "steps binary")
+    sums = sum_over_partitions(copies, tasks, len(network.weights) + 1, add_up)
+    return WindowNetwork((sums[:-1] * _WEIGHT_STEP / sums[-1]).astype(np.float32)) if sums[-1] else network

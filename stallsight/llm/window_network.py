@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ _VECTOR, _HIDDEN = 8, 32
 _SHAPES = ((_HIDDEN, 2 * REACH * _VECTOR), (_HIDDEN, 1), (CLASSES, _HIDDEN), (CLASSES, 1))
 _EDGES = np.cumsum([rows * columns for rows, columns in _SHAPES])
 _BATCH = 1024
-_LEARNING_RATE = 0.01
+_LEARNING_RATE = 0.04
 
 
 @dataclass(frozen=True)
@@ -24,9 +25,22 @@ class WindowNetwork:
     weights: np.ndarray
 
     @classmethod
-    def random(cls, inputs: int, seed: int) -> WindowNetwork:
-        """An untrained network with a vector for each of ``inputs`` kinds of neighbour."""
-        return cls(np.random.default_rng(seed).normal(0, 0.15, _EDGES[-1] + inputs * _VECTOR).astype(np.float32))
+    def random(cls, kinds: int, slots: int, seed: int) -> WindowNetwork:
+        """An untrained network with ``slots`` input vectors, equal at first, for each of so many ``kinds``."""
+        draw = np.random.default_rng(seed).normal
+        vectors = np.repeat(draw(0, 0.5, (kinds, _VECTOR)), slots, axis=0)
+        return cls(np.append(draw(0, 0.15, _EDGES[-1]), vectors).astype(np.float32))
+
+    def trained(self, neighbours: np.ndarray, classes: np.ndarray, paces: Sequence[float], seed: int) -> WindowNetwork:
+        """A copy after RMSProp steps on every example, shuffled. The learning rate goes from one pace to the other."""
+        order, starts = np.random.default_rng(seed).permutation(len(classes)), range(0, len(classes), _BATCH)
+        neighbours, classes = neighbours.take(order, axis=0), classes[order]
+        network, squares = WindowNetwork(self.weights.copy()), np.zeros_like(self.weights)
+        for step, (start, pace) in enumerate(zip(starts, np.linspace(*paces, len(starts), endpoint=False).tolist()), 1):
+            gradient = network.gradient(neighbours[start : start + _BATCH], classes[start : start + _BATCH])
+            squares += (gradient * gradient + 1e-1 - squares) * max(1 / step, 0.01)
+            network.weights[:] -= _LEARNING_RATE * pace * gradient / np.sqrt(squares)
+        return network
 
     def log_chances(self, neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The log-probability of each class, given the row of ``neighbours`` beside it."""
@@ -65,24 +79,3 @@ class WindowNetwork:
         scores += class_bias
         scores -= scores.max(axis=0)
         return window, hidden, scores
-
-
-class Trainer:
-    """RMSProp steps on a copy of a network. ``pace`` scales the learning rate."""
-
-    def __init__(self, network: WindowNetwork, pace: float, seed: int):
-        self.network = WindowNetwork(network.weights.copy())
-        self._rate = _LEARNING_RATE * pace
-        self._random = np.random.default_rng(seed)
-        self._squares = np.zeros_like(network.weights)
-        self._steps = 0
-
-    def learn(self, neighbours: np.ndarray, classes: np.ndarray) -> None:
-        """Take every example once, in shuffled batches."""
-        order = self._random.permutation(len(classes))
-        neighbours, classes, weights = neighbours.take(order, axis=0), classes[order], self.network.weights
-        for start in range(0, len(classes), _BATCH):
-            gradient = self.network.gradient(neighbours[start : start + _BATCH], classes[start : start + _BATCH])
-            self._steps += 1
-            self._squares += (gradient * gradient + 1e-3 - self._squares) * max(1 / self._steps, 0.01)
-            weights -= self._rate * gradient / np.sqrt(self._squares)
