@@ -52,6 +52,24 @@ def test_a_host_is_rejected_only_on_enough_evidence(spark):
     assert kept == {None: 1, "unlucky.example": 1, **{f"fine{n}.example": 18 for n in range(12)}}
 
 
+def test_shrunk_rates_and_verdicts_equal_brute_force(spark):
+    draws, sound = random.Random(2), prose(1, 60)
+    # Whether a text fails any rule, and a base rule.
+    failures = {sound: (False, False), f"{sound} {'# ' * 9}": (True, False), "too short": (True, True)}
+    hosts = {host: draws.choices(list(failures), [host % 5, 1, 1], k=draws.randint(1, 40)) for host in range(25)}
+    rates = np.array([np.mean([failures[text][0] for text in texts]) for texts in hosts.values()])
+    sizes, mean = np.array(list(map(len, hosts.values()))), rates.mean()
+    correlation = (rates.var() / (mean * (1 - mean)) - np.mean(1 / sizes)) / (1 - np.mean(1 / sizes))
+    strength = max(1 / correlation - 1, 5)
+    shrunk = (rates * sizes + mean * strength) / (sizes + strength)
+
+    pages = [(host, text) for host, texts in hosts.items() for text in texts]
+    table = local_table(spark, [(n, *page) for n, page in enumerate(pages)], "doc_id bigint, source int, text string")
+    expected = [(pytest.approx(shrunk[host]), shrunk[host] <= 0.5 and not failures[text][1]) for host, text in pages]
+    assert [row[1:] for row in tuples(judge_documents(table), "doc_id", "host_failure_rate", "kept")] == expected
+    assert shrunk.min() < 0.5 < shrunk.max()
+
+
 def test_awkward_and_empty_tables(spark):
     table = awkward_documents(spark)
     assert tuples(judge_documents(table), "doc_id", "base_failed") == [(number, number != 6) for number in range(8)]

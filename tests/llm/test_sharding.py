@@ -40,6 +40,20 @@ def test_shards_are_equally_long_and_mirror_the_mixture(mixed):
         assert all(abs(found[source] - count / 7) < 2 for source, count in MIXTURE.items())
 
 
+def test_places_equal_a_plain_interleaving(mixed):
+    drawn = tuples(mixed.select(draw(5, "doc_id"), "doc_id", draw(5, F.xxhash64("source")), "source"))
+    ranks, spaced = Counter(), []
+    for _, doc_id, phase, source in drawn:
+        spaced.append(((ranks[source] + phase) / MIXTURE[source], doc_id))
+        ranks[source] += 1
+    slots, expected = Counter(), []
+    for place, (_, doc_id) in enumerate(sorted(spaced)):
+        shard = place * 7 // len(spaced)
+        expected.append((doc_id, shard, slots[shard]))
+        slots[shard] += 1
+    assert tuples(assign_shards(mixed, 7, seed=5), "doc_id", "shard", "slot") == sorted(expected)
+
+
 def test_only_the_seed_changes_the_order(mixed):
     first = tuples(assign_shards(mixed, 7))
     assert first == tuples(assign_shards(mixed.repartition(3), 7))
