@@ -16,6 +16,8 @@ HOT_KEY_ROWS = 20_000
 # Only the largest keys need splitting: any other holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 MAX_PIECES = 4096
+# A Bloom filter has at most this many words of 64 bits.
+BLOOM_WORDS = 2_000_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> dict[int, int]:
@@ -86,6 +88,15 @@ def keep_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return shuffle_join(rows, distinct.frame, keys, "semi")
 
 
+def screen_keys(rows: DataFrame, wanted: Sized, key: str) -> DataFrame:
+    """The ``rows`` that have a key of ``wanted`` and a few others, without a shuffle, by a blocked Bloom filter."""
+    hashed, words = F.xxhash64(key), min(wanted.rows // 4 + 1, BLOOM_WORDS)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {low}) & 63))" for low in (0, 6, 12)))
+    bloom = F.broadcast(wanted.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(bloom, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")
+
+
 def left_join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join where either side may repeat a key very often.
 

@@ -151,15 +151,15 @@ def map_sample_pictures(
 ) -> DataFrame:
     """Apply a picture ``operator`` to the file of each sample. A sample without a file gives no row.
 
-    Samples that are measured to be few are sent to the files. Otherwise every file that could be a
-    sample's is worked on where it lies, and the results are joined.
+    Samples that are measured to be few are sent to the files. Otherwise a Bloom filter picks the files
+    that could be a sample's, these are worked on where they lie, and the results are joined.
     """
     samples = sized(samples)
     image_id = file_stem(F.col("file_name"))
     named = files.where(F.col("file_name") == picture_file_name(image_id)).select(image_id.alias("image_id"), "content")
     if samples.size <= joins.BROADCAST_BYTES:
         return operator(named.join(F.broadcast(samples.frame), "image_id"))
-    return joins.shuffle_join(samples.frame, operator(named), ["image_id"])
+    return joins.shuffle_join(samples.frame, operator(joins.screen_keys(named, samples, "image_id")), ["image_id"])
 
 
 def describe_pictures(files: DataFrame) -> DataFrame:

@@ -171,13 +171,14 @@ class KeyedTable:
 
     An upsert stores only the new rows of the keys it covers, and reading takes each key from the
     newest version that has it. With ``groups``, a key stands for many rows, which are replaced together.
+    With several ``buckets``, rows are filed by the first column of their key, and a lookup opens only its own.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], groups: bool = False
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], groups: bool = False, buckets: int = 1
     ):
-        self._spark, self._path, self._key, self._groups = spark, path, list(key), groups
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._spark, self._path, self._key, self._groups, self._buckets = spark, path, list(key), groups, buckets
+        self._schema, self._bucket = StructType.fromDDL(schema), F.pmod(F.hash(key[0]), F.lit(buckets))
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
@@ -194,11 +195,11 @@ class KeyedTable:
     def _read(self, versions: list[str], keys: DataFrame | None = None) -> DataFrame:
         if not versions:
             return local_table(self._spark, [], self._schema)
-        parts = (
-            self._spark.read.schema(self._schema).parquet(folder).withColumn("_version", F.lit(number))
-            for number, folder in enumerate(versions)
-        )
+        reader = self._spark.read.schema(f"{self._schema.toDDL()}, bucket int")
+        parts = (reader.parquet(folder).withColumn("_version", F.lit(number)) for number, folder in enumerate(versions))
         rows = reduce(lambda earlier, later: earlier.union(later), parts)
+        if keys is not None and self._buckets > 1:
+            rows = rows.where(F.col("bucket").isin([own for (own,) in keys.select(self._bucket).distinct().collect()]))
         if keys is not None:
             rows = keep_keys(rows, keys, [name for name in self._key if name in keys.columns])
         if len(versions) > 1 and self._groups:
@@ -226,9 +227,11 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
         if not files.exists(self._spark, f"{self._path}/{_LAYOUT}"):
-            layout = {"schema": self._schema.toDDL(), "key": self._key, "groups": self._groups}
+            layout = dict(schema=self._schema.toDDL(), key=self._key, groups=self._groups, buckets=self._buckets)
             files.publish_bytes(self._spark, f"{self._path}/{_LAYOUT}", json.dumps(layout).encode())
         typed = rows.select(*(F.col(own.name).cast(own.dataType) for own in self._schema))
-        if self._groups:
-            typed = typed.hint("rebalance", *self._key)
-        writer(typed, self._key if self._groups else ()).parquet(next_version(self._spark, self._path) + suffix)
+        folders = self._key if self._groups else []
+        if self._buckets > 1:
+            typed, folders = typed.withColumn("bucket", self._bucket), ["bucket", *folders]
+        dealt = typed.hint("rebalance", *folders) if folders else typed
+        writer(dealt, folders).parquet(next_version(self._spark, self._path) + suffix)

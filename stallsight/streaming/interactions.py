@@ -1,4 +1,7 @@
-"""Streams over what users do: their history, daily counts, preferences, recent visits and live recommendations."""
+"""Streams over what users do: their history, daily counts, preferences, recent visits and live recommendations.
+
+Tables by user are filed in so many ``buckets``, of which a batch opens only those of its own users.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +24,11 @@ from stallsight.operators.search import NEIGHBORS
 from stallsight.operators.vector_index import similar_listings
 from stallsight.plans.site import Site
 from stallsight.sources.sinks import KeyedTable
-from stallsight.streaming.runner import Ledger, Pace, run_stream
+from stallsight.streaming.runner import Ledger, Pace, progress_folder, run_stream
 from stallsight.workspace import materialize, output_folder, sized
 
+BUCKETS = 16
+
 
 def interaction_history_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
@@ -80,16 +85,17 @@ def live_affinity_stream(
     half_life_days: float = 7,
     pace: Pace = Pace(),
     reuse: str | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each user's category preferences current in ``live_affinity``, with older activity fading.
 
     A batch fades and adds to the rows of its own users, without reading their earlier events. ``personalized_rank``
-    takes the table as its ``affinities``. The half-life must stay the same for an ``out_dir``.
+    takes the table as its ``affinities``.
     """
     site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
     labels = site.listing_labels.select("product_id", "label")
     schema = "user_id bigint, label int, as_of timestamp, weight double, affinity double"
-    affinities = KeyedTable(spark, f"{out}/live_affinity", schema, ["user_id", "label"])
+    affinities = KeyedTable(spark, f"{out}/live_affinity", schema, ["user_id", "label"], buckets=buckets)
     schema = "event_id bigint, user_id bigint, label int, event_time timestamp, table_version string, event_date date"
     counted = Ledger(spark, f"{out}/affinity_events", schema, ["event_id"], "event_date")
 
@@ -100,25 +106,30 @@ def live_affinity_stream(
         affinities.upsert(fading_affinity(new.unionByName(earlier), half_life_days))
 
     stream = usable(check_events(site.stream("interactions", pace.files_per_batch)))
-    run_stream(stream, f"{out}/progress/live_affinity", update, pace)
+    progress = progress_folder(spark, out, "live_affinity", half_life_days=half_life_days, buckets=buckets)
+    run_stream(stream, progress, update, pace)
     return affinities.read()
 
 
 def user_recent_products_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    pace: Pace = Pace(),
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep each user's ``k`` most recently visited listings current in ``recent_products``."""
-    out = output_folder(spark, out_dir)
-    recent = KeyedTable(spark, f"{out}/recent_products", f"user_id bigint, visits array<struct<{VISIT}>>", ["user_id"])
+    out, schema = output_folder(spark, out_dir), f"user_id bigint, visits array<struct<{VISIT}>>"
+    recent = KeyedTable(spark, f"{out}/recent_products", schema, ["user_id"], buckets=buckets)
 
     def remember(batch: DataFrame) -> None:
         remembered = recent.read(batch).select("user_id", F.inline("visits"))
         recent.upsert(most_recent_visits(batch.unionByName(remembered), k))
 
     events = Site(spark, data_dir).stream("interactions", pace.files_per_batch)
-    run_stream(
-        events.select("user_id", *EVENT_ORDER, "product_id").dropna(), f"{out}/progress/recent_products", remember, pace
-    )
+    progress = progress_folder(spark, out, "recent_products", k=k, buckets=buckets)
+    run_stream(events.select("user_id", *EVENT_ORDER, "product_id").dropna(), progress, remember, pace)
     visits = F.col("visits")
     return recent.read().select(
         "user_id", visits["product_id"].alias("recent_products"), visits[0]["event_time"].alias("last_event_time")
@@ -132,12 +143,11 @@ def live_recommend_stream(
     k: int = NEIGHBORS,
     pace: Pace = Pace(),
     reuse: str | None = None,
-    buckets: int = 16,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Keep, in ``live_recommendations``, the unseen listings that look like the one each user visited last.
 
-    A batch replaces the recommendations of the users who have events in it, and of no others. What users
-    have seen is stored in ``buckets``, which must stay the same for an ``out_dir``; a batch reads only its users'.
+    A batch replaces the recommendations of the users who have events in it, and of no others.
     """
     site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
     vectors = sized(site.listing_vectors)
@@ -145,7 +155,7 @@ def live_recommend_stream(
     pair, bucket = ["user_id", "product_id"], F.pmod(F.hash("user_id"), F.lit(buckets)).alias("bucket")
     seen = Ledger(spark, f"{out}/seen_listings", "user_id bigint, product_id string, bucket int", pair, "bucket")
     schema = f"user_id bigint, {VISIT}, offers array<struct<product_id string, distance double>>"
-    current = KeyedTable(spark, f"{out}/live_recommendations", schema, ["user_id"])
+    current = KeyedTable(spark, f"{out}/live_recommendations", schema, ["user_id"], buckets=buckets)
 
     def refresh(batch: DataFrame) -> None:
         events = lookup_join(batch, known, ["product_id"], "semi")
@@ -155,9 +165,8 @@ def live_recommend_stream(
         current.upsert(attach_offers(anchors, seen.unseen(suggest_lookalikes(anchors, lookalikes).select("*", bucket))))
 
     events = site.stream("interactions", pace.files_per_batch).dropna(subset=["user_id", "product_id"])
-    run_stream(
-        events.select("user_id", *EVENT_ORDER, "product_id"), f"{out}/progress/live_recommendations", refresh, pace
-    )
+    progress = progress_folder(spark, out, "live_recommendations", buckets=buckets)
+    run_stream(events.select("user_id", *EVENT_ORDER, "product_id"), progress, refresh, pace)
     offers = current.read().select(
         "user_id", F.col("product_id").alias("anchor_id"), F.posexplode("offers").alias("place", "offer")
     )

@@ -7,6 +7,7 @@ repeated, which also makes a replayed micro-batch harmless.
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -37,6 +38,16 @@ class Pace:
     interval: str | None = None
 
 
+def progress_folder(spark: SparkSession, out: str, name: str, **fixed: float) -> str:
+    """Where a stream records its progress. It refuses to go on if one of the ``fixed`` parameters has changed."""
+    path = f"{out}/progress/{name}.json"
+    if not files.exists(spark, path):
+        files.publish_bytes(spark, path, json.dumps(fixed).encode())
+    if (earlier := json.loads(files.read_bytes(spark, path))) != fixed:
+        raise ValueError(f"{name} in {out} was started with {earlier}; other values need another out_dir")
+    return f"{out}/progress/{name}"
+
+
 def run_stream(
     rows: DataFrame,
     progress_dir: str,

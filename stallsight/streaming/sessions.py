@@ -10,7 +10,7 @@ from stallsight.operators.joins import lookup_join
 from stallsight.operators.sessions import SESSION, Sessions, session_figures
 from stallsight.plans.site import Site
 from stallsight.sources.sinks import Partitions, current_version, is_stored, new_version
-from stallsight.streaming.runner import Ledger, Pace, run_stream
+from stallsight.streaming.runner import Ledger, Pace, progress_folder, run_stream
 from stallsight.workspace import local_table, materialize, output_folder
 
 # Each task merges its own events into sessions before they are shuffled, so a crawler makes no large task.
@@ -29,7 +29,7 @@ def browsing_sessions_stream(
 
     A late event may extend a session or join two. The table is partitioned by the day on which sessions end, and a
     batch rewrites only the days that it changes. Events that reached the server more than ``late_hours`` after they
-    happened, or are incomplete, go to ``sessionless_events``. The gap must stay the same for an ``out_dir``.
+    happened, or are incomplete, go to ``sessionless_events``.
     """
     out, sessions = output_folder(spark, out_dir), Sessions(gap_minutes)
     path, schema = f"{out}/browsing_sessions", f"user_id bigint, {VISIT}, event_date date"
@@ -65,7 +65,7 @@ def browsing_sessions_stream(
             table.replaced(days, rows.hint("rebalance", "end_date")).save(version)
 
     stream = Site(spark, data_dir).stream("interactions", pace.files_per_batch)
-    run_stream(stream, f"{out}/progress/browsing_sessions", revise, pace)
+    run_stream(stream, progress_folder(spark, out, "browsing_sessions", gap_minutes=gap_minutes), revise, pace)
     return stored().read().drop("end_date")
 
 
@@ -112,5 +112,6 @@ def finished_sessions_stream(
         .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), *session_figures())
         .drop("session_window")
     )
-    run_stream(closed, f"{out}/progress/finished_sessions", append, pace, count_missed, _STATE_SETTINGS)
+    progress = progress_folder(spark, out, "finished_sessions", gap_minutes=gap_minutes)
+    run_stream(closed, progress, append, pace, count_missed, _STATE_SETTINGS)
     return finished.read().drop("end_date")
