@@ -30,7 +30,7 @@ from stallsight.workspace import Sized, materialize, sized
 
 FINGERPRINT_BITS = 60
 WINDOW_BLOCKS = 4
-# Words per block, by size class. A block's votes for a bit must fit into four bits.
+# Words per block, by size class. Windows are counted by halves, so their lengths are powers of two.
 BLOCK_SIZES = (1, 2, 4, 8)
 # Words of up to this many bytes are everywhere and would make all windows alike, so they are hashed with the next.
 SHORT_WORD_BYTES = 4
@@ -40,9 +40,6 @@ _UNSPACED = r"[\u0E00-\x{3FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai
 # The weight of a shingle that one item has. Whole numbers add up to the same in any order.
 _FULL_WEIGHT = 10**9
 _PUNCTUATION = r"[^a-z \p{L}\p{M}\p{N}]+ ?"
-_LOW_BIT_OF_NIBBLES = 0x0111111111111111
-_LOW_NIBBLE_OF_BYTES = 0x0F0F0F0F0F0F0F0F
-_LOW_BIT_OF_BYTES = 0x0101010101010101
 
 
 @dataclass(frozen=True)
@@ -138,10 +135,8 @@ def document_windows(documents: DataFrame, classes: Sequence[int]) -> DataFrame:
     """
     words, kinds = documents.select("doc_id", _words(F.col("text")).alias("words")), []
     if sizes := [block for block in classes if block in BLOCK_SIZES]:
-        # With an inner generator, Spark would compute the votes a second time just to see that there are some.
-        counted = words.withColumn("classes", _votes_by_class(sizes)).select("doc_id", F.inline_outer("classes"))
-        windows = counted.withColumn("first", F.explode(indices(F.array_size("votes") - WINDOW_BLOCKS + 1)))
-        kinds.append(_with_fingerprint(windows, "doc_id", "block", (F.col("first") * F.col("block")).alias("start")))
+        windows = [(first, WINDOW_BLOCKS * size) for size in sizes for first in range(0, max(sizes), size)]
+        kinds.append(_fingerprinted(words, windows, max(sizes), "doc_id"))
     if lengths := [block - max(BLOCK_SIZES) for block in classes if block not in BLOCK_SIZES]:
         runs = _with_shingles(words.withColumn("width", F.explode(F.lit(lengths))))
         kinds.append(runs.select("doc_id", "start", *_as_single_shingle()))
@@ -163,11 +158,11 @@ def item_windows(items: DataFrame, radius: int) -> DataFrame:
     halved = items.withColumn("block", F.expr("if(block > 2, shiftright(block, 1), block)"))
     everywhere = F.explode(indices(F.col("length") - width + 1)).alias("offset")
     windows = ends.unionByName(halved.select("*", everywhere, F.lit(radius // 2).alias("radius")))
-    own_class = F.filter(_votes_by_class(BLOCK_SIZES), lambda one: one["block"] == F.col("block"))[0]
-    counted = windows.withColumn("words", F.slice("words", F.col("offset") + 1, width))
-    counted = counted.withColumns({"votes": own_class["votes"], "first": F.lit(0)})
+    alone = windows.withColumns({"words": F.slice("words", F.col("offset") + 1, width), "own": F.col("block")})
+    leading = [(0, WINDOW_BLOCKS * size) for size in BLOCK_SIZES]
+    printed = _fingerprinted(alone, leading, 2 * leading[-1][1], "length", "radius", "own").where("block = own")
     whole = short.select("length", F.lit(0).alias("radius"), *_as_single_shingle())
-    return _with_fingerprint(counted, "length", "block", "radius").unionByName(whole)
+    return printed.drop("own", "start").unionByName(whole)
 
 
 def _words(text: Column) -> Column:
@@ -186,50 +181,68 @@ def _as_single_shingle() -> list[Column]:
     return [(F.col("width") + max(BLOCK_SIZES)).alias("block"), fingerprint.alias("fingerprint")]
 
 
-def _votes_by_class(sizes: Sequence[int]) -> Column:
-    """Per ``block`` size, the ``votes`` of each whole block of ``words``: how many of its hashes have each bit set.
+def _fingerprinted(texts: DataFrame, windows: list[tuple[int, int]], stride: int, *kept: str) -> DataFrame:
+    """Per whole window of ``words``: its ``block`` size, its ``start`` and the bits that most of its hashes have.
 
-    The 60 counts are packed, four bits each, into four numbers, so one addition counts 15 bits. The blocks
-    of each size are the sums of two of the size before it.
+    Every ``stride`` words, one row does the ``windows`` of these offsets and lengths. Votes are counted bit-sliced: a
+    count is a few columns, its binary digits, with a bit for each bit of the hash. A run's is the sum of its halves'.
     """
-    planes = range(4)
-    partner = f"if(octet_length(word) <= {SHORT_WORD_BYTES}, get(words, place + 1), null)"
-    single = ", ".join(f"shiftright(bits, {plane}) & {_LOW_BIT_OF_NIBBLES} as plane{plane}" for plane in planes)
-    levels = {1: f"transform(transform(words, (word, place) -> xxhash64(word, {partner})), bits -> struct({single}))"}
-    for size in BLOCK_SIZES[1 : BLOCK_SIZES.index(max(sizes)) + 1]:
-        half = f"votes{size // 2}"
-        pair = ", ".join(f"{half}[odd - 1].plane{plane} + {half}[odd].plane{plane} as plane{plane}" for plane in planes)
-        odd_places = f"if(size({half}) < 2, array(), sequence(1, size({half}) - 1, 2))"
-        levels[size] = f"transform({odd_places}, odd -> struct({pair}))"
-
-    result = "array({})".format(", ".join(f"struct({size} as block, votes{size} as votes)" for size in sizes))
-    for size, votes in reversed(levels.items()):
-        result = f"transform(array({votes}), votes{size} -> {result})[0]"
-    return F.expr(result)
-
-
-def _with_fingerprint(windows: DataFrame, *kept: Column | str) -> DataFrame:
-    """The bits that more than half of the hashes have, in the window from block ``first`` of the ``votes`` on.
-
-    Counts are widened to bytes and topped up so that a majority, and only that, carries into a byte's bit 6.
-    """
-    cells = [[f"cell{plane}{step}" for step in range(WINDOW_BLOCKS)] for plane in range(4)]
-    picked = [f"coalesce(63 - {WINDOW_BLOCKS // 2} * block, 0) * {_LOW_BIT_OF_BYTES} as top_up"]
-    even_counts, bits = [], []
-    for plane, names in enumerate(cells):
-        picked += [f"coalesce(get(votes, first + {at}).plane{plane}, 0) as {name}" for at, name in enumerate(names)]
-        even_counts.append(" + ".join(f"({name} & {_LOW_NIBBLE_OF_BYTES})" for name in names) + f" as even{plane}")
-        for bit, counts in (plane, f"even{plane}"), (plane + 4, f"shiftright({' + '.join(names)} - even{plane}, 4)"):
-            bits.append(f"shiftleft(shiftright({counts} + top_up, 6) & {_LOW_BIT_OF_BYTES}, {bit})")
-    counted = windows.selectExpr("*", *picked).selectExpr("*", *even_counts)
-    return counted.select(*kept, F.expr(" | ".join(bits)).alias("fingerprint"))
+    hashed = f"(word, next) -> xxhash64(word, if(octet_length(word) <= {SHORT_WORD_BYTES}, next, null))"
+    rows = texts.selectExpr(*kept, f"zip_with(words, slice(words, 2, size(words)), {hashed}) as hashes")
+    rows = rows.selectExpr("*", "size(hashes) as end", f"explode(sequence(0, size(hashes), {stride})) as base")
+    carried, longest = [*kept, "base", "end"], max(length for _, length in windows)
+    loads = (f"coalesce(get(hashes, base + {at}), 0) as {_count(at, 1)[0]}" for at in range(longest))
+    rows = rows.selectExpr(*carried, *loads)
+
+    for width in (2**level for level in range(1, longest.bit_length())):
+        runs = {at for first, length in windows if length >= width for at in range(first, first + length, width)}
+        sums = (digit for first in sorted(runs) for digit in _halves_added(first, width))
+        done = {f"print{first}_{width}": _majority(first, width) for first, length in windows if length == width}
+        rows = (_in_new_method(rows) if width in (2, 8) else rows).selectExpr(*carried, *sums)
+        rows, carried = rows.selectExpr("*", *(f"{bits} as {name}" for name, bits in done.items())), [*carried, *done]
+
+    listed = ", ".join(
+        f"struct({length // WINDOW_BLOCKS} as block, base + {first} as start, print{first}_{length} as fingerprint)"
+        for first, length in windows
+    )
+    apart = _in_new_method(rows.select(*carried)).selectExpr("*", f"inline(array({listed}))")
+    return apart.where(f"start + {WINDOW_BLOCKS} * block <= end").select(*kept, "block", "start", "fingerprint")
+
+
+def _in_new_method(rows: DataFrame) -> DataFrame:
+    """The same rows. Spark ends a generated method at a generator, and the JVM does not compile overlong ones."""
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
+def _count(first: int, width: int) -> list[str]:
+    """The columns that count the votes of a run of words, lowest digit first."""
+    return [f"count{first}_{width}_{digit}" for digit in range(width.bit_length())]
+
+
+def _halves_added(first: int, width: int) -> list[str]:
+    left, right = _count(first, width // 2), _count(first + width // 2, width // 2)
+    digits, carry = [f"{left[0]} ^ {right[0]}"], f"({left[0]} & {right[0]})"
+    for one, other in zip(left[1:], right[1:]):
+        digits.append(f"({one} ^ {other}) ^ {carry}")
+        carry = f"(({one} & {other}) | (({one} ^ {other}) & {carry}))"
+    return [f"{digit} as {name}" for digit, name in zip([*digits, carry], _count(first, width))]
+
+
+def _majority(first: int, width: int) -> str:
+    *fewer, half, whole = _count(first, width)
+    return f"({whole} | ({half} & ({' | '.join(fewer)}))) & {(1 << FINGERPRINT_BITS) - 1}"
 
 
 def _part_keys(matching: Matching, flips: bool) -> Column:
-    """A fingerprint's lookup keys: size class, part and the part's bits, with ``flips`` also with each bit flipped."""
+    """A fingerprint's lookup keys: size class, part and the part's bits, with ``flips`` also with each bit flipped.
+
+    They are numbered closely, which lets Spark look them up in a plain array.
+    """
+    parts = matching.parts()
+    own_class = f"shiftleft(bigint(block), {min(parts[-1][1], FINGERPRINT_BITS // 2)})"
     keys = [
-        f"shiftleft((shiftright(fingerprint, {low}) & {(1 << width) - 1}) ^ {mask}, 9) | (block * 32 + {number})"
-        for number, (low, width) in enumerate(matching.parts())
+        f"({own_class} ^ (shiftright(fingerprint, {low}) & {(1 << width) - 1}) ^ {mask}) * {len(parts)} + {number}"
+        for number, (low, width) in enumerate(parts)
         for mask in [0, *(1 << bit for bit in range(width if flips else 0))]
     ]
     return F.explode(F.expr(f"array({', '.join(keys)})")).alias("key")
@@ -253,7 +266,7 @@ def near_windows(windows: DataFrame, items: DataFrame, matching: Matching) -> Da
         f"when bit_count(shiftright({difference}, {low}) & {(1 << width) - 1}) <= radius div {len(parts)} then {number}"
         for number, (low, width) in enumerate(parts)
     )
-    is_near = f"bit_count({difference}) <= radius and (key & 31) = case {first_agreeing} end"
+    is_near = f"bit_count({difference}) <= radius and key % {len(parts)} = case {first_agreeing} end"
     return probes.join(F.broadcast(index), "key").where(is_near)
 
 
