@@ -5,9 +5,9 @@ each positive's window of scores. A block is packed into R-trees and searched be
 leave the task. Scores are inner products of whole numbers, so the result is exact and the same in any layout.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stallsight.functions.arrays import first_per_key, positions_by_value, positions_in, unnest
-from stallsight.llm.rtree import RTree
+from stallsight.llm.rtree import UNFILLED, RTree
 from stallsight.operators.joins import shuffle_join
 from stallsight.operators.ranking import latest, top_k
 from stallsight.operators.search import search_all_blocks
@@ -40,9 +40,11 @@ class Mining:
     most_percent: int = 100
     scale: int = 256
 
-    def window(self, positive_score: int) -> tuple[int, int]:
+    def windows(self, positive_scores: np.ndarray) -> np.ndarray:
         """The lowest and the highest score of a negative. Below 0 the first is above the second, so none fits."""
-        return -(-self.least_percent * positive_score // 100), self.most_percent * positive_score // 100
+        scores = positive_scores.astype(object)
+        ends = np.column_stack([-(-self.least_percent * scores // 100), self.most_percent * scores // 100])
+        return ends.clip(UNFILLED, -UNFILLED).astype(np.int64)
 
 
 def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining()) -> DataFrame:
@@ -72,23 +74,33 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining
     return triples.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
+class _Block(NamedTuple):
+    """The rows of one side of a search, with their labels as numbers that both sides share."""
+
+    table: pa.Table
+    ids: np.ndarray
+    labels: np.ndarray
+    vectors: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The best ``k`` per ``keys`` of the rows that ``find`` gives, whose last two columns are an id and its score."""
+    """The best ``k`` per ``keys`` of the columns that ``find`` gives, whose last two are an id and its score."""
 
-    find: Callable[..., Iterator[tuple]]
+    find: Callable[[_Block, _Block, Mining], Iterator[list[np.ndarray]]]
     mining: Mining
     keys: list[str]
     k: int
     schema: StructType
 
     def __call__(self, anchors: pa.Table, items: pa.Table) -> pa.Table:
-        labels = [positions_in(side["label"], items["label"]) for side in (anchors, items)]
-        queries, vectors = _exact_matrices(anchors, items)
-        asked = zip(anchors.drop_columns(["vector", "label"]).to_pylist(), queries, labels[0])
-        found = self.find(asked, vectors, items["item_id"].to_numpy(), labels[1], self.mining)
-        columns = np.array(list(found), np.int64).reshape(-1, len(self.schema)).T
-        return pa.table(list(columns), schema=to_arrow_schema(self.schema))
+        sides = zip((anchors, items), ("query_id", "item_id"), _exact_matrices(anchors, items))
+        blocks = (
+            _Block(side, side[key].to_numpy(), positions_in(side["label"], items["label"]), vectors)
+            for side, key, vectors in sides
+        )
+        schema = to_arrow_schema(self.schema)
+        return pa.Table.from_batches((pa.record_batch(own, schema) for own in self.find(*blocks, self.mining)), schema)
 
     def shrink(self, winners: pa.Table) -> pa.Table:
         *_, row_id, score = self.schema.names
@@ -99,24 +111,30 @@ class _Search:
         return top_k(winners, self.keys, [F.desc(score), row_id], self.k)
 
 
-def _positives(asked: Iterator, vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, mining: Mining) -> Iterator:
+def _positives(anchors: _Block, items: _Block, mining: Mining) -> Iterator[list[np.ndarray]]:
     """Each label that an anchor has gets a tree of its own."""
-    members, trees = positions_by_value(labels), {}
-    for anchor, query, label in asked:
+    members = positions_by_value(items.labels)
+    for label, asking in positions_by_value(anchors.labels).items():
         if label in members:
-            if label not in trees:
-                trees[label] = RTree(vectors[members[label]], ids[members[label]], kinds=ids[members[label]])
-            (found,) = trees[label].search(query, [(-math.inf, math.inf)], mining.positives, anchor["query_id"])
-            yield from ((anchor["query_id"], *positive) for positive in found)
-
-
-def _negatives(asked: Iterator, vectors: np.ndarray, ids: np.ndarray, labels: np.ndarray, mining: Mining) -> Iterator:
-    """One walk through the tree serves the windows of all of an anchor's positives."""
-    tree = RTree(vectors, ids, kinds=labels)
-    for anchor, query, label in asked:
-        windows = [mining.window(positive["positive_score"]) for positive in anchor["positives"]]
-        for positive, found in zip(anchor["positives"], tree.search(query, windows, mining.negatives, label)):
-            yield from ((anchor["query_id"], *positive.values(), *negative) for negative in found)
+            ids, anchor_ids = items.ids[members[label]], anchors.ids[asking]
+            tree, any_score = RTree(items.vectors[members[label]], ids, kinds=ids), [UNFILLED, -UNFILLED]
+            windows = np.broadcast_to(any_score, (len(asking), 1, 2))
+            found = tree.search(anchors.vectors[asking], windows, mining.positives, anchor_ids)
+            taken = np.nonzero(found.scores > UNFILLED)
+            yield [anchor_ids[taken[0]], found.ids[taken], found.scores[taken]]
+
+
+def _negatives(anchors: _Block, items: _Block, mining: Mining) -> Iterator[list[np.ndarray]]:
+    """One walk through the tree serves the windows of all of an anchor's positives. Spare windows are empty."""
+    owners, positives = unnest(anchors.table["positives"])
+    ids, scores = (field.to_numpy() for field in positives.flatten())
+    windows = np.tile([1, 0], (len(anchors.ids), mining.positives, 1))
+    windows[owners, np.arange(len(owners)) - owners.searchsorted(owners)] = mining.windows(scores)
+    tree = RTree(items.vectors, items.ids, kinds=items.labels)
+    found = tree.search(anchors.vectors, windows, mining.negatives, anchors.labels)
+    taken = anchor, window, _ = np.nonzero(found.scores > UNFILLED)
+    positive = owners.searchsorted(anchor) + window
+    yield [anchors.ids[anchor], ids[positive], scores[positive], found.ids[taken], found.scores[taken]]
 
 
 def _participants(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
@@ -141,4 +159,4 @@ def _exact_matrices(*tables: pa.Table) -> list[np.ndarray]:
     matrices = [np.zeros((table.num_rows, length), np.int64) for table in tables]
     for matrix, (rows, values) in zip(matrices, flat):
         matrix[np.arange(length) < np.bincount(rows, minlength=len(matrix))[:, None]] = values
-    return [matrix.astype(np.float64 if length * largest**2 < 2**53 else object) for matrix in matrices]
+    return [matrix.astype(np.float64 if length * largest**2 < 2**53 else np.int64) for matrix in matrices]

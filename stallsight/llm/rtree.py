@@ -9,8 +9,14 @@ from typing import NamedTuple
 
 import numpy as np
 
+from stallsight.functions.arrays import first_per_row
+
 LEAF_ROWS = 256
 FAN_OUT = 16
+# So many queries that lie close together walk through the tree as one, which turns their work into matrix products.
+QUERIES_PER_WALK = 128
+# Below every score: marks a place that no row has taken.
+UNFILLED = -np.iinfo(np.int64).max
 
 
 class Node(NamedTuple):
@@ -21,15 +27,33 @@ class Node(NamedTuple):
     children: list[Node | slice]
 
 
+class Found(NamedTuple):
+    """By query, window and place: the best ``scores`` so far, or ``UNFILLED``, and the ``ids`` of their rows."""
+
+    scores: np.ndarray
+    ids: np.ndarray
+
+    def offer(self, queries: np.ndarray, windows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Let rows compete for the places of their query and window, ties going to the smaller id."""
+        _, per_query, k = self.scores.shape
+        held_scores, held_ids = self.scores.reshape(-1, k), self.ids.reshape(-1, k)
+        lists = queries * per_query + windows
+        touched = np.unique(lists)
+        scores, ids = np.append(held_scores[touched], scores), np.append(held_ids[touched], ids)
+        best = first_per_row(np.append(touched.repeat(k), lists), -scores, ids, k).reshape(-1, k)
+        held_scores[touched], held_ids[touched] = scores[best], ids[best]
+
+
 class RTree:
-    """Holds at least one vector, each with an id and a ``kind``. ``scored`` counts the rows that searches looked at."""
+    """Holds at least one vector, each with an id and a ``kind``. ``scored`` counts the scores that were taken."""
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, kinds: np.ndarray):
         order = tile_order(vectors, LEAF_ROWS)
         self._vectors, self._ids, self._kinds = vectors[order], ids[order], kinds[order]
         self.scored = 0
 
-        level = _boxed(self._vectors, self._vectors, LEAF_ROWS)
+        corners = self._vectors.astype(np.float64, copy=False)
+        self._largest, level = np.abs(corners).max(axis=0), _boxed(corners, corners, LEAF_ROWS)
         while len(level.children) > FAN_OUT:
             order = tile_order(level.lows + level.highs, FAN_OUT)
             lows, highs, children = level.lows[order], level.highs[order], [level.children[at] for at in order]
@@ -37,36 +61,49 @@ class RTree:
             level = level._replace(children=[Node(lows[run], highs[run], children[run]) for run in level.children])
         self._root = level
 
-    def search(self, query: np.ndarray, windows: list[tuple], k: int, barred_kind: int) -> list[list[tuple[int, int]]]:
-        """Per window of scores, ends included: the id and inner product of its ``k`` best rows of any other kind.
+    def search(self, queries: np.ndarray, windows: np.ndarray, k: int, barred_kinds: np.ndarray) -> Found:
+        """For each query and each of its ``windows`` of scores, ends included: the ``k`` best rows of any other kind.
 
-        Boxes are opened best first. One is passed over if, for every window, the scores it could hold lie outside
-        it or strictly below its ``k``-th best so far. An equal score may still win, by a smaller id.
+        Boxes are opened best first. A query passes one over if, for all its windows, the scores that the box could
+        hold lie outside the window or strictly below its ``k``-th best so far. An equal score may win by a smaller id.
         """
-        bars, tops = (np.array(ends, self._vectors.dtype)[:, None] for ends in zip(*windows))
-        best: list[list[tuple[int, int]]] = [[] for _ in windows]
-        rising, falling = np.maximum(query, 0), np.minimum(query, 0)
-        arrival = count()
-        queue = [(-math.inf, next(arrival), -math.inf, self._root)]
+        found = Found(np.full((*windows.shape[:2], k), UNFILLED), np.zeros((*windows.shape[:2], k), np.int64))
+        order = tile_order(queries, QUERIES_PER_WALK)
+        for start in range(0, len(order), QUERIES_PER_WALK):
+            self._walk(order[start : start + QUERIES_PER_WALK], queries, windows, barred_kinds, found)
+        return found
+
+    def _walk(self, asking: np.ndarray, queries: np.ndarray, windows: np.ndarray, barred: np.ndarray, found: Found):
+        arrival, unbounded = count(), np.full(len(asking), np.inf)
+        queue = [(-math.inf, next(arrival), self._root, asking, -unbounded, unbounded)]
         while queue:
-            negated_most, _, least, box = heapq.heappop(queue)
-            if not any(bar <= -negated_most and least <= top for bar, top in zip(bars.flat, tops.flat)):
+            _, _, box, asking, least, most = heapq.heappop(queue)
+            bars, tops = np.maximum(windows[asking, :, 0], found.scores[asking, :, -1]), windows[asking, :, 1]
+            is_open = (bars <= tops) & (bars <= most[:, None]) & (least[:, None] <= tops)
+            opens = is_open.any(axis=1)
+            if not opens.any():
                 continue
+            asking, bars, tops = asking[opens], np.where(is_open, bars, -UNFILLED)[opens], tops[opens]
             if isinstance(box, Node):
-                # Each coordinate adds most at one end of the box and least at the other, by the query's sign.
-                most, least = box.highs @ rising + box.lows @ falling, box.lows @ rising + box.highs @ falling
-                for entry in zip((-most).tolist(), arrival, least.tolist(), box.children):
-                    heapq.heappush(queue, entry)
+                for child, least, most in zip(box.children, *self._intervals(box, queries[asking])):
+                    heapq.heappush(queue, (-most.max(), next(arrival), child, asking, least, most))
                 continue
-            scores, ids = self._vectors[box] @ query, self._ids[box]
-            self.scored += len(scores)
-            inside = (scores >= bars) & (scores <= tops) & (self._kinds[box] != barred_kind)
-            for window in np.flatnonzero(inside.any(axis=1)):
-                rivals = zip(map(int, -scores[inside[window]]), ids[inside[window]].tolist())
-                best[window] = sorted([*best[window], *rivals])[:k]
-                if len(best[window]) == k:
-                    bars[window] = -best[window][-1][0]
-        return [[(row_id, -negated) for negated, row_id in found] for found in best]
+            scores = (queries[asking] @ self._vectors[box].T).astype(np.int64, copy=False)
+            self.scored += scores.size
+            is_allowed = self._kinds[box] != barred[asking, None]
+            rows, columns = np.nonzero(is_allowed & (scores >= bars.min(axis=1)[:, None]))
+            scores = scores[rows, columns]
+            inside, window = np.nonzero((bars[rows] <= scores[:, None]) & (scores[:, None] <= tops[rows]))
+            found.offer(asking[rows[inside]], window, scores[inside], self._ids[box][columns[inside]])
+
+    def _intervals(self, node: Node, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per child and query: the least and the most that a score can be, widened by what rounding could cost.
+
+        Each coordinate adds most at one end of the box and least at the other, by the query's sign.
+        """
+        rising, falling = np.maximum(queries.T, 0.0), np.minimum(queries.T, 0.0)
+        slack = (len(rising) + 4) * np.finfo(np.float64).eps * (self._largest @ (rising - falling))
+        return node.lows @ rising + node.highs @ falling - slack, node.highs @ rising + node.lows @ falling + slack
 
 
 def tile_order(points: np.ndarray, capacity: int) -> np.ndarray:

@@ -27,16 +27,19 @@ def brute_force(rows: list[tuple], anchors: set[int], k: int) -> list[tuple]:
     return sorted(triples)
 
 
+@pytest.mark.parametrize("queries_per_walk", [1, 4, 128])
 @pytest.mark.parametrize("length", [2, 3, 40])
-def test_the_tree_finds_what_a_scan_finds_and_prunes_short_vectors(monkeypatch, length):
+def test_the_tree_finds_what_a_scan_finds_and_prunes_short_vectors(monkeypatch, length, queries_per_walk):
     monkeypatch.setattr(rtree, "LEAF_ROWS", 8)
+    monkeypatch.setattr(rtree, "QUERIES_PER_WALK", queries_per_walk)
     draws = np.random.default_rng(length)
     vectors, ids = draws.integers(-30, 30, (6000, length)).astype(float), draws.permutation(6000)
-    tree, windows = rtree.RTree(vectors, ids, ids % 3), [(-math.inf, math.inf), (500, 620), (5, 4)]
-    for query in vectors[:20]:
+    tree, windows = rtree.RTree(vectors, ids, ids % 3), [(rtree.UNFILLED, -rtree.UNFILLED), (500, 620), (5, 4)]
+    found = tree.search(vectors[:20], np.array([windows] * 20), 4, barred_kinds=np.ones(20))
+    for query, scores, found_ids in zip(vectors, *found):
         ranked = sorted((-score, row_id) for score, row_id in zip(vectors @ query, ids) if row_id % 3 != 1)
         expected = [[(row_id, -cost) for cost, row_id in ranked if low <= -cost <= high][:4] for low, high in windows]
-        assert tree.search(query, windows, 4, barred_kind=1) == expected
+        assert [[row for row in zip(*own) if row[1] > rtree.UNFILLED] for own in zip(found_ids, scores)] == expected
     assert length > 3 or tree.scored < 20 * len(ids) / 3
 
 
