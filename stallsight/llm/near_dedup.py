@@ -1,15 +1,16 @@
 """Groups of near-duplicate documents, by HyperMinHash banding and exact verification.
 
 1. One pass sketches every text. Of documents with equal shingle sets only the first goes on.
-2. Each band key that several sketches share is filed under its smallest document, its hub. All
-   candidate pairs thus lie inside the neighbourhood of some hub, and none becomes a row.
+2. Each band key that several sketches share is filed under its smallest document, its hub. Hubs that
+   overlap are merged into a neighbourhood, so that a document goes to few, however many bands it shares.
+   All candidate pairs thus lie inside some neighbourhood, and none becomes a row.
 3. A task takes a neighbourhood as a tile. It estimates, and then verifies on the full sets, only
    pairs that are not connected yet, and returns at most one link per document.
 4. A crowded neighbourhood is cut into blocks that are first compared in a ring, at linear cost,
    which connects its bulk.
 5. Counting the shingles that each component shares with any other rules out, exactly and at linear
    cost, the documents that boilerplate alone brought into a crowd. Of the rest, only those outside
-   the bulk meet all other blocks.
+   the bulk of a hub meet all its other blocks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -63,7 +64,8 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept``.
 
     Words are compared with A to Z lowered. A text shorter than a shingle is one shingle; a null or
-    wordless text has none, is linked with nothing and is kept. Takes one row per ``doc_id``.
+    wordless text has none, is linked with nothing and is kept. Rows without an id are left out, and of rows that
+    share an id the one with the greatest text counts. An empty table gives no rows; other columns are ignored.
     """
     texts = identified(documents).select(F.col("doc_id").cast("bigint"), "text")
     sketches = materialize(texts.mapInArrow(lambda batches: _sketch(batches, likeness), _SKETCH))
@@ -111,24 +113,27 @@ def _sketch(batches: Iterable[pa.RecordBatch], likeness: Likeness) -> Iterator[p
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """Per ``hub`` and member: its ``weight``, its ``component_id`` so far, and the ``blocks`` that the hub needs."""
+    """Per ``hub`` and member: its ``weight``, its ``component_id`` so far, the ``neighbourhood`` and its ``blocks``."""
     bands = sketches.select("doc_id", "weight", F.explode("bands").alias("band"))
     ends = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
     hubs = ends.where(F.col("hub") < F.col("last")).drop("last")
-    members = materialize(lookup_join(bands, hubs, ["band"]).drop("band").distinct())
-    sizes = members.groupBy("hub").agg(_blocks_for(F.sum("weight")).alias("blocks"))
-    return lookup_join(members, sizes, ["hub"]).withColumn("component_id", F.col("doc_id"))
+    own = lookup_join(bands, hubs, ["band"]).groupBy("doc_id", "weight").agg(F.collect_set("hub").alias("hubs"))
+    members = materialize(own).select("*", F.array_min("hubs").alias("first_hub"), F.explode("hubs").alias("hub"))
+    merged = members.groupBy("hub").agg(F.min("first_hub").alias("neighbourhood"))
+    members = lookup_join(members.drop("hubs", "first_hub"), merged, ["hub"])
+    sizes = members.drop("hub").distinct().groupBy("neighbourhood").agg(_blocks_for(F.sum("weight")).alias("blocks"))
+    return lookup_join(members, sizes, ["neighbourhood"]).withColumn("component_id", F.col("doc_id"))
 
 
 def _in_rings(members: DataFrame) -> DataFrame:
     """Place each member in the tiles that its block shares with the block before and the block after it."""
-    count = F.col("blocks")
+    members, count = members.drop("hub").withColumnRenamed("neighbourhood", "hub").distinct(), F.col("blocks")
     block = _random_block(count)
     return _placed(members, block, F.array_distinct(F.array(F.pmod(block - 1, count), F.pmod(block + 1, count))))
 
 
 def _divided_crowds(members: DataFrame, roots: Sized) -> DataFrame:
-    """The members of the hubs whose ring left some blocks apart and more than one component."""
+    """The members of the hubs whose ring left some blocks apart, and that have more than one component."""
     crowded = members.where(F.col("blocks") > _COMPLETE_RING)
     if crowded.isEmpty():
         return crowded.limit(0)

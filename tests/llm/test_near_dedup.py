@@ -97,6 +97,22 @@ def test_a_crowd_that_shares_only_boilerplate_is_not_compared_in_pairs(spark, mo
     assert compared <= {*range(20), *range(150, 172)}, "a document without any link was compared"
 
 
+@pytest.mark.parametrize("block_weight", [near_dedup.BLOCK_WEIGHT, 100_000])
+def test_pages_of_one_template_are_sent_to_few_tiles(spark, monkeypatch, block_weight):
+    monkeypatch.setattr(near_dedup, "BLOCK_WEIGHT", block_weight)
+    verify, copies = near_dedup._verified_links, []
+
+    def watched(placed, *rest):
+        copies.append(placed.select(F.explode("tiles")).count())
+        return verify(placed, *rest)
+
+    monkeypatch.setattr(near_dedup, "_verified_links", watched)
+    texts = [f"{prose(1, 200)} {prose(100 + number, 40)}" for number in range(400)]
+    texts += [f"{text} more" for text in texts[:20]]
+    groups = near_duplicate_groups(documents(spark, texts), LIKENESS)
+    assert dict(tuples(groups, "doc_id", "component_id")) == brute_force(texts) and sum(copies) <= 3 * len(texts)
+
+
 def test_the_overlap_bound_keeps_a_pair_that_lies_just_on_the_threshold(spark, at_both_sizes):
     lengths = [15, 15, 16, 40]
     texts = documents(spark, [f"{prose(1, 172)} {prose(10 + n, length)}" for n, length in enumerate(lengths)])
