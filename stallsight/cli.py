@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,11 +94,15 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
-    """Run the job that the arguments name, on the active session or a new one."""
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = _JOB_MODULES,
+    settings: Mapping[str, str] | None = None,
+) -> None:
+    """Run the job that the arguments name, on the active session or on a new one with these ``settings``."""
     options = vars(_parser(modules).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
-    builder = SparkSession.builder.appName(f"stallsight {job.__name__}")
+    builder = SparkSession.builder.appName(f"stallsight {job.__name__}").config(map=dict(settings or {}))
     spark = SparkSession.getActiveSession() or builder.config(_CLEAN_CHECKPOINTS, "true").getOrCreate()
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))

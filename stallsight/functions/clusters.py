@@ -2,18 +2,21 @@
 
 import numpy as np
 
+from stallsight.functions.arrays import positions_by_value
+
 _REFINEMENTS = 6
+# Single precision is twice as fast, but the squares of larger values would overflow it.
+_SINGLE_PRECISION_VALUES = 1e15
 
 
 def cluster(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``count`` centres, and how many points each has. It starts from the first points, so shuffle them."""
-    points = points.astype(np.float64, copy=False)
+    is_moderate = max(points.max(), -points.min()) < _SINGLE_PRECISION_VALUES
+    points = points.astype(np.float32 if is_moderate else np.float64, copy=False)
     centres = points[:count]
     for _ in range(_REFINEMENTS):
         closeness = points @ centres.T
         closeness -= np.square(centres).sum(axis=1) / 2
-        nearest = closeness.argmax(axis=1)
-        order = np.argsort(nearest, kind="stable")
-        _, starts, sizes = np.unique(nearest[order], return_index=True, return_counts=True)
-        centres = np.add.reduceat(points[order], starts) / sizes[:, None]
-    return centres, sizes
+        members = positions_by_value(closeness.argmax(axis=1)).values()
+        centres = np.stack([points[own].mean(axis=0) for own in members])
+    return centres, np.array([len(own) for own in members])

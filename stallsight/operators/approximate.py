@@ -7,7 +7,7 @@ import math
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.functions.arrays import from_matrix, positions_by_value, to_matrix, unnest
+from stallsight.functions.arrays import contiguous, from_matrix, positions_by_value, to_matrix, unnest
 from stallsight.functions.measures import SquaredDistance
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.selection import Pairs, best_of, closest_pairs, no_pairs
@@ -34,8 +34,10 @@ from stallsight.workspace import Sized, local_table, materialize, output_folder,
 # Vectors, and at most as many queries, that one task works on.
 SHARD_ROWS = 28_000
 MIN_QUERIES_PER_TILE = 128
+# Codes are so short that one task takes those of this many shards.
+CODE_SHARDS_PER_TILE = 16
 # A search by codes measures the true distances of this many candidates for every row of its answer.
-CANDIDATES_PER_ANSWER = 4
+CANDIDATES_PER_ANSWER = 3
 
 _PROBES_PER_ROOT_CELL = 1.3
 _FILES_PER_SHARD = 8
@@ -122,14 +124,15 @@ class CellIndex:
         ``sizes`` says about how many of the rows each cell has, in the order in which cells are to be laid out.
         """
         spark, path = self.shards.spark, self.shards.path
-        first = max((own.shard for own in self.slices), default=-1) + 1
+        kept = [own for own in self.slices if own.shard not in old_shards]
+        taken, needed = {own.shard for own in kept}, math.ceil(sum(sizes.values()) / SHARD_ROWS)
+        numbers = sorted(set(range(len(taken) + needed)) - taken)[:needed]
         start, size = _of_cell(dict(zip(sizes, accumulate(sizes.values(), initial=0)))), _of_cell(sizes)
-        placed = rows.withColumn("shard", first + F.floor((start + F.pmod(F.xxhash64("image_id"), size)) / SHARD_ROWS))
+        place = start + F.pmod(F.xxhash64("image_id"), size)
+        placed = rows.withColumn("shard", _pick(numbers, (place / SHARD_ROWS).cast("int")))
         shards = self.shards.replaced(old_shards, placed.repartition("shard", F.col("cell") % _FILES_PER_SHARD))
 
-        written = shards.read(shards.folders.keys() - self.shards.folders.keys())
-        counted = written.groupBy("cell", "shard").count().collect()
-        slices = sorted([*(own for own in self.slices if own.shard not in old_shards), *map(Slice._make, counted)])
+        slices = sorted([*kept, *map(Slice._make, shards.read(numbers).groupBy("cell", "shard").count().collect())])
         cells = {own.cell: own.rows for own in slices}
         with new_version(spark, path) as folder:
             self.centres.frame.where(_of_cell(cells) > 0).write.parquet(f"{folder}/centres")
@@ -159,36 +162,41 @@ class CellIndex:
 
         probes = max(k + 1, probes or math.ceil(_PROBES_PER_ROOT_CELL * math.sqrt(self.centres.rows)))
         probing = sized(nearest_cells(queries, "query_id", "vector", {"cells": self.centres}, probes))
-        tiles = _tiles_per_shard(self._route(probing.frame))
-        asked = self.shards.read(shard for shard, count in enumerate(tiles) if count)
+        demand = count_by_number(self._route(probing.frame), "shard")
+        asked = self.shards.read(shard for shard, count in enumerate(demand) if count)
         if self.quantizer is None:
-            winners = self._scan(probing, as_items(asked, "image_id", "embedding", "cell", "shard"), tiles, wanted)
+            winners = self._by_vectors(probing, asked, demand, wanted)
         else:
-            projected = sized(probing.frame.withColumn("vector", self.quantizer.project("vector")))
-            count = CANDIDATES_PER_ANSWER * wanted
-            nearby = self._scan(projected, as_items(asked, "image_id", "code", "cell", "shard"), tiles, count)
-            winners = pair_distances(_nearest(nearby, count), probing, as_items(asked, "image_id", "embedding"))
+            candidates = self._by_codes(probing, asked, demand, CANDIDATES_PER_ANSWER * wanted)
+            winners = pair_distances(candidates, probing, as_items(asked, "image_id", "embedding"))
         if self.copies is not None:
             winners = _with_copies(_nearest(winners, wanted), asked, self.copies, wanted)
         return _nearest(winners.where(F.col("query_id") != F.col("item_id")) if others_only else winners, k)
 
-    def _scan(self, probing: Sized, items: DataFrame, tiles: list[int], k: int) -> DataFrame:
+    def _by_vectors(self, probing: Sized, asked: DataFrame, demand: list[int], k: int) -> DataFrame:
         """Queries that are measured to be few are sent to the shards where these lie; many meet them in tiles."""
+        items = as_items(asked, "image_id", "embedding", "cell", "shard")
         search = _CellSearch.between(probing.frame, items.drop("shard"), k, SquaredDistance)
-        if self.quantizer:
-            search = _CodeSearch(**vars(search), quantizer=self.quantizer)
         if should_travel(probing, math.inf):
             return search_in_place(probing, items, search, search.schema)
-        start, count = _pick(accumulate(tiles, initial=0), "shard"), _pick(tiles, "shard")
-        asking = self._route(probing.frame).withColumn("tile", start + F.pmod(F.xxhash64("query_id"), count))
-        asked = items.withColumn("tile", F.explode(F.sequence(start, start + count - 1)))
-        return reduce_tiles(asking, asked, max(sum(tiles), 1), search, search.schema)
-
-    def _route(self, probing: DataFrame) -> DataFrame:
-        """Repeat each query once for every ``shard`` that holds any of its ``cells``."""
+        return _in_tiles(self._route(probing.frame), items, demand, search)
+
+    def _by_codes(self, probing: Sized, asked: DataFrame, demand: list[int], k: int) -> DataFrame:
+        """Each query's ``k`` nearest codes. Only codes and projected queries are read and shuffled."""
+        span = CODE_SHARDS_PER_TILE
+        items = as_items(asked, "image_id", "code", "cell", (F.col("shard") / span).cast("int").alias("shard"))
+        projected = probing.frame.withColumn("vector", self.quantizer.project("vector"))
+        search = _CellSearch.between(projected, items.drop("shard"), k, SquaredDistance)
+        demand = [min(sum(together), probing.rows) for together in batched(demand, span)]
+        winners = _in_tiles(self._route(projected, span), items, demand, replace(search, quantizer=self.quantizer))
+        return _nearest(winners, k)
+
+    def _route(self, probing: DataFrame, span: int = 1) -> DataFrame:
+        """Repeat each query once for every ``shard``, or run of ``span`` shards, that holds any of its ``cells``."""
         per_cell = Counter(own.cell for own in self.slices)
         counts = [per_cell[cell] for cell in range(max(per_cell) + 1)]
-        starts, holders = list(accumulate(counts, initial=1)), array_literal((own.shard for own in self.slices), "int")
+        starts = list(accumulate(counts, initial=1))
+        holders = array_literal((own.shard // span for own in self.slices), "int")
         shards = F.transform("cells", lambda cell: F.slice(holders, _pick(starts, cell), _pick(counts, cell)))
         return probing.withColumn("shard", F.explode(F.array_distinct(F.flatten(shards))))
 
@@ -209,37 +217,34 @@ def later_copies(rows: DataFrame) -> DataFrame | None:
     return materialize(repeated.where(F.col("image_id") != F.col("first_id")).select("image_id", "digest"))
 
 
+@dataclass(frozen=True)
 class _CellSearch(TileSearch):
-    """Searches a tile cell by cell, each with just the queries that probe it and can still gain from it."""
+    """Searches a tile cell by cell, each with just the queries that probe it and can still gain from it.
+
+    With a ``quantizer`` the items are codes. Each is looked up once and then serves all queries of its cell.
+    """
+
+    quantizer: Quantizer | None = None
 
     def _choose(self, queries: pa.Table, items: pa.Table) -> Pairs:
         probing, probed = unnest(queries["cells"])
-        members = positions_by_value(items["cell"].to_numpy())
-        query_vectors, item_vectors = to_matrix(queries["vector"]), to_matrix(items["vector"])
+        members, query_vectors = positions_by_value(items["cell"].to_numpy()), to_matrix(queries["vector"])
+        stored, as_matrix = contiguous(items["vector"]), self.quantizer.coordinates if self.quantizer else to_matrix
         best_costs = np.full((queries.num_rows, self.k), np.inf)
         found = [no_pairs(self.measure)]
         for cell, probes in positions_by_value(probed.to_numpy()).items():
             if cell in members:
-                askers = probing[probes]
-                measure = self.measure(_as_table(query_vectors[askers]), _as_table(item_vectors[members[cell]]))
+                askers, item_vectors = probing[probes], as_matrix(stored.take(members[cell]))
+                measure = self.measure(_as_table(query_vectors[askers]), _as_table(item_vectors))
                 to_beat = np.nextafter(best_costs[askers, -1], np.inf)
                 rows, columns, values = closest_pairs(measure, len(askers), self.k, ceilings=to_beat)
                 found.append(Pairs(askers[rows], members[cell][columns], values))
                 costs = np.full((len(askers), self.k), np.inf)
                 costs[rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = values[0]
                 best_costs[askers] = np.sort(np.hstack([best_costs[askers], costs]))[:, : self.k]
-        return best_of(found, self.k)
-
-
-@dataclass(frozen=True)
-class _CodeSearch(_CellSearch):
-    """Compares projected queries with codes. A code is looked up once and then serves all queries of the tile."""
-
-    quantizer: Quantizer
-
-    def _choose(self, queries: pa.Table, items: pa.Table) -> Pairs:
-        located = _as_table(self.quantizer.coordinates(items["vector"])).append_column("cell", items["cell"])
-        return super()._choose(queries, located)
+        rows, columns, values = (np.concatenate(pieces, axis=-1) for pieces in zip(*found))
+        lasting = values[0] <= best_costs[rows, -1]
+        return best_of([Pairs(rows[lasting], columns[lasting], values[:, lasting])], self.k)
 
 
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:
@@ -260,11 +265,14 @@ def _as_table(vectors: np.ndarray) -> pa.Table:
     return pa.table({"vector": from_matrix(vectors)})
 
 
-def _tiles_per_shard(routed: DataFrame) -> list[int]:
-    """A shard gets as many tiles as its demand needs, and none if no query asks for it."""
-    demand = count_by_number(routed, "shard")
+def _in_tiles(routed: DataFrame, items: DataFrame, demand: list[int], search: _CellSearch) -> DataFrame:
+    """Each ``shard`` gets as many tiles as its ``demand`` of queries needs."""
     per_core = max(MIN_QUERIES_PER_TILE, sum(demand) / routed.sparkSession.sparkContext.defaultParallelism)
-    return [max(math.ceil(asked / SHARD_ROWS), round(asked / per_core)) for asked in demand]
+    tiles = [max(math.ceil(asked / SHARD_ROWS), round(asked / per_core)) for asked in demand]
+    start, count = _pick(accumulate(tiles, initial=0), "shard"), _pick(tiles, "shard")
+    asking = routed.withColumn("tile", start + F.pmod(F.xxhash64("query_id"), count))
+    asked = items.withColumn("tile", F.explode(F.sequence(start, start + count - 1)))
+    return reduce_tiles(asking, asked, max(sum(tiles), 1), search, search.schema)
 
 
 def _pick(values: Iterable[int], position: Column | str) -> Column:
