@@ -1,7 +1,7 @@
 """``python -m stallsight.llm JOB DATA_DIR``: the command line for the corpus jobs."""
 
 from stallsight.cli import main
-from stallsight.llm import queries
+from stallsight.llm import corpus, queries
 
 if __name__ == "__main__":
-    main(modules=[queries])
+    main(modules=[queries], settings=corpus.SESSION_SETTINGS)

@@ -1,10 +1,14 @@
 """The corpus tables, and the ways in which operators add their results to documents."""
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallsight.sources import files
 from stallsight.sources.tables import table_path
+from stallsight.workspace import materialize, session_settings
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -16,8 +20,10 @@ SCHEMAS = {
 # Words are what ASCII blanks separate, unless an operator says otherwise.
 BLANKS = r"[\x20\x09-\x0D]+"
 
+# Texts reach Python this much at a time, which keeps the memory outside the executors' heaps small.
+SESSION_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 _SMALL_FILE_BYTES = 32 << 20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,14 +32,29 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def for_job(documents: DataFrame) -> DataFrame:
-    """Set a job up for long texts.
+    """The documents ``shared_out``, in a session that has the ``SESSION_SETTINGS`` unless it chose otherwise.
 
-    Unless the session says otherwise, texts reach Python 8 MB at a time, which keeps the memory outside
-    the executors' heaps small. A corpus of a few small files is shared among all cores.
+    This is for results that are computed later, so the settings stay. A job ``with_session_settings`` restores them.
     """
+    for name, value in SESSION_SETTINGS.items():
+        documents.sparkSession.conf.set(name, documents.sparkSession.conf.get(name, value))
+    return shared_out(documents)
+
+
+def with_session_settings(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job compute its result under the ``SESSION_SETTINGS``, and leave the session as it found it."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with session_settings(spark, SESSION_SETTINGS):
+            return materialize(job(spark, *arguments, **options))
+
+    return run
+
+
+def shared_out(documents: DataFrame) -> DataFrame:
+    """Share a corpus of a few small files among all cores. Any other is left where it lies."""
     spark, paths = documents.sparkSession, documents.inputFiles()
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
     cores = spark.sparkContext.defaultParallelism
     if 0 < len(paths) < cores and all(files.size(spark, path) <= _SMALL_FILE_BYTES for path in paths):
         return documents.repartition(cores, "doc_id")

@@ -26,6 +26,7 @@ END_OF_DOCUMENT = 2
 GOOD_FROM, TOXIC_FROM = 0.5, 0.3
 
 
+@corpus.with_session_settings
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words repeat 50-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(_documents(spark, data_dir), window=50)
@@ -33,6 +34,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+@corpus.with_session_settings
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its toxicity and toxic passages. A quarter of the labels is held out for evaluation."""
     documents, held_out = _documents(spark, data_dir), _id_remainder(4) == 2
@@ -66,6 +68,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@corpus.with_session_settings
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the probability that it is good. A third of the labels is held out for evaluation."""
     documents, held_out = _documents(spark, data_dir), _id_remainder(3) == 1
@@ -73,23 +76,27 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(documents, model).select(*_prediction(held_out, GOOD_FROM), "size_difference")
 
 
+@corpus.with_session_settings
 def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its pseudo-likelihood under a masked model trained on the whole corpus."""
     documents = _documents(spark, data_dir).select("doc_id", "text")
     return score_pseudo_likelihood(documents, fit_masked_model(documents), drop=["text"])
 
 
+@corpus.with_session_settings
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: a checksum of its ids and its place in a sequence of at most 1024 tokens."""
     pieces = tokenize_into_pieces(_documents(spark, data_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
 
 
+@corpus.with_session_settings
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of texts that are 85% alike in 3-word shingles, and whether it is the one kept."""
     return near_duplicate_groups(_documents(spark, data_dir), Likeness(shingle_words=3, threshold=0.85))
 
 
+@corpus.with_session_settings
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: what the quality rules measured, and whether it and its source pass them."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -108,11 +115,13 @@ def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100)
     return mine_hard_negatives(corpus.read(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
 
 
+@corpus.with_session_settings
 def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source, order of five common filters and step: what is kept, removed, removed twice over and lost."""
     return audit_standard_filters(_documents(spark, data_dir), corpus.read(spark, data_dir, "labels"))
 
 
+@corpus.with_session_settings
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the SimHash of its 3-word shingles in hex, and its group of fingerprints within 2 bits."""
     groups = simhash_groups(_documents(spark, data_dir), radius=2, shingle_words=3)
@@ -120,7 +129,7 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.for_job(corpus.read(spark, data_dir, "documents"))
+    return corpus.shared_out(corpus.read(spark, data_dir, "documents"))
 
 
 def _id_remainder(divisor: int) -> Column:

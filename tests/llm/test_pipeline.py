@@ -3,7 +3,8 @@ import os
 import pytest
 
 import corpus_pipeline
-from stallsight.llm.corpus import read
+from stallsight.llm import queries
+from stallsight.llm.corpus import SESSION_SETTINGS, read
 from stallsight.sources.sinks import read_output
 from tests.llm.samples import awkward_documents, edited, prose, write_corpus
 from tests.support import keyed, tuples
@@ -55,3 +56,10 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, ou
     monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", lambda _, docs, __: docs.where("doc_id = 2"))])
     assert tuples(corpus_pipeline.run(spark, folder, out), "text") == [("two",)]
     assert os.listdir(f"{out}/first") == ["v00000001"]
+
+
+def test_jobs_leave_the_session_as_they_found_it(spark, tiny_dir):
+    (setting,) = SESSION_SETTINGS
+    spark.conf.unset(setting)
+    queries.quality_rules(spark, tiny_dir)
+    assert spark.conf.get(setting, None) is None
