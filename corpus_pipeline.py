@@ -19,7 +19,7 @@ from stallsight.llm.tokenization import tokenize_into_pieces
 from stallsight.sources.sinks import read_output, write_table
 from stallsight.sources.stages import Stages
 from stallsight.sources.tables import table_path
-from stallsight.workspace import output_folder
+from stallsight.workspace import output_folder, session_settings
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,9 +84,10 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     out = output_folder(spark, out_dir)
     stages = Stages(spark, out, [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")])
     docs = corpus.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stages.run(name, lambda: write_table(stage(spark, docs, sf_dir), f"{out}/{name}"))
-        docs = read_output(spark, f"{out}/{name}")
+    with session_settings(spark, corpus.SESSION_SETTINGS):
+        for name, stage in STAGES:
+            stages.run(name, lambda: write_table(stage(spark, docs, sf_dir), f"{out}/{name}"))
+            docs = read_output(spark, f"{out}/{name}")
     return docs
 
 
