@@ -24,8 +24,8 @@ from stallsight.llm.corpus import unused_name, with_fields
 from stallsight.llm.window_network import CLASSES, REACH, WindowNetwork
 from stallsight.llm.words import Words, blocks, bytes_of, from_bytes, hashes_of, offsets_of, per_text, ranges, run_sums
 from stallsight.operators.aggregates import sum_over_partitions
-from stallsight.operators.joins import lookup_join
-from stallsight.workspace import Sized, materialize, scratch_folder, sized
+from stallsight.operators.joins import shuffle_join
+from stallsight.workspace import materialize, scratch_folder
 
 # Each round of training takes this many times the shards of the one before.
 GROWTH = 4
@@ -85,7 +85,7 @@ class MaskedModel:
 
     classes: Classes
     common: Broadcast[tuple[np.ndarray, np.ndarray]]
-    rare: Sized
+    rare: DataFrame | None
     network: WindowNetwork
 
 
@@ -138,18 +138,18 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, drop: Sequ
 
     fields = f"log_likelihood double, n_tokens bigint, {rare} struct<keys: array<bigint>, bytes: bigint>"
     scored = with_fields(documents, per_text(measure, fields, F.make_valid_utf8("text"))).drop(*drop)
-    if model.rare.rows:
+    if model.rare is not None:
         scored = _with_gains(scored, rare, model.rare)
     sizes = {"log_prob_per_token": "n_tokens", "log_prob_per_byte": f"{rare}.bytes"}
     return scored.withColumns({name: F.try_divide("log_likelihood", size) for name, size in sizes.items()}).drop(rare)
 
 
-def _with_gains(scored: DataFrame, rare: str, rare_words: Sized) -> DataFrame:
-    """Raise each ``log_likelihood`` by the gains of the words whose keys are in the column ``rare``."""
+def _with_gains(scored: DataFrame, rare: str, rare_words: DataFrame) -> DataFrame:
+    """Raise each ``log_likelihood`` by the gains of the keys in the column ``rare``. Being rare, none is a hot key."""
     row, gain = f"row{rare}", f"gain{rare}"
     scored = materialize(scored.withColumn(row, F.monotonically_increasing_id()))
     uses = scored.select(row, F.explode(f"{rare}.keys").alias("key"))
-    gains = lookup_join(uses, rare_words, ["key"]).groupBy(row).agg(F.sum("gain").alias(gain))
+    gains = shuffle_join(uses, rare_words, ["key"]).groupBy(row).agg(F.sum("gain").alias(gain))
     gained = scored.withColumn(rare, F.col(rare).dropFields("keys")).join(gains, row, "left")
     return gained.withColumn("log_likelihood", F.col("log_likelihood") + F.coalesce(gain, F.lit(0.0))).drop(row, gain)
 
@@ -175,7 +175,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": keys, "shape": shapes, "length": lengths, "uses": np.bincount(words.codes)})
 
 
-def _gains(counts: DataFrame, classes: Classes, broadcast_words: int) -> tuple[Broadcast, Sized]:
+def _gains(counts: DataFrame, classes: Classes, broadcast_words: int) -> tuple[Broadcast, DataFrame | None]:
     """The sorted keys and gains of the commonest words, as many as a histogram of the counts allows, and the rest."""
 
     @F.arrow_udf("double")
@@ -191,7 +191,8 @@ def _gains(counts: DataFrame, classes: Classes, broadcast_words: int) -> tuple[B
     common = counts.where(is_common).select(*columns).toArrow().sort_by("key")
     # The last entry gains nothing, and keeps a lookup inside the table even if no word is common.
     table = np.append(common["key"].to_numpy(), np.iinfo(np.int64).max), np.append(common["gain"].to_numpy(), 0)
-    return counts.sparkSession.sparkContext.broadcast(table), sized(counts.where(~is_common).select(*columns))
+    rare = counts.where(~is_common).select(*columns) if words > broadcast_words else None
+    return counts.sparkSession.sparkContext.broadcast(table), rare
 
 
 def _trained(texts: DataFrame, classes: Classes, shards: int, seed: int) -> WindowNetwork:
