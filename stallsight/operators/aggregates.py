@@ -136,7 +136,8 @@ def gram_matrix(rows: DataFrame, vector: str, length: int) -> np.ndarray:
         parts = (to_matrix(batch[vector]).astype(np.float64) for batch in filter(len, batches))
         return sum((part.T @ part for part in parts), np.zeros((length, length))).ravel()
 
-    return sum_over_partitions(rows.select(vector), rows.rdd.getNumPartitions(), length**2, products).reshape(length, -1)
+    total = sum_over_partitions(rows.select(vector), rows.rdd.getNumPartitions(), length**2, products)
+    return total.reshape(length, length)
 
 
 def sum_over_partitions(

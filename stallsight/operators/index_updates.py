@@ -48,23 +48,17 @@ def upsert_vectors(index: CellIndex, changes: DataFrame, seed: int = DEFAULT_SEE
         arriving = arriving.unionByName(heirs)
     arriving = materialize(with_cell(index.with_code(arriving), index.centres).select(*_ROW))
     losses = leaving.frame.dropna(subset="cell").groupBy("cell", "shard").count().collect()
-    pieces = _cells_to_reshape(index, arriving, losses)
-    is_reshaped = F.col("cell").isin(list(pieces))
-
-    def staying(shards: set[int]) -> DataFrame:
-        return lookup_join(index.shards.read(shards), leaving.select("image_id"), ["image_id"], "anti").select(*_ROW)
+    gains = dict(arriving.groupBy("cell").agg(F.count_distinct("digest")).collect())
+    pieces, last_shard = _cells_to_reshape(index, gains, losses), {own.cell: own.shard for own in index.slices}
+    touched = {own.shard for own in index.slices if own.cell in pieces} | {loss.shard for loss in losses}
+    touched |= {last_shard[cell] for cell in gains}
 
-    touched = {own.shard for own in index.slices if own.cell in pieces}
+    staying = lookup_join(index.shards.read(touched), leaving.select("image_id"), ["image_id"], "anti")
+    rows = staying.select(*_ROW).union(arriving)
     if pieces:
-        moving = staying(touched).union(arriving).where(is_reshaped)
-        index = replace(index, centres=_reshaped_centres(index, moving, pieces, seed))
-        moved = with_cell(moving.drop("cell"), index.centres)
-        arriving = materialize(arriving.where(~is_reshaped).unionByName(moved))
-
-    last_shard = {own.cell: own.shard for own in index.slices}
-    receiving = (cell for (cell,) in arriving.select("cell").distinct().collect())
-    touched |= {loss.shard for loss in losses} | {last_shard[cell] for cell in receiving if cell in last_shard}
-    rows = staying(touched).where(~is_reshaped).unionByName(arriving)
+        index = replace(index, centres=_reshaped_centres(index, rows, pieces, seed))
+        # New centres may also be the nearest to rows of other cells, so all that are written anyway choose again.
+        rows = materialize(with_cell(rows.drop("cell"), index.centres))
     if (copies := later_copies(rows)) is not None:
         rows = lookup_join(rows, copies.select("image_id"), ["image_id"], "anti")
         index = replace(index, copies=copies if index.copies is None else index.copies.unionByName(copies))
@@ -82,21 +76,21 @@ def _hand_down(index: CellIndex, leaving: Sized) -> tuple[CellIndex, DataFrame]:
     return replace(index, copies=lookup_join(copies, heirs.select("image_id"), ["image_id"], "anti")), inherited
 
 
-def _cells_to_reshape(index: CellIndex, arriving: DataFrame, losses: list) -> dict[int, int]:
+def _cells_to_reshape(index: CellIndex, gains: dict[int, int], losses: list) -> dict[int, int]:
     """Into how many cells each one that has left the usual range is to be turned; none if it is drained."""
     sizes = Counter()
     for cell, _, rows in index.slices:
         sizes[cell] += rows
     for cell, _, rows in losses:
         sizes[cell] -= rows
-    gains = dict(arriving.groupBy("cell").agg(F.count_distinct("digest")).collect())
     sizes.update(gains)
     usual = math.sqrt(sizes.total())
     overfull = {cell: math.ceil(sizes[cell] / usual) for cell in sorted(gains) if sizes[cell] > SPLIT_ABOVE * usual}
     return overfull | {cell: 0 for cell, _, _ in losses if cell not in gains and sizes[cell] < MERGE_BELOW * usual}
 
 
-def _reshaped_centres(index: CellIndex, moving: DataFrame, pieces: dict[int, int], seed: int) -> Sized:
-    drawn = moving.select("cell", "embedding", F.xxhash64(F.lit(seed), "digest").alias("draw")).dropDuplicates(["draw"])
-    new = subdivide(drawn, pieces, first_cell=max(own.cell for own in index.slices) + 1)
+def _reshaped_centres(index: CellIndex, rows: DataFrame, pieces: dict[int, int], seed: int) -> Sized:
+    own = rows.where(F.col("cell").isin(list(pieces)))
+    drawn = own.select("cell", "embedding", F.xxhash64(F.lit(seed), "digest").alias("draw"))
+    new = subdivide(drawn.dropDuplicates(["cell", "draw"]), pieces, first_cell=index.slices[-1].cell + 1)
     return sized(index.centres.frame.where(~F.col("cell").isin(list(pieces))).union(new.select("cell", "centre")))

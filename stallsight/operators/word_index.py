@@ -111,8 +111,8 @@ class _ShardSearch:
             known = heaviest_first[words[heaviest_first] >= 0]
             asking = positions_by_value(rows[known])
             if asking:
-                terms = (known[own] for own in asking.values())
-                listings, scores = zip(*(scorer.best(words[own], weights[own], self.k, SCORE_DECIMALS) for own in terms))
+                terms = ((words[known[own]], weights[known[own]]) for own in asking.values())
+                listings, scores = zip(*(scorer.best(*own, self.k, SCORE_DECIMALS) for own in terms))
                 askers, scores = np.repeat(list(asking), list(map(len, listings))), np.concatenate(scores)
                 found = [queries["query_id"].take(askers), ids.values.take(np.concatenate(listings))]
                 found = pa.table([*found, scores, -scores.round(SCORE_DECIMALS)], schema=winners.schema)

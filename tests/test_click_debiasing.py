@@ -28,15 +28,16 @@ def test_a_planted_bias_is_recovered_although_better_listings_stand_higher(spark
 
 
 def test_the_ranker_equals_least_squares_on_all_weighted_pairs(spark, at_both_sizes):
-    draw, propensities = np.random.default_rng(1), [1.0, 0.5, 0.4, 0.2]
+    draw, propensities, outcomes = np.random.default_rng(1), [1.0, 0.5, 0.4, 0.2], [True, False, False, None]
     rows = [
-        (request, slot, [True, False, False, None][draw.integers(4)], draw.random(), distance, int(draw.integers(50)), 0.5)
+        (request, slot, outcomes[draw.integers(4)], draw.random(), distance, int(draw.integers(50)), 0.5)
         for request in range(60)
         for slot, distance in enumerate([None, *draw.random(3)])
     ]
     columns = "text_overlap double, distance double, popularity bigint, affinity double"
     examples = local_table(spark, rows, f"request_id bigint, slot int, clicked boolean, {columns}")
-    ranker = PairwiseRanker.fit(examples, local_table(spark, enumerate(propensities), "slot int, propensity double"), 1e-6)
+    slots = local_table(spark, enumerate(propensities), "slot int, propensity double")
+    ranker = PairwiseRanker.fit(examples, slots, penalty=1e-6)
 
     def inputs(row: tuple) -> np.ndarray:
         return np.array([row[3], row[4] is not None, math.sqrt(row[4] or 0), math.log1p(row[5])])

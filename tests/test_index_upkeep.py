@@ -36,7 +36,8 @@ def contents(index: CellIndex) -> dict[str, tuple]:
     by_digest = {row["digest"]: tuple(row["embedding"]) for row in laid_out.values()}
     copies = {} if index.copies is None else keyed(index.copies, "image_id")
     assert not laid_out.keys() & copies.keys()
-    assert Counter((row["cell"], row["shard"]) for row in laid_out.values()) == {own[:2]: own.rows for own in index.slices}
+    slices = Counter((row["cell"], row["shard"]) for row in laid_out.values())
+    assert slices == {(own.cell, own.shard): own.rows for own in index.slices}
     return {image: by_digest[row["digest"]] for image, row in (laid_out | copies).items()}
 
 
@@ -130,7 +131,7 @@ def test_cells_follow_one_sided_deliveries(spark, out):
     sizes = Counter(cell for (cell,) in tuples(index.vectors, "cell"))
     assert contents(index) == vectors and {cell for (cell,) in tuples(index.centres.frame, "cell")} == set(sizes)
     assert max(sizes.values()) <= 3 * math.sqrt(len(vectors)) and not first_cells <= set(sizes)
-    assert recall(spark, index, vectors, list(vectors)[::13]) >= 0.9
+    assert recall(spark, index, vectors, list(vectors)) >= 0.9
 
 
 def test_copies_outlive_the_image_that_was_laid_out_for_them(spark, out):

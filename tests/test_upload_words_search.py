@@ -29,7 +29,8 @@ def expected_answers(data_dir: str) -> list[dict]:
         raw = {word: count * math.log((len(texts) + 1) / (spread[word] + 1)) for word, count in known.items()}
         return {word: weight / (math.hypot(*raw.values()) or 1) for word, weight in raw.items()}
 
-    files, pictures = readable_pictures(load(data_dir, "image_files").to_pylist(), "file_name", "content"), defaultdict(dict)
+    files = readable_pictures(load(data_dir, "image_files").to_pylist(), "file_name", "content")
+    pictures = defaultdict(dict)
     for row in run_sql(data_dir, TRAINING_SET_SQL):
         if f"{row['image_id']}.jpg" in files:
             pictures[row["product_id"]][row["image_id"]] = direction(files[f"{row['image_id']}.jpg"])
