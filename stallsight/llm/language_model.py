@@ -126,7 +126,9 @@ def score_pseudo_likelihood(documents: DataFrame, model: MaskedModel, drop: Sequ
     def measure(texts: pa.Array) -> list:
         words, (known, gains) = Words.of(texts), common.value
         keys, shapes, lengths = _described(words.vocabulary)
-        places = known.searchsorted(keys).clip(max=len(known) - 1)
+        # Looked up in their order, the keys stay within the cache.
+        order, places = keys.argsort(), np.empty(len(keys), np.intp)
+        places[order] = known.searchsorted(keys[order])
         is_rare = known[places] != keys
         log_shares = classes.log_shares(shapes, lengths, 0) + np.where(is_rare, 0, gains[places])
         log_chances = network.log_chances(*classes.examples(*classes.line(words, shapes, keys)))

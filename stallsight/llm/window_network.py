@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -15,7 +16,7 @@ _VECTOR, _HIDDEN = 8, 32
 _SHAPES = ((_HIDDEN, 2 * REACH * _VECTOR), (_HIDDEN, 1), (CLASSES, _HIDDEN), (CLASSES, 1))
 _EDGES = np.cumsum([rows * columns for rows, columns in _SHAPES])
 _BATCH = 1024
-_LEARNING_RATE = 0.04
+_LEARNING_RATE, _MEMORY, _LEAST_SQUARE = 0.04, 0.99, 0.1
 
 
 @dataclass(frozen=True)
@@ -35,11 +36,17 @@ class WindowNetwork:
         """A copy after RMSProp steps on every example, shuffled. The learning rate goes from one pace to the other."""
         order, starts = np.random.default_rng(seed).permutation(len(classes)), range(0, len(classes), _BATCH)
         neighbours, classes = neighbours.take(order, axis=0), classes[order]
-        network, squares = WindowNetwork(self.weights.copy()), np.zeros_like(self.weights)
+        weights, squares, scale = self.weights.copy(), np.zeros_like(self.weights), np.empty_like(self.weights)
+        network = WindowNetwork(weights)
         for step, (start, pace) in enumerate(zip(starts, np.linspace(*paces, len(starts), endpoint=False).tolist()), 1):
             gradient = network.gradient(neighbours[start : start + _BATCH], classes[start : start + _BATCH])
-            squares += (gradient * gradient + 1e-1 - squares) * max(1 / step, 0.01)
-            network.weights[:] -= _LEARNING_RATE * pace * gradient / np.sqrt(squares)
+            # ``squares`` is a fading sum, which needs fewer passes over the weights than a running mean.
+            squares *= _MEMORY
+            squares += np.square(gradient, out=scale)
+            terms = (1 - _MEMORY**step) / (1 - _MEMORY)
+            gradient /= np.sqrt(np.add(squares, _LEAST_SQUARE * terms, out=scale), out=scale)
+            gradient *= _LEARNING_RATE * pace * terms**0.5
+            weights -= gradient
         return network
 
     def log_chances(self, neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -53,24 +60,27 @@ class WindowNetwork:
 
     def gradient(self, neighbours: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the summed negative log-probabilities, laid out like ``weights``."""
-        to_hidden, _, to_classes, _, vectors = self._layers()
+        to_hidden, _, to_classes, _, vectors = self._layers
         window, hidden, scores = self._forward(neighbours)
         error = np.exp(scores, out=scores)
         error *= 1 / error.sum(axis=0)
         error[classes, np.arange(len(classes))] -= 1
         hidden_error = to_classes.T @ error
         hidden_error *= hidden > 0
-        places = (neighbours.astype(np.intp) * _VECTOR).T[:, None, :] + np.arange(_VECTOR)[:, None]
-        for_vectors = np.bincount(places.ravel(), (to_hidden.T @ hidden_error).ravel(), vectors.size)
+        by_element = to_hidden.T.reshape(-1, _VECTOR, _HIDDEN).swapaxes(0, 1).reshape(-1, _HIDDEN) @ hidden_error
+        inputs, for_vectors = neighbours.T.astype(np.intp, order="C").ravel(), np.empty_like(vectors)
+        for element, errors in zip(for_vectors.T, by_element.reshape(_VECTOR, -1)):
+            element[:] = np.bincount(inputs, errors, len(vectors))
         parts = hidden_error @ window, hidden_error.sum(axis=1), error @ hidden.T, error.sum(axis=1), for_vectors
         return np.concatenate([part.ravel() for part in parts], dtype=self.weights.dtype)
 
+    @cached_property
     def _layers(self) -> list[np.ndarray]:
         parts = zip((0, *_EDGES), (*_EDGES, None), (*_SHAPES, (-1, _VECTOR)))
         return [self.weights[start:stop].reshape(shape) for start, stop, shape in parts]
 
     def _forward(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        to_hidden, hidden_bias, to_classes, class_bias, vectors = self._layers()
+        to_hidden, hidden_bias, to_classes, class_bias, vectors = self._layers
         window = vectors.take(neighbours, axis=0).reshape(len(neighbours), -1)
         hidden = to_hidden @ window.T
         hidden += hidden_bias
