@@ -45,7 +45,7 @@ class WordIndex:
 
     @classmethod
     def build(cls, listings: DataFrame, text: Column, path: str) -> WordIndex:
-        """Index the ``text`` of every ``product_id``, store the index at ``path`` and open the stored copy."""
+        """Index the ``text`` of every ``product_id``, and store the index at ``path``."""
         spark, corpus = listings.sparkSession, index_corpus(listings, "product_id", text)
         count = max(math.ceil(corpus.counts.count() / SHARD_POSTINGS), 1)
         postings = weigh_terms(*corpus).where(F.col("tf_idf") > 0)
@@ -53,16 +53,14 @@ class WordIndex:
         with new_version(spark, path) as folder:
             corpus.vocabulary.frame.write.parquet(f"{folder}/vocabulary")
             by_tile(dealt, count).applyInArrow(_pack_shard, _SHARD).write.parquet(f"{folder}/shards")
-        return cls.load(spark, path)
+        return cls(corpus.vocabulary, _stored_shards(spark, folder))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordIndex:
         """Open an index that ``build`` stored."""
         folder = current_version(spark, path)
-        shards = spark.read.schema(_SHARD).parquet(f"{folder}/shards")
-        count, size = shards.agg(F.count("*"), F.sum("bytes")).first()
-        vocabulary = measured(spark.read.schema(_VOCABULARY).parquet(f"{folder}/vocabulary"))
-        return cls(vocabulary, Sized(shards, count, size or 0))
+        vocabulary = spark.read.schema(_VOCABULARY).parquet(f"{folder}/vocabulary")
+        return cls(measured(vocabulary), _stored_shards(spark, folder))
 
     def search(self, typed: DataFrame, k: int = NEIGHBORS) -> DataFrame:
         """Per ``query_id`` and its ``tokens``: the ``k`` best listings as ``item_id``, with ``score`` and ``rank``.
@@ -81,6 +79,12 @@ class WordIndex:
         return top_k(winners, ["query_id"], ["cost", "item_id"], k).drop("cost")
 
 
+def _stored_shards(spark: SparkSession, folder: str) -> Sized:
+    shards = spark.read.schema(_SHARD).parquet(f"{folder}/shards")
+    count, size = shards.agg(F.count("*"), F.sum("bytes")).first()
+    return Sized(shards, count, size or 0)
+
+
 def _pack_shard(postings: pa.Table) -> pa.Table:
     """Listings are numbered in the order of their ids, so that the smaller number wins a tie."""
     postings = postings.sort_by([("token", "ascending"), ("product_id", "ascending")])

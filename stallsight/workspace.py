@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -19,6 +20,8 @@ from stallsight.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OBSERVATION = "stallsight_size"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach.
@@ -82,15 +85,24 @@ class Sized:
 
 
 def sized(rows: DataFrame | Sized) -> Sized:
-    """Materialise and measure ``rows``, so that a strategy rests on facts rather than estimates."""
-    return rows if isinstance(rows, Sized) else measured(materialize(rows))
+    """Materialise ``rows`` and measure them on the way, so that a strategy rests on facts rather than estimates."""
+    if isinstance(rows, Sized):
+        return rows
+    watched = rows.observe(_OBSERVATION, *_count_and_size(rows))
+    frame = materialize(watched)
+    # An ``Observation`` would wait for a listener event, and for ever if a busy driver drops it.
+    seen = watched._jdf.queryExecution().observedMetrics().get(_OBSERVATION)
+    return Sized(frame, seen.get().getLong(0), seen.get().getLong(1)) if seen.isDefined() else measured(frame)
 
 
 def measured(frame: DataFrame) -> Sized:
     """Measure rows that are stored or materialised already."""
-    row_size = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in frame.schema)
-    count, size = frame.selectExpr("count(*)", f"sum({row_size})").collect()[0]
-    return Sized(frame, count, size or 0)
+    return Sized(frame, *frame.select(*_count_and_size(frame)).collect()[0])
+
+
+def _count_and_size(rows: DataFrame) -> list[Column]:
+    row_size = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return [F.expr("count(*) as rows"), F.expr(f"coalesce(sum({row_size}), 0L) as size")]
 
 
 def _size_of(value: str, kind: T.DataType) -> str:

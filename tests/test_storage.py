@@ -10,7 +10,7 @@ from stallsight.plans import metrics, search
 from stallsight.sources import sinks
 from stallsight.sources.sinks import KeyedTable, live_versions, read_output, write_table
 from stallsight.streaming.runner import Ledger
-from stallsight.workspace import local_table, materialize, output_folder, shared_folder
+from stallsight.workspace import local_table, materialize, measured, output_folder, shared_folder, sized
 from tests.support import at, keyed, load, stored_text, tuples, write_tables
 
 
@@ -39,6 +39,13 @@ def test_materialised_rows_are_computed_once(spark):
     assert tuples(rows) == tuples(rows)
 
 
+@pytest.mark.parametrize("condition", ["false", "id < 0", "id % 3 = 0"])
+def test_rows_are_measured_exactly_while_they_are_materialised(spark, condition):
+    rows = spark.range(500).where(condition).selectExpr("id", "array(string(id)) as words").orderBy(F.desc("id"))
+    found = sized(rows)
+    assert found == measured(found.frame) and found.rows == rows.count()
+
+
 def test_a_failed_write_leaves_the_output_and_other_files_alone(spark, out):
     write_table(spark.range(2), out)
     Path(out, "notes.txt").write_text("not ours")
