@@ -77,7 +77,7 @@ def _read(files: DataFrame, columns: Columns, cut: Callable[[DataFrame, Columns]
         parts = cut(_with_headers(parts).withColumnRenamed("part", "first_record"), columns)
         parts = materialize(parts.withColumnRenamed("first_record", "part"))
         sound, broken = ranges.number_parts(parts, F.size("records"))
-        accepted, rejected = accepted.unionByName(sound), rejected.unionByName(broken)
+        accepted, rejected = accepted.unionByName(sound.drop("part")), rejected.unionByName(broken)
     return Import(_records(accepted, columns), rejected)
 
 

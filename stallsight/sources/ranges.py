@@ -75,7 +75,7 @@ def _scan_json(content: bytes, state: int) -> Scan:
     return scan._replace(cut=int(commas[nesting.argmin()]), cut_nesting=int(nesting.min())) if len(commas) else scan
 
 
-CSV = Syntax(_scan_csv, states=4, cut_nesting=0)
+CSV = Syntax(_scan_csv, states=len(_CSV_OPENINGS), cut_nesting=0)
 JSON = Syntax(_scan_json, states=3, cut_nesting=1)
 
 
