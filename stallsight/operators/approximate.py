@@ -5,31 +5,35 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.functions.arrays import contiguous, from_matrix, positions_by_value, to_matrix, unnest
+from stallsight.functions.arrays import contiguous, from_matrix, offsets_of, positions_by_value, to_matrix, unnest
+from stallsight.functions.code_scan import CodeScan
 from stallsight.functions.measures import SquaredDistance
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.selection import Pairs, best_of, closest_pairs, no_pairs
 from stallsight.functions.vectors import array_literal
-from stallsight.operators.cells import nearest_cells, sampled_cells, with_cell
+from stallsight.operators import joins
+from stallsight.operators.cells import as_searchable, cells_near, nearest_cells, sampled_cells, with_cell
 from stallsight.operators.joins import lookup_join
-from stallsight.operators.pair_distances import pair_distances
+from stallsight.operators.pair_distances import candidate_distances, pair_distances
 from stallsight.operators.quantization import Quantizer
 from stallsight.operators.ranking import count_by_number, top_k
 from stallsight.operators.search import NEIGHBORS, TileSearch, as_items, search_in_place, should_travel
 from stallsight.operators.tiles import reduce_tiles
 from stallsight.sources import files
 from stallsight.sources.sinks import Partitions, current_version, is_stored, new_version
-from stallsight.workspace import Sized, local_table, materialize, output_folder, sized
+from stallsight.workspace import Sized, local_table, materialize, measured, output_folder, sized
 
 # Vectors, and at most as many queries, that one task works on.
 SHARD_ROWS = 28_000
@@ -41,6 +45,8 @@ CANDIDATES_PER_ANSWER = 3
 
 _PROBES_PER_ROOT_CELL = 1.3
 _FILES_PER_SHARD = 8
+# With this many queries per shard, it is not worth finding out whether some shard holds no candidate.
+_QUERIES_TO_REACH_A_SHARD = 4
 # A vector that more images than this share is laid out only once.
 _FEW_COPIES = 32
 _VECTOR = "image_id string, digest bigint, code binary, embedding array<float>, cell int, shard int"
@@ -161,18 +167,58 @@ class CellIndex:
             return local_table(queries.sparkSession, [], schema)
 
         probes = max(k + 1, probes or math.ceil(_PROBES_PER_ROOT_CELL * math.sqrt(self.centres.rows)))
-        probing = sized(nearest_cells(queries, "query_id", "vector", {"cells": self.centres}, probes))
-        demand = count_by_number(self._route(probing.frame), "shard")
-        asked = self.shards.read(shard for shard, count in enumerate(demand) if count)
-        if self.quantizer is None:
-            winners = self._by_vectors(probing, asked, demand, wanted)
-        else:
-            candidates = self._by_codes(probing, asked, demand, CANDIDATES_PER_ANSWER * wanted)
-            winners = pair_distances(candidates, probing, as_items(asked, "image_id", "embedding"))
+        find = self._in_shards if self._shared_codes is None else self._in_shared_codes
+        winners, asked = find(queries, wanted, probes)
         if self.copies is not None:
             winners = _with_copies(_nearest(winners, wanted), asked, self.copies, wanted)
         return _nearest(winners.where(F.col("query_id") != F.col("item_id")) if others_only else winners, k)
 
+    @cached_property
+    def _shared_codes(self) -> Broadcast | None:
+        """The centres and all codes on every executor, for all searches to come, if they are measured to be small."""
+        rows, room = sum(own.rows for own in self.slices), joins.BROADCAST_BYTES - self.centres.size
+        if self.quantizer is None or rows * len(self.quantizer.centroids) > room:
+            return None
+        codes = measured(self.vectors.select("image_id", "code", "cell", "shard"))
+        if codes.size > room:
+            return None
+        centres = as_searchable(self.centres).frame.toArrow().sort_by("item_id")
+        return self.shards.spark.sparkContext.broadcast((centres, codes.frame.toArrow().sort_by("image_id")))
+
+    def _in_shared_codes(self, queries: DataFrame, k: int, probes: int) -> tuple[DataFrame, DataFrame]:
+        """What ``_in_shards`` gives, but every query gets its candidates in the task that reads it."""
+        shared, quantizer, listed = self._shared_codes, self.quantizer, CANDIDATES_PER_ANSWER * k
+
+        def shortlist(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            centres, codes = shared.value
+            scan = CodeScan(codes["code"], codes["cell"].to_numpy(), quantizer.centroids, listed)
+            for batch in filter(len, batches):
+                found = scan.nearest(quantizer.turned(batch["vector"]), cells_near(batch["vector"], centres, probes))
+                offsets = offsets_of(np.bincount(found.rows, minlength=batch.num_rows))
+                for name, column in (("candidates", "image_id"), ("shards", "shard")):
+                    lists = pa.ListArray.from_arrays(offsets, contiguous(codes[column].take(found.columns)))
+                    batch = batch.append_column(name, lists)
+                yield batch
+
+        schema = f"{queries.schema.toDDL()}, candidates array<string>, shards array<int>"
+        shortlisted, asked = sized(queries.mapInArrow(shortlist, schema)), self.vectors
+        if shortlisted.rows < _QUERIES_TO_REACH_A_SHARD * len(self.shards.folders):
+            asked = self._asked(count_by_number(shortlisted.frame.select(F.explode("shards").alias("shard")), "shard"))
+        return candidate_distances(shortlisted, as_items(asked, "image_id", "embedding")), asked
+
+    def _in_shards(self, queries: DataFrame, k: int, probes: int) -> tuple[DataFrame, DataFrame]:
+        """Pairs with true distances that include each query's ``k`` answers, and the rows of the shards asked."""
+        probing = sized(nearest_cells(queries, "query_id", "vector", {"cells": self.centres}, probes))
+        demand = count_by_number(self._route(probing.frame), "shard")
+        asked = self._asked(demand)
+        if self.quantizer is None:
+            return self._by_vectors(probing, asked, demand, k), asked
+        candidates = self._by_codes(probing, asked, demand, CANDIDATES_PER_ANSWER * k)
+        return pair_distances(candidates, probing, as_items(asked, "image_id", "embedding")), asked
+
+    def _asked(self, demand: list[int]) -> DataFrame:
+        return self.shards.read(shard for shard, count in enumerate(demand) if count)
+
     def _by_vectors(self, probing: Sized, asked: DataFrame, demand: list[int], k: int) -> DataFrame:
         """Queries that are measured to be few are sent to the shards where these lie; many meet them in tiles."""
         items = as_items(asked, "image_id", "embedding", "cell", "shard")
@@ -186,7 +232,7 @@ class CellIndex:
         span = CODE_SHARDS_PER_TILE
         items = as_items(asked, "image_id", "code", "cell", (F.col("shard") / span).cast("int").alias("shard"))
         projected = probing.frame.withColumn("vector", self.quantizer.project("vector"))
-        search = _CellSearch.between(projected, items.drop("shard"), k, SquaredDistance)
+        search = _CodeSearch.between(projected, items.drop("shard"), k, SquaredDistance)
         demand = [min(sum(together), probing.rows) for together in batched(demand, span)]
         winners = _in_tiles(self._route(projected, span), items, demand, replace(search, quantizer=self.quantizer))
         return _nearest(winners, k)
@@ -219,22 +265,16 @@ def later_copies(rows: DataFrame) -> DataFrame | None:
 
 @dataclass(frozen=True)
 class _CellSearch(TileSearch):
-    """Searches a tile cell by cell, each with just the queries that probe it and can still gain from it.
-
-    With a ``quantizer`` the items are codes. Each is looked up once and then serves all queries of its cell.
-    """
-
-    quantizer: Quantizer | None = None
+    """Searches a tile cell by cell, each with just the queries that probe it and can still gain from it."""
 
     def _choose(self, queries: pa.Table, items: pa.Table) -> Pairs:
         probing, probed = unnest(queries["cells"])
         members, query_vectors = positions_by_value(items["cell"].to_numpy()), to_matrix(queries["vector"])
-        stored, as_matrix = contiguous(items["vector"]), self.quantizer.coordinates if self.quantizer else to_matrix
-        best_costs = np.full((queries.num_rows, self.k), np.inf)
+        stored, best_costs = contiguous(items["vector"]), np.full((queries.num_rows, self.k), np.inf)
         found = [no_pairs(self.measure)]
         for cell, probes in positions_by_value(probed.to_numpy()).items():
             if cell in members:
-                askers, item_vectors = probing[probes], as_matrix(stored.take(members[cell]))
+                askers, item_vectors = probing[probes], to_matrix(stored.take(members[cell]))
                 measure = self.measure(_as_table(query_vectors[askers]), _as_table(item_vectors))
                 to_beat = np.nextafter(best_costs[askers, -1], np.inf)
                 rows, columns, values = closest_pairs(measure, len(askers), self.k, ceilings=to_beat)
@@ -247,6 +287,18 @@ class _CellSearch(TileSearch):
         return best_of([Pairs(rows[lasting], columns[lasting], values[:, lasting])], self.k)
 
 
+@dataclass(frozen=True)
+class _CodeSearch(TileSearch):
+    """Searches a tile whose items are codes of the ``quantizer``, for queries that it has projected."""
+
+    quantizer: Quantizer | None = None
+
+    def _choose(self, queries: pa.Table, items: pa.Table) -> Pairs:
+        scan = CodeScan(items["vector"], items["cell"].to_numpy(), self.quantizer.centroids, self.k)
+        found = scan.nearest(to_matrix(queries["vector"]), to_matrix(queries["cells"]))
+        return found._replace(values=found.values.repeat(2, axis=0))
+
+
 def _nearest(pairs: DataFrame, k: int) -> DataFrame:
     return top_k(pairs.select("query_id", "item_id", "distance"), ["query_id"], ["distance", "item_id"], k)
 
@@ -265,7 +317,7 @@ def _as_table(vectors: np.ndarray) -> pa.Table:
     return pa.table({"vector": from_matrix(vectors)})
 
 
-def _in_tiles(routed: DataFrame, items: DataFrame, demand: list[int], search: _CellSearch) -> DataFrame:
+def _in_tiles(routed: DataFrame, items: DataFrame, demand: list[int], search: TileSearch) -> DataFrame:
     """Each ``shard`` gets as many tiles as its ``demand`` of queries needs."""
     per_core = max(MIN_QUERIES_PER_TILE, sum(demand) / routed.sparkSession.sparkContext.defaultParallelism)
     tiles = [max(math.ceil(asked / SHARD_ROWS), round(asked / per_core)) for asked in demand]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stallsight.functions.arrays import from_matrix, to_matrix
+from stallsight.functions.arrays import ArrowColumn, from_matrix, to_matrix
 from stallsight.functions.clusters import cluster
 from stallsight.functions.measures import SquaredDistance
 from stallsight.functions.seeded import DEFAULT_SEED
@@ -48,10 +48,7 @@ def nearest_cells(rows: DataFrame, key: str, vector: str, centres: Mapping[str,
     Small tables of centres are broadcast, so the rows stay where they are. Larger ones go
     through the tiled search.
     """
-    searchable = {
-        name: table.select(F.col("cell").alias("item_id"), F.col("centre").cast("array<float>").alias("vector"))
-        for name, table in centres.items()
-    }
+    searchable = {name: as_searchable(table) for name, table in centres.items()}
     if sum(table.size for table in searchable.values()) > joins.BROADCAST_BYTES:
         queries = sized(rows.select(F.col(key).alias("query_id"), F.col(vector).alias("vector")))
         for name, table in searchable.items():
@@ -65,17 +62,25 @@ def nearest_cells(rows: DataFrame, key: str, vector: str, centres: Mapping[str,
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            queries = pa.table({"vector": batch[vector]})
             for name, table in shared.value.items():
-                _, nearest, _ = closest_pairs(SquaredDistance(queries, table), batch.num_rows, count)
-                cells = table["item_id"].to_numpy()[nearest].reshape(batch.num_rows, -1)
-                batch = batch.append_column(name, from_matrix(cells))
+                batch = batch.append_column(name, from_matrix(cells_near(batch[vector], table, count)))
             yield batch
 
     added = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in centres]
     return rows.mapInArrow(assign, T.StructType([*rows.schema, *added]))
 
 
+def as_searchable(centres: Sized) -> Sized:
+    """The centres as items of a search, each with its cell as the id."""
+    return centres.select(F.col("cell").alias("item_id"), F.col("centre").cast("array<float>").alias("vector"))
+
+
+def cells_near(vectors: ArrowColumn, centres: pa.Table, count: int) -> np.ndarray:
+    """Inside a task: each vector's ``count`` nearest cells, nearest first, from searchable centres sorted by id."""
+    _, nearest, _ = closest_pairs(SquaredDistance(pa.table({"vector": vectors}), centres), len(vectors), count)
+    return centres["item_id"].to_numpy()[nearest].reshape(len(vectors), -1)
+
+
 def train_cells(index: DataFrame | Sized, settled: float = 0.91, seed: int = DEFAULT_SEED) -> Cells:
     """Divide ``n`` index vectors into up to ``ceil(√n)`` cells. Equal vectors share a cell.
 

@@ -26,12 +26,12 @@ _PAIRS_AT_ONCE = 128
 def pair_distances(pairs: DataFrame, queries: DataFrame | Sized, items: DataFrame) -> DataFrame:
     """The squared ``distance`` of each distinct ``query_id, item_id`` in ``pairs`` whose two ``vector`` are known."""
     queries, items = sized(queries.select("query_id", "vector")), items.select("item_id", "vector")
-    ids = (StructField(name, pairs.schema[name].dataType) for name in ("query_id", "item_id"))
-    schema = StructType([*ids, StructField("distance", DoubleType())])
+    schema = _with_distance(pairs)
     arrow_schema, askers = to_arrow_schema(schema), F.collect_set("query_id").alias("askers")
 
     def measure(block: pa.Table, asked: pa.Table) -> pa.Table:
-        return pa.table(_distances(block, asked), schema=arrow_schema)
+        columns, asking = unnest(asked["askers"])
+        return pa.table(_distances(block, asked, positions_in(asking, block["query_id"]), columns), schema=arrow_schema)
 
     if should_travel(queries, math.inf):
         known = pairs.join(F.broadcast(queries.frame.select("query_id")), "query_id", "semi")
@@ -56,10 +56,34 @@ def pair_distances(pairs: DataFrame, queries: DataFrame | Sized, items: DataFram
     return dealt.sortWithinPartitions(F.col("item_id").isNotNull()).mapInArrow(measure_block, schema)
 
 
-def _distances(queries: pa.Table, asked: pa.Table) -> list:
-    columns, askers = unnest(asked["askers"])
-    rows = positions_in(askers, queries["query_id"])
-    rows, columns = rows[rows >= 0], columns[rows >= 0]
+def candidate_distances(queries: Sized, items: DataFrame) -> DataFrame:
+    """The ``pair_distances`` of queries that each list their distinct ``candidates``.
+
+    Queries that are measured to be few take their lists along, so that nothing at all is shuffled.
+    """
+    pairs = queries.frame.select("query_id", F.explode("candidates").alias("item_id"))
+    if not should_travel(queries, math.inf):
+        return pair_distances(pairs, queries, items)
+    schema = _with_distance(pairs)
+    arrow_schema = to_arrow_schema(schema)
+
+    def measure(block: pa.Table, asked: pa.Table) -> pa.Table:
+        rows, candidates = unnest(block["candidates"])
+        return pa.table(_distances(block, asked, rows, positions_in(candidates, asked["item_id"])), schema=arrow_schema)
+
+    listed = items.select("item_id", "vector").join(F.broadcast(pairs.select("item_id")), "item_id", "semi")
+    return search_in_place(queries.select("query_id", "vector", "candidates"), listed, measure, schema)
+
+
+def _with_distance(pairs: DataFrame) -> StructType:
+    ids = (StructField(name, pairs.schema[name].dataType) for name in ("query_id", "item_id"))
+    return StructType([*ids, StructField("distance", DoubleType())])
+
+
+def _distances(queries: pa.Table, asked: pa.Table, rows: np.ndarray, columns: np.ndarray) -> list:
+    """The ids and the distance of the pairs at these positions, leaving out those where one is -1."""
+    is_known = (rows >= 0) & (columns >= 0)
+    rows, columns = rows[is_known], columns[is_known]
     query_vectors, item_vectors = to_matrix(queries["vector"]), to_matrix(asked["vector"])
     distances = np.empty(len(rows))
     for start in range(0, len(rows), _PAIRS_AT_ONCE):

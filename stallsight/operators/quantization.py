@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.functions.arrays import ArrowColumn, contiguous, from_matrix, to_matrix
+from stallsight.functions.arrays import ArrowColumn, from_matrix, to_matrix
 from stallsight.functions.clusters import cluster
+from stallsight.functions.code_scan import code_matrix, look_up
 from stallsight.functions.networks import Layer
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.vectors import EMBEDDING_LENGTH
@@ -82,7 +83,7 @@ class Quantizer:
 
         @F.arrow_udf("binary")
         def encoded(vectors: pa.Array) -> pa.Array:
-            pieces = np.hsplit(self._turned(vectors), len(self.centroids))
+            pieces = np.hsplit(self.turned(vectors), len(self.centroids))
             codes = np.column_stack([_nearest(piece, own) for piece, own in zip(pieces, self.centroids)])
             return pa.array(codes.astype(np.uint8).view(f"V{codes.shape[1]}").ravel().tolist(), pa.binary())
 
@@ -104,17 +105,16 @@ class Quantizer:
 
         @F.arrow_udf("array<double>")
         def projected(vectors: pa.Array) -> pa.Array:
-            return from_matrix(self._turned(vectors))
+            return from_matrix(self.turned(vectors))
 
         return projected(vector)
 
     def coordinates(self, codes: ArrowColumn) -> np.ndarray:
         """Look up, inside a task, where each code lies along the kept directions."""
-        parts = len(self.centroids)
-        numbers = np.frombuffer(b"".join(contiguous(codes).to_pylist()), np.uint8).reshape(-1, parts)
-        return self.centroids[np.arange(parts), numbers].reshape(len(numbers), -1)
+        return look_up(code_matrix(codes, len(self.centroids)), self.centroids)
 
-    def _turned(self, vectors: pa.Array) -> np.ndarray:
+    def turned(self, vectors: ArrowColumn) -> np.ndarray:
+        """What ``project`` gives, inside a task."""
         return Layer(self.directions, -self.directions @ self.mean).apply_repeatably(to_matrix(vectors))
 
 
