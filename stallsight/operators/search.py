@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol, TypeVar
 
 import numpy as np
@@ -26,7 +26,7 @@ from stallsight.functions.vectors import EMBEDDING_LENGTH, array_literal, square
 from stallsight.operators import joins, tiles
 from stallsight.operators.ranking import top_k
 from stallsight.operators.sweeps import sweep
-from stallsight.operators.tiles import Grid, blocks_for, reduce_tiles
+from stallsight.operators.tiles import Grid, block_of, blocks_for, by_tile, reduce_tiles
 from stallsight.workspace import Sized, sized
 
 NEIGHBORS = 5
@@ -103,22 +103,18 @@ def search_all_blocks(
     """Let every ``query_id`` meet every ``item_id``, and return the winners of all tasks.
 
     A side that is measured to be small is broadcast. One that fits into a block is sent to the other's tiles.
-    If both are larger, the items are stored and streamed past the queries.
+    If both are larger, the items are stored and streamed past the queries. ``barred`` pairs go with their queries.
     """
     queries = sized(queries)
+    barred = None if barred is None else _as_query_rows(barred, queries.frame)
     # Items that nobody has measured yet are taken to be many: a few queries need no copy of them.
     item_rows, item_size = (items.frame, items.size) if isinstance(items, Sized) else (items, math.inf)
-    if barred is None and should_travel(queries, item_size):
-        return search_in_place(queries, item_rows, search, search.schema)
+    if should_travel(queries, item_size) and should_travel(few := _with_own_barred(queries, barred), item_size):
+        return search_in_place(few, item_rows, search, search.schema)
     items = sized(items)
-    if barred is None and should_travel(items, queries.size):
-        return search_in_place(items, queries.frame, lambda few, many: search(many, few), search.schema)
+    if should_travel(items, queries.size):
+        return _search_few_items(queries, items, search, barred)
 
-    if barred is not None:
-        # Barred pairs ride along with the queries. Spark hands empty lists to Python much faster than null ones.
-        lists = (field for field in queries.frame.schema if isinstance(field.dataType, T.ArrayType))
-        blanks = (F.array().cast(field.dataType.simpleString()).alias(field.name) for field in lists)
-        barred = barred.select("query_id", F.col("item_id").alias("barred_id"), *blanks)
     if min(blocks_for(queries), blocks_for(items)) > 1:
         return sweep(queries, items, ("query_id", "item_id"), search, search.shrink, search.schema, barred, "barred_id")
     grid = Grid.fit(queries, items)
@@ -128,6 +124,31 @@ def search_all_blocks(
     return reduce_tiles(asking, grid.right(items.frame, "item_id"), grid.tiles, search, search.schema)
 
 
+def _as_query_rows(barred: DataFrame, queries: DataFrame) -> DataFrame:
+    """Barred pairs as further rows of the queries. Spark hands empty lists to Python much faster than null ones."""
+    lists = (field for field in queries.schema if isinstance(field.dataType, T.ArrayType))
+    blanks = (F.array().cast(field.dataType.simpleString()).alias(field.name) for field in lists)
+    return barred.select("query_id", F.col("item_id").alias("barred_id"), *blanks)
+
+
+def _with_own_barred(few: Sized, barred: DataFrame | None) -> Sized:
+    """Queries that were measured to be few, with the barred pairs that concern them counted into their size."""
+    if barred is None:
+        return few
+    own = barred.join(F.broadcast(few.frame.select("query_id")), "query_id", "semi")
+    return replace(sized(few.frame.unionByName(own, allowMissingColumns=True)), rows=few.rows)
+
+
+def _search_few_items(queries: Sized, few: Sized, search: BlockSearch, barred: DataFrame | None) -> DataFrame:
+    """Broadcast items that were measured to be few. Queries move only if they have barred pairs to meet."""
+    if barred is None or not few.rows:
+        return search_in_place(few, queries.frame, lambda items, many: search(many, items), search.schema)
+    shared = few.frame.sparkSession.sparkContext.broadcast(few.frame.toArrow().combine_chunks())
+    blocks, asking = Grid.fit(queries, few).tiles, queries.frame.unionByName(barred, allowMissingColumns=True)
+    grouped = by_tile(asking.withColumn("tile", block_of("query_id", blocks)), blocks)
+    return grouped.applyInArrow(lambda block: search(block, shared.value), search.schema)
+
+
 def should_travel(side: Sized, other_size: float) -> bool:
     """Tiles would send a side of one block to every task, so it may be larger than what a join would broadcast."""
     most = min(_TRAVELLING_BROADCASTS * joins.BROADCAST_BYTES, other_size / 4)
