@@ -1,4 +1,4 @@
-"""Merging changed vectors into a stored ``CellIndex`` at the cost of the shards that they touch.
+"""Changing and removing vectors of a stored ``CellIndex`` at the cost of the shards that they touch.
 
 Cells are kept near the size that a new build would give them, as in SPFresh (Xu et al., 2023): one that has grown
 too large is split by k-means, and one that has been drained is merged into its neighbours.
@@ -35,14 +35,33 @@ def upsert_vectors(index: CellIndex, changes: DataFrame, seed: int = DEFAULT_SEE
     changes = materialize(with_digest(changes.select("image_id", "embedding")))
     if not index.slices:
         return CellIndex.build(changes, index.shards.path, seed, index.quantizer)
+    return _replace_images(index, changes, changes, seed)
+
+
+def remove_vectors(index: CellIndex, images: DataFrame, seed: int = DEFAULT_SEED) -> CellIndex:
+    """Take each ``image_id`` of ``images`` out of the index, all at once or not at all, and open the result.
+
+    Unknown, null and repeated ids change nothing, so a removal may be repeated. Other images with the same vector
+    stay. The rows are really left out of the new version, so that searches go on giving full answers.
+    """
+    nothing = index.shards.read([]).select(*_ENTRY, "embedding")
+    return _replace_images(index, images, nothing, seed) if index.slices else index
+
+
+def index_entries(index: CellIndex) -> DataFrame:
+    """Every ``image_id`` of the index with its ``digest``, and its ``cell`` and ``shard`` unless it is a copy."""
     entries = index.vectors.select(*_ENTRY, "cell", "shard")
-    entries = entries if index.copies is None else entries.unionByName(index.copies, allowMissingColumns=True)
-    known = sized(keep_keys(entries, changes, ["image_id"]))
+    return entries if index.copies is None else entries.unionByName(index.copies, allowMissingColumns=True)
+
+
+def _replace_images(index: CellIndex, images: DataFrame, changes: DataFrame, seed: int) -> CellIndex:
+    """Let the ``images`` have the vectors that ``changes`` gives them. Those without one leave."""
+    known = sized(keep_keys(index_entries(index), images, ["image_id"]))
     arriving = lookup_join(changes, known.select(*_ENTRY), _ENTRY, "anti")
-    if arriving.isEmpty():
+    leaving = sized(known.frame.join(changes.select(*_ENTRY), _ENTRY, "anti"))
+    if not leaving.rows and arriving.isEmpty():
         return index
 
-    leaving = sized(known.frame.join(changes.select(*_ENTRY), _ENTRY, "anti"))
     if index.copies is not None:
         index, heirs = _hand_down(index, leaving)
         arriving = arriving.unionByName(heirs)
@@ -86,7 +105,9 @@ def _cells_to_reshape(index: CellIndex, gains: dict[int, int], losses: list) ->
     sizes.update(gains)
     usual = math.sqrt(sizes.total())
     overfull = {cell: math.ceil(sizes[cell] / usual) for cell in sorted(gains) if sizes[cell] > SPLIT_ABOVE * usual}
-    return overfull | {cell: 0 for cell, _, _ in losses if cell not in gains and sizes[cell] < MERGE_BELOW * usual}
+    drained = {cell: 0 for cell, _, _ in losses if cell not in gains and sizes[cell] < MERGE_BELOW * usual}
+    # If drained cells hold most of what is left, too few others remain to take their vectors.
+    return overfull | (drained if 2 * sum(sizes[cell] for cell in drained) <= sizes.total() else {})
 
 
 def _reshaped_centres(index: CellIndex, rows: DataFrame, pieces: dict[int, int], seed: int) -> Sized:

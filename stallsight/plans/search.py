@@ -11,7 +11,7 @@ from stallsight.operators.approximate import CellIndex
 from stallsight.operators.cells import train_cells
 from stallsight.operators.checks import set_aside, usable
 from stallsight.operators.embedding import ImageModel, embed_pictures
-from stallsight.operators.index_updates import upsert_vectors
+from stallsight.operators.index_updates import index_entries, remove_vectors, upsert_vectors
 from stallsight.operators.joins import lookup_join, shuffle_join
 from stallsight.operators.pictures import letterbox, readable, unreadable
 from stallsight.operators.quantization import KEPT_VARIANCE, SAMPLE_ROWS, Quantizer
@@ -263,6 +263,22 @@ def ann_index_upsert(
     return described.select("image_id", "rank", "action", "neighbor_id", "distance")
 
 
+def ann_index_prune(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = NEIGHBORS, probes: int | None = None
+) -> DataFrame:
+    """Take images that show no current listing out of the stored ``cell_index``, and answer searches from the rest.
+
+    The index is built from the flat one if ``out_dir`` has none yet. The images that this run removes are stored as
+    ``withdrawn_images``, and only the shards that held them are written again. Answers are as in ``ann_requests_top5``.
+    """
+    site, out = Site(spark, data_dir), output_folder(spark, out_dir)
+    path = f"{out}/cell_index"
+    index = CellIndex.load(spark, path) if is_stored(spark, path) else CellIndex.build(site.index, path)
+    unlisted = index_entries(index).select("image_id").join(site.samples.select("image_id"), "image_id", "anti")
+    remove_vectors(index, write_table(unlisted, f"{out}/withdrawn_images"))
+    return ann_requests_top5(spark, data_dir, out, k, probes, cell_index=path)
+
+
 def vector_index_compress(
     spark: SparkSession,
     data_dir: str,
