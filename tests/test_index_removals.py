@@ -2,13 +2,16 @@
 
 from types import SimpleNamespace
 
+import numpy as np
+
 from stallsight.operators import approximate
 from stallsight.operators.approximate import CellIndex, Slice
 from stallsight.operators.index_updates import _cells_to_reshape, remove_vectors
 from stallsight.plans import search
+from stallsight.plans.site_sql import TRAINING_SET_SQL, VECTOR_INDEX_SQL, VECTOR_QUERIES_SQL
 from stallsight.sources.sinks import current_version, read_output
 from stallsight.workspace import local_table
-from tests.support import at, tuples, vector, write_tables
+from tests.support import all_distances, at, matrix, run_sql, tuples, vector, write_tables
 from tests.test_index_upkeep import around, contents, recall, table_of
 
 
@@ -46,3 +49,17 @@ def test_searches_no_longer_find_images_without_a_listing(spark, tmp_path, out):
     )
     assert tuples(search.ann_index_prune(spark, data_dir, out)) == [(1, 1, "i2", 4.0), (1, 2, "i4", 16.0)]
     assert tuples(read_output(spark, f"{out}/withdrawn_images")) == [("i0",), ("i1",), ("i3",)]
+
+
+def test_a_pruned_index_finds_nearly_all_nearest_listed_images(spark, small_dir, out):
+    found = tuples(search.ann_index_prune(spark, small_dir, out))
+    listed = {row["image_id"] for row in run_sql(small_dir, TRAINING_SET_SQL)}
+    items = [row for row in run_sql(small_dir, VECTOR_INDEX_SQL) if row["image_id"] in listed]
+    requests, places = run_sql(small_dir, VECTOR_QUERIES_SQL), {row["image_id"]: n for n, row in enumerate(items)}
+    distances = all_distances(matrix(requests, "query_vector"), matrix(items, "embedding"))
+    true = {row["request_id"]: own for row, own in zip(requests, distances)}
+
+    assert [row[:2] for row in found] == [(request, rank) for request in sorted(true) for rank in range(1, 6)]
+    np.testing.assert_allclose([row[3] for row in found], [true[row[0]][places[row[2]]] for row in found])
+    assert np.mean([true[request][places[image]] <= np.sort(true[request])[4] for request, _, image, _ in found]) >= 0.9
+    assert not read_output(spark, f"{out}/withdrawn_images").isEmpty()
