@@ -9,6 +9,7 @@ from stallsight.plans import pictures, training
 JOBS = [
     "image_decode_rgb",
     "image_folder_clean",
+    "cleaned_folder_export",
 ]
 
 
