@@ -10,6 +10,7 @@ JOBS = [
     "image_decode_rgb",
     "image_folder_clean",
     "cleaned_folder_export",
+    "missing_images",
 ]
 
 
