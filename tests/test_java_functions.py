@@ -11,6 +11,7 @@ JOBS = [
     "image_folder_clean",
     "cleaned_folder_export",
     "missing_images",
+    "image_tensor_prepare",
 ]
 
 
