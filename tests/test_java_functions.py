@@ -12,6 +12,7 @@ JOBS = [
     "cleaned_folder_export",
     "missing_images",
     "image_tensor_prepare",
+    "image_center_crop",
 ]
 
 
