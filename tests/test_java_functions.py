@@ -13,6 +13,7 @@ JOBS = [
     "missing_images",
     "image_tensor_prepare",
     "image_center_crop",
+    "image_augment",
 ]
 
 
