@@ -14,6 +14,7 @@ JOBS = [
     "image_tensor_prepare",
     "image_center_crop",
     "image_augment",
+    "image_channel_stats",
 ]
 
 
