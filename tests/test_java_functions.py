@@ -17,6 +17,7 @@ JOBS = [
     "image_channel_stats",
     "image_embeddings_extract",
     "backbone_transfer_run",
+    "checkpoint_predict_run",
 ]
 
 
