@@ -16,6 +16,7 @@ JOBS = [
     "image_augment",
     "image_channel_stats",
     "image_embeddings_extract",
+    "picture_class_scores",
     "backbone_transfer_run",
     "checkpoint_predict_run",
 ]
