@@ -7,8 +7,8 @@ costs for chosen pairs. The search needs that function only for the few pairs th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple, Protocol
+from collections.abc import Callable
+from typing import NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ SKETCH_LENGTH = 96
 MIN_SKETCHED_ROWS = 2000
 
 _PAIRS_AT_ONCE = 64
+_SKETCHED_AT_ONCE = 1024
 _SINGLE_PRECISION_NORMS = 1e30
 _UNDERFLOW = 1e-30
 
@@ -39,9 +40,16 @@ class Measure(Protocol):
     def screen(self, rows: slice) -> tuple[np.ndarray, Exact]:
         """Lower bounds on the costs of a slice of queries against all items, and their true costs on demand."""
 
+    def glance(self, rows: slice) -> tuple[np.ndarray, Exact]:
+        """A ``screen`` for a caller that asks at once for all pairs below each query's bar, by query and item."""
+        return self.screen(rows)
+
     def sharpen(self) -> bool:
         """Switch to tighter but slower bounds, if there are any."""
 
+    def meet(self, items: pa.Table) -> Self:
+        """Turn to other items, keeping what has been worked out about the queries."""
+
 
 class _StandIns(NamedTuple):
     """Matrices whose dot products fall short of the true ones by at most ``error`` times the two lengths."""
@@ -51,34 +59,72 @@ class _StandIns(NamedTuple):
     error: float
 
 
-class _VectorMeasure:
+class _VectorMeasure(Measure):
     """Shared by the measures over a ``vector`` column, which all screen by one matrix product."""
 
     ceiling = np.inf
 
-    def __init__(self, queries: pa.Table, items: pa.Table):
-        self._queries, self._items = self._matrix(queries), self._matrix(items)
+    def __init__(self, queries: pa.Table, items: pa.Table, askers: np.ndarray | None = None):
+        self._queries = self._matrix(queries)
+        self._all_norms, self._items_met = _squared_norms(self._queries), 0
+        self._basis = self._query_sketches = None
+        self.meet(items, askers)
+
+    def meet(self, items: pa.Table, askers: np.ndarray | None = None) -> Self:
+        """With ``askers``, only the queries at these positions meet the items, and rows are counted among them."""
+        self._items = self._current = None
+        self._items, self._askers = self._matrix(items), np.arange(len(self._queries)) if askers is None else askers
         if self._queries.shape[1] != self._items.shape[1]:
             raise ValueError(f"queries have {self._queries.shape[1]} values but items {self._items.shape[1]}")
-        self._query_norms, self._item_norms = _squared_norms(self._queries), _squared_norms(self._items)
+        self._query_norms, self._item_norms = self._all_norms[self._askers], _squared_norms(self._items)
         self._original = _first_copies(self._items)
         self.costly = self._original == np.arange(len(self._items))
-        self._sharper = _stand_ins(self._queries, self._query_norms, self._items, self._item_norms)
-        self._current = next(self._sharper)
+        self._items_met += len(self._items)
+
+        # From the cheapest to the most exact: sketches, single precision, double precision.
+        fits_single = max(self._query_norms.max(), self._item_norms.max()) <= _SINGLE_PRECISION_NORMS
+        self._sharper = [np.float32, np.float64] if fits_single else [np.float64]
+        if fits_single and self._can_sketch():
+            self._current = self._sketches()
+        else:
+            self.sharpen()
+        return self
 
     def sharpen(self) -> bool:
-        before, self._current = self._current, next(self._sharper, self._current)
-        return self._current is not before
+        if not self._sharper:
+            return False
+        precision = self._sharper.pop(0)
+        self._current = _StandIns(self._queries, self._items.astype(precision, copy=False), self._error(precision))
+        return True
+
+    def _error(self, precision: type) -> float:
+        return (self._items.shape[1] + 8) * float(np.finfo(precision).eps)
+
+    def _can_sketch(self) -> bool:
+        return (
+            self._items.shape[1] >= 4 * SKETCH_LENGTH
+            and min(len(self._queries), self._items_met, 8 * len(self._askers)) >= MIN_SKETCHED_ROWS
+            and self._all_norms.max() <= _SINGLE_PRECISION_NORMS
+        )
+
+    def _sketches(self) -> _StandIns:
+        error = 2 * SKETCH_LENGTH**0.5 * self._error(np.float32)
+        if self._basis is None:
+            self._basis = _leading_directions(self._queries, self._items)
+            self._query_sketches = _sketch(self._queries, self._all_norms, self._basis, error)
+        return _StandIns(self._query_sketches, _sketch(self._items, self._item_norms, self._basis, error), error)
 
     def _matrix(self, table: pa.Table) -> np.ndarray:
         return to_matrix(table["vector"])
 
     def _products(self, rows: slice, factor: float) -> np.ndarray:
-        return (self._current.queries[rows] * factor) @ self._current.items.T
+        queries = self._current.queries[self._askers[rows]].astype(self._current.items.dtype, copy=False)
+        queries *= factor
+        return queries @ self._current.items.T
 
     def _per_pair(self, rows: np.ndarray, columns: np.ndarray, compare: Callable) -> np.ndarray:
         """Compare pairs in double precision, once for all copies of an item."""
-        pairs, back = np.unique(rows * len(self._items) + self._original[columns], return_inverse=True)
+        pairs, back = np.unique(self._askers[rows] * len(self._items) + self._original[columns], return_inverse=True)
         rows, columns = np.divmod(pairs, len(self._items))
         values = np.empty(len(pairs))
         for start in range(0, len(pairs), _PAIRS_AT_ONCE):
@@ -87,31 +133,17 @@ class _VectorMeasure:
         return values[back]
 
 
-def _stand_ins(
-    queries: np.ndarray, query_norms: np.ndarray, items: np.ndarray, item_norms: np.ndarray
-) -> Iterator[_StandIns]:
-    """From the cheapest to the most exact: sketches, single precision, double precision."""
-    length = items.shape[1]
-    single, double = ((length + 8) * float(np.finfo(precision).eps) for precision in (np.float32, np.float64))
-    if max(query_norms.max(), item_norms.max()) <= _SINGLE_PRECISION_NORMS:
-        if length >= 4 * SKETCH_LENGTH and min(len(queries), len(items)) >= MIN_SKETCHED_ROWS:
-            basis, error = _leading_directions(items), 2 * SKETCH_LENGTH**0.5 * single
-            sketches = _sketch(queries, query_norms, basis, error), _sketch(items, item_norms, basis, error)
-            yield _StandIns(*sketches, error)
-        yield _StandIns(queries.astype(np.float32, copy=False), items.astype(np.float32, copy=False), single)
-    yield _StandIns(queries.astype(np.float64, copy=False), items.astype(np.float64, copy=False), double)
-
-
-def _leading_directions(items: np.ndarray) -> np.ndarray:
-    """An orthonormal basis that holds most of the items' length. A poor one costs time, never a match."""
-    sample = items[:: max(1, len(items) // (8 * SKETCH_LENGTH))].astype(np.float64)
+def _leading_directions(*sides: np.ndarray) -> np.ndarray:
+    """An orthonormal basis that holds most of the vectors' length. A poor one costs time, never a match."""
+    sample = np.concatenate([side[:: max(1, len(side) // (4 * SKETCH_LENGTH))] for side in sides], dtype=np.float64)
     mixture = np.random.default_rng(0).standard_normal((len(sample), SKETCH_LENGTH))
     return np.linalg.qr(sample.T @ (sample @ (sample.T @ mixture))).Q.astype(np.float32)
 
 
 def _sketch(vectors: np.ndarray, norms: np.ndarray, basis: np.ndarray, error: float) -> np.ndarray:
     """Coordinates in the basis, then the length of the rest. By Cauchy-Schwarz no dot product gets smaller."""
-    inside = vectors.astype(np.float32, copy=False) @ basis
+    parts = np.array_split(vectors, len(vectors) // _SKETCHED_AT_ONCE + 1)
+    inside = np.concatenate([part.astype(np.float32, copy=False) @ basis for part in parts])
     rest = np.sqrt(np.maximum((1 + error) * norms - _squared_norms(inside), 0))
     return np.column_stack([inside, rest.astype(np.float32)])
 
@@ -159,8 +191,12 @@ class Cosine(InnerProduct):
     def _matrix(self, table: pa.Table) -> np.ndarray:
         return _unit_vectors(table)
 
+    def cosines(self, rows: slice) -> np.ndarray:
+        """The true scores of a slice of queries against all items."""
+        return (self._queries[self._askers[rows]] @ self._items.T).clip(-1, 1)
 
-class WordMatch:
+
+class WordMatch(Measure):
     """Cosine similarity of sparse ``terms`` lists, from the postings of the tile. A match needs a shared word."""
 
     outputs = ("score",)
@@ -168,14 +204,18 @@ class WordMatch:
 
     def __init__(self, queries: pa.Table, items: pa.Table):
         self._query_rows, query_words, self._query_weights = unit_terms(queries)
+        self._vocabulary = query_words.unique().sort()
+        self._query_words = positions_in(query_words, self._vocabulary)
+        self.meet(items)
+
+    def meet(self, items: pa.Table) -> Self:
         item_rows, item_words, item_weights = unit_terms(items)
-        vocabulary = query_words.unique().sort()
-        self._query_words = positions_in(query_words, vocabulary)
         self._postings = {
             word: (item_rows[posted], item_weights[posted])
-            for word, posted in positions_by_value(positions_in(item_words, vocabulary)).items()
+            for word, posted in positions_by_value(positions_in(item_words, self._vocabulary)).items()
         }
         self.costly = np.zeros(items.num_rows, dtype=bool)
+        return self
 
     def sharpen(self) -> bool:
         return False
@@ -197,7 +237,7 @@ class WordMatch:
         return np.multiply(scores, -margin, dtype=np.float32, casting="same_kind"), exact
 
 
-class PictureAndWords:
+class PictureAndWords(Measure):
     """The mean of the cosine similarities of ``vector`` and of ``terms``."""
 
     outputs = ("image_score", "text_score", "score")
@@ -207,6 +247,11 @@ class PictureAndWords:
         self._picture, self._words = Cosine(queries, items), WordMatch(queries, items)
         self.costly = self._picture.costly
 
+    def meet(self, items: pa.Table) -> Self:
+        self.costly = self._picture.meet(items).costly
+        self._words.meet(items)
+        return self
+
     def sharpen(self) -> bool:
         return self._picture.sharpen()
 
@@ -224,7 +269,7 @@ class PictureAndWords:
         return floor, exact
 
 
-class BestPictureAndWords:
+class BestPictureAndWords(Measure):
     """Like ``PictureAndWords``, for pictures that are sorted by ``product_id``. Only a listing's closest one counts."""
 
     outputs = PictureAndWords.outputs
@@ -233,18 +278,44 @@ class BestPictureAndWords:
     decimals = 6
 
     def __init__(self, queries: pa.Table, items: pa.Table):
+        self._picture, self._words = Cosine(queries, items), WordMatch(queries, self._as_listings(items))
+
+    def meet(self, items: pa.Table) -> Self:
+        self._picture.meet(items)
+        self._words.meet(self._as_listings(items))
+        return self
+
+    def _as_listings(self, items: pa.Table) -> pa.Table:
         firsts = positions_in(items["product_id"], items["product_id"])
         self._starts, self._listings = np.unique(firsts, return_inverse=True)
-        self._queries, self._pictures = _unit_vectors(queries), _unit_vectors(items)
-        self._words = WordMatch(queries, items.select(["terms"]).take(self._starts))
         self.costly = np.zeros(items.num_rows, dtype=bool)
+        return items.select(["terms"]).take(self._starts)
 
     def sharpen(self) -> bool:
         return False
 
+    def glance(self, rows: slice) -> tuple[np.ndarray, Exact]:
+        """Bounds on single pictures. If any of a listing's pictures passes a bar, its closest one does too."""
+        floor, picture_exact = self._picture.screen(rows)
+        words_floor, words_exact = self._words.screen(rows)
+        floor += words_floor.take(self._listings, axis=1)
+        floor *= 0.5
+
+        def exact(offsets: np.ndarray, columns: np.ndarray) -> np.ndarray:
+            listings, cosines = self._listings[columns], picture_exact(offsets, columns)[1]
+            _, starts, runs = np.unique(offsets * len(self._starts) + listings, return_index=True, return_inverse=True)
+            picture, words = np.maximum.reduceat(cosines, starts)[runs], words_exact(offsets, listings)[1]
+            ties = np.flatnonzero(cosines.round(self.decimals) == picture.round(self.decimals))
+            closest = ties[np.unique(runs[ties], return_index=True)[1]]
+            score, cost = (picture + words) / 2, np.full(len(columns), np.inf)
+            cost[closest] = -score[closest]
+            return np.stack([cost, picture, words, score])
+
+        return floor, exact
+
     def screen(self, rows: slice) -> tuple[np.ndarray, Exact]:
-        cosines = (self._queries[rows] @ self._pictures.T).clip(-1, 1)
-        highest, count = np.maximum.reduceat(cosines, self._starts, axis=1), len(self._pictures)
+        cosines = self._picture.cosines(rows)
+        highest, count = np.maximum.reduceat(cosines, self._starts, axis=1), len(self._listings)
         is_closest = cosines.round(self.decimals) == highest.round(self.decimals)[:, self._listings]
         closest = np.minimum.reduceat(np.where(is_closest, np.arange(count), count), self._starts, axis=1)
         words_floor, words_exact = self._words.screen(rows)

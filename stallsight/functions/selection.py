@@ -11,7 +11,8 @@ from stallsight.functions.measures import Measure
 # Sets the forbidden entries in the bounds of a slice of queries to infinity.
 RuleOut = Callable[[np.ndarray, slice], None]
 
-_SCREENED_PAIRS = 1 << 22
+_SCREENED_PAIRS = 1 << 21
+_SCREENED_QUERIES = 1024
 # A true cost takes about as long as this many entries of a sharper screen.
 _PAIRS_PER_TRUE_COST = 100
 _FEW_RIVALS = 16
@@ -50,9 +51,37 @@ def closest_pairs(
     Items that cost as much as a query's entry in ``ceilings``, or more, may be left out.
     """
     ceilings = np.full(queries, measure.ceiling) if ceilings is None else ceilings
-    step = max(1, _SCREENED_PAIRS // len(measure.costly))
-    slices = (slice(start, min(start + step, queries)) for start in range(0, queries, step))
-    return best_of([_closest_in_slice(measure, rows, k, decimals, rule_out, ceilings[rows]) for rows in slices], k)
+    step = max(1, min(_SCREENED_PAIRS // len(measure.costly), _SCREENED_QUERIES))
+
+    def closest(rows: slice) -> Pairs:
+        if (ceilings[rows] < measure.ceiling).all():
+            if (found := _below_ceilings(measure, rows, decimals, rule_out, ceilings[rows])) is not None:
+                return found
+        return _closest_in_slice(measure, rows, k, decimals, rule_out, ceilings[rows])
+
+    return best_of([closest(slice(start, min(start + step, queries))) for start in range(0, queries, step)], k)
+
+
+def _affordable(floor: np.ndarray) -> int:
+    return floor.size // _PAIRS_PER_TRUE_COST + _FEW_RIVALS * len(floor)
+
+
+def _below_ceilings(
+    measure: Measure, span: slice, decimals: int | None, rule_out: RuleOut | None, ceilings: np.ndarray
+) -> Pairs | None:
+    """All pairs that cost less than their query's ceiling, from one look at the bounds; nothing if many might."""
+    floor, exact = measure.glance(span)
+    if rule_out:
+        rule_out(floor, span)
+    with np.errstate(over="ignore"):
+        passing = floor < np.nextafter(ceilings.astype(floor.dtype), np.inf)[:, None]
+    if np.count_nonzero(passing) > _affordable(floor):
+        return None
+    rows, columns = np.divmod(np.flatnonzero(passing), floor.shape[1])
+    values = exact(rows, columns)
+    below = values[0] < ceilings[rows]
+    values[0] = values[0] if decimals is None else values[0].round(decimals)
+    return Pairs(rows[below] + span.start, columns[below], values[:, below])
 
 
 def _closest_in_slice(
@@ -77,13 +106,12 @@ def _closest_in_slice(
         np.maximum.at(worst, rows, values[0])
         np.maximum.at(last_column, rows, columns)
 
-        reach = worst if decimals is None else worst + 10.0**-decimals
+        reach = np.minimum(worst if decimals is None else worst + 10.0**-decimals, ceilings)
         undecided = np.flatnonzero(floor <= np.nextafter(reach.astype(floor.dtype), np.inf)[:, None])
         rivals, rival_columns = np.divmod(undecided, floor.shape[1])
         serious = could_win(floor.ravel()[undecided])
         rivals, rival_columns = rivals[serious], rival_columns[serious]
-        affordable = floor.size // _PAIRS_PER_TRUE_COST + _FEW_RIVALS * len(floor)
-        if np.count_nonzero(measure.costly[rival_columns]) <= affordable or not measure.sharpen():
+        if np.count_nonzero(measure.costly[rival_columns]) <= _affordable(floor) or not measure.sharpen():
             break
 
     rival_values = exact(rivals, rival_columns)

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallsight.functions.arrays import contiguous, from_matrix, offsets_of, positions_by_value, to_matrix, unnest
+from stallsight.functions.arrays import contiguous, offsets_of, positions_by_value, to_matrix, unnest
 from stallsight.functions.code_scan import CodeScan
 from stallsight.functions.measures import SquaredDistance
 from stallsight.functions.seeded import DEFAULT_SEED
@@ -30,10 +30,11 @@ from stallsight.operators.pair_distances import candidate_distances, pair_distan
 from stallsight.operators.quantization import Quantizer
 from stallsight.operators.ranking import count_by_number, top_k
 from stallsight.operators.search import NEIGHBORS, TileSearch, as_items, search_in_place, should_travel
+from stallsight.operators.sweeps import Blocks, Meeting, groups_for, stored_blocks_for
 from stallsight.operators.tiles import reduce_tiles
 from stallsight.sources import files
 from stallsight.sources.sinks import Partitions, current_version, is_stored, new_version
-from stallsight.workspace import Sized, local_table, materialize, measured, output_folder, sized
+from stallsight.workspace import Sized, local_table, materialize, measured, output_folder, sized, small_batches
 
 # Vectors, and at most as many queries, that one task works on.
 SHARD_ROWS = 28_000
@@ -133,10 +134,9 @@ class CellIndex:
         kept = [own for own in self.slices if own.shard not in old_shards]
         taken, needed = {own.shard for own in kept}, math.ceil(sum(sizes.values()) / SHARD_ROWS)
         numbers = sorted(set(range(len(taken) + needed)) - taken)[:needed]
-        start, size = _of_cell(dict(zip(sizes, accumulate(sizes.values(), initial=0)))), _of_cell(sizes)
-        place = start + F.pmod(F.xxhash64("image_id"), size)
-        placed = rows.withColumn("shard", _pick(numbers, (place / SHARD_ROWS).cast("int")))
-        shards = self.shards.replaced(old_shards, placed.repartition("shard", F.col("cell") % _FILES_PER_SHARD))
+        placed = rows.withColumn("shard", _pick(numbers, (_place(sizes, "image_id") / SHARD_ROWS).cast("int")))
+        with small_batches(spark):
+            shards = self.shards.replaced(old_shards, placed.repartition("shard", F.col("cell") % _FILES_PER_SHARD))
 
         slices = sorted([*kept, *map(Slice._make, shards.read(numbers).groupBy("cell", "shard").count().collect())])
         cells = {own.cell: own.rows for own in slices}
@@ -168,7 +168,8 @@ class CellIndex:
 
         probes = max(k + 1, probes or math.ceil(_PROBES_PER_ROOT_CELL * math.sqrt(self.centres.rows)))
         find = self._in_shards if self._shared_codes is None else self._in_shared_codes
-        winners, asked = find(queries, wanted, probes)
+        with small_batches(queries.sparkSession):
+            winners, asked = find(queries, wanted, probes)
         if self.copies is not None:
             winners = _with_copies(_nearest(winners, wanted), asked, self.copies, wanted)
         return _nearest(winners.where(F.col("query_id") != F.col("item_id")) if others_only else winners, k)
@@ -220,12 +221,16 @@ class CellIndex:
         return self.shards.read(shard for shard, count in enumerate(demand) if count)
 
     def _by_vectors(self, probing: Sized, asked: DataFrame, demand: list[int], k: int) -> DataFrame:
-        """Queries that are measured to be few are sent to the shards where these lie; many meet them in tiles."""
+        """Queries that are measured to be few are sent to the shards where these lie; many stay in tasks."""
         items = as_items(asked, "image_id", "embedding", "cell", "shard")
         search = _CellSearch.between(probing.frame, items.drop("shard"), k, SquaredDistance)
         if should_travel(probing, math.inf):
             return search_in_place(probing, items, search, search.schema)
-        return _in_tiles(self._route(probing.frame), items, demand, search)
+        sizes = Counter()
+        for cell, shard, rows in self.slices:
+            if shard < len(demand) and demand[shard]:
+                sizes[cell] += rows
+        return materialize(_sweep_cells(probing, items.drop("shard"), sizes, search))
 
     def _by_codes(self, probing: Sized, asked: DataFrame, demand: list[int], k: int) -> DataFrame:
         """Each query's ``k`` nearest codes. Only codes and projected queries are read and shuffled."""
@@ -267,24 +272,32 @@ def later_copies(rows: DataFrame) -> DataFrame | None:
 class _CellSearch(TileSearch):
     """Searches a tile cell by cell, each with just the queries that probe it and can still gain from it."""
 
-    def _choose(self, queries: pa.Table, items: pa.Table) -> Pairs:
+    def __call__(self, queries: pa.Table, items: pa.Table) -> pa.Table:
+        return self.across(queries, [Meeting(items.sort_by("item_id"))])
+
+    def across(self, queries: pa.Table, meetings: Iterable[Meeting]) -> pa.Table:
         probing, probed = unnest(queries["cells"])
-        members, query_vectors = positions_by_value(items["cell"].to_numpy()), to_matrix(queries["vector"])
-        stored, best_costs = contiguous(items["vector"]), np.full((queries.num_rows, self.k), np.inf)
-        found = [no_pairs(self.measure)]
-        for cell, probes in positions_by_value(probed.to_numpy()).items():
-            if cell in members:
-                askers, item_vectors = probing[probes], to_matrix(stored.take(members[cell]))
-                measure = self.measure(_as_table(query_vectors[askers]), _as_table(item_vectors))
-                to_beat = np.nextafter(best_costs[askers, -1], np.inf)
-                rows, columns, values = closest_pairs(measure, len(askers), self.k, ceilings=to_beat)
-                found.append(Pairs(askers[rows], members[cell][columns], values))
-                costs = np.full((len(askers), self.k), np.inf)
-                costs[rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = values[0]
-                best_costs[askers] = np.sort(np.hstack([best_costs[askers], costs]))[:, : self.k]
-        rows, columns, values = (np.concatenate(pieces, axis=-1) for pieces in zip(*found))
-        lasting = values[0] <= best_costs[rows, -1]
-        return best_of([Pairs(rows[lasting], columns[lasting], values[:, lasting])], self.k)
+        probes, best_costs = positions_by_value(probed.to_numpy()), np.full((queries.num_rows, self.k), np.inf)
+        winners, measure = [], None
+        for items, _ in meetings:
+            found = [no_pairs(self.measure)]
+            for cell, members in positions_by_value(items["cell"].to_numpy()).items():
+                if cell in probes:
+                    askers, vectors = probing[probes[cell]], items.select(["vector"]).take(members)
+                    measure = measure.meet(vectors, askers) if measure else self.measure(queries, vectors, askers)
+                    to_beat = np.nextafter(best_costs[askers, -1], np.inf)
+                    rows, columns, values = closest_pairs(measure, len(askers), self.k, ceilings=to_beat)
+                    found.append(Pairs(askers[rows], members[columns], values))
+                    costs = np.full((len(askers), self.k), np.inf)
+                    costs[rows, np.arange(len(rows)) - np.searchsorted(rows, rows)] = values[0]
+                    best_costs[askers] = np.sort(np.hstack([best_costs[askers], costs]))[:, : self.k]
+            rows, columns, values = (np.concatenate(pieces, axis=-1) for pieces in zip(*found))
+            lasting = values[0] <= best_costs[rows, -1]
+            pairs = best_of([Pairs(rows[lasting], columns[lasting], values[:, lasting])], self.k)
+            winners.append(self._matches(queries, items, pairs))
+            if sum(map(len, winners)) > 2 * best_costs.size:
+                winners = [self.shrink(pa.concat_tables(winners))]
+        return self.shrink(pa.concat_tables(winners))
 
 
 @dataclass(frozen=True)
@@ -313,8 +326,32 @@ def _with_copies(winners: DataFrame, vectors: DataFrame, copies: DataFrame, k: i
     return listed.select("query_id", F.explode(ids).alias("item_id"), "distance").distinct()
 
 
-def _as_table(vectors: np.ndarray) -> pa.Table:
-    return pa.table({"vector": from_matrix(vectors)})
+def _sweep_cells(probing: Sized, items: DataFrame, sizes: Mapping[int, int], search: TileSearch) -> DataFrame:
+    """Queries with the same nearest cell share a task, which reads only the stored blocks with cells that they probe.
+
+    So every vector is shuffled once, however many cells a query probes. ``sizes`` counts the items of each cell.
+    """
+    cores, stored = items.sparkSession.sparkContext.defaultParallelism, sum(sizes.values())
+    count = stored_blocks_for(Sized(items, stored, stored * probing.size // max(probing.rows, 1)))
+    tasks = max(groups_for(probing), min(cores, probing.rows // MIN_QUERIES_PER_TILE))
+
+    def block_at(place: Column) -> Column:
+        return F.floor(place / (stored // count + 1))
+
+    blocks = Blocks.store(items, "item_id", block_at(_place(sizes, "item_id")), count)
+    housed = probing.frame.withColumn("cell", F.col("cells")[0])
+    place = _place(dict(enumerate(count_by_number(housed, "cell"))), "query_id")
+    dealt = housed.withColumn("_task", F.floor(place / (probing.rows // tasks + 1))).drop("cell")
+
+    probed = dealt.select("_task", F.posexplode("cells").alias("choice", "cell"))
+    probed = probed.groupBy("_task", "cell").agg(F.min("choice").alias("choice"))
+    holders = F.sequence(block_at(_start(sizes)), block_at(_start(sizes) + _of_cell(sizes) - 1))
+    needed = probed.withColumn("block", F.explode(holders)).groupBy("_task", "block")
+    # The blocks with the queries' nearest cells come first, because they set bars that few other vectors pass.
+    turns = needed.agg((F.col("block") + F.when(F.min("choice") > 0, count).otherwise(0)).alias("turn"))
+    turns = turns.where(~F.col("block").isin(list(set(range(count)) - set(blocks.filled))))
+    cues = turns.groupBy("_task").agg(F.collect_list("turn").alias("_turns"))
+    return blocks.pass_by(dealt, cues, tasks, search.across, search.schema)
 
 
 def _in_tiles(routed: DataFrame, items: DataFrame, demand: list[int], search: TileSearch) -> DataFrame:
@@ -327,6 +364,15 @@ def _in_tiles(routed: DataFrame, items: DataFrame, demand: list[int], search: Ti
     return reduce_tiles(asking, asked, max(sum(tiles), 1), search, search.schema)
 
 
+def _start(sizes: Mapping[int, int]) -> Column:
+    return _of_cell(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
+
+
+def _place(sizes: Mapping[int, int], key: str) -> Column:
+    """About where a row stands if cells of these ``sizes`` follow one another, each shuffled by the rows' ``key``."""
+    return _start(sizes) + F.pmod(F.xxhash64(key), _of_cell(sizes))
+
+
 def _pick(values: Iterable[int], position: Column | str) -> Column:
     return F.get(array_literal(values, "bigint"), position)
 

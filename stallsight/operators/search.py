@@ -8,9 +8,10 @@ Whichever way the two sides are brought together, shuffled bytes grow only linea
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol, TypeVar
+from functools import partial
+from typing import Protocol, TypeVar, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +24,18 @@ from stallsight.functions.arrays import first_per_key, positions_in
 from stallsight.functions.measures import Measure, SquaredDistance
 from stallsight.functions.selection import Pairs, RuleOut, closest_pairs, no_pairs
 from stallsight.functions.vectors import EMBEDDING_LENGTH, array_literal, squared_distance
-from stallsight.operators import joins, tiles
+from stallsight.operators import joins, sweeps, tiles
 from stallsight.operators.ranking import top_k
-from stallsight.operators.sweeps import sweep
+from stallsight.operators.sweeps import Meeting, sweep
 from stallsight.operators.tiles import Grid, block_of, blocks_for, by_tile, reduce_tiles
-from stallsight.workspace import Sized, sized
+from stallsight.workspace import Sized, materialize, sized, small_batches
 
 NEIGHBORS = 5
 
 _TRAVELLING_BROADCASTS = 3
+# The winners so far are sorted again once new ones amount to this share of them.
+_NEWS_SHARE = 0.1
+_ROUNDING = 4 * np.finfo(np.float64).eps
 
 Table = TypeVar("Table", DataFrame, Sized)
 
@@ -50,6 +54,14 @@ class BlockSearch(Protocol):
         """Of the winners of several blocks of items, those that can still be among the best of all."""
 
 
+@runtime_checkable
+class RunningSearch(BlockSearch, Protocol):
+    """A search that saves work on later blocks of items by what it has found in earlier ones."""
+
+    def across(self, queries: pa.Table, meetings: Iterable[Meeting]) -> pa.Table:
+        """The winners among one block of queries and the items of all ``meetings``."""
+
+
 def as_queries(rows: Table, key: str, vector: Column | str, *kept: Column | str) -> Table:
     """Name the id and vector of a table as a search expects them of queries."""
     return rows.select(F.col(key).alias("query_id"), _as_vector(vector), *kept)
@@ -92,18 +104,24 @@ def best_matches(
     Returns:
         The ids and other plain columns of both sides, the measure's outputs and ``rank`` from 1.
     """
-    queries = sized(queries)
-    search = TileSearch.between(queries.frame, items.frame if isinstance(items, Sized) else items, k, measure, decimals)
-    return search.merge(search_all_blocks(queries, items, search, barred))
+    asking, asked = (side.frame if isinstance(side, Sized) else side for side in (queries, items))
+    search = TileSearch.between(asking, asked, k, measure, decimals)
+    with small_batches(asking.sparkSession):
+        return search.merge(search_all_blocks(queries, items, search, barred))
 
 
 def search_all_blocks(
-    queries: DataFrame | Sized, items: DataFrame | Sized, search: BlockSearch, barred: DataFrame | None = None
+    queries: DataFrame | Sized,
+    items: DataFrame | Sized,
+    search: BlockSearch,
+    barred: DataFrame | None = None,
+    task_rows: tuple[float, float] = (math.inf, math.inf),
 ) -> DataFrame:
     """Let every ``query_id`` meet every ``item_id``, and return the winners of all tasks.
 
-    A side that is measured to be small is broadcast. One that fits into a block is sent to the other's tiles.
-    If both are larger, the items are stored and streamed past the queries. ``barred`` pairs go with their queries.
+    A side that is measured to be small is broadcast, and sides of moderate size meet in tiles. If they are larger,
+    the items are stored and streamed past the queries, in tasks of about ``task_rows`` queries and items at most.
+    ``barred`` pairs go with their queries.
     """
     queries = sized(queries)
     barred = None if barred is None else _as_query_rows(barred, queries.frame)
@@ -115,8 +133,12 @@ def search_all_blocks(
     if should_travel(items, queries.size):
         return _search_few_items(queries, items, search, barred)
 
-    if min(blocks_for(queries), blocks_for(items)) > 1:
-        return sweep(queries, items, ("query_id", "item_id"), search, search.shrink, search.schema, barred, "barred_id")
+    is_running, is_heavy = isinstance(search, RunningSearch), max(queries.size, items.size) > sweeps.RESIDENT_BYTES
+    if min(blocks_for(queries), blocks_for(items)) > 1 or (is_running and is_heavy):
+        visit = search.across if is_running else partial(_block_by_block, search)
+        swept = sweep(queries, items, ("query_id", "item_id"), visit, search.schema, barred, "barred_id", task_rows)
+        with small_batches(swept.sparkSession):
+            return materialize(swept)
     grid = Grid.fit(queries, items)
     asking = grid.left(queries.frame, "query_id")
     if barred is not None:
@@ -124,6 +146,21 @@ def search_all_blocks(
     return reduce_tiles(asking, grid.right(items.frame, "item_id"), grid.tiles, search, search.schema)
 
 
+def _block_by_block(search: BlockSearch, queries: pa.Table, meetings: Iterable[Meeting]) -> pa.Table:
+    winners = to_arrow_schema(search.schema).empty_table()
+    for items, barred in meetings:
+        asking = pa.concat_tables([queries, barred]) if barred else queries
+        winners = search.shrink(pa.concat_tables([winners, search(asking, items)]))
+    return winners
+
+
+def costs_to_beat(queries: pa.Table, winners: pa.Table, cost: str, k: int) -> np.ndarray:
+    """Each query's highest ``cost`` among its ``k`` winners so far; infinite while it has fewer."""
+    rows, highest = positions_in(winners["query_id"], queries["query_id"]), np.full(queries.num_rows, -np.inf)
+    np.maximum.at(highest, rows, winners[cost].to_numpy())
+    return np.where(np.bincount(rows, minlength=queries.num_rows) >= k, highest, np.inf)
+
+
 def _as_query_rows(barred: DataFrame, queries: DataFrame) -> DataFrame:
     """Barred pairs as further rows of the queries. Spark hands empty lists to Python much faster than null ones."""
     lists = (field for field in queries.schema if isinstance(field.dataType, T.ArrayType))
@@ -213,7 +250,25 @@ class TileSearch:
 
     def __call__(self, queries: pa.Table, items: pa.Table) -> pa.Table:
         items = items.sort_by("item_id")
-        rows, columns, values = self._choose(queries, items)
+        return self._matches(queries, items, self._choose(queries, items))
+
+    def across(self, queries: pa.Table, meetings: Iterable[Meeting]) -> pa.Table:
+        """The queries are prepared once, and an item is looked at closely only if it could tie with a winner."""
+        winners, measure, ceilings = [to_arrow_schema(self.schema).empty_table()], None, None
+        margin = 0.0 if self.decimals is None else 2 * 10.0**-self.decimals
+        for items, barred in meetings:
+            measure = measure.meet(items) if measure else self.measure(queries, items)
+            rule_out = _exclusions(queries, items, barred or None)
+            pairs = closest_pairs(measure, queries.num_rows, self.k, self.decimals, rule_out, ceilings)
+            winners.append(self._matches(queries, items, pairs))
+            if sum(map(len, winners[1:])) >= _NEWS_SHARE * len(winners[0]):
+                winners = [self.shrink(pa.concat_tables(winners))]
+                ties = costs_to_beat(queries, winners[0], "_cost", self.k) + margin
+                ceilings = np.minimum(np.nextafter(ties + _ROUNDING * np.abs(ties), np.inf), self.measure.ceiling)
+        return self.shrink(pa.concat_tables(winners))
+
+    def _matches(self, queries: pa.Table, items: pa.Table, pairs: Pairs) -> pa.Table:
+        rows, columns, values = pairs
         asking, found = queries.select(self.query_columns).take(rows), items.select(self.item_columns).take(columns)
         return pa.Table.from_arrays([*asking.columns, *found.columns, *values], schema=to_arrow_schema(self.schema))
 

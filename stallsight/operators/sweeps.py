@@ -4,14 +4,20 @@ Tiles would copy each row once per block of the other side. Here one side is sto
 blocks. The other is dealt out to tasks, each of which reads the stored blocks in turn and keeps a running result.
 """
 
+from __future__ import annotations
+
 import math
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stallsight.functions import jvm
@@ -19,84 +25,150 @@ from stallsight.functions.vectors import array_literal
 from stallsight.operators.tiles import block_of, blocks_for, by_tile
 from stallsight.workspace import Sized, scratch_folder
 
+# The rows that stay in a task. Every core of an executor holds this much at once.
+RESIDENT_BYTES = 48 << 20
 # A stored block passes through the JVM as one value, so it is kept smaller than the rows that stay in the task.
-STORED_BLOCK_BYTES = 32 << 20
+STORED_BLOCK_BYTES = 16 << 20
+
+_RESULT_BATCH_ROWS = 1024
+
+
+class Meeting(NamedTuple):
+    """The ``passing`` rows of one block in the order of their ids, and the task's ``links`` to them."""
+
+    passing: pa.Table
+    links: pa.Table | None = None
+
+
+# Turns a task's resident rows and all its meetings into its result.
+Visit = Callable[[pa.Table, Iterable[Meeting]], pa.Table]
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Rows stored in a ``folder`` as ``count`` numbered Arrow files, of which only the ``filled`` ones exist."""
+
+    folder: str
+    count: int
+    filled: list[int]
+
+    @classmethod
+    def store(cls, rows: DataFrame, key: str, block: Column, count: int) -> Blocks:
+        """Write each row into its ``block``, in the order of the ``key``."""
+
+        def pack(own: pa.Table) -> pa.Table:
+            sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            with pa.ipc.new_stream(sink, own.schema, options=options) as writer:
+                writer.write_table(own.sort_by(key))
+            return pa.table({"tile": own["tile"][:1], "content": [sink.getvalue().to_pybytes()]})
+
+        folder, grouped = scratch_folder(rows.sparkSession), by_tile(rows.withColumn("tile", block.cast("int")), count)
+        packed = grouped.applyInArrow(pack, "tile int, content binary")
+        size = jvm.write_file(rows.sparkSession, F.concat(F.lit(f"{folder}/"), "tile"), F.col("content"), folder)
+        return cls(folder, count, [row.tile for row in packed.select("tile", size).collect()])
+
+    def pass_by(self, rows: DataFrame, cues: DataFrame, tasks: int, visit: Visit, schema: StructType) -> DataFrame:
+        """Deal ``rows`` out by their ``_task``, and let each task ``visit`` the blocks that it is cued for.
+
+        ``cues`` has one row per ``_task`` with its ``_turns``. These are taken in ascending order, and each brings
+        the block of its number modulo ``count``. Rows without a ``_turn`` stay in their task; the others are links.
+        """
+        turn, is_cue = F.col("_turn"), F.col("_cue")
+        # One cue per task goes through the shuffle, and only then turns into a row for each of the task's blocks.
+        dealt = rows.unionByName(cues.withColumns({"_cue": F.lit(True), "_turn": F.lit(0)}), allowMissingColumns=True)
+        dealt = dealt.repartitionById(tasks, F.col("_task").cast("int"))
+        cued = dealt.withColumn("_turn", F.explode(F.coalesce("_turns", F.array(turn)))).drop("_task", "_turns")
+        path = F.concat(F.lit(f"{self.folder}/"), turn % self.count)
+        content = F.when(is_cue, jvm.read_range(rows.sparkSession, path, F.lit(0), F.lit(None)))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            meetings = _meetings(batches)
+            for passing, arrived in islice(meetings, 1):
+                if own := arrived["_turn"].null_count:
+                    # Arrow would otherwise keep the memory that earlier tasks of this worker have freed.
+                    pa.default_memory_pool().release_unused()
+                    result = visit(arrived[:own], chain([Meeting(passing, arrived[own:])], meetings))
+                    yield from result.to_batches(_RESULT_BATCH_ROWS)
+            deque(batches, maxlen=0)
+
+        fed = cued.sortWithinPartitions(turn, is_cue).withColumn("_content", content).drop("_cue")
+        return fed.mapInArrow(run, schema)
+
+
+@dataclass(frozen=True)
+class Passing(Sized):
+    """Measured rows with a unique ``key``, which are stored by the first sweep over them and then serve all others."""
+
+    key: str
+
+    @classmethod
+    def of(cls, rows: Sized, key: str) -> Passing:
+        """Nothing is stored yet."""
+        return rows if isinstance(rows, cls) and rows.key == key else cls(rows.frame, rows.rows, rows.size, key)
+
+    @cached_property
+    def blocks(self) -> Blocks:
+        """The rows as they are stored, dealt out by a hash of their key."""
+        count = stored_blocks_for(self)
+        return Blocks.store(self.frame, self.key, block_of(self.key, count), count)
+
+
+def stored_blocks_for(passing: Sized) -> int:
+    """Into how many blocks rows have to be cut to be stored."""
+    return max(blocks_for(passing), math.ceil(passing.size / STORED_BLOCK_BYTES))
+
+
+def groups_for(resident: Sized) -> int:
+    """Into how many groups rows have to be cut for each to stay in a task."""
+    return max(blocks_for(resident), math.ceil(resident.size / RESIDENT_BYTES))
 
 
 def sweep(
     resident: Sized,
     passing: Sized,
     keys: tuple[str, str],
-    reduce: Callable[[pa.Table, pa.Table], pa.Table],
-    shrink: Callable[[pa.Table], pa.Table],
+    visit: Visit,
     schema: StructType,
     links: DataFrame | None = None,
     link_key: str | None = None,
+    task_rows: tuple[float, float] = (math.inf, math.inf),
+    whole: bool = False,
 ) -> DataFrame:
-    """Run ``reduce`` on each block of ``resident`` rows with each block of ``passing`` ones.
+    """Let each group of ``resident`` rows ``visit`` all blocks of ``passing`` ones.
 
     Args:
         keys: the unique ids of the two sides.
-        shrink: cuts a task's results so far down to those that still count.
         links: further resident rows that concern one passing row each, whose id they have in ``link_key``.
             They are in memory only while its block goes by, however many one resident id has.
+        task_rows: about the most rows of the two sides that meet in one task, for pairs that take long.
+        whole: whether a resident row has to meet all blocks in the same task.
     """
-    spark = resident.frame.sparkSession
-    blocks, folder = max(blocks_for(passing), math.ceil(passing.size / STORED_BLOCK_BYTES)), scratch_folder(spark)
-    stored = array_literal(_store(passing.frame, passing_key=keys[1], blocks=blocks, folder=folder), "bigint")
+    spark, blocks = resident.frame.sparkSession, Passing.of(passing, keys[1]).blocks
+    cores = spark.sparkContext.defaultParallelism
     # With fewer groups of resident rows than cores, several tasks take the same group and share out the blocks.
-    groups = blocks_for(resident)
-    lanes = max(min(spark.sparkContext.defaultParallelism // groups, blocks), 1)
-    first_task, task, block = block_of(keys[0], groups) * lanes, F.col("_task"), F.col("_block")
+    groups = max(groups_for(resident), math.ceil(resident.rows / task_rows[0]))
+    lanes = 1 if whole else min(max(cores // groups, math.ceil(passing.rows / task_rows[1]), 1), blocks.count)
+    # Somewhat smaller groups fill the last wave of tasks.
+    groups = min(cores * math.ceil(groups * lanes / cores) // lanes, 2 * groups)
+    first_task, turn = block_of(keys[0], groups) * lanes, F.col("_turn")
 
     rows = resident.frame.withColumn("_task", F.explode(F.sequence(first_task, first_task + (lanes - 1))))
-    rows = rows.withColumn("_block", F.lit(-1))
     if links is not None:
-        placed = links.withColumn("_block", block_of(link_key, blocks)).withColumn("_task", first_task + block % lanes)
-        rows = rows.unionByName(placed, allowMissingColumns=True)
-    # One cue per task goes through the shuffle, and only then turns into a row for each of the task's blocks.
-    cues = spark.range(groups * lanes, numPartitions=1).select(F.col("id").alias("_task"), F.lit(True).alias("_cue"))
-    dealt = rows.unionByName(cues, allowMissingColumns=True).repartitionById(groups * lanes, task.cast("int"))
-    own_blocks = F.filter(stored, lambda number: number % lanes == task % lanes)
-    cued = dealt.withColumn("_block", F.explode(F.when(F.col("_cue"), own_blocks).otherwise(F.array(block))))
-    content = F.when(F.col("_cue"), jvm.read_range(spark, F.concat(F.lit(f"{folder}/"), block), F.lit(0), F.lit(None)))
-    fed = cued.sortWithinPartitions(block, "_cue").withColumn("_content", content).drop("_task", "_cue")
-    empty = to_arrow_schema(schema).empty_table()
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        so_far = empty
-        for own_rows, passing_rows in _meetings(batches):
-            so_far = shrink(pa.concat_tables([so_far, reduce(own_rows, passing_rows)]))
-        yield from so_far.to_batches()
-
-    return fed.mapInArrow(run, schema)
-
-
-def _store(rows: DataFrame, passing_key: str, blocks: int, folder: str) -> list[int]:
-    """Write each block as an Arrow file named by its number, and return the numbers of those that have rows."""
-
-    def pack(block: pa.Table) -> pa.Table:
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, block.schema) as writer:
-            writer.write_table(block)
-        return pa.table({"tile": block["tile"][:1], "content": [sink.getvalue().to_pybytes()]})
-
-    grouped = by_tile(rows.withColumn("tile", block_of(passing_key, blocks).cast("int")), blocks)
-    size = jvm.write_file(rows.sparkSession, F.concat(F.lit(f"{folder}/"), "tile"), F.col("content"), folder)
-    return [row.tile for row in grouped.applyInArrow(pack, "tile int, content binary").select("tile", size).collect()]
-
-
-def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Table]]:
-    """Each stored block, with the resident rows and the links that came just before it."""
-    own, waiting = None, []
+        placed = links.withColumn("_turn", block_of(link_key, blocks.count))
+        rows = rows.unionByName(placed.withColumn("_task", first_task + turn % lanes), allowMissingColumns=True)
+    own_blocks = F.filter(array_literal(blocks.filled, "bigint"), lambda number: number % lanes == F.col("id") % lanes)
+    cues = spark.range(groups * lanes, numPartitions=1).select(F.col("id").alias("_task"), own_blocks.alias("_turns"))
+    return blocks.pass_by(rows, cues, groups * lanes, visit, schema)
+
+
+def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[Meeting]:
+    """Each stored block, with the rows that came just before it."""
+    waiting, options = [], pa.ipc.IpcReadOptions(use_threads=False)
     for batch in batches:
         rows, contents, start = batch.drop_columns("_content"), batch["_content"], 0
         for cue in np.flatnonzero(contents.is_valid().to_numpy(zero_copy_only=False)):
-            arrived = pa.Table.from_batches([*waiting, rows[start:cue]])
+            arrived = pa.Table.from_batches([*waiting, rows[start:cue]]).combine_chunks()
             waiting, start = [], cue + 1
-            is_link = arrived["_block"].to_numpy() >= 0
-            own = arrived.filter(~is_link).combine_chunks() if own is None else own
-            if own.num_rows:
-                asking = pa.concat_tables([own, arrived.filter(is_link)]) if is_link.any() else own
-                yield asking, pa.ipc.open_stream(contents[cue].as_buffer()).read_all()
-        waiting.append(rows[start:])
+            yield Meeting(pa.ipc.open_stream(contents[cue].as_buffer(), options=options).read_all(), arrived)
+        if start < batch.num_rows:
+            waiting.append(rows[start:])

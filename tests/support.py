@@ -122,3 +122,17 @@ def saved_layer(data_dir: str, name: str) -> tuple[np.ndarray, np.ndarray]:
 def stored_text(folder: str, pattern: str = "part-*") -> list[str]:
     """The content of the part files in a folder, in the order of their names."""
     return [path.read_bytes().decode() for path in sorted(Path(folder).glob(pattern))]
+
+
+def vectors_per_task(spark, monkeypatch, column: str = "vector") -> list[list[int]]:
+    """From now on, for every table that is dealt out to tasks: how many lists in the ``column`` each task gets."""
+    kind, counts = type(spark.range(0)), []
+    deal = kind.repartitionById
+
+    def watched(rows, tasks, task):
+        if column in rows.columns:
+            counts.append([row["count"] for row in rows.where(f"size({column}) > 0").groupBy(task).count().collect()])
+        return deal(rows, tasks, task)
+
+    monkeypatch.setattr(kind, "repartitionById", watched)
+    return counts
