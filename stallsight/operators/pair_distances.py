@@ -2,6 +2,7 @@
 
 Queries are cut into blocks that stay in their tasks. An item's vector then goes once to each block that asks
 for it, so a popular item costs no more than one copy per block, and makes no task larger than another.
+Blocks are sized by their pairs, so a task receives a bounded number of vectors however many each query asks for.
 """
 
 import math
@@ -15,9 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from stallsight.functions.arrays import positions_in, to_matrix, unnest
-from stallsight.operators.joins import lookup_join, shuffle_join
+from stallsight.operators import tiles
+from stallsight.operators.joins import hot_keys, lookup_join, repeat_for_pieces, salt, shuffle_join
 from stallsight.operators.search import search_in_place, should_travel
-from stallsight.operators.tiles import block_of, blocks_for
 from stallsight.workspace import Sized, sized
 
 _PAIRS_AT_ONCE = 128
@@ -48,10 +49,17 @@ def pair_distances(pairs: DataFrame, queries: DataFrame | Sized, items: DataFram
                 block = pa.Table.from_batches(arrived).combine_chunks() if block is None else block
                 yield from measure(block, pa.table(batch[query_rows:])).to_batches()
 
-    blocks = blocks_for(queries)
-    tile = block_of("query_id", blocks).cast("int").alias("tile")
-    asked = shuffle_join(pairs.groupBy("item_id", tile).agg(askers), items, ["item_id"])
-    resident = queries.frame.select("query_id", F.col("vector").alias("own"), tile)
+    distinct = pairs.select("query_id", "item_id").distinct()
+    known = sized(lookup_join(distinct, queries.frame.select("query_id"), ["query_id"], "semi"))
+    # An item's vector is as long as a query's, but may hold doubles.
+    vectors_per_block = max(min(tiles.BLOCK_ROWS, tiles.BLOCK_BYTES * queries.rows // max(2 * queries.size, 1)), 1)
+    blocks = min((known.rows + queries.rows) // vectors_per_block + 1, tiles.MAX_TASKS)
+    hot = hot_keys(known.frame, ["query_id"], vectors_per_block)
+    tile = ((tiles.block_of("query_id", blocks) + F.col("piece")) % blocks).cast("int").alias("tile")
+    wanted = salt(known.frame, ["query_id"], hot, "piece").groupBy("item_id", tile).agg(askers)
+    asked = shuffle_join(wanted, items, ["item_id"])
+    resident = repeat_for_pieces(queries.frame, ["query_id"], hot, "piece")
+    resident = resident.select("query_id", F.col("vector").alias("own"), tile)
     dealt = resident.unionByName(asked, allowMissingColumns=True).repartitionById(blocks, "tile")
     return dealt.sortWithinPartitions(F.col("item_id").isNotNull()).mapInArrow(measure_block, schema)
 
