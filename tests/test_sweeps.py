@@ -24,3 +24,23 @@ def test_many_queries_and_the_vectors_of_an_approximate_index_are_each_shuffled_
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 40)
     dealt = vectors_per_task(spark, monkeypatch)
     assert tuples(index.search(queries, others_only=True)) == when_few and list(map(sum, dealt)) == [300, 300]
+
+
+def test_sides_that_would_fit_one_tile_still_reach_their_tasks_in_small_pieces(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(sweeps, "RESIDENT_BYTES", 25 * 440)
+    monkeypatch.setattr(sweeps, "STORED_BLOCK_BYTES", 25 * 440)
+    points = spark.range(200).selectExpr("id", "array_repeat(float(id), 100) v")
+    dealt = vectors_per_task(spark, monkeypatch)
+    matches = best_matches(as_queries(points, "id", "v"), as_items(points, "id", "v"), k=1)
+    assert tuples(matches, "query_id", "item_id") == [(n, n) for n in range(200)] and max(map(max, dealt)) <= 50
+
+
+def test_sharper_bounds_do_not_copy_the_queries():
+    vectors = np.random.default_rng(0).standard_normal((8000, 300), np.float32)
+    measure = measures.SquaredDistance(*(pa.table({"vector": from_matrix(side)}) for side in (vectors, vectors[:50])))
+    tracemalloc.start()
+    try:
+        assert measure.sharpen() and tracemalloc.get_traced_memory()[1] < vectors.nbytes / 10
+    finally:
+        tracemalloc.stop()
