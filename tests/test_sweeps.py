@@ -44,3 +44,34 @@ def test_sharper_bounds_do_not_copy_the_queries():
         assert measure.sharpen() and tracemalloc.get_traced_memory()[1] < vectors.nbytes / 10
     finally:
         tracemalloc.stop()
+
+
+def random_rows(key: str, count: int, seed: int) -> pa.Table:
+    """Coarse vectors and few words, a fifth of the rows being copies, so that many pairs tie."""
+    draw = np.random.default_rng(seed)
+    vectors, words = (8 * draw.normal(size=(count, 24)) * 0.7 ** np.arange(24)).round(), draw.integers(0, 6, count)
+    vectors[::5], words[::5] = 1, 0
+    terms = [[{"token": f"w{word}", "weight": 1.0}] for word in words]
+    return pa.table({key: np.arange(count), "vector": from_matrix(vectors.astype(np.float32)), "terms": terms})
+
+
+def assert_same_in_blocks(spark, kind, queries, items, measure, decimals):
+    search = kind.between(*(spark.createDataFrame(side[:1]) for side in (queries, items)), 4, measure, decimals)
+    meetings = (sweeps.Meeting(items[start::13]) for start in reversed(range(13)))
+    assert_same_rows(search.across(queries, meetings).to_pylist(), search(queries, items).to_pylist())
+
+
+@pytest.mark.parametrize("decimals", [None, 1])
+@pytest.mark.parametrize("measure", ["SquaredDistance", "InnerProduct", "Cosine", "PictureAndWords"])
+def test_bars_from_earlier_blocks_lose_no_winner_and_no_tie(spark, monkeypatch, measure, decimals):
+    monkeypatch.setattr(measures, "SKETCH_LENGTH", 6)
+    monkeypatch.setattr(measures, "MIN_SKETCHED_ROWS", 1)
+    queries, items = random_rows("query_id", 60, 1), random_rows("item_id", 900, 2)
+    assert_same_in_blocks(spark, TileSearch, queries, items, getattr(measures, measure), decimals)
+
+
+def test_a_listing_whose_pictures_lie_in_many_blocks_counts_with_its_closest(spark):
+    rows, listings = random_rows("item_id", 900, 2), np.maximum(np.arange(900) // 30, 9)
+    pictures = rows.set_column(2, "terms", rows["terms"].take(listings)).append_column("product_id", [listings])
+    queries, measure = random_rows("query_id", 60, 1), measures.BestPictureAndWords
+    assert_same_in_blocks(spark, listing_search._ListingSearch, queries, pictures, measure, measure.decimals)
