@@ -8,6 +8,7 @@ from stallsight.operators.embedding import ImageModel, embed_pictures
 from stallsight.operators.merging import effective_changes
 from stallsight.operators.pictures import is_cleanable, readable, unreadable
 from stallsight.operators.search import NEIGHBORS, as_items, as_queries, best_matches
+from stallsight.operators.sweeps import Passing
 from stallsight.plans.site import Site
 from stallsight.sources.folders import as_picture_files, list_skipped_files, stream_picture_folder, with_content
 from stallsight.sources.sinks import KeyedTable
@@ -55,7 +56,7 @@ def similar_images_stream(
     """Answer each search by picture, once, with its nearest stored images, in ``similar_answers``."""
     site, out = Site(spark, data_dir, reuse), output_folder(spark, out_dir)
     model = site.image_model(model, for_search=True)
-    index = sized(as_items(site.index, "image_id", "embedding"))
+    index = Passing.of(sized(as_items(site.index, "image_id", "embedding")), "item_id")
     schema = "request_id bigint, status string, similar_ids array<string>, distances array<double>"
     answers = Ledger(spark, f"{out}/similar_answers", schema, ["request_id"])
 
