@@ -149,7 +149,7 @@ def subdivide(sample: DataFrame, pieces: Mapping[int, int], first_cell: int = 0)
 
     def split(points: pa.Table) -> pa.Table:
         cell = points["cell"][0].as_py()
-        centres, sizes = cluster(to_matrix(points.sort_by("draw")["embedding"]), pieces[cell])
+        centres, sizes = cluster(_in_drawn_order(points), pieces[cell])
         return pa.table(
             {
                 "cell": np.arange(len(centres), dtype=np.int32) + firsts[cell],
@@ -164,6 +164,16 @@ def subdivide(sample: DataFrame, pieces: Mapping[int, int], first_cell: int = 0)
     return bounded.groupBy("cell").applyInArrow(split, "cell int, centre array<float>, parent int, share double")
 
 
+def _in_drawn_order(points: pa.Table) -> np.ndarray:
+    """The ``embedding`` matrix by ``draw``. Sorting the table would make two copies, which the worker then keeps."""
+    parts = [to_matrix(chunk) for chunk in filter(len, points["embedding"].chunks)]
+    places = np.argsort(np.argsort(points["draw"].to_numpy(), kind="stable"))
+    ordered = np.empty((len(places), parts[0].shape[1]), parts[0].dtype)
+    for part, end in zip(parts, accumulate(map(len, parts))):
+        ordered[places[end - len(part) : end]] = part
+    return ordered
+
+
 def _assign(index: Sized, **centres: Sized) -> DataFrame:
     assigned = nearest_cells(index.frame.select("image_id", "embedding"), "image_id", "embedding", centres)
     return assigned.withColumns({name: F.col(name)[0] for name in centres})
