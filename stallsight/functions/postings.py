@@ -41,17 +41,20 @@ class Scorer:
         self._fields = [(field.offsets.to_numpy(), field.values.to_numpy()) for field in fields]
         self.opened = 0
 
-    def best(self, words: np.ndarray, weights: np.ndarray, k: int, decimals: int) -> tuple[np.ndarray, np.ndarray]:
+    def best(
+        self, words: np.ndarray, weights: np.ndarray, k: int, decimals: int, least: float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` best listings and their scores for a query's list numbers and weights, heaviest word first.
 
-        Scores that agree to ``decimals`` are ties, which the smaller listing wins.
+        Scores that agree to ``decimals`` are ties, which the smaller listing wins. Listings that cannot tie with
+        the score ``least`` may be left out.
         """
         lists = [[values[starts[word] : starts[word + 1]] for starts, values in self._fields] for word in words]
         to_come = np.zeros(self._blocks)
         for weight, (_, _, blocks, maxima) in zip(weights, lists):
             to_come[blocks] += weight * maxima
 
-        found, scores, bar = np.empty(0, np.int32), np.empty(0), -np.inf
+        found, scores, bar = np.empty(0, np.int32), np.empty(0), least - 2 * 10.0**-decimals
         for weight, (holders, their_weights, blocks, maxima) in zip(weights, lists):
             places = holders.searchsorted(found).clip(max=len(holders) - 1)
             holds = holders[places] == found
@@ -65,7 +68,7 @@ class Scorer:
                 found, scores = np.concatenate([found, holders[enters]]), np.concatenate([scores, gains[enters]])
                 self.opened += np.count_nonzero(enters)
             if len(found) >= k:
-                bar = np.partition(scores, -k)[-k] - 2 * 10.0**-decimals
+                bar = max(bar, np.partition(scores, -k)[-k] - 2 * 10.0**-decimals)
                 stays = scores + to_come[found // BLOCK_LISTINGS] >= bar
                 found, scores = found[stays], scores[stays]
         winners = np.lexsort((found, -scores.round(decimals)))[:k]

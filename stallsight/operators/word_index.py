@@ -7,6 +7,7 @@ of bounded size. Queries go to the shards where these lie, and only each shard's
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,13 +22,17 @@ from stallsight.functions.measures import unit_terms
 from stallsight.functions.postings import POSTING_LIST, Scorer, posting_lists
 from stallsight.operators import joins
 from stallsight.operators.ranking import top_k
-from stallsight.operators.search import NEIGHBORS, search_all_blocks, search_in_place
+from stallsight.operators.search import NEIGHBORS, costs_to_beat, search_all_blocks, search_in_place
+from stallsight.operators.sweeps import Meeting
 from stallsight.operators.text_features import count_terms, index_corpus, term_vectors, weigh_terms
 from stallsight.operators.tiles import block_of, by_tile
 from stallsight.sources.sinks import current_version, new_version
 from stallsight.workspace import Sized, measured
 
 SHARD_POSTINGS = 1_000_000
+# Where both are many, one task scores so many queries in so many shards.
+QUERIES_PER_TASK = 2048
+SHARDS_PER_TASK = 32
 # Scores that agree to this many decimals are ties.
 SCORE_DECIMALS = 9
 
@@ -75,7 +80,7 @@ class WordIndex:
             shared_out = queries.repartition(typed.sparkSession.sparkContext.defaultParallelism, "query_id")
             winners = search_in_place(self.shards, shared_out, lambda few, many: search(many, few), search.schema)
         else:
-            winners = search_all_blocks(queries, self.shards, search)
+            winners = search_all_blocks(queries, self.shards, search, task_rows=(QUERIES_PER_TASK, SHARDS_PER_TASK))
         return top_k(winners, ["query_id"], ["cost", "item_id"], k).drop("cost")
 
 
@@ -106,17 +111,21 @@ class _ShardSearch:
     schema: StructType
 
     def __call__(self, queries: pa.Table, shards: pa.Table) -> pa.Table:
+        return self.across(queries, [Meeting(shards)])
+
+    def across(self, queries: pa.Table, meetings: Iterable[Meeting]) -> pa.Table:
         rows, tokens, weights = unit_terms(queries)
         # Every shard adds a query's words up in this one order, so scores do not depend on the sharding.
         heaviest_first = np.lexsort((-weights, rows))
         winners = to_arrow_schema(self.schema).empty_table()
-        for ids, lists in zip(shards["product_ids"], shards["lists"]):
+        for ids, lists in (shard for shards, _ in meetings for shard in zip(shards["product_ids"], shards["lists"])):
             scorer, words = Scorer(lists.values, len(ids)), positions_in(tokens, lists.values.field("token"))
             known = heaviest_first[words[heaviest_first] >= 0]
             asking = positions_by_value(rows[known])
             if asking:
-                terms = ((words[known[own]], weights[known[own]]) for own in asking.values())
-                listings, scores = zip(*(scorer.best(*own, self.k, SCORE_DECIMALS) for own in terms))
+                bars = -costs_to_beat(queries, winners, "cost", self.k)
+                terms = ((words[known[own]], weights[known[own]], bars[row]) for row, own in asking.items())
+                listings, scores = zip(*(scorer.best(*own, self.k, SCORE_DECIMALS, bar) for *own, bar in terms))
                 askers, scores = np.repeat(list(asking), list(map(len, listings))), np.concatenate(scores)
                 found = [queries["query_id"].take(askers), ids.values.take(np.concatenate(listings))]
                 found = pa.table([*found, scores, -scores.round(SCORE_DECIMALS)], schema=winners.schema)
