@@ -2,9 +2,10 @@
 
 import pytest
 
-from stallsight.operators import tiles
+from stallsight.operators import recommend, tiles
 from stallsight.plans import recommendations, recommendations_sql
-from tests.support import assert_same_rows, run_sql
+from stallsight.workspace import local_table
+from tests.support import assert_same_rows, run_sql, tuples, vectors_per_task
 
 JOBS = {
     "content_recommend": recommendations_sql.CONTENT_RECOMMENDATIONS_SQL,
@@ -25,3 +26,27 @@ def test_no_partial_sum_of_a_profile_is_shuffled(spark, tiny_dir, monkeypatch, n
     monkeypatch.setattr(kind, "repartition", watched)
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
     assert_same_rows(getattr(recommendations, name)(spark, tiny_dir), run_sql(tiny_dir, JOBS[name]))
+
+
+def test_many_profiles_are_searched_in_the_task_that_adds_them_up(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
+    listings = spark.range(40).selectExpr("id as product_id", "array(double(id)) as embedding")
+    known = {user: {user, (7 * user + 3) % 40} for user in range(40)}
+    # Users 40 to 59 have seen nothing but a listing without a vector.
+    pairs = [(user, listing) for user in range(60) for listing in (*known.get(user, ()), 99)]
+    dealt = vectors_per_task(spark, monkeypatch)
+    found = recommend.recommend_by_content(local_table(spark, pairs, "user_id bigint, product_id bigint"), listings, 3)
+
+    expected = []
+    for user, own in known.items():
+        nearest = sorted(((listing - sum(own) / len(own)) ** 2, listing) for listing in set(range(40)) - own)
+        expected += [(user, rank, listing, distance) for rank, (distance, listing) in enumerate(nearest[:3], 1)]
+    assert tuples(found) == expected and list(map(sum, dealt)) == [40]
+
+
+@pytest.mark.parametrize("count", [0, 20])
+def test_many_users_without_a_known_listing_get_nothing(spark, monkeypatch, count):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
+    listings = spark.range(count).selectExpr("id as product_id", "array(double(id)) as embedding")
+    seen = spark.range(40).selectExpr("id as user_id", "99L as product_id")
+    assert tuples(recommend.recommend_by_content(seen, listings)) == []
