@@ -50,3 +50,19 @@ def test_many_users_without_a_known_listing_get_nothing(spark, monkeypatch, coun
     listings = spark.range(count).selectExpr("id as product_id", "array(double(id)) as embedding")
     seen = spark.range(40).selectExpr("id as user_id", "99L as product_id")
     assert tuples(recommend.recommend_by_content(seen, listings)) == []
+
+
+def test_only_the_popular_listings_that_are_offered_are_looked_up(spark, monkeypatch, at_both_sizes):
+    pairs = [(user, f"p{listing:02}") for user in range(1, 13) for listing in range(user)]
+    seen, looked_up = local_table(spark, pairs, "user_id bigint, product_id string"), []
+    join = recommend.lookup_join
+
+    def watched(rows, lookup, keys, *how):
+        if keys == ["place"]:
+            looked_up.append(rows.count())
+        return join(rows, lookup, keys, *how)
+
+    monkeypatch.setattr(recommend, "lookup_join", watched)
+    offers = recommend.recommend_popular(seen, spark.range(13).toDF("user_id"), seen.select("product_id").distinct(), 2)
+    expected = [(user, n + 1, f"p{user + n:02}") for user in range(13) for n in range(2) if user + n < 12]
+    assert tuples(offers) == expected and looked_up == [2 * 13]
