@@ -7,7 +7,7 @@ costs for chosen pairs. The search needs that function only for the few pairs th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, Protocol, Self
 
 import numpy as np
@@ -51,10 +51,27 @@ class Measure(Protocol):
         """Turn to other items, keeping what has been worked out about the queries."""
 
 
+class _UnitVectors:
+    """Vectors that are scaled to length 1 as they are taken, so that no copy of all is kept in double precision."""
+
+    def __init__(self, vectors: np.ndarray):
+        lengths = np.sqrt(_squared_norms(vectors))
+        self._vectors, self._lengths, self.shape = vectors, np.where(lengths > 0, lengths, 1), vectors.shape
+
+    def __len__(self) -> int:
+        return len(self._vectors)
+
+    def __getitem__(self, rows: slice | np.ndarray) -> np.ndarray:
+        return self._vectors[rows] / self._lengths[rows, None]
+
+
+_Rows = np.ndarray | _UnitVectors
+
+
 class _StandIns(NamedTuple):
     """Matrices whose dot products fall short of the true ones by at most ``error`` times the two lengths."""
 
-    queries: np.ndarray
+    queries: _Rows
     items: np.ndarray
     error: float
 
@@ -73,7 +90,7 @@ class _VectorMeasure(Measure):
     def meet(self, items: pa.Table, askers: np.ndarray | None = None) -> Self:
         """With ``askers``, only the queries at these positions meet the items, and rows are counted among them."""
         self._items = self._current = None
-        self._items, self._askers = self._matrix(items), np.arange(len(self._queries)) if askers is None else askers
+        self._items, self._askers = self._matrix(items)[:], np.arange(len(self._queries)) if askers is None else askers
         if self._queries.shape[1] != self._items.shape[1]:
             raise ValueError(f"queries have {self._queries.shape[1]} values but items {self._items.shape[1]}")
         self._query_norms, self._item_norms = self._all_norms[self._askers], _squared_norms(self._items)
@@ -114,7 +131,7 @@ class _VectorMeasure(Measure):
             self._query_sketches = _sketch(self._queries, self._all_norms, self._basis, error)
         return _StandIns(self._query_sketches, _sketch(self._items, self._item_norms, self._basis, error), error)
 
-    def _matrix(self, table: pa.Table) -> np.ndarray:
+    def _matrix(self, table: pa.Table) -> _Rows:
         return to_matrix(table["vector"])
 
     def _products(self, rows: slice, factor: float) -> np.ndarray:
@@ -133,16 +150,16 @@ class _VectorMeasure(Measure):
         return values[back]
 
 
-def _leading_directions(*sides: np.ndarray) -> np.ndarray:
+def _leading_directions(*sides: _Rows) -> np.ndarray:
     """An orthonormal basis that holds most of the vectors' length. A poor one costs time, never a match."""
     sample = np.concatenate([side[:: max(1, len(side) // (4 * SKETCH_LENGTH))] for side in sides], dtype=np.float64)
     mixture = np.random.default_rng(0).standard_normal((len(sample), SKETCH_LENGTH))
     return np.linalg.qr(sample.T @ (sample @ (sample.T @ mixture))).Q.astype(np.float32)
 
 
-def _sketch(vectors: np.ndarray, norms: np.ndarray, basis: np.ndarray, error: float) -> np.ndarray:
+def _sketch(vectors: _Rows, norms: np.ndarray, basis: np.ndarray, error: float) -> np.ndarray:
     """Coordinates in the basis, then the length of the rest. By Cauchy-Schwarz no dot product gets smaller."""
-    parts = np.array_split(vectors, len(vectors) // _SKETCHED_AT_ONCE + 1)
+    parts = _in_parts(vectors, _SKETCHED_AT_ONCE)
     inside = np.concatenate([part.astype(np.float32, copy=False) @ basis for part in parts])
     rest = np.sqrt(np.maximum((1 + error) * norms - _squared_norms(inside), 0))
     return np.column_stack([inside, rest.astype(np.float32)])
@@ -188,8 +205,8 @@ class Cosine(InnerProduct):
 
     _limit = 1.0
 
-    def _matrix(self, table: pa.Table) -> np.ndarray:
-        return _unit_vectors(table)
+    def _matrix(self, table: pa.Table) -> _Rows:
+        return _UnitVectors(to_matrix(table["vector"]))
 
     def cosines(self, rows: slice) -> np.ndarray:
         """The true scores of a slice of queries against all items."""
@@ -331,10 +348,8 @@ class BestPictureAndWords(Measure):
         return floor, exact
 
 
-def _unit_vectors(table: pa.Table) -> np.ndarray:
-    vectors = to_matrix(table["vector"])
-    lengths = np.sqrt(_squared_norms(vectors))
-    return vectors / np.where(lengths > 0, lengths, 1)[:, None]
+def _in_parts(matrix: _Rows, rows: int) -> Iterator[np.ndarray]:
+    return (matrix[start : start + rows] for start in range(0, len(matrix), rows))
 
 
 def _dot_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -346,8 +361,8 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return _dot_products(left, left)
 
 
-def _squared_norms(matrix: np.ndarray) -> np.ndarray:
-    parts = (part.astype(np.float64, copy=False) for part in np.array_split(matrix, len(matrix) // _PAIRS_AT_ONCE + 1))
+def _squared_norms(matrix: _Rows) -> np.ndarray:
+    parts = (part.astype(np.float64, copy=False) for part in _in_parts(matrix, _PAIRS_AT_ONCE))
     return np.concatenate([_dot_products(part, part) for part in parts])
 
 

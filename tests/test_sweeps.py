@@ -75,3 +75,15 @@ def test_a_listing_whose_pictures_lie_in_many_blocks_counts_with_its_closest(spa
     pictures = rows.set_column(2, "terms", rows["terms"].take(listings)).append_column("product_id", [listings])
     queries, measure = random_rows("query_id", 60, 1), measures.BestPictureAndWords
     assert_same_in_blocks(spark, listing_search._ListingSearch, queries, pictures, measure, measure.decimals)
+
+
+def test_cosines_keep_no_scaled_copy_of_the_queries():
+    vectors = np.random.default_rng(0).standard_normal((8000, 300), np.float32)
+    sides = [pa.table({"vector": from_matrix(side)}) for side in (vectors, vectors[:50])]
+    tracemalloc.start()
+    try:
+        measure = measures.Cosine(*sides)
+        assert tracemalloc.get_traced_memory()[1] < vectors.nbytes / 4
+    finally:
+        tracemalloc.stop()
+    assert measure.cosines(slice(0, 50)).diagonal() == pytest.approx(1, abs=1e-12)
