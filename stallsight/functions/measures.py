@@ -171,16 +171,29 @@ class SquaredDistance(_VectorMeasure):
     outputs = ("distance",)
 
     def screen(self, rows: slice) -> tuple[np.ndarray, Exact]:
-        floor, safe_share = self._products(rows, -2.0), 1 - self._current.error
-        floor += (safe_share * self._item_norms).astype(floor.dtype)
-        floor += (safe_share * self._query_norms[rows, None] - _UNDERFLOW).astype(floor.dtype)
-
         def exact(offsets: np.ndarray, columns: np.ndarray) -> np.ndarray:
             distances = self._per_pair(offsets + rows.start, columns, _squared_distances)
             return np.stack([distances, distances])
 
+        if self._current.queries is self._query_sketches:
+            return self._sketched_floor(rows), exact
+        floor, safe_share = self._products(rows, -2.0), 1 - self._current.error
+        floor += (safe_share * self._item_norms).astype(floor.dtype)
+        floor += (safe_share * self._query_norms[rows, None] - _UNDERFLOW).astype(floor.dtype)
         return floor, exact
 
+    def _sketches(self) -> _StandIns:
+        """With two more columns the product itself adds the norms, which saves two passes over all pairs."""
+        queries, items, error = super()._sketches()
+        error += self._error(np.float32)
+        extended = np.column_stack([-2 * items, (1 - error) * self._item_norms, np.ones(len(items))])
+        return _StandIns(queries, extended.astype(np.float32), error)
+
+    def _sketched_floor(self, rows: slice) -> np.ndarray:
+        queries, items, error = self._current
+        norms = (1 - error) * self._query_norms[rows] - _UNDERFLOW
+        return np.column_stack([queries[self._askers[rows]], np.ones(len(norms)), norms]).astype(np.float32) @ items.T
+
 
 class InnerProduct(_VectorMeasure):
     """The dot product, higher being better."""

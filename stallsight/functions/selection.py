@@ -74,10 +74,17 @@ def _below_ceilings(
     if rule_out:
         rule_out(floor, span)
     with np.errstate(over="ignore"):
-        passing = floor < np.nextafter(ceilings.astype(floor.dtype), np.inf)[:, None]
+        bars = np.nextafter(ceilings.astype(floor.dtype), np.inf)
+    # The more items a query has met, the rarer a block that holds anything for it.
+    hopeful = np.flatnonzero(~(floor.min(axis=1) >= bars))
+    if not len(hopeful):
+        return no_pairs(type(measure))
+    are_few = 2 * len(hopeful) < len(floor)
+    passing = floor[hopeful] < bars[hopeful, None] if are_few else (floor < bars[:, None])[hopeful]
     if np.count_nonzero(passing) > _affordable(floor):
         return None
     rows, columns = np.divmod(np.flatnonzero(passing), floor.shape[1])
+    rows = hopeful[rows]
     values = exact(rows, columns)
     below = values[0] < ceilings[rows]
     values[0] = values[0] if decimals is None else values[0].round(decimals)

@@ -8,6 +8,7 @@ import pytest
 
 from stallsight.functions import measures
 from stallsight.functions.arrays import from_matrix
+from stallsight.functions.selection import closest_pairs
 from stallsight.operators import approximate, joins, listing_search, sweeps, tiles
 from stallsight.operators.approximate import CellIndex
 from stallsight.operators.search import TileSearch, as_items, as_queries, best_matches
@@ -87,3 +88,20 @@ def test_cosines_keep_no_scaled_copy_of_the_queries():
     finally:
         tracemalloc.stop()
     assert measure.cosines(slice(0, 50)).diagonal() == pytest.approx(1, abs=1e-12)
+
+
+@pytest.mark.parametrize("scale", [1e-25, 1, 1e10])
+def test_sketched_bounds_never_exceed_the_distances(monkeypatch, scale):
+    monkeypatch.setattr(measures, "MIN_SKETCHED_ROWS", 1)
+    draw = np.random.default_rng(0)
+    vectors = (scale * (100 + draw.normal(size=(60, 5)) @ draw.normal(size=(5, 400)))).astype(np.float32)
+    table = pa.table({"vector": from_matrix(vectors)})
+    floor, exact = measures.SquaredDistance(table, table).screen(slice(0, 60))
+    assert (floor.ravel() <= exact(*np.divmod(np.arange(floor.size), 60))[0]).all()
+
+
+def test_a_block_in_which_no_query_can_gain_is_left_after_one_look(monkeypatch):
+    queries, items = (pa.table({"vector": from_matrix(np.full((20, 4), value))}) for value in (0.0, 9.0))
+    measure = measures.SquaredDistance(queries, items)
+    monkeypatch.setattr(measure, "_per_pair", lambda *_: pytest.fail("true costs were asked for"))
+    assert not len(closest_pairs(measure, 20, 3, ceilings=np.ones(20)).rows)
