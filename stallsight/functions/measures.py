@@ -18,12 +18,14 @@ from stallsight.functions.arrays import positions_by_value, positions_in, to_mat
 # Maps query rows (counted within the screened slice) and item columns to the cost and the measure's outputs.
 Exact = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# Long vectors are first compared along this many leading directions, if both sides have enough rows to repay it.
+# Long vectors are first compared along up to so many leading directions, if both sides have enough rows to repay it.
 SKETCH_LENGTH = 96
 MIN_SKETCHED_ROWS = 2000
 
 _PAIRS_AT_ONCE = 64
 _SKETCHED_AT_ONCE = 1024
+# Directions are left out of a sketch while that makes its bounds at most this many times looser.
+_LOOSER = 1.05
 _SINGLE_PRECISION_NORMS = 1e30
 _UNDERFLOW = 1e-30
 
@@ -127,7 +129,7 @@ class _VectorMeasure(Measure):
     def _sketches(self) -> _StandIns:
         error = 2 * SKETCH_LENGTH**0.5 * self._error(np.float32)
         if self._basis is None:
-            self._basis = _leading_directions(self._queries, self._items)
+            self._basis = _leading_directions(self._queries, self._items, error=error)
             self._query_sketches = _sketch(self._queries, self._all_norms, self._basis, error)
         return _StandIns(self._query_sketches, _sketch(self._items, self._item_norms, self._basis, error), error)
 
@@ -150,11 +152,15 @@ class _VectorMeasure(Measure):
         return values[back]
 
 
-def _leading_directions(*sides: _Rows) -> np.ndarray:
+def _leading_directions(*sides: _Rows, error: float) -> np.ndarray:
     """An orthonormal basis that holds most of the vectors' length. A poor one costs time, never a match."""
     sample = np.concatenate([side[:: max(1, len(side) // (4 * SKETCH_LENGTH))] for side in sides], dtype=np.float64)
     mixture = np.random.default_rng(0).standard_normal((len(sample), SKETCH_LENGTH))
-    return np.linalg.qr(sample.T @ (sample @ (sample.T @ mixture))).Q.astype(np.float32)
+    basis = np.linalg.qr(sample.T @ (sample @ (sample.T @ mixture))).Q
+    _, lengths, turn = np.linalg.svd(sample @ basis, full_matrices=False)
+    missed = (1 + error) * np.square(sample).sum() - np.square(lengths).cumsum()
+    needed = 1 + np.argmax(missed <= _LOOSER * missed[-1])
+    return (basis @ turn[:needed].T).astype(np.float32)
 
 
 def _sketch(vectors: _Rows, norms: np.ndarray, basis: np.ndarray, error: float) -> np.ndarray:

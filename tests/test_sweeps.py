@@ -105,3 +105,12 @@ def test_a_block_in_which_no_query_can_gain_is_left_after_one_look(monkeypatch):
     measure = measures.SquaredDistance(queries, items)
     monkeypatch.setattr(measure, "_per_pair", lambda *_: pytest.fail("true costs were asked for"))
     assert not len(closest_pairs(measure, 20, 3, ceilings=np.ones(20)).rows)
+
+
+def test_vectors_that_vary_in_few_directions_get_short_and_tight_sketches(monkeypatch):
+    monkeypatch.setattr(measures, "MIN_SKETCHED_ROWS", 1)
+    draw = np.random.default_rng(0)
+    table = pa.table({"vector": from_matrix(draw.normal(size=(300, 8)) @ draw.normal(size=(8, 400)))})
+    measure = measures.Cosine(table, table)
+    slack = -measure.cosines(slice(0, 20)) - measure.screen(slice(0, 20))[0]
+    assert measure._basis.shape == (400, 8) and 0 <= slack.min() and slack.max() < 0.01
