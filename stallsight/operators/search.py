@@ -128,7 +128,7 @@ def search_all_blocks(
     # Items that nobody has measured yet are taken to be many: a few queries need no copy of them.
     item_rows, item_size = (items.frame, items.size) if isinstance(items, Sized) else (items, math.inf)
     if should_travel(queries, item_size) and should_travel(few := _with_own_barred(queries, barred), item_size):
-        return search_in_place(few, item_rows, search, search.schema)
+        return scan_items(few, item_rows, search)
     items = sized(items)
     if should_travel(items, queries.size):
         return _search_few_items(queries, items, search, barred)
@@ -206,6 +206,33 @@ def search_in_place(
     return large.mapInArrow(scan, schema)
 
 
+def scan_items(few: Sized, items: DataFrame, search: BlockSearch) -> DataFrame:
+    """Broadcast queries that were measured to be few, and search the items where they lie.
+
+    A ``TileSearch`` takes a task's items in pieces of bounded size, however large the session's batches are. It
+    prepares the queries once, and lets only one set of winners leave the task.
+    """
+    if not isinstance(search, TileSearch):
+        return search_in_place(few, items, search, search.schema)
+    rows, barred, piece_bytes = few.frame.toArrow(), None, sweeps.STORED_BLOCK_BYTES
+    if "barred_id" in rows.column_names:
+        rows, barred = rows.filter(rows["barred_id"].is_null()), rows.select(["query_id", "barred_id"]).drop_null()
+    shared = items.sparkSession.sparkContext.broadcast((rows.combine_chunks(), barred))
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in filter(len, batches):
+            step = math.ceil(batch.num_rows / (batch.nbytes // piece_bytes + 1))
+            yield from (pa.table(batch.slice(start, step)).sort_by("item_id") for start in range(0, len(batch), step))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, links = shared.value
+        yield from search.across(queries, (Meeting(piece, links) for piece in pieces(batches) if queries)).to_batches()
+        # An idle worker would otherwise keep the memory of its largest task.
+        pa.default_memory_pool().release_unused()
+
+    return items.mapInArrow(scan, search.schema)
+
+
 def nearest_to_vector(
     index: DataFrame, vector: Sequence[float], k: int = NEIGHBORS, length: int = EMBEDDING_LENGTH
 ) -> DataFrame:

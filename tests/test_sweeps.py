@@ -11,7 +11,7 @@ from stallsight.functions.arrays import from_matrix
 from stallsight.functions.selection import closest_pairs
 from stallsight.operators import approximate, joins, listing_search, sweeps, tiles
 from stallsight.operators.approximate import CellIndex
-from stallsight.operators.search import TileSearch, as_items, as_queries, best_matches
+from stallsight.operators.search import TileSearch, as_items, as_queries, best_matches, search_all_blocks
 from stallsight.workspace import local_table
 from tests.support import assert_same_rows, tuples, vectors_per_task
 
@@ -114,3 +114,11 @@ def test_vectors_that_vary_in_few_directions_get_short_and_tight_sketches(monkey
     measure = measures.Cosine(table, table)
     slack = -measure.cosines(slice(0, 20)) - measure.screen(slice(0, 20))[0]
     assert measure._basis.shape == (400, 8) and 0 <= slack.min() and slack.max() < 0.01
+
+
+def test_few_queries_leave_a_task_with_one_set_of_winners_however_many_batches_it_reads(spark):
+    queries = spark.range(3).selectExpr("id as query_id", "array(float(10000 * id)) as vector")
+    items = spark.range(30_000, numPartitions=1).selectExpr("id as item_id", "array(float(id)) as vector")
+    barred = local_table(spark, [(1, 10_000)], "query_id bigint, item_id bigint")
+    winners = search_all_blocks(queries, items, TileSearch.between(queries, items, 1, measures.SquaredDistance), barred)
+    assert tuples(winners, "query_id", "item_id") == [(0, 0), (1, 9_999), (2, 20_000)]
