@@ -338,6 +338,8 @@ def _exclusions(queries: pa.Table, items: pa.Table, barred: pa.Table | None) ->
         within = slice(*np.searchsorted(barred_rows, (rows.start, rows.stop)))
         floor[barred_rows[within] - rows.start, barred_columns[within]] = np.inf
         if owners:
-            floor[owners[0][rows, None] == owners[1]] = np.inf
+            present = np.flatnonzero(owners[0][rows] >= 0)
+            same = np.flatnonzero(owners[0][rows][present, None] == owners[1])
+            floor[present[same // floor.shape[1]], same % floor.shape[1]] = np.inf
 
     return rule_out

@@ -11,7 +11,7 @@ from stallsight.functions.arrays import from_matrix
 from stallsight.functions.selection import closest_pairs
 from stallsight.operators import approximate, joins, listing_search, sweeps, tiles
 from stallsight.operators.approximate import CellIndex
-from stallsight.operators.search import TileSearch, as_items, as_queries, best_matches, search_all_blocks
+from stallsight.operators.search import TileSearch, _exclusions, as_items, as_queries, best_matches, search_all_blocks
 from stallsight.workspace import local_table
 from tests.support import assert_same_rows, tuples, vectors_per_task
 
@@ -122,3 +122,15 @@ def test_few_queries_leave_a_task_with_one_set_of_winners_however_many_batches_i
     barred = local_table(spark, [(1, 10_000)], "query_id bigint, item_id bigint")
     winners = search_all_blocks(queries, items, TileSearch.between(queries, items, 1, measures.SquaredDistance), barred)
     assert tuples(winners, "query_id", "item_id") == [(0, 0), (1, 9_999), (2, 20_000)]
+
+
+def test_owners_are_compared_only_for_queries_whose_owner_is_in_the_block():
+    queries, items = pa.table({"owner": np.arange(1000)}), pa.table({"owner": 998 + np.arange(2000) // 2})
+    rule_out, floor = _exclusions(queries, items, None), np.zeros((900, 2000), np.float32)
+    tracemalloc.start()
+    try:
+        rule_out(floor, slice(100, 1000))
+        assert tracemalloc.get_traced_memory()[1] < floor.size / 10
+    finally:
+        tracemalloc.stop()
+    assert np.argwhere(floor).tolist() == [[898, 0], [898, 1], [899, 2], [899, 3]]
