@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from stallsight.functions.arrays import contiguous, offsets_of, positions_by_value, to_matrix, unnest
 from stallsight.functions.code_scan import CodeScan
@@ -29,7 +30,7 @@ from stallsight.operators.joins import lookup_join
 from stallsight.operators.pair_distances import candidate_distances, pair_distances
 from stallsight.operators.quantization import Quantizer
 from stallsight.operators.ranking import count_by_number, top_k
-from stallsight.operators.search import NEIGHBORS, TileSearch, as_items, search_in_place, should_travel
+from stallsight.operators.search import NEIGHBORS, TileSearch, as_items, scan_items, should_travel
 from stallsight.operators.sweeps import Blocks, Meeting, groups_for, stored_blocks_for
 from stallsight.operators.tiles import reduce_tiles
 from stallsight.sources import files
@@ -225,7 +226,7 @@ class CellIndex:
         items = as_items(asked, "image_id", "embedding", "cell", "shard")
         search = _CellSearch.between(probing.frame, items.drop("shard"), k, SquaredDistance)
         if should_travel(probing, math.inf):
-            return search_in_place(probing, items, search, search.schema)
+            return scan_items(probing, items, search)
         sizes = Counter()
         for cell, shard, rows in self.slices:
             if shard < len(demand) and demand[shard]:
@@ -278,7 +279,7 @@ class _CellSearch(TileSearch):
     def across(self, queries: pa.Table, meetings: Iterable[Meeting]) -> pa.Table:
         probing, probed = unnest(queries["cells"])
         probes, best_costs = positions_by_value(probed.to_numpy()), np.full((queries.num_rows, self.k), np.inf)
-        winners, measure = [], None
+        winners, measure = [to_arrow_schema(self.schema).empty_table()], None
         for items, _ in meetings:
             found = [no_pairs(self.measure)]
             for cell, members in positions_by_value(items["cell"].to_numpy()).items():

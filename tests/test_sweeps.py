@@ -134,3 +134,19 @@ def test_owners_are_compared_only_for_queries_whose_owner_is_in_the_block():
     finally:
         tracemalloc.stop()
     assert np.argwhere(floor).tolist() == [[898, 0], [898, 1], [899, 2], [899, 3]]
+
+
+def test_few_queries_meet_an_approximate_index_in_small_pieces(spark, monkeypatch):
+    class Watched(approximate._CellSearch):
+        def across(self, queries, meetings):
+            meetings = list(meetings)
+            if any(items.num_rows > 10 for items, _ in meetings):
+                raise MemoryError("too many vectors at once")
+            return super().across(queries, meetings)
+
+    rows = spark.range(300).selectExpr("string(id) as image_id", "array_repeat(float(id), 100) as embedding")
+    index, queries = CellIndex.build(rows), as_queries(rows.where("image_id in ('7', '250')"), "image_id", "embedding")
+    monkeypatch.setattr(sweeps, "STORED_BLOCK_BYTES", 4000)
+    monkeypatch.setattr(approximate, "_CellSearch", Watched)
+    assert tuples(index.search(queries, k=1), "query_id", "item_id") == [("250", "250"), ("7", "7")]
+    assert tuples(index.search(queries.limit(0))) == []
