@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from stallsight.functions.arrays import ArrowColumn, from_matrix, to_matrix
 from stallsight.functions.clusters import cluster
 from stallsight.functions.measures import SquaredDistance
+from stallsight.functions.memory import release_memory
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.selection import closest_pairs
 from stallsight.operators import joins
@@ -65,6 +66,7 @@ def nearest_cells(rows: DataFrame, key: str, vector: str, centres: Mapping[str,
             for name, table in shared.value.items():
                 batch = batch.append_column(name, from_matrix(cells_near(batch[vector], table, count)))
             yield batch
+        release_memory()
 
     added = [T.StructField(name, T.ArrayType(T.IntegerType())) for name in centres]
     return rows.mapInArrow(assign, T.StructType([*rows.schema, *added]))
@@ -104,7 +106,9 @@ def rough_cells(index: DataFrame | Sized, count: int | None = None, seed: int =
     index = sized(index)
     centres = _first_centres(index, seed, count)
     for _ in range(ROUGH_REFINEMENTS):
-        centres = _refine(index, centres)
+        # Assigning and averaging in one stage would start a second Python worker per core, which then stays.
+        assigned = materialize(_assign(index, cell=centres))
+        centres = _means(assigned.withColumn("moved", F.lit(1)), centres)
     return Cells(_assign(index, cell=centres), centres.select("cell", "centre"))
 
 
@@ -186,6 +190,10 @@ def _refine(index: Sized, centres: Sized, earlier: Sized | None = None) -> Sized
     else:
         has_moved = F.col("cell") != F.col("before")
         assigned = _assign(index, cell=centres, before=earlier).withColumn("moved", has_moved.cast("int"))
+    return _means(assigned, centres)
+
+
+def _means(assigned: DataFrame, centres: Sized) -> Sized:
     means = mean_vectors(assigned, ["cell"], "embedding", ["moved"])
     # Cells can only die out, so the size of the first centres bounds all later ones.
     return replace(centres, frame=materialize(means.withColumnsRenamed({"members": "cell_size", "mean": "centre"})))

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stallsight.functions.arrays import first_per_key, positions_in
 from stallsight.functions.measures import Measure, SquaredDistance
+from stallsight.functions.memory import release_memory
 from stallsight.functions.selection import Pairs, RuleOut, closest_pairs, no_pairs
 from stallsight.functions.vectors import EMBEDDING_LENGTH, array_literal, squared_distance
 from stallsight.operators import joins, sweeps, tiles
@@ -227,8 +228,7 @@ def scan_items(few: Sized, items: DataFrame, search: BlockSearch) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries, links = shared.value
         yield from search.across(queries, (Meeting(piece, links) for piece in pieces(batches) if queries)).to_batches()
-        # An idle worker would otherwise keep the memory of its largest task.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return items.mapInArrow(scan, search.schema)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallsight.functions import jvm
+from stallsight.functions.memory import release_memory
 from stallsight.functions.vectors import array_literal
 from stallsight.operators.tiles import block_of, blocks_for, by_tile
 from stallsight.workspace import Sized, scratch_folder
@@ -81,7 +82,7 @@ class Blocks:
         path = F.concat(F.lit(f"{self.folder}/"), turn % self.count)
         content = F.when(is_cue, jvm.read_range(rows.sparkSession, path, F.lit(0), F.lit(None)))
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             meetings = _meetings(batches)
             for passing, arrived in islice(meetings, 1):
                 if own := arrived["_turn"].null_count:
@@ -89,7 +90,11 @@ class Blocks:
                     pa.default_memory_pool().release_unused()
                     result = visit(arrived[:own], chain([Meeting(passing, arrived[own:])], meetings))
                     yield from result.to_batches(_RESULT_BATCH_ROWS)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from visit_all(batches)
             deque(batches, maxlen=0)
+            release_memory()
 
         fed = cued.sortWithinPartitions(turn, is_cue).withColumn("_content", content).drop("_cue")
         return fed.mapInArrow(run, schema)

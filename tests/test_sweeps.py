@@ -9,10 +9,10 @@ import pytest
 from stallsight.functions import measures
 from stallsight.functions.arrays import from_matrix
 from stallsight.functions.selection import closest_pairs
-from stallsight.operators import approximate, joins, listing_search, sweeps, tiles
+from stallsight.operators import approximate, cells, joins, listing_search, sweeps, tiles
 from stallsight.operators.approximate import CellIndex
 from stallsight.operators.search import TileSearch, _exclusions, as_items, as_queries, best_matches, search_all_blocks
-from stallsight.workspace import local_table
+from stallsight.workspace import local_table, sized
 from tests.support import assert_same_rows, tuples, vectors_per_task
 
 
@@ -150,3 +150,23 @@ def test_few_queries_meet_an_approximate_index_in_small_pieces(spark, monkeypatc
     monkeypatch.setattr(approximate, "_CellSearch", Watched)
     assert tuples(index.search(queries, k=1), "query_id", "item_id") == [("250", "250"), ("7", "7")]
     assert tuples(index.search(queries.limit(0))) == []
+
+
+def test_fitting_the_regions_of_a_large_index_needs_one_python_worker_per_task(spark, monkeypatch):
+    plans, average = [], cells.mean_vectors
+
+    def watched(rows, *arguments):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return average(rows, *arguments)
+
+    monkeypatch.setattr(cells, "mean_vectors", watched)
+    rows = spark.range(60).selectExpr("string(id) as image_id", "array(float(id % 3)) as embedding")
+    assert sorted(row.centre for row in cells.rough_cells(rows, 3).centres.frame.collect()) == [[0], [1], [2]]
+    assert plans and not any("MapInArrow" in plan for plan in plans)
+
+
+def test_every_task_of_a_sweep_hands_its_memory_back(spark, monkeypatch):
+    releases, rows = spark.sparkContext.accumulator(0), sized(spark.range(50))
+    monkeypatch.setattr(sweeps, "release_memory", lambda: releases.add(1), raising=False)
+    swept = sweeps.sweep(rows, rows, ("id", "id"), lambda own, _: own.select(["id"]), "id bigint", whole=True)
+    assert len(swept.collect()) == 50 and releases.value == swept.rdd.getNumPartitions()
