@@ -30,9 +30,9 @@ from stallsight.operators.joins import lookup_join
 from stallsight.operators.pair_distances import candidate_distances, pair_distances
 from stallsight.operators.quantization import Quantizer
 from stallsight.operators.ranking import count_by_number, top_k
-from stallsight.operators.search import NEIGHBORS, TileSearch, as_items, scan_items, should_travel
+from stallsight.operators.search import NEIGHBORS, TileSearch, as_items, scan_items
 from stallsight.operators.sweeps import Blocks, Meeting, groups_for, stored_blocks_for
-from stallsight.operators.tiles import reduce_tiles
+from stallsight.operators.tiles import reduce_tiles, should_travel
 from stallsight.sources import files
 from stallsight.sources.sinks import Partitions, current_version, is_stored, new_version
 from stallsight.workspace import Sized, local_table, materialize, measured, output_folder, sized, small_batches

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from stallsight.functions.arrays import positions_in, to_matrix, unnest
 from stallsight.operators import tiles
 from stallsight.operators.joins import hot_keys, lookup_join, repeat_for_pieces, salt, shuffle_join
-from stallsight.operators.search import search_in_place, should_travel
+from stallsight.operators.tiles import search_in_place, should_travel
 from stallsight.workspace import Sized, sized
 
 _PAIRS_AT_ONCE = 128

@@ -3,12 +3,13 @@
 Queries and items meet in tiles. A tile screens its pairs with one matrix product, computes true
 costs only for pairs that can still win, and lets at most ``k`` rows per query leave the task.
 Whichever way the two sides are brought together, shuffled bytes grow only linearly with both.
+A search by distance between two large sides is first narrowed down to shortlists, by bounds that lose no match.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol, TypeVar, runtime_checkable
@@ -25,15 +26,16 @@ from stallsight.functions.measures import Measure, SquaredDistance
 from stallsight.functions.memory import release_memory
 from stallsight.functions.selection import Pairs, RuleOut, closest_pairs, no_pairs
 from stallsight.functions.vectors import EMBEDDING_LENGTH, array_literal, squared_distance
-from stallsight.operators import joins, sweeps, tiles
+from stallsight.operators import shortlists, sweeps
+from stallsight.operators.joins import keep_keys, shuffle_join
+from stallsight.operators.pair_distances import pair_distances
 from stallsight.operators.ranking import top_k
 from stallsight.operators.sweeps import Meeting, sweep
-from stallsight.operators.tiles import Grid, block_of, blocks_for, by_tile, reduce_tiles
+from stallsight.operators.tiles import Grid, block_of, blocks_for, by_tile, reduce_tiles, search_in_place, should_travel
 from stallsight.workspace import Sized, materialize, sized, small_batches
 
 NEIGHBORS = 5
 
-_TRAVELLING_BROADCASTS = 3
 # The winners so far are sorted again once new ones amount to this share of them.
 _NEWS_SHARE = 0.1
 _ROUNDING = 4 * np.finfo(np.float64).eps
@@ -108,9 +110,29 @@ def best_matches(
     asking, asked = (side.frame if isinstance(side, Sized) else side for side in (queries, items))
     search = TileSearch.between(asking, asked, k, measure, decimals)
     with small_batches(asking.sparkSession):
+        if measure is SquaredDistance and barred is None and (queries := sized(queries)).rows > shortlists.MIN_QUERIES:
+            if (items := sized(items)).rows > shortlists.MIN_ITEMS:
+                return search.merge(_search_shortlists(queries, items, search))
         return search.merge(search_all_blocks(queries, items, search, barred))
 
 
+def _search_shortlists(queries: Sized, items: Sized, search: TileSearch) -> DataFrame:
+    """Measure only the pairs on the queries' shortlists. A query that is left without one meets all items in full."""
+    plain, ids = search.query_columns + search.item_columns, ["query_id", "item_id"]
+    schema = T.StructType([search.schema[name] for name in plain])
+    listed = shortlists.shortlists(queries, items, search.k, search.margin, schema)
+    if listed is None:
+        return search_all_blocks(queries, items, search)
+    pairs, crowded, cost = listed.where(~F.col("crowded")), listed.where("crowded"), F.col("distance")
+    if search.decimals is not None:
+        cost = F.rint(cost * 10.0**search.decimals) / 10.0**search.decimals
+    distances = materialize(pair_distances(pairs, queries, items.frame))
+    winners = shuffle_join(pairs, distances, ids).select(*plain, cost.alias("_cost"), "distance")
+    if crowded.isEmpty():
+        return winners
+    return winners.unionByName(search_all_blocks(keep_keys(queries.frame, crowded, ["query_id"]), items, search))
+
+
 def search_all_blocks(
     queries: DataFrame | Sized,
     items: DataFrame | Sized,
@@ -187,26 +209,6 @@ def _search_few_items(queries: Sized, few: Sized, search: BlockSearch, barred: D
     return grouped.applyInArrow(lambda block: search(block, shared.value), search.schema)
 
 
-def should_travel(side: Sized, other_size: float) -> bool:
-    """Tiles would send a side of one block to every task, so it may be larger than what a join would broadcast."""
-    most = min(_TRAVELLING_BROADCASTS * joins.BROADCAST_BYTES, other_size / 4)
-    return side.rows <= tiles.BLOCK_ROWS and side.size <= most
-
-
-def search_in_place(
-    small: Sized, large: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType
-) -> DataFrame:
-    """Broadcast the side that was measured to be small, so that the large one needs no shuffle."""
-    shared = large.sparkSession.sparkContext.broadcast(small.frame.toArrow().combine_chunks())
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and shared.value.num_rows:
-                yield from search(shared.value, pa.table(batch)).to_batches()
-
-    return large.mapInArrow(scan, schema)
-
-
 def scan_items(few: Sized, items: DataFrame, search: BlockSearch) -> DataFrame:
     """Broadcast queries that were measured to be few, and search the items where they lie.
 
@@ -275,6 +277,11 @@ class TileSearch:
         names = ([field.name for field in fields] for fields in (of_queries, of_items))
         return cls(k, measure, decimals, *names, T.StructType(of_queries + of_items + outputs))
 
+    @property
+    def margin(self) -> float:
+        """Costs that lie further apart than this are no ties."""
+        return 0.0 if self.decimals is None else 2 * 10.0**-self.decimals
+
     def __call__(self, queries: pa.Table, items: pa.Table) -> pa.Table:
         items = items.sort_by("item_id")
         return self._matches(queries, items, self._choose(queries, items))
@@ -282,7 +289,6 @@ class TileSearch:
     def across(self, queries: pa.Table, meetings: Iterable[Meeting]) -> pa.Table:
         """The queries are prepared once, and an item is looked at closely only if it could tie with a winner."""
         winners, measure, ceilings = [to_arrow_schema(self.schema).empty_table()], None, None
-        margin = 0.0 if self.decimals is None else 2 * 10.0**-self.decimals
         for items, barred in meetings:
             measure = measure.meet(items) if measure else self.measure(queries, items)
             rule_out = _exclusions(queries, items, barred or None)
@@ -290,7 +296,7 @@ class TileSearch:
             winners.append(self._matches(queries, items, pairs))
             if sum(map(len, winners[1:])) >= _NEWS_SHARE * len(winners[0]):
                 winners = [self.shrink(pa.concat_tables(winners))]
-                ties = costs_to_beat(queries, winners[0], "_cost", self.k) + margin
+                ties = costs_to_beat(queries, winners[0], "_cost", self.k) + self.margin
                 ceilings = np.minimum(np.nextafter(ties + _ROUNDING * np.abs(ties), np.inf), self.measure.ceiling)
         return self.shrink(pa.concat_tables(winners))
 

@@ -24,8 +24,7 @@ from stallsight.functions.arrays import from_matrix, positions_in, sum_by_number
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.operators import joins
 from stallsight.operators.aggregates import gram_matrix, merge_totals
-from stallsight.operators.search import search_in_place
-from stallsight.operators.tiles import block_of, reduce_tiles
+from stallsight.operators.tiles import block_of, reduce_tiles, search_in_place
 from stallsight.sources.sinks import read_output, write_table
 from stallsight.workspace import Sized, materialize, measured, sized
 

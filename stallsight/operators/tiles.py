@@ -7,7 +7,7 @@ tile larger than another. A tile is reduced inside its task and only the reducti
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql.group import GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stallsight.operators import joins
 from stallsight.workspace import Sized
 
 # Upper bounds on either side of a tile.
@@ -27,6 +28,8 @@ MIN_TILE_PAIRS = 100_000
 # Beyond this many tiles, a task takes several in turn.
 MAX_TASKS = 200_000
 
+_TRAVELLING_BROADCASTS = 3
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -101,3 +104,23 @@ def reduce_tiles(
     # Fresh column identities keep the two sides apart when both come from the same table.
     left, right = (side.toDF(*side.columns) for side in (left, right))
     return by_tile(left, tiles).cogroup(by_tile(right, tiles)).applyInArrow(run, schema)
+
+
+def should_travel(side: Sized, other_size: float) -> bool:
+    """Tiles would send a side of one block to every task, so it may be larger than what a join would broadcast."""
+    most = min(_TRAVELLING_BROADCASTS * joins.BROADCAST_BYTES, other_size / 4)
+    return side.rows <= BLOCK_ROWS and side.size <= most
+
+
+def search_in_place(
+    small: Sized, large: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Broadcast the side that was measured to be small, so that the large one needs no shuffle."""
+    shared = large.sparkSession.sparkContext.broadcast(small.frame.toArrow().combine_chunks())
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows and shared.value.num_rows:
+                yield from search(shared.value, pa.table(batch)).to_batches()
+
+    return large.mapInArrow(scan, schema)

@@ -22,10 +22,10 @@ from stallsight.functions.measures import unit_terms
 from stallsight.functions.postings import POSTING_LIST, Scorer, posting_lists
 from stallsight.operators import joins
 from stallsight.operators.ranking import top_k
-from stallsight.operators.search import NEIGHBORS, costs_to_beat, search_all_blocks, search_in_place
+from stallsight.operators.search import NEIGHBORS, costs_to_beat, search_all_blocks
 from stallsight.operators.sweeps import Meeting
 from stallsight.operators.text_features import count_terms, index_corpus, term_vectors, weigh_terms
-from stallsight.operators.tiles import block_of, by_tile
+from stallsight.operators.tiles import block_of, by_tile, search_in_place
 from stallsight.sources.sinks import current_version, new_version
 from stallsight.workspace import Sized, measured
 
