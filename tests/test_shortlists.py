@@ -8,6 +8,7 @@ from stallsight.functions.arrays import from_matrix
 from stallsight.functions.sketches import Bounds, Coder, pairs_below
 from stallsight.operators import shortlists, sweeps, tiles
 from stallsight.operators.search import best_matches
+from stallsight.operators.vector_index import similar_listings
 
 LENGTH = 256
 
@@ -80,3 +81,17 @@ def test_a_vector_too_large_for_a_code_is_still_found(spark, swept):
     items = vectors(4, 300, 20, 0.5)
     items[11] *= 1e20
     assert_like_brute_force(spark, items, items)
+
+
+def test_similar_listings_come_from_shortlists_without_themselves_and_with_rounded_ties(spark, swept):
+    means = vectors(5, 400, 20, 0.5)
+    means[1:8] = means[0] + 1e-5 * np.eye(7, LENGTH) * np.arange(7, 0, -1)[:, None]
+    names, labels = np.array([f"listing{number:03}" for number in range(400)]), np.arange(400) % 3
+    listings = pa.table({"product_id": names, "label": labels, "embedding": from_matrix(means)})
+    found = similar_listings(spark.createDataFrame(listings)).orderBy("product_id", "rank").toArrow()
+    distances = all_distances(means, means).round(6)
+    np.fill_diagonal(distances, np.inf)
+    nearest = distances.argsort(axis=1, kind="stable")[:, :5]
+    assert found["similar_id"].to_pylist() == names[nearest].ravel().tolist()
+    assert found["same_label"].to_pylist() == (labels[nearest] == labels[:, None]).ravel().tolist()
+    assert swept == [["item_id", "owner", "similar_label", "_code"]]
