@@ -92,6 +92,11 @@ class Coder(NamedTuple):
         kinds = [(np.float32, (self.basis.shape[1],)), (np.int8, (self.levels,)), *[np.float64] * 4, np.bool_]
         return np.dtype(list(zip(Codes._fields, kinds)))
 
+    @property
+    def code_bytes(self) -> int:
+        """How long each code is."""
+        return self._record.itemsize
+
     def encode(self, vectors: np.ndarray) -> pa.Array:
         """One binary code per vector."""
         rest = vectors - self.centre

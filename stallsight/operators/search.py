@@ -27,8 +27,7 @@ from stallsight.functions.memory import release_memory
 from stallsight.functions.selection import Pairs, RuleOut, closest_pairs, no_pairs
 from stallsight.functions.vectors import EMBEDDING_LENGTH, array_literal, squared_distance
 from stallsight.operators import shortlists, sweeps
-from stallsight.operators.joins import keep_keys, shuffle_join
-from stallsight.operators.pair_distances import pair_distances
+from stallsight.operators.joins import keep_keys
 from stallsight.operators.ranking import top_k
 from stallsight.operators.sweeps import Meeting, sweep
 from stallsight.operators.tiles import Grid, block_of, blocks_for, by_tile, reduce_tiles, search_in_place, should_travel
@@ -118,16 +117,15 @@ def best_matches(
 
 def _search_shortlists(queries: Sized, items: Sized, search: TileSearch) -> DataFrame:
     """Measure only the pairs on the queries' shortlists. A query that is left without one meets all items in full."""
-    plain, ids = search.query_columns + search.item_columns, ["query_id", "item_id"]
+    plain = search.query_columns + search.item_columns
     schema = T.StructType([search.schema[name] for name in plain])
     listed = shortlists.shortlists(queries, items, search.k, search.margin, schema)
     if listed is None:
         return search_all_blocks(queries, items, search)
-    pairs, crowded, cost = listed.where(~F.col("crowded")), listed.where("crowded"), F.col("distance")
+    (pairs, crowded), cost = listed, F.col("distance")
     if search.decimals is not None:
         cost = F.rint(cost * 10.0**search.decimals) / 10.0**search.decimals
-    distances = materialize(pair_distances(pairs, queries, items.frame))
-    winners = shuffle_join(pairs, distances, ids).select(*plain, cost.alias("_cost"), "distance")
+    winners = pairs.select(*plain, cost.alias("_cost"), "distance")
     if crowded.isEmpty():
         return winners
     return winners.unionByName(search_all_blocks(keep_keys(queries.frame, crowded, ["query_id"]), items, search))

@@ -2,6 +2,7 @@
 
 In a sweep every group of queries reads all items. Here only short codes are swept, which each row is given once.
 Their bounds leave little more than the nearest items, so whole vectors meet for a number of pairs that is linear.
+For that meeting each vector is packed into bytes, in the pass that gives it its code.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from stallsight.functions.arrays import first_per_row, positions_in, to_matrix
 from stallsight.functions.memory import release_memory
+from stallsight.functions.packed import pack_vectors, packed_distances
 from stallsight.functions.seeded import DEFAULT_SEED
 from stallsight.functions.sketches import Bounds, Coder, bundled_order, pairs_below
+from stallsight.operators import tiles
+from stallsight.operators.joins import lookup_join, shuffle_join
 from stallsight.operators.sweeps import Meeting, sweep
-from stallsight.workspace import Sized, materialize, sized
+from stallsight.workspace import Sized, materialize, measured, sized
 
 # Codes repay their making only with more queries and items than this, and for vectors of such a length.
 MIN_QUERIES = 32_768
@@ -42,12 +47,19 @@ _GROWTH = 2
 _NEWS_SHARE = 0.2
 
 
-def shortlists(queries: Sized, items: Sized, k: int, margin: float, schema: T.StructType) -> DataFrame | None:
+class Shortlists(NamedTuple):
+    """The listed ``pairs`` with their true ``distance``, and the queries that are too ``crowded`` for a list."""
+
+    pairs: DataFrame
+    crowded: DataFrame
+
+
+def shortlists(queries: Sized, items: Sized, k: int, margin: float, schema: T.StructType) -> Shortlists | None:
     """For each query, all items that may be among its ``k`` nearest or within ``margin`` of these, and few others.
 
     Returns:
-        The columns of both sides that ``schema`` names, and ``crowded``. A query with too many items about equally
-        near has one row, which is ``crowded`` and names no item. Nothing if the vectors are not suited to codes.
+        Pairs with the columns of both sides that ``schema`` names. A query with too many items about equally near
+        has none, and is ``crowded`` instead. Nothing if the vectors are not suited to codes.
     """
     samples = [_sample(side) for side in (queries, items)]
     if any(sample is None for sample in samples) or samples[0].shape[1] != samples[1].shape[1]:
@@ -56,9 +68,11 @@ def shortlists(queries: Sized, items: Sized, k: int, margin: float, schema: T.St
     schema = T.StructType([*schema, T.StructField("crowded", T.BooleanType())])
     rows_per_task = min(queries.rows / spark.sparkContext.defaultParallelism, _PLACES_PER_TASK / (k + SPARE_PLACES))
     visit = _Shortlister(coder, k, k + SPARE_PLACES, margin, to_arrow_schema(schema))
-    coded = (_coded(side, coder, schema.names) for side in (queries, items))
+    coded, packed = zip(*(_coded(side, coder, schema.names) for side in (queries, items)))
     task_rows = (math.ceil(rows_per_task), math.inf)
-    return materialize(sweep(*coded, ("query_id", "item_id"), visit, schema, task_rows=task_rows, whole=True))
+    listed = sized(sweep(*coded, ("query_id", "item_id"), visit, schema, task_rows=task_rows, whole=True))
+    pairs = _measure(listed.frame.where(~F.col("crowded")).drop("crowded"), listed.rows, *packed, len(coder.centre))
+    return Shortlists(pairs, listed.frame.where("crowded").select("query_id"))
 
 
 def _sample(side: Sized) -> np.ndarray | None:
@@ -68,18 +82,42 @@ def _sample(side: Sized) -> np.ndarray | None:
     return matrix if matrix is not None and (np.abs(matrix) <= np.finfo(np.float32).max).all() else None
 
 
-def _coded(side: Sized, coder: Coder, wanted: list[str]) -> Sized:
+def _coded(side: Sized, coder: Coder, wanted: list[str]) -> tuple[Sized, Sized]:
+    """The rows with their ``_code``, and the same rows with their ``_packed`` vector."""
     kept = [name for name in side.frame.columns if name in (*wanted, "owner")]
-    schema = T.StructType([*(side.frame.schema[name] for name in kept), T.StructField("_code", T.BinaryType())])
+    added = (T.StructField(name, T.BinaryType()) for name in ("_code", "_packed"))
+    schema = T.StructType([*(side.frame.schema[name] for name in kept), *added])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _CODED_AT_ONCE):
                 some = batch.slice(start, _CODED_AT_ONCE)
-                yield some.select(kept).append_column("_code", coder.encode(to_matrix(some["vector"])))
+                vectors = to_matrix(some["vector"])
+                coded = some.select(kept).append_column("_code", coder.encode(vectors))
+                yield coded.append_column("_packed", pack_vectors(vectors))
         release_memory()
 
-    return sized(side.frame.select(*kept, "vector").mapInArrow(encode, schema))
+    both = sized(side.frame.select(*kept, "vector").mapInArrow(encode, schema))
+    packed = Sized(both.frame.drop("_code"), both.rows, both.size - both.rows * coder.code_bytes)
+    return measured(both.frame.drop("_packed")), packed
+
+
+def _measure(pairs: DataFrame, count: int, queries: Sized, items: Sized, length: int) -> DataFrame:
+    """Add the ``distance`` to about ``count`` pairs. Lists are short, so tasks that take whole lists are even."""
+    size = count * sum(side.size / side.rows for side in (queries, items))
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores * (int(size / tiles.BLOCK_BYTES) // cores + 1), tiles.MAX_TASKS)
+    asked = lookup_join(pairs, items.select("item_id", "_packed"), ["item_id"])
+    asking = queries.frame.select("query_id", F.col("_packed").alias("_own"))
+    joined = shuffle_join(*(side.repartition(tasks, "query_id") for side in (asked, asking)), ["query_id"])
+    names, schema = pairs.columns, T.StructType([*pairs.schema, T.StructField("distance", T.DoubleType())])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distances = packed_distances(batch["_own"], batch["_packed"], length)
+            yield batch.select(names).append_column("distance", pa.array(distances))
+
+    return materialize(joined.mapInArrow(measure, schema))
 
 
 @dataclass(frozen=True)

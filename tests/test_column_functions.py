@@ -90,6 +90,14 @@ def test_four_decimals_follow_the_exact_value(apply):
     assert apply(text.four_decimals, numbers, "double") == [f"{number:.4f}" for number in numbers]
 
 
+def test_finite_values_are_checked_by_compiled_code(spark, apply):
+    values = [[1e308, -1e308, 5e-324], [], None, [0.0, None], [None, NAN], [NAN], [1.0, INF], [-INF]]
+    assert apply(vectors.all_finite, values, "array<double>") == [True, True] + [False] * 6
+    rows = spark.range(1).selectExpr("array(rand()) as vector")
+    plan = rows.select(vectors.all_finite(rows.vector))._jdf.queryExecution().executedPlan()
+    assert "lambdafunction" not in plan.toString()
+
+
 def test_vector_problems(apply):
     values = [[1.0, -3e38], None, [], [1.0], [1.0, None], [None, None], [NAN, 1.0], [INF, 1.0], [1.0, -INF]]
     expected = [None, "no_vector", "wrong_length", "wrong_length"] + ["not_finite"] * 5

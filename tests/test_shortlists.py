@@ -6,7 +6,7 @@ import pytest
 
 from stallsight.functions.arrays import from_matrix
 from stallsight.functions.sketches import Bounds, Coder, pairs_below
-from stallsight.operators import shortlists, sweeps, tiles
+from stallsight.operators import joins, shortlists, sweeps, tiles
 from stallsight.operators.search import best_matches
 from stallsight.operators.vector_index import similar_listings
 
@@ -71,6 +71,38 @@ def test_only_codes_are_swept_past_many_queries(spark, swept):
     assert swept == [["item_id", "_code"]]
 
 
+def shuffled_types(plan) -> set[str]:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_types(plan.executedPlan())
+    fields = plan.schema().fields() if "Exchange" in plan.nodeName() else []
+    children = (plan.children().apply(number) for number in range(plan.children().size()))
+    return {field.dataType().simpleString() for field in fields}.union(*map(shuffled_types, children))
+
+
+def test_listed_pairs_are_measured_without_shuffling_arrays_even_for_an_item_on_every_list(spark, swept, monkeypatch):
+    frames, types = type(spark.range(0)), set()
+    checkpoint = frames.checkpoint
+
+    def recording_checkpoint(rows):
+        types.update(shuffled_types(rows._jdf.queryExecution().executedPlan()))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frames, "checkpoint", recording_checkpoint)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    queries, items = vectors(6, 300, 20, 0.5), vectors(7, 400, 20, 0.5)
+    items[::2], items[9] = items[::2].astype("f4"), 0
+    assert (all_distances(queries, items).argmin(axis=1) == 9).all()
+    assert_like_brute_force(spark, queries, items)
+    assert "binary" in types and "array<double>" not in types
+
+
+def test_no_match_is_left_where_all_rows_have_one_owner(spark, swept):
+    rows = pa.table({"query_id": np.arange(300), "owner": [1] * 300, "vector": from_matrix(vectors(8, 300, 20, 0.5))})
+    queries = spark.createDataFrame(rows)
+    assert best_matches(queries, queries.withColumnRenamed("query_id", "item_id")).isEmpty()
+
+
 def test_queries_among_more_copies_than_a_list_holds_are_answered_in_full(spark, swept):
     items = vectors(3, 500, 20, 0.5)
     items[100::3] = items[7]
