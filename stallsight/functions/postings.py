@@ -2,17 +2,29 @@
 
 Scoring is MaxScore (Turtle and Flood, 1995) with block-max bounds (Ding and Suel, 2011). Each list knows its highest
 weight within every block of listings, which bounds what the words not yet looked at can add to any listing there.
+Short queries take these steps together, so that a shard costs each of them only the postings that it opens.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple, Self
+
 import numpy as np
 import pyarrow as pa
 
-from stallsight.functions.arrays import ArrowColumn, contiguous, offsets_of
+from stallsight.functions.arrays import ArrowColumn, contiguous, first_per_row, offsets_of, positions_by_value, ranges
 
 BLOCK_LISTINGS = 32
 POSTING_LIST = (
     "struct<token: string, listings: array<int>, weights: array<double>, blocks: array<int>, maxima: array<double>>"
 )
+# Looking up every word for every candidate pays only while the words are few.
+SHORT_QUERY_WORDS = 8
+# Short queries open about this many postings at once.
+OPENED_AT_ONCE = 1 << 15
+
+# Finding one listing in a list takes about as long as adding up this many of its postings.
+_LOOKUP_COST = 16
 
 
 def posting_lists(tokens: ArrowColumn, listings: np.ndarray, weights: np.ndarray) -> pa.StructArray:
@@ -32,15 +44,70 @@ def posting_lists(tokens: ArrowColumn, listings: np.ndarray, weights: np.ndarray
     return pa.StructArray.from_arrays(fields.values(), list(fields))
 
 
+class Hits(NamedTuple):
+    """Query ``rows`` and ``listings`` that share a word, with their ``scores``."""
+
+    rows: np.ndarray = np.empty(0, np.intp)
+    listings: np.ndarray = np.empty(0, np.intp)
+    scores: np.ndarray = np.empty(0)
+
+    @classmethod
+    def joined(cls, *parts: Self) -> Self:
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def take(self, which: np.ndarray) -> Self:
+        return Hits(*(field[which] for field in self))
+
+    def reaching(self, bars: np.ndarray) -> Self:
+        """The hits that score at least their query's bar."""
+        return self.take(np.flatnonzero(self.scores >= bars[self.rows]))
+
+    def assured(self, k: int, queries: int) -> np.ndarray:
+        """For hits sorted by query, a score that ``k`` of each query's reach: the lowest maximum of ``k`` runs."""
+        counts, assured = np.bincount(self.rows, minlength=queries), np.full(queries, -np.inf)
+        has_enough = counts >= k
+        cuts = offsets_of(counts[has_enough])[:-1, None] + counts[has_enough, None] * np.arange(k) // k
+        maxima = np.maximum.reduceat(self.scores[has_enough[self.rows]], cuts.ravel())
+        assured[has_enough] = maxima.reshape(-1, k).min(axis=1)
+        return assured
+
+    def leading(self, k: int, decimals: int) -> Self:
+        """Each query's ``k`` best hits, in the order of the queries."""
+        return self.take(first_per_row(self.rows, -self.scores.round(decimals), self.listings, k))
+
+
 class Scorer:
     """Searches the ``posting_lists`` of so many listings. ``opened`` counts the postings that became candidates."""
 
     def __init__(self, lists: pa.StructArray, listings: int):
-        self._blocks = listings // BLOCK_LISTINGS + 1
+        self._listings, self._blocks = listings, listings // BLOCK_LISTINGS + 1
         fields = (lists.field(name) for name in ("listings", "weights", "blocks", "maxima"))
-        self._fields = [(field.offsets.to_numpy(), field.values.to_numpy()) for field in fields]
+        self._fields = [(offsets_of(field.value_lengths().to_numpy()), field.flatten().to_numpy()) for field in fields]
+        (self._starts, self._holders), (_, self._weights), _, (block_starts, maxima) = self._fields
+        self._lengths, self._highest = np.diff(self._starts), np.maximum.reduceat(maxima, block_starts[:-1])
+        # Postings are sorted by word and listing, so a binary search finds any cell of the words × listings matrix.
+        self._first_cells = (np.arange(len(lists)) * listings).astype(np.min_scalar_type(len(lists) * listings))
+        self._cells = self._first_cells.repeat(self._lengths)
+        np.add(self._cells, self._holders, out=self._cells, casting="unsafe")
         self.opened = 0
 
+    def best_of_all(
+        self, rows: np.ndarray, words: np.ndarray, weights: np.ndarray, k: int, decimals: int, least: np.ndarray
+    ) -> Hits:
+        """What ``best`` gives for many queries. Their terms are sorted by query ``rows``, which index ``least``."""
+        counts, found = np.bincount(rows), [Hits()]
+        starts = offsets_of(counts)
+        for count, askers in positions_by_value(counts).items():
+            terms = starts[askers, None] + np.arange(count)
+            if count <= SHORT_QUERY_WORDS:
+                hits = self._best_together(words[terms], weights[terms], k, decimals, least[askers])
+                found.append(hits._replace(rows=askers[hits.rows]))
+            else:
+                for row, own in zip(askers, terms):
+                    listings, scores = self.best(words[own], weights[own], k, decimals, least[row])
+                    found.append(Hits(np.full(len(listings), row), listings, scores))
+        return Hits.joined(*found)
+
     def best(
         self, words: np.ndarray, weights: np.ndarray, k: int, decimals: int, least: float = -np.inf
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -52,24 +119,70 @@ class Scorer:
         lists = [[values[starts[word] : starts[word + 1]] for starts, values in self._fields] for word in words]
         to_come = np.zeros(self._blocks)
         for weight, (_, _, blocks, maxima) in zip(weights, lists):
-            to_come[blocks] += weight * maxima
-
-        found, scores, bar = np.empty(0, np.int32), np.empty(0), least - 2 * 10.0**-decimals
-        for weight, (holders, their_weights, blocks, maxima) in zip(weights, lists):
-            places = holders.searchsorted(found).clip(max=len(holders) - 1)
-            holds = holders[places] == found
-            scores[holds] += weight * their_weights[places[holds]]
-            is_essential = to_come[blocks].max() >= bar
-            to_come[blocks] -= weight * maxima
-            if is_essential:
-                gains = weight * their_weights
-                enters = gains + to_come[holders // BLOCK_LISTINGS] >= bar
-                enters[places[holds]] = False
-                found, scores = np.concatenate([found, holders[enters]]), np.concatenate([scores, gains[enters]])
-                self.opened += np.count_nonzero(enters)
-            if len(found) >= k:
-                bar = max(bar, np.partition(scores, -k)[-k] - 2 * 10.0**-decimals)
-                stays = scores + to_come[found // BLOCK_LISTINGS] >= bar
-                found, scores = found[stays], scores[stays]
+            np.add.at(to_come, blocks, weight * maxima)
+
+        totals, bar, essential = np.zeros(self._listings), least - _margin(decimals), 0
+        while essential < len(words) and to_come.max() >= bar:
+            weight, (holders, their_weights, blocks, maxima) = weights[essential], lists[essential]
+            np.add.at(totals, holders, weight * their_weights)
+            np.subtract.at(to_come, blocks, weight * maxima)
+            bar, essential = _raised(bar, totals.take(holders), k, decimals), essential + 1
+            self.opened += len(holders)
+
+        hopes = totals + to_come.repeat(BLOCK_LISTINGS)[: self._listings]
+        found = np.flatnonzero((totals > 0) & (hopes >= bar))
+        for word, weight, (holders, their_weights, _, _) in islice(zip(words, weights, lists), essential, None):
+            if _LOOKUP_COST * len(found) < len(holders):
+                totals[found] += weight * self._weight_in(found, word)
+            else:
+                np.add.at(totals, holders, weight * their_weights)
+        found = found[totals[found] >= _raised(bar, totals[found], k, decimals)]
+        scores = totals[found]
         winners = np.lexsort((found, -scores.round(decimals)))[:k]
         return found[winners], np.minimum(scores[winners], 1)
+
+    def _best_together(self, words: np.ndarray, weights: np.ndarray, k: int, decimals: int, least: np.ndarray) -> Hits:
+        """For equally long queries, one per row. A listing is scored under the heaviest word that it shares."""
+        (queries, count), best, bars = words.shape, Hits(), least - _margin(decimals)
+        to_come = (weights * self._highest[words])[:, ::-1].cumsum(axis=1)[:, ::-1]
+        for first in range(count):
+            found = [best]
+            for hits in self._open(np.flatnonzero(to_come[:, first] >= bars), words[:, first], weights[:, first]):
+                for later in range(first + 1, count):
+                    hits = hits.reaching(bars - to_come[:, later])
+                    gains = weights[hits.rows, later] * self._weight_in(hits.listings, words[hits.rows, later])
+                    hits = hits._replace(scores=hits.scores + gains)
+                hits = hits.reaching(bars)
+                for earlier in range(first):
+                    hits = hits.take(self._weight_in(hits.listings, words[hits.rows, earlier]) == 0)
+                found.append(hits.reaching(hits.assured(k, queries) - _margin(decimals)).leading(k, decimals))
+            best = Hits.joined(*found).leading(k, decimals)
+            bars = np.maximum(bars, best.assured(k, queries) - _margin(decimals))
+        return best._replace(scores=np.minimum(best.scores, 1))
+
+    def _open(self, askers: np.ndarray, words: np.ndarray, weights: np.ndarray) -> Iterator[Hits]:
+        """The listings that hold each asker's word, scored by that word alone, for a few askers at a time."""
+        for some in positions_by_value(self._lengths[words[askers]].cumsum() // OPENED_AT_ONCE).values():
+            rows = askers[some]
+            lengths = self._lengths[words[rows]]
+            postings = ranges(self._starts[words[rows]], lengths)
+            self.opened += len(postings)
+            rows = rows.repeat(lengths)
+            yield Hits(rows, self._holders[postings], weights[rows] * self._weights[postings])
+
+    def _weight_in(self, listings: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The weight of each word in its listing, 0 where the listing lacks it."""
+        wanted = (self._first_cells[words] + listings).astype(self._cells.dtype)
+        places = np.minimum(self._cells.searchsorted(wanted), len(self._cells) - 1)
+        return np.where(self._cells[places] == wanted, self._weights[places], 0)
+
+
+def _raised(bar: float, scores: np.ndarray, k: int, decimals: int) -> float:
+    """The ``bar``, or the least that can tie with the best ``k`` of the ``scores`` if that is more."""
+    ahead = scores[scores > bar]
+    return max(bar, np.partition(ahead, -k)[-k] - _margin(decimals)) if len(ahead) >= k else bar
+
+
+def _margin(decimals: int) -> float:
+    """Scores that lie further apart than this are no ties."""
+    return 2 * 10.0**-decimals

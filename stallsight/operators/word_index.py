@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stallsight.functions.arrays import first_per_key, positions_by_value, positions_in
+from stallsight.functions.arrays import first_per_key, positions_in
 from stallsight.functions.measures import unit_terms
 from stallsight.functions.postings import POSTING_LIST, Scorer, posting_lists
 from stallsight.operators import joins
@@ -30,9 +30,8 @@ from stallsight.sources.sinks import current_version, new_version
 from stallsight.workspace import Sized, measured
 
 SHARD_POSTINGS = 1_000_000
-# Where both are many, one task scores so many queries in so many shards.
+# Where both are many, all shards pass a task that keeps so many queries, so no query is shuffled per shard.
 QUERIES_PER_TASK = 2048
-SHARDS_PER_TASK = 32
 # Scores that agree to this many decimals are ties.
 SCORE_DECIMALS = 9
 
@@ -80,7 +79,7 @@ class WordIndex:
             shared_out = queries.repartition(typed.sparkSession.sparkContext.defaultParallelism, "query_id")
             winners = search_in_place(self.shards, shared_out, lambda few, many: search(many, few), search.schema)
         else:
-            winners = search_all_blocks(queries, self.shards, search, task_rows=(QUERIES_PER_TASK, SHARDS_PER_TASK))
+            winners = search_all_blocks(queries, self.shards, search, task_rows=(QUERIES_PER_TASK, math.inf))
         return top_k(winners, ["query_id"], ["cost", "item_id"], k).drop("cost")
 
 
@@ -121,15 +120,11 @@ class _ShardSearch:
         for ids, lists in (shard for shards, _ in meetings for shard in zip(shards["product_ids"], shards["lists"])):
             scorer, words = Scorer(lists.values, len(ids)), positions_in(tokens, lists.values.field("token"))
             known = heaviest_first[words[heaviest_first] >= 0]
-            asking = positions_by_value(rows[known])
-            if asking:
-                bars = -costs_to_beat(queries, winners, "cost", self.k)
-                terms = ((words[known[own]], weights[known[own]], bars[row]) for row, own in asking.items())
-                listings, scores = zip(*(scorer.best(*own, self.k, SCORE_DECIMALS, bar) for *own, bar in terms))
-                askers, scores = np.repeat(list(asking), list(map(len, listings))), np.concatenate(scores)
-                found = [queries["query_id"].take(askers), ids.values.take(np.concatenate(listings))]
-                found = pa.table([*found, scores, -scores.round(SCORE_DECIMALS)], schema=winners.schema)
-                winners = self.shrink(pa.concat_tables([winners, found]))
+            bars = -costs_to_beat(queries, winners, "cost", self.k)
+            hits = scorer.best_of_all(rows[known], words[known], weights[known], self.k, SCORE_DECIMALS, bars)
+            found = [queries["query_id"].take(hits.rows), ids.values.take(hits.listings), hits.scores]
+            found = pa.table([*found, -hits.scores.round(SCORE_DECIMALS)], schema=winners.schema)
+            winners = self.shrink(pa.concat_tables([winners, found]))
         return winners
 
     def shrink(self, winners: pa.Table) -> pa.Table:
