@@ -1,10 +1,14 @@
 """Users' profiles are added up where they stay, so no vector is shuffled per user and block of listings."""
 
+from pathlib import Path
+
+import pyarrow as pa
 import pytest
 
-from stallsight.operators import recommend, tiles
+from stallsight.operators import recommend, sweeps, tiles
+from stallsight.operators.stored_vectors import StoredVectors
 from stallsight.plans import recommendations, recommendations_sql
-from stallsight.workspace import local_table
+from stallsight.workspace import local_table, sized
 from tests.support import assert_same_rows, run_sql, tuples, vectors_per_task
 
 JOBS = {
@@ -30,7 +34,7 @@ def test_no_partial_sum_of_a_profile_is_shuffled(spark, tiny_dir, monkeypatch, n
 
 def test_many_profiles_are_searched_in_the_task_that_adds_them_up(spark, monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
-    listings = spark.range(40).selectExpr("id as product_id", "array(double(id)) as embedding")
+    listings = spark.range(40, numPartitions=8).selectExpr("id as product_id", "array(double(id)) as embedding")
     known = {user: {user, (7 * user + 3) % 40} for user in range(40)}
     # Users 40 to 59 have seen nothing but a listing without a vector.
     pairs = [(user, listing) for user in range(60) for listing in (*known.get(user, ()), 99)]
@@ -44,6 +48,44 @@ def test_many_profiles_are_searched_in_the_task_that_adds_them_up(spark, monkeyp
     assert tuples(found) == expected and list(map(sum, dealt)) == [40]
 
 
+def test_neither_vectors_nor_listing_ids_are_dealt_out_for_many_users(spark, monkeypatch, at_both_sizes):
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
+    listings = spark.range(40, numPartitions=2).selectExpr("printf('p%02d', id) product_id", "array(id / 1) embedding")
+    # Everybody has seen listing 0, and user 0 has seen all but two.
+    known = {user: {0, user, (7 * user + 3) % 40} for user in range(40)} | {0: set(range(38))}
+    events = [(user, f"p{listing:02}") for user, own in known.items() for listing in own]
+    events += [(None, "p01"), (1, None), (2, ""), (3, "unknown"), (50, "unknown")]
+    seen = recommend.seen_pairs(local_table(spark, 2 * events, "user_id bigint, product_id string"))
+    kind, dealt = type(seen), []
+    deal = kind.repartitionById
+
+    def watched(rows, *arguments):
+        dealt.append(rows)
+        return deal(rows, *arguments)
+
+    monkeypatch.setattr(kind, "repartitionById", watched)
+    found = recommend.recommend_by_content(seen, listings, 3)
+
+    expected = []
+    for user, own in known.items():
+        nearest = sorted(((listing - sum(own) / len(own)) ** 2, f"p{listing:02}") for listing in set(range(40)) - own)
+        expected += [(user, rank, listing, distance) for rank, (distance, listing) in enumerate(nearest[:3], 1)]
+    assert tuples(found) == expected
+    assert len(dealt) == 1 and not {"vector", "item_id"} & set(dealt[0].columns)
+    assert dealt[0].dropna(subset="_place").count() == sum(map(len, known.values()))
+
+
+def test_a_large_partition_is_stored_in_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sweeps, "STORED_BLOCK_BYTES", 20_000)
+    rows = spark.range(200, numPartitions=1).selectExpr("-id as item_id", "array_repeat(double(id), 100) as vector")
+    blocks = StoredVectors.of(sized(rows), "item_id").blocks
+    files = (Path(blocks.folder.removeprefix("file:"), str(number)) for number in blocks.filled)
+    stored = [pa.ipc.open_stream(file.read_bytes()).read_all() for file in files]
+    keys = [block["item_id"].to_pylist() for block in stored]
+    assert max(block.nbytes for block in stored) <= 20_000 and all(own == sorted(own) for own in keys)
+    assert sorted(key for own in keys for key in own) == list(range(-199, 1))
+
+
 @pytest.mark.parametrize("count", [0, 20])
 def test_many_users_without_a_known_listing_get_nothing(spark, monkeypatch, count):
     monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
