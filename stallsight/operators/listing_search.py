Stop shuffling the same rows again in upload_words_search

Symptom: The job shuffled 144 MB for 0.026 GB of input.
Evidence: Candidate matches moved twice with a long sort id (32 + 24 MB); upload vectors (19 MB) and listing terms (14 MB) moved again by keys that they were already partitioned by.
Fix: Matches move once, without that id, and checkpoints of uploads and word counts keep their partitioning; in large catalogues picture vectors move once instead of three times. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1606 -> 1596 s, shuffle 7.36 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 61 -> 67 s, peak JVM execution memory of a task 236 -> 136 MB; at 6 GB of input CPU 17631 -> 16871 s, shuffle 41.27 -> 17.13 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 762 -> 720 s, peak JVM execution memory of a task 1149 -> 180 MB; with hot keys, at 1 GB of input CPU 1556 -> 1676 s, shuffle 7.37 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 57 -> 57 s, peak JVM execution memory of a task 269 -> 136 MB.

@@ -4,6 +4,8 @@ Pictures, not listings, are dealt out to the tiles, so a listing with very many
 listing among a query's best is also among the best of the tile that holds its best picture, so none is lost.
 """
 
+import math
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -13,6 +15,9 @@ from stallsight.functions.arrays import first_per_key
 from stallsight.functions.measures import BestPictureAndWords
 from stallsight.operators.ranking import top_k
 from stallsight.operators.search import NEIGHBORS, TileSearch, search_all_blocks
+from stallsight.operators.stored_vectors import StoredVectors
+from stallsight.operators.tiles import should_travel
+from stallsight.workspace import sized
 
 _LISTING = ["query_id", "product_id"]
 
@@ -22,10 +27,16 @@ def best_listings(queries: DataFrame, pictures: DataFrame, k: int = NEIGHBORS) -
 
     Queries and pictures have a ``vector`` and ``terms``, a picture those of its listing. Ties go to the smaller id.
     """
-    # In hex, this one id sorts by listing and then by picture, whatever characters the two hold.
-    items = pictures.withColumn("item_id", F.concat_ws(" ", F.hex("product_id"), F.hex("image_id")))
+    items = _with_item_id(pictures)
     search = _ListingSearch.between(queries, items, k, BestPictureAndWords, BestPictureAndWords.decimals)
-    return search.merge(search_all_blocks(queries, items, search)).drop("item_id")
+    asking = sized(queries)
+    asked = items if should_travel(asking, math.inf) else StoredVectors.of(sized(items), "item_id")
+    return search.merge(search_all_blocks(asking, asked, search)).drop("item_id")
+
+
+def _with_item_id(pictures: DataFrame) -> DataFrame:
+    """In hex, this one id sorts by listing and then by picture, whatever characters the two hold."""
+    return pictures.withColumn("item_id", F.concat_ws(" ", F.hex("product_id"), F.hex("image_id")))
 
 
 class _ListingSearch(TileSearch):
@@ -37,5 +48,7 @@ class _ListingSearch(TileSearch):
         return super().shrink(closest.drop_columns("closeness"))
 
     def best(self, winners: DataFrame) -> DataFrame:
-        closest = top_k(winners, _LISTING, [F.round("image_score", self.decimals).desc(), "item_id"], 1)
+        # A task gives a query at most k winners. One shuffle, without the long id, serves both rankings.
+        by_query = _with_item_id(winners.drop("item_id").repartition("query_id"))
+        closest = top_k(by_query, _LISTING, [F.round("image_score", self.decimals).desc(), "item_id"], 1)
         return super().best(closest.drop("rank"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stallsight.functions.text import tokens
 from stallsight.operators.joins import lookup_join
-from stallsight.workspace import Sized, materialize, sized
+from stallsight.workspace import Sized, materialize, materialize_partitioned, sized
 
 
 def count_terms(rows: DataFrame, key: str, words: Column) -> DataFrame:
@@ -39,9 +39,13 @@ def term_vectors(counts: DataFrame, vocabulary: Sized, key: str) -> DataFrame:
     return weighted.groupBy(key).agg(F.sort_array(F.collect_list(term)).alias("terms"))
 
 
-def index_corpus(documents: DataFrame, key: str, text: Column) -> Corpus:
-    """Count the words of all documents. A token's ``idf`` is ``ln((documents + 1) / (doc_count + 1))``."""
-    counts = materialize(count_terms(documents, key, tokens(text)))
+def index_corpus(documents: DataFrame, key: str, text: Column, partitioned: bool = False) -> Corpus:
+    """Count the words of all documents. A token's ``idf`` is ``ln((documents + 1) / (doc_count + 1))``.
+
+    With ``partitioned``, the counts keep the documents' partitioning by ``key``, which ``term_vectors`` can reuse.
+    """
+    counts = count_terms(documents, key, tokens(text))
+    counts = materialize_partitioned(counts) if partitioned else materialize(counts)
     vocabulary = counts.groupBy("token").agg(F.count("*").alias("doc_count"))
     idf = F.log((documents.count() + 1) / (F.col("doc_count") + 1))
     return Corpus(counts, sized(vocabulary.withColumn("idf", idf)))

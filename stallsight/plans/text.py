@@ -8,6 +8,7 @@ from stallsight.functions.measures import Cosine, PictureAndWords
 from stallsight.functions.seeded import DEFAULT_SEED, uniform
 from stallsight.functions.text import listing_text, tokens
 from stallsight.functions.vectors import EMBEDDING_LENGTH
+from stallsight.operators import joins
 from stallsight.operators.checks import usable
 from stallsight.operators.classifiers import fit_network, predict_with_network
 from stallsight.operators.embedding import ImageModel, embed_pictures
@@ -30,7 +31,7 @@ from stallsight.plans.pictures import embed_samples, store_skipped
 from stallsight.plans.site import Site
 from stallsight.sources.sinks import current_version, new_version, read_output, write_table
 from stallsight.sources.weights import check_units
-from stallsight.workspace import local_table, materialize, measured, output_folder, sized
+from stallsight.workspace import local_table, materialize, materialize_partitioned, measured, output_folder, sized
 
 
 def description_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,15 +199,19 @@ def upload_words_search(
     ``unreadable_uploads`` and ``skipped_samples``.
     """
     site, out = Site(spark, data_dir, reuse, weights=weights), output_folder(spark, out_dir)
-    model, corpus = site.image_model(model), index_corpus(site.listings, "product_id", listing_text())
+    model, corpus = site.image_model(model), index_corpus(site.listings, "product_id", listing_text(), partitioned=True)
     uploads = site.map_uploads(lambda files: embed_pictures(files, model, crop=True), "similar_images", "query_text")
-    uploads, samples = materialize(uploads), sized(site.samples.select("image_id", "product_id"))
-    embedded = materialize(embed_samples(samples, site.picture_files(folder), model))
+    uploads, samples = materialize_partitioned(uploads), sized(site.samples.select("image_id", "product_id"))
+    terms = sized(term_vectors(*corpus, "product_id"))
+    # If neither fits a broadcast, samples and terms are joined first, so that the pictures' vectors move only once.
+    terms_first = min(samples.size, terms.size) > joins.BROADCAST_BYTES
+    wanted = lookup_join(samples.frame, terms, ["product_id"], "left") if terms_first else samples
+    embedded = materialize(embed_samples(wanted, site.picture_files(folder), model))
     write_table(unreadable(uploads, "request_id"), f"{out}/unreadable_uploads")
     store_skipped(samples, embedded, out)
 
     queries = as_queries(_with_terms(readable(uploads), corpus), "request_id", "embedding", "terms")
-    pictures = lookup_join(readable(embedded), term_vectors(*corpus, "product_id"), ["product_id"], "left")
+    pictures = readable(embedded) if terms_first else lookup_join(readable(embedded), terms, ["product_id"], "left")
     matches = best_listings(queries, pictures.withColumnRenamed("embedding", "vector"), k)
     request = F.col("query_id").alias("request_id")
     return matches.select(request, "rank", "product_id", "image_id", *PictureAndWords.outputs)

@@ -22,6 +22,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_BATCH_BYTES = 8 << 20
 
 _OBSERVATION = "stallsight_size"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,6 +78,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_partitioned(rows: DataFrame) -> DataFrame:
+    """Materialise ``rows`` so that grouping or joining by the keys of their last shuffle needs no new one.
+
+    A checkpoint of an adaptive plan forgets its partitioning, so this one step is planned in advance.
+    """
+    conf = rows.sparkSession.conf
+    chosen = conf.get(_ADAPTIVE, None)
+    conf.set(_ADAPTIVE, "false")
+    try:
+        return materialize(rows)
+    finally:
+        if chosen is None:
+            conf.unset(_ADAPTIVE)
+        else:
+            conf.set(_ADAPTIVE, chosen)
+
+
 @dataclass(frozen=True)
 class Sized:
     """Materialised rows with their measured number and uncompressed size in bytes."""

@@ -4,12 +4,16 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from stallsight.operators import joins, tiles
 from stallsight.plans import text
 from stallsight.plans.site_sql import LABELLED_LISTINGS_SQL, TRAINING_SET_SQL
 from stallsight.sources.sinks import read_output
+from stallsight.workspace import materialize_partitioned
 from tests.picture_files import grid_inputs, middle_square, readable_pictures
-from tests.support import assert_same_rows, keyed, load, run_sql, saved_layer
+from tests.support import assert_same_rows, keyed, load, run_sql, saved_layer, write_tables
 from tests.test_streams import requests_to
 from tests.test_text_models import words
 
@@ -60,3 +64,67 @@ def test_with_a_third_of_the_pictures_on_one_listing_and_broken_uploads(spark, a
     unanswered = {row["request_id"] for row in requests_to(awkward_dir, "similar_images")}
     unanswered -= {row["request_id"] for row in expected}
     assert unanswered and set(keyed(read_output(spark, f"{out}/unreadable_uploads"), "request_id")) == unanswered
+
+
+def shuffles_in(plan) -> list[set[str]]:
+    """The columns of every shuffle in a physical plan."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffles_in(plan.executedPlan())
+    own = [set(plan.schema().fieldNames())] if plan.nodeName() == "Exchange" else []
+    children = (plan.children().apply(number) for number in range(plan.children().size()))
+    return own + [columns for child in children for columns in shuffles_in(child)]
+
+
+def shuffles_of_search(spark, data_dir: str, monkeypatch) -> list[set[str]]:
+    kind, shuffles = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def watched(rows):
+        shuffles.extend(shuffles_in(rows._jdf.queryExecution().executedPlan()))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", watched)
+    assert_same_rows(text.upload_words_search(spark, data_dir).checkpoint(), expected_answers(data_dir), 1e-6)
+    return shuffles
+
+
+def test_uploads_and_words_stay_where_they_are_and_winners_move_once(spark, tiny_dir, monkeypatch):
+    shuffles = shuffles_of_search(spark, tiny_dir, monkeypatch)
+    of_winners = [columns for columns in shuffles if "image_score" in columns]
+    assert len(of_winners) == 1 and "item_id" not in of_winners[0]
+    # Once they are embedded, uploads move only to have their repeats dropped.
+    assert sum("request_id" in columns and "content" not in columns for columns in shuffles) == 1
+    # Spark calls the partly collected terms of a listing ``buf``.
+    assert {"product_id", "buf"} not in shuffles
+
+
+def test_the_vectors_of_many_pictures_move_once(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 4)
+    shuffles = shuffles_of_search(spark, tiny_dir, monkeypatch)
+    assert sum("image_id" in columns and bool({"embedding", "vector"} & columns) for columns in shuffles) == 1
+
+
+def test_null_and_empty_texts_and_rows_that_come_twice(spark, tiny_dir, tmp_path, at_both_sizes):
+    requests = load(tiny_dir, "search_requests")
+    typed = [(row["query_text"], None, "")[row["request_id"] % 3] for row in requests.to_pylist()]
+    requests = requests.set_column(requests.column_names.index("query_text"), "query_text", pa.array(typed))
+    repeated = {"search_requests": requests} | {name: load(tiny_dir, name) for name in ("products", "product_images")}
+    folder = write_tables(
+        tmp_path,
+        **{name: pa.concat_tables([table, table]) for name, table in repeated.items()},
+        **{name: load(tiny_dir, name) for name in ("image_files", "model_weights")},
+    )
+    expected = expected_answers(folder)
+    assert expected
+    assert_same_rows(text.upload_words_search(spark, folder), expected, 1e-6)
+
+
+@pytest.mark.parametrize("chosen", [None, "true"])
+def test_a_partitioned_checkpoint_leaves_the_session_as_it_was(spark, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.adaptive.enabled", chosen)
+    counted = materialize_partitioned(session.range(20).repartition("id")).groupBy("id").count()
+    assert shuffles_in(counted._jdf.queryExecution().executedPlan()) == [] and counted.count() == 20
+    assert session.conf.get("spark.sql.adaptive.enabled", None) == chosen
